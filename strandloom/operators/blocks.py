@@ -15,12 +15,16 @@ SEQ_FITS_CIGAR = f"(length(seq) = {total_length(ON_READ)})"
 QUAL_FITS_SEQ = "(length(qual) = length(seq))"
 
 
-def aligned_blocks(records: DataFrame, keep: Sequence[str], cut: Sequence[str] = (), kinds: str = ALIGNED) -> DataFrame:
+def aligned_blocks(
+    records: DataFrame, keep: Sequence[str], cut: Sequence[str] = (), kinds: str = ALIGNED, keep_all: bool = False
+) -> DataFrame:
     """One row per CIGAR operation of ``kinds`` of placed records, as an interval on ``contig``.
 
     Rows have the columns ``keep``, the operation's ``kind`` and ``read_pos``, and its own part of the per-base
-    texts ``cut``. Cutting comes first, so a long read isn't copied once for each of its operations.
+    texts ``cut``. Cutting comes first, so a long read isn't copied once for each of its operations. With
+    ``keep_all``, a record without any such operation gives one row without bounds.
     """
     fields = ["op.kind", "op.start_pos", "op.start_pos + op.size - 1 AS end_pos", "op.read_pos"]
     fields += [f"IF(op.kind IN ('D', 'N'), '', substr({text}, op.read_pos, op.size)) AS {text}" for text in cut]
-    return records.selectExpr(*keep, "contig", f"inline(transform({operations(kinds)}, op -> struct({', '.join(fields)})))")
+    blocks = f"transform({operations(kinds)}, op -> struct({', '.join(fields)}))"
+    return records.selectExpr(*keep, "contig", f"inline_outer({blocks})" if keep_all else f"inline({blocks})")

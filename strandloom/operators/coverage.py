@@ -73,7 +73,7 @@ def on_target_by_library(records: DataFrame, targets: DataFrame) -> DataFrame:
     Records with the same position and CIGAR are joined as one, and targets are merged so that nothing counts twice.
     """
     layouts = records.where(IS_USABLE).groupBy("lib", "contig", "pos", "cigar").agg(*named(copies="count(*)"))
-    blocks = aligned_blocks(layouts, ["lib", "pos", "cigar", "copies"])
+    blocks = aligned_blocks(layouts, ["lib", "pos", "cigar", "copies"], keep_all=True)
     hits = overlap_join(blocks, merge_intervals(targets, ["contig"]), keep_left=True)
     measured = hits.groupBy(*layouts.columns).agg(*named(bases=f"sum({OVERLAP_BASES})"))
     libraries = measured.groupBy("lib").agg(

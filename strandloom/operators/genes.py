@@ -25,7 +25,7 @@ def _gene_exons(exons: DataFrame) -> DataFrame:
 
 def gene_touches(records: DataFrame, exons: DataFrame, within: Sequence[str] = (), keep_all: bool = False) -> DataFrame:
     """``read_name`` and ``gene_id`` for each aligned block on an exon; with ``keep_all`` no fragment is missing."""
-    blocks = aligned_blocks(records.where(IS_CONFIDENT), [*within, "read_name"])
+    blocks = aligned_blocks(records.where(IS_CONFIDENT), [*within, "read_name"], keep_all=keep_all)
     touches = overlap_join(blocks, _gene_exons(exons).distinct(), keep_left=keep_all)
     return touches.select(*within, "read_name", "gene_id")
 

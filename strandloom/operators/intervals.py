@@ -15,8 +15,8 @@ TILE_BITS = 20
 
 
 def stretches(bits: int, start: str = "start_pos", end: str = "end_pos") -> str:
-    """A generator of the numbers of all stretches of ``2 ** bits`` positions that an interval touches."""
-    return f"explode(sequence(shiftright({start}, {bits}), shiftright({end}, {bits})))"
+    """A generator of the numbers of all stretches of ``2 ** bits`` positions that an interval touches, or of null."""
+    return f"explode_outer(sequence(shiftright({start}, {bits}), shiftright({end}, {bits})))"
 
 
 def overlap_join(
@@ -26,7 +26,7 @@ def overlap_join(
 
     Both sides are cut into bins and joined on equality, so either may be large, and Spark can split a crowded
     bin like any skewed key. A pair is reported only by the bin in which its overlap begins. With ``keep_left``,
-    a left interval that has no partner in its first bin also gives one row whose right columns are null.
+    a left row without bounds, or without a partner in its first bin, gives one row whose right columns are null.
     """
     keys = [*on, "bin"]
     other = {key: f"other_{key}" for key in keys}
@@ -36,7 +36,10 @@ def overlap_join(
     begins_here = f"shiftright(greatest(start_pos, other_start), {bin_bits}) = bin"
     same_bin = " AND ".join(f"{key} = {other[key]}" for key in keys)
     condition = F.expr(f"{same_bin} AND start_pos <= other_end AND other_start <= end_pos AND {begins_here}")
-    joined = left.join(right, condition, "left").where(begins_here) if keep_left else left.join(right, condition)
+    if keep_left:
+        joined = left.join(right, condition, "left").where(f"bin IS NULL OR {begins_here}")
+    else:
+        joined = left.join(right, condition)
     return joined.drop("bin", *other.values())
 
 
