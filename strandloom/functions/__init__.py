@@ -24,5 +24,6 @@ def derive_once(rows: DataFrame, **expressions: str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into every use.
     A one-row generator is a boundary that filters don't cross, so each expression runs once per row.
     """
-    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    computed = {f"_{name}": expression for name, expression in expressions.items()}
+    fields = ", ".join(f"_{name} AS {name}" for name in expressions)
+    return derive(rows, **computed).selectExpr("*", f"inline(array(struct({fields})))").drop(*computed)

@@ -1,12 +1,5 @@
 """Expressions on base sequences."""
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
-
-from strandloom.functions.arrays import NO_BASE, base_numbers, sum_per_text, text_lengths
-
 
 def reverse_complement(seq: str = "seq") -> str:
     """The other strand of ``seq``; characters other than upper-case A, C, G and T only change place."""
@@ -19,13 +12,3 @@ def on_strand(is_reverse: str, seq: str = "seq", qual: str = "qual") -> dict[str
         "seq": f"IF({is_reverse}, {reverse_complement(seq)}, {seq})",
         "qual": f"IF({is_reverse}, reverse({qual}), {qual})",
     }
-
-
-def _mismatches(left: pa.Array, right: pa.Array) -> pa.Array:
-    ours, theirs = base_numbers(left), base_numbers(right)
-    return pa.array(sum_per_text((ours != theirs) | (ours == NO_BASE), text_lengths(left)), pa.int32())
-
-
-def mismatch_count(left: Column | str, right: Column | str) -> Column:
-    """Places at which two equally long sequences don't show the same one of A, C, G and T, in either case."""
-    return F.arrow_udf(_mismatches, IntegerType())(left, right)

@@ -18,13 +18,19 @@ def is_well_formed(cigar: str = "cigar") -> str:
     return matches(cigar, _OPERATIONS)
 
 
-def _sum_of(pattern: str) -> str:
-    return f"aggregate(regexp_extract_all(cigar, r'{pattern}'), 0L, (total, digits) -> total + bigint(digits))"
+# Most short reads are one match from end to end. Testing for that first spares them the general, interpreted way.
+IS_ONE_MATCH = matches("cigar", "[1-9][0-9]{0,8}M")
+ONE_MATCH_LENGTH = "try_cast(substring_index(cigar, 'M', 1) AS bigint)"
+
+
+def _sum_of(pattern: str, of_one_match: str) -> str:
+    lengths = f"regexp_extract_all(cigar, r'{pattern}')"
+    return f"IF({IS_ONE_MATCH}, {of_one_match}, aggregate({lengths}, 0L, (total, digits) -> total + bigint(digits)))"
 
 
 def total_length(kinds: str) -> str:
     """The summed length of the operations whose letter is in ``kinds``."""
-    return _sum_of(f"({_LENGTH})[{kinds}]")
+    return _sum_of(f"({_LENGTH})[{kinds}]", ONE_MATCH_LENGTH if "M" in kinds else "0L")
 
 
 READ_LENGTH = "coalesce(length(seq), 0)"
@@ -38,17 +44,13 @@ IS_PLACED = f"coalesce({IS_MAPPED} AND contig IS NOT NULL AND pos >= 1 AND {_HAS
 END_POS = f"(pos + {total_length(ON_GENOME)} - 1)"
 
 # Where the first sequenced base would lie if nothing had been clipped.
-_LEADING_CLIPS = _sum_of(rf"\G({_LENGTH})[SH]")
-_SPAN_AND_TRAILING_CLIPS = _sum_of(rf"({_LENGTH})(?:[{ON_GENOME}]|[SH](?=[0-9SH]*\z))")
+_LEADING_CLIPS = _sum_of(rf"\G({_LENGTH})[SH]", "0L")
+_SPAN_AND_TRAILING_CLIPS = _sum_of(rf"({_LENGTH})(?:[{ON_GENOME}]|[SH](?=[0-9SH]*\z))", ONE_MATCH_LENGTH)
 FIVE_PRIME = f"IF({IS_REVERSE}, pos + {_SPAN_AND_TRAILING_CLIPS} - 1, pos - {_LEADING_CLIPS})"
 
 _OPERATION_TYPE = "struct<kind: string, size: bigint, start_pos: bigint, read_pos: bigint, aligned_before: bigint>"
 
 
-def _operation(kind: str, size: str, start_pos: str, read_pos: str, aligned_before: str) -> str:
-    return f"CAST(struct({kind}, {size}, {start_pos}, {read_pos}, {aligned_before}) AS {_OPERATION_TYPE})"
-
-
 def operations(kinds: str = "MIDNSHP=X", min_size: int = 1) -> str:
     """The operations of a placed record whose letter is in ``kinds``, as an array in CIGAR order.
 
@@ -57,19 +59,15 @@ def operations(kinds: str = "MIDNSHP=X", min_size: int = 1) -> str:
     """
     tokens = f"""transform(regexp_extract_all(cigar, '{_LENGTH}[^0-9]', 0),
         token -> struct(substr(token, -1) AS kind, bigint(substr(token, 1, length(token) - 1)) AS size))"""
-    current = _operation("op.kind", "op.size", "walk.genome", "walk.read", "walk.aligned")
-    walked = f"""aggregate(
+    current = "struct(op.kind, op.size, walk.start_pos, walk.read_pos, walk.aligned_before)"
+    return f"""aggregate(
         {tokens},
-        struct(pos AS genome, 1L AS read, 0L AS aligned, CAST(array() AS array<{_OPERATION_TYPE}>) AS found),
+        struct(pos AS start_pos, 1L AS read_pos, 0L AS aligned_before,
+            CAST(array() AS array<{_OPERATION_TYPE}>) AS found),
         (walk, op) -> struct(
-            walk.genome + IF(contains('{ON_GENOME}', op.kind), op.size, 0L) AS genome,
-            walk.read + IF(contains('{ON_READ}', op.kind), op.size, 0L) AS read,
-            walk.aligned + IF(contains('{ALIGNED}', op.kind), op.size, 0L) AS aligned,
+            walk.start_pos + IF(contains('{ON_GENOME}', op.kind), op.size, 0L) AS start_pos,
+            walk.read_pos + IF(contains('{ON_READ}', op.kind), op.size, 0L) AS read_pos,
+            walk.aligned_before + IF(contains('{ALIGNED}', op.kind), op.size, 0L) AS aligned_before,
             IF(contains('{kinds}', op.kind) AND op.size >= {min_size},
                concat(walk.found, array({current})), walk.found) AS found),
         walk -> walk.found)"""
-    if "M" not in kinds:
-        return walked
-    # Most short reads are one match from end to end and need no walk.
-    whole_read = _operation("'M'", "bigint(substr(cigar, 1, length(cigar) - 1))", "pos", "1L", "0L")
-    return f"IF({matches('cigar', '[1-9][0-9]{0,8}M')}, array({whole_read}), {walked})"

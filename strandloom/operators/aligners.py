@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, flags
 from strandloom.functions.bases import on_strand
+from strandloom.functions.fitting import MIN_ANCHOR
 from strandloom.operators.intervals import OVERLAP_BASES, OVERLAP_START, overlap_join
 from strandloom.operators.junctions import JUNCTION
 from strandloom.operators.pipe import pipe_files
@@ -19,9 +20,7 @@ from strandloom.storage import stage
 
 RECORD_KEY = ("file_name", "read_no")
 
-# A spliced read needs this many bases on either side of its junction; fewer would often match by chance.
-MIN_SPLICE_ANCHOR = 8
-
+DEFAULT_MAX_GAP = 10
 EXTERNAL_ALIGNERS = ("bwa aln", "bwa mem", "bowtie2", "cushaw2")
 
 
@@ -33,7 +32,7 @@ class Aligner(Protocol):
 
 
 def _as_records(placed: DataFrame, paired: bool) -> DataFrame:
-    """Complete reads that have a placement and a ``cigar`` to alignment records."""
+    """Complete the rows of ``place_reads`` to alignment records."""
     bits = {flags.UNMAPPED: "contig IS NULL", flags.REVERSE: "is_reverse"}
     other = "CAST(NULL AS struct<contig: string, pos: bigint>)"
     if paired:
@@ -50,28 +49,28 @@ def _as_records(placed: DataFrame, paired: bool) -> DataFrame:
         derive(placed, other=other),
         flag=" + ".join(f"IF({condition}, {bit}, 0)" for bit, condition in bits.items()),
         mapq="IF(contig IS NULL, 0, 60)",
-        cigar="IF(contig IS NULL, NULL, cigar)",
         mate_contig="other.contig",
         mate_pos="other.pos",
         tlen="0L",
         **on_strand("is_reverse"),
         read_group="CAST(NULL AS string)",
         lib="CAST(NULL AS string)",
-        tags="IF(contig IS NULL, array(), array(concat('NM:i:', mismatches)))",
+        tags="IF(contig IS NULL, array(), array(concat('XM:i:', mismatches)))",
     )
     return records.select(*RECORD_KEY, *SAM_FIELDS, "read_group", "lib", "tags", "mismatches")
 
 
 @dataclass(frozen=True)
-class UngappedAligner:
-    """The built-in aligner, which needs nothing installed: whole reads, at most two mismatches, unique best place."""
+class BuiltInAligner:
+    """Needs nothing installed: whole reads at their one best place, with two mismatches and one short gap at most."""
 
     genome: DataFrame
+    max_gap: int = 0
+    name = "built-in"
 
     def align(self, reads: DataFrame, paired: bool) -> DataFrame:
         """One record per read, with its ``mismatches``."""
-        placed = place_reads(reads_of_pairs(reads) if paired else reads, self.genome)
-        return _as_records(derive(placed, cigar="concat(length(seq), 'M')"), paired)
+        return _as_records(place_reads(reads_of_pairs(reads) if paired else reads, self.genome, self.max_gap), paired)
 
 
 @dataclass(frozen=True)
@@ -110,7 +109,7 @@ class SplicedAligner:
     def align(self, reads: DataFrame, paired: bool) -> DataFrame:
         """One record per read, with its ``mismatches``; a read over a junction has an N operation."""
         on_junction = r"contains(contig, '\t')"
-        is_anchored = f"least({self.overhang} - start_pos + 1, end_pos - {self.overhang}) >= {MIN_SPLICE_ANCHOR}"
+        is_anchored = f"least({self.overhang} - start_pos + 1, end_pos - {self.overhang}) >= {MIN_ANCHOR}"
         placed = place_reads(
             reads_of_pairs(reads) if paired else reads,
             self.genome.unionByName(self.junction_blocks()),
@@ -123,7 +122,7 @@ class SplicedAligner:
             placed,
             contig=r"substring_index(contig, '\t', 1)",
             pos=f"IF({on_junction}, {first_base} - {head}, pos)",
-            cigar=f"IF({on_junction}, {spliced}, concat(length(seq), 'M'))",
+            cigar=f"IF({on_junction}, {spliced}, cigar)",
         )
         return _as_records(on_genome, paired)
 

@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.cigar import ALIGNED, IS_PLACED, ON_READ, operations, total_length
+from strandloom.functions.cigar import (
+    ALIGNED,
+    IS_ONE_MATCH,
+    IS_PLACED,
+    ON_READ,
+    ONE_MATCH_LENGTH,
+    operations,
+    total_length,
+)
 from strandloom.functions.flags import CONFIDENT_MAPQ, DUPLICATE, FAILED_CHECKS, IS_PRIMARY, lacks
 
 # Records whose position can be trusted, and those among them that also count as evidence of depth.
@@ -26,5 +34,9 @@ def aligned_blocks(
     """
     fields = ["op.kind", "op.start_pos", "op.start_pos + op.size - 1 AS end_pos", "op.read_pos"]
     fields += [f"IF(op.kind IN ('D', 'N'), '', substr({text}, op.read_pos, op.size)) AS {text}" for text in cut]
-    blocks = f"transform({operations(kinds)}, op -> struct({', '.join(fields)}))"
-    return records.selectExpr(*keep, "contig", f"inline_outer({blocks})" if keep_all else f"inline({blocks})")
+    whole_read = ["'M' AS kind", "pos AS start_pos", f"pos + {ONE_MATCH_LENGTH} - 1 AS end_pos", "1L AS read_pos", *cut]
+    blocks = f"""IF({IS_ONE_MATCH}, array(struct({", ".join(whole_read)})),
+        transform({operations(kinds)}, op -> struct({", ".join(fields)})))"""
+    # The outer form keeps Catalyst from computing the array a second time just to test whether it is empty.
+    rows = records.selectExpr(*keep, "contig", f"{blocks} AS blocks").selectExpr(*keep, "contig", "inline_outer(blocks)")
+    return rows if keep_all else rows.where(f"contains('{kinds}', kind)")

@@ -16,6 +16,8 @@ from strandloom.operators.mates import gather_mates
 from strandloom.operators.salting import with_group_totals
 
 IS_CANDIDATE = f"({IS_PRIMARY} AND {IS_PLACED})"
+# For a record whose column ``wins`` is true if it is the best of its set.
+IS_DUPLICATE = f"(wins IS NOT TRUE AND {IS_CANDIDATE})"
 SET_KEY = ("lib", "contig", "five_prime", "is_reverse", "mate_contig", "mate_pos")
 
 _SOLVER_STEPS = 80
@@ -38,15 +40,13 @@ def merge_sets(sets: DataFrame) -> DataFrame:
     return sets.groupBy(*SET_KEY).agg(*named(set_size="sum(set_size)", best="min(best)"))
 
 
-def flag_duplicates(records: DataFrame, key: Sequence[str] = ("rec_id",), within: Sequence[str] = ()) -> DataFrame:
+def flag_duplicates(records: DataFrame) -> DataFrame:
     """Set the duplicate bit, and ``is_duplicate``, on exactly the candidates that don't win their set.
 
-    ``key`` identifies a record inside a group of ``within``. Winners are joined back by it, which can't be skewed.
+    Winners are joined back by ``rec_id``, which unlike the set's key can't be skewed.
     """
-    winners = duplicate_sets(records, key, within).selectExpr(
-        *within, *(f"best.{column} AS {column}" for column in key), "true AS wins"
-    )
-    judged = derive(records.join(winners, [*within, *key], "left"), is_duplicate=f"wins IS NULL AND {IS_CANDIDATE}")
+    winners = duplicate_sets(records).selectExpr("best.rec_id", "true AS wins")
+    judged = derive(records.join(winners, "rec_id", "left"), is_duplicate=IS_DUPLICATE)
     return derive(judged, flag=with_bit(DUPLICATE, "is_duplicate")).drop("wins")
 
 

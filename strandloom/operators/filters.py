@@ -50,9 +50,12 @@ PROBLEMS = {
 }
 
 
-def with_problems(records: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Add ``problems``, the names of the record's faults, and the dictionary index of its contig and its mate's."""
-    known = with_contig_idx(with_contigs(records, contigs), contigs, "mate_contig")
-    found = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in PROBLEMS.items())
-    checked = derive_once(derive(known, is_placed=IS_PLACED), problems=f"array_compact(array({found}))")
-    return checked.drop("is_placed", "contig_length")
+def with_both_contigs(records: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Add what the dictionary says: ``contig_idx``, ``contig_length`` and ``mate_contig_idx``."""
+    return with_contig_idx(with_contigs(records, contigs), contigs, "mate_contig")
+
+
+def with_problems(records: DataFrame) -> DataFrame:
+    """Add ``problems``, the names of a record's faults, to the rows of ``with_both_contigs``."""
+    found = ", ".join(f"IF({test}, array('{name}'), array())" for name, test in PROBLEMS.items())
+    return derive_once(derive(records, is_placed=IS_PLACED), problems=f"concat({found})").drop("is_placed")

@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, named
+from strandloom.functions.fitting import UNKNOWN
 from strandloom.functions.text import ascii_upper
 from strandloom.operators.intervals import stretches
 
 TILE_BITS = 10
 TILE_SIZE = 1 << TILE_BITS
-# Stands in a tile for a position that no block stores.
-UNKNOWN = "."
-
 TILE_START = f"shiftleft(tile, {TILE_BITS})"
 
 
+def _laid_out(width: str | int) -> str:
+    """The ``text`` of all ``parts`` put at their 0-based ``place``, later ones on top, as ``width`` bytes."""
+    return f"""aggregate(parts, binary(repeat('{UNKNOWN}', int({width}))),
+        (bases, part) -> overlay(bases, binary(part.text), int(part.place) + 1))"""
+
+
 def genome_tiles(genome: DataFrame, overlap: int = 0, masked: DataFrame | None = None) -> DataFrame:
     """Blocks of any size recut to ``contig``, ``tile`` and ``tile_bases``, each reaching ``overlap`` into the next.
 
-    Bases become A, C, G, T or N. The positions (``contig``, ``pos``) of ``masked`` become N as well.
+    Bases become A, C, G, T, N or ``UNKNOWN``. The positions (``contig``, ``pos``) of ``masked`` become N.
     """
     width = TILE_SIZE + overlap
     pieces = genome.where("bases != ''").selectExpr(
@@ -31,11 +35,9 @@ def genome_tiles(genome: DataFrame, overlap: int = 0, masked: DataFrame | None =
     skipped, place = f"greatest({TILE_START} - start_pos, 0)", f"greatest(start_pos - {TILE_START}, 0)"
     text = f"substr(binary(bases), {skipped} + 1, {width} - {place})"
     parts = tiled.groupBy("contig", "tile").agg(
-        *named(parts=f"sort_array(collect_set(struct(layer, int({place}) AS place, string({text}) AS text)))")
+        *named(parts=f"sort_array(collect_set(struct(layer, {place} AS place, string({text}) AS text)))")
     )
-    laid_out = f"""aggregate(parts, binary(repeat('{UNKNOWN}', {width})),
-        (bases, part) -> overlay(bases, binary(part.text), part.place + 1))"""
-    return parts.selectExpr("contig", "tile", f"{laid_out} AS tile_bases")
+    return parts.selectExpr("contig", "tile", f"{_laid_out(width)} AS tile_bases")
 
 
 def with_genome_pieces(intervals: DataFrame, tiles: DataFrame, cut: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +55,7 @@ def with_genome_pieces(intervals: DataFrame, tiles: DataFrame, cut: Sequence[str
 
 
 def with_genome_text(intervals: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The distinct intervals that lie wholly on stored bases, with these bases as ``genome``."""
-    text = "array_join(sort_array(collect_set(struct(piece_start, genome))).genome, '')"
-    whole = with_genome_pieces(intervals, tiles).groupBy(*intervals.columns).agg(*named(genome=text))
-    return whole.where(f"length(genome) = end_pos - start_pos + 1 AND NOT contains(genome, '{UNKNOWN}')")
+    """The distinct intervals that touch a tile, with the bases under them as ``genome``."""
+    parts = "collect_set(struct(piece_start - start_pos AS place, genome AS text))"
+    gathered = with_genome_pieces(intervals, tiles).groupBy(*intervals.columns).agg(*named(parts=parts))
+    return derive(gathered, genome=f"string({_laid_out('end_pos - start_pos + 1')})").drop("parts")

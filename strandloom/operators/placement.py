@@ -1,102 +1,134 @@
-"""Gap-free read alignment as a chain of joins.
+"""Read alignment as a chain of joins.
 
-A read with at most two mismatches matches the genome exactly in one of its first three seeds, so an equi-join
-on seeds finds every placement. Copies are folded on both sides before they meet: equal reads become one
-sequence, and places with equal genome text become one candidate with a count. A repeat therefore costs its
-size, not its size times the reads in it, and no candidate is ever dropped.
+Two mismatches spoil at most two of a read's disjoint seeds, so any three seeds find all its placements in an
+equi-join with the genome. Repeats are tamed without dropping a candidate: each read uses its rarest seeds, equal
+reads become one sequence, and places with equal genome text become one candidate with a count.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions import derive, named
-from strandloom.functions.bases import mismatch_count, reverse_complement
-from strandloom.functions.text import ascii_upper, matches
+from strandloom.bounded import lookup_table
+from strandloom.functions import derive, derive_once, named
+from strandloom.functions.bases import reverse_complement
+from strandloom.functions.fitting import MAX_MISMATCHES, UNKNOWN, best_fit, cigar_of
+from strandloom.functions.text import ascii_upper
 from strandloom.operators.genome import TILE_SIZE, TILE_START, genome_tiles, with_genome_text
 from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
 from strandloom.session import run_together, shuffle_tasks
 from strandloom.sinks.output import counted
 from strandloom.storage import stage
 
-MAX_MISMATCHES = 2
 SEED_LENGTH = 20
 MIN_READ_LENGTH = (MAX_MISMATCHES + 1) * SEED_LENGTH
-MAX_BROADCAST_PROBES = 2_000_000
+MAX_BROADCAST_SEEDS = 4_000_000
+# Seeds with up to this many places on the genome count as equally rare.
+_RARE = 8
 
+_STRAND = ("seq_key", "is_reverse")
 _PROBE = ("seed", "offset", "size")
-_PROBES_PER_SEQUENCE = 2 * (MAX_MISMATCHES + 1)
 
 
 def _strands(reads: DataFrame) -> DataFrame:
     """Both strands of each distinct sequence that is long enough to be placed."""
-    sequences = reads.where(f"length(seq) >= {MIN_READ_LENGTH}").groupBy("seq_key", "seq").agg(*named(salts=SEEN_SALTS))
-    return sequences.selectExpr("seq_key", "salts", f"stack(2, false, seq, true, {reverse_complement()}) AS (is_reverse, bases)")
+    return (
+        reads.where(f"length(seq) >= {MIN_READ_LENGTH}")
+        .groupBy("seq_key", "seq")
+        .agg(*named(salts=SEEN_SALTS))
+        .selectExpr("seq_key", "salts", f"stack(2, false, seq, true, {reverse_complement()}) AS (is_reverse, bases)")
+    )
 
 
 def _read_seeds(strands: DataFrame) -> DataFrame:
-    offsets = derive(strands, offset=f"explode(sequence(0, {MIN_READ_LENGTH - 1}, {SEED_LENGTH}))")
-    text = f"substr(bases, offset + 1, {SEED_LENGTH})"
-    return offsets.where(matches(text, "[ACGT]+")).selectExpr(
-        "seq_key", "is_reverse", f"xxhash64(binary({text})) AS seed", "offset", "length(bases) AS size"
-    )
+    sized = strands.selectExpr(*_STRAND, "binary(bases) AS bases", "length(bases) AS size")
+    offsets = derive(sized, offset=f"explode(sequence(0, size - {SEED_LENGTH}, {SEED_LENGTH}))")
+    return derive(offsets, seed=f"xxhash64(substr(bases, offset + 1, {SEED_LENGTH}))").drop("bases")
 
 
-def _genome_seeds(tiles: DataFrame) -> DataFrame:
-    return derive(tiles, place=f"explode(sequence(0, {TILE_SIZE - 1}))").selectExpr(
-        "contig", f"{TILE_START} + place AS seed_pos", f"substr(tile_bases, place + 1, {SEED_LENGTH}) AS text"
-    ).where("NOT contains(string(text), '.') AND NOT contains(string(text), 'N')").selectExpr(
-        "contig", "seed_pos", "xxhash64(text) AS seed"
+def _hits(tiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every place on the genome at which one of ``seeds`` starts."""
+    places = derive(tiles, place=f"explode(sequence(0, {TILE_SIZE - 1}))")
+    return (
+        derive(places, text=f"string(substr(tile_bases, place + 1, {SEED_LENGTH}))")
+        .where(f"NOT contains(text, '{UNKNOWN}') AND NOT contains(text, 'N')")
+        .selectExpr("contig", f"{TILE_START} + place AS seed_pos", "xxhash64(text) AS seed")
+        .join(seeds, "seed", "left_semi")
     )
 
 
-def _candidates(probes: DataFrame, tiles: DataFrame, allowed: str) -> DataFrame:
-    """Per probe, each distinct ``genome`` text that such a read would lie on, its ``copies`` and its first ``place``."""
-    windows = _genome_seeds(tiles).join(probes, "seed").selectExpr(
-        *_PROBE, "contig", "seed_pos - offset AS start_pos", "seed_pos - offset + size - 1 AS end_pos"
+def _rarest(seeds: DataFrame, hits: DataFrame, count: int) -> DataFrame:
+    """Of each strand, the ``count`` seeds with the fewest hits."""
+    frequent = lookup_table(hits.groupBy("seed").agg(*named(hits="count(*)")).where(f"hits > {_RARE}"))
+    choice = f"row_number() OVER (PARTITION BY {', '.join(_STRAND)} ORDER BY hits NULLS FIRST, offset)"
+    ranked = derive(seeds.join(frequent, "seed", "left"), choice=choice)
+    return ranked.where(f"choice <= {count}").select(*_STRAND, *_PROBE)
+
+
+def _candidates(seeds: DataFrame, hits: DataFrame, tiles: DataFrame, allowed: str, margin: int) -> DataFrame:
+    """Per strand, each distinct ``genome`` text that its seeds point to, with its ``copies`` and first ``place``."""
+    windows = hits.join(seeds.select(*_PROBE).distinct(), "seed").selectExpr(
+        *_PROBE,
+        "contig",
+        f"seed_pos - offset - {margin} AS start_pos",
+        f"seed_pos - offset + size - 1 + {margin} AS end_pos",
     )
-    return (
+    texts = (
         with_genome_text(windows.where(allowed), tiles)
         .groupBy(*_PROBE, "genome")
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
-
-
-def _sole_best(compared: DataFrame) -> DataFrame:
-    """The placement of each sequence that has exactly one with the fewest mismatches."""
-    copies = ", ".join(f"sum(copies) FILTER (WHERE mismatches = {count})" for count in range(MAX_MISMATCHES + 1))
+    return seeds.join(texts, list(_PROBE)).select(*_STRAND, "genome", "copies", "place").distinct()
+
+
+def _sole_best(fitted: DataFrame) -> DataFrame:
+    """The placement of each sequence whose cheapest fit lies in only one place."""
+    fits = fitted.selectExpr(
+        "seq_key",
+        "salts",
+        "fit.cost",
+        "copies",
+        "struct(place.contig, place.start_pos + fit.shift AS pos, is_reverse) AS place",
+        f"{cigar_of('fit', 'bases')} AS cigar",
+        "int(fit.mismatches) AS mismatches",
+    )
+    # Among the cheapest fits, the first and the last place agree only if there is no other.
     return (
-        compared.where(f"mismatches <= {MAX_MISMATCHES}")
-        .groupBy("seq_key")
-        .agg(*named(best="min(struct(mismatches, place, is_reverse, salts))", copies=f"array({copies})"))
-        .where("copies[best.mismatches] = 1")
-        .selectExpr(
-            "seq_key", "best.salts", "best.place.contig", "best.place.start_pos AS pos", "best.is_reverse", "best.mismatches"
-        )
+        fits.groupBy("seq_key")
+        .agg(*named(low="min(struct(cost, place, cigar, mismatches, salts))", high="max(struct(-cost, place, copies))"))
+        .where("low.place = high.place AND high.copies = 1")
+        .selectExpr("seq_key", "low.salts", "low.place.*", "low.cigar", "low.mismatches")
     )
 
 
 def place_reads(
-    reads: DataFrame, genome: DataFrame, allowed: str = "true", max_broadcast_probes: int = MAX_BROADCAST_PROBES
+    reads: DataFrame,
+    genome: DataFrame,
+    max_gap: int = 0,
+    allowed: str = "true",
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
-    """Upper-case ``seq`` and add ``contig``, ``pos``, ``is_reverse`` and ``mismatches``, all null for an unplaced read.
+    """Upper-case ``seq`` and add ``contig``, ``pos``, ``is_reverse``, ``cigar`` and ``mismatches``, or nulls.
 
-    A read is placed if it has 60 bases or more and one placement, with at most two mismatches, beats all others.
-    ``allowed`` is a predicate on a placement's ``contig``, ``start_pos`` and ``end_pos``. ``reads`` is read twice.
+    A read is placed if it has 60 bases or more and one place beats all others, with at most two mismatches and one
+    gap of up to ``max_gap`` bases. A gap can spoil two more seeds, so it is sure to be found only in reads of 100
+    bases or more. ``allowed`` is a predicate on a place's ``contig``, ``start_pos`` and ``end_pos``.
+    ``reads`` is read twice.
     """
     spark = reads.sparkSession
     keyed = derive(derive(reads, seq=ascii_upper("seq")), seq_key="unhex(left(sha2(seq, 256), 32))")
     keyed = salted(keyed, "file_name", "read_no")
-    strands, seen = counted(_strands(keyed), sequences="count_if(is_reverse)")
+    strands, seen = counted(_strands(keyed), seeds=f"coalesce(sum(length(bases) div {SEED_LENGTH}), 0L)")
     # Every tile turns into a thousand seeds, so its few bytes must not decide how many tasks share them.
     tiles = genome_tiles(genome, overlap=SEED_LENGTH - 1).repartition(shuffle_tasks(spark), "contig", "tile")
     strands, tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
 
     seeds = _read_seeds(strands)
-    probes = seeds.select(*_PROBE).distinct()
-    # Spark sizes the genome's seeds by their tiles and might broadcast them, so the choice is made here.
-    is_small = seen.get["sequences"] * _PROBES_PER_SEQUENCE <= max_broadcast_probes
-    candidates = _candidates(F.broadcast(probes) if is_small else probes.hint("merge"), tiles, allowed)
-
-    pairs = seeds.join(candidates, list(_PROBE)).select("seq_key", "is_reverse", "genome", "copies", "place").distinct()
-    compared = pairs.join(strands, ["seq_key", "is_reverse"]).withColumn("mismatches", mismatch_count("bases", "genome"))
-    return join_salted(keyed, _sole_best(compared), ["seq_key"], "left")
+    wanted = seeds.select("seed").distinct()
+    # Spark sizes the genome's seeds by their tiles and would misjudge this join, so the choice is made here.
+    wanted = F.broadcast(wanted) if seen.get["seeds"] <= max_broadcast_seeds else wanted.hint("merge")
+    hits = stage(_hits(tiles, wanted), "hits")
+
+    chosen = _rarest(seeds, hits, MAX_MISMATCHES + (3 if max_gap else 1))
+    candidates = _candidates(chosen, hits, tiles, allowed, max_gap).join(strands, list(_STRAND))
+    fitted = derive_once(candidates.withColumn("found", best_fit("bases", "genome", max_gap)), fit="found")
+    return join_salted(keyed, _sole_best(fitted.where("fit IS NOT NULL")), ["seq_key"], "left")

@@ -64,7 +64,7 @@ class EvenRegions(Regions):
 
     def locate(self, rows: DataFrame, contig: str, **points: str) -> DataFrame:
         found = {
-            name: f"IF(({point}) BETWEEN 0 AND pieces * stride - 1, int(first_region + ({point}) div stride), NULL)"
+            name: f"IF({point} >= 0 AND {point} < pieces * stride, int(first_region + ({point}) div stride), NULL)"
             for name, point in points.items()
         }
         joined = rows.join(self.layout, F.expr(f"{contig} = layout_contig"), "left")

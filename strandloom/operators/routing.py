@@ -9,23 +9,25 @@ from strandloom.operators.regions import Regions
 
 
 def with_region_ids(records: DataFrame, regions: Regions, mode: PairMode = PairMode.KEEP_SPLIT) -> DataFrame:
-    """Add ``region_ids``: the distinct regions in which the record, and then its mate, starts or ends.
+    """Add ``region_ids``, the regions in which the record and its mate start and end, and the first as ``home_id``.
 
-    Both are taken to be as long as the record's own bases, as the mate's length isn't stored.
+    An entry is null for a point that hits nothing or only repeats an earlier region. The mate is taken to be as
+    long as the record's own bases, since its length isn't stored.
     """
     sides = {"contig": "pos"} if mode is PairMode.SINGLE_END else {"contig": "pos", "mate_contig": "mate_pos"}
-    hits = []
+    located, hits = derive(records, read_length=READ_LENGTH), []
     for contig, pos in sides.items():
         start = f"coalesce({pos}, 0L)"
-        points = {f"{pos}_region": start, f"{pos}_end_region": f"{start} + {READ_LENGTH}"}
-        records = regions.locate(records, contig, **points)
+        points = {f"{pos}_region": start, f"{pos}_end_region": f"{start} + read_length"}
+        located = regions.locate(located, contig, **points)
         hits += points
-    distinct_hits = f"array_except(array({', '.join(hits)}), array(CAST(NULL AS int)))"
-    return derive(records, region_ids=distinct_hits).drop(*hits)
+    further = (f"IF({hit} IN ({', '.join(hits[:place])}), NULL, {hit})" for place, hit in enumerate(hits[1:], 1))
+    listed = derive(located, region_ids=f"array({hits[0]}, {', '.join(further)})", home_id=f"coalesce({', '.join(hits)})")
+    return listed.drop("read_length", *hits)
 
 
 def route(records: DataFrame, regions: Regions, mode: PairMode = PairMode.KEEP_SPLIT) -> DataFrame:
     """One row per kept record and region, with ``region_id``; ``is_home`` marks its first region. No shuffle."""
     located = with_region_ids(records.where(mode.keeps), regions, mode)
-    copies = located.selectExpr("*", "posexplode(region_ids) AS (hit_no, region_id)")
-    return derive(copies, is_home="hit_no = 0").drop("region_ids", "hit_no")
+    copies = derive(located, region_id="explode_outer(region_ids)").where("region_id IS NOT NULL")
+    return derive(copies, is_home="region_id = home_id").drop("region_ids", "home_id")

@@ -6,58 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions import derive
 from strandloom.functions.text import TAB_FIELDS
-from strandloom.operators.aligners import RECORD_KEY, ExternalAligner, SplicedAligner, UngappedAligner
+from strandloom.operators.aligners import DEFAULT_MAX_GAP, RECORD_KEY, BuiltInAligner, ExternalAligner, SplicedAligner
 from strandloom.operators.junctions import longest_overhang
 from strandloom.operators.pipe import pipe_text
+from strandloom.operators.read_groups import TAGS_TEXT
+from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
-from strandloom.sinks.output import QUARANTINE, Output, counted
+from strandloom.sinks.output import Output, counted, log
 from strandloom.sources import fastq
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.junctions import parse_junctions
-from strandloom.sources.sam import parse_sam
 from strandloom.sources.schemas import SAM_FIELDS
 from strandloom.storage import stage
 
 
-def take_in_fastq(inputs: Inputs, out: Output, paired: bool) -> tuple[DataFrame, dict[str, int]]:
-    """Assemble the FASTQ input once: its good pairs, or good reads, and counters. The rest is quarantined."""
-    assembled = (fastq.assemble_pairs if paired else fastq.assemble_reads)(inputs.fastq_lines)
-    bad_reads = "coalesce(sum((size(array_compact(coalesce(raw_lines, array()))) + 3) div 4), 0L)"
-    good_reads = f"count_if(status = 'ok') * {2 if paired else 1}"
-    assembled, counters = counted(assembled, reads_in=f"{good_reads} + {bad_reads}", quarantined_reads=bad_reads)
-    staged = stage(assembled, "fastq")
-    out.table(staged.where("status != 'ok'"), f"{QUARANTINE}/bad_reads")
-    return staged.where("status = 'ok'").drop("status", "raw_lines"), counters.get
-
-
 def align_reads_ungapped(spark: SparkSession, source: Source) -> DataFrame:
     """Place each read of the good pairs where it fits the genome best, without gaps and without any installed tool.
 
     A read stays unmapped if it has under 60 bases, over two mismatches, or two equally good places.
     """
     inputs = Inputs(spark, source)
-    records = UngappedAligner(inputs.genome).align(stage(fastq.good_pairs(inputs.fastq_lines), "pairs"), paired=True)
+    records = BuiltInAligner(inputs.genome).align(stage(fastq.good_pairs(inputs.fastq_lines), "pairs"), paired=True)
     return records.select(*RECORD_KEY, "read_name", "flag", "contig", "pos", "mismatches")
 
 
 def align_reads_external(
-    spark: SparkSession, source: Source, output: str | None = None, *, aligner: ExternalAligner, single_end: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    aligner: ExternalAligner | None = None,
+    single_end: bool = False,
 ) -> DataFrame:
-    """Align FASTQ across the cluster with an installed gapped aligner, and write its ``records``.
+    """Align FASTQ across the cluster with an installed gapped ``aligner``, and write its ``records``.
 
-    Bad reads, and output lines that aren't valid SAM, go to ``quarantine``.
+    If none is given, the built-in aligner stands in, allowing one gap of up to ten bases per read; the column
+    ``aligner`` tells which one ran. Bad reads, and output lines that aren't valid SAM, go to ``quarantine``.
     """
-    out = Output.create(spark, output)
-    reads, counters = take_in_fastq(Inputs(spark, source), out, paired=not single_end)
-    parsed, seen = counted(
-        parse_sam(aligner.sam_lines(reads, paired=not single_end)),
-        records="count_if(is_valid)",
-        malformed="count_if(NOT is_valid)",
-    )
-    records, _ = out.sift(parsed, "records", "is_valid", rejects=f"{QUARANTINE}/malformed_lines")
-    out.report(aligner=aligner.name, **counters, **seen.get)
-    return records.select(*SAM_FIELDS, "tags")
+    inputs, out, paired = Inputs(spark, source), Output.create(spark, output), not single_end
+    reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+    if aligner is None:
+        log.warning("no external aligner was given; using the built-in one")
+        name, records = BuiltInAligner.name, BuiltInAligner(inputs.genome, DEFAULT_MAX_GAP).align(reads, paired)
+    else:
+        name, (records, sam_counters) = aligner.name, take_in_sam(aligner.sam_lines(reads, paired), out)
+        counters |= sam_counters
+    written = out.table(records.select(*SAM_FIELDS, "read_group", "tags"), "records")
+    out.report(aligner=name, **counters)
+    return written.selectExpr(*SAM_FIELDS, f"{TAGS_TEXT} AS tags", f"'{name}' AS aligner")
 
 
 def rna_two_pass_alignment(
@@ -71,7 +68,7 @@ def rna_two_pass_alignment(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     lines = inputs.fastq_lines
     (reads, counters), overhang, contigs = run_together(
-        spark, lambda: take_in_fastq(inputs, out, not single_end), lambda: longest_overhang(lines), lambda: inputs.contigs
+        spark, lambda: take_in_fastq(lines, out, not single_end), lambda: longest_overhang(lines), lambda: inputs.contigs
     )
     junctions = parse_junctions(inputs.junction_lines).where("is_valid").join(contigs, "contig", "left_semi")
     records, seen = counted(

@@ -10,11 +10,11 @@ from strandloom.functions.bases import on_strand
 from strandloom.functions.cigar import END_POS, IS_PLACED
 from strandloom.functions.flags import IS_REVERSE
 from strandloom.operators.contigs import COORDINATE_ORDER, with_contig_idx
-from strandloom.operators.filters import with_problems
+from strandloom.operators.filters import with_both_contigs
 from strandloom.operators.intervals import stretches
 from strandloom.operators.mates import gather_mates
 from strandloom.session import run_together
-from strandloom.sinks.bam import IS_BAM_READY, write_bam
+from strandloom.sinks.bam import COMPRESSION_LEVEL, split_for_bam, write_bam
 from strandloom.sinks.fastq import PAIR_TEXT
 from strandloom.sinks.ordered import in_order, read_written_lines, write_lines, write_numbered
 from strandloom.sinks.output import HEADER, QUARANTINE, Output, counted
@@ -88,7 +88,7 @@ def write_sam(spark: SparkSession, source: Source, output: str | None = None) ->
 
 
 def bam_round_trip(
-    spark: SparkSession, source: Source, output: str | None = None, *, compression_level: int = 2
+    spark: SparkSession, source: Source, output: str | None = None, *, compression_level: int = COMPRESSION_LEVEL
 ) -> DataFrame:
     """Write the records as coordinate-sorted BAM files in ``bam``, and return what decoding these files gives.
 
@@ -96,11 +96,13 @@ def bam_round_trip(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     header = _header(inputs)
-    checked = with_problems(inputs.alignments, inputs.contigs)
-    left_out, counters = counted(checked.where(f"NOT {IS_BAM_READY}"), left_out="count(*)")
+    records = with_both_contigs(inputs.alignments, inputs.contigs)
+    # Checking after the sort keeps that work out of the pass in which Spark samples for its ranges.
+    fitting, _ = split_for_bam(in_order(records, _ORDER))
+    left_out, counters = counted(split_for_bam(records)[1], left_out="count(*)")
     run_together(
         spark,
-        lambda: write_bam(in_order(checked.where(IS_BAM_READY), _ORDER), header, out / "bam", level=compression_level),
+        lambda: write_bam(fitting, header, out / "bam", level=compression_level),
         lambda: out.table(left_out, QUARANTINE),
     )
     out.report(**counters.get)

@@ -9,7 +9,7 @@ from strandloom.functions.quality import encoding_name
 from strandloom.functions.text import literal
 from strandloom.operators.cleaning import clean
 from strandloom.operators.contigs import REGION_ORDER, with_contig_idx, with_contigs
-from strandloom.operators.filters import PROBLEMS, PairMode, with_problems
+from strandloom.operators.filters import PROBLEMS, PairMode, with_both_contigs, with_problems
 from strandloom.operators.mates import describe_pairs, gather_extents
 from strandloom.operators.qualities import guess_encodings, repair
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
@@ -40,8 +40,9 @@ def validate_alignments(spark: SparkSession, source: Source, output: str | None
     The records themselves are written to ``sound`` and ``faulty``.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
+    records = inputs.alignments
     checked, counters = counted(
-        with_problems(inputs.alignments, inputs.contigs).select(*inputs.alignments.columns, "problems"),
+        with_problems(with_both_contigs(records, inputs.contigs)).select(*records.columns, "problems"),
         records="count(*)",
         **{problem: f"count_if(array_contains(problems, '{problem}'))" for problem in PROBLEMS},
     )

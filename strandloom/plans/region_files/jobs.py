@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom import storage
 from strandloom.functions import derive, named
 from strandloom.functions.flags import DUPLICATE, has
-from strandloom.operators.aligners import RECORD_KEY, Aligner, UngappedAligner
+from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
 from strandloom.operators.contigs import COORDINATE_ORDER, with_contig_idx
-from strandloom.operators.filters import PairMode, with_problems
+from strandloom.operators.filters import PairMode
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
 from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions
 from strandloom.operators.routing import route
-from strandloom.plans.align.jobs import take_in_fastq
+from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.plans.region_files.run import REGIONS, RegionFiles, RegionRun
 from strandloom.plans.regions.planning import REGION_TABLE, bed_region_table, load_regions
 from strandloom.session import run_together
-from strandloom.sinks.bam import IS_BAM_READY, write_bam
-from strandloom.sinks.ordered import in_order, write_numbered
-from strandloom.sinks.output import HEADER, QUARANTINE, Output, counted
+from strandloom.sinks.bam import split_for_bam, with_header_contigs, write_bam
+from strandloom.sinks.ordered import PART, part_order, write_numbered
+from strandloom.sinks.output import HEADER, QUARANTINE, Output
 from strandloom.sources.inputs import Inputs, Source
-from strandloom.sources.sam import parse_sam, sam_records
 
 _SAM_KEY = ("file_name", "line_no")
 
@@ -142,14 +141,6 @@ def _write_with_read_group(
     return run.run(**counters).numbered_records()
 
 
-def _take_in_sam(inputs: Inputs, out: Output, **counters: str) -> tuple[DataFrame, dict[str, int]]:
-    """Parse the SAM text once: the valid lines as records, and counters. Malformed lines are quarantined."""
-    parsed, seen = counted(parse_sam(inputs.sam_lines), lines_in="count(*)", malformed="count_if(NOT is_valid)", **counters)
-    staged = storage.stage(parsed, "sam")
-    out.table(staged.where("NOT is_valid").select(*_SAM_KEY, "line_text"), f"{QUARANTINE}/malformed_lines")
-    return sam_records(staged), seen.get
-
-
 def sam_to_region_files(
     spark: SparkSession,
     source: Source,
@@ -163,7 +154,7 @@ def sam_to_region_files(
     """Turn an aligner's SAM text into one sorted, analysis-ready output per region, under a new read group."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     (records, counters), regions = run_together(
-        spark, lambda: _take_in_sam(inputs, out), lambda: _regions(inputs, coverage, split_by_bed)
+        spark, lambda: take_in_sam(inputs.sam_lines, out), lambda: _regions(inputs, coverage, split_by_bed)
     )
     written = _write_with_read_group(out, inputs, records, _SAM_KEY, regions, PairMode(mode), read_group, counters)
     return derive(written, tags=TAGS_TEXT).select(
@@ -181,17 +172,18 @@ def fastq_to_region_files(
     split_by_bed: bool = False,
     read_group: str = "",
     aligner: Aligner | None = None,
+    max_gap: int = 0,
 ) -> DataFrame:
     """Align interleaved FASTQ and turn it into one sorted, analysis-ready output per region.
 
-    Without an ``aligner`` the built-in gap-free one runs against the job's genome.
+    Without an ``aligner`` the built-in one runs against the job's genome, allowing a gap of ``max_gap`` bases.
     """
     inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
     paired = mode is not PairMode.SINGLE_END
 
     def align() -> tuple[DataFrame, dict[str, int]]:
-        reads, counters = take_in_fastq(inputs, out, paired)
-        records = (aligner or UngappedAligner(inputs.genome)).align(reads, paired)
+        reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+        records = (aligner or BuiltInAligner(inputs.genome, max_gap)).align(reads, paired)
         return storage.stage(records.drop("mismatches"), "aligned"), counters
 
     (records, counters), regions = run_together(spark, align, lambda: _regions(inputs, coverage, split_by_bed))
@@ -212,7 +204,7 @@ def align_only_output(
     inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
     (records, counters), regions = run_together(
         spark,
-        lambda: _take_in_sam(inputs, out, **mode.counters(among="is_valid")),
+        lambda: take_in_sam(inputs.sam_lines, out, **mode.counters(among="is_valid")),
         lambda: EvenRegions(inputs.contigs, coverage),
     )
     keyed = with_contig_idx(route(records, regions, mode), inputs.contigs)
@@ -255,11 +247,11 @@ def region_bam_files(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     files = open_region_files(inputs, region_files)
-    checked = with_problems(files.records().drop("contig_idx"), inputs.contigs)
-    ordered = in_order(checked.where(IS_BAM_READY), [*COORDINATE_ORDER, *files.key], by="region_id")
+    # Every stretch of a stored file is sorted already, so each becomes one BAM file without a shuffle.
+    stem = f"format_string('region-%06d-%08d-%03d-%012d', region_id, {part_order(PART)}, _metadata.file_block_start)"
+    records = with_header_contigs(derive(files.records(), stem=stem).drop("contig_idx"), files.header)
+    fitting, left_out = split_for_bam(records)
     written, _ = run_together(
-        spark,
-        lambda: write_bam(ordered, files.header, out / REGIONS, prefix="format_string('region-%06d', region_id)"),
-        lambda: out.table(checked.where(f"NOT {IS_BAM_READY}"), QUARANTINE),
+        spark, lambda: write_bam(fitting, files.header, out / REGIONS, "stem"), lambda: out.table(left_out, QUARANTINE)
     )
     return written.groupBy(*named(region_id="int(split_part(file_name, '-', 2))")).agg(*named(records="sum(records)"))

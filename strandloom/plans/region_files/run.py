@@ -16,7 +16,7 @@ of a stopped run are never read, and nothing that was published is touched again
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from math import ceil
 from typing import Self
 
@@ -29,23 +29,29 @@ from pyspark.sql.types import StructType
 from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive, named
+from strandloom.functions.flags import DUPLICATE, with_bit
 from strandloom.operators.cleaning import clean
 from strandloom.operators.contigs import REGION_ORDER, with_contigs
-from strandloom.operators.duplicates import flag_duplicates
+from strandloom.operators.duplicates import IS_DUPLICATE, duplicate_sets
 from strandloom.operators.filters import PairMode
 from strandloom.operators.qualities import guess_encodings, repair
 from strandloom.operators.regions import Regions
 from strandloom.operators.routing import route
 from strandloom.plans.regions.planning import REGION_TABLE, save_regions
 from strandloom.session import run_together
-from strandloom.sinks.ordered import read_ordered, write_ordered
+from strandloom.sinks.ordered import in_order_with_marks, read_ordered
 from strandloom.sinks.output import HEADER, QUARANTINE, REPORT, Output
 from strandloom.sinks.sam import Header
 
 REGIONS = "regions"
+FAILED_REPAIRS = f"{QUARANTINE}/failed_repairs"
 _ADDED_COLUMNS = "region_id int, is_home boolean, contig_idx int, published_in_run int"
 
 
+def _region_ids(out: Output, folder: str) -> list[int]:
+    return [int(name.partition("=")[2]) for name in storage.list_names(out.spark, out / folder)]
+
+
 @dataclass(frozen=True)
 class RegionFiles:
     """The published regions of an output folder: records of ``schema``, which ``key`` identifies."""
@@ -63,14 +69,14 @@ class RegionFiles:
         settings = out.settings()
         return cls(out, settings["key"], StructType.fromDDL(settings["schema"]))
 
-    @property
+    @cached_property
     def header(self) -> Header:
         """Sort order, dictionary and read groups."""
         return Header.parse(storage.read_text(self.out.spark, self.out / HEADER))
 
     def region_ids(self) -> list[int]:
         """The regions published so far."""
-        return [int(name.partition("=")[2]) for name in storage.list_names(self.out.spark, self.out / REGIONS)]
+        return _region_ids(self.out, REGIONS)
 
     def records(self) -> DataFrame:
         """One row per region and record."""
@@ -106,12 +112,10 @@ class RegionRun:
         storage.make_folder(spark, self.out / f"runs/{run_no}")
 
         plan, verdicts, *_ = run_together(spark, self._plan, self._count_verdicts, self._save_regions, self._save_header)
-        is_missing = ~pc.field("region_id").isin(pa.array(files.region_ids(), pa.int32()))
-        missing = plan.filter(is_missing & (pc.field("records") > pc.field("failures"))).sort_by("region_id")
-        size = max(ceil(missing.num_rows / waves), 1)
-        todo = [missing.slice(start, size) for start in range(0, missing.num_rows, size)]
+        todo = self._waves(plan, waves)
         now = todo[:stop_after_waves]
-        run_together(spark, partial(self._quarantine, plan), lambda: [self._publish(wave, run_no, files) for wave in now])
+        for wave in now:
+            self._publish(wave, run_no, files)
 
         storage.make_folder(spark, self.out / REGIONS)
         if len(now) == len(todo):
@@ -146,23 +150,37 @@ class RegionRun:
     def _save_header(self) -> None:
         self.out.note(HEADER, Header.of(self.contigs, self.read_group_lines()).text)
 
-    def _repaired(self, plan: pa.Table) -> DataFrame:
-        """The records of the regions in ``plan``, whose size ``_plan`` has checked, with their qualities repaired."""
-        encodings = self.out.spark.createDataFrame(plan.select(["region_id", "is_illumina"]))
-        return repair(self._routed.join(F.broadcast(encodings), "region_id"))
-
-    def _quarantine(self, plan: pa.Table) -> None:
-        failed = self._repaired(plan.filter(pc.field("failures") > 0)).where("failed")
-        write = failed.select("region_id", *self.records.columns).write.parquet
-        storage.publish_once(self.out.spark, self.out / f"{QUARANTINE}/failed_repairs", write)
+    def _waves(self, plan: pa.Table, count: int) -> list[pa.Table]:
+        """The rows of ``plan`` that still have something to publish, in up to ``count`` parts."""
+
+        def missing_in(folder: str) -> pc.Expression:
+            return ~pc.field("region_id").isin(pa.array(_region_ids(self.out, folder), pa.int32()))
+
+        lacks_records = (pc.field("records") > pc.field("failures")) & missing_in(REGIONS)
+        lacks_failures = (pc.field("failures") > 0) & missing_in(FAILED_REPAIRS)
+        regions = plan.filter(lacks_records).sort_by("region_id")
+        size = max(ceil(regions.num_rows / count), 1)
+        first = pa.concat_tables([regions.slice(0, size), plan.filter(lacks_failures & ~lacks_records)])
+        later = [regions.slice(start, size) for start in range(size, regions.num_rows, size)]
+        return [first, *later] if first.num_rows else []
+
+    def _preprocessed(self, wave: pa.Table) -> DataFrame:
+        """The records of the wave's regions, sorted by one shuffle. Those whose repair ``failed`` are unchanged."""
+        # The wave is part of the plan, whose size was checked when it was collected.
+        encodings = F.broadcast(self.out.spark.createDataFrame(wave.select(["region_id", "is_illumina"])))
+        repaired = repair(self._routed.join(encodings, "region_id"))
+        rank, *position = REGION_ORDER
+        cleaned = clean(derive(repaired, contig_length="IF(failed, NULL, contig_length)", contig_rank=rank))
+        sets = duplicate_sets(cleaned.where("NOT failed"), [*self.key, "pos", "contig_rank"], within=["region_id"])
+        winners = sets.selectExpr("false AS failed", "region_id", "contig", "best.*")
+        ordered = in_order_with_marks(
+            cleaned, winners.select("failed", "region_id", "contig_rank", *position, *self.key), "wins"
+        )
+        return derive(ordered, flag=f"IF(failed, flag, {with_bit(DUPLICATE, IS_DUPLICATE)})")
 
     def _publish(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
-        spark, target = self.out.spark, self.out / REGIONS
-        marked = flag_duplicates(clean(self._repaired(wave).where("NOT failed")), self.key, within=["region_id"])
-        attempt = storage.attempt_path(target)
-        rows = derive(marked, published_in_run=str(run_no)).select(*files.schema.names)
-        write_ordered(rows, attempt, self._order, by="region_id")
-        if storage.exists(spark, target):
-            storage.move_entries(spark, attempt, target, {name: name for name in storage.list_names(spark, attempt)})
-        else:
-            storage.move(spark, attempt, target)
+        rows = derive(self._preprocessed(wave), published_in_run=str(run_no)).select("failed", *files.schema.names)
+        with storage.attempt(self.out.spark, self.out / REGIONS) as folder:
+            rows.write.partitionBy("failed", "region_id").parquet(folder)
+            storage.move_missing(self.out.spark, f"{folder}/failed=true", self.out / FAILED_REPAIRS)
+            storage.move_missing(self.out.spark, f"{folder}/failed=false", self.out / REGIONS)

@@ -59,8 +59,8 @@ def filter_counters(
             lines_in="count(is_valid)",
             malformed="count_if(NOT is_valid)",
             **mode.counters(among="is_valid"),
-            region_rows=f"sum(IF({mode.keeps}, size(region_ids), 0))",
-            unrouted=f"count_if({mode.keeps} AND size(region_ids) = 0)",
+            region_rows=f"sum(IF({mode.keeps}, size(array_compact(region_ids)), 0))",
+            unrouted=f"count_if({mode.keeps} AND home_id IS NULL)",
         )
     )
 

@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job has more generated classes than Spark keeps by default, and a stream needs the same ones every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -27,7 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost isn't in their bytes and which Spark must not narrow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_start or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -8,16 +8,23 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandloom import storage
 from strandloom.formats import bam, bgzf
+from strandloom.functions import derive_once
 from strandloom.functions.cigar import SPAN, is_well_formed
 from strandloom.functions.flags import IS_MAPPED
 from strandloom.functions.text import matches
+from strandloom.operators.filters import with_both_contigs, with_problems
 from strandloom.sinks.sam import Header
 
-# For the rows of ``with_problems``: the record is sound, and the format can hold it.
-IS_BAM_READY = f"""(size(problems) = 0 AND {matches("read_name", "[!-~]{1,254}")}
+COMPRESSION_LEVEL = 2
+FILE_PER_TASK = "format_string('part-%08d', spark_partition_id())"
+
+_CONTIGS = pa.schema({"contig_idx": pa.int32(), "contig": pa.string(), "contig_length": pa.int64()})
+
+_FITS_FORMAT = f"""({matches("read_name", "[!-~]{1,254}")}
     AND coalesce(pos, 1) >= 1 AND coalesce(mate_pos, 1) >= 1
     AND (cigar IS NULL OR {is_well_formed()})
     AND (seq IS NULL OR {matches("seq", f"[{bam.BASES}]++")}))"""
@@ -39,10 +46,25 @@ _RECORD = (
 )
 
 
-def write_bam(records: DataFrame, header: Header, path: str, prefix: str = "'part'", level: int = 2) -> DataFrame:
-    """Write each partition of ``records`` as BAM, in its order; return each file's name and record count.
+def with_header_contigs(records: DataFrame, header: Header) -> DataFrame:
+    """``with_both_contigs`` by a header's dictionary, which was collected under a limit. Rows keep their order."""
+    rows = [dict(zip(_CONTIGS.names, (index, *contig))) for index, contig in enumerate(header.contigs)]
+    table = pa.Table.from_pylist(rows, _CONTIGS)
+    return with_both_contigs(records, F.broadcast(records.sparkSession.createDataFrame(table)))
+
+
+def split_for_bam(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``with_both_contigs`` that are sound and that the format can hold, and all others."""
+    checked = derive_once(with_problems(records), fits=f"size(problems) = 0 AND {_FITS_FORMAT}")
+    return checked.where("fits"), checked.where("NOT fits").drop("fits")
+
+
+def write_bam(
+    records: DataFrame, header: Header, path: str, stem: str = FILE_PER_TASK, level: int = COMPRESSION_LEVEL
+) -> DataFrame:
+    """Write records that ``split_for_bam`` has passed, in their order; return each file's name and record count.
 
-    The records must meet ``IS_BAM_READY``. A task starts another file wherever the expression ``prefix`` changes.
+    The expression ``stem`` names a record's file; the records of a file must follow each other in one partition.
     Files get their name only when they are complete, and a retried task writes the same names again, so no
     record is lost or doubled.
     """
@@ -53,7 +75,7 @@ def write_bam(records: DataFrame, header: Header, path: str, prefix: str = "'par
     def write(folder: str) -> None:
         storage.make_folder(spark, folder)
         write_files = partial(_write_files, storage.qualified(spark, folder), start, level)
-        written = records.selectExpr(f"{prefix} AS prefix", *_RECORD).mapInArrow(write_files, schema)
+        written = records.selectExpr(f"{stem} AS stem", *_RECORD).mapInArrow(write_files, schema)
         written.write.parquet(f"{folder}/files")
 
     storage.publish_once(spark, path, write)
@@ -67,7 +89,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         cigars = {text: bam.encode_cigar(text) for text in set(columns["cigar"])}
         tags = {text: bam.encode_tags([tag for tag in text.split("\n") if tag]) for text in set(columns["tags"])}
         columns.update(cigar=map(cigars.get, columns["cigar"]), tags=map(tags.get, columns["tags"]))
-        yield from zip(columns.pop("prefix"), map(bam.encode_record, *columns.values()))
+        yield from zip(columns.pop("stem"), map(bam.encode_record, *columns.values()))
 
 
 def _write_file(stream: pa.NativeFile, start: bytes, records: Iterable[bytes], level: int) -> int:
@@ -82,10 +104,9 @@ def _write_file(stream: pa.NativeFile, start: bytes, records: Iterable[bytes], l
 
 def _write_files(path: str, start: bytes, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = bgzf.locate(path)
-    task = TaskContext.get()
-    for prefix, records in groupby(_encoded(batches), itemgetter(0)):
-        name = f"{prefix}-{task.partitionId():08d}.bam"
-        unfinished = f"{folder}/_attempt-{task.taskAttemptId()}"
+    unfinished = f"{folder}/_attempt-{TaskContext.get().taskAttemptId()}"
+    for stem, records in groupby(_encoded(batches), itemgetter(0)):
+        name = f"{stem}.bam"
         with system.open_output_stream(unfinished) as stream:
             count = _write_file(stream, start, map(itemgetter(1), records), level)
         system.move(unfinished, f"{folder}/{name}")

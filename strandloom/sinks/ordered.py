@@ -19,10 +19,16 @@ from strandloom.functions.text import tab_joined
 from strandloom.session import shuffle_tasks
 from strandloom.sources.lines import lines_of
 
+PART = "_metadata.file_name"
 # Spark names a file after its task and its place among that task's files.
 _PART_NAME = r"part-([0-9]+)-.*[.-]c([0-9]+)\."
 
 
+def part_order(name: str) -> str:
+    """Two numbers that put the files of a sorted output in order, from the expression for a file's name."""
+    return ", ".join(f"int(regexp_extract({name}, r'{_PART_NAME}', {group}))" for group in (1, 2))
+
+
 def in_order(rows: DataFrame, order: Sequence[str], by: str | None = None) -> DataFrame:
     """``rows`` sorted across partitions by the column ``by``, if given, and then by the expressions ``order``."""
     keys = [F.expr(key) for key in ([by, *order] if by else order)]
@@ -32,19 +38,22 @@ def in_order(rows: DataFrame, order: Sequence[str], by: str | None = None) -> Da
     return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def write_ordered(rows: DataFrame, path: str, order: Sequence[str], by: str | None = None) -> None:
-    """Write sorted Parquet; with ``by``, one sorted subfolder per value that has rows."""
-    in_order(rows, order, by).write.parquet(path, partitionBy=by)
+def in_order_with_marks(rows: DataFrame, marked: DataFrame, name: str) -> DataFrame:
+    """``rows`` sorted by the columns of ``marked``, which identify a row; ``name`` is true where it is in ``marked``.
+
+    The marks go through the same sort and land next to their rows, which saves shuffling the rows for a join first.
+    """
+    by, *order = keys = marked.columns
+    both = derive(rows, is_mark="false").unionByName(derive(marked, is_mark="true"), allowMissingColumns=True)
+    found = derive(in_order(both, order, by), **{name: f"max(is_mark) OVER (PARTITION BY {', '.join(keys)})"})
+    return found.where("NOT is_mark").drop("is_mark").sortWithinPartitions(*keys)
 
 
 def read_ordered(spark: SparkSession, path: str, schema: StructType, by: str | None = None) -> DataFrame:
-    """What ``write_ordered`` wrote, with ``sort_no`` (from 1, per subfolder) and the name of its ``part`` file."""
-    rows = storage.read_table(spark, schema, path).selectExpr(
-        "*", "_metadata.file_name AS part", "_metadata.row_index AS row_index"
-    )
+    """Parquet that was written in order, with ``sort_no`` (from 1, per subfolder ``by``) and its ``part`` file."""
+    rows = derive(storage.read_table(spark, schema, path), part=PART, row_index="_metadata.row_index")
     part_key = [by, "part"] if by else ["part"]
-    part_order = ", ".join(f"int(regexp_extract(part, r'{_PART_NAME}', {group}))" for group in (1, 2))
-    window = f"{f'PARTITION BY {by}' if by else ''} ORDER BY {part_order}"
+    window = f"{f'PARTITION BY {by}' if by else ''} ORDER BY {part_order('part')}"
     sizes = rows.groupBy(*part_key).agg(*named(size="count(*)"))
     offsets = lookup_table(sizes.selectExpr(*part_key, f"sum(size) OVER ({window}) - size AS rows_before"))
     return derive(rows.join(offsets, part_key), sort_no="rows_before + row_index + 1").drop("rows_before", "row_index")
@@ -52,7 +61,7 @@ def read_ordered(spark: SparkSession, path: str, schema: StructType, by: str | N
 
 def write_numbered(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write sorted Parquet and return it, read back with ``sort_no``."""
-    write_ordered(rows, path, order)
+    in_order(rows, order).write.parquet(path)
     return read_ordered(rows.sparkSession, path, rows.schema)
 
 

@@ -1,9 +1,11 @@
 """Files and folders on the file system that the cluster shares, reached through Hadoop as Spark does."""
 
+import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,18 +107,36 @@ def move_entries(spark: SparkSession, source: str, target: str, new_names: Mappi
             raise OSError(f"could not rename {source}/{name} into {target}")
 
 
-def attempt_path(target: str) -> str:
-    """A fresh hidden sibling of ``target`` to build it in; readers and listings ignore it."""
-    parent, _, name = target.rpartition("/")
-    return f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+def move_missing(spark: SparkSession, source: str, target: str) -> None:
+    """Rename into the folder ``target`` those entries of ``source`` that it doesn't hold yet."""
+    if not exists(spark, source):
+        return
+    if exists(spark, target):
+        missing = set(list_names(spark, source)) - set(list_names(spark, target))
+        move_entries(spark, source, target, {name: name for name in sorted(missing)})
+    else:
+        move(spark, source, target)
+
+
+def _hidden_sibling(target: str) -> str:
+    return posixpath.join(posixpath.dirname(target), f"_attempt-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def attempt(spark: SparkSession, target: str) -> Iterator[str]:
+    """An unused hidden path beside ``target`` to build in. What the block leaves there is removed after it."""
+    folder = _hidden_sibling(target)
+    yield folder
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
 
 
 def publish_once(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:
     """Make ``target`` appear whole or not at all; do nothing if an earlier attempt has published it."""
     if not exists(spark, target):
-        attempt = attempt_path(target)
-        write(attempt)
-        move(spark, attempt, target)
+        unfinished = _hidden_sibling(target)
+        write(unfinished)
+        move(spark, unfinished, target)
 
 
 def publish_parts(rows: DataFrame, part: str, targets: Mapping[str, str], file_format: str = "parquet") -> None:
@@ -125,14 +145,12 @@ def publish_parts(rows: DataFrame, part: str, targets: Mapping[str, str], file_f
     Each table appears whole, also if it is empty. One that an earlier attempt has published is left as it is.
     """
     spark = rows.sparkSession
-    attempt = attempt_path(next(iter(targets.values())))
-    rows.withColumn("goes_to", F.expr(part)).write.save(attempt, file_format, partitionBy="goes_to")
-    for name, target in targets.items():
-        if not exists(spark, target):
-            make_folder(spark, f"{attempt}/goes_to={name}")
-            move(spark, f"{attempt}/goes_to={name}", target)
-    system, location = _resolve(spark, attempt)
-    system.delete(location, True)
+    with attempt(spark, next(iter(targets.values()))) as folder:
+        rows.withColumn("goes_to", F.expr(part)).write.save(folder, file_format, partitionBy="goes_to")
+        for name, target in targets.items():
+            if not exists(spark, target):
+                make_folder(spark, f"{folder}/goes_to={name}")
+                move(spark, f"{folder}/goes_to={name}", target)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
