@@ -1,21 +1,39 @@
-"""The only ways in which rows leave the executors or get broadcast: behind a measured size."""
+"""The ways in which rows leave the executors or get broadcast: always behind a measured size."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.counters import counted
 from strandloom.storage import stage
 
-MAX_LOOKUP_ROWS = 1_000_000
-MAX_LOOKUP_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 256 << 20
+MAX_LOOKUP_ROWS = 20_000
 MAX_METADATA_ROWS = 5_000_000
 
+# What a row and each of its fields take in a broadcast table, apart from their text.
+_ROW_BYTES = 32
+_FIELD_BYTES = 12
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Compute the small side of a join once: broadcast if it proves small, else staged for a shuffle join."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_LOOKUP_BYTES:
-        return stage(rows, "lookup")
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage one side of a join, which has flat columns, and broadcast it if it then measures small enough.
+
+    Annotation is tiny beside the reads but often above Spark's own limit, which would shuffle all reads for it.
+    A larger side is joined by shuffle; being a plain table, it lets Spark split the partitions of crowded loci.
+    """
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    row_size = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L", *texts])
+    observed, measured = counted(rows, size=f"coalesce(sum({row_size}), 0L)")
+    staged = stage(observed, "join-side")
+    return F.broadcast(staged) if measured.get["size"] <= MAX_BROADCAST_BYTES else staged
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a side that usually has a few rows, which then needn't be written anywhere."""
+    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return broadcast_if_small(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

@@ -13,12 +13,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def derive(rows: DataFrame, **expressions: str) -> DataFrame:
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns; every expression sees the columns as they were before."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def derive_once(rows: DataFrame, **expressions: str) -> DataFrame:
+def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add costly columns that are about to be filtered on.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every use.

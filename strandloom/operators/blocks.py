@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from strandloom.functions import derive
 from strandloom.functions.cigar import (
     ALIGNED,
     IS_ONE_MATCH,
@@ -38,5 +39,5 @@ def aligned_blocks(
     blocks = f"""IF({IS_ONE_MATCH}, array(struct({", ".join(whole_read)})),
         transform({operations(kinds)}, op -> struct({", ".join(fields)})))"""
     # The outer form keeps Catalyst from computing the array a second time just to test whether it is empty.
-    rows = records.selectExpr(*keep, "contig", f"{blocks} AS blocks").selectExpr(*keep, "contig", "inline_outer(blocks)")
+    rows = derive(records, blocks=blocks).selectExpr(*keep, "contig", "inline_outer(blocks)")
     return rows if keep_all else rows.where(f"contains('{kinds}', kind)")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strandloom.bounded import broadcast_if_small
 from strandloom.functions import derive, named
 from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, text_lengths
 from strandloom.functions.quality import SANGER_OFFSET
@@ -137,7 +138,7 @@ def _indels(records: DataFrame, tiles: DataFrame) -> DataFrame:
 def _unchanged_reads(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
     """Evidence against each candidate: reads with the genome's base, or that run through an indel without a gap."""
     sites = candidates.selectExpr(*_SITE, "pos AS start_pos", "pos AS end_pos")
-    covering = overlap_join(blocks, sites, on=["region_id", "contig"], bin_bits=SITE_BIN_BITS)
+    covering = overlap_join(blocks, sites, on=["region_id", "contig"], bin_bits=SITE_BIN_BITS, right_is_smaller=True)
     base, code = (f"substr({text}, pos - start_pos + 1, 1)" for text in ("seq", "qual"))
     score = f"""CASE
         WHEN length(ref_allele) != length(alt_allele) THEN IF(end_pos > pos, {MAX_BASE_SCORE}, NULL)
@@ -155,7 +156,7 @@ def call_regions(
     """
     usable = records.where(f"{IS_USABLE} AND {QUAL_FITS_SEQ} AND {SEQ_FITS_CIGAR}")
     blocks = aligned_blocks(usable, ["region_id", "mapq"], cut=["seq", "qual"])
-    tiles = genome_tiles(genome)
+    tiles = broadcast_if_small(genome_tiles(genome))
 
     alleles = regions.locate(_substitutions(blocks, tiles).union(_indels(usable, tiles)), "contig", own_region="pos")
     # Further reads can only lower the quality, so an allele that fails on its own reads can be left out.

@@ -26,7 +26,8 @@ def _runs_in_tiles(records: DataFrame, tile_bits: int) -> DataFrame:
     shuffle, so the running sum over a tile has at most one row per position, whatever the depth.
     """
     blocks = derive(aligned_blocks(records.where(IS_USABLE), []), tile=stretches(tile_bits))
-    rises, falls = f"greatest(start_pos, shiftleft(tile, {tile_bits}))", f"least(end_pos + 1, shiftleft(tile + 1, {tile_bits}))"
+    rises = f"greatest(start_pos, shiftleft(tile, {tile_bits}))"
+    falls = f"least(end_pos + 1, shiftleft(tile + 1, {tile_bits}))"
     steps = (
         blocks.selectExpr("contig", "tile", f"stack(2, {rises}, 1L, {falls}, -1L) AS (pos, step)")
         .groupBy("contig", "tile", "pos")
@@ -35,14 +36,20 @@ def _runs_in_tiles(records: DataFrame, tile_bits: int) -> DataFrame:
     )
     along_tile = "OVER (PARTITION BY contig, tile ORDER BY pos)"
     return steps.selectExpr(
-        "contig", "tile", "pos AS start_pos", f"lead(pos) {along_tile} - 1 AS end_pos", f"sum(step) {along_tile} AS depth"
+        "contig",
+        "tile",
+        "pos AS start_pos",
+        f"lead(pos) {along_tile} - 1 AS end_pos",
+        f"sum(step) {along_tile} AS depth",
     ).where("depth > 0")
 
 
 def equal_depth_runs(records: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
     """The longest runs of positions with the same depth above 0, counting the aligned bases of usable records."""
     pieces = derive(_runs_in_tiles(records, tile_bits), members="1L")
-    return join_across_tiles(pieces, ["contig", "depth"], 1, tile_bits).select("contig", "start_pos", "end_pos", "depth")
+    return join_across_tiles(pieces, ["contig", "depth"], 1, tile_bits).select(
+        "contig", "start_pos", "end_pos", "depth"
+    )
 
 
 def depth_of_targets(records: DataFrame, targets: DataFrame) -> DataFrame:
@@ -54,7 +61,14 @@ def depth_of_targets(records: DataFrame, targets: DataFrame) -> DataFrame:
     measured = (
         overlap_join(distinct, runs, bin_bits=SITE_BIN_BITS)
         .groupBy(*interval, "salts")
-        .agg(*named(covered=f"sum({OVERLAP_BASES})", area=f"sum({OVERLAP_BASES} * depth)", low="min(depth)", high="max(depth)"))
+        .agg(
+            *named(
+                covered=f"sum({OVERLAP_BASES})",
+                area=f"sum({OVERLAP_BASES} * depth)",
+                low="min(depth)",
+                high="max(depth)",
+            )
+        )
     )
     sized = derive(join_salted(targets, measured, interval, "left"), target_bases="end_pos - start_pos + 1")
     return sized.selectExpr(
@@ -74,7 +88,7 @@ def on_target_by_library(records: DataFrame, targets: DataFrame) -> DataFrame:
     """
     layouts = records.where(IS_USABLE).groupBy("lib", "contig", "pos", "cigar").agg(*named(copies="count(*)"))
     blocks = aligned_blocks(layouts, ["lib", "pos", "cigar", "copies"], keep_all=True)
-    hits = overlap_join(blocks, merge_intervals(targets, ["contig"]), keep_left=True)
+    hits = overlap_join(blocks, merge_intervals(targets, ["contig"]), keep_left=True, right_is_smaller=True)
     measured = hits.groupBy(*layouts.columns).agg(*named(bases=f"sum({OVERLAP_BASES})"))
     libraries = measured.groupBy("lib").agg(
         *named(
@@ -91,12 +105,14 @@ def count_alleles(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Per distinct site position, how many usable records show each base there, and how many a deletion."""
     points = sites.where("pos IS NOT NULL").selectExpr("contig", "pos AS start_pos", "pos AS end_pos").distinct()
     blocks = aligned_blocks(records.where(f"{IS_USABLE} AND {SEQ_FITS_CIGAR}"), [], cut=["seq"], kinds=f"{ALIGNED}D")
-    shown = overlap_join(blocks, points, bin_bits=SITE_BIN_BITS).selectExpr(
+    shown = overlap_join(blocks, points, bin_bits=SITE_BIN_BITS, right_is_smaller=True).selectExpr(
         "contig", "other_start AS pos", "substr(seq, other_start - start_pos + 1, 1) AS letter"
     )
     # A row without a letter gives every site its zeros; a deletion shows the empty text.
     everywhere = shown.union(points.selectExpr("contig", "start_pos", "NULL"))
     counts = {f"{base.lower()}_count": f"count_if(letter IN ('{base}', '{base.lower()}'))" for base in "ACGT"}
     return everywhere.groupBy("contig", "pos").agg(
-        *named(**counts, other_count="count_if(NOT contains('ACGTacgt', letter))", deletion_count="count_if(letter = '')")
+        *named(
+            **counts, other_count="count_if(NOT contains('ACGTacgt', letter))", deletion_count="count_if(letter = '')"
+        )
     )

@@ -92,7 +92,9 @@ def judge_pairs(records: DataFrame) -> DataFrame:
     judged = with_group_totals(
         pairs, ["lib", "ends"], "read_name", kept_name="min(struct(-score, read_name)).read_name", set_size="count(*)"
     )
-    return judged.selectExpr("read_name", "lib", "score", "kept_name", "set_size", "read_name != kept_name AS is_duplicate")
+    return judged.selectExpr(
+        "read_name", "lib", "score", "kept_name", "set_size", "read_name != kept_name AS is_duplicate"
+    )
 
 
 def estimate_library_sizes(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions import derive, derive_once
+from strandloom.functions import derive, derive_once, named
 from strandloom.functions.cigar import END_POS, IS_PLACED, ON_READ, total_length
 from strandloom.functions.flags import IS_MAPPED
 from strandloom.functions.quality import is_printable
@@ -40,9 +40,14 @@ class PairMode(StrEnum):
         return {name: f"count_if({among} AND {self.verdict} = '{name}')" for name in VERDICTS}
 
 
+def count_verdicts(records: DataFrame, mode: PairMode) -> dict[str, int]:
+    """How many records meet each fate."""
+    return records.agg(*named(**mode.counters())).first().asDict()
+
+
 PROBLEMS = {
     "unplaced": f"{IS_MAPPED} AND NOT is_placed",
-    "unknown_contig": "contig IS NOT NULL AND contig_idx IS NULL OR mate_contig IS NOT NULL AND mate_contig_idx IS NULL",
+    "unknown_contig": " OR ".join(f"({name} IS NOT NULL AND {name}_idx IS NULL)" for name in ("contig", "mate_contig")),
     "past_end": f"is_placed AND {END_POS} > contig_length",
     "cigar_length": f"is_placed AND {total_length(ON_READ)} != length(seq)",
     "unmapped_mapq": f"NOT {IS_MAPPED} AND mapq != 0",

@@ -51,7 +51,8 @@ def fold_regions(routed: DataFrame, order: Sequence[str], step: RegionStep) -> D
     def fold_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return combined((row["region_id"], row) for batch in batches for row in batch.to_pylist())
 
-    per_task = in_order(routed, ["region_id", *order]).select("region_id", *step.columns).mapInArrow(fold_records, schema)
+    ordered = in_order(routed, order, by="region_id").select("region_id", *step.columns)
+    per_task = ordered.mapInArrow(fold_records, schema)
     in_task_order = per_task.repartition("region_id").sortWithinPartitions("region_id", "task_no")
     return in_task_order.mapInArrow(fold_summaries, schema).selectExpr("region_id", *step.result)
 

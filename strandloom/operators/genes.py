@@ -26,7 +26,7 @@ def _gene_exons(exons: DataFrame) -> DataFrame:
 def gene_touches(records: DataFrame, exons: DataFrame, within: Sequence[str] = (), keep_all: bool = False) -> DataFrame:
     """``read_name`` and ``gene_id`` for each aligned block on an exon; with ``keep_all`` no fragment is missing."""
     blocks = aligned_blocks(records.where(IS_CONFIDENT), [*within, "read_name"], keep_all=keep_all)
-    touches = overlap_join(blocks, _gene_exons(exons).distinct(), keep_left=keep_all)
+    touches = overlap_join(blocks, _gene_exons(exons).distinct(), keep_left=keep_all, right_is_smaller=True)
     return touches.select(*within, "read_name", "gene_id")
 
 
@@ -102,7 +102,9 @@ def share_fragments(
         genes.drop("shared_fragments"), "gene_id"
     )
     if shared.selectExpr("coalesce(sum(size(genes)), 0)").first()[0] <= max_links_in_memory:
-        received = links.repartition(1).mapInArrow(partial(_share_in_memory, iterations), "gene_id string, received double")
+        received = links.repartition(1).mapInArrow(
+            partial(_share_in_memory, iterations), "gene_id string, received double"
+        )
     else:
         received = _share_by_joins(stage(links, "gene-links"), iterations)
     estimates = genes.join(received, "gene_id", "left")

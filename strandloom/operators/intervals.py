@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.bounded import broadcast_if_small
 from strandloom.functions import derive, named
 
 BIN_BITS = 10
@@ -20,19 +21,27 @@ def stretches(bits: int, start: str = "start_pos", end: str = "end_pos") -> str:
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] = ("contig",), keep_left: bool = False, bin_bits: int = BIN_BITS
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str] = ("contig",),
+    keep_left: bool = False,
+    bin_bits: int = BIN_BITS,
+    right_is_smaller: bool = False,
 ) -> DataFrame:
     """One row per two intervals that share a position; the right one's bounds become ``other_start``, ``other_end``.
 
     Both sides are cut into bins and joined on equality, so either may be large, and Spark can split a crowded
     bin like any skewed key. A pair is reported only by the bin in which its overlap begins. With ``keep_left``,
     a left row without bounds, or without a partner in its first bin, gives one row whose right columns are null.
+    With ``right_is_smaller``, that side is computed at once and broadcast if its size allows.
     """
     keys = [*on, "bin"]
     other = {key: f"other_{key}" for key in keys}
     left = derive(left, bin=stretches(bin_bits))
     right = derive(right, bin=stretches(bin_bits))
     right = right.withColumnsRenamed({**other, "start_pos": "other_start", "end_pos": "other_end"})
+    if right_is_smaller:
+        right = broadcast_if_small(right)
     begins_here = f"shiftright(greatest(start_pos, other_start), {bin_bits}) = bin"
     same_bin = " AND ".join(f"{key} = {other[key]}" for key in keys)
     condition = F.expr(f"{same_bin} AND start_pos <= other_end AND other_start <= end_pos AND {begins_here}")
@@ -78,7 +87,11 @@ def merge_intervals(
     shuffle; a tile's rows are then bounded by its width, however deep the pile on it.
     """
     tiled = intervals.selectExpr(
-        *keys, "start_pos", "end_pos", f"{weight} AS weight", f"{stretches(tile_bits, end=f'end_pos + {reach}')} AS tile"
+        *keys,
+        "start_pos",
+        "end_pos",
+        f"{weight} AS weight",
+        f"{stretches(tile_bits, end=f'end_pos + {reach}')} AS tile",
     )
     starts_here = f"shiftright(start_pos, {tile_bits}) = tile"
     cells = derive(

@@ -51,5 +51,10 @@ def junctions_of_reads(records: DataFrame) -> DataFrame:
         )
     )
     return fragments.groupBy(*JUNCTION).agg(
-        *named(records="sum(records)", fragments="count(*)", confident_records="sum(confident)", max_overhang="max(overhang)")
+        *named(
+            records="sum(records)",
+            fragments="count(*)",
+            confident_records="sum(confident)",
+            max_overhang="max(overhang)",
+        )
     )

@@ -75,5 +75,11 @@ def region_complexity(routed: DataFrame) -> DataFrame:
     return (
         routed.where(f"is_home AND {IS_PRIMARY} AND {IS_PLACED}")
         .groupBy("region_id")
-        .agg(*named(records="count(*)", fragments=distinct("read_name"), start_points=distinct("contig", FIVE_PRIME, IS_REVERSE)))
+        .agg(
+            *named(
+                records="count(*)",
+                fragments=distinct("read_name"),
+                start_points=distinct("contig", FIVE_PRIME, IS_REVERSE),
+            )
+        )
     )

@@ -60,6 +60,8 @@ def optical_clusters(
     spots = stage(_spots(records, distance), "spots")
     cells = _cells(spots)
     labels = component_labels(_links(cells, distance), max_edges_in_memory)
-    named_cells = cells.join(labels, "node", "left").selectExpr(*_CELL, "salts", "coalesce(label, node) AS cluster_name")
+    named_cells = cells.join(labels, "node", "left").selectExpr(
+        *_CELL, "salts", "coalesce(label, node) AS cluster_name"
+    )
     members = join_salted(spots, named_cells, _CELL).select("read_name", "cluster_name")
     return with_group_totals(members, ["cluster_name"], "read_name", cluster_size="count(*)").where("cluster_size > 1")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.bounded import lookup_table
+from strandloom.counters import counted
 from strandloom.functions import derive, derive_once, named
 from strandloom.functions.bases import reverse_complement
 from strandloom.functions.fitting import MAX_MISMATCHES, UNKNOWN, best_fit, cigar_of
@@ -16,7 +17,6 @@ from strandloom.functions.text import ascii_upper
 from strandloom.operators.genome import TILE_SIZE, TILE_START, genome_tiles, with_genome_text
 from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
 from strandloom.session import run_together, shuffle_tasks
-from strandloom.sinks.output import counted
 from strandloom.storage import stage
 
 SEED_LENGTH = 20

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strandloom.bounded import broadcast_if_small
 from strandloom.functions import derive, named
 from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, places, tally, text_lengths
 from strandloom.functions.flags import IS_REVERSE
@@ -61,7 +62,7 @@ def count_errors(records: DataFrame, genome: DataFrame, sites: DataFrame, held_o
         first_cycle=f"IF({IS_REVERSE}, length(seq), 1)",
     )
     blocks = aligned_blocks(usable, ["stratum", "step", "first_cycle"], cut=["seq", "qual"])
-    pieces = with_genome_pieces(blocks, genome_tiles(genome, masked=sites), cut=["seq", "qual"])
+    pieces = with_genome_pieces(blocks, broadcast_if_small(genome_tiles(genome, masked=sites)), cut=["seq", "qual"])
     cycle = "int(first_cycle + step * (read_pos - 1 + piece_start - start_pos)) AS cycle"
     tallies = pieces.selectExpr("stratum", cycle, "step", "seq", "qual", "genome").mapInArrow(
         _tally_mismatches, "stratum string, code bigint, cycle bigint, observations bigint, mismatches bigint"
@@ -86,7 +87,9 @@ def fit_error_model(counts: DataFrame) -> DataFrame:
     where there is little evidence. The fit sees one row per read group, score and band of cycles.
     """
     keys = {f"key{level}": _correction_key(level) for level in range(len(_CORRECTIONS))}
-    cells = counts.groupBy(*named(**keys)).agg(*named(seen="sum(mismatches)", expected=f"sum(observations * {_REPORTED})"))
+    cells = counts.groupBy(*named(**keys)).agg(
+        *named(seen="sum(mismatches)", expected=f"sum(observations * {_REPORTED})")
+    )
     for key, (_, weight) in zip(keys, _CORRECTIONS):
         seen, expected = (f"(sum({column}) OVER (PARTITION BY {key}) + {weight}D)" for column in ("seen", "expected"))
         cells = derive(derive(cells, **{f"{key}_factor": f"{seen} / {expected}"}), expected=f"expected * {key}_factor")

@@ -22,7 +22,9 @@ def with_region_ids(records: DataFrame, regions: Regions, mode: PairMode = PairM
         located = regions.locate(located, contig, **points)
         hits += points
     further = (f"IF({hit} IN ({', '.join(hits[:place])}), NULL, {hit})" for place, hit in enumerate(hits[1:], 1))
-    listed = derive(located, region_ids=f"array({hits[0]}, {', '.join(further)})", home_id=f"coalesce({', '.join(hits)})")
+    listed = derive(
+        located, region_ids=f"array({hits[0]}, {', '.join(further)})", home_id=f"coalesce({', '.join(hits)})"
+    )
     return listed.drop("read_length", *hits)
 
 

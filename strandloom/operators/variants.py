@@ -37,7 +37,9 @@ def known_alleles(sites: DataFrame, contigs: DataFrame) -> DataFrame:
     """One row per alternative allele of a usable site, in upper case; repeats stay."""
     alleles = derive(with_contig_idx(sites, contigs).where(GIVES_ALLELE), alt_allele="explode(alt_alleles)")
     return derive(
-        alleles.where("alt_allele IS NOT NULL"), ref_allele=ascii_upper("ref_allele"), alt_allele=ascii_upper("alt_allele")
+        alleles.where("alt_allele IS NOT NULL"),
+        ref_allele=ascii_upper("ref_allele"),
+        alt_allele=ascii_upper("alt_allele"),
     )
 
 
@@ -46,10 +48,21 @@ def merge_catalogs(sites: DataFrame, contigs: DataFrame) -> DataFrame:
     return (
         known_alleles(sites, contigs)
         .groupBy("contig_idx", "contig", "pos", "ref_allele", "alt_allele")
-        .agg(*named(files="count(DISTINCT file_name)", site_name="min(site_name)", max_freq="max(nanvl(allele_freq, NULL))"))
+        .agg(
+            *named(
+                files="count(DISTINCT file_name)", site_name="min(site_name)", max_freq="max(nanvl(allele_freq, NULL))"
+            )
+        )
     )
 
 
+def with_site_names(calls: DataFrame, sites: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Add ``site_name`` to calls of one upper-case allele each: its name in the catalogs, or null."""
+    allele = ["contig", "pos", "ref_allele", "alt_allele"]
+    names = known_alleles(sites, contigs).groupBy(*allele).agg(*named(site_name="min(site_name)"))
+    return calls.join(names, allele, "left").select(*calls.columns, "site_name")
+
+
 def mark_known(calls: DataFrame, sites: DataFrame, contigs: DataFrame) -> DataFrame:
     """Add ``is_known``: a catalog has the call's position and ``ref_allele`` with any of its alternative alleles."""
     catalog = known_alleles(sites, contigs).select("contig", "pos", "ref_allele", "alt_allele").distinct()

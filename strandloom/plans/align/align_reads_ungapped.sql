@@ -1,6 +1,7 @@
 -- Of three disjoint words of a read, two mismatches spoil two at most; here the words are taken from its end.
 WITH mates AS (
-    SELECT file_name, 2 * pair_no + unnest([0, 1]) AS read_no, read_name, upper(unnest([seq1, seq2])) AS seq FROM split_mates
+    SELECT file_name, 2 * pair_no + unnest([0, 1]) AS read_no, read_name, upper(unnest([seq1, seq2])) AS seq
+    FROM split_mates
 ), strands AS (
     SELECT file_name, read_no, unnest([false, true]) AS is_reverse,
         unnest([seq, reverse(translate(seq, 'ACGT', 'TGCA'))]) AS letters
@@ -9,7 +10,8 @@ WITH mates AS (
 ), stretches AS (
     SELECT contig, min(start_pos) AS origin, upper(string_agg(bases, '' ORDER BY start_pos)) AS genome
     FROM (
-        SELECT *, start_pos + length(bases) - sum(length(bases)) OVER (PARTITION BY contig ORDER BY start_pos) AS stretch
+        SELECT *,
+            start_pos + length(bases) - sum(length(bases)) OVER (PARTITION BY contig ORDER BY start_pos) AS stretch
         FROM ref_blocks
     )
     GROUP BY contig, stretch

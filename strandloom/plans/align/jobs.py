@@ -4,6 +4,7 @@ import shlex
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.counters import counted
 from strandloom.functions import derive
 from strandloom.functions.text import TAB_FIELDS
 from strandloom.operators.aligners import DEFAULT_MAX_GAP, RECORD_KEY, BuiltInAligner, ExternalAligner, SplicedAligner
@@ -13,7 +14,7 @@ from strandloom.operators.read_groups import TAGS_TEXT
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
-from strandloom.sinks.output import Output, counted, log
+from strandloom.sinks.output import Output, log
 from strandloom.sources import fastq
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.junctions import parse_junctions
@@ -68,7 +69,10 @@ def rna_two_pass_alignment(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     lines = inputs.fastq_lines
     (reads, counters), overhang, contigs = run_together(
-        spark, lambda: take_in_fastq(lines, out, not single_end), lambda: longest_overhang(lines), lambda: inputs.contigs
+        spark,
+        lambda: take_in_fastq(lines, out, not single_end),
+        lambda: longest_overhang(lines),
+        lambda: inputs.contigs,
     )
     junctions = parse_junctions(inputs.junction_lines).where("is_valid").join(contigs, "contig", "left_semi")
     records, seen = counted(

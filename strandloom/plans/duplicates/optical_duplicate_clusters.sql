@@ -1,5 +1,6 @@
 WITH RECURSIVE spots AS (
-    SELECT read_name, kept_name, string_split(read_name, ':') AS f, try_cast(f[6] AS BIGINT) AS x, try_cast(f[7] AS BIGINT) AS y
+    SELECT read_name, kept_name, string_split(read_name, ':') AS f, try_cast(f[6] AS BIGINT) AS x,
+        try_cast(f[7] AS BIGINT) AS y
     FROM mark_duplicate_pairs
     WHERE len(f) = 7 AND regexp_full_match(f[6], '[0-9]{1,9}') AND regexp_full_match(f[7], '[0-9]{1,9}')
 ), links AS (

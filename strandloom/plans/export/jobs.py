@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandloom import storage
 from strandloom.bounded import collect_metadata
+from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.functions.bases import on_strand
 from strandloom.functions.cigar import END_POS, IS_PLACED
@@ -17,7 +18,7 @@ from strandloom.session import run_together
 from strandloom.sinks.bam import COMPRESSION_LEVEL, split_for_bam, write_bam
 from strandloom.sinks.fastq import PAIR_TEXT
 from strandloom.sinks.ordered import in_order, read_written_lines, write_lines, write_numbered
-from strandloom.sinks.output import HEADER, QUARANTINE, Output, counted
+from strandloom.sinks.output import HEADER, Output
 from strandloom.sinks.sam import SAM_LINE, Header
 from strandloom.sources.bam import read_bam
 from strandloom.sources.inputs import Inputs, Source
@@ -99,13 +100,12 @@ def bam_round_trip(
     records = with_both_contigs(inputs.alignments, inputs.contigs)
     # Checking after the sort keeps that work out of the pass in which Spark samples for its ranges.
     fitting, _ = split_for_bam(in_order(records, _ORDER))
-    left_out, counters = counted(split_for_bam(records)[1], left_out="count(*)")
-    run_together(
+    _, left_out = run_together(
         spark,
         lambda: write_bam(fitting, header, out / "bam", level=compression_level),
-        lambda: out.table(left_out, QUARANTINE),
+        lambda: out.set_aside(split_for_bam(records)[1]),
     )
-    out.report(**counters.get)
+    out.report(left_out=left_out)
     return read_bam(spark, storage.list_files(spark, out / "bam")).select(*SAM_FIELDS, "read_group")
 
 
@@ -119,7 +119,9 @@ def alignments_to_fastq(spark: SparkSession, source: Source, output: str | None
         "read_name", "mate1.seq AS seq1", "mate1.qual AS qual1", "mate2.seq AS seq2", "mate2.qual AS qual2"
     )
     is_whole = "seq1 != '' AND qual1 != '' AND seq2 != '' AND qual2 != ''"
-    fragments, counters = counted(fragments, pairs=f"count_if({is_whole})", names_left_out=f"count_if(({is_whole}) IS NOT TRUE)")
+    fragments, counters = counted(
+        fragments, pairs=f"count_if({is_whole})", names_left_out=f"count_if(({is_whole}) IS NOT TRUE)"
+    )
     pairs, _ = out.sift(fragments, "pairs", is_whole, rejects="left_out")
     write_lines(pairs, out / "fastq", [], PAIR_TEXT, ".fq")
     out.report(**counters.get)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.counters import counted
 from strandloom.functions.text import interval_text
 from strandloom.operators.contigs import with_contig_idx
-from strandloom.sinks.output import Output, counted
+from strandloom.sinks.output import Output
 from strandloom.sources.bed import parse_bed
 from strandloom.sources.dictionary import parse_dictionary
 from strandloom.sources.gtf import parse_features
@@ -38,10 +39,12 @@ def read_bed(spark: SparkSession, source: Source, output: str | None = None) ->
 
 
 def read_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Parse GTF annotation into typed ``features`` with gene and transcript ids; malformed lines go to ``quarantine``."""
+    """Parse GTF annotation into typed ``features`` with gene and transcript ids; bad lines go to ``quarantine``."""
     out = Output.create(spark, output)
     parsed, counters = counted(
-        parse_features(Inputs(spark, source).gtf_lines), features="count_if(is_valid)", malformed="count_if(NOT is_valid)"
+        parse_features(Inputs(spark, source).gtf_lines),
+        features="count_if(is_valid)",
+        malformed="count_if(NOT is_valid)",
     )
     features, _ = out.sift(parsed, "features", "is_valid")
     out.report(**counters.get)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from strandloom.sinks.output import QUARANTINE, Output, counted
+from strandloom.counters import counted
+from strandloom.sinks.output import QUARANTINE, Output
 from strandloom.sources import fastq
 from strandloom.sources.sam import parse_sam, sam_records
 from strandloom.storage import stage
@@ -15,13 +16,13 @@ def take_in_fastq(lines: DataFrame, out: Output, paired: bool) -> tuple[DataFram
     good_reads = f"count_if(status = 'ok') * {2 if paired else 1}"
     assembled, counters = counted(assembled, reads_in=f"{good_reads} + {bad_reads}", quarantined_reads=bad_reads)
     staged = stage(assembled, "fastq")
-    out.table(staged.where("status != 'ok'"), f"{QUARANTINE}/bad_reads")
+    out.set_aside(staged.where("status != 'ok'"), f"{QUARANTINE}/bad_reads")
     return staged.where("status = 'ok'").drop("status", "raw_lines"), counters.get
 
 
-def take_in_sam(lines: DataFrame, out: Output, **counters: str) -> tuple[DataFrame, dict[str, int]]:
-    """The valid SAM lines as records, and counters, including the caller's aggregates over all parsed lines."""
-    parsed, seen = counted(parse_sam(lines), lines_in="count(*)", malformed="count_if(NOT is_valid)", **counters)
+def take_in_sam(lines: DataFrame, out: Output) -> tuple[DataFrame, dict[str, int]]:
+    """The valid SAM lines as records, and counters."""
+    parsed, seen = counted(parse_sam(lines), lines_in="count(*)", malformed="count_if(NOT is_valid)")
     staged = stage(parsed, "sam")
-    out.table(staged.where("NOT is_valid").select(*lines.columns), f"{QUARANTINE}/malformed_lines")
+    out.set_aside(staged.where("NOT is_valid").select(*lines.columns), f"{QUARANTINE}/malformed_lines")
     return sam_records(staged), seen.get

@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT line_no, [regexp_replace(x, '^[^:]*:', '') FOR x IN regexp_split_to_array(line_text, '[ \t]') IF x != ''] AS f
+    SELECT line_no,
+        [regexp_replace(x, '^[^:]*:', '') FOR x IN regexp_split_to_array(line_text, '[ \t]') IF x != ''] AS f
     FROM dict_lines
     WHERE line_no > (SELECT min(line_no) FROM dict_lines)
 ), kept AS (

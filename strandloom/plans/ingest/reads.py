@@ -1,16 +1,18 @@
 """Reading FASTQ and SAM text."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom import storage
-from strandloom.functions import derive, named
+from strandloom.counters import counted
+from strandloom.functions import named
 from strandloom.functions.text import LINE_BYTES
-from strandloom.session import run_together
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT
 from strandloom.sinks.ordered import write_parallel_lines
-from strandloom.sinks.output import Output, counted
-from strandloom.sources import fastq, sam
+from strandloom.sinks.output import Output
+from strandloom.sources import fastq, sam, schemas
 from strandloom.sources.inputs import Inputs, Source
 
 
@@ -21,7 +23,9 @@ def read_fastq(spark: SparkSession, source: Source, output: str | None = None) -
     """
     out = Output.create(spark, output)
     reads, counters = counted(
-        fastq.assemble_reads(Inputs(spark, source).fastq_lines), reads_in="count(*)", bad_reads="count_if(status != 'ok')"
+        fastq.assemble_reads(Inputs(spark, source).fastq_lines),
+        reads_in="count(*)",
+        bad_reads="count_if(status != 'ok')",
     )
     good, bad = out.sift(reads, "reads", "status = 'ok'")
     out.report(**counters.get)
@@ -41,7 +45,9 @@ def split_mates(spark: SparkSession, source: Source, output: str | None = None)
         broken_pairs="count_if(status != 'ok')",
     )
     pairs = out.sift(assembled, "pairs", "status = 'ok'")[0].drop("status", "raw_lines")
-    write_parallel_lines(pairs, out.path, ["file_name", "pair_no"], ".fq", mate1=FIRST_MATE_TEXT, mate2=SECOND_MATE_TEXT)
+    write_parallel_lines(
+        pairs, out.path, ["file_name", "pair_no"], ".fq", mate1=FIRST_MATE_TEXT, mate2=SECOND_MATE_TEXT
+    )
     out.report(**counters.get)
     return pairs
 
@@ -67,33 +73,28 @@ def read_sam_headers(spark: SparkSession, source: Source) -> DataFrame:
     return sam.parse_sam_headers(lines).withColumn("is_job_header", F.col("file_name") == first_file)
 
 
+def _file_sizes(lines: DataFrame, path: str | None, kind: str, is_record: str) -> DataFrame:
+    if path:
+        # A file without any line is known only from the listing.
+        listed = [(entry.name, None, None) for entry in storage.list_files(lines.sparkSession, path)]
+        lines = lines.union(lines.sparkSession.createDataFrame(listed, schemas.LINES))
+    sizes = named(
+        line_count="count(line_no)",
+        size_bytes=f"coalesce(sum({LINE_BYTES}), 0L)",
+        records=f"count_if({is_record})",
+        is_empty=f"count_if({is_record}) = 0",
+    )
+    return lines.groupBy("file_name").agg(*sizes).selectExpr(f"'{kind}' AS file_kind", "*")
+
+
 def input_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List the FASTQ and SAM inputs with their lines, uncompressed bytes and records, and mark the empty ones."""
-    inputs = Inputs(spark, source)
+    inputs, listings = Inputs(spark, source), []
     paths = inputs.paths
-
-    def measure(kind: str, path: str | None, is_record: str) -> DataFrame | None:
-        if not (path or paths.tables):
-            return None
-        lines = getattr(inputs, f"{kind}_lines")
-        if path:
-            # A file without any line is known only from the listing.
-            names = [(entry.name, None, None) for entry in storage.list_files(spark, path)]
-            lines = lines.union(spark.createDataFrame(names, "file_name string, line_no bigint, line_text string"))
-        sizes = lines.groupBy("file_name").agg(
-            *named(
-                line_count="count(line_no)",
-                size_bytes=f"coalesce(sum({LINE_BYTES}), 0L)",
-                records=f"count_if({is_record})",
-            )
-        )
-        return derive(sizes.selectExpr(f"'{kind}' AS file_kind", "*"), is_empty="records = 0")
-
-    fastq_files, sam_files = run_together(
-        spark,
-        lambda: measure("fastq", paths.fastq, "line_no % 4 = 0"),
-        lambda: measure("sam", paths.sam, f"NOT {sam.IS_HEADER}"),
-    )
-    if fastq_files is None and sam_files is None:
+    if paths.fastq or paths.tables:
+        listings.append(_file_sizes(inputs.fastq_lines, paths.fastq, "fastq", "line_no % 4 = 0"))
+    if paths.sam or paths.tables:
+        listings.append(_file_sizes(inputs.sam_lines, paths.sam, "sam", f"NOT {sam.IS_HEADER}"))
+    if not listings:
         raise ValueError("this job needs the input 'fastq' or 'sam', or a folder of tables")
-    return fastq_files.union(sam_files) if fastq_files and sam_files else fastq_files or sam_files
+    return reduce(DataFrame.union, listings)

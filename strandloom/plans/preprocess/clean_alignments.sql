@@ -8,7 +8,8 @@ WITH overhanging AS (
     WINDOW w AS (PARTITION BY rec_id)
 ), cut AS (
     SELECT rec_id,
-        string_agg(if(op_no < cut_no, token, least(size, room) || kind), '' ORDER BY op_no) FILTER (op_no <= cut_no) AS kept,
+        string_agg(if(op_no < cut_no, token, least(size, room) || kind), '' ORDER BY op_no)
+            FILTER (op_no <= cut_no) AS kept,
         sum(CASE WHEN op_no > cut_no THEN on_read WHEN op_no = cut_no THEN greatest(size - room, 0) END) AS soft,
         max(token) FILTER (op_no = final_no AND kind = 'H') AS hard
     FROM overhanging

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.bounded import lookup_table
+from strandloom.counters import counted
 from strandloom.functions import cigar, derive, named
 from strandloom.functions.flags import IS_PRIMARY
 from strandloom.functions.quality import encoding_name
@@ -16,7 +17,7 @@ from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_
 from strandloom.operators.regions import DEFAULT_COVERAGE
 from strandloom.plans.regions.routing import routed_alignments
 from strandloom.session import run_together
-from strandloom.sinks.output import HEADER, Output, counted
+from strandloom.sinks.output import HEADER, Output
 from strandloom.sinks.sam import Header
 from strandloom.sources.inputs import Inputs, Source
 

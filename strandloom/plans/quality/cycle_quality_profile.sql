@@ -7,7 +7,8 @@ WITH guessed AS (
         unicode(unnest(string_split(qual, ''))) - if(is_old, 64, 33) AS score
     FROM guessed
 )
-SELECT if(is_old, 'ILLUMINA', 'SANGER') AS encoding, mate, place::INT AS cycle, count(*) AS bases, avg(score) AS mean_score,
+SELECT if(is_old, 'ILLUMINA', 'SANGER') AS encoding, mate, place::INT AS cycle, count(*) AS bases,
+    avg(score) AS mean_score,
     min(score) AS min_score, max(score) AS max_score, count(*) FILTER (letter IN ('N', 'n')) AS uncalled
 FROM cycles
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH prepared AS (
     JOIN alignment_spans USING (rec_id)
     WHERE NOT failed
 ), measured AS (
-    SELECT *, coalesce(list_sum([unicode(c) - 33 FOR c IN regexp_extract_all(qual, '.') IF unicode(c) >= 48]), 0) AS score,
+    SELECT *,
+        coalesce(list_sum([unicode(c) - 33 FOR c IN regexp_extract_all(qual, '.') IF unicode(c) >= 48]), 0) AS score,
         if(flag & 16 = 0, regexp_extract(cigar, '^([0-9]+[SH])*'),
             regexp_replace(cigar, '[0-9]+[ISHP]', '', 'g') || regexp_extract(cigar, '([0-9]+[SH])*$')) AS outward,
         coalesce(list_sum([try_cast(n AS BIGINT) FOR n IN regexp_extract_all(outward, '[0-9]+')]), 0) AS distance

@@ -1,6 +1,7 @@
 """Entry points of the whole job, one per kind of input, and what follows on its output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,17 @@ from strandloom.functions import derive, named
 from strandloom.functions.flags import DUPLICATE, has
 from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
 from strandloom.operators.contigs import COORDINATE_ORDER, with_contig_idx
-from strandloom.operators.filters import PairMode
+from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
-from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions
+from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions, estimate_coverage
 from strandloom.operators.routing import route
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.plans.region_files.run import REGIONS, RegionFiles, RegionRun
-from strandloom.plans.regions.planning import REGION_TABLE, bed_region_table, load_regions
-from strandloom.session import run_together
+from strandloom.plans.regions.planning import REGION_TABLE, bed_region_table, fastq_bytes, load_regions
+from strandloom.session import run_together, setting
 from strandloom.sinks.bam import split_for_bam, with_header_contigs, write_bam
 from strandloom.sinks.ordered import PART, part_order, write_numbered
-from strandloom.sinks.output import HEADER, QUARANTINE, Output
+from strandloom.sinks.output import HEADER, Output
 from strandloom.sources.inputs import Inputs, Source
 
 _SAM_KEY = ("file_name", "line_no")
@@ -48,14 +49,25 @@ def write_aligned_regions(
     regions = ListedRegions(load_regions(spark, out.path)) if has_regions else _regions(inputs, coverage, split_by_bed)
     settings = {"inputs": asdict(inputs.paths), "coverage": coverage, "split_by_bed": split_by_bed}
     run = RegionRun(
-        out, inputs.alignments, ["rec_id"], inputs.contigs, regions, PairMode(mode), lambda: inputs.read_group_lines, settings
+        out,
+        inputs.alignments,
+        ["rec_id"],
+        inputs.contigs,
+        regions,
+        PairMode(mode),
+        lambda: inputs.read_group_lines,
+        settings,
     )
     return run.run(waves, stop_after_waves)
 
 
-def open_region_files(inputs: Inputs, folder: str | None) -> RegionFiles:
-    """The finished output of an earlier region job, or else that of one run now on the job's alignments."""
-    return RegionFiles.finished(inputs.spark, folder) if folder else write_aligned_regions(inputs)
+@contextmanager
+def open_region_files(inputs: Inputs, folder: str | None) -> Iterator[RegionFiles]:
+    """Work on the finished output of an earlier region job, or else on that of one run now on the job's alignments."""
+    files = RegionFiles.finished(inputs.spark, folder) if folder else write_aligned_regions(inputs)
+    # Spark counts every file as 4 MB at least. Many small regions would then leave all large ones to one task.
+    with setting(inputs.spark, "spark.sql.files.openCostInBytes", 64 << 10):
+        yield files
 
 
 def aligned_to_region_files(
@@ -136,7 +148,14 @@ def _write_with_read_group(
     group = ReadGroup.parse(read_group)
     settings = {"inputs": asdict(inputs.paths), "read_group": asdict(group)}
     run = RegionRun(
-        out, replace_read_group(records, group), key, inputs.contigs, regions, mode, lambda: [group.header_line], settings
+        out,
+        replace_read_group(records, group),
+        key,
+        inputs.contigs,
+        regions,
+        mode,
+        lambda: [group.header_line],
+        settings,
     )
     return run.run(**counters).numbered_records()
 
@@ -162,6 +181,13 @@ def sam_to_region_files(
     )
 
 
+def _align(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -> tuple[DataFrame, dict[str, int]]:
+    """The FASTQ input as records, staged so that it is aligned only once, and counters."""
+    paired = mode is not PairMode.SINGLE_END
+    reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+    return storage.stage(aligner.align(reads, paired).drop("mismatches"), "aligned"), counters
+
+
 def fastq_to_region_files(
     spark: SparkSession,
     source: Source,
@@ -169,6 +195,7 @@ def fastq_to_region_files(
     *,
     mode: PairMode = PairMode.KEEP_SPLIT,
     coverage: float = DEFAULT_COVERAGE,
+    coverage_from_size: bool = False,
     split_by_bed: bool = False,
     read_group: str = "",
     aligner: Aligner | None = None,
@@ -177,16 +204,16 @@ def fastq_to_region_files(
     """Align interleaved FASTQ and turn it into one sorted, analysis-ready output per region.
 
     Without an ``aligner`` the built-in one runs against the job's genome, allowing a gap of ``max_gap`` bases.
+    With ``coverage_from_size`` the number of regions follows the size of the input instead of ``coverage``.
     """
     inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
-    paired = mode is not PairMode.SINGLE_END
-
-    def align() -> tuple[DataFrame, dict[str, int]]:
-        reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
-        records = (aligner or BuiltInAligner(inputs.genome, max_gap)).align(reads, paired)
-        return storage.stage(records.drop("mismatches"), "aligned"), counters
-
-    (records, counters), regions = run_together(spark, align, lambda: _regions(inputs, coverage, split_by_bed))
+    if coverage_from_size:
+        coverage = estimate_coverage(fastq_bytes(inputs))
+    (records, counters), regions = run_together(
+        spark,
+        lambda: _align(inputs, out, aligner or BuiltInAligner(inputs.genome, max_gap), mode),
+        lambda: _regions(inputs, coverage, split_by_bed),
+    )
     return _write_with_read_group(out, inputs, records, RECORD_KEY, regions, mode, read_group, counters).select(
         "region_id", *RECORD_KEY, "sort_no", "read_name", "flag", "contig", "pos", "cigar", "seq", "qual", "read_group"
     )
@@ -199,18 +226,28 @@ def align_only_output(
     *,
     mode: PairMode = PairMode.KEEP_SPLIT,
     coverage: float = DEFAULT_COVERAGE,
+    split_by_bed: bool = False,
+    aligner: Aligner | None = None,
 ) -> DataFrame:
-    """Write an aligner's kept records with their region keys, without a shuffle and without preprocessing."""
+    """Write an aligner's kept records with their region keys, without a shuffle and without preprocessing.
+
+    The records are those of the SAM input or, with an ``aligner``, what that makes of the FASTQ input.
+    """
     inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
     (records, counters), regions = run_together(
         spark,
-        lambda: take_in_sam(inputs.sam_lines, out, **mode.counters(among="is_valid")),
-        lambda: EvenRegions(inputs.contigs, coverage),
+        lambda: _align(inputs, out, aligner, mode) if aligner else take_in_sam(inputs.sam_lines, out),
+        lambda: _regions(inputs, coverage, split_by_bed),
     )
     keyed = with_contig_idx(route(records, regions, mode), inputs.contigs)
-    written = out.table(derive(keyed, contig_idx="coalesce(contig_idx, -1)"), "records")
-    out.report(**counters)
-    return written.select("region_id", *_SAM_KEY, "contig_idx", "pos", "read_name", "flag", "cigar", "qual")
+    written, verdicts = run_together(
+        spark,
+        lambda: out.table(derive(keyed, contig_idx="coalesce(contig_idx, -1)"), "records"),
+        lambda: count_verdicts(records, mode),
+    )
+    out.report(**counters, **verdicts)
+    key = RECORD_KEY if aligner else _SAM_KEY
+    return written.select("region_id", *key, "contig_idx", "pos", "read_name", "flag", "cigar", "qual")
 
 
 def merge_region_files(
@@ -222,16 +259,16 @@ def merge_region_files(
     output folder of a region job; without it, that job is run first.
     """
     out = Output.create(spark, output)
-    files = open_region_files(Inputs(spark, source), region_files)
-    key = files.key
-    # A record is in four regions at most.
-    same_record = f"PARTITION BY {', '.join(key)}"
-    copies = derive(
-        files.records(),
-        choice=f"row_number() OVER ({same_record} ORDER BY is_home DESC, region_id)",
-        copies=f"int(count(*) OVER ({same_record}))",
-    )
-    merged = write_numbered(copies.where("choice = 1").drop("choice"), out / "records", [*COORDINATE_ORDER, *key])
+    with open_region_files(Inputs(spark, source), region_files) as files:
+        key = files.key
+        # A record is in four regions at most.
+        same_record = f"PARTITION BY {', '.join(key)}"
+        copies = derive(
+            files.records(),
+            choice=f"row_number() OVER ({same_record} ORDER BY is_home DESC, region_id)",
+            copies=f"int(count(*) OVER ({same_record}))",
+        )
+        merged = write_numbered(copies.where("choice = 1").drop("choice"), out / "records", [*COORDINATE_ORDER, *key])
     out.note(HEADER, files.header.text)
     return merged.select(*key, "sort_no", "region_id", "copies", "flag", "contig", "pos", "cigar", "qual")
 
@@ -246,12 +283,14 @@ def region_bam_files(
     is run first.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    files = open_region_files(inputs, region_files)
-    # Every stretch of a stored file is sorted already, so each becomes one BAM file without a shuffle.
-    stem = f"format_string('region-%06d-%08d-%03d-%012d', region_id, {part_order(PART)}, _metadata.file_block_start)"
-    records = with_header_contigs(derive(files.records(), stem=stem).drop("contig_idx"), files.header)
-    fitting, left_out = split_for_bam(records)
-    written, _ = run_together(
-        spark, lambda: write_bam(fitting, files.header, out / REGIONS, "stem"), lambda: out.table(left_out, QUARANTINE)
-    )
+    with open_region_files(inputs, region_files) as files:
+        # Every stretch of a stored file is sorted already, so each becomes one BAM file without a shuffle.
+        stretch = f"region_id, {part_order(PART)}, _metadata.file_block_start"
+        stem = f"format_string('region-%06d-%08d-%03d-%012d', {stretch})"
+        records = with_header_contigs(derive(files.records(), stem=stem).drop("contig_idx"), files.header)
+        fitting, unfit = split_for_bam(records)
+        written, left_out = run_together(
+            spark, lambda: write_bam(fitting, files.header, out / REGIONS, "stem"), lambda: out.set_aside(unfit)
+        )
+    out.report(left_out=left_out)
     return written.groupBy(*named(region_id="int(split_part(file_name, '-', 2))")).agg(*named(records="sum(records)"))

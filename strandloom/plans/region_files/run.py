@@ -28,12 +28,12 @@ from pyspark.sql.types import StructType
 
 from strandloom import storage
 from strandloom.bounded import collect_metadata
-from strandloom.functions import derive, named
+from strandloom.functions import derive
 from strandloom.functions.flags import DUPLICATE, with_bit
 from strandloom.operators.cleaning import clean
 from strandloom.operators.contigs import REGION_ORDER, with_contigs
 from strandloom.operators.duplicates import IS_DUPLICATE, duplicate_sets
-from strandloom.operators.filters import PairMode
+from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.qualities import guess_encodings, repair
 from strandloom.operators.regions import Regions
 from strandloom.operators.routing import route
@@ -111,7 +111,9 @@ class RegionRun:
         run_no = len(storage.list_names(spark, self.out / "runs")) + 1
         storage.make_folder(spark, self.out / f"runs/{run_no}")
 
-        plan, verdicts, *_ = run_together(spark, self._plan, self._count_verdicts, self._save_regions, self._save_header)
+        plan, verdicts, *_ = run_together(
+            spark, self._plan, lambda: count_verdicts(self.records, self.mode), self._save_regions, self._save_header
+        )
         todo = self._waves(plan, waves)
         now = todo[:stop_after_waves]
         for wave in now:
@@ -140,9 +142,6 @@ class RegionRun:
         """One row per non-empty region, with its encoding and counts."""
         return collect_metadata(guess_encodings(self._routed, "region_id", self._order), "regions")
 
-    def _count_verdicts(self) -> dict[str, int]:
-        return self.records.agg(*named(**self.mode.counters())).first().asDict()
-
     def _save_regions(self) -> None:
         if not storage.list_names(self.out.spark, self.out / REGION_TABLE):
             save_regions(self.out, self.regions.table)
@@ -181,6 +180,6 @@ class RegionRun:
     def _publish(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
         rows = derive(self._preprocessed(wave), published_in_run=str(run_no)).select("failed", *files.schema.names)
         with storage.attempt(self.out.spark, self.out / REGIONS) as folder:
-            rows.write.partitionBy("failed", "region_id").parquet(folder)
+            rows.write.options(**storage.MANY_FILES_OPTIONS).partitionBy("failed", "region_id").parquet(folder)
             storage.move_missing(self.out.spark, f"{folder}/failed=true", self.out / FAILED_REPAIRS)
             storage.move_missing(self.out.spark, f"{folder}/failed=false", self.out / REGIONS)

@@ -1,10 +1,12 @@
 WITH kept AS (
-    SELECT *, coalesce(length(seq), 0) AS n, coalesce(pos, 0) AS own, if(follows_mate, coalesce(mate_pos, 0), NULL) AS other
+    SELECT *, coalesce(length(seq), 0) AS n, coalesce(pos, 0) AS own,
+        if(follows_mate, coalesce(mate_pos, 0), NULL) AS other
     FROM job_records
     WHERE flag & 4 = 0
 ), points AS (
     SELECT rec_id, contig, pos, unnest([1, 2, 3, 4]) AS point_no,
-        unnest([contig, contig, mate_contig, mate_contig]) AS point_contig, unnest([own, own + n, other, other + n]) AS point
+        unnest([contig, contig, mate_contig, mate_contig]) AS point_contig,
+        unnest([own, own + n, other, other + n]) AS point
     FROM kept
 ), hits AS (
     SELECT rec_id, p.contig, pos, point_no, point, min(region_id) AS hit

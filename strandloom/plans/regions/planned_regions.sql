@@ -13,7 +13,8 @@ WITH RECURSIVE sized AS (
     JOIN short_contigs s ON s.wanted = p.wanted AND s.place = p.place + 1
 ), pieces AS (
     SELECT *, unnest(range(k)) AS i
-    FROM (SELECT *, ceil(contig_length / goal)::BIGINT AS k, contig_length // k + 1 AS w FROM sized WHERE contig_length >= goal)
+    FROM (SELECT *, ceil(contig_length / goal)::BIGINT AS k, contig_length // k + 1 AS w
+        FROM sized WHERE contig_length >= goal)
 )
 SELECT s.wanted, contig, 0::BIGINT AS start_pos, contig_length + 1 AS end_pos, next_id AS region_id
 FROM short_contigs s

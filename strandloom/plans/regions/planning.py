@@ -13,7 +13,7 @@ from strandloom.operators.regions import (
     wanted_regions,
 )
 from strandloom.session import run_together
-from strandloom.sinks.output import Output, counted, log
+from strandloom.sinks.output import Output
 from strandloom.sinks.versions import load_latest, save_version
 from strandloom.sources.bed import parse_bed
 from strandloom.sources.inputs import Inputs, Source
@@ -23,10 +23,8 @@ REGION_TABLE = "region_table"
 
 def save_regions(out: Output, table: DataFrame) -> tuple[DataFrame, int]:
     """Make ``table`` the folder's region table, in place of any earlier one; return it and the number of regions."""
-    observed, counters = counted(table.coalesce(1), regions="size(collect_set(region_id))")
-    saved = save_version(observed, out / REGION_TABLE)
-    log.info("%s: %d regions", out / REGION_TABLE, counters.get["regions"])
-    return saved, counters.get["regions"]
+    saved, counters = save_version(table.coalesce(1), out / REGION_TABLE, regions="size(collect_set(region_id))")
+    return saved, counters["regions"]
 
 
 def load_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +37,11 @@ def bed_region_table(inputs: Inputs) -> DataFrame:
     return regions_from_bed(parse_bed(inputs.region_bed_lines).where("is_valid"), inputs.contigs)
 
 
+def fastq_bytes(inputs: Inputs) -> int:
+    """The uncompressed size of the job's FASTQ input."""
+    return inputs.fastq_lines.selectExpr(f"coalesce(sum({LINE_BYTES}), 0L)").first()[0]
+
+
 def genome_regions(
     spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
 ) -> DataFrame:
@@ -63,7 +66,7 @@ def dry_run_plan(
     contigs = inputs.contigs
 
     def plan_estimated() -> tuple[int, int]:
-        size = inputs.fastq_lines.selectExpr(f"coalesce(sum({LINE_BYTES}), 0L)").first()[0]
+        size = fastq_bytes(inputs)
         return size, EvenRegions(contigs, estimate_coverage(size)).table.select("region_id").distinct().count()
 
     (input_bytes, estimated_regions), (_, given_regions) = run_together(
@@ -73,7 +76,9 @@ def dry_run_plan(
     values = ", ".join(f"'{name}', {depth}D, {wanted_regions(depth)}, {regions}" for name, depth, regions in plans)
     return (
         contigs.agg(*named(genome_length="coalesce(sum(contig_length), 0L)"))
-        .selectExpr("genome_length", f"stack(2, {values}) AS (coverage_source, coverage, wanted_regions, actual_regions)")
+        .selectExpr(
+            "genome_length", f"stack(2, {values}) AS (coverage_source, coverage, wanted_regions, actual_regions)"
+        )
         .selectExpr(
             "coverage_source",
             f"{input_bytes}L AS input_bytes",

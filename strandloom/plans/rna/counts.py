@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.operators import genes
 from strandloom.operators.regions import DEFAULT_COVERAGE
 from strandloom.plans.regions.routing import routed_alignments
 from strandloom.session import run_together
 from strandloom.sinks.ordered import write_lines_by, write_tab_separated
-from strandloom.sinks.output import Output, counted
+from strandloom.sinks.output import Output
 from strandloom.sources.counts import parse_counts
 from strandloom.sources.gtf import parse_exons
 from strandloom.sources.inputs import Inputs, Source
@@ -69,23 +70,26 @@ def region_gene_counts(
         _write_counts(out, table.select("gene_id", "max_count"))
         return table
 
-    line = r"concat(gene_id, '\t', fragments)"
-    return run_together(spark, combine, lambda: write_lines_by(counts, out / "regions", "region_id", ["gene_id"], line))[0]
+    def write_regions() -> None:
+        write_lines_by(counts, out / "regions", "region_id", ["gene_id"], r"concat(gene_id, '\t', fragments)")
+
+    combined, _ = run_together(spark, combine, write_regions)
+    return combined
 
 
 def combine_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Combine the count files of many tasks into one with each gene's largest count; other lines go to ``ignored``."""
     out = Output.create(spark, output)
     parsed = parse_counts(Inputs(spark, source).count_lines)
-    ignored, counters = counted(parsed.where("gene_count IS NULL").drop("gene_id", "gene_count"), ignored_lines="count(*)")
+    ignored = parsed.where("gene_count IS NULL").drop("gene_id", "gene_count")
 
     def combine() -> DataFrame:
         table = out.table(genes.largest_counts(parsed).drop("valid_lines"), "table")
         _write_counts(out, table)
         return table
 
-    table, _ = run_together(spark, combine, lambda: out.table(ignored, "ignored"))
-    out.report(**counters.get)
+    table, ignored_lines = run_together(spark, combine, lambda: out.set_aside(ignored, "ignored"))
+    out.report(ignored_lines=ignored_lines)
     return table
 
 

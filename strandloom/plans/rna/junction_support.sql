@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT file_name, split_part(line_text, chr(9), 1) AS contig,
-        [if(regexp_full_match(x, '[0-9]+'), try_cast(x AS INT)::BIGINT, NULL) FOR x IN string_split(line_text, chr(9))] AS n
+        [if(regexp_full_match(x, '[0-9]+'), try_cast(x AS INT)::BIGINT, NULL)
+            FOR x IN string_split(line_text, chr(9))] AS n
     FROM junction_lines
 ), summed AS (
     SELECT contig, n[2] AS start_pos, n[3] AS end_pos, count(DISTINCT file_name) AS files,

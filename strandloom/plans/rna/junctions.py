@@ -7,7 +7,7 @@ from strandloom.operators import junctions
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.session import run_together
 from strandloom.sinks.ordered import write_lines, write_numbered
-from strandloom.sinks.output import QUARANTINE, Output, counted
+from strandloom.sinks.output import Output
 from strandloom.sources.gtf import parse_exons
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.junctions import parse_junctions
@@ -38,9 +38,7 @@ def junction_support(spark: SparkSession, source: Source, output: str | None = N
     """Sum the evidence for each junction over all tasks, and tell annotated introns from new ones."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     parsed = parse_junctions(inputs.junction_lines)
-    malformed, counters = counted(parsed.where("NOT is_valid").select(*inputs.junction_lines.columns), malformed="count(*)")
-    out.table(malformed, QUARANTINE)
-    out.report(**counters.get)
+    out.report(malformed=out.set_aside(parsed.where("NOT is_valid").select(*inputs.junction_lines.columns)))
     return junctions.sum_support(parsed.where("is_valid"), parse_exons(inputs.gtf_lines))
 
 

@@ -4,7 +4,8 @@ WITH RECURSIVE touches AS (
     SELECT DISTINCT gene_id, 1::DOUBLE AS weight, 0 AS step FROM touches
     UNION ALL
     SELECT gene_id, sum(part), step + 1
-    FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY read_name) AS part FROM touches JOIN weights USING (gene_id))
+    FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY read_name) AS part
+        FROM touches JOIN weights USING (gene_id))
     WHERE step < 20
     GROUP BY gene_id, step
 )

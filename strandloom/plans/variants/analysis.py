@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions import derive, named
+from strandloom.functions import derive
 from strandloom.operators import calling, confidence, variants
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.coverage import count_alleles
@@ -41,10 +41,10 @@ def call_variants(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     default = calling.RNA_CONFIDENCE if rna else calling.DNA_CONFIDENCE
     thresholds = (default if given is None else given for given in (call_confidence, emit_confidence))
-    files = open_region_files(inputs, region_files)
-    calls = calling.call_regions(files.records(), inputs.genome, ListedRegions(load_regions(spark, files.out.path)), *thresholds)
-    names = variants.known_alleles(inputs.known_sites, inputs.contigs).groupBy(*_ALLELE).agg(*named(site_name="min(site_name)"))
-    table = out.table(calls.join(names, list(_ALLELE), "left").select(*calls.columns, "site_name"), "table")
+    with open_region_files(inputs, region_files) as files:
+        regions = ListedRegions(load_regions(spark, files.out.path))
+        calls = calling.call_regions(files.records(), inputs.genome, regions, *thresholds)
+        table = out.table(variants.with_site_names(calls, inputs.known_sites, inputs.contigs), "table")
     header = calling.vcf_header(files.header.contigs, sample)
     order = ["contig_idx", *_ALLELE]
     write_lines(with_contig_idx(table, inputs.contigs), out / "calls", order, calling.VCF_LINE, ".vcf", header)

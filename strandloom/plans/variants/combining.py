@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.counters import counted
 from strandloom.operators import variants
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.session import run_together
 from strandloom.sinks.ordered import in_order, read_written_lines, write_lines
-from strandloom.sinks.output import QUARANTINE, Output, counted
+from strandloom.sinks.output import Output
 from strandloom.sources import vcf
 from strandloom.sources.inputs import Inputs, Source
 
@@ -34,21 +35,22 @@ def read_vcf(spark: SparkSession, source: Source, output: str | None = None) ->
     )
 
 
-def _combine(inputs: Inputs, output: str | None, choose: Callable[[DataFrame, Output], DataFrame]) -> tuple[Output, DataFrame]:
+def _combine(inputs: Inputs, output: str | None, choose: Callable[[DataFrame, Output], DataFrame]) -> tuple[
+    Output, DataFrame
+]:
     """Write the calls that ``choose`` returns as one sorted VCF, and quarantine the lines that can't be placed."""
     spark = inputs.spark
     header, contigs = run_together(spark, lambda: vcf.first_header(inputs.vcf_lines), lambda: inputs.contigs)
     out = Output.create(spark, output)
     parsed = vcf.parse_vcf(inputs.vcf_lines, contigs)
-    unusable, counters = counted(vcf.unusable_lines(parsed), quarantined_lines="count(*)")
 
     def write_calls() -> DataFrame:
         calls = choose(parsed.where("sort_key IS NOT NULL"), out)
         write_lines(calls, out / COMBINED, ["sort_key", "file_name", "line_no"], "line_text", ".vcf", header)
         return calls
 
-    calls, _ = run_together(spark, write_calls, lambda: out.table(unusable, QUARANTINE))
-    out.report(**counters.get)
+    calls, unusable = run_together(spark, write_calls, lambda: out.set_aside(vcf.unusable_lines(parsed)))
+    out.report(quarantined_lines=unusable)
     return out, calls
 
 
@@ -81,9 +83,7 @@ def merge_known_sites(spark: SparkSession, source: Source, output: str | None =
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     sites, contigs = inputs.known_sites, inputs.contigs
     merged = in_order(variants.merge_catalogs(sites, contigs), ["contig_idx", "pos", "ref_allele", "alt_allele"])
-    unused, counters = counted(
-        with_contig_idx(sites, contigs).where(f"{variants.GIVES_ALLELE} IS NOT TRUE"), rows_without_allele="count(*)"
-    )
-    catalog, _ = run_together(spark, lambda: out.table(merged, "catalog"), lambda: out.table(unused, "unused"))
-    out.report(**counters.get)
+    unused = with_contig_idx(sites, contigs).where(f"{variants.GIVES_ALLELE} IS NOT TRUE")
+    catalog, count = run_together(spark, lambda: out.table(merged, "catalog"), lambda: out.set_aside(unused, "unused"))
+    out.report(rows_without_allele=count)
     return catalog.drop("contig_idx")

@@ -25,7 +25,7 @@ FILE_PER_TASK = "format_string('part-%08d', spark_partition_id())"
 _CONTIGS = pa.schema({"contig_idx": pa.int32(), "contig": pa.string(), "contig_length": pa.int64()})
 
 _FITS_FORMAT = f"""({matches("read_name", "[!-~]{1,254}")}
-    AND coalesce(pos, 1) >= 1 AND coalesce(mate_pos, 1) >= 1
+    AND least(pos, mate_pos, 1) = 1 AND greatest(pos, mate_pos, tlen, -tlen - 1) < {2**31}
     AND (cigar IS NULL OR {is_well_formed()})
     AND (seq IS NULL OR {matches("seq", f"[{bam.BASES}]++")}))"""
 

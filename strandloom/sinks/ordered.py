@@ -74,7 +74,7 @@ def _as_lines(rows: DataFrame, order: Sequence[str], by: str | None = None, **li
 
 def write_lines_by(rows: DataFrame, path: str, by: str, order: Sequence[str], line: str) -> None:
     """Write the expression ``line`` as sorted text, in one subfolder per value of ``by`` that has rows."""
-    _as_lines(rows, order, by, line=line).write.partitionBy(by).text(path)
+    _as_lines(rows, order, by, line=line).write.options(**storage.MANY_FILES_OPTIONS).partitionBy(by).text(path)
 
 
 def _piece_name(number: int, suffix: str) -> str:

@@ -5,10 +5,10 @@ import logging
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
-from strandloom.functions import named
+from strandloom.counters import counted
 
 log = logging.getLogger("strandloom")
 
@@ -46,6 +46,12 @@ class Output:
         """Write a Parquet table and return it as read from there."""
         return storage.write_table(rows, self / name)
 
+    def set_aside(self, rows: DataFrame, name: str = QUARANTINE) -> int:
+        """Write rows that the job can't use, and return their number."""
+        rows, counters = counted(rows, rows="count(*)")
+        rows.write.parquet(self / name)
+        return counters.get["rows"]
+
     def sift(self, rows: DataFrame, name: str, accept: str, rejects: str = QUARANTINE) -> tuple[DataFrame, DataFrame]:
         """In one pass, write the rows that meet ``accept`` to one table and the rest to another; return both."""
         storage.publish_parts(rows, f"IF({accept}, 'yes', 'no')", {"yes": self / name, "no": self / rejects})
@@ -71,12 +77,3 @@ class Output:
         """Log the job's counters and keep them beside its data."""
         log.info("%s: %s", self.path, counters)
         self.note(REPORT, json.dumps(counters, indent=2) + "\n")
-
-
-def counted(rows: DataFrame, **counters: str) -> tuple[DataFrame, Observation]:
-    """Have aggregates taken while ``rows`` are written, which saves a second pass.
-
-    Use it directly before a write: Spark counts the tasks of that last stage once, however often they are retried.
-    """
-    observation = Observation()
-    return rows.observe(observation, *named(**counters)), observation

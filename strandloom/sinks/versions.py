@@ -1,8 +1,12 @@
 """A table that a later run replaces by adding a version; readers of an earlier one are never disturbed."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
+from strandloom.counters import counted
+from strandloom.sinks.output import REPORT, log
 
 _PREFIX = "version-"
 
@@ -11,13 +15,20 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.list_names(spark, path) if name.startswith(_PREFIX)]
 
 
-def save_version(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table's current content, and return it as loaded from there."""
+def save_version(rows: DataFrame, path: str, **counters: str) -> tuple[DataFrame, dict]:
+    """Make ``rows`` the table's current content and report the aggregates ``counters`` with it; return both."""
     spark = rows.sparkSession
     last = max((int(name.removeprefix(_PREFIX)) for name in _versions(spark, path)), default=0)
     target = f"{path}/{_PREFIX}{last + 1:06d}"
-    storage.publish_once(spark, target, rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(target)
+    observed, seen = counted(rows, **counters)
+
+    def write(folder: str) -> None:
+        observed.write.parquet(folder)
+        storage.write_text(spark, f"{folder}/_{REPORT}", json.dumps(seen.get) + "\n")
+
+    storage.publish_once(spark, target, write)
+    log.info("%s: %s", target, seen.get)
+    return spark.read.schema(rows.schema).parquet(target), seen.get
 
 
 def load_latest(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,9 @@ from strandloom.session import setting
 
 HIDDEN_PREFIXES = ("_", ".")
 
+# For writes with a file per region: on a mounted disk, Hadoop would add a checksum file to each one.
+MANY_FILES_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class FileEntry(NamedTuple):
     """One file of a listing."""

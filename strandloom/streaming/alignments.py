@@ -10,9 +10,10 @@ from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions
 from strandloom.operators.routing import route
 from strandloom.plans.regions.routing import ROUTE_COLUMNS
 from strandloom.session import shuffle_tasks
-from strandloom.sinks.output import Output, counted, log
+from strandloom.sinks.output import Output
 from strandloom.sinks.versions import save_version
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.storage import MANY_FILES_OPTIONS
 from strandloom.streaming.arrivals import arriving_alignments
 
 _HOUR_MICROS = 3_600_000_000
@@ -29,7 +30,8 @@ def stream_region_routing(
     def to_region_folders(records: DataFrame) -> DataStreamWriter:
         # Ranges keep a small region in one file per batch and share a large one among tasks.
         routed = route(records, regions).repartitionByRange(shuffle_tasks(spark), "region_id", "rec_id")
-        return routed.writeStream.format("parquet").partitionBy("region_id").option("path", out / "regions")
+        writer = routed.writeStream.format("parquet").partitionBy("region_id")
+        return writer.options(path=out / "regions", **MANY_FILES_OPTIONS)
 
     arrivals = arriving_alignments(inputs, out)
     arrivals.run(to_region_folders)
@@ -64,9 +66,8 @@ def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None =
     arrivals = arriving_alignments(Inputs(spark, source), out)
     fragments = mates.describe_pairs(arrivals.upsert_all("pairs", mates.gather_extents, mates.merge_gathered))
     fragments = fragments.select("read_name", "first_rec_id", "second_rec_id", "status", "insert_size")
-    waiting, counters = counted(fragments.where("status = 'orphan'").drop("status", "insert_size"), names="count(*)")
-    save_version(waiting, out / "waiting")
-    log.info("%s: %d names wait for a mate", out.path, counters.get["names"])
+    waiting = fragments.where("status = 'orphan'").drop("status", "insert_size")
+    save_version(waiting, out / "waiting", waiting_names="count(*)")
     return fragments.where("status != 'orphan'")
 
 

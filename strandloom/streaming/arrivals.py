@@ -43,7 +43,11 @@ class Arrivals:
 
     def for_each_batch(self, handle: Callable[[DataFrame, int], object]) -> None:
         """Run with a function of a batch's rows and number; a batch that was interrupted comes again, unchanged."""
-        self.run(lambda stream: stream.writeStream.foreachBatch(lambda batch, number: handle(self._rows(batch), number)))
+
+        def handle_rows(batch: DataFrame, number: int) -> None:
+            handle(self._rows(batch), number)
+
+        self.run(lambda stream: stream.writeStream.foreachBatch(handle_rows))
 
     def table(
         self, name: str, summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]

@@ -53,7 +53,9 @@ def stream_best_variants(spark: SparkSession, source: Source, output: str | None
 
 
 def _tally(reads: DataFrame) -> DataFrame:
-    return reads.groupBy("file_name", "status").agg(*named(read_count="count(*)", bases="coalesce(sum(length(seq)), 0L)"))
+    return reads.groupBy("file_name", "status").agg(
+        *named(read_count="count(*)", bases="coalesce(sum(length(seq)), 0L)")
+    )
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:

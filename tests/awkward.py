@@ -65,7 +65,9 @@ class _Maker(Random):
         return record(
             file_name=self.choice(["a.bam", "B.bam", "é.bam"]),
             written_at=datetime(2024, 3, 4, tzinfo=UTC) + timedelta(minutes=30 * self.randint(-3, 3)),
-            read_name=self.sometimes(0.05, f"m:1:fc:2:{self.randint(1, 2)}:{spot}", "", "a b", "née", "x" * 255, "1:2:3"),
+            read_name=self.sometimes(
+                0.05, f"m:1:fc:2:{self.randint(1, 2)}:{spot}", "", "a b", "née", "x" * 255, "1:2:3"
+            ),
             flag=flag,
             contig=contig,
             pos=self.sometimes(0.03, pos, None, 0, -5, 2147483647),
@@ -89,7 +91,9 @@ class _Maker(Random):
     def sam_line(self) -> str:
         row = self.alignment()
         row["mate_contig"] = self.sometimes(0.5, row["mate_contig"], "=")
-        names = ("read_name", "flag", "contig", "pos", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual")
+        names = (
+            "read_name", "flag", "contig", "pos", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual"
+        )
         fields = [(0 if "pos" in name else "*") if row[name] is None else row[name] for name in names]
         tags = self.choice([[], ["NM:i:1"], ["RG:Z:a", "", "XS:i:2", "RG:Z:b"], [""]])
         return self.damaged(fields + tags, [1, 3, 4, 7, 8])
@@ -99,14 +103,18 @@ class _Maker(Random):
         at = self.randrange(max(len(genome) - length, 1))
         seq = genome[at : at + length].upper()
         seq = mutated(seq, *self.sample(range(len(seq)), self.choice([0, 0, 1, 2, 3])))
-        return self.sometimes(0.1, self.choice([seq, reverse_complement(seq)]), seq.lower(), "N" + seq[1:], seq + "ACGT")
+        return self.sometimes(
+            0.1, self.choice([seq, reverse_complement(seq)]), seq.lower(), "N" + seq[1:], seq + "ACGT"
+        )
 
     def fastq_pair(self, stretches: list[str]) -> list[str]:
         name, texts = f"pair{self.randrange(99)}", []
         for mate in (1, 2):
             seq = self.read(stretches)
             qual = "".join(self.choices(self.choice(["@I#", "@Ih"]), k=len(seq)))
-            headers = (f"@{name}", f"@{name} x/1", f"@{name}/{mate}\tnote", f"@{name}/1/{mate}", name, "@", "@/1", "@ a")
+            headers = (
+                f"@{name}", f"@{name} x/1", f"@{name}/{mate}\tnote", f"@{name}/1/{mate}", name, "@", "@/1", "@ a"
+            )
             texts += [
                 self.sometimes(0.15, f"@{name}/{mate}", *headers),
                 self.sometimes(0.04, seq, "", seq + "1", "é" + seq[1:]),
@@ -150,11 +158,15 @@ class _Maker(Random):
             "",
         )
         kind = self.choice(["exon", "exon", "exon", "Exon", "gene"])
-        return self.damaged([contig or "", "exon", kind, start + 1, min(end, start + 40), ".", "+", ".", attributes], [3])
+        return self.damaged(
+            [contig or "", "exon", kind, start + 1, min(end, start + 40), ".", "+", ".", attributes], [3]
+        )
 
     def junction_line(self) -> str:
         contig, start, _ = self.interval()
-        return self.damaged([contig or "", start + 1, start + 10 * self.randint(0, 6), 1, 1, 0, 4, 2, 30], [1, 2, 6, 7, 8])
+        return self.damaged(
+            [contig or "", start + 1, start + 10 * self.randint(0, 6), 1, 1, 0, 4, 2, 30], [1, 2, 6, 7, 8]
+        )
 
     def count_line(self) -> str:
         count = self.choice([*_NUMBERS, "-2147483648", "-2147483649", "12", "40"])
@@ -166,7 +178,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     make = _Maker(seed)
     repeat = random_bases(make, 130)
     stretches = [random_bases(make, length) for _, _, length in _STRETCHES]
-    stretches[0] = stretches[0][:300] + repeat + "N" * 30 + "AC" * 50 + stretches[0][560:700].lower() + stretches[0][700:]
+    oddities = repeat + "N" * 30 + "AC" * 50 + stretches[0][560:700].lower()
+    stretches[0] = stretches[0][:300] + oddities + stretches[0][700:]
     stretches[2] = stretches[2][:500] + reverse_complement(mutated(repeat, 65)) + stretches[2][630:]
     blocks = [
         block
@@ -177,7 +190,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     alignments += make.sample(alignments, 100)
     make.shuffle(alignments)
     bed = ["# note", "track", "CHR1\t0\t900", "chr1\t5\t2500\tname", "chr1\t9\t1000", "x\t1", "chr1\t0\t1048600"]
-    bed += ["chr1\t0\t0", "other\t0\t5", "chr2\t0\t1148565", "chr2\t1\t2147483648", "chr2\t7\t3", "tiny\t0\t5", "chr1\t1\t2"]
+    bed += [
+        "chr1\t0\t0", "other\t0\t5", "chr2\t0\t1148565", "chr2\t1\t2147483648", "chr2\t7\t3", "tiny\t0\t5", "chr1\t1\t2"
+    ]
     sam_header = ["@HD\tVN:1.6", "@SQ\tSN:a:b\tLN:1\t", "@CO\tnote: é\tmore", "@CO", "@", "@\tx", "@COX\ta:b\t:c"]
 
     def files(names: list[str], line, count: int, header: list[str]) -> list[dict]:

@@ -46,4 +46,6 @@ def assert_same(result: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
-    return [tuple(row) for row in result.select(*columns or result.columns).orderBy(*columns or result.columns).collect()]
+    return [
+        tuple(row) for row in result.select(*columns or result.columns).orderBy(*columns or result.columns).collect()
+    ]

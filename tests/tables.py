@@ -121,5 +121,6 @@ def mutated(seq: str, *places: int) -> str:
 def genome_blocks(contig: str, bases: str, start_pos: int = 1, size: int = 500) -> list[dict]:
     """The rows that store one stretch of a contig."""
     return [
-        {"contig": contig, "start_pos": start_pos + at, "bases": bases[at : at + size]} for at in range(0, len(bases), size)
+        {"contig": contig, "start_pos": start_pos + at, "bases": bases[at : at + size]}
+        for at in range(0, len(bases), size)
     ]

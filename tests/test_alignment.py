@@ -51,7 +51,9 @@ def try_every_position(seq, stretches):
 @pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0])
 def test_gap_free_placement_equals_brute_force(spark, awkward, max_broadcast_seeds):
     inputs, stretches = Inputs(spark, awkward), stretches_of(awkward)
-    placed = place_reads(good_reads(inputs.fastq_lines), inputs.genome, max_broadcast_seeds=max_broadcast_seeds).collect()
+    placed = place_reads(
+        good_reads(inputs.fastq_lines), inputs.genome, max_broadcast_seeds=max_broadcast_seeds
+    ).collect()
     assert {read.mismatches for read in placed} == {0, 1, 2, None}
     for read in placed:
         assert (read.mismatches, read.contig, read.pos, read.is_reverse) == try_every_position(read.seq, stretches)
@@ -89,7 +91,9 @@ def test_reads_with_a_gap_go_back_to_their_origin(spark, tmp_path):
         seq = mutated(seq[:100], *random.sample(range(100), number % 3))
         origins[f"read{number}"] = (at + 1, number % 2 * 16, 4 * (number % 3) + (6 + abs(gap) if gap else 0))
         reads.append((f"read{number}", reverse_complement(seq) if number % 2 else seq))
-    reads += [("long_gap", genome[100:150] + genome[170:220]), ("two_gaps", genome[:30] + genome[33:63] + genome[66:106])]
+    reads += [
+        ("long_gap", genome[100:150] + genome[170:220]), ("two_gaps", genome[:30] + genome[33:63] + genome[66:106])
+    ]
     tables = write_tables(tmp_path, ref_blocks=genome_blocks("chr1", genome), fastq_lines=lines({"a": fastq(*reads)}))
     records = align_reads_external(spark, tables, single_end=True).collect()
     assert {row.aligner for row in records} == {"built-in"} and len(records) == len(reads)
@@ -112,7 +116,9 @@ def test_the_second_pass_aligns_reads_across_the_junctions_of_the_first(spark, t
         "unseen": (unseen[950:1050], (4, None, None, None)),
     }
     evidence = "\t1\t1\t0\t5\t0\t30"
-    junctions = [f"chr1\t1001\t1500{evidence}", f"chr1\t1001\t3000{evidence}", "chr1\t1001\t4000", "", f"x\t1\t2{evidence}"]
+    junctions = [
+        f"chr1\t1001\t1500{evidence}", f"chr1\t1001\t3000{evidence}", "chr1\t1001\t4000", "", f"x\t1\t2{evidence}"
+    ]
     tables = write_tables(
         tmp_path / "in",
         ref_blocks=genome_blocks("chr1", genome),
@@ -123,4 +129,6 @@ def test_the_second_pass_aligns_reads_across_the_junctions_of_the_first(spark, t
     aligned = rna_two_pass_alignment(spark, tables, str(tmp_path / "out"), single_end=True)
     found = rows_of(aligned, "read_name", "flag", "pos", "cigar", "mismatches")
     assert found == sorted((name, *wanted) for name, (_, wanted) in reads.items())
-    assert report(tmp_path / "out") == {"overhang": 99, "reads_in": 5, "quarantined_reads": 0, "mapped": 4, "spliced": 2}
+    assert report(tmp_path / "out") == {
+        "overhang": 99, "reads_in": 5, "quarantined_reads": 0, "mapped": 4, "spliced": 2
+    }

@@ -37,7 +37,9 @@ def as_tuples(records):
 
 def test_bytes_are_those_of_the_specification(spark, tmp_path):
     fields = {"flag": 99, "pos": 20000, "mapq": 30, "cigar": "1S2M", "mate_contig": "chrM", "mate_pos": 3, "tlen": -7}
-    write(spark, tmp_path, [record(read_name="r1", seq="ACN", qual="!+I", tags=["NM:i:1"], **fields), record(seq="acgt")])
+    write(
+        spark, tmp_path, [record(read_name="r1", seq="ACN", qual="!+I", tags=["NM:i:1"], **fields), record(seq="acgt")]
+    )
     (path,) = visible_files(tmp_path / "out/bam")
     text = b"@HD\tVN:1.6\tSO:coordinate\n@SQ\tSN:chrM\tLN:16\n@SQ\tSN:chr1\tLN:1000000000\n@RG\tID:lane1\tLB:libA\n"
     contigs = struct.pack("<ii5sii5si", 2, 5, b"chrM", 16, 5, b"chr1", 10**9)
@@ -52,7 +54,17 @@ def test_bytes_are_those_of_the_specification(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "tag",
-    ["XA:A:c", "Xi:i:-2147483648", "Xu:i:4294967295", "Xf:f:0.1", "XZ:Z:a: é", "XZ:Z:", "XH:H:1AE3", "XB:B:s,-1,2", "XB:B:f"],
+    [
+        "XA:A:c",
+        "Xi:i:-2147483648",
+        "Xu:i:4294967295",
+        "Xf:f:0.1",
+        "XZ:Z:a: é",
+        "XZ:Z:",
+        "XH:H:1AE3",
+        "XB:B:s,-1,2",
+        "XB:B:f",
+    ],
 )
 def test_tags_of_every_type_come_back(tag):
     assert bam.decode_tags(bam.encode_tags([tag, "NM:i:0"])) == [tag, "NM:i:0"]
@@ -62,7 +74,9 @@ def test_untypable_tags_are_kept_as_text():
     assert bam.decode_tags(bam.encode_tags(["oops", "NM:i:0", "XA:A:ab"])) == ["NM:i:0", "zz:Z:oops XA:A:ab"]
 
 
-@pytest.mark.parametrize(("start", "end", "number"), [(-1, 0, 4680), (0, 16384, 4681), (16383, 16385, 585), (0, 2**27, 0)])
+@pytest.mark.parametrize(
+    ("start", "end", "number"), [(-1, 0, 4680), (0, 16384, 4681), (16383, 16385, 585), (0, 2**27, 0)]
+)
 def test_index_bins(start, end, number):
     assert bam.index_bin(start, end) == number
 

@@ -73,23 +73,31 @@ def quality(ref_errors, alt_errors):
         seen = [(1 - alt_share, error) for error in ref_errors] + [(alt_share, error) for error in alt_errors]
         return prod(Decimal(share * (1 - error) + (1 - share) * error / 3) for share, error in seen)
 
-    posteriors = [Decimal(prior) * likelihood(alt_share) for prior, alt_share in ((0.9985, 0), (0.001, 0.5), (0.0005, 1))]
+    posteriors = [
+        Decimal(prior) * likelihood(alt_share) for prior, alt_share in ((0.9985, 0), (0.001, 0.5), (0.0005, 1))
+    ]
     return -10 * float((posteriors[0] / sum(posteriors)).log10())
 
 
 def test_substitutions_agree_with_a_plain_pileup(spark, awkward):
     records = {row["rec_id"]: row for row in expected(awkward, "usable_records").to_pylist()}
-    genome = {(row["contig"], row["pos"]): row["genome_letter"] for row in expected(awkward, "genome_letters").to_pylist()}
+    genome = {
+        (row["contig"], row["pos"]): row["genome_letter"] for row in expected(awkward, "genome_letters").to_pylist()
+    }
     routed = {(row["rec_id"], row["region_id"]) for row in expected(awkward, "assign_regions").to_pylist()}
     table = expected(awkward, "genome_regions").to_pylist()
     pileup = defaultdict(list)
     for rec_id, contig, pos, read_pos in (row.values() for row in expected(awkward, "usable_bases").to_pylist()):
         read = records[rec_id]
-        owners = [row["region_id"] for row in table if row["contig"] == contig and row["start_pos"] <= pos <= row["end_pos"]]
+        owners = [
+            row["region_id"] for row in table if row["contig"] == contig and row["start_pos"] <= pos <= row["end_pos"]
+        ]
         if owners and (rec_id, owners[0]) in routed and read["qual"] and len(read["seq"] or "") == read["cigar_bases"]:
             score = ord(read["qual"][read_pos - 1]) - 33
             if score >= 13:
-                pileup[contig, pos, read["seq"][read_pos - 1].upper()].append(10 ** (-min(score, read["mapq"], 40) / 10))
+                pileup[contig, pos, read["seq"][read_pos - 1].upper()].append(
+                    10 ** (-min(score, read["mapq"], 40) / 10)
+                )
     qualities = {
         (contig, pos, letter): quality(pileup.get((contig, pos, genome[contig, pos]), []), errors)
         for (contig, pos, letter), errors in pileup.items()
@@ -98,7 +106,9 @@ def test_substitutions_agree_with_a_plain_pileup(spark, awkward):
 
     inputs = Inputs(spark, awkward)
     regions = EvenRegions(inputs.contigs)
-    calls = call_regions(route(inputs.alignments, regions), inputs.genome, regions, call_confidence=30, emit_confidence=10)
+    calls = call_regions(
+        route(inputs.alignments, regions), inputs.genome, regions, call_confidence=30, emit_confidence=10
+    )
     found = calls.where("length(ref_allele) = length(alt_allele)").collect()
     wanted = {site: value for site, value in qualities.items() if value >= 10}
     assert {(call.contig, call.pos, call.alt_allele): call.qual for call in found} == pytest.approx(wanted, abs=0.01)

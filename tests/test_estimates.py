@@ -32,7 +32,9 @@ def assert_rank(ordered, value, goal, error):
 
 def test_balanced_cuts(spark, tables):
     index = {row["contig"]: row["contig_idx"] for row in expected(tables, "read_dictionary").to_pylist()}
-    ordered = sorted((index[r["contig"]], r["pos"]) for r in measured(tables) if r["is_placed"] and r["contig"] in index)
+    ordered = sorted(
+        (index[r["contig"]], r["pos"]) for r in measured(tables) if r["is_placed"] and r["contig"] in index
+    )
     cuts = rows_of(approx_balanced_regions(spark, tables))
     assert [cut[0] for cut in cuts] == list(range(1, 1260))
     for cut_no, contig, pos in cuts:
@@ -63,7 +65,9 @@ def test_region_complexity(spark, tables):
     regions = defaultdict(list)
     for row in measured(tables):
         if row["rec_id"] in home and row["is_placed"] and row["is_primary"]:
-            regions[home[row["rec_id"]]].append((row["read_name"], (row["contig"], row["five_prime"], row["flag"] & 16)))
+            regions[home[row["rec_id"]]].append(
+                (row["read_name"], (row["contig"], row["five_prime"], row["flag"] & 16))
+            )
     estimates = rows_of(approx_region_complexity(spark, tables))
     assert [row[:2] for row in estimates] == sorted((region, len(rows)) for region, rows in regions.items())
     for region, _, *guesses in estimates:
@@ -121,7 +125,9 @@ def test_call_confidence_beats_ranking_by_quality(spark, data_dir):
 
 def test_call_confidence_scores_calls_with_unreadable_annotations(spark, awkward):
     scored = call_confidence_model(spark, awkward)
-    known = sorted((row["contig"], row["pos"], row["is_known"]) for row in expected(awkward, "annotate_calls").to_pylist())
+    known = sorted(
+        (row["contig"], row["pos"], row["is_known"]) for row in expected(awkward, "annotate_calls").to_pylist()
+    )
     assert rows_of(scored, "contig", "pos", "is_known") == known
     assert all(0 <= row.confidence <= 1 and row.held_out == (row.pos % 3 == 0) for row in scored.collect())
 
@@ -130,9 +136,13 @@ def test_held_out_labels_never_reach_the_confidence_model(spark, tmp_path):
     calls = lines({"a.vcf": [f"chr1\t{pos}\t.\tA\tC\t{pos}\tPASS\tDP={pos % 7}" for pos in range(1, 90)]})
 
     def confidences(folder, known):
-        sites = [{"file_name": "k", "contig": "chr1", "pos": pos, "ref_allele": "A", "alt_alleles": ["C"]} for pos in known]
+        sites = [
+            {"file_name": "k", "contig": "chr1", "pos": pos, "ref_allele": "A", "alt_alleles": ["C"]} for pos in known
+        ]
         tables = write_tables(folder, vcf_lines=calls, known_sites=sites, dict_lines=dictionary(chr1=99))
         return [row[1] for row in rows_of(call_confidence_model(spark, tables), "pos", "confidence")]
 
     training = [pos for pos in range(40, 90) if pos % 3]
-    assert confidences(tmp_path / "a", training) == pytest.approx(confidences(tmp_path / "b", [*training, *range(3, 40, 3)]))
+    assert confidences(tmp_path / "a", training) == pytest.approx(
+        confidences(tmp_path / "b", [*training, *range(3, 40, 3)])
+    )

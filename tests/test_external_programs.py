@@ -27,7 +27,8 @@ earlier_calls = "".join(text for text in texts if not text.startswith("@"))
 print("@HD\\tVN:1.6\\nloading the index")
 for lines in (text.splitlines() for text in texts if text.startswith("@")):
     for name, seq, qual in zip(lines[0::4], lines[1::4], lines[3::4]):
-        print(name[1:], 0, "chr1", 5, 60, f"{len(seq)}M", "*", 0, 0, seq, qual, f"XC:Z:{earlier_calls}{call}", sep="\\t")
+        tag = f"XC:Z:{earlier_calls}{call}"
+        print(name[1:], 0, "chr1", 5, 60, f"{len(seq)}M", "*", 0, 0, seq, qual, tag, sep="\\t")
 """
 
 SEARCH = "aln -t 2 -k 9 -f FILE idx FILE; "

@@ -24,7 +24,9 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
 def keys(folder):
-    return [(region, row["rec_id"]) for region, path in sorted(region_folders(folder).items()) for row in table_rows(path)]
+    return [
+        (region, row["rec_id"]) for region, path in sorted(region_folders(folder).items()) for row in table_rows(path)
+    ]
 
 
 def assert_complete(folder, tables):
@@ -81,7 +83,9 @@ def test_resume_after_a_crash_in_the_middle_of_publishing(spark, awkward, tmp_pa
     with pytest.raises(ValueError, match="mode"):
         aligned_to_region_files(spark, awkward, str(out), resume=True, mode="single_end")
 
-    assert_same(aligned_to_region_files(spark, awkward, str(out), resume=True), expected(awkward, "aligned_to_region_files"))
+    assert_same(
+        aligned_to_region_files(spark, awkward, str(out), resume=True), expected(awkward, "aligned_to_region_files")
+    )
     assert_complete(out, awkward)
     assert published.items() <= snapshot(out / "regions").items()
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from strandloom import storage
+from strandloom import bounded, catalog, storage
 from strandloom.bounded import collect_metadata, lookup_table
 from strandloom.operators.components import component_labels
 from strandloom.operators.genes import gene_touches, share_fragments
@@ -25,11 +25,30 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, many_tasks):
-    facts = spark.range(50)
-    assert "BroadcastHashJoin" in final_plan(facts.join(lookup_table(spark.range(10), max_rows=10), "id"))
-    beyond = facts.join(lookup_table(spark.range(11), max_rows=10), "id")
-    assert "Broadcast" not in final_plan(beyond) and beyond.count() == 11
+def test_a_side_is_broadcast_only_within_its_limit(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_LOOKUP_ROWS", 10)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2000)
+    for rows, width, is_broadcast in ((10, 1, True), (11, 1, True), (40, 1, False), (3, 1000, False)):
+        side = lookup_table(spark.range(rows).selectExpr("id", f"repeat('x', {width}) AS text"))
+        joined = spark.range(50).join(side, "id")
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast and joined.count() == rows
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bed_split_to_region_files",
+        "bam_round_trip",
+        "write_sam",
+        "recalibration_table",
+        "region_gene_counts",
+        "known_site_allele_counts",
+        "on_target_rate",
+    ],
+)
+def test_results_are_the_same_when_nothing_is_small(spark, awkward, many_tasks, monkeypatch, name):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    assert_same(catalog.jobs()[name](spark, awkward), expected(awkward, name))
 
 
 def test_metadata_is_never_cut_short(spark):
@@ -62,8 +81,12 @@ def test_group_totals_spread_a_hot_group(spark, many_tasks):
 
 
 def test_spark_can_split_a_crowded_bin_of_the_overlap_join(spark, many_tasks):
-    reads = spark.range(90_000, numPartitions=8).selectExpr("'chr1' AS contig", "IF(id % 3 = 0, 5, id * 50) AS start_pos", "id")
-    exons = spark.range(4000).selectExpr("'chr1' AS contig", "id * 1000 AS start_pos", "id * 1000 + 9 AS end_pos").distinct()
+    reads = spark.range(90_000, numPartitions=8).selectExpr(
+        "'chr1' AS contig", "IF(id % 3 = 0, 5, id * 50) AS start_pos", "id"
+    )
+    exons = spark.range(4000).selectExpr(
+        "'chr1' AS contig", "id * 1000 AS start_pos", "id * 1000 + 9 AS end_pos"
+    ).distinct()
     with (
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000),
@@ -78,7 +101,9 @@ def test_components_of_long_chains(spark, max_edges_in_memory):
     Random(5).shuffle(names)
     chains = [(0, names[:50]), (0, names[50:66]), (1, names[66:])]
     edges = [(island, *link) for island, chain in chains for link in zip(chain, chain[1:])]
-    labels = component_labels(spark.createDataFrame(edges, "island bigint, node string, neighbour string"), max_edges_in_memory)
+    labels = component_labels(
+        spark.createDataFrame(edges, "island bigint, node string, neighbour string"), max_edges_in_memory
+    )
     assert rows_of(labels) == sorted((node, min(chain)) for _, chain in chains for node in chain if node != min(chain))
 
 

@@ -28,7 +28,9 @@ def test_upsert_table_counts_each_batch_once(spark, tmp_path):
     def batch(number):
         return spark.createDataFrame([("all", 1), (f"only{number}", 1)], "key string, total bigint")
 
-    table = UpsertTable(spark, str(tmp_path), batch(0).schema, lambda r: r.groupBy("key").agg(F.sum("total").alias("total")))
+    table = UpsertTable(
+        spark, str(tmp_path), batch(0).schema, lambda r: r.groupBy("key").agg(F.sum("total").alias("total"))
+    )
     assert table.read().isEmpty()
     for number in range(7):
         table.upsert(batch(number), number)
@@ -82,7 +84,9 @@ def test_routing_in_any_order_with_a_batch_that_is_run_again(spark, awkward, tmp
 
 def test_a_late_record_joins_stored_ranges(spark, tmp_path):
     source = deliver(tmp_path, "early", [record(pos=100), record(pos=200)])
-    assert rows_of(stream_covered_ranges(spark, source, str(tmp_path / "out"))) == [("chr1", 100, 109, 1), ("chr1", 200, 209, 1)]
+    assert rows_of(stream_covered_ranges(spark, source, str(tmp_path / "out"))) == [
+        ("chr1", 100, 109, 1), ("chr1", 200, 209, 1)
+    ]
     deliver(tmp_path, "late", [record(rec_id=3, pos=150)])
     assert rows_of(stream_covered_ranges(spark, source, str(tmp_path / "out"))) == [("chr1", 100, 209, 3)]
 

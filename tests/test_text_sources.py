@@ -51,7 +51,9 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     ],
 )
 def test_files_give_the_same_result_as_tables(spark, awkward, tmp_path, job, option, table):
-    files = {option: export(awkward, table, tmp_path / "in"), "dictionary": export(awkward, "dict_lines", tmp_path / "d")}
+    files = {
+        option: export(awkward, table, tmp_path / "in"), "dictionary": export(awkward, "dict_lines", tmp_path / "d")
+    }
     assert_same(catalog.jobs()[job](spark, Paths(**files)), expected(awkward, job))
 
 
@@ -106,7 +108,9 @@ def test_fasta_blocks_spell_each_contig(spark, tmp_path):
         name: [random_bases(random, random.choice([0, 1, 60, 70])) for _ in range(count)]
         for name, count in (("chr1", 700), ("none", 0), ("chrM", 5))
     }
-    text = "".join(f">{name} a note\n" + "".join(f"{line}\n" for line in its_lines) for name, its_lines in contigs.items())
+    text = "".join(
+        f">{name} a note\n" + "".join(f"{line}\n" for line in its_lines) for name, its_lines in contigs.items()
+    )
     (tmp_path / "genome.fa").write_text(text + ">last\n")
     spelled = dict.fromkeys(contigs, "")
     for contig, start_pos, bases in rows_of(Inputs(spark, Paths(genome=str(tmp_path))).genome):

@@ -115,7 +115,9 @@ def test_duplicates_go_by_unclipped_start_and_marking_twice_changes_nothing(spar
 
 
 def test_ranges_bridge_fifty_bases_and_padding_three_hundred(spark, tmp_path):
-    tables = write_tables(tmp_path, alignments=[record(pos=pos) for pos in (100, 160, 221, 530, 840)], dict_lines=GENOME)
+    tables = write_tables(
+        tmp_path, alignments=[record(pos=pos) for pos in (100, 160, 221, 530, 840)], dict_lines=GENOME
+    )
     ranges = rows_of(covered_ranges(spark, tables), "start_pos", "end_pos", "records", "list_name")
     assert [row[:3] for row in ranges] == [(100, 169, 2), (221, 230, 1), (530, 539, 1), (840, 849, 1)]
     assert {row[3] for row in ranges} == {"4regions_chr1-100"}

@@ -52,7 +52,9 @@ def test_sorted_output_is_in_order_across_tasks_and_rolled_files(spark, awkward,
     assert_same(result, wanted)
     assert len(visible_files(tmp_path / "out/records")) > 16
     assert [row["rec_id"] for row in table_rows(tmp_path / "out/records")] == in_order(wanted, "rec_id")
-    assert (tmp_path / "out/header.sam").read_text().startswith("@HD\tVN:1.6\tSO:coordinate\n@SQ\tSN:chr2\tLN:2100000\n")
+    assert (tmp_path / "out/header.sam").read_text().startswith(
+        "@HD\tVN:1.6\tSO:coordinate\n@SQ\tSN:chr2\tLN:2100000\n"
+    )
 
 
 def test_the_index_finds_the_records_of_a_locus_in_few_files(spark, awkward, tmp_path):
@@ -86,7 +88,9 @@ def test_mate_files_match_piece_by_piece(spark, awkward, tmp_path):
         for folder in ("mate1", "mate2")
     )
     assert first == second and len(first) > 1
-    set_aside = [line for row in table_rows(tmp_path / "out/quarantine") for line in row["raw_lines"] if line is not None]
+    set_aside = [
+        line for row in table_rows(tmp_path / "out/quarantine") for line in row["raw_lines"] if line is not None
+    ]
     assert 8 * len(pairs) + len(set_aside) == Inputs(spark, awkward).fastq_lines.count()
 
 
@@ -104,7 +108,9 @@ def test_interleaved_fastq_keeps_pairs_together(spark, awkward, tmp_path):
 def test_bad_lines_are_quarantined_with_their_text(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
     malformed = read_sam(spark, awkward, str(tmp_path / "sam")).where("NOT is_valid").select("file_name", "line_no")
-    found = sorted((row["file_name"], row["line_no"], row["line_text"]) for row in table_rows(tmp_path / "sam/quarantine"))
+    found = sorted(
+        (row["file_name"], row["line_no"], row["line_text"]) for row in table_rows(tmp_path / "sam/quarantine")
+    )
     assert found == rows_of(malformed.join(inputs.sam_lines, malformed.columns))
     assert report(tmp_path / "sam")["malformed"] == len(found)
 
@@ -118,7 +124,9 @@ def test_validation_separates_records_and_counts_problems(spark, awkward, tmp_pa
     problems = validate_alignments(spark, awkward, str(tmp_path / "out"))
     sound, faulty = ({row["rec_id"] for row in table_rows(tmp_path / "out" / name)} for name in ("sound", "faulty"))
     assert faulty == {rec_id for rec_id, _ in rows_of(problems)} and not sound & faulty
-    assert report(tmp_path / "out") == {"records": len(sound | faulty), **dict(problems.groupBy("problem").count().collect())}
+    assert report(tmp_path / "out") == {
+        "records": len(sound | faulty), **dict(problems.groupBy("problem").count().collect())
+    }
 
 
 def test_setting_a_read_group_twice_leaves_one(spark, awkward, tmp_path):
@@ -141,11 +149,14 @@ def test_combining_a_combined_vcf_changes_nothing(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "line"), [(covered_ranges, "{contig}:{start_pos}-{end_pos}"), (padded_ranges, "{contig}\t{bed_start}\t{bed_end}")]
+    ("job", "line"),
+    [(covered_ranges, "{contig}:{start_pos}-{end_pos}"), (padded_ranges, "{contig}\t{bed_start}\t{bed_end}")],
 )
 def test_each_region_gets_its_intervals_in_dictionary_order(spark, awkward, tmp_path, job, line):
     wanted = {}
-    for row in sorted(job(spark, awkward, str(tmp_path / "out")).collect(), key=lambda r: (CONTIG_ORDER.index(r[1]), r[2])):
+    for row in sorted(
+        job(spark, awkward, str(tmp_path / "out")).collect(), key=lambda r: (CONTIG_ORDER.index(r[1]), r[2])
+    ):
         wanted.setdefault(row.region_id, []).append(line.format(**row.asDict()))
     assert {region: text_lines(folder) for region, folder in region_folders(tmp_path / "out/regions").items()} == wanted
 
@@ -169,7 +180,9 @@ def test_metrics_file_has_titles_and_a_line_per_library(spark, awkward, tmp_path
     metrics = duplicate_metrics(spark, awkward, str(tmp_path / "out"))
     titles, *rest = (line.split("\t") for line in text_lines(tmp_path / "out/metrics"))
     assert titles == metrics.columns
-    assert [fields[:2] for fields in rest] == [[lib or "", str(count)] for lib, count in rows_of(metrics, "lib", "records")]
+    assert [fields[:2] for fields in rest] == [
+        [lib or "", str(count)] for lib, count in rows_of(metrics, "lib", "records")
+    ]
 
 
 def test_a_new_region_table_replaces_the_earlier_one(spark, awkward, tmp_path):
