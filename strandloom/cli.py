@@ -5,46 +5,45 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from enum import Enum
 from typing import get_args
 
 from strandloom import catalog
-from strandloom.operators.aligners import EXTERNAL_ALIGNERS, ExternalAligner
+from strandloom.operators.aligners import ExternalAligner
+from strandloom.operators.folding import RegionStep
 from strandloom.session import build_session
 from strandloom.sources.inputs import Paths
 
 _PREVIEW_ROWS = 20
+_ALIGNER = "aligner_"
 
 
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
+def _add_flag(group: argparse.ArgumentParser, name: str, annotation: type, default: object, text: str = "") -> None:
+    kind = (get_args(annotation) or [annotation])[0]
+    if kind is bool:
+        parsing = {"action": argparse.BooleanOptionalAction if default else "store_true"}
+    else:
+        parsing = {"type": kind, "choices": list(kind) if issubclass(kind, Enum) else None}
+    text = f"{text} (default: %(default)s)" if default else text
+    group.add_argument("--" + name.replace("_", "-"), default=default, help=text, **parsing)
+
+
+def _add_group(parser: argparse.ArgumentParser, title: str, defaults: object, prefix: str = "") -> None:
+    """One flag per field of a dataclass."""
+    group = parser.add_argument_group(title)
+    for field in fields(defaults):
+        _add_flag(group, prefix + field.name, field.type, getattr(defaults, field.name), field.metadata["help"])
 
 
-def _add_aligner_options(parser: argparse.ArgumentParser, required: bool) -> None:
-    group = parser.add_argument_group("external aligner")
-    choices = ", ".join(f"{number} = {name}" for number, name in enumerate(EXTERNAL_ALIGNERS))
-    group.add_argument("--aligner", type=int, required=required, help=choices)
-    group.add_argument("--aligner-index", help="the aligner's genome index, as executors see it")
-    group.add_argument("--aligner-bin-dir", default="", help="folder of the program, if not on the search path")
-    group.add_argument("--aligner-threads", type=int, default=1, help="threads per task; match spark.task.cpus")
-    group.add_argument("--aligner-extra-args", default="", help="further arguments, split at white space")
-    group.add_argument("--aligner-pairing-args", default="", help="further arguments for bwa sampe or samse")
+def _from_group(kind: type, given: dict, prefix: str = "") -> object:
+    return kind(**{field.name: given[prefix + field.name] for field in fields(kind)})
 
 
-def _add_job_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    common = {"default": parameter.default, "help": "default: %(default)s"}
-    if parameter.name == "aligner":
-        _add_aligner_options(parser, required=parameter.default is parameter.empty)
-    elif parameter.name == "output":
-        parser.add_argument("--output", required=True, help="folder to write into")
-    elif kind is bool:
-        parser.add_argument(_flag(parameter.name), action="store_true")
-    elif issubclass(kind, Enum):
-        parser.add_argument(_flag(parameter.name), type=kind, choices=list(kind), **common)
-    elif kind in (int, float, str):
-        parser.add_argument(_flag(parameter.name), type=kind, **common)
+def _options(job: Callable) -> list[inspect.Parameter]:
+    """The job's parameters that can be written on a command line."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.annotation is not RegionStep]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -54,23 +53,27 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in catalog.jobs().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_job_option(command, parameter)
+        for parameter in _options(job):
+            if parameter.name == "output":
+                command.add_argument("--output", required=True, help="folder to write into")
+            elif parameter.name == "aligner":
+                _add_group(command, "external aligner (used if its index is given)", ExternalAligner(), _ALIGNER)
+            elif is_dataclass(parameter.default):
+                _add_group(command, parameter.name, parameter.default)
+            else:
+                _add_flag(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--result", help="write the job's result there as Parquet instead of showing its start")
-        inputs = command.add_argument_group("inputs (a job opens only those it needs)")
-        for field in fields(Paths):
-            inputs.add_argument(_flag(field.name), metavar="PATH", help=field.metadata["help"])
+        _add_group(command, "inputs (a job opens only those it needs)", Paths())
     return parser
 
 
-def _job_options(job: Callable, given: dict) -> dict:
-    options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-    if options.get("aligner") is not None:
-        if not given["aligner_index"]:
-            raise ValueError("--aligner needs --aligner-index")
-        details = {field.name: given[f"aligner_{field.name}"] for field in fields(ExternalAligner)[1:]}
-        options["aligner"] = ExternalAligner(options["aligner"], **details)
-    return options
+def _value(parameter: inspect.Parameter, given: dict) -> object:
+    if parameter.name != "aligner":
+        return _from_group(parameter.annotation, given) if is_dataclass(parameter.default) else given[parameter.name]
+    aligner = _from_group(ExternalAligner, given, _ALIGNER)
+    if not aligner.index and aligner != ExternalAligner():
+        raise ValueError("an external aligner needs --aligner-index")
+    return aligner if aligner.index else None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -79,10 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("strandloom").setLevel(logging.INFO)
     job = catalog.jobs()[given["job"]]
-    paths = Paths(**{field.name: given[field.name] for field in fields(Paths)})
     try:
-        options = _job_options(job, given)
-        result = job(build_session(), paths, **options)
+        options = {parameter.name: _value(parameter, given) for parameter in _options(job)}
+        result = job(build_session(), _from_group(Paths, given), **options)
     except (OSError, ValueError) as error:
         print(f"strandloom: {error}", file=sys.stderr)
         return 1

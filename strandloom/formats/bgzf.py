@@ -14,6 +14,7 @@ _SIZE_FIELD_TAG = _HEADER[10:]
 _HEADER_BYTES = len(_HEADER) + 2
 _MAX_BLOCK_BYTES = 1 << 16
 _MAX_PAYLOAD_BYTES = 0xFF00
+_MAX_READ_BYTES = 4 << 20
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -60,12 +61,21 @@ class BlockReader:
         self.data = bytearray()
         self.next_offset = offset
         self._last_block = (offset, 0)
+        self._fetched, self._fetched_offset = b"", offset
+
+    def _compressed_block(self) -> bytes:
+        """Enough bytes for the next block. Reads grow as they go on, since each is a request to a remote store."""
+        at = self.next_offset - self._fetched_offset
+        if len(self._fetched) - at < min(_MAX_BLOCK_BYTES, self._file.size() - self.next_offset):
+            size = min(max(4 * len(self._fetched), _MAX_BLOCK_BYTES), _MAX_READ_BYTES)
+            self._fetched, self._fetched_offset, at = self._file.read_at(size, self.next_offset), self.next_offset, 0
+        return self._fetched[at : at + _MAX_BLOCK_BYTES]
 
     def read_block(self) -> bool:
         """Inflate one more block; false at the end of the file."""
         if self.next_offset >= self._file.size():
             return False
-        raw = self._file.read_at(_MAX_BLOCK_BYTES, self.next_offset)
+        raw = self._compressed_block()
         if not raw.startswith(_MAGIC) or raw[10:16] != _SIZE_FIELD_TAG:
             raise ValueError(f"no BGZF block at byte {self.next_offset}")
         size = int.from_bytes(raw[16:_HEADER_BYTES], "little") + 1

@@ -12,6 +12,7 @@ from strandloom.operators.intervals import OVERLAP_BASES, OVERLAP_START, overlap
 from strandloom.operators.junctions import JUNCTION
 from strandloom.operators.pipe import pipe_files
 from strandloom.operators.placement import place_reads
+from strandloom.options import option
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT, fastq_text
 from strandloom.sources.fastq import reads_of_pairs
 from strandloom.sources.sam import parse_sam, sam_records
@@ -129,18 +130,14 @@ class SplicedAligner:
 
 @dataclass(frozen=True)
 class ExternalAligner:
-    """One of ``EXTERNAL_ALIGNERS`` by its ``number``; any other number means the first.
-
-    The program, in ``bin_dir`` or on the search path, and its ``index`` must be readable on every executor.
-    ``extra_args`` go to the aligning command, ``pairing_args`` to the second step that only ``bwa aln`` has.
-    """
-
-    number: int
-    index: str
-    bin_dir: str = ""
-    threads: int = 1
-    extra_args: str = ""
-    pairing_args: str = ""
+    """One of ``EXTERNAL_ALIGNERS``. The program and its index must be readable on every executor."""
+
+    number: int = option("0 = bwa aln, 1 = bwa mem, 2 = bowtie2, 3 = cushaw2; any other number counts as 0", 0)
+    index: str = option("the program's index of the genome, as executors see it", "")
+    bin_dir: str = option("the program's folder, if it isn't on the search path", "")
+    threads: int = option("threads per task; should match spark.task.cpus", 1)
+    extra_args: str = option("further arguments for the aligning command, split at white space", "")
+    pairing_args: str = option("further arguments for the second step that only bwa aln has", "")
 
     @property
     def name(self) -> str:

@@ -14,6 +14,7 @@ from strandloom.functions.flags import DUPLICATE, IS_MAPPED, IS_PRIMARY, IS_REVE
 from strandloom.functions.quality import read_score
 from strandloom.operators.mates import gather_mates
 from strandloom.operators.salting import with_group_totals
+from strandloom.storage import stage
 
 IS_CANDIDATE = f"({IS_PRIMARY} AND {IS_PLACED})"
 # For a record whose column ``wins`` is true if it is the best of its set.
@@ -89,9 +90,8 @@ def judge_pairs(records: DataFrame) -> DataFrame:
     pairs = pair_ends(records, read_score().alias("score")).selectExpr(
         "read_name", "lib", "ends", "mate1.score + mate2.score AS score"
     )
-    judged = with_group_totals(
-        pairs, ["lib", "ends"], "read_name", kept_name="min(struct(-score, read_name)).read_name", set_size="count(*)"
-    )
+    totals = {"kept_name": "min(struct(-score, read_name)).read_name", "set_size": "count(*)"}
+    judged = with_group_totals(stage(pairs, "pairs"), ["lib", "ends"], "read_name", **totals)
     return judged.selectExpr(
         "read_name", "lib", "score", "kept_name", "set_size", "read_name != kept_name AS is_duplicate"
     )

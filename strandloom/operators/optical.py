@@ -20,7 +20,7 @@ def _spots(records: DataFrame, distance: int) -> DataFrame:
     pairs = pair_ends(records.where(has_coordinates)).selectExpr(
         "read_name", "struct(lib, ends, substring_index(read_name, ':', 5) AS tile) AS field"
     )
-    crowded = with_group_totals(pairs, ["field"], "read_name", pairs="count(*)").where("pairs > 1")
+    crowded = with_group_totals(stage(pairs, "pairs"), ["field"], "read_name", pairs="count(*)").where("pairs > 1")
     spots = derive(crowded, x="int(split_part(read_name, ':', 6))", y="int(split_part(read_name, ':', 7))")
     return salted(derive(spots, cell_x=f"x div {distance + 1}", cell_y=f"y div {distance + 1}"), "read_name")
 

@@ -26,6 +26,7 @@ MAX_BROADCAST_SEEDS = 4_000_000
 _RARE = 8
 
 _STRAND = ("seq_key", "is_reverse")
+# A seed, its place in a read, and the read's length: enough to know which genome text to compare.
 _PROBE = ("seed", "offset", "size")
 
 
@@ -64,20 +65,19 @@ def _rarest(seeds: DataFrame, hits: DataFrame, count: int) -> DataFrame:
     return ranked.where(f"choice <= {count}").select(*_STRAND, *_PROBE)
 
 
-def _candidates(seeds: DataFrame, hits: DataFrame, tiles: DataFrame, allowed: str, margin: int) -> DataFrame:
-    """Per strand, each distinct ``genome`` text that its seeds point to, with its ``copies`` and first ``place``."""
-    windows = hits.join(seeds.select(*_PROBE).distinct(), "seed").selectExpr(
+def _texts(probes: DataFrame, hits: DataFrame, tiles: DataFrame, allowed: str, margin: int) -> DataFrame:
+    """Per probe, each distinct ``genome`` text that such a read would lie on, its ``copies`` and first ``place``."""
+    windows = hits.join(probes, "seed").selectExpr(
         *_PROBE,
         "contig",
         f"seed_pos - offset - {margin} AS start_pos",
         f"seed_pos - offset + size - 1 + {margin} AS end_pos",
     )
-    texts = (
+    return (
         with_genome_text(windows.where(allowed), tiles)
         .groupBy(*_PROBE, "genome")
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
-    return seeds.join(texts, list(_PROBE)).select(*_STRAND, "genome", "copies", "place").distinct()
 
 
 def _sole_best(fitted: DataFrame) -> DataFrame:
@@ -122,13 +122,15 @@ def place_reads(
     tiles = genome_tiles(genome, overlap=SEED_LENGTH - 1).repartition(shuffle_tasks(spark), "contig", "tile")
     strands, tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
 
-    seeds = _read_seeds(strands)
-    wanted = seeds.select("seed").distinct()
-    # Spark sizes the genome's seeds by their tiles and would misjudge this join, so the choice is made here.
-    wanted = F.broadcast(wanted) if seen.get["seeds"] <= max_broadcast_seeds else wanted.hint("merge")
-    hits = stage(_hits(tiles, wanted), "hits")
+    def sized(rows: DataFrame) -> DataFrame:
+        """Spark would size the genome's seeds by their tiles, so the join is chosen by the count of the reads'."""
+        return F.broadcast(rows) if seen.get["seeds"] <= max_broadcast_seeds else rows.hint("merge")
 
-    chosen = _rarest(seeds, hits, MAX_MISMATCHES + (3 if max_gap else 1))
-    candidates = _candidates(chosen, hits, tiles, allowed, max_gap).join(strands, list(_STRAND))
+    seeds = _read_seeds(strands)
+    hits = stage(_hits(tiles, sized(seeds.select("seed").distinct())), "hits")
+    chosen = stage(_rarest(seeds, hits, MAX_MISMATCHES + (3 if max_gap else 1)), "seeds")
+    texts = _texts(sized(chosen.select(*_PROBE).distinct()), hits, tiles, allowed, max_gap)
+    pairs = chosen.join(texts, list(_PROBE)).select(*_STRAND, "genome", "copies", "place").distinct()
+    candidates = pairs.join(strands, list(_STRAND))
     fitted = derive_once(candidates.withColumn("found", best_fit("bases", "genome", max_gap)), fit="found")
     return join_salted(keyed, _sole_best(fitted.where("fit IS NOT NULL")), ["seq_key"], "left")

@@ -27,6 +27,9 @@ def join_salted(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: s
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], row_key: str, **aggregates: str) -> DataFrame:
-    """Give every row aggregates of its group, as a window would, but without sending the group to one task."""
+    """Give every row aggregates of its group, as a window would, but without sending the group to one task.
+
+    ``rows`` is read twice.
+    """
     rows = salted(rows, row_key)
     return join_salted(rows, rows.groupBy(*keys).agg(*named(salts=SEEN_SALTS, **aggregates)), keys)

@@ -6,7 +6,11 @@ from strandloom.counters import counted
 from strandloom.sinks.output import QUARANTINE, Output
 from strandloom.sources import fastq
 from strandloom.sources.sam import parse_sam, sam_records
-from strandloom.storage import stage
+from strandloom.storage import publish_once, stage
+
+
+def _quarantine(rows: DataFrame, out: Output, kind: str) -> None:
+    publish_once(out.spark, out / f"{QUARANTINE}/{kind}", rows.write.parquet)
 
 
 def take_in_fastq(lines: DataFrame, out: Output, paired: bool) -> tuple[DataFrame, dict[str, int]]:
@@ -16,7 +20,7 @@ def take_in_fastq(lines: DataFrame, out: Output, paired: bool) -> tuple[DataFram
     good_reads = f"count_if(status = 'ok') * {2 if paired else 1}"
     assembled, counters = counted(assembled, reads_in=f"{good_reads} + {bad_reads}", quarantined_reads=bad_reads)
     staged = stage(assembled, "fastq")
-    out.set_aside(staged.where("status != 'ok'"), f"{QUARANTINE}/bad_reads")
+    _quarantine(staged.where("status != 'ok'"), out, "bad_reads")
     return staged.where("status = 'ok'").drop("status", "raw_lines"), counters.get
 
 
@@ -24,5 +28,5 @@ def take_in_sam(lines: DataFrame, out: Output) -> tuple[DataFrame, dict[str, int
     """The valid SAM lines as records, and counters."""
     parsed, seen = counted(parse_sam(lines), lines_in="count(*)", malformed="count_if(NOT is_valid)")
     staged = stage(parsed, "sam")
-    out.set_aside(staged.where("NOT is_valid").select(*lines.columns), f"{QUARANTINE}/malformed_lines")
+    _quarantine(staged.where("NOT is_valid").select(*lines.columns), out, "malformed_lines")
     return sam_records(staged), seen.get

@@ -1,8 +1,8 @@
-"""Entry points of the whole job, one per kind of input, and what follows on its output."""
+"""Entry points of the whole job, one per kind of input."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,64 +10,34 @@ from strandloom import storage
 from strandloom.functions import derive, named
 from strandloom.functions.flags import DUPLICATE, has
 from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
-from strandloom.operators.contigs import COORDINATE_ORDER, with_contig_idx
+from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
-from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions, estimate_coverage
+from strandloom.operators.regions import estimate_coverage
 from strandloom.operators.routing import route
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
-from strandloom.plans.region_files.run import REGIONS, RegionFiles, RegionRun
-from strandloom.plans.regions.planning import REGION_TABLE, bed_region_table, fastq_bytes, load_regions
-from strandloom.session import run_together, setting
-from strandloom.sinks.bam import split_for_bam, with_header_contigs, write_bam
-from strandloom.sinks.ordered import PART, part_order, write_numbered
-from strandloom.sinks.output import HEADER, Output
+from strandloom.plans.region_files.options import Progress, Routing
+from strandloom.plans.region_files.run import RegionFiles, RegionRun
+from strandloom.plans.regions.planning import fastq_bytes
+from strandloom.session import run_together
+from strandloom.sinks.output import REPORT, Output
 from strandloom.sources.inputs import Inputs, Source
 
 _SAM_KEY = ("file_name", "line_no")
 
-
-def _regions(inputs: Inputs, coverage: float, split_by_bed: bool) -> Regions:
-    return ListedRegions(bed_region_table(inputs)) if split_by_bed else EvenRegions(inputs.contigs, coverage)
+_EVEN = Routing()
+_BY_BED = Routing(PairMode.DROP_SPLIT, split_by_bed=True)
+_SINGLE_END = Routing(PairMode.SINGLE_END)
+_IN_ONE_GO = Progress()
 
 
 def write_aligned_regions(
-    inputs: Inputs,
-    output: str | None = None,
-    *,
-    mode: PairMode = PairMode.KEEP_SPLIT,
-    coverage: float = DEFAULT_COVERAGE,
-    split_by_bed: bool = False,
-    resume: bool = False,
-    waves: int = 1,
-    stop_after_waves: int | None = None,
+    inputs: Inputs, output: str | None = None, routing: Routing = _EVEN, progress: Progress = _IN_ONE_GO
 ) -> RegionFiles:
     """Do the work of ``aligned_to_region_files`` without reading the result back."""
-    spark = inputs.spark
-    out = (Output.open if resume else Output.create)(spark, output)
-    has_regions = resume and storage.list_names(spark, out / REGION_TABLE)
-    regions = ListedRegions(load_regions(spark, out.path)) if has_regions else _regions(inputs, coverage, split_by_bed)
-    settings = {"inputs": asdict(inputs.paths), "coverage": coverage, "split_by_bed": split_by_bed}
-    run = RegionRun(
-        out,
-        inputs.alignments,
-        ["rec_id"],
-        inputs.contigs,
-        regions,
-        PairMode(mode),
-        lambda: inputs.read_group_lines,
-        settings,
-    )
-    return run.run(waves, stop_after_waves)
-
-
-@contextmanager
-def open_region_files(inputs: Inputs, folder: str | None) -> Iterator[RegionFiles]:
-    """Work on the finished output of an earlier region job, or else on that of one run now on the job's alignments."""
-    files = RegionFiles.finished(inputs.spark, folder) if folder else write_aligned_regions(inputs)
-    # Spark counts every file as 4 MB at least. Many small regions would then leave all large ones to one task.
-    with setting(inputs.spark, "spark.sql.files.openCostInBytes", 64 << 10):
-        yield files
+    out = progress.open(inputs, output, routing=routing)
+    run = RegionRun(out, inputs.alignments, ["rec_id"], inputs.contigs, routing.regions(inputs, out), routing.mode)
+    return run.publish(progress, lambda: inputs.read_group_lines)
 
 
 def aligned_to_region_files(
@@ -75,55 +45,51 @@ def aligned_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    mode: PairMode = PairMode.KEEP_SPLIT,
-    coverage: float = DEFAULT_COVERAGE,
-    split_by_bed: bool = False,
-    resume: bool = False,
-    waves: int = 1,
-    stop_after_waves: int | None = None,
+    routing: Routing = _EVEN,
+    progress: Progress = _IN_ONE_GO,
 ) -> DataFrame:
     """Turn aligned records into one sorted, analysis-ready output per region.
 
     Records are filtered and routed. Inside each region their qualities are repaired, overhanging alignments are
-    clipped, and duplicates are flagged. Read groups stay as they are. With ``resume`` the job continues in the
-    folder of a stopped run; ``waves`` makes it publish in several steps.
+    clipped, and duplicates are flagged. Read groups stay as they are.
     """
-    files = write_aligned_regions(
-        Inputs(spark, source),
-        output,
-        mode=mode,
-        coverage=coverage,
-        split_by_bed=split_by_bed,
-        resume=resume,
-        waves=waves,
-        stop_after_waves=stop_after_waves,
-    )
-    return files.numbered_records().select(
+    written = write_aligned_regions(Inputs(spark, source), output, routing, progress).numbered_records()
+    return written.select(
         "region_id", "rec_id", "sort_no", "read_name", "flag", "contig", "pos", "mapq", "cigar", "qual", "read_group"
     )
 
 
 def bed_split_to_region_files(
-    spark: SparkSession, source: Source, output: str | None = None, *, mode: PairMode = PairMode.DROP_SPLIT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    routing: Routing = _BY_BED,
+    progress: Progress = _IN_ONE_GO,
 ) -> DataFrame:
     """Run the job for aligned records on the regions of a BED file, dropping pairs that span two contigs."""
-    return aligned_to_region_files(spark, source, output, mode=mode, split_by_bed=True)
+    return aligned_to_region_files(spark, source, output, routing=routing, progress=progress)
 
 
 def single_end_to_region_files(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    routing: Routing = _SINGLE_END,
+    progress: Progress = _IN_ONE_GO,
 ) -> DataFrame:
     """Run the job for aligned records with each mapped read routed by its own position alone."""
-    return aligned_to_region_files(spark, source, output, mode=PairMode.SINGLE_END, coverage=coverage)
+    return aligned_to_region_files(spark, source, output, routing=routing, progress=progress)
 
 
 def region_files_restart(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = _EVEN
 ) -> DataFrame:
     """Rehearse a recovery: stop the job for aligned records halfway, resume it, and summarise each region written."""
     inputs = Inputs(spark, source)
-    stopped = write_aligned_regions(inputs, output, coverage=coverage, waves=2, stop_after_waves=1)
-    finished = write_aligned_regions(inputs, stopped.out.path, coverage=coverage, resume=True)
+    stopped = write_aligned_regions(inputs, output, routing, Progress(waves=2, stop_after_waves=1))
+    finished = write_aligned_regions(inputs, stopped.out.path, routing, Progress(resume=True))
     summary = named(
         records="count(*)",
         duplicates=f"count_if({has(DUPLICATE)})",
@@ -134,30 +100,19 @@ def region_files_restart(
     return finished.numbered_records().groupBy("region_id").agg(*summary)
 
 
-def _write_with_read_group(
-    out: Output,
+def _write_fresh_regions(
     inputs: Inputs,
-    records: DataFrame,
+    out: Output,
+    take_in: Callable[[], tuple[DataFrame, dict[str, int]]],
     key: Sequence[str],
-    regions: Regions,
-    mode: PairMode,
-    read_group: str,
-    counters: dict[str, int],
+    group: ReadGroup,
+    routing: Routing,
+    progress: Progress,
 ) -> DataFrame:
     """Run the job on an aligner's fresh records, which all become one read group and library."""
-    group = ReadGroup.parse(read_group)
-    settings = {"inputs": asdict(inputs.paths), "read_group": asdict(group)}
-    run = RegionRun(
-        out,
-        replace_read_group(records, group),
-        key,
-        inputs.contigs,
-        regions,
-        mode,
-        lambda: [group.header_line],
-        settings,
-    )
-    return run.run(**counters).numbered_records()
+    (records, counters), regions = run_together(inputs.spark, take_in, lambda: routing.regions(inputs, out))
+    run = RegionRun(out, replace_read_group(records, group), key, inputs.contigs, regions, routing.mode)
+    return run.publish(progress, lambda: [group.header_line], **counters).numbered_records()
 
 
 def sam_to_region_files(
@@ -165,27 +120,32 @@ def sam_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    mode: PairMode = PairMode.KEEP_SPLIT,
-    coverage: float = DEFAULT_COVERAGE,
-    split_by_bed: bool = False,
+    routing: Routing = _EVEN,
+    progress: Progress = _IN_ONE_GO,
     read_group: str = "ID:run7 LB:libS",
 ) -> DataFrame:
     """Turn an aligner's SAM text into one sorted, analysis-ready output per region, under a new read group."""
-    inputs, out = Inputs(spark, source), Output.create(spark, output)
-    (records, counters), regions = run_together(
-        spark, lambda: take_in_sam(inputs.sam_lines, out), lambda: _regions(inputs, coverage, split_by_bed)
+    inputs, group = Inputs(spark, source), ReadGroup.parse(read_group)
+    out = progress.open(inputs, output, routing=routing, read_group=group)
+    written = _write_fresh_regions(
+        inputs, out, lambda: take_in_sam(inputs.sam_lines, out), _SAM_KEY, group, routing, progress
     )
-    written = _write_with_read_group(out, inputs, records, _SAM_KEY, regions, PairMode(mode), read_group, counters)
     return derive(written, tags=TAGS_TEXT).select(
         "region_id", *_SAM_KEY, "sort_no", "read_name", "flag", "contig", "pos", "mapq", "cigar", "qual", "tags"
     )
 
 
-def _align(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -> tuple[DataFrame, dict[str, int]]:
-    """The FASTQ input as records, staged so that it is aligned only once, and counters."""
-    paired = mode is not PairMode.SINGLE_END
-    reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
-    return storage.stage(aligner.align(reads, paired).drop("mismatches"), "aligned"), counters
+def _align_once(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -> tuple[DataFrame, dict[str, int]]:
+    """The FASTQ input as records, and counters. Both are kept in ``aligned``, so a resumed run needn't align."""
+    spark, target, paired = inputs.spark, out / "aligned", mode is not PairMode.SINGLE_END
+
+    def align(folder: str) -> None:
+        reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+        aligner.align(reads, paired).drop("mismatches").write.parquet(folder)
+        storage.write_text(spark, f"{folder}/_{REPORT}", json.dumps(counters))
+
+    storage.publish_once(spark, target, align)
+    return spark.read.parquet(target), json.loads(storage.read_text(spark, f"{target}/_{REPORT}"))
 
 
 def fastq_to_region_files(
@@ -193,10 +153,9 @@ def fastq_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    mode: PairMode = PairMode.KEEP_SPLIT,
-    coverage: float = DEFAULT_COVERAGE,
+    routing: Routing = _EVEN,
+    progress: Progress = _IN_ONE_GO,
     coverage_from_size: bool = False,
-    split_by_bed: bool = False,
     read_group: str = "",
     aligner: Aligner | None = None,
     max_gap: int = 0,
@@ -204,17 +163,17 @@ def fastq_to_region_files(
     """Align interleaved FASTQ and turn it into one sorted, analysis-ready output per region.
 
     Without an ``aligner`` the built-in one runs against the job's genome, allowing a gap of ``max_gap`` bases.
-    With ``coverage_from_size`` the number of regions follows the size of the input instead of ``coverage``.
+    With ``coverage_from_size`` the number of regions follows the size of the input instead of the given coverage.
     """
-    inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
+    inputs, group = Inputs(spark, source), ReadGroup.parse(read_group)
     if coverage_from_size:
-        coverage = estimate_coverage(fastq_bytes(inputs))
-    (records, counters), regions = run_together(
-        spark,
-        lambda: _align(inputs, out, aligner or BuiltInAligner(inputs.genome, max_gap), mode),
-        lambda: _regions(inputs, coverage, split_by_bed),
+        routing = replace(routing, coverage=estimate_coverage(fastq_bytes(inputs)))
+    out = progress.open(inputs, output, routing=routing, read_group=group)
+    aligner = aligner or BuiltInAligner(inputs.genome, max_gap)
+    written = _write_fresh_regions(
+        inputs, out, lambda: _align_once(inputs, out, aligner, routing.mode), RECORD_KEY, group, routing, progress
     )
-    return _write_with_read_group(out, inputs, records, RECORD_KEY, regions, mode, read_group, counters).select(
+    return written.select(
         "region_id", *RECORD_KEY, "sort_no", "read_name", "flag", "contig", "pos", "cigar", "seq", "qual", "read_group"
     )
 
@@ -224,20 +183,18 @@ def align_only_output(
     source: Source,
     output: str | None = None,
     *,
-    mode: PairMode = PairMode.KEEP_SPLIT,
-    coverage: float = DEFAULT_COVERAGE,
-    split_by_bed: bool = False,
+    routing: Routing = _EVEN,
     aligner: Aligner | None = None,
 ) -> DataFrame:
     """Write an aligner's kept records with their region keys, without a shuffle and without preprocessing.
 
     The records are those of the SAM input or, with an ``aligner``, what that makes of the FASTQ input.
     """
-    inputs, out, mode = Inputs(spark, source), Output.create(spark, output), PairMode(mode)
+    inputs, out, mode = Inputs(spark, source), Output.create(spark, output), routing.mode
     (records, counters), regions = run_together(
         spark,
-        lambda: _align(inputs, out, aligner, mode) if aligner else take_in_sam(inputs.sam_lines, out),
-        lambda: _regions(inputs, coverage, split_by_bed),
+        lambda: _align_once(inputs, out, aligner, mode) if aligner else take_in_sam(inputs.sam_lines, out),
+        lambda: routing.regions(inputs, out),
     )
     keyed = with_contig_idx(route(records, regions, mode), inputs.contigs)
     written, verdicts = run_together(
@@ -248,49 +205,3 @@ def align_only_output(
     out.report(**counters, **verdicts)
     key = RECORD_KEY if aligner else _SAM_KEY
     return written.select("region_id", *key, "contig_idx", "pos", "read_name", "flag", "cigar", "qual")
-
-
-def merge_region_files(
-    spark: SparkSession, source: Source, output: str | None = None, *, region_files: str | None = None
-) -> DataFrame:
-    """Merge region outputs into one coordinate-sorted data set that holds each record once.
-
-    The copy from a record's home region is kept, or else that from its lowest region. ``region_files`` is the
-    output folder of a region job; without it, that job is run first.
-    """
-    out = Output.create(spark, output)
-    with open_region_files(Inputs(spark, source), region_files) as files:
-        key = files.key
-        # A record is in four regions at most.
-        same_record = f"PARTITION BY {', '.join(key)}"
-        copies = derive(
-            files.records(),
-            choice=f"row_number() OVER ({same_record} ORDER BY is_home DESC, region_id)",
-            copies=f"int(count(*) OVER ({same_record}))",
-        )
-        merged = write_numbered(copies.where("choice = 1").drop("choice"), out / "records", [*COORDINATE_ORDER, *key])
-    out.note(HEADER, files.header.text)
-    return merged.select(*key, "sort_no", "region_id", "copies", "flag", "contig", "pos", "cigar", "qual")
-
-
-def region_bam_files(
-    spark: SparkSession, source: Source, output: str | None = None, *, region_files: str | None = None
-) -> DataFrame:
-    """Deliver region outputs as sorted BAM files for tools outside Spark; return each region's record count.
-
-    A region too large for one task comes in several files, whose names give their order. Records that BAM
-    can't hold go to ``quarantine``. ``region_files`` is the output folder of a region job; without it, that job
-    is run first.
-    """
-    inputs, out = Inputs(spark, source), Output.create(spark, output)
-    with open_region_files(inputs, region_files) as files:
-        # Every stretch of a stored file is sorted already, so each becomes one BAM file without a shuffle.
-        stretch = f"region_id, {part_order(PART)}, _metadata.file_block_start"
-        stem = f"format_string('region-%06d-%08d-%03d-%012d', {stretch})"
-        records = with_header_contigs(derive(files.records(), stem=stem).drop("contig_idx"), files.header)
-        fitting, unfit = split_for_bam(records)
-        written, left_out = run_together(
-            spark, lambda: write_bam(fitting, files.header, out / REGIONS, "stem"), lambda: out.set_aside(unfit)
-        )
-    out.report(left_out=left_out)
-    return written.groupBy(*named(region_id="int(split_part(file_name, '-', 2))")).agg(*named(records="sum(records)"))

@@ -2,7 +2,8 @@
 
 An output folder holds::
 
-    settings.json           the settings, which a resumed run must repeat, and the schema of the records
+    settings.json           the inputs and options, which a resumed run must repeat
+    layout.json             the key and schema of the records
     region_table/           the regions
     header.sam              sort order, dictionary and read groups
     regions/region_id=N/    one region's sorted records; each appears through a single rename
@@ -14,7 +15,8 @@ Everything is built under a hidden name and then renamed, and a step whose resul
 of a stopped run are never read, and nothing that was published is touched again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
@@ -37,7 +39,8 @@ from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.qualities import guess_encodings, repair
 from strandloom.operators.regions import Regions
 from strandloom.operators.routing import route
-from strandloom.plans.regions.planning import REGION_TABLE, save_regions
+from strandloom.plans.region_files.options import Progress
+from strandloom.plans.regions.planning import has_regions, save_regions
 from strandloom.session import run_together
 from strandloom.sinks.ordered import in_order_with_marks, read_ordered
 from strandloom.sinks.output import HEADER, QUARANTINE, REPORT, Output
@@ -45,13 +48,10 @@ from strandloom.sinks.sam import Header
 
 REGIONS = "regions"
 FAILED_REPAIRS = f"{QUARANTINE}/failed_repairs"
+_LAYOUT = "layout.json"
 _ADDED_COLUMNS = "region_id int, is_home boolean, contig_idx int, published_in_run int"
 
 
-def _region_ids(out: Output, folder: str) -> list[int]:
-    return [int(name.partition("=")[2]) for name in storage.list_names(out.spark, out / folder)]
-
-
 @dataclass(frozen=True)
 class RegionFiles:
     """The published regions of an output folder: records of ``schema``, which ``key`` identifies."""
@@ -66,18 +66,14 @@ class RegionFiles:
         out = Output(spark, folder)
         if not storage.exists(spark, out / REPORT):
             raise FileNotFoundError(f"{folder} doesn't hold a finished region job")
-        settings = out.settings()
-        return cls(out, settings["key"], StructType.fromDDL(settings["schema"]))
+        layout = json.loads(storage.read_text(spark, out / _LAYOUT))
+        return cls(out, layout["key"], StructType.fromDDL(layout["schema"]))
 
     @cached_property
     def header(self) -> Header:
         """Sort order, dictionary and read groups."""
         return Header.parse(storage.read_text(self.out.spark, self.out / HEADER))
 
-    def region_ids(self) -> list[int]:
-        """The regions published so far."""
-        return _region_ids(self.out, REGIONS)
-
     def records(self) -> DataFrame:
         """One row per region and record."""
         return storage.read_table(self.out.spark, self.schema, self.out / REGIONS)
@@ -97,27 +93,28 @@ class RegionRun:
     contigs: DataFrame
     regions: Regions
     mode: PairMode
-    read_group_lines: Callable[[], Sequence[str]]
-    settings: Mapping[str, object]
-
-    def run(self, waves: int = 1, stop_after_waves: int | None = None, **counters: int) -> RegionFiles:
-        """Publish the regions that are still missing; ``counters`` of earlier steps go into the report.
 
-        Each of the ``waves`` reads the input again but is safe once it ends, which bounds what a failure can cost.
-        """
-        spark, files = self.out.spark, self._open()
+    def publish(
+        self, progress: Progress, read_group_lines: Callable[[], Sequence[str]], **counters: int
+    ) -> RegionFiles:
+        """Publish the regions that are still missing; ``counters`` of earlier steps go into the report."""
+        spark, files = self.out.spark, self._describe()
         if storage.exists(spark, self.out / REPORT):
             return files
         run_no = len(storage.list_names(spark, self.out / "runs")) + 1
         storage.make_folder(spark, self.out / f"runs/{run_no}")
 
         plan, verdicts, *_ = run_together(
-            spark, self._plan, lambda: count_verdicts(self.records, self.mode), self._save_regions, self._save_header
+            spark,
+            self._plan,
+            lambda: count_verdicts(self.records, self.mode),
+            lambda: has_regions(self.out) or save_regions(self.out, self.regions.table),
+            lambda: self.out.note(HEADER, Header.of(self.contigs, read_group_lines()).text),
         )
-        todo = self._waves(plan, waves)
-        now = todo[:stop_after_waves]
+        todo = self._waves(plan, progress.waves)
+        now = todo[: progress.stop_after_waves]
         for wave in now:
-            self._publish(wave, run_no, files)
+            self._publish_wave(wave, run_no, files)
 
         storage.make_folder(spark, self.out / REGIONS)
         if len(now) == len(todo):
@@ -129,31 +126,21 @@ class RegionRun:
     def _routed(self) -> DataFrame:
         return route(with_contigs(self.records, self.contigs), self.regions, self.mode)
 
-    @property
-    def _order(self) -> list[str]:
-        return [*REGION_ORDER, *self.key]
-
-    def _open(self) -> RegionFiles:
+    def _describe(self) -> RegionFiles:
         schema = StructType([*self.records.schema, *StructType.fromDDL(_ADDED_COLUMNS)]).toNullable()
-        self.out.insist_on(**self.settings, mode=self.mode, key=list(self.key), schema=schema.toDDL())
+        self.out.note(_LAYOUT, json.dumps({"key": list(self.key), "schema": schema.toDDL()}))
         return RegionFiles(self.out, self.key, schema)
 
     def _plan(self) -> pa.Table:
         """One row per non-empty region, with its encoding and counts."""
-        return collect_metadata(guess_encodings(self._routed, "region_id", self._order), "regions")
-
-    def _save_regions(self) -> None:
-        if not storage.list_names(self.out.spark, self.out / REGION_TABLE):
-            save_regions(self.out, self.regions.table)
-
-    def _save_header(self) -> None:
-        self.out.note(HEADER, Header.of(self.contigs, self.read_group_lines()).text)
+        return collect_metadata(guess_encodings(self._routed, "region_id", [*REGION_ORDER, *self.key]), "regions")
 
     def _waves(self, plan: pa.Table, count: int) -> list[pa.Table]:
         """The rows of ``plan`` that still have something to publish, in up to ``count`` parts."""
 
         def missing_in(folder: str) -> pc.Expression:
-            return ~pc.field("region_id").isin(pa.array(_region_ids(self.out, folder), pa.int32()))
+            names = storage.list_names(self.out.spark, self.out / folder)
+            return ~pc.field("region_id").isin(pa.array([int(name.partition("=")[2]) for name in names], pa.int32()))
 
         lacks_records = (pc.field("records") > pc.field("failures")) & missing_in(REGIONS)
         lacks_failures = (pc.field("failures") > 0) & missing_in(FAILED_REPAIRS)
@@ -177,7 +164,7 @@ class RegionRun:
         )
         return derive(ordered, flag=f"IF(failed, flag, {with_bit(DUPLICATE, IS_DUPLICATE)})")
 
-    def _publish(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
+    def _publish_wave(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
         rows = derive(self._preprocessed(wave), published_in_run=str(run_no)).select("failed", *files.schema.names)
         with storage.attempt(self.out.spark, self.out / REGIONS) as folder:
             rows.write.options(**storage.MANY_FILES_OPTIONS).partitionBy("failed", "region_id").parquet(folder)

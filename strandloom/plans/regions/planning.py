@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom import storage
 from strandloom.functions import named
 from strandloom.functions.text import LINE_BYTES
 from strandloom.operators import load
@@ -27,6 +28,11 @@ def save_regions(out: Output, table: DataFrame) -> tuple[DataFrame, int]:
     return saved, counters["regions"]
 
 
+def has_regions(out: Output) -> bool:
+    """Whether a region table has been saved in the folder."""
+    return bool(storage.list_names(out.spark, out / REGION_TABLE))
+
+
 def load_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The region table that was last saved in a job's output folder."""
     return load_latest(spark, f"{folder}/{REGION_TABLE}")

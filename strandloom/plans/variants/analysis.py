@@ -9,7 +9,7 @@ from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.coverage import count_alleles
 from strandloom.operators.read_groups import ReadGroup
 from strandloom.operators.regions import ListedRegions
-from strandloom.plans.region_files.jobs import open_region_files
+from strandloom.plans.region_files.delivery import open_region_files
 from strandloom.plans.regions.planning import load_regions
 from strandloom.sinks.ordered import write_lines
 from strandloom.sinks.output import Output

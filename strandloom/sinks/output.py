@@ -65,14 +65,10 @@ class Output:
     def insist_on(self, **settings: object) -> None:
         """Note the settings of a job that can be resumed; a later run with other settings is refused."""
         self.note(SETTINGS, json.dumps(settings, indent=2) + "\n")
-        noted = self.settings()
+        noted = json.loads(storage.read_text(self.spark, self / SETTINGS))
         if changed := [name for name, value in settings.items() if noted.get(name) != value]:
             raise ValueError(f"{self.path} was started with another value of {', '.join(changed)}")
 
-    def settings(self) -> dict:
-        """What the first run gave to ``insist_on``."""
-        return json.loads(storage.read_text(self.spark, self / SETTINGS))
-
     def report(self, **counters: object) -> None:
         """Log the job's counters and keep them beside its data."""
         log.info("%s: %s", self.path, counters)

@@ -1,6 +1,6 @@
 """Where a job finds its inputs: in a folder of Parquet tables, in files of the usual formats, or in both."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from strandloom import storage
 from strandloom.bounded import collect_metadata, lookup_table
 from strandloom.functions import named
 from strandloom.functions.text import tab_joined
+from strandloom.options import option
 from strandloom.sources import schemas
 from strandloom.sources.bam import read_bam, read_bam_headers
 from strandloom.sources.bed import targets_from_bed
@@ -19,27 +20,23 @@ from strandloom.sources.lines import lines_of, read_lines
 from strandloom.sources.vcf import known_sites_from_vcf, read_vcf_folder
 
 
-def _path(description: str):
-    return field(default=None, metadata={"help": description})
-
-
 @dataclass(frozen=True)
 class Paths:
     """Locations of inputs. One that isn't given is looked up in ``tables``."""
 
-    tables: str | None = _path("folder of Parquet tables, used for every input that has no path of its own")
-    alignments: str | None = _path("BAM file, folder of BAM files, or Parquet table of alignment records")
-    fastq: str | None = _path("interleaved FASTQ file or folder, plain or gzipped")
-    sam: str | None = _path("SAM text file or folder")
-    vcf: str | None = _path("folder of .vcf files with variant calls")
-    gtf: str | None = _path("GTF file or folder")
-    counts: str | None = _path("gene count file or folder")
-    junctions: str | None = _path("splice junction file or folder")
-    dictionary: str | None = _path("sequence dictionary (.dict) file")
-    region_bed: str | None = _path("BED file that splits the genome into regions")
-    targets: str | None = _path("BED file of capture targets, plain or gzipped")
-    known_sites: str | None = _path("comma-separated VCF files or folders of known variant sites")
-    genome: str | None = _path("FASTA file or folder")
+    tables: str | None = option("folder of Parquet tables, used for every input that has no path of its own")
+    alignments: str | None = option("BAM file, folder of BAM files, or Parquet table of alignment records")
+    fastq: str | None = option("interleaved FASTQ file or folder, plain or gzipped")
+    sam: str | None = option("SAM text file or folder")
+    vcf: str | None = option("folder of .vcf files with variant calls")
+    gtf: str | None = option("GTF file or folder")
+    counts: str | None = option("gene count file or folder")
+    junctions: str | None = option("splice junction file or folder")
+    dictionary: str | None = option("sequence dictionary (.dict) file")
+    region_bed: str | None = option("BED file that splits the genome into regions")
+    targets: str | None = option("BED file of capture targets, plain or gzipped")
+    known_sites: str | None = option("comma-separated VCF files or folders of known variant sites")
+    genome: str | None = option("FASTA file or folder")
 
 
 Source = str | Paths

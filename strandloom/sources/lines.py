@@ -26,7 +26,8 @@ def lines_of(
     """
     if not files:
         return spark.createDataFrame([], schemas.LINES)
-    text = spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
+    with storage.listing_per_core(spark):
+        text = spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
     scanned = storage.stage(
         text.selectExpr(
             "_metadata.file_name AS encoded_name",

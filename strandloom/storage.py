@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,12 +176,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def listing_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Have readers list their paths with one task per core, instead of one per file or subfolder."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
-    """Open Parquet folders of a known schema, listing them with one task per core instead of per subfolder."""
+    """Open any number of Parquet folders of a known schema."""
     if not paths:
-        return spark.createDataFrame([], schema)
-    cores = spark.sparkContext.defaultParallelism
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return spark.createDataFrame([], schema).limit(0)
+    with listing_per_core(spark):
         return spark.read.schema(schema).parquet(*paths)
 
 

@@ -24,6 +24,15 @@ def test_a_job_runs_with_options_and_refuses_to_run_twice(spark, awkward, tmp_pa
     assert "exists already" in capsys.readouterr().err
 
 
+def test_the_whole_job_stops_and_resumes(spark, awkward, tmp_path):
+    arguments = ["aligned_to_region_files", "--tables", awkward, "--output", str(tmp_path / "out")]
+    arguments += ["--mode", "drop_split", "--split-by-bed"]
+    assert cli.main([*arguments, "--waves", "2", "--stop-after-waves", "1"]) == 0
+    assert not (tmp_path / "out/report.json").exists()
+    assert cli.main([*arguments, "--resume", "--result", str(tmp_path / "result")]) == 0
+    assert_same(spark.read.parquet(str(tmp_path / "result")), expected(awkward, "bed_split_to_region_files"))
+
+
 def test_an_external_aligner_needs_its_index(tmp_path, capsys):
-    assert cli.main(["fastq_to_region_files", "--output", str(tmp_path / "out"), "--aligner", "0"]) == 1
+    assert cli.main(["fastq_to_region_files", "--output", str(tmp_path / "out"), "--aligner-number", "1"]) == 1
     assert "--aligner-index" in capsys.readouterr().err

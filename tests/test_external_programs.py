@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from strandloom.operators.aligners import ExternalAligner
 from strandloom.operators.pipe import pipe_files, pipe_text
 from strandloom.plans.align.jobs import align_reads_external, pipe_reads_through_command
-from strandloom.plans.region_files.jobs import fastq_to_region_files
+from strandloom.plans.region_files.jobs import align_only_output, fastq_to_region_files
 from strandloom.session import setting
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import report
@@ -73,6 +73,11 @@ def test_the_whole_job_runs_on_an_external_aligner(spark, awkward, bin_dir, tmp_
     assert written.count() == counters["kept"] - counters["failed_repairs"]
 
 
+def test_align_only_mode_runs_an_external_aligner(spark, awkward, bin_dir):
+    written = align_only_output(spark, awkward, aligner=ExternalAligner(2, "idx", bin_dir))
+    assert rows_of(written.groupBy("contig_idx").count()) == [(2, 2 * expected(awkward, "split_mates").num_rows)]
+
+
 def test_extra_arguments_are_appended(spark, awkward):
     piped = pipe_reads_through_command(spark, awkward, command="paste - - -", extra_args=" -  -\t- - - ")
     assert_same(piped, expected(awkward, "pipe_reads_through_command"))

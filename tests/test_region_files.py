@@ -8,13 +8,9 @@ from pyspark import TaskContext
 
 from strandloom import storage
 from strandloom.operators.aligners import BuiltInAligner
-from strandloom.plans.region_files.jobs import (
-    aligned_to_region_files,
-    fastq_to_region_files,
-    merge_region_files,
-    region_bam_files,
-    sam_to_region_files,
-)
+from strandloom.plans.region_files.delivery import merge_region_files, region_bam_files
+from strandloom.plans.region_files.jobs import aligned_to_region_files, fastq_to_region_files, sam_to_region_files
+from strandloom.plans.region_files.options import Progress, Routing
 from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import region_folders, report, snapshot, table_rows, visible_files
@@ -22,6 +18,8 @@ from tests.tables import SCHEMAS, dictionary, record, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
+RESUME = Progress(resume=True)
+
 
 def keys(folder):
     return [
@@ -58,7 +56,7 @@ def test_a_crowded_position_is_shared_among_tasks(spark, tmp_path):
 
 def test_resume_after_a_crash_in_the_middle_of_publishing(spark, awkward, tmp_path, monkeypatch):
     out = tmp_path / "out"
-    aligned_to_region_files(spark, awkward, str(out), waves=3, stop_after_waves=1)
+    aligned_to_region_files(spark, awkward, str(out), progress=Progress(waves=3, stop_after_waves=1))
     after_stop = set(region_folders(out / "regions"))
     assert after_stop and not (out / "report.json").exists()
     with pytest.raises(FileNotFoundError):
@@ -74,23 +72,23 @@ def test_resume_after_a_crash_in_the_middle_of_publishing(spark, awkward, tmp_pa
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(storage, "move_entries", crash_after_one_region)
-        aligned_to_region_files(spark, awkward, str(out), resume=True)
+        aligned_to_region_files(spark, awkward, str(out), progress=RESUME)
     published = snapshot(out / "regions")
     assert len(region_folders(out / "regions")) == len(after_stop) + 1 and list(out.glob("_attempt-*"))
 
     with pytest.raises(FileExistsError):
         aligned_to_region_files(spark, awkward, str(out))
-    with pytest.raises(ValueError, match="mode"):
-        aligned_to_region_files(spark, awkward, str(out), resume=True, mode="single_end")
+    with pytest.raises(ValueError, match="routing"):
+        aligned_to_region_files(spark, awkward, str(out), progress=RESUME, routing=Routing("single_end"))
 
     assert_same(
-        aligned_to_region_files(spark, awkward, str(out), resume=True), expected(awkward, "aligned_to_region_files")
+        aligned_to_region_files(spark, awkward, str(out), progress=RESUME), expected(awkward, "aligned_to_region_files")
     )
     assert_complete(out, awkward)
     assert published.items() <= snapshot(out / "regions").items()
 
     finished = snapshot(out)
-    aligned_to_region_files(spark, awkward, str(out), resume=True)
+    aligned_to_region_files(spark, awkward, str(out), progress=RESUME)
     assert snapshot(out) == finished
 
 
@@ -119,6 +117,17 @@ def test_tasks_that_fail_halfway_leave_no_trace(spark, awkward, tmp_path):
     assert header.endswith("LN:30\n@RG\tID:GROUP1\tLB:LIB1\tPL:ILLUMINA\tPU:UNIT1\tSM:SAMPLE1\n")
 
 
+def test_a_resumed_fastq_job_does_not_align_again(spark, awkward, tmp_path):
+    class Unavailable:
+        def align(self, reads, paired):
+            raise AssertionError("aligned twice")
+
+    fastq_to_region_files(spark, awkward, str(tmp_path / "out"), progress=Progress(waves=2, stop_after_waves=1))
+    result = fastq_to_region_files(spark, awkward, str(tmp_path / "out"), progress=RESUME, aligner=Unavailable())
+    assert_same(result, expected(awkward, "fastq_to_region_files"))
+    assert report(tmp_path / "out")["reads_in"] == expected(awkward, "read_fastq").num_rows
+
+
 def test_later_jobs_take_up_a_finished_output(spark, awkward, tmp_path):
     written = sam_to_region_files(spark, awkward, str(tmp_path / "out"))
     merged = merge_region_files(spark, Paths(), region_files=str(tmp_path / "out"))
