@@ -8,10 +8,10 @@ from strandloom.operators.blocks import IS_USABLE, SEQ_FITS_CIGAR, aligned_block
 from strandloom.operators.intervals import (
     OVERLAP_BASES,
     TILE_BITS,
+    cut_at_borders,
     join_across_tiles,
     merge_intervals,
     overlap_join,
-    stretches,
 )
 from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
 
@@ -25,11 +25,9 @@ def _runs_in_tiles(records: DataFrame, tile_bits: int) -> DataFrame:
     A block adds 1 where it starts and takes it away after its end. These steps are summed per position before the
     shuffle, so the running sum over a tile has at most one row per position, whatever the depth.
     """
-    blocks = derive(aligned_blocks(records.where(IS_USABLE), []), tile=stretches(tile_bits))
-    rises = f"greatest(start_pos, shiftleft(tile, {tile_bits}))"
-    falls = f"least(end_pos + 1, shiftleft(tile + 1, {tile_bits}))"
     steps = (
-        blocks.selectExpr("contig", "tile", f"stack(2, {rises}, 1L, {falls}, -1L) AS (pos, step)")
+        cut_at_borders(aligned_blocks(records.where(IS_USABLE), []), tile_bits)
+        .selectExpr("contig", "tile", "stack(2, start_pos, 1L, end_pos + 1, -1L) AS (pos, step)")
         .groupBy("contig", "tile", "pos")
         .agg(*named(step="sum(step)"))
         .where("step != 0")
@@ -53,32 +51,29 @@ def equal_depth_runs(records: DataFrame, tile_bits: int = TILE_BITS) -> DataFram
 
 
 def depth_of_targets(records: DataFrame, targets: DataFrame) -> DataFrame:
-    """Depth statistics over all positions of each target. Copies of one interval are measured once."""
-    interval = ["contig", "start_pos", "end_pos"]
-    targets = salted(targets, "target_id")
-    distinct = targets.groupBy(*interval).agg(*named(salts=SEEN_SALTS))
+    """Depth statistics over all positions of each target.
+
+    Targets are cut at bin borders and each distinct piece is measured once. A bin has only so many different
+    pieces, so a pile of overlapping targets never multiplies with the runs beneath it.
+    """
+    piece = ["contig", "start_pos", "end_pos"]
+    pieces = salted(cut_at_borders(targets, SITE_BIN_BITS).drop("tile"), "target_id")
     runs = _runs_in_tiles(records, TILE_BITS).drop("tile")
+    extremes = {"low": "min(depth)", "high": "max(depth)"}
     measured = (
-        overlap_join(distinct, runs, bin_bits=SITE_BIN_BITS)
-        .groupBy(*interval, "salts")
-        .agg(
-            *named(
-                covered=f"sum({OVERLAP_BASES})",
-                area=f"sum({OVERLAP_BASES} * depth)",
-                low="min(depth)",
-                high="max(depth)",
-            )
-        )
+        overlap_join(pieces.groupBy(*piece).agg(*named(salts=SEEN_SALTS)), runs, bin_bits=SITE_BIN_BITS)
+        .groupBy(*piece, "salts")
+        .agg(*named(covered=f"sum({OVERLAP_BASES})", area=f"sum({OVERLAP_BASES} * depth)", **extremes))
     )
-    sized = derive(join_salted(targets, measured, interval, "left"), target_bases="end_pos - start_pos + 1")
-    return sized.selectExpr(
-        "target_id",
-        "target_bases",
-        "coalesce(covered, 0L) AS covered_bases",
-        "coalesce(area, 0L) / target_bases AS mean_depth",
-        "IF(covered = target_bases, low, 0L) AS min_depth",
-        "coalesce(high, 0L) AS max_depth",
+    bases = "end_pos - start_pos + 1"
+    statistics = named(
+        target_bases=f"sum({bases})",
+        covered_bases="coalesce(sum(covered), 0L)",
+        mean_depth=f"coalesce(sum(area), 0L) / sum({bases})",
+        min_depth=f"min(IF(covered = {bases}, low, 0L))",
+        max_depth="coalesce(max(high), 0L)",
     )
+    return join_salted(pieces, measured, piece, "left").groupBy("target_id").agg(*statistics)
 
 
 def on_target_by_library(records: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.operators.blocks import IS_CONFIDENT, aligned_blocks
 from strandloom.operators.intervals import merge_intervals, overlap_join
+from strandloom.operators.salting import with_group_totals
 from strandloom.storage import stage
 
 STATUSES = ("assigned", "ambiguous", "no_feature")
 SHARING_ITERATIONS = 20
 MAX_LINKS_IN_MEMORY = 2_000_000
-_ITERATIONS_PER_STAGING = 5
 
 
 def _gene_exons(exons: DataFrame) -> DataFrame:
@@ -76,6 +77,17 @@ def largest_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def _class_links(touches: DataFrame) -> DataFrame:
+    """One row per class of fragments with the same genes and per gene in it, with the class's ``fragments``.
+
+    A class is named by a 128-bit signature of its genes, so no fragment's genes are ever gathered in one row.
+    """
+    signature = "concat(bit_xor(xxhash64(gene_id, 1)), ' ', bit_xor(xxhash64(2, gene_id)))"
+    distinct = stage(touches.distinct(), "touches")
+    signed = with_group_totals(distinct, ["read_name"], "gene_id", class_id=signature, is_shared="count(*) > 1")
+    return signed.groupBy("class_id", "is_shared", "gene_id").agg(*named(fragments="count(*)"))
+
+
 def share_fragments(
     touches: DataFrame, iterations: int = SHARING_ITERATIONS, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
 ) -> DataFrame:
@@ -83,30 +95,23 @@ def share_fragments(
 
     Fragments that touch the same genes behave alike, so the iteration runs on such classes, and only on those
     with several genes. Their number follows the annotation, not the reads. If it is checked to be small, one
-    task iterates in memory; otherwise each iteration is a join.
+    task iterates in memory; otherwise each iteration is a pair of joins.
     """
-    fragments = touches.groupBy("read_name").agg(*named(genes="sort_array(collect_set(gene_id))"))
-    classes = stage(fragments.groupBy("genes").agg(*named(fragments="count(*)")), "gene-classes")
-    genes = (
-        derive(classes, gene_id="explode(genes)")
-        .groupBy("gene_id")
-        .agg(
-            *named(
-                unique_fragments="sum(IF(size(genes) = 1, fragments, 0L))",
-                shared_fragments="sum(IF(size(genes) > 1, fragments, 0L))",
-            )
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    links, seen = counted(_class_links(touches), shared="count_if(is_shared)")
+    links = stage(links, "gene-classes")
+    genes = links.groupBy("gene_id").agg(
+        *named(
+            unique_fragments="sum(IF(is_shared, 0L, fragments))", shared_fragments="sum(IF(is_shared, fragments, 0L))"
         )
     )
-    shared = classes.where("size(genes) > 1")
-    links = shared.selectExpr("sha2(to_json(genes), 256) AS class_id", "fragments", "explode(genes) AS gene_id").join(
-        genes.drop("shared_fragments"), "gene_id"
-    )
-    if shared.selectExpr("coalesce(sum(size(genes)), 0)").first()[0] <= max_links_in_memory:
-        received = links.repartition(1).mapInArrow(
-            partial(_share_in_memory, iterations), "gene_id string, received double"
-        )
+    shared = links.where("is_shared").join(genes.drop("shared_fragments"), "gene_id")
+    if seen.get["shared"] <= max_links_in_memory:
+        iterate = partial(_share_in_memory, iterations)
+        received = shared.repartition(1).mapInArrow(iterate, "gene_id string, received double")
     else:
-        received = _share_by_joins(stage(links, "gene-links"), iterations)
+        received = _share_by_joins(stage(shared, "shared-classes"), iterations)
     estimates = genes.join(received, "gene_id", "left")
     return derive(estimates, estimated_fragments="unique_fragments + coalesce(received, 0D)").drop("received")
 
@@ -128,16 +133,8 @@ def _share_in_memory(iterations: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _share_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     weighted = derive(links, weight="1D")
-    for iteration in range(1, iterations + 1):
-        classes = weighted.groupBy("class_id", "fragments").agg(
-            *named(total="sum(weight)", members="collect_list(struct(gene_id, weight))")
-        )
-        received = (
-            classes.selectExpr("fragments / total AS per_weight", "inline(members)")
-            .groupBy("gene_id")
-            .agg(*named(received="sum(per_weight * weight)"))
-        )
-        if iteration % _ITERATIONS_PER_STAGING == 0:
-            received = stage(received, "gene-weights")
+    for _ in range(iterations):
+        shares = with_group_totals(weighted, ["class_id"], "gene_id", total="sum(weight)")
+        received = stage(shares.groupBy("gene_id").agg(*named(received="sum(fragments * weight / total)")), "weights")
         weighted = derive(links.join(received, "gene_id"), weight="unique_fragments + received")
     return received

@@ -20,6 +20,15 @@ def stretches(bits: int, start: str = "start_pos", end: str = "end_pos") -> str:
     return f"explode_outer(sequence(shiftright({start}, {bits}), shiftright({end}, {bits})))"
 
 
+def cut_at_borders(intervals: DataFrame, bits: int) -> DataFrame:
+    """Intervals split into pieces that each lie in one ``tile`` of ``2 ** bits`` positions."""
+    return derive(
+        derive(intervals, tile=stretches(bits)),
+        start_pos=f"greatest(start_pos, shiftleft(tile, {bits}))",
+        end_pos=f"least(end_pos, shiftleft(tile + 1, {bits}) - 1)",
+    )
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,

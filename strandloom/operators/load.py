@@ -11,7 +11,10 @@ from strandloom.functions.flags import IS_PRIMARY, IS_REVERSE, MATE_UNMAPPED, PA
 from strandloom.operators.contigs import with_contig_idx
 
 # A quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 40_000
+CUT_ACCURACY = 20_000
+INSERT_SIZE_ACCURACY = 4_000
+# One task merges the sketches of all others, so no more than this many are built, however large the input.
+MAX_SKETCHES = 4_000
 # 2 ** 13 registers give distinct counts with a standard error near 1%.
 DISTINCT_SKETCH_BITS = 13
 
@@ -22,7 +25,8 @@ def balanced_cuts(records: DataFrame, contigs: DataFrame, regions: int) -> DataF
         "shiftleft(bigint(contig_idx), 32) + pos AS coordinate"
     )
     shares = ", ".join(f"{cut / regions}D" for cut in range(regions))
-    cuts = coordinates.selectExpr(f"percentile_approx(coordinate, array({shares}), {QUANTILE_ACCURACY}) AS cuts")
+    quantiles = f"percentile_approx(coordinate, array({shares}), {CUT_ACCURACY})"
+    cuts = coordinates.coalesce(MAX_SKETCHES).agg(*named(cuts=quantiles))
     return (
         cuts.selectExpr("posexplode(cuts) AS (cut_no, coordinate)")
         .where("cut_no > 0")
@@ -38,8 +42,9 @@ def insert_size_quantiles(records: DataFrame, percents: Sequence[int]) -> DataFr
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     return (
         records.where(proper)
+        .coalesce(MAX_SKETCHES)
         .groupBy("lib")
-        .agg(*named(records="count(*)", sizes=f"percentile_approx(tlen, array({shares}), {QUANTILE_ACCURACY})"))
+        .agg(*named(records="count(*)", sizes=f"percentile_approx(tlen, array({shares}), {INSERT_SIZE_ACCURACY})"))
         .selectExpr("lib", "records", "posexplode(sizes) AS (place, insert_size)")
         .selectExpr("lib", f"array({', '.join(map(str, percents))})[place] AS pct", "records", "insert_size")
     )
@@ -52,7 +57,9 @@ def crowded_positions(records: DataFrame, share: float) -> DataFrame:
     those. The billions of other positions are never shuffled.
     """
     starts = records.where(IS_PLACED).select("contig", "pos")
-    sketch = starts.selectExpr("concat(pos, ' ', contig) AS start").freqItems(["start"], share / 2)
+    sketch = starts.selectExpr("concat(pos, ' ', contig) AS start").coalesce(MAX_SKETCHES).freqItems(
+        ["start"], share / 2
+    )
     suspects = sketch.selectExpr("explode(start_freqItems) AS start").selectExpr(
         "split(start, ' ', 2)[1] AS contig", "bigint(substring_index(start, ' ', 1)) AS pos", "true AS is_suspect"
     )

@@ -76,10 +76,10 @@ def write_bam(
         storage.make_folder(spark, folder)
         write_files = partial(_write_files, storage.qualified(spark, folder), start, level)
         written = records.selectExpr(f"{stem} AS stem", *_RECORD).mapInArrow(write_files, schema)
-        written.write.parquet(f"{folder}/files")
+        written.write.parquet(f"{folder}/manifest")
 
     storage.publish_once(spark, path, write)
-    return spark.read.schema(schema).parquet(f"{path}/files")
+    return spark.read.schema(schema).parquet(f"{path}/manifest")
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
