@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame
 from strandloom import plans, streaming
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
+
+
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under ``plans`` and ``streaming`` whose first parameters are ``spark`` and ``source``."""
+    """Every public function under ``plans`` and ``streaming`` that makes a DataFrame of ``spark`` and ``source``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    found[name] = function
+            found.update(inspect.getmembers(import_module(module.name), _is_job))
     return dict(sorted(found.items()))
 
 

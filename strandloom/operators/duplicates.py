@@ -31,9 +31,8 @@ def duplicate_sets(records: DataFrame, key: Sequence[str] = ("rec_id",), within:
     """
     candidates = derive(records.where(IS_CANDIDATE), five_prime=FIVE_PRIME, is_reverse=IS_REVERSE)
     best = f"min(struct(-score AS rank, read_name, {', '.join(key)}))"
-    return candidates.withColumn("score", read_score()).groupBy(*within, *SET_KEY).agg(
-        *named(set_size="count(*)", best=best)
-    )
+    scored = candidates.withColumn("score", read_score())
+    return scored.groupBy(*within, *SET_KEY).agg(*named(set_size="count(*)", best=best))
 
 
 def merge_sets(sets: DataFrame) -> DataFrame:

@@ -57,9 +57,8 @@ def crowded_positions(records: DataFrame, share: float) -> DataFrame:
     those. The billions of other positions are never shuffled.
     """
     starts = records.where(IS_PLACED).select("contig", "pos")
-    sketch = starts.selectExpr("concat(pos, ' ', contig) AS start").coalesce(MAX_SKETCHES).freqItems(
-        ["start"], share / 2
-    )
+    items = starts.selectExpr("concat(pos, ' ', contig) AS start")
+    sketch = items.coalesce(MAX_SKETCHES).freqItems(["start"], share / 2)
     suspects = sketch.selectExpr("explode(start_freqItems) AS start").selectExpr(
         "split(start, ' ', 2)[1] AS contig", "bigint(substring_index(start, ' ', 1)) AS pos", "true AS is_suspect"
     )

@@ -123,7 +123,7 @@ def place_reads(
     strands, tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
 
     def sized(rows: DataFrame) -> DataFrame:
-        """Spark would size the genome's seeds by their tiles, so the join is chosen by the count of the reads'."""
+        """Choose the join from the number of read seeds; Spark would take the genome's for as few as its tiles."""
         return F.broadcast(rows) if seen.get["seeds"] <= max_broadcast_seeds else rows.hint("merge")
 
     seeds = _read_seeds(strands)

@@ -5,13 +5,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strandloom.bounded import broadcast_if_small
+from strandloom.bounded import broadcast_if_small, collect_metadata
 from strandloom.functions import derive, named
 from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, places, tally, text_lengths
 from strandloom.functions.flags import IS_REVERSE
-from strandloom.functions.quality import SANGER_OFFSET
+from strandloom.functions.quality import SANGER_OFFSET, is_printable
 from strandloom.operators.blocks import IS_USABLE, QUAL_FITS_SEQ, SEQ_FITS_CIGAR, aligned_blocks
 from strandloom.operators.genome import genome_tiles, with_genome_pieces
 
@@ -22,13 +24,19 @@ EMPIRICAL_SCORE = "-10 * log10((mismatches + 1) / (observations + 2))"
 _WORST, _BEST = 0.75, 1e-9
 _REPORTED = f"least(pow(10, -score / 10), {_WORST})"
 # Bands of ten cycles; long reads get one band per doubling.
-_CYCLE_BAND = "IF(cycle <= 256, (cycle - 1) div 10, 26 + floor(log2(cycle)))"
+_CYCLE_BAND = "IF(cycle < 256, (cycle - 1) div 10, 17 + length(bin(cycle)))"
+_BAND_STARTS = (*range(1, 256, 10), *(1 << bits for bits in range(8, 31)))
+_PRINTABLE_SCORES = 94
+# Every task gets 5 kB of new scores per read group.
+_MAX_GROUPS = 50_000
 # The model's corrections in the order of fitting: what each depends on, and the weight that holds it near 1.
 _CORRECTIONS = (
     ("read_group", 0.01),
     ("read_group, score", 5.0),
     (_CYCLE_BAND, 20.0),
     (f"read_group, {_CYCLE_BAND}", 20.0),
+    # Holding the finer corrections near 1 shifts a read group's total, which this last one restores.
+    ("read_group", 1.0),
 )
 
 
@@ -107,3 +115,34 @@ def predict_errors(cells: DataFrame, model: DataFrame) -> DataFrame:
 
     predicted = reduce(corrected, range(len(_CORRECTIONS)), derive(cells, error_probability=_REPORTED))
     return derive(predicted, error_probability=f"least(greatest(error_probability, {_BEST}), {_WORST})")
+
+
+def _new_codes(records: DataFrame, model: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The read groups of ``records``, and the new quality character by read group, score and band of cycles."""
+    grid = derive(records.select("read_group").distinct(), score=f"explode(sequence(0, {_PRINTABLE_SCORES - 1}))")
+    predicted = predict_errors(derive(grid, cycle=f"explode(array{_BAND_STARTS})"), model)
+    letter = f"char({SANGER_OFFSET} + int(rint(-10 * log10(error_probability)))) AS letter"
+    letters = f"array_join(sort_array(collect_list(struct(score, cycle, {letter}))).letter, '')"
+    table = collect_metadata(predicted.groupBy("read_group").agg(*named(letters=letters)), "read groups", _MAX_GROUPS)
+    codes = code_points(table["letters"].combine_chunks())
+    return table["read_group"].combine_chunks(), codes.reshape(-1, _PRINTABLE_SCORES, len(_BAND_STARTS))
+
+
+def recalibrate(records: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace every score of a printable ``qual`` by the model's, and mark these records as ``recalibrated``."""
+    groups, new_codes = _new_codes(records, model)
+
+    @F.arrow_udf("string")
+    def rewritten(quals: pa.Array, read_groups: pa.Array, is_reverse: pa.Array) -> pa.Array:
+        lengths = text_lengths(quals)
+        place, backwards = places(lengths), np.repeat(is_reverse.to_numpy(zero_copy_only=False), lengths)
+        cycle = np.where(backwards, np.repeat(lengths, lengths) - place, place + 1)
+        band = np.searchsorted(_BAND_STARTS, np.arange(lengths.max(initial=0) + 1), side="right") - 1
+        group = np.repeat(pc.index_in(read_groups, groups).to_numpy(), lengths)
+        codes = new_codes[group, code_points(quals) - SANGER_OFFSET, band[cycle]]
+        bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(bounds), pa.py_buffer(codes))
+
+    marked = derive(records, recalibrated=f"coalesce({is_printable()}, false)")
+    new_qual = rewritten(F.expr("IF(recalibrated, qual, '')"), "read_group", F.expr(IS_REVERSE))
+    return marked.withColumn("qual", F.when(F.col("recalibrated"), new_qual).otherwise(F.col("qual")))

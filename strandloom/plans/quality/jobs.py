@@ -66,3 +66,20 @@ def base_error_model(spark: SparkSession, source: Source, output: str | None = N
     counts = out.table(counts, "counts")
     model = out.table(recalibration.fit_error_model(counts.where("NOT held_out")), "model")
     return recalibration.predict_errors(counts.where("held_out").drop("held_out"), model)
+
+
+def recalibrate_qualities(
+    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Rewrite base qualities so that they state the error rate that such bases really have, and write ``records``.
+
+    ``model`` is the folder of a saved error model; without it, one is first learned from all records.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    if model:
+        factors = spark.read.parquet(model)
+    else:
+        counts = recalibration.count_errors(inputs.alignments, inputs.genome, inputs.known_sites)
+        factors = out.table(recalibration.fit_error_model(counts), "model")
+    written = out.table(recalibration.recalibrate(inputs.alignments, factors), "records")
+    return written.select("rec_id", "read_group", "recalibrated", "qual")

@@ -1,6 +1,6 @@
 """The options that all entry points of the whole job share."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from strandloom.operators.filters import PairMode
 from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions
@@ -39,7 +39,7 @@ class Progress:
     stop_after_waves: int | None = option("stop after this many steps, leaving the rest to a resumed run")
 
     def open(self, inputs: Inputs, output: str | None, **settings: object) -> Output:
-        """The run's folder. Its inputs and ``settings``, which are dataclasses, must be those of the first run."""
+        """The run's folder. Its inputs and ``settings`` must be those of the first run."""
         out = (Output.open if self.resume else Output.create)(inputs.spark, output)
-        out.insist_on(inputs=asdict(inputs.paths), **{name: asdict(value) for name, value in settings.items()})
+        out.insist_on(inputs=inputs.paths, **settings)
         return out

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,10 @@ class Output:
 
     def insist_on(self, **settings: object) -> None:
         """Note the settings of a job that can be resumed; a later run with other settings is refused."""
-        self.note(SETTINGS, json.dumps(settings, indent=2) + "\n")
+        text = json.dumps(settings, indent=2, default=asdict) + "\n"
+        self.note(SETTINGS, text)
         noted = json.loads(storage.read_text(self.spark, self / SETTINGS))
-        if changed := [name for name, value in settings.items() if noted.get(name) != value]:
+        if changed := [name for name, value in json.loads(text).items() if noted.get(name) != value]:
             raise ValueError(f"{self.path} was started with another value of {', '.join(changed)}")
 
     def report(self, **counters: object) -> None:

@@ -6,30 +6,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from strandloom.functions import named
 from strandloom.operators import duplicates, mates, ranges
 from strandloom.operators.filters import VERDICTS, PairMode
-from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions
 from strandloom.operators.routing import route
+from strandloom.plans.region_files.options import Routing
+from strandloom.plans.regions.planning import has_regions, save_regions
 from strandloom.plans.regions.routing import ROUTE_COLUMNS
 from strandloom.session import shuffle_tasks
-from strandloom.sinks.output import Output
 from strandloom.sinks.versions import save_version
-from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.inputs import Source
 from strandloom.storage import MANY_FILES_OPTIONS
-from strandloom.streaming.arrivals import arriving_alignments
+from strandloom.streaming.arrivals import arriving_alignments, open_stream
 
 _HOUR_MICROS = 3_600_000_000
 
 
 def stream_region_routing(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = Routing()
 ) -> DataFrame:
     """Append arriving records to the folder of every region that they hit, exactly once across restarts."""
-    inputs, out = Inputs(spark, source), Output.open(spark, output)
-    out.insist_on(coverage=coverage)
-    regions = EvenRegions(inputs.contigs, coverage)
+    inputs, out = open_stream(spark, source, output, routing=routing)
+    regions = routing.regions(inputs, out)
+    if not has_regions(out):
+        save_regions(out, regions.table)
 
     def to_region_folders(records: DataFrame) -> DataStreamWriter:
         # Ranges keep a small region in one file per batch and share a large one among tasks.
-        routed = route(records, regions).repartitionByRange(shuffle_tasks(spark), "region_id", "rec_id")
+        routed = route(records, regions, routing.mode).repartitionByRange(shuffle_tasks(spark), "region_id", "rec_id")
         writer = routed.writeStream.format("parquet").partitionBy("region_id")
         return writer.options(path=out / "regions", **MANY_FILES_OPTIONS)
 
@@ -42,19 +43,18 @@ def stream_hourly_counters(
     spark: SparkSession, source: Source, output: str | None = None, *, mode: PairMode = PairMode.DROP_SPLIT
 ) -> DataFrame:
     """Keep the filter counters per read group and per UTC hour in which the records were written."""
-    out, mode = Output.open(spark, output), PairMode(mode)
-    out.insist_on(mode=mode)
+    arrivals = arriving_alignments(*open_stream(spark, source, output, mode=mode))
     hour_start = f"timestamp_micros(unix_micros(written_at) - pmod(unix_micros(written_at), {_HOUR_MICROS}))"
 
     def count(records: DataFrame) -> DataFrame:
         hours = records.groupBy(*named(hour_start=hour_start), "read_group")
-        return hours.agg(*named(records="count(*)", **mode.counters()))
+        return hours.agg(*named(records="count(*)", **PairMode(mode).counters()))
 
     def add_up(counters: DataFrame) -> DataFrame:
         totals = {name: f"sum({name})" for name in ("records", *VERDICTS)}
         return counters.groupBy("hour_start", "read_group").agg(*named(**totals))
 
-    return arriving_alignments(Inputs(spark, source), out).upsert_all("counters", count, add_up)
+    return arrivals.upsert_all("counters", count, add_up)
 
 
 def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -62,8 +62,8 @@ def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None =
 
     The names that still lack a mate when the stream has caught up are saved as ``waiting``.
     """
-    out = Output.open(spark, output)
-    arrivals = arriving_alignments(Inputs(spark, source), out)
+    inputs, out = open_stream(spark, source, output)
+    arrivals = arriving_alignments(inputs, out)
     fragments = mates.describe_pairs(arrivals.upsert_all("pairs", mates.gather_extents, mates.merge_gathered))
     fragments = fragments.select("read_name", "first_rec_id", "second_rec_id", "status", "insert_size")
     waiting = fragments.where("status = 'orphan'").drop("status", "insert_size")
@@ -73,12 +73,12 @@ def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None =
 
 def stream_duplicate_sets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep every duplicate set's size and best read up to date as further lanes of a library arrive."""
-    arrivals = arriving_alignments(Inputs(spark, source), Output.open(spark, output))
+    arrivals = arriving_alignments(*open_stream(spark, source, output))
     sets = arrivals.upsert_all("sets", duplicates.duplicate_sets, duplicates.merge_sets)
     return sets.selectExpr(*duplicates.SET_KEY, "set_size", "best.rec_id AS best_rec_id", "-best.rank AS best_score")
 
 
 def stream_covered_ranges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the genome's covered ranges up to date; a late record can join several stored ranges into one."""
-    arrivals = arriving_alignments(Inputs(spark, source), Output.open(spark, output))
+    arrivals = arriving_alignments(*open_stream(spark, source, output))
     return arrivals.upsert_all("ranges", ranges.covered, ranges.merge_covered)

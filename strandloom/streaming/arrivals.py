@@ -3,15 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive
 from strandloom.sinks.output import Output
 from strandloom.sources import schemas
-from strandloom.sources.inputs import Inputs
+from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.lines import lines_of
 from strandloom.streaming.table import UpsertTable
 
@@ -63,8 +63,9 @@ class Arrivals:
         self.for_each_batch(lambda batch, number: table.upsert(summarise(batch), number))
         return table.read()
 
-    def _reader(self):
-        return self.out.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    def _reader(self) -> DataStreamReader:
+        # By default Spark passes over a file that is a week older than the newest one it has seen.
+        return self.out.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
 
     def _stream(self) -> DataFrame:
         return self._reader().schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
@@ -99,10 +100,20 @@ class Replay(Arrivals):
         numbered = derive(self.rows, delivery=f"pmod(xxhash64({self.unit}), {REPLAY_DELIVERIES})")
         storage.publish_once(spark, waiting, numbered.write.partitionBy("delivery").parquet)
         storage.make_folder(spark, self.folder)
-        for delivery in storage.list_names(spark, waiting) or [None]:
-            if delivery:
-                storage.move(spark, f"{waiting}/{delivery}", f"{self.folder}/{delivery.replace('=', '-')}")
+        deliveries = storage.list_names(spark, waiting)
+        for delivery in deliveries:
+            storage.move(spark, f"{waiting}/{delivery}", f"{self.folder}/{delivery.replace('=', '-')}")
             super().run(sink)
+        if not deliveries:
+            # An earlier run may have died in its last batch.
+            super().run(sink)
+
+
+def open_stream(spark: SparkSession, source: Source, output: str | None, **settings: object) -> tuple[Inputs, Output]:
+    """A stream's inputs and folder. Inputs and ``settings`` must be those with which it was first started."""
+    inputs, out = Inputs(spark, source), Output.open(spark, output)
+    out.insist_on(inputs=inputs.paths, **settings)
+    return inputs, out
 
 
 def arriving_alignments(inputs: Inputs, out: Output) -> Arrivals:

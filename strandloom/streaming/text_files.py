@@ -7,18 +7,18 @@ from strandloom.functions import named
 from strandloom.operators.genes import largest_counts
 from strandloom.operators.variants import best_calls
 from strandloom.session import run_together
-from strandloom.sinks.output import QUARANTINE, Output
+from strandloom.sinks.output import QUARANTINE
 from strandloom.sources import fastq, vcf
 from strandloom.sources.counts import parse_counts
-from strandloom.sources.inputs import Inputs, Source
-from strandloom.streaming.arrivals import arriving_lines
+from strandloom.sources.inputs import Source
+from strandloom.streaming.arrivals import arriving_lines, open_stream
 
 _ALLELES = ("ref_allele", "alt_allele")
 
 
 def stream_count_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Upsert arriving count files into a table of each gene's largest count."""
-    inputs, out = Inputs(spark, source), Output.open(spark, output)
+    inputs, out = open_stream(spark, source, output)
 
     def merge(counts: DataFrame) -> DataFrame:
         return counts.groupBy("gene_id").agg(*named(max_count="max(max_count)", valid_lines="sum(valid_lines)"))
@@ -32,7 +32,7 @@ def stream_best_variants(spark: SparkSession, source: Source, output: str | None
 
     Malformed lines and calls on unknown contigs go to ``quarantine``.
     """
-    inputs, out = Inputs(spark, source), Output.open(spark, output)
+    inputs, out = open_stream(spark, source, output)
     arrivals = arriving_lines(out, inputs.paths.vcf, lambda: inputs.vcf_lines)
 
     def best_of(lines: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_fastq_intake(spark: SparkSession, source: Source, output: str | None
     Good reads are appended to ``reads`` and bad ones to ``quarantine``. Reads that still lack lines are set aside
     in ``incomplete``, from where the next batch takes them up; until then they are tallied as incomplete.
     """
-    inputs, out = Inputs(spark, source), Output.open(spark, output)
+    inputs, out = open_stream(spark, source, output)
     arrivals = arriving_lines(out, inputs.paths.fastq, lambda: inputs.fastq_lines)
     tallies = arrivals.table("tally", lambda lines: _tally(fastq.assemble_reads(lines)), _add_tallies)
     schema = fastq.assemble_reads(arrivals.no_rows).schema

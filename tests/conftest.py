@@ -15,7 +15,9 @@ from tests.awkward import write_awkward_tables
 def spark() -> SparkSession:
     """A local session in which a failed task is tried a second time, as on a cluster."""
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

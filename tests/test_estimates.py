@@ -6,12 +6,20 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from strandloom.plans.quality.jobs import approx_insert_size_quantiles, base_error_model
+from strandloom.operators.recalibration import predict_errors
+from strandloom.plans.quality.jobs import (
+    approx_insert_size_quantiles,
+    base_error_model,
+    recalibrate_qualities,
+    recalibration_table,
+)
 from strandloom.plans.regions.planning import approx_balanced_regions, approx_pileup_hotspots
 from strandloom.plans.regions.routing import approx_region_complexity
 from strandloom.plans.variants.analysis import call_confidence_model
+from strandloom.sources.inputs import Paths
 from tests.comparing import expected, rows_of
 from tests.tables import dictionary, genome_blocks, lines, mutated, random_bases, record, write_tables
 
@@ -110,6 +118,35 @@ def test_held_out_bases_never_reach_the_error_model(spark, tmp_path):
     assert predictions(tmp_path / "clean", []) == pytest.approx(predictions(tmp_path / "noisy", [12, 15]))
 
 
+def test_recalibrated_scores_are_the_models_base_by_base(spark, awkward, tmp_path):
+    long_read = record(rec_id=0, flag=16, seq="A" * 1100, read_group="unseen")
+    records = [long_read, *pq.read_table(f"{awkward}/alignments.parquet").to_pylist()]
+    base_error_model(spark, awkward, str(tmp_path / "out"))
+    model = str(tmp_path / "out/model")
+
+    def cells(row):
+        cycles = range(len(row["qual"]), 0, -1) if row["flag"] & 16 else range(1, len(row["qual"]) + 1)
+        return [(row["read_group"], ord(letter) - 33, cycle) for letter, cycle in zip(row["qual"], cycles)]
+
+    printable = [row for row in records if row["qual"] is not None and all("!" <= c <= "~" for c in row["qual"])]
+    distinct = {cell for row in printable for cell in cells(row)}
+    grid = spark.createDataFrame(list(distinct), "read_group string, score int, cycle int")
+    predicted = predict_errors(grid, spark.read.parquet(model)).collect()
+    letters = {row[:3]: chr(33 + int(np.rint(-10 * np.log10(row.error_probability)))) for row in predicted}
+    wanted = {row["rec_id"]: (False, row["qual"]) for row in records}
+    wanted |= {row["rec_id"]: (True, "".join(map(letters.get, cells(row)))) for row in printable}
+    result = recalibrate_qualities(spark, write_tables(tmp_path / "in", alignments=records), model=model)
+    assert {row.rec_id: (row.recalibrated, row.qual) for row in result.collect()} == wanted
+
+
+def test_recalibrated_scores_predict_each_read_groups_mismatches(spark, data_dir, tmp_path):
+    tables = str(data_dir / "sf0.01")
+    recalibrate_qualities(spark, tables, str(tmp_path / "out"))
+    cells = recalibration_table(spark, Paths(tables=tables, alignments=str(tmp_path / "out/records"))).toPandas()
+    groups = cells.assign(promised=cells.observations * 10 ** (-cells.score / 10)).groupby("read_group").sum()
+    assert list(groups.promised) == pytest.approx(list(groups.mismatches), rel=0.1)
+
+
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())

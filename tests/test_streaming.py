@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, and survive failures. All file contents are made up."""
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strandloom import catalog
+from strandloom.plans.region_files.options import Routing
 from strandloom.sources.inputs import Paths
 from strandloom.streaming.alignments import stream_covered_ranges, stream_mate_pairs, stream_region_routing
 from strandloom.streaming.table import UpsertTable
@@ -78,8 +80,8 @@ def test_routing_in_any_order_with_a_batch_that_is_run_again(spark, awkward, tmp
         (tmp_path / "out/checkpoint/commits" / name).unlink()
     deliver(tmp_path, "late", records[500:])
     assert_same(stream_region_routing(spark, source, str(tmp_path / "out")), expected(awkward, "assign_regions"))
-    with pytest.raises(ValueError, match="coverage"):
-        stream_region_routing(spark, source, str(tmp_path / "out"), coverage=1)
+    with pytest.raises(ValueError, match="routing"):
+        stream_region_routing(spark, source, str(tmp_path / "out"), routing=Routing(coverage=1))
 
 
 def test_a_late_record_joins_stored_ranges(spark, tmp_path):
@@ -100,10 +102,11 @@ def test_a_late_mate_with_a_lower_id_replaces_the_stored_one(spark, tmp_path):
     assert [row["read_name"] for row in table_rows(tmp_path / "out/waiting/version-000002")] == ["alone"]
 
 
-def test_text_files_are_taken_as_they_arrive(spark, tmp_path):
+def test_text_files_are_taken_as_they_arrive_however_old(spark, tmp_path):
     (tmp_path / "in").mkdir()
     source = Paths(counts=str(tmp_path / "in"))
     (tmp_path / "in/task 1.count").write_text("a\t5\nb\t-2\n")
     assert rows_of(stream_count_upsert(spark, source, str(tmp_path / "out"))) == [("a", 5, 1), ("b", 0, 1)]
     (tmp_path / "in/task 2.count").write_text("a\t3\nb\t4\nc\tn/a\n")
+    os.utime(tmp_path / "in/task 2.count", (10**9, 10**9))
     assert rows_of(stream_count_upsert(spark, source, str(tmp_path / "out"))) == [("a", 5, 2), ("b", 4, 2)]

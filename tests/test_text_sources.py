@@ -67,6 +67,10 @@ def test_vcf_input_must_be_a_folder_with_vcf_files(spark, awkward, tmp_path):
         read_vcf(spark, write_tables(tmp_path / "tables", vcf_lines=lines({"calls.VCF": ["#CHROM"]})))
 
 
+def test_an_empty_folder_gives_no_rows(spark, tmp_path):
+    assert catalog.jobs()["split_mates"](spark, Paths(fastq=str(tmp_path))).isEmpty()
+
+
 def test_a_missing_input_is_named(spark):
     with pytest.raises(ValueError, match="'fastq'"):
         catalog.jobs()["read_fastq"](spark, Paths())
