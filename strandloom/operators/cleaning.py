@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions import derive, derive_once
+from strandloom.functions import derive
 from strandloom.functions.cigar import ALIGNED, END_POS, IS_PLACED, ON_READ, operations, total_length
 from strandloom.functions.flags import IS_MAPPED
 
@@ -24,7 +24,7 @@ def clean(records: DataFrame) -> DataFrame:
     and a final hard clip stays. A record with no aligned base on the contig is left alone.
     """
     overhanging = f"IF({END_POS} > contig_length AND {IS_PLACED}, {operations(min_size=0)}, NULL)"
-    measured = derive_once(derive(records, overhanging=overhanging), last_inside=_LAST_INSIDE)
+    measured = derive(derive(records, overhanging=overhanging), last_inside=_LAST_INSIDE)
     return derive(
         measured,
         mapq=f"IF({IS_MAPPED}, mapq, 0)",

@@ -24,17 +24,21 @@ SET_KEY = ("lib", "contig", "five_prime", "is_reverse", "mate_contig", "mate_pos
 _SOLVER_STEPS = 80
 
 
-def duplicate_sets(records: DataFrame, key: Sequence[str] = ("rec_id",), within: Sequence[str] = ()) -> DataFrame:
-    """One row per set of reads with the same ``SET_KEY``: its ``set_size`` and its ``best`` read.
+def sets_of(candidates: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """One row per set of candidates that agree in ``within`` and ``SET_KEY``: its ``set_size`` and its ``best``.
 
     ``best`` holds ``rank`` (the negated score), ``read_name`` and the columns of ``key``; the smallest wins.
     """
-    candidates = derive(records.where(IS_CANDIDATE), five_prime=FIVE_PRIME, is_reverse=IS_REVERSE)
+    scored = derive(candidates, five_prime=FIVE_PRIME, is_reverse=IS_REVERSE).withColumn("score", read_score())
     best = f"min(struct(-score AS rank, read_name, {', '.join(key)}))"
-    scored = candidates.withColumn("score", read_score())
     return scored.groupBy(*within, *SET_KEY).agg(*named(set_size="count(*)", best=best))
 
 
+def duplicate_sets(records: DataFrame) -> DataFrame:
+    """``sets_of`` the placed, primary records, which ``rec_id`` identifies."""
+    return sets_of(records.where(IS_CANDIDATE), ["rec_id"])
+
+
 def merge_sets(sets: DataFrame) -> DataFrame:
     """Combine what ``duplicate_sets`` found in several parts of the input."""
     return sets.groupBy(*SET_KEY).agg(*named(set_size="sum(set_size)", best="min(best)"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strandloom.sinks.ordered import in_order
+from strandloom.operators.sorting import in_order
 
 
 @dataclass(frozen=True)

@@ -36,10 +36,14 @@ def guess_encodings(records: DataFrame, group: str, order: Sequence[str]) -> Dat
     return groups.selectExpr(group, "is_illumina", "records", "IF(is_illumina, unfixable, 0L) AS failures")
 
 
+def mark_failures(records: DataFrame) -> DataFrame:
+    """Add ``failed``: the record is due for repair, as ``is_illumina`` says, but a score would become negative."""
+    return derive(records, failed=f"is_illumina AND coalesce({IS_UNFIXABLE}, false)")
+
+
 def repair(records: DataFrame) -> DataFrame:
-    """Convert ``qual`` where ``is_illumina`` holds; ``failed`` marks records whose scores would become negative."""
-    judged = derive(records, failed=f"is_illumina AND coalesce({IS_UNFIXABLE}, false)")
-    return derive(judged, qual=f"IF(is_illumina AND NOT failed, {AS_SANGER}, qual)")
+    """Convert ``qual`` in the rows of ``mark_failures`` that are due for it and haven't failed."""
+    return derive(records, qual=f"IF(is_illumina AND NOT failed, {AS_SANGER}, qual)")
 
 
 def _score_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,11 @@ from strandloom.operators.contigs import COORDINATE_ORDER, with_contig_idx
 from strandloom.operators.filters import with_both_contigs
 from strandloom.operators.intervals import stretches
 from strandloom.operators.mates import gather_mates
+from strandloom.operators.sorting import in_order
 from strandloom.session import run_together
 from strandloom.sinks.bam import COMPRESSION_LEVEL, split_for_bam, write_bam
 from strandloom.sinks.fastq import PAIR_TEXT
-from strandloom.sinks.ordered import in_order, read_written_lines, write_lines, write_numbered
+from strandloom.sinks.ordered import read_written_lines, write_lines, write_numbered
 from strandloom.sinks.output import HEADER, Output
 from strandloom.sinks.sam import SAM_LINE, Header
 from strandloom.sources.bam import read_bam

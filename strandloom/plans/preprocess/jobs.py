@@ -12,7 +12,7 @@ from strandloom.operators.cleaning import clean
 from strandloom.operators.contigs import REGION_ORDER, with_contig_idx, with_contigs
 from strandloom.operators.filters import PROBLEMS, PairMode, with_both_contigs, with_problems
 from strandloom.operators.mates import describe_pairs, gather_extents
-from strandloom.operators.qualities import guess_encodings, repair
+from strandloom.operators.qualities import guess_encodings, mark_failures, repair
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
 from strandloom.operators.regions import DEFAULT_COVERAGE
 from strandloom.plans.regions.routing import routed_alignments
@@ -72,8 +72,8 @@ def repair_qualities(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     routed = routed_alignments(inputs, coverage)
     encodings = guess_encodings(with_contig_idx(routed, inputs.contigs), "region_id", [*REGION_ORDER, "rec_id"])
-    repaired = repair(routed.join(lookup_table(encodings.select("region_id", "is_illumina")), "region_id"))
-    good, failed = out.sift(repaired, "records", "NOT failed")
+    judged = mark_failures(routed.join(lookup_table(encodings.select("region_id", "is_illumina")), "region_id"))
+    good, failed = out.sift(repair(judged), "records", "NOT failed")
     encoding = f"{encoding_name('is_illumina')} AS encoding"
     return good.union(failed).selectExpr("region_id", "rec_id", encoding, "failed", "qual")
 

@@ -31,18 +31,16 @@ from pyspark.sql.types import StructType
 from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive
-from strandloom.functions.flags import DUPLICATE, with_bit
-from strandloom.operators.cleaning import clean
 from strandloom.operators.contigs import REGION_ORDER, with_contigs
-from strandloom.operators.duplicates import IS_DUPLICATE, duplicate_sets
 from strandloom.operators.filters import PairMode, count_verdicts
-from strandloom.operators.qualities import guess_encodings, repair
+from strandloom.operators.preprocessing import preprocess
+from strandloom.operators.qualities import guess_encodings
 from strandloom.operators.regions import Regions
 from strandloom.operators.routing import route
 from strandloom.plans.region_files.options import Progress
 from strandloom.plans.regions.planning import has_regions, save_regions
 from strandloom.session import run_together
-from strandloom.sinks.ordered import in_order_with_marks, read_ordered
+from strandloom.sinks.ordered import read_ordered
 from strandloom.sinks.output import HEADER, QUARANTINE, REPORT, Output
 from strandloom.sinks.sam import Header
 
@@ -150,22 +148,11 @@ class RegionRun:
         later = [regions.slice(start, size) for start in range(size, regions.num_rows, size)]
         return [first, *later] if first.num_rows else []
 
-    def _preprocessed(self, wave: pa.Table) -> DataFrame:
-        """The records of the wave's regions, sorted by one shuffle. Those whose repair ``failed`` are unchanged."""
+    def _publish_wave(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
         # The wave is part of the plan, whose size was checked when it was collected.
         encodings = F.broadcast(self.out.spark.createDataFrame(wave.select(["region_id", "is_illumina"])))
-        repaired = repair(self._routed.join(encodings, "region_id"))
-        rank, *position = REGION_ORDER
-        cleaned = clean(derive(repaired, contig_length="IF(failed, NULL, contig_length)", contig_rank=rank))
-        sets = duplicate_sets(cleaned.where("NOT failed"), [*self.key, "pos", "contig_rank"], within=["region_id"])
-        winners = sets.selectExpr("false AS failed", "region_id", "contig", "best.*")
-        ordered = in_order_with_marks(
-            cleaned, winners.select("failed", "region_id", "contig_rank", *position, *self.key), "wins"
-        )
-        return derive(ordered, flag=f"IF(failed, flag, {with_bit(DUPLICATE, IS_DUPLICATE)})")
-
-    def _publish_wave(self, wave: pa.Table, run_no: int, files: RegionFiles) -> None:
-        rows = derive(self._preprocessed(wave), published_in_run=str(run_no)).select("failed", *files.schema.names)
+        done = preprocess(self._routed.join(encodings, "region_id"), self.key)
+        rows = derive(done, published_in_run=str(run_no)).select("failed", *files.schema.names)
         with storage.attempt(self.out.spark, self.out / REGIONS) as folder:
             rows.write.options(**storage.MANY_FILES_OPTIONS).partitionBy("failed", "region_id").parquet(folder)
             storage.move_missing(self.out.spark, f"{folder}/failed=true", self.out / FAILED_REPAIRS)

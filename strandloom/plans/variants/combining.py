@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.counters import counted
 from strandloom.operators import variants
 from strandloom.operators.contigs import with_contig_idx
+from strandloom.operators.sorting import in_order
 from strandloom.session import run_together
-from strandloom.sinks.ordered import in_order, read_written_lines, write_lines
+from strandloom.sinks.ordered import read_written_lines, write_lines
 from strandloom.sinks.output import Output
 from strandloom.sources import vcf
 from strandloom.sources.inputs import Inputs, Source
