@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, flags
 from strandloom.functions.bases import on_strand
-from strandloom.functions.fitting import MIN_ANCHOR
-from strandloom.operators.intervals import OVERLAP_BASES, OVERLAP_START, overlap_join
-from strandloom.operators.junctions import JUNCTION
 from strandloom.operators.pipe import pipe_files
 from strandloom.operators.placement import place_reads
+from strandloom.operators.splicing import place_across_junctions
 from strandloom.options import option
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT, fastq_text
 from strandloom.sources.fastq import reads_of_pairs
@@ -76,56 +74,16 @@ class BuiltInAligner:
 
 @dataclass(frozen=True)
 class SplicedAligner:
-    """The built-in aligner on a genome extended by junctions, so that a read can cross one known intron.
-
-    Each junction becomes a contig of its own: the ``overhang`` bases before the intron, which end at position
-    ``overhang``, and directly after them those behind it. Its name is its three coordinates, joined by tabs.
-    """
+    """The built-in aligner for RNA: a read can cross one of the ``junctions``, by ``overhang`` bases at most."""
 
     genome: DataFrame
     junctions: DataFrame
     overhang: int
 
-    def junction_blocks(self) -> DataFrame:
-        """The junctions' contigs, in the shape of the genome's own blocks."""
-        before = f"first_base - {self.overhang}, first_base - 1, 1"
-        behind = f"last_base + 1, last_base + {self.overhang}, {self.overhang + 1}"
-        flanks = (
-            self.junctions.select(*JUNCTION)
-            .distinct()
-            .toDF("contig", "first_base", "last_base")
-            .selectExpr(
-                "contig",
-                r"concat_ws('\t', contig, first_base, last_base) AS name",
-                f"stack(2, {before}, {behind}) AS (start_pos, end_pos, new_start)",
-            )
-        )
-        blocks = derive(self.genome.where("bases != ''"), end_pos="start_pos + length(bases) - 1")
-        return overlap_join(blocks, flanks.where("start_pos <= end_pos")).selectExpr(
-            "name AS contig",
-            f"new_start + {OVERLAP_START} - other_start AS start_pos",
-            f"substr(bases, {OVERLAP_START} - start_pos + 1, {OVERLAP_BASES}) AS bases",
-        )
-
     def align(self, reads: DataFrame, paired: bool) -> DataFrame:
-        """One record per read, with its ``mismatches``; a read over a junction has an N operation."""
-        on_junction = r"contains(contig, '\t')"
-        is_anchored = f"least({self.overhang} - start_pos + 1, end_pos - {self.overhang}) >= {MIN_ANCHOR}"
-        placed = place_reads(
-            reads_of_pairs(reads) if paired else reads,
-            self.genome.unionByName(self.junction_blocks()),
-            allowed=f"NOT {on_junction} OR {is_anchored}",
-        )
-        first_base, last_base = (rf"bigint(nullif(split_part(contig, '\t', {field}), ''))" for field in (2, 3))
-        head = f"({self.overhang} - pos + 1)"
-        spliced = f"concat({head}, 'M', {last_base} - {first_base} + 1, 'N', length(seq) - {head}, 'M')"
-        on_genome = derive(
-            placed,
-            contig=r"substring_index(contig, '\t', 1)",
-            pos=f"IF({on_junction}, {first_base} - {head}, pos)",
-            cigar=f"IF({on_junction}, {spliced}, cigar)",
-        )
-        return _as_records(on_genome, paired)
+        """One record per read, with its ``mismatches``."""
+        reads = reads_of_pairs(reads) if paired else reads
+        return _as_records(place_across_junctions(reads, self.genome, self.junctions, self.overhang), paired)
 
 
 @dataclass(frozen=True)

@@ -6,63 +6,27 @@ reads become one sequence, and places with equal genome text become one candidat
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strandloom.bounded import lookup_table
-from strandloom.counters import counted
 from strandloom.functions import derive, derive_once, named
-from strandloom.functions.bases import reverse_complement
-from strandloom.functions.fitting import MAX_MISMATCHES, UNKNOWN, best_fit, cigar_of
-from strandloom.functions.text import ascii_upper
-from strandloom.operators.genome import TILE_SIZE, TILE_START, genome_tiles, with_genome_text
-from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
-from strandloom.session import run_together, shuffle_tasks
+from strandloom.functions.fitting import MAX_MISMATCHES, best_fit, cigar_of
+from strandloom.operators.genome import with_genome_text
+from strandloom.operators.salting import join_salted
+from strandloom.operators.seeds import SEED_LENGTH, STRAND, SeedSearch
 from strandloom.storage import stage
 
-SEED_LENGTH = 20
-MIN_READ_LENGTH = (MAX_MISMATCHES + 1) * SEED_LENGTH
-MAX_BROADCAST_SEEDS = 4_000_000
 # Seeds with up to this many places on the genome count as equally rare.
 _RARE = 8
-
-_STRAND = ("seq_key", "is_reverse")
 # A seed, its place in a read, and the read's length: enough to know which genome text to compare.
 _PROBE = ("seed", "offset", "size")
 
 
-def _strands(reads: DataFrame) -> DataFrame:
-    """Both strands of each distinct sequence that is long enough to be placed."""
-    return (
-        reads.where(f"length(seq) >= {MIN_READ_LENGTH}")
-        .groupBy("seq_key", "seq")
-        .agg(*named(salts=SEEN_SALTS))
-        .selectExpr("seq_key", "salts", f"stack(2, false, seq, true, {reverse_complement()}) AS (is_reverse, bases)")
-    )
-
-
-def _read_seeds(strands: DataFrame) -> DataFrame:
-    sized = strands.selectExpr(*_STRAND, "binary(bases) AS bases", "length(bases) AS size")
-    offsets = derive(sized, offset=f"explode(sequence(0, size - {SEED_LENGTH}, {SEED_LENGTH}))")
-    return derive(offsets, seed=f"xxhash64(substr(bases, offset + 1, {SEED_LENGTH}))").drop("bases")
-
-
-def _hits(tiles: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every place on the genome at which one of ``seeds`` starts."""
-    places = derive(tiles, place=f"explode(sequence(0, {TILE_SIZE - 1}))")
-    return (
-        derive(places, text=f"string(substr(tile_bases, place + 1, {SEED_LENGTH}))")
-        .where(f"NOT contains(text, '{UNKNOWN}') AND NOT contains(text, 'N')")
-        .selectExpr("contig", f"{TILE_START} + place AS seed_pos", "xxhash64(text) AS seed")
-        .join(seeds, "seed", "left_semi")
-    )
-
-
 def _rarest(seeds: DataFrame, hits: DataFrame, count: int) -> DataFrame:
     """Of each strand, the ``count`` seeds with the fewest hits."""
     frequent = lookup_table(hits.groupBy("seed").agg(*named(hits="count(*)")).where(f"hits > {_RARE}"))
-    choice = f"row_number() OVER (PARTITION BY {', '.join(_STRAND)} ORDER BY hits NULLS FIRST, offset)"
+    choice = f"row_number() OVER (PARTITION BY {', '.join(STRAND)} ORDER BY hits NULLS FIRST, offset)"
     ranked = derive(seeds.join(frequent, "seed", "left"), choice=choice)
-    return ranked.where(f"choice <= {count}").select(*_STRAND, *_PROBE)
+    return ranked.where(f"choice <= {count}").select(*STRAND, *_PROBE)
 
 
 def _texts(probes: DataFrame, hits: DataFrame, tiles: DataFrame, allowed: str, margin: int) -> DataFrame:
@@ -100,13 +64,7 @@ def _sole_best(fitted: DataFrame) -> DataFrame:
     )
 
 
-def place_reads(
-    reads: DataFrame,
-    genome: DataFrame,
-    max_gap: int = 0,
-    allowed: str = "true",
-    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
-) -> DataFrame:
+def place_reads(reads: DataFrame, genome: DataFrame, max_gap: int = 0, allowed: str = "true") -> DataFrame:
     """Upper-case ``seq`` and add ``contig``, ``pos``, ``is_reverse``, ``cigar`` and ``mismatches``, or nulls.
 
     A read is placed if it has 60 bases or more and one place beats all others, with at most two mismatches and one
@@ -114,23 +72,12 @@ def place_reads(
     bases or more. ``allowed`` is a predicate on a place's ``contig``, ``start_pos`` and ``end_pos``.
     ``reads`` is read twice.
     """
-    spark = reads.sparkSession
-    keyed = derive(derive(reads, seq=ascii_upper("seq")), seq_key="unhex(left(sha2(seq, 256), 32))")
-    keyed = salted(keyed, "file_name", "read_no")
-    strands, seen = counted(_strands(keyed), seeds=f"coalesce(sum(length(bases) div {SEED_LENGTH}), 0L)")
-    # Every tile turns into a thousand seeds, so its few bytes must not decide how many tasks share them.
-    tiles = genome_tiles(genome, overlap=SEED_LENGTH - 1).repartition(shuffle_tasks(spark), "contig", "tile")
-    strands, tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
-
-    def sized(rows: DataFrame) -> DataFrame:
-        """Choose the join from the number of read seeds; Spark would take the genome's for as few as its tiles."""
-        return F.broadcast(rows) if seen.get["seeds"] <= max_broadcast_seeds else rows.hint("merge")
-
-    seeds = _read_seeds(strands)
-    hits = stage(_hits(tiles, sized(seeds.select("seed").distinct())), "hits")
+    search = SeedSearch(reads, genome)
+    seeds = search.seeds(f"sequence(0, size - {SEED_LENGTH}, {SEED_LENGTH})")
+    hits = search.hits(seeds)
     chosen = stage(_rarest(seeds, hits, MAX_MISMATCHES + (3 if max_gap else 1)), "seeds")
-    texts = _texts(sized(chosen.select(*_PROBE).distinct()), hits, tiles, allowed, max_gap)
-    pairs = chosen.join(texts, list(_PROBE)).select(*_STRAND, "genome", "copies", "place").distinct()
-    candidates = pairs.join(strands, list(_STRAND))
+    texts = _texts(search.sized(chosen.select(*_PROBE).distinct()), hits, search.tiles, allowed, max_gap)
+    pairs = chosen.join(texts, list(_PROBE)).select(*STRAND, "genome", "copies", "place").distinct()
+    candidates = pairs.join(search.strands, list(STRAND))
     fitted = derive_once(candidates.withColumn("found", best_fit("bases", "genome", max_gap)), fit="found")
-    return join_salted(keyed, _sole_best(fitted.where("fit IS NOT NULL")), ["seq_key"], "left")
+    return join_salted(search.reads, _sole_best(fitted.where("fit IS NOT NULL")), ["seq_key"], "left")

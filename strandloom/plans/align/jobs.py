@@ -11,6 +11,7 @@ from strandloom.operators.aligners import DEFAULT_MAX_GAP, RECORD_KEY, BuiltInAl
 from strandloom.operators.junctions import longest_overhang
 from strandloom.operators.pipe import pipe_text
 from strandloom.operators.read_groups import TAGS_TEXT
+from strandloom.operators.splicing import find_junctions, unite_junctions
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
@@ -61,22 +62,23 @@ def align_reads_external(
 def rna_two_pass_alignment(
     spark: SparkSession, source: Source, output: str | None = None, *, single_end: bool = False
 ) -> DataFrame:
-    """Align RNA reads again, against the genome extended by the junctions that the first pass found.
+    """Align RNA reads in two passes, so that a read can cross an intron, which its CIGAR shows as N.
 
-    A read can then cross one such intron, which its CIGAR shows as N. Junctions count if their line is valid
-    and their contig is in the dictionary. The alignments are written to ``records``.
+    The first pass finds junctions in the reads that reach far into both exons. Together with the valid lines of
+    the junction input, if there is one, they are saved as ``junctions`` and extend the genome. The second pass
+    places all reads on that, also those that only just cross a junction, and writes ``records``.
     """
-    inputs, out = Inputs(spark, source), Output.create(spark, output)
-    lines = inputs.fastq_lines
-    (reads, counters), overhang, contigs = run_together(
-        spark,
-        lambda: take_in_fastq(lines, out, not single_end),
-        lambda: longest_overhang(lines),
-        lambda: inputs.contigs,
+    inputs, out, paired = Inputs(spark, source), Output.create(spark, output), not single_end
+    lines, genome = inputs.fastq_lines, inputs.genome
+    (reads, counters), overhang = run_together(
+        spark, lambda: take_in_fastq(lines, out, paired), lambda: longest_overhang(lines)
     )
-    junctions = parse_junctions(inputs.junction_lines).where("is_valid").join(contigs, "contig", "left_semi")
+    found = stage(find_junctions(fastq.reads_of_pairs(reads) if paired else reads, genome), "junctions")
+    has_given = inputs.has("junctions", "junction_lines")
+    given = parse_junctions(inputs.junction_lines).where("is_valid") if has_given else found.limit(0)
+    junctions = out.table(unite_junctions(given, found), "junctions")
     records, seen = counted(
-        SplicedAligner(inputs.genome, junctions, overhang).align(reads, paired=not single_end),
+        SplicedAligner(genome, junctions, overhang).align(reads, paired),
         mapped="count(contig)",
         spliced="count_if(contains(cigar, 'N'))",
     )

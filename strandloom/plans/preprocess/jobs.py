@@ -90,11 +90,12 @@ def set_read_group(
     """Put every record into one read group, given as ``key:value`` options, and write them under its header."""
     inputs, out, group = Inputs(spark, source), Output.create(spark, output), ReadGroup.parse(read_group)
     tagged = replace_read_group(derive(inputs.alignments, old_read_group="read_group"), group)
-    written, _ = run_together(
-        spark,
-        lambda: out.table(tagged, "records"),
-        lambda: out.note(HEADER, Header.of(inputs.contigs_if_given, [group.header_line], "unsorted").text),
-    )
+
+    def write_header() -> None:
+        contigs = inputs.contigs if inputs.has("dictionary", "dict_lines") else None
+        out.note(HEADER, Header.of(contigs, [group.header_line], "unsorted").text)
+
+    written, _ = run_together(spark, lambda: out.table(tagged, "records"), write_header)
     described = {"platform": group.platform, "platform_unit": group.platform_unit, "sample_name": group.sample}
     return written.select(
         "rec_id",

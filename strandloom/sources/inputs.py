@@ -49,14 +49,19 @@ class Inputs:
         self.spark = spark
         self.paths = source if isinstance(source, Paths) else Paths(tables=str(source))
 
-    def _table(self, name: str, schema: str, option: str) -> DataFrame:
+    def has(self, field: str, table: str) -> bool:
+        """Whether an input that a job can do without is there, under this field of ``Paths`` or as this table."""
+        own, tables = getattr(self.paths, field), self.paths.tables
+        return bool(own or (tables and storage.exists(self.spark, f"{tables}/{table}.parquet")))
+
+    def _table(self, name: str, schema: str, field: str) -> DataFrame:
         if self.paths.tables is None:
-            raise ValueError(f"this job needs the input '{option}', or a folder of tables that holds {name}.parquet")
+            raise ValueError(f"this job needs the input '{field}', or a folder of tables that holds {name}.parquet")
         return self.spark.read.schema(schema).parquet(f"{self.paths.tables}/{name}.parquet")
 
-    def _lines(self, option: str, table: str) -> DataFrame:
-        path = getattr(self.paths, option)
-        return read_lines(self.spark, path) if path else self._table(table, schemas.LINES, option)
+    def _lines(self, field: str, table: str) -> DataFrame:
+        path = getattr(self.paths, field)
+        return read_lines(self.spark, path) if path else self._table(table, schemas.LINES, field)
 
     def _one_file(self, path: str) -> DataFrame:
         files = storage.list_files(self.spark, path)
@@ -64,9 +69,9 @@ class Inputs:
             raise ValueError(f"expected one file at {path}, found {len(files)}")
         return lines_of(self.spark, [files[0].path]).drop("file_name")
 
-    def _single_file_lines(self, option: str, table: str) -> DataFrame:
-        path = getattr(self.paths, option)
-        return self._one_file(path) if path else self._table(table, schemas.SINGLE_FILE_LINES, option)
+    def _single_file_lines(self, field: str, table: str) -> DataFrame:
+        path = getattr(self.paths, field)
+        return self._one_file(path) if path else self._table(table, schemas.SINGLE_FILE_LINES, field)
 
     @cached_property
     def _bam_files(self) -> list[storage.FileEntry]:
@@ -142,13 +147,6 @@ class Inputs:
         """The parsed dictionary, ready to be the small side of a join."""
         return lookup_table(parse_dictionary(self.dictionary_lines))
 
-    @property
-    def contigs_if_given(self) -> DataFrame | None:
-        """The dictionary, for a job that can do without one."""
-        tables = self.paths.tables
-        is_given = self.paths.dictionary or (tables and storage.exists(self.spark, f"{tables}/dict_lines.parquet"))
-        return self.contigs if is_given else None
-
     @cached_property
     def targets(self) -> DataFrame:
         """Capture targets, 0-based with the end excluded."""

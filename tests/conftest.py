@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)

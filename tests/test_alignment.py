@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from strandloom.operators import seeds
 from strandloom.operators.placement import place_reads
 from strandloom.plans.align.jobs import align_reads_external, align_reads_ungapped, rna_two_pass_alignment
 from strandloom.sources.fastq import good_reads
-from strandloom.sources.inputs import Inputs
+from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import report
 from tests.tables import (
-    dictionary,
     fastq,
     genome_blocks,
     lines,
@@ -49,11 +49,10 @@ def try_every_position(seq, stretches):
 
 
 @pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0])
-def test_gap_free_placement_equals_brute_force(spark, awkward, max_broadcast_seeds):
+def test_gap_free_placement_equals_brute_force(spark, awkward, monkeypatch, max_broadcast_seeds):
+    monkeypatch.setattr(seeds, "MAX_BROADCAST_SEEDS", max_broadcast_seeds)
     inputs, stretches = Inputs(spark, awkward), stretches_of(awkward)
-    placed = place_reads(
-        good_reads(inputs.fastq_lines), inputs.genome, max_broadcast_seeds=max_broadcast_seeds
-    ).collect()
+    placed = place_reads(good_reads(inputs.fastq_lines), inputs.genome).collect()
     assert {read.mismatches for read in placed} == {0, 1, 2, None}
     for read in placed:
         assert (read.mismatches, read.contig, read.pos, read.is_reverse) == try_every_position(read.seq, stretches)
@@ -105,30 +104,54 @@ def test_reads_with_a_gap_go_back_to_their_origin(spark, tmp_path):
         assert 4 * replay(genome, row.pos, row.cigar, row.seq) + gap_cost <= cost
 
 
-def test_the_second_pass_aligns_reads_across_the_junctions_of_the_first(spark, tmp_path):
+def test_two_passes_align_reads_across_given_and_found_junctions(spark, tmp_path):
     genome = random_bases(Random(9), 5000)
-    known, other, unseen = (genome[:1000] + genome[end:] for end in (1500, 3000, 4000))
+    # These introns begin as their next exon does, so cuts at 998, 999 and 1000 all spell the same transcript.
+    for end in (1500, 4000):
+        genome = genome[: end - 3] + mutated(genome[997:1001], 0, 3) + genome[end + 1 :]
+    given, other, novel, unseen = (genome[:1000] + genome[end:] for end in (1500, 3000, 4000, 4500))
     reads = {
         "inside": (genome[900:1000], (0, 901, "100M", 0)),
         "retained": (genome[950:1050], (0, 951, "100M", 0)),
-        "spliced": (mutated(known[970:1070], 5, 80), (0, 971, "30M500N70M", 2)),
+        "spliced": (mutated(given[970:1070], 40, 70), (0, 971, "30M500N70M", 2)),
         "reverse": (reverse_complement(other[908:1008]), (16, 909, "92M2000N8M", 0)),
-        "unseen": (unseen[950:1050], (4, None, None, None)),
+        "finder": (novel[950:1050], (0, 951, "48M3000N52M", 0)),
+        "follower": (novel[988:1088], (0, 989, "10M3000N90M", 0)),
+        "unseen": (unseen[988:1088], (4, None, None, None)),
     }
     evidence = "\t1\t1\t0\t5\t0\t30"
-    junctions = [
-        f"chr1\t1001\t1500{evidence}", f"chr1\t1001\t3000{evidence}", "chr1\t1001\t4000", "", f"x\t1\t2{evidence}"
-    ]
+    junctions = [f"chr1\t1001\t1500{evidence}", f"chr1\t1001\t3000{evidence}", "chr1\t1001\t4500", ""]
     tables = write_tables(
         tmp_path / "in",
         ref_blocks=genome_blocks("chr1", genome),
-        dict_lines=dictionary(chr1=5000),
         junction_lines=lines({"a.tab": junctions, "b.tab": junctions[:1]}),
         fastq_lines=lines({"a.fq": fastq(*((name, seq) for name, (seq, _) in reads.items()))}),
     )
     aligned = rna_two_pass_alignment(spark, tables, str(tmp_path / "out"), single_end=True)
     found = rows_of(aligned, "read_name", "flag", "pos", "cigar", "mismatches")
     assert found == sorted((name, *wanted) for name, (_, wanted) in reads.items())
-    assert report(tmp_path / "out") == {
-        "overhang": 99, "reads_in": 5, "quarantined_reads": 0, "mapped": 4, "spliced": 2
-    }
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/junctions"))) == [
+        ("chr1", 999, 3998, True),
+        ("chr1", 1001, 1500, False),
+        ("chr1", 1001, 3000, False),
+    ]
+    counters = report(tmp_path / "out")
+    assert (counters["overhang"], counters["mapped"], counters["spliced"]) == (99, 6, 4)
+
+
+def test_the_first_pass_alone_finds_the_introns_of_a_transcript(spark, tmp_path):
+    random = Random(10)
+    genome = random_bases(random, 9000)
+    transcript = "".join(genome[start : start + 150] for start in range(0, 9000, 900))
+    starts = range(0, len(transcript) - 100, 7)
+    reads = [(str(at), mutated(transcript[at : at + 100], *random.sample(range(100), at % 2))) for at in starts]
+    (tmp_path / "genome.fa").write_text(f">chr1\n{genome}\n")
+    (tmp_path / "reads.fq").write_text("\n".join(fastq(*reads)))
+    source = Paths(fastq=str(tmp_path / "reads.fq"), genome=str(tmp_path / "genome.fa"))
+    aligned = rna_two_pass_alignment(spark, source, str(tmp_path / "out"), single_end=True).collect()
+    introns = rows_of(spark.read.parquet(str(tmp_path / "out/junctions")))
+    assert [(start // 900, end - start + 1) for _, start, end, _ in introns] == [(exon, 750) for exon in range(9)]
+    for read in aligned:
+        exon, place = divmod(int(read.read_name), 150)
+        if place <= 50 or 15 <= 150 - place <= 85:
+            assert read.pos == 900 * exon + place + 1 and ("750N" in read.cigar) == (place > 50)

@@ -1,7 +1,9 @@
 """The whole job: what it publishes, and how it stops and resumes."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Event
 
 import pytest
 from pyspark import TaskContext
@@ -117,6 +119,23 @@ def test_tasks_that_fail_halfway_leave_no_trace(spark, awkward, tmp_path):
     assert header.endswith("LN:30\n@RG\tID:GROUP1\tLB:LIB1\tPL:ILLUMINA\tPU:UNIT1\tSM:SAMPLE1\n")
 
 
+def test_shuffle_data_that_is_lost_again_and_again(spark, awkward, tmp_path):
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose_shuffle_data():
+        for _ in range(12):
+            if not finished.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose_shuffle_data)
+        result = aligned_to_region_files(spark, awkward, str(tmp_path / "out"))
+        finished.set()
+        losing.result()
+    assert_same(result, expected(awkward, "aligned_to_region_files"))
+    assert_complete(tmp_path / "out", awkward)
+
+
 def test_a_resumed_fastq_job_does_not_align_again(spark, awkward, tmp_path):
     class Unavailable:
         def align(self, reads, paired):
