@@ -41,14 +41,14 @@ def has_result_sql(name: str) -> bool:
     return name in _sql_files()
 
 
-def result_sql(name: str) -> str:
+def result_sql(name: str, **swaps: str) -> str:
     """One DuckDB statement for a job's result, over views named after the input tables.
 
     A ``.sql`` file may select from another by its name; those become common table expressions. A line
-    ``-- using step = other`` swaps one of them, so that variants of a job share their SQL.
+    ``-- using step = other`` or a keyword swaps one of them, so that variants of a job share their SQL.
     """
-    swaps = re.findall(r"^-- using (\w+) = (\w+)$", _sql_files()[name], re.MULTILINE)
-    files = _sql_files() | {step: f"SELECT * FROM {other}" for step, other in swaps}
+    swaps = dict(re.findall(r"^-- using (\w+) = (\w+)$", _sql_files()[name], re.MULTILINE)) | swaps
+    files = _sql_files() | {step: f"SELECT * FROM {other}" for step, other in swaps.items()}
     needs, unvisited = {}, [name]
     while unvisited:
         current = unvisited.pop()

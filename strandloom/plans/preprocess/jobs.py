@@ -14,8 +14,7 @@ from strandloom.operators.filters import PROBLEMS, PairMode, with_both_contigs,
 from strandloom.operators.mates import describe_pairs, gather_extents
 from strandloom.operators.qualities import guess_encodings, mark_failures, repair
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
-from strandloom.operators.regions import DEFAULT_COVERAGE
-from strandloom.plans.regions.routing import routed_alignments
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.session import run_together
 from strandloom.sinks.output import HEADER, Output
 from strandloom.sinks.sam import Header
@@ -62,7 +61,7 @@ def filter_alignments(
 
 
 def repair_qualities(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
     """Convert offset-64 qualities to the standard encoding in each region whose first read has them.
 
@@ -70,7 +69,7 @@ def repair_qualities(
     all others go to ``records``.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    routed = routed_alignments(inputs, coverage)
+    routed = routing.alignments(inputs)
     encodings = guess_encodings(with_contig_idx(routed, inputs.contigs), "region_id", [*REGION_ORDER, "rec_id"])
     judged = mark_failures(routed.join(lookup_table(encodings.select("region_id", "is_illumina")), "region_id"))
     good, failed = out.sift(repair(judged), "records", "NOT failed")

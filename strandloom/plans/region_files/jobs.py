@@ -16,8 +16,9 @@ from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_
 from strandloom.operators.regions import estimate_coverage
 from strandloom.operators.routing import route
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
-from strandloom.plans.region_files.options import Progress, Routing
+from strandloom.plans.region_files.options import Progress
 from strandloom.plans.region_files.run import RegionFiles, RegionRun
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.plans.regions.planning import fastq_bytes
 from strandloom.session import run_together
 from strandloom.sinks.output import REPORT, Output
@@ -25,14 +26,13 @@ from strandloom.sources.inputs import Inputs, Source
 
 _SAM_KEY = ("file_name", "line_no")
 
-_EVEN = Routing()
 _BY_BED = Routing(PairMode.DROP_SPLIT, split_by_bed=True)
 _SINGLE_END = Routing(PairMode.SINGLE_END)
 _IN_ONE_GO = Progress()
 
 
 def write_aligned_regions(
-    inputs: Inputs, output: str | None = None, routing: Routing = _EVEN, progress: Progress = _IN_ONE_GO
+    inputs: Inputs, output: str | None = None, routing: Routing = DEFAULT_ROUTING, progress: Progress = _IN_ONE_GO
 ) -> RegionFiles:
     """Do the work of ``aligned_to_region_files`` without reading the result back."""
     out = progress.open(inputs, output, routing=routing)
@@ -45,7 +45,7 @@ def aligned_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    routing: Routing = _EVEN,
+    routing: Routing = DEFAULT_ROUTING,
     progress: Progress = _IN_ONE_GO,
 ) -> DataFrame:
     """Turn aligned records into one sorted, analysis-ready output per region.
@@ -84,7 +84,7 @@ def single_end_to_region_files(
 
 
 def region_files_restart(
-    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = _EVEN
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
     """Rehearse a recovery: stop the job for aligned records halfway, resume it, and summarise each region written."""
     inputs = Inputs(spark, source)
@@ -120,7 +120,7 @@ def sam_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    routing: Routing = _EVEN,
+    routing: Routing = DEFAULT_ROUTING,
     progress: Progress = _IN_ONE_GO,
     read_group: str = "ID:run7 LB:libS",
 ) -> DataFrame:
@@ -153,7 +153,7 @@ def fastq_to_region_files(
     source: Source,
     output: str | None = None,
     *,
-    routing: Routing = _EVEN,
+    routing: Routing = DEFAULT_ROUTING,
     progress: Progress = _IN_ONE_GO,
     coverage_from_size: bool = False,
     read_group: str = "",
@@ -183,7 +183,7 @@ def align_only_output(
     source: Source,
     output: str | None = None,
     *,
-    routing: Routing = _EVEN,
+    routing: Routing = DEFAULT_ROUTING,
     aligner: Aligner | None = None,
 ) -> DataFrame:
     """Write an aligner's kept records with their region keys, without a shuffle and without preprocessing.

@@ -1,35 +1,12 @@
-"""The options that all entry points of the whole job share."""
+"""The options with which the whole job stops and resumes."""
 
 from dataclasses import dataclass
 
-from strandloom.operators.filters import PairMode
-from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions
 from strandloom.options import option
-from strandloom.plans.regions.planning import bed_region_table, has_regions, load_regions
 from strandloom.sinks.output import Output
 from strandloom.sources.inputs import Inputs
 
 
-@dataclass(frozen=True)
-class Routing:
-    """Which records go to which regions."""
-
-    mode: PairMode = option("what to do with mates and with pairs over two contigs", PairMode.KEEP_SPLIT)
-    coverage: float = option("read depth, which sets the number of regions of even length", DEFAULT_COVERAGE)
-    split_by_bed: bool = option("take the regions from the region BED file instead", False)
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "mode", PairMode(self.mode))
-
-    def regions(self, inputs: Inputs, out: Output) -> Regions:
-        """The job's regions. Once a run has saved them, they hold for all later runs."""
-        if has_regions(out):
-            return ListedRegions(load_regions(inputs.spark, out.path))
-        if self.split_by_bed:
-            return ListedRegions(bed_region_table(inputs))
-        return EvenRegions(inputs.contigs, self.coverage)
-
-
 @dataclass(frozen=True)
 class Progress:
     """How far one run gets. Each wave reads the input again but is safe once it ends."""

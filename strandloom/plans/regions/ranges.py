@@ -6,9 +6,8 @@ from strandloom.functions import derive
 from strandloom.functions.text import interval_text, tab_joined
 from strandloom.operators import ranges
 from strandloom.operators.contigs import CONTIG_ORDER, with_contig_idx
-from strandloom.operators.regions import DEFAULT_COVERAGE
 from strandloom.operators.salting import with_group_totals
-from strandloom.plans.regions.routing import routed_alignments
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.sinks.ordered import write_lines_by
 from strandloom.sinks.output import Output
 from strandloom.sources.bed import target_intervals
@@ -18,8 +17,8 @@ _BED_LINE = tab_joined("contig", "string(bed_start)", "string(bed_end)")
 _BED_ORDER = ("bed_start", "bed_end")
 
 
-def _covered(inputs: Inputs, coverage: float) -> DataFrame:
-    return ranges.covered(routed_alignments(inputs, coverage), within=["region_id"])
+def _covered(inputs: Inputs, routing: Routing) -> DataFrame:
+    return ranges.covered(routing.alignments(inputs), within=["region_id"])
 
 
 def _deliver(out: Output, rows: DataFrame, contigs: DataFrame, order: tuple[str, ...], line: str) -> DataFrame:
@@ -30,11 +29,11 @@ def _deliver(out: Output, rows: DataFrame, contigs: DataFrame, order: tuple[str,
 
 
 def covered_ranges(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
     """Merge each region's alignments into ranges, bridging gaps of up to 50 bases, and write its interval list."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    covered = derive(_covered(inputs, coverage), interval_text=interval_text("contig", "start_pos", "end_pos"))
+    covered = derive(_covered(inputs, routing), interval_text=interval_text("contig", "start_pos", "end_pos"))
     table = _deliver(out, covered, inputs.contigs, ("start_pos",), "interval_text")
     first = f"min(struct({', '.join(CONTIG_ORDER)}, start_pos))"
     listed = with_group_totals(
@@ -51,13 +50,13 @@ def padded_ranges(
     source: Source,
     output: str | None = None,
     *,
-    coverage: float = DEFAULT_COVERAGE,
+    routing: Routing = DEFAULT_ROUTING,
     padding: int = ranges.SITE_PADDING,
     keep_last_base: bool = False,
 ) -> DataFrame:
     """Extend each region's covered ranges at their start, merge them, and write them as BED."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    bed = ranges.padded(_covered(inputs, coverage), padding, keep_last_base)
+    bed = ranges.padded(_covered(inputs, routing), padding, keep_last_base)
     return _deliver(out, bed, inputs.contigs, _BED_ORDER, _BED_LINE)
 
 
@@ -66,12 +65,12 @@ def exome_region_intervals(
     source: Source,
     output: str | None = None,
     *,
-    coverage: float = DEFAULT_COVERAGE,
+    routing: Routing = DEFAULT_ROUTING,
     keep_last_base: bool = False,
 ) -> DataFrame:
     """Write for each region, as BED, the pieces of the capture targets that its reads cover."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    pieces = ranges.covered_targets(_covered(inputs, coverage), target_intervals(inputs.targets), keep_last_base)
+    pieces = ranges.covered_targets(_covered(inputs, routing), target_intervals(inputs.targets), keep_last_base)
     return _deliver(out, pieces, inputs.contigs, _BED_ORDER, _BED_LINE)
 
 
@@ -80,13 +79,13 @@ def region_known_sites(
     source: Source,
     output: str | None = None,
     *,
-    coverage: float = DEFAULT_COVERAGE,
+    routing: Routing = DEFAULT_ROUTING,
     padding: int = ranges.SITE_PADDING,
 ) -> DataFrame:
     """Cut the catalogs of known sites down to each region's padded ranges, and write them as sorted VCF lines."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     alt_text = "IF(array_max(alt_alleles) IS NULL, '.', array_join(alt_alleles, ','))"
     sites = derive(inputs.known_sites, alt_text=alt_text).drop("alt_alleles", "allele_freq")
-    wanted = ranges.sites_within(sites, ranges.padded(_covered(inputs, coverage), padding))
+    wanted = ranges.sites_within(sites, ranges.padded(_covered(inputs, routing), padding))
     fields = ("contig", "string(pos)", "coalesce(site_name, '.')", "coalesce(ref_allele, '.')", "alt_text")
     return _deliver(out, wanted, inputs.contigs, ("pos", "file_name"), tab_joined(*fields, "array_repeat('.', 3)"))

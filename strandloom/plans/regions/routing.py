@@ -12,29 +12,25 @@ from strandloom.operators.folding import RegionStep, fold_regions
 from strandloom.operators.mates import describe_pairs, gather_extents
 from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions
 from strandloom.operators.routing import route, with_region_ids
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.sources import sam
 from strandloom.sources.inputs import Inputs, Source
 
 ROUTE_COLUMNS = ("region_id", "rec_id", "contig", "pos", "is_home")
 
+_DROPPING_SPLIT_PAIRS = Routing(PairMode.DROP_SPLIT)
 
-def routed_alignments(inputs: Inputs, coverage: float, mode: PairMode = PairMode.KEEP_SPLIT) -> DataFrame:
-    """The job's alignments, routed to regions of even length."""
-    return route(inputs.alignments, EvenRegions(inputs.contigs, coverage), PairMode(mode))
 
-
-def assign_regions(
-    spark: SparkSession, source: Source, *, coverage: float = DEFAULT_COVERAGE, mode: PairMode = PairMode.KEEP_SPLIT
-) -> DataFrame:
+def assign_regions(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Route each kept record to every region in which it or its mate starts or ends; the first is its home."""
-    return routed_alignments(Inputs(spark, source), coverage, mode).select(*ROUTE_COLUMNS)
+    return routing.alignments(Inputs(spark, source)).select(*ROUTE_COLUMNS)
 
 
-def region_read_counts(spark: SparkSession, source: Source, *, coverage: float = DEFAULT_COVERAGE) -> DataFrame:
+def region_read_counts(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Count the records that each region would get, and its load against the mean of the used regions."""
     inputs = Inputs(spark, source)
-    regions = EvenRegions(inputs.contigs, coverage)
-    hits = route(inputs.alignments, regions).select("region_id", "is_home")
+    regions = routing.regions(inputs)
+    hits = route(inputs.alignments, regions, routing.mode).select("region_id", "is_home")
     counts = (
         hits.union(regions.table.selectExpr("region_id", "NULL"))
         .groupBy("region_id")
@@ -45,13 +41,11 @@ def region_read_counts(spark: SparkSession, source: Source, *, coverage: float =
     return derive(totals, load_factor="try_divide(records, try_divide(total_records, used_regions))")
 
 
-def filter_counters(
-    spark: SparkSession, source: Source, *, coverage: float = DEFAULT_COVERAGE, mode: PairMode = PairMode.DROP_SPLIT
-) -> DataFrame:
+def filter_counters(spark: SparkSession, source: Source, *, routing: Routing = _DROPPING_SPLIT_PAIRS) -> DataFrame:
     """Account for every line of each SAM file: malformed, filtered out, or kept and routed to how many regions."""
-    inputs, mode = Inputs(spark, source), PairMode(mode)
+    inputs, mode = Inputs(spark, source), routing.mode
     lines = inputs.sam_lines
-    located = with_region_ids(sam.parse_sam(lines), EvenRegions(inputs.contigs, coverage), mode)
+    located = with_region_ids(sam.parse_sam(lines), routing.regions(inputs), mode)
     # Header lines count nowhere, but they give a file without records its row.
     everything = located.unionByName(lines.where(sam.IS_HEADER).select("file_name"), allowMissingColumns=True)
     return everything.groupBy("file_name").agg(
@@ -91,9 +85,9 @@ def split_pair_links(spark: SparkSession, source: Source, *, coverage: float = D
     )
 
 
-def approx_region_complexity(spark: SparkSession, source: Source, *, coverage: float = DEFAULT_COVERAGE) -> DataFrame:
+def approx_region_complexity(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Estimate each region's distinct fragments and distinct read starts, as a cheap preview of its duplication."""
-    return load.region_complexity(routed_alignments(Inputs(spark, source), coverage))
+    return load.region_complexity(routing.alignments(Inputs(spark, source)))
 
 
 def _describe_neighbours(records: pa.RecordBatch) -> dict:
@@ -136,12 +130,12 @@ NEIGHBOUR_STEP = RegionStep(
 
 
 def region_custom_step(
-    spark: SparkSession, source: Source, *, coverage: float = DEFAULT_COVERAGE, step: RegionStep = NEIGHBOUR_STEP
+    spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING, step: RegionStep = NEIGHBOUR_STEP
 ) -> DataFrame:
     """Run the caller's ``step`` over each region's records in sorted order.
 
     The default step compares neighbours: the largest jump in position and how often the strand changes.
     """
     inputs = Inputs(spark, source)
-    routed = with_contig_idx(routed_alignments(inputs, coverage), inputs.contigs)
+    routed = with_contig_idx(routing.alignments(inputs), inputs.contigs)
     return fold_regions(routed, [*REGION_ORDER, "rec_id"], step)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.operators import genes
-from strandloom.operators.regions import DEFAULT_COVERAGE
-from strandloom.plans.regions.routing import routed_alignments
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.session import run_together
 from strandloom.sinks.ordered import write_lines_by, write_tab_separated
 from strandloom.sinks.output import Output
@@ -47,7 +46,7 @@ def gene_counts(spark: SparkSession, source: Source, output: str | None = None)
 
 
 def region_gene_counts(
-    spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
     """Count fragments per gene inside each region, write these counts, and combine them by their maximum.
 
@@ -55,7 +54,7 @@ def region_gene_counts(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     exons = parse_exons(inputs.gtf_lines)
-    touches = genes.gene_touches(routed_alignments(inputs, coverage), exons, within=["region_id"])
+    touches = genes.gene_touches(routing.alignments(inputs), exons, within=["region_id"])
     counts = genes.count_fragments(touches, within=["region_id"]).where("gene_id IS NOT NULL")
     counts = stage(counts.select("gene_id", "region_id", "fragments"), "region-counts")
 

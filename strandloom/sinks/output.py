@@ -28,9 +28,7 @@ class Output:
     @classmethod
     def open(cls, spark: SparkSession, path: str | None) -> Self:
         """Use a folder whether or not it exists. Without a path, output lasts only as long as the application."""
-        path = str(path).rstrip("/") if path else storage.scratch_path(spark, "output")
-        storage.make_folder(spark, path)
-        return cls(spark, path)
+        return cls(spark, str(path).rstrip("/") if path else storage.scratch_path(spark, "output"))
 
     @classmethod
     def create(cls, spark: SparkSession, path: str | None) -> Self:

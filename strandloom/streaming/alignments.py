@@ -7,7 +7,7 @@ from strandloom.functions import named
 from strandloom.operators import duplicates, mates, ranges
 from strandloom.operators.filters import VERDICTS, PairMode
 from strandloom.operators.routing import route
-from strandloom.plans.region_files.options import Routing
+from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.plans.regions.planning import has_regions, save_regions
 from strandloom.plans.regions.routing import ROUTE_COLUMNS
 from strandloom.session import shuffle_tasks
@@ -20,7 +20,7 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def stream_region_routing(
-    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = Routing()
+    spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
     """Append arriving records to the folder of every region that they hit, exactly once across restarts."""
     inputs, out = open_stream(spark, source, output, routing=routing)

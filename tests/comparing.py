@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from strandloom import catalog
 
 
-def expected(folder: str | Path, name: str) -> pa.Table:
+def expected(folder: str | Path, name: str, **swaps: str) -> pa.Table:
     """What the ``.sql`` file of this name gives on the tables in ``folder``."""
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return database.sql(catalog.result_sql(name)).to_arrow_table()
+        return database.sql(catalog.result_sql(name, **swaps)).to_arrow_table()
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:

@@ -12,7 +12,8 @@ from strandloom import storage
 from strandloom.operators.aligners import BuiltInAligner
 from strandloom.plans.region_files.delivery import merge_region_files, region_bam_files
 from strandloom.plans.region_files.jobs import aligned_to_region_files, fastq_to_region_files, sam_to_region_files
-from strandloom.plans.region_files.options import Progress, Routing
+from strandloom.plans.region_files.options import Progress
+from strandloom.plans.regions.options import Routing
 from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import region_folders, report, snapshot, table_rows, visible_files

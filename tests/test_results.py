@@ -3,6 +3,7 @@
 import pytest
 
 from strandloom import catalog
+from strandloom.plans.regions.options import Routing
 from tests.comparing import assert_same, expected
 from tests.tables import lines, write_tables
 
@@ -28,6 +29,12 @@ def test_on_awkward_tables(spark, awkward, name):
     assert_same(catalog.jobs()[name](spark, awkward), wanted)
 
 
+@pytest.mark.parametrize("name", ["assign_regions", "covered_ranges", "region_gene_counts", "region_custom_step"])
+def test_with_bed_regions_and_single_reads(spark, awkward, name):
+    result = catalog.jobs()[name](spark, awkward, routing=Routing("single_end", split_by_bed=True))
+    assert_same(result, expected(awkward, name, job_regions="bed_regions", job_records="single_end_records"))
+
+
 @pytest.mark.parametrize("name", catalog.jobs())
 def test_on_empty_tables(spark, empty, name):
     result = catalog.jobs()[name](spark, empty).toArrow()

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strandloom import catalog
-from strandloom.plans.region_files.options import Routing
+from strandloom.plans.regions.options import Routing
 from strandloom.sources.inputs import Paths
 from strandloom.streaming.alignments import stream_covered_ranges, stream_mate_pairs, stream_region_routing
 from strandloom.streaming.table import UpsertTable

@@ -71,9 +71,10 @@ def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert catalog.jobs()["split_mates"](spark, Paths(fastq=str(tmp_path))).isEmpty()
 
 
-def test_a_missing_input_is_named(spark):
+def test_a_missing_input_is_named_and_leaves_no_output_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="'fastq'"):
-        catalog.jobs()["read_fastq"](spark, Paths())
+        catalog.jobs()["read_fastq"](spark, Paths(), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
 
 
 def test_inventory_lists_files_without_lines(spark, tmp_path):
