@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_lock = Lock()
+# For each setting that is changed right now: the number of open blocks, and the value from before the first.
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's settings; cores, memory and partitions are the cluster's to set."""
@@ -36,16 +41,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+    """Change one session setting for a ``with`` block. If threads overlap, the last to leave puts it back."""
+    with _lock:
+        blocks, original = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+        _changed[spark, key] = (blocks + 1, original)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        with _lock:
+            blocks, _ = _changed.pop((spark, key))
+            if blocks > 1:
+                _changed[spark, key] = (blocks - 1, original)
+            elif original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

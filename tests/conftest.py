@@ -37,7 +37,7 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Make small data behave like large: no merged partitions and no automatic broadcasts."""
     with (

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from strandloom import catalog
@@ -10,32 +12,51 @@ from tests.tables import lines, write_tables
 STATED_JOBS = [name for name in catalog.jobs() if catalog.has_result_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), vcf_lines=lines({"a.vcf": ["#CHROM"]}))
+@pytest.fixture(scope="class")
+def running(request, spark, tables):
+    """The jobs that a class's selected tests name, run four at a time since each leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, tables).toArrow(), catalog.jobs()[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(data_dir):
+        return str(data_dir / "sf0.001")
+
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_result(self, running, tables, name):
+        assert_same(running[name].result(), expected(tables, name))
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_same(catalog.jobs()[name](spark, folder), expected(folder, name))
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(awkward, many_tasks):
+        return awkward
 
+    @pytest.mark.parametrize("name", STATED_JOBS)
+    def test_result(self, running, tables, name):
+        wanted = expected(tables, name)
+        assert wanted.num_rows > 0
+        assert_same(running[name].result(), wanted)
 
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward, name):
-    wanted = expected(awkward, name)
-    assert wanted.num_rows > 0
-    assert_same(catalog.jobs()[name](spark, awkward), wanted)
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"), vcf_lines=lines({"a.vcf": ["#CHROM"]}))
+
+    @pytest.mark.parametrize("name", catalog.jobs())
+    def test_result(self, running, name):
+        assert running[name].result().num_rows == (2 if name == "dry_run_plan" else 0)
 
 
 @pytest.mark.parametrize("name", ["assign_regions", "covered_ranges", "region_gene_counts", "region_custom_step"])
 def test_with_bed_regions_and_single_reads(spark, awkward, name):
     result = catalog.jobs()[name](spark, awkward, routing=Routing("single_end", split_by_bed=True))
     assert_same(result, expected(awkward, name, job_regions="bed_regions", job_records="single_end_records"))
-
-
-@pytest.mark.parametrize("name", catalog.jobs())
-def test_on_empty_tables(spark, empty, name):
-    result = catalog.jobs()[name](spark, empty).toArrow()
-    assert result.num_rows == (2 if name == "dry_run_plan" else 0)

@@ -1,5 +1,6 @@
 """The ways taken only by large or skewed data give the same results, and really spread the work."""
 
+from contextlib import ExitStack
 from random import Random
 
 import pytest
@@ -62,6 +63,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_overlapping_changes_of_a_setting_are_undone(spark):
+    key = "spark.sql.files.openCostInBytes"
+    before, first, second = spark.conf.get(key), setting(spark, key, 1), setting(spark, key, 1)
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(key) == "1"
+    assert spark.conf.get(key) == before
+
+
 def test_routing_has_no_shuffle_and_reads_only_its_columns(spark, awkward, many_tasks):
     plan = final_plan(assign_regions(spark, awkward))
     assert "ShuffleQueryStage" not in plan and "NestedLoop" not in plan and "qual#" not in plan
