@@ -15,6 +15,10 @@ class Progress:
     waves: int = option("publish the regions in this many steps", 1)
     stop_after_waves: int | None = option("stop after this many steps, leaving the rest to a resumed run")
 
+    def __post_init__(self) -> None:
+        if self.waves < 1 or (self.stop_after_waves or 0) < 0:
+            raise ValueError("waves must be at least 1, and stop_after_waves at least 0")
+
     def open(self, inputs: Inputs, output: str | None, **settings: object) -> Output:
         """The run's folder. Its inputs and ``settings`` must be those of the first run."""
         out = (Output.open if self.resume else Output.create)(inputs.spark, output)

@@ -1,6 +1,6 @@
 """Where a job finds its inputs: in a folder of Parquet tables, in files of the usual formats, or in both."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,11 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.paths = source if isinstance(source, Paths) else Paths(tables=str(source))
+        # A mistyped path must fail before the job has claimed its output folder.
+        catalogs = (self.paths.known_sites or "").split(",")
+        for path in (*astuple(replace(self.paths, known_sites=None)), *catalogs):
+            if path and not storage.exists(spark, path):
+                raise FileNotFoundError(f"the input {path} doesn't exist")
 
     def has(self, field: str, table: str) -> bool:
         """Whether an input that a job can do without is there, under this field of ``Paths`` or as this table."""

@@ -33,6 +33,12 @@ def test_the_whole_job_stops_and_resumes(spark, awkward, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "result")), expected(awkward, "bed_split_to_region_files"))
 
 
+@pytest.mark.parametrize(("mistake", "message"), [("--dictionary=gone.dict", "gone.dict"), ("--waves=0", "waves")])
+def test_a_mistake_leaves_no_output_folder(spark, awkward, tmp_path, capsys, mistake, message):
+    assert cli.main(["aligned_to_region_files", "--tables", awkward, "--output", str(tmp_path / "out"), mistake]) == 1
+    assert message in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
 def test_an_external_aligner_needs_its_index(tmp_path, capsys):
     assert cli.main(["fastq_to_region_files", "--output", str(tmp_path / "out"), "--aligner-number", "1"]) == 1
     assert "--aligner-index" in capsys.readouterr().err
