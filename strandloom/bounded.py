@@ -16,7 +16,7 @@ _ROW_BYTES = 32
 _FIELD_BYTES = 12
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Stage one side of a join, which has flat columns, and broadcast it if it then measures small enough.
 
     Annotation is tiny beside the reads but often above Spark's own limit, which would shuffle all reads for it.
@@ -26,7 +26,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_size = " + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L", *texts])
     observed, measured = counted(rows, size=f"coalesce(sum({row_size}), 0L)")
     staged = stage(observed, "join-side")
-    return F.broadcast(staged) if measured.get["size"] <= MAX_BROADCAST_BYTES else staged
+    return F.broadcast(staged) if measured.get["size"] <= (max_bytes or MAX_BROADCAST_BYTES) else staged
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ HIDDEN_PREFIXES = ("_", ".")
 # For writes with a file per region: on a mounted disk, Hadoop would add a checksum file to each one.
 MANY_FILES_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# The tables that were staged in the innermost open ``staging_scope``.
+_staged_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged_in_scope")
+
 
 class FileEntry(NamedTuple):
     """One file of a listing."""
@@ -156,26 +161,36 @@ def publish_parts(rows: DataFrame, part: str, targets: Mapping[str, str], file_f
                 move(spark, f"{folder}/goes_to={name}", target)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, such as a header or a report."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file whole."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text, such as a header or a report."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text whole."""
+    return read_bytes(spark, path).decode()
+
+
 def listing_per_core(spark: SparkSession) -> AbstractContextManager:
     """Have readers list their paths with one task per core, instead of one per file or subfolder."""
     cores = spark.sparkContext.defaultParallelism
@@ -197,14 +212,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a session that runs in one process may do without it."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strandloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -217,5 +231,41 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of a result that is read several times; the copy outlives any executor."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    """Cut the lineage of a result that is read several times; the copy outlives any executor.
+
+    Nothing can need the shuffles that led to it again, so Spark is told to drop their files at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    _staged_in_scope.get([]).append((spark, posixpath.dirname(path)))
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return write_table(rows, path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``stage`` has made inside it."""
+    staged: list[tuple[SparkSession, str]] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for spark, folder in staged:
+            system, location = _resolve(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
+def staged_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a function stage its result and then free every table that it has staged on the way."""
+
+    @wraps(build)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _staged_in_scope.get([])
+        with staging_scope():
+            result = stage(build(*args, **kwargs), build.__name__.strip("_"))
+            outer.append(_staged_in_scope.get().pop())
+        return result
+
+    return run
