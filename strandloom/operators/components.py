@@ -1,78 +1,42 @@
-"""Connected components of a graph that falls into many separate islands."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strandloom.bounded import lookup_table
+from strandloom.functions import named
 from strandloom.operators.salting import with_group_totals
-from strandloom.storage import stage
-
-MAX_EDGES_IN_MEMORY = 1_000_000
-_LABELS_PER_BATCH = 10_000
+from strandloom.storage import stage, staged_result
 
 
-def component_labels(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for every node that isn't that smallest one.
 
-    ``edges`` has the strings ``node`` and ``neighbour`` and a number ``island`` that all edges of a component
-    share. Islands of a checked size are solved in memory, many per task. Larger ones are reduced by joins.
+    ``edges`` has ``node`` and ``neighbour``, of any ordered type. The number of passes grows with the logarithm
+    of a component's size, not with the length of its chains, and no node's edges have to meet in one task.
     """
-    edges = stage(edges, "edges")
-    large = lookup_table(edges.groupBy("island").count().where(f"count > {max_edges_in_memory}").select("island"))
-    labels = (
-        edges.join(large, "island", "left_anti")
-        .select("island", "node", "neighbour")
-        .repartition("island")
-        .sortWithinPartitions("island")
-        .mapInArrow(_label_islands, "node string, label string")
-    )
-    return labels if large.isEmpty() else labels.union(_reduce_to_stars(edges.join(large, "island", "left_semi")))
-
+    downward = edges.selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS label")
+    links = stage(downward.where("node > label").distinct(), "links")
+    while not _only_stars(links):
+        links = _contracted(links)
+    return links
 
-def _union_find(edges: Iterable[tuple[int, str, str]]) -> list[tuple[str, str]]:
-    parents: dict[str, str] = {}
 
-    def root(node: str) -> str:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, label, label, node) AS (node, label)")
 
-    for _, node, neighbour in edges:
-        low, high = sorted((root(node), root(neighbour)))
-        if low != high:
-            parents[high] = low
-    return [(node, root(node)) for node in list(parents)]
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node that points to a smaller one has any other link."""
+    nodes = _both_ways(links).groupBy("node").agg(*named(degree="count(*)", smallest="min(label)"))
+    return nodes.where("degree > 1 AND smallest < node").count() == 0
 
-def _label_islands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    labels = chain.from_iterable(_union_find(island) for _, island in groupby(edges, itemgetter(0)))
-    for some in batched(labels, _LABELS_PER_BATCH):
-        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["node", "label"])
 
+def _with_smallest(links: DataFrame) -> DataFrame:
+    return with_group_totals(links, ["node"], "label", smallest="min(least(node, label))")
 
-def _reduce_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until every component is one star.
-
-    The number of passes grows with the logarithm of a component's size, not with the length of its chains.
-    """
-
-    def with_smallest(links: DataFrame) -> DataFrame:
-        return with_group_totals(links, ["node"], "label", smallest="min(least(node, label))")
 
-    links = edges.selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS label").distinct()
-    while True:
-        both_ways = links.selectExpr("stack(2, node, label, label, node) AS (node, label)")
-        lowered = with_smallest(both_ways).where("label > node").selectExpr("label AS node", "smallest AS label")
-        stars = with_smallest(stage(lowered.distinct(), "large-star")).selectExpr(
-            "IF(label = smallest, node, label) AS node", "smallest AS label"
-        )
-        stars = stage(stars.distinct(), "small-star")
-        if stars.join(links, ["node", "label"], "left_anti").isEmpty() and stars.count() == links.count():
-            return stars
-        links = stars
+@staged_result
+def _contracted(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours, and then its smaller ones and itself, to the smallest that it sees."""
+    lowered = _with_smallest(_both_ways(links)).where("label > node").selectExpr("label AS node", "smallest AS label")
+    stars = _with_smallest(stage(lowered.distinct(), "large-star"))
+    return stars.selectExpr("IF(label = smallest, node, label) AS node", "smallest AS label").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, named
 from strandloom.functions.text import matches
-from strandloom.operators.components import MAX_EDGES_IN_MEMORY, component_labels
+from strandloom.operators.components import component_labels
 from strandloom.operators.duplicates import pair_ends
 from strandloom.operators.salting import join_salted, salted, with_group_totals
 from strandloom.storage import stage
@@ -46,12 +46,10 @@ def _links(cells: DataFrame, distance: int) -> DataFrame:
     )
     are_near = f"""exists(outline, ours -> exists(other, theirs ->
         greatest(abs(ours.x - theirs.x), ours.low - theirs.high, theirs.low - ours.high) <= {distance}))"""
-    return cells.join(shifted, list(_CELL)).where(are_near).selectExpr("xxhash64(field) AS island", "node", "neighbour")
+    return cells.join(shifted, list(_CELL)).where(are_near).select("node", "neighbour")
 
 
-def optical_clusters(
-    records: DataFrame, distance: int = MAX_PIXEL_DISTANCE, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
-) -> DataFrame:
+def optical_clusters(records: DataFrame, distance: int = MAX_PIXEL_DISTANCE) -> DataFrame:
     """``read_name``, ``cluster_name`` and ``cluster_size`` of the duplicate pairs that have a near neighbour.
 
     Cells are ``distance + 1`` pixels wide, so all spots of one cell are linked without being compared, and a
@@ -59,7 +57,7 @@ def optical_clusters(
     """
     spots = stage(_spots(records, distance), "spots")
     cells = _cells(spots)
-    labels = component_labels(_links(cells, distance), max_edges_in_memory)
+    labels = component_labels(_links(cells, distance))
     named_cells = cells.join(labels, "node", "left").selectExpr(
         *_CELL, "salts", "coalesce(label, node) AS cluster_name"
     )

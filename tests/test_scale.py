@@ -106,16 +106,13 @@ def test_spark_can_split_a_crowded_bin_of_the_overlap_join(spark, many_tasks):
         assert "skew=true" in final_plan(overlap_join(reads.withColumn("end_pos", F.col("start_pos")), exons))
 
 
-@pytest.mark.parametrize("max_edges_in_memory", [1000, 5])
-def test_components_of_long_chains(spark, max_edges_in_memory):
+def test_components_of_long_chains(spark):
     names = [f"n{number:03d}" for number in range(70)]
     Random(5).shuffle(names)
-    chains = [(0, names[:50]), (0, names[50:66]), (1, names[66:])]
-    edges = [(island, *link) for island, chain in chains for link in zip(chain, chain[1:])]
-    labels = component_labels(
-        spark.createDataFrame(edges, "island bigint, node string, neighbour string"), max_edges_in_memory
-    )
-    assert rows_of(labels) == sorted((node, min(chain)) for _, chain in chains for node in chain if node != min(chain))
+    chains = [names[:50], names[50:66], names[66:]]
+    edges = [link for chain in chains for link in zip(chain, chain[1:])]
+    labels = component_labels(spark.createDataFrame(edges, "node string, neighbour string"))
+    assert rows_of(labels) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
 def test_sharing_fragments_by_joins(spark, awkward):
