@@ -1,0 +1,75 @@
+"""Many short lists laid end to end in one NumPy array, and the hashes taken of them."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each list starts, followed by where the last one ends."""
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=bounds[1:])
+    return bounds
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive numbers from each ``starts[i]``, end to end."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
+def run_bounds(*keys: np.ndarray) -> np.ndarray:
+    """The bounds of the runs in which no key changes."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(is_bound)
+
+
+def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices of the lists, each of which exceeds ``budget`` by less than its last list."""
+    return (slice(*pair) for pair in pairwise(run_bounds(bounds_of(sizes)[:-1] // budget).tolist()))
+
+
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    """The size of each text in UTF-8; 0 for a null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+
+
+def byte_strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """The stretches of ``data`` between consecutive bounds, as Arrow strings or binaries that share its memory."""
+    offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The stretches of ``values`` between consecutive bounds, as Arrow lists."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def unlisted(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of Arrow lists; a null list counts as empty."""
+    return column.flatten().to_numpy(), bounds_of(column.value_lengths().fill_null(0).to_numpy())
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of each integer."""
+    increment, first, second = map(np.uint64, _SPLITMIX)
+    mixed = numbers.astype(np.uint64) + increment
+    mixed = (mixed ^ (mixed >> 30)) * first
+    mixed = (mixed ^ (mixed >> 27)) * second
+    return mixed ^ (mixed >> 31)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every ``width`` consecutive hashes, which depends on their order."""
+    count = max(len(hashes) - width + 1, 0)
+    total = np.zeros(count, np.uint64)
+    for place, weight in enumerate(scrambled(np.arange(width)) | 1):
+        total += hashes[place : place + count] * weight
+    return total
