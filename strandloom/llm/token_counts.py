@@ -15,7 +15,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from strandloom.functions.arrays import code_points, text_bytes, text_lengths
+from strandloom.functions.arrays import code_points, places, text_bytes, text_lengths
 from strandloom.llm.flat import bounds_of, portions
 from strandloom.llm.pieces import PieceVocabulary
 from strandloom.llm.tasks import per_worker, text_portions
@@ -43,10 +43,11 @@ class TokenCounter:
         self._cache = WordCache(self._count_words)
 
     def _search(self, words: pa.Array) -> np.ndarray:
-        """All words advance together, one character per step."""
+        """All words advance together, one character per step. Matches that run from word to word don't count."""
         characters, lengths, reach = code_points(words), text_lengths(words), self._lengths.max()
         matches = self._automaton.iter(text_bytes(words).tobytes().decode())
-        ends, pieces = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        matches = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2)
+        ends, pieces = matches[self._lengths[matches[:, 1]] <= places(lengths)[matches[:, 0]] + 1].T
         # A row holds the scores of the pieces that end with one character, the longest piece first.
         scores = np.full((len(characters), reach), -np.inf, np.float32)
         scores[ends, reach - self._lengths[pieces]] = self._scores[pieces]
@@ -58,15 +59,15 @@ class TokenCounter:
         best, tokens = np.zeros(reach + len(characters)), np.zeros(reach + len(characters), np.int64)
         best_before = sliding_window_view(best, reach)
         bounds, counts = bounds_of(lengths), np.zeros(len(words), np.int32)
-        active, places = np.arange(len(words)), bounds[:-1]
+        active, at = np.arange(len(words)), bounds[:-1]
         while len(active):
-            totals = best_before[places] + scores[places]
+            totals = best_before[at] + scores[at]
             choice = totals.argmax(axis=1)
-            counts[active] = tokens[places + choice] + 1 + (choice == reach - 1) * further_bytes[places]
-            going_on = np.flatnonzero(places + 1 < bounds[active + 1])
-            active, places = active[going_on], places[going_on]
-            best[reach + places], tokens[reach + places] = totals[going_on, choice[going_on]], counts[active]
-            places = places + 1
+            counts[active] = tokens[at + choice] + 1 + (choice == reach - 1) * further_bytes[at]
+            going_on = np.flatnonzero(at + 1 < bounds[active + 1])
+            active, at = active[going_on], at[going_on]
+            best[reach + at], tokens[reach + at] = totals[going_on, choice[going_on]], counts[active]
+            at = at + 1
         return counts
 
     def _count_words(self, words: pa.Array) -> pa.Array:
