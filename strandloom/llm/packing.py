@@ -13,7 +13,7 @@ from strandloom.bounded import collect_metadata
 from strandloom.functions import named
 from strandloom.functions.arrays import places
 from strandloom.llm.flat import byte_strings
-from strandloom.llm.packing_plan import Placement, plan_packing
+from strandloom.llm.packing_plan import GROUPS, LARGE_SHARE, Placement, plan_packing
 from strandloom.llm.tables import boxed, unboxed, with_position
 from strandloom.llm.tasks import text_portions
 from strandloom.llm.tokenizing import Encoder, Tokenization
@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int = SEQU
 
 @staged_result
 def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = 128, large_share: float = 0.25
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS, large_share: float = LARGE_SHARE
 ) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 

@@ -13,6 +13,10 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+# Rounding leaves gaps too narrow for most small pieces, so few pieces count as large and their groups are fine.
+GROUPS = 256
+LARGE_SHARE = 1 / 3
+
 _TOLERANCE = 1e-9
 _MAX_PIVOTS_PER_SIZE = 20
 
