@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions import derive, named
-from strandloom.llm.flat import bounds_of, lists, run_bounds, unlisted
+from strandloom.functions.flat import bounds_of, lists, run_bounds, unlisted
 from strandloom.llm.jaccard.shingles import Similarity
 from strandloom.llm.jaccard.voronoi import PIVOTS, Sets, cells_of, join_region
 from strandloom.llm.tasks import whole_groups

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions import named
-from strandloom.llm.flat import bounds_of, lists, ranges
+from strandloom.functions.flat import bounds_of, lists, ranges
 from strandloom.llm.jaccard.shingles import Similarity, shingle_sets
 from strandloom.llm.tasks import text_portions
 from strandloom.operators.components import component_labels

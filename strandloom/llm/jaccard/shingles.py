@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strandloom.llm.flat import bounds_of, ranges, window_hashes
-from strandloom.llm.words import Words, string_hashes
+from strandloom.functions.flat import bounds_of, ranges
+from strandloom.llm.hashing import string_hashes, window_hashes
+from strandloom.llm.words import Words
 
 _LENGTH_BITS = 7
 _HASH_BITS = 56

@@ -5,7 +5,7 @@ Some members of a region are *open*. The region owes every link that has an open
 
 import numpy as np
 
-from strandloom.llm.flat import bounds_of, portions, ranges
+from strandloom.functions.flat import bounds_of, portions, ranges
 from strandloom.llm.jaccard.shingles import Similarity
 
 PIVOTS = 16

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions import named
-from strandloom.llm.flat import portions, run_bounds, unlisted
+from strandloom.functions.flat import portions, run_bounds, unlisted
 from strandloom.llm.hilbert import Curve
 from strandloom.llm.tables import bounded_sample, with_position
 from strandloom.session import shuffle_tasks

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strandloom.bounded import collect_metadata
 from strandloom.functions import named
 from strandloom.functions.arrays import places
-from strandloom.llm.flat import byte_strings
+from strandloom.functions.flat import byte_strings
 from strandloom.llm.packing_plan import GROUPS, LARGE_SHARE, Placement, plan_packing
 from strandloom.llm.tables import boxed, unboxed, with_position
 from strandloom.llm.tasks import text_portions

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from strandloom.functions.arrays import code_points, text_bytes, text_lengths
-from strandloom.llm.flat import bounds_of, byte_lengths, byte_strings, lists, portions, run_bounds, unlisted
+from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings, lists, portions, run_bounds, unlisted
 from strandloom.llm.pieces import PieceVocabulary
 from strandloom.llm.tasks import PORTION_BYTES, per_worker, text_portions
 from strandloom.llm.words import WordCache

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from strandloom.functions.arrays import text_bytes
-from strandloom.llm.flat import bounds_of, byte_lengths, byte_strings
+from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings
 
 SPACE_MARK = "▁"
 

@@ -18,20 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions import named
-from strandloom.llm.flat import (
-    bounds_of,
-    byte_lengths,
-    byte_strings,
-    portions,
-    ranges,
-    run_bounds,
-    scrambled,
-    unlisted,
-    window_hashes,
-)
+from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings, portions, ranges, run_bounds, unlisted
+from strandloom.llm.hashing import scrambled, string_hashes, window_hashes
 from strandloom.llm.tables import boxed, unboxed
 from strandloom.llm.tasks import PORTION_BYTES, text_portions, whole_groups
-from strandloom.llm.words import Words, string_hashes
+from strandloom.llm.words import Words
 from strandloom.session import shuffle_tasks
 from strandloom.storage import stage, staged_result
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from strandloom.llm.flat import byte_lengths, portions
+from strandloom.functions.flat import byte_lengths, portions
 
 PORTION_BYTES = 2 << 20
 

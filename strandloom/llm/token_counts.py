@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from strandloom.functions.arrays import code_points, places, text_bytes, text_lengths
-from strandloom.llm.flat import bounds_of, portions
+from strandloom.functions.flat import bounds_of, portions
 from strandloom.llm.pieces import PieceVocabulary
 from strandloom.llm.tasks import per_worker, text_portions
 from strandloom.llm.words import WordCache

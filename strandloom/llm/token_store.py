@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from strandloom import storage
 from strandloom.formats.bgzf import locate
-from strandloom.llm.flat import bounds_of, byte_strings, portions, run_bounds
+from strandloom.functions.flat import bounds_of, byte_strings, portions, run_bounds
 from strandloom.llm.tables import bounded_sample
 from strandloom.llm.tasks import PORTION_BYTES, text_portions
 from strandloom.llm.tokenizing import Encoder, Tokenization

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from strandloom.llm.flat import bounds_of, lists, unlisted
+from strandloom.functions.flat import bounds_of, lists, unlisted
 from strandloom.llm.tasks import per_worker
 from strandloom.llm.words import WordCache, Words
 

@@ -1,4 +1,4 @@
-"""The words of a batch of texts, found, hashed and looked up without a Python loop."""
+"""The words of a batch of texts, found and looked up without a Python loop."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strandloom.functions.arrays import places, text_bytes
-from strandloom.llm.flat import bounds_of, byte_lengths, byte_strings, scrambled
+from strandloom.functions.arrays import text_bytes
+from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings
+from strandloom.llm.hashing import string_hashes
 
 SPACE = ord(" ")
 
@@ -43,14 +44,6 @@ class Words:
         return spaced.tobytes(), bounds
 
 
-def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, none of which is empty: its bytes, summed with a random weight per place."""
-    sizes = byte_lengths(strings)
-    weights = (scrambled(np.arange(sizes.max(initial=0))) | 1).take(places(sizes))
-    weights *= text_bytes(strings) + np.uint16(1)
-    return scrambled(np.add.reduceat(weights, bounds_of(sizes)[:-1]))
-
-
 class WordCache:
     """A costly function of words, which is asked only about those that it hasn't answered lately.
 
