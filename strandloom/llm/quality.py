@@ -100,16 +100,21 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
 
 
 def _tuned_cutoffs(tuning: DataFrame) -> dict[str, float]:
-    """Per rule, the middle of the cutoffs at which bad documents rejected outnumber good ones most, if they ever do."""
+    """Per rule, the middle of the cutoffs at which the bad documents rejected outnumber the good ones most.
+
+    Only the lead beyond two standard deviations of chance counts, so a rule that tells nothing gets no cutoff.
+    """
     signals = ", ".join(f"'{rule}', ceil({_GRID} * {signal})" for rule, signal in SIGNALS.items())
     cells = (
         tuning.selectExpr("is_good", f"stack({len(SIGNALS)}, {signals}) AS (rule, cell)")
         .groupBy("rule", "cell")
-        .agg(*named(net="sum(IF(is_good, -1, 1))"))
+        .agg(*named(net="sum(IF(is_good, -1, 1))", members="count(*)"))
     )
     downward = "OVER (PARTITION BY rule ORDER BY cell DESC)"
     cuts = cells.selectExpr(
-        "rule", f"sum(net) {downward} AS gain", f"(cell - 1 + lead(cell, 1, 0) {downward}) / {2 * _GRID} AS cutoff"
+        "rule",
+        f"sum(net) {downward} - 2 * sqrt(sum(members) {downward}) AS gain",
+        f"(cell - 1 + lead(cell, 1, 0) {downward}) / {2 * _GRID} AS cutoff",
     )
     best = cuts.where("gain > 0 AND cutoff >= 0").groupBy("rule").agg(F.expr("max(struct(gain, cutoff)).cutoff"))
     return dict(best.collect())

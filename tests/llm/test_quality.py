@@ -36,7 +36,7 @@ def test_measures_of_odd_rows_without_any_labels(spark):
     rows = [(*row, None) for row in [*odd_rows(), *enumerate(repeats, 1000)]]
     judged = judge_quality(documents(spark, rows, SCHEMA), documents(spark, [(1000, None), (None, 1)], LABELS))
     assert bag(judged.select(*COUNTS)) == bag((doc_id, *measures(text)) for doc_id, text, _ in rows)
-    assert judged.where("kept = NOT base_failed").count() == len(rows)
+    assert judged.where("kept != base_failed").count() == len(rows)
 
 
 @pytest.mark.parametrize(("failures", "trials"), [(0, 59), (3, 200), (40, 1000)])
