@@ -43,7 +43,7 @@ FEATURES = {
     "is_masked": f"hit.value RLIKE r'{MASKED_AT}|{MASKED_DOT}| (?i:dot) '",
     "has_at_sign": "contains(hit.value, '@')",
     "common_domain": rf"lower(hit.value) RLIKE r'\b(?:{_COMMON_DOMAINS})$'",
-    "like_ipv6": r"hit.value RLIKE r'\p{XDigit}{4}.*::|(?::.+){7}'",
+    "like_ipv6": r"hit.value RLIKE r'\p{XDigit}{4}.{0,30}::|(?::\p{XDigit}{1,4}){7}'",
     "dial_prefix": r"hit.value RLIKE r'^(?:[+(]|0[0-9])'",
     "like_phone": r"hit.value RLIKE r'^(?:\+?[0-9]{1,2}[ .-])?\(?[0-9]{3}[ .)-]+[0-9]{3}[ .-][0-9]{4}$'",
     "like_ssn": "hit.value RLIKE '^[0-9]{3}-[0-9]{2}-[0-9]{4}$'",
