@@ -35,7 +35,7 @@ GENERATORS = (
     ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"),
     ("card", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{3,4})?)(?![0-9])"),
     ("phone", r"(?<![0-9])(?:\+?[0-9]{1,2}[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
-    ("phone", r"(?<![0-9+])[+(]?[0-9](?:[ ./()-]{0,2}[0-9]){6,14}(?![0-9])"),
+    ("phone", r"(?<![0-9+])[+(]?[0-9](?:[ ./()-]{0,2}[0-9]){6,14}(?!\.?[0-9])"),
     ("ssn", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
