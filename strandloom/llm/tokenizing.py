@@ -1,10 +1,10 @@
 """Token ids from a ``tokenizers`` vocabulary file."""
 
 import hashlib
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from strandloom.functions.flat import bounds_of, lists, unlisted
+from strandloom.functions.arrays import text_bytes
+from strandloom.functions.flat import bounds_of, byte_strings, lists, unlisted
 from strandloom.llm.tasks import per_worker
 from strandloom.llm.words import WordCache, Words
 
-_SPACING_PROBE = " One two,\tthree \r\n\n4\x0b5\x0c it 's  ! ? six "
+_PROBE = " One two,\tThree. \r\n\n4\x0b5\x0c it 's It's, e.g. Mr. ! ? Zyxwv. six "
 _WORDS_PER_CALL = 256
 
 
@@ -42,11 +43,28 @@ class Tokenization:
         return per_worker(spark, partial(Encoder, self))
 
 
+def _plain_words(words: Words) -> tuple[pa.Array, np.ndarray]:
+    return words.strings(), words.bounds
+
+
+def _base_forms(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The words without an initial capital, and with a final comma or full stop as a word of its own."""
+    data, bounds = text_bytes(words.strings()).copy(), bounds_of(words.sizes)
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    longer = np.flatnonzero(words.sizes > 1)
+    firsts, lasts = bounds[longer], bounds[longer + 1] - 1
+    data[firsts[(data[firsts] >= ord("A")) & (data[firsts] <= ord("Z")) & is_small[firsts + 1]]] += ord("a") - ord("A")
+    cut = longer[((data[lasts] == ord(",")) | (data[lasts] == ord("."))) & is_small[lasts - 1]]
+    forms = byte_strings(data, np.insert(bounds, cut + 1, bounds[cut + 1] - 1))
+    return forms, words.bounds + np.searchsorted(cut, words.bounds)
+
+
 class Encoder:
     """Gives the library's ids for whole texts, without its begin and end tokens.
 
     A tokenizer that drops white space encodes every word by itself. It is then asked about each distinct word
-    once, which is many times faster than handing it the texts, as is done for any other tokenizer.
+    once, which is many times faster than handing it the texts, as is done for any other tokenizer. If it also
+    ignores case and splits off punctuation, forms of a word share one answer. A probe text tells which it does.
     """
 
     def __init__(self, tokenization: Tokenization):
@@ -55,8 +73,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._end_id, *self._tokenizer.get_vocab().values())
-        word_by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
-        self._cache = WordCache(self._word_ids) if word_by_word == self._ids(_SPACING_PROBE) else None
+        self._cache = WordCache(self._word_ids)
+        self._split = next(filter(self._is_faithful, (_base_forms, _plain_words)), None)
+
+    def _is_faithful(self, split: Callable[[Words], tuple[pa.Array, np.ndarray]]) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        by_word = self._word_ids(split(Words(pa.array([_PROBE])))[0]).flatten().to_pylist()
+        return by_word == self._ids(_PROBE) and all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -72,10 +95,10 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text's closed by the end id, and the texts' bounds in them."""
-        if self._cache is None:
+        if self._split is None:
             ids, bounds = unlisted(pa.array(map(self._ids, texts.fill_null("").to_pylist()), pa.list_(pa.int32())))
         else:
-            words = Words(texts)
-            ids, word_bounds = unlisted(self._cache(words.strings()))
-            bounds = word_bounds[words.bounds]
+            words, text_bounds = self._split(Words(texts))
+            ids, word_bounds = unlisted(self._cache(words))
+            bounds = word_bounds[text_bounds]
         return np.insert(ids.view("<u4"), bounds[1:], self._end_id), bounds + np.arange(len(bounds))

@@ -47,13 +47,13 @@ class Words:
 class WordCache:
     """A costly function of words, which is asked only about those that it hasn't answered lately.
 
-    A word's hash names the slot that points to its last answer; the word itself is compared before that is used.
-    The cache starts afresh when it holds more than ``max_bytes``.
+    A word's hash names two slots, of which one may point to its answer; the word itself is compared before that is
+    used. The cache starts afresh when it holds more than ``max_bytes``.
     """
 
     _SLOT_BITS = 23
 
-    def __init__(self, solve: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, solve: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
         self._solve, self._max_bytes = solve, max_bytes
         self._clear()
 
@@ -62,14 +62,19 @@ class WordCache:
         self._words = pa.array([" "])
         self._answers = self._solve(self._words)
 
+    def _holds(self, slots: np.ndarray, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.equal(self._words.take(self._slots[slots]), words))
+
     def __call__(self, words: pa.Array) -> pa.Array:
         """One answer per word."""
         if self._words.nbytes + self._answers.nbytes > self._max_bytes:
             self._clear()
         coded = words.dictionary_encode()
-        slots = string_hashes(coded.dictionary) >> (64 - self._SLOT_BITS)
-        entries = self._slots[slots]
-        is_new = pc.not_equal(self._words.take(entries), coded.dictionary).to_numpy(zero_copy_only=False)
+        hashes = string_hashes(coded.dictionary)
+        first, second = hashes >> (64 - self._SLOT_BITS), hashes & (len(self._slots) - 1)
+        is_home = (self._slots[first] == 0) | self._holds(first, coded.dictionary)
+        slots = np.where(is_home, first, second)
+        entries, is_new = self._slots[slots], ~self._holds(slots, coded.dictionary)
         if is_new.any():
             new_words = coded.dictionary.filter(is_new)
             self._answers = pa.concat_arrays([self._answers, self._solve(new_words)])

@@ -4,6 +4,7 @@ import json
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,13 @@ def test_encoder_gives_the_ids_of_the_library(name):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_forms_of_a_word_are_encoded_as_the_library_does(tokenization, library_ids):
+    random, parts = Random(2), [*"aestWIA.,' \né\u030a", "<|endoftext|>", "<|Endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(2000)]
+    ids, bounds = Encoder(tokenization)(pa.array(texts))
+    assert [part[:-1].tolist() for part in np.split(ids, bounds[1:-1])] == list(map(library_ids, texts))
+
+
 def test_word_cache_asks_once_and_stays_right_when_it_starts_afresh():
     asked = []
 
