@@ -53,7 +53,8 @@ def _measure_chunk(rows: pa.Table, similarity: Similarity) -> pa.Table:
 @staged_result
 def _measured(members: DataFrame, sets: DataFrame, similarity: Similarity, max_weight: int) -> DataFrame:
     """Draw pivots among each region's open members, and measure its members against them in chunks."""
-    members = derive(members, chunks=f"ceil((open_weight + closed_weight) / {max_weight})", draw="xxhash64(region, set_no)")
+    weight = "(open_weight + closed_weight)"
+    members = derive(members, chunks=f"ceil({weight} / {max_weight})", draw="xxhash64(region, set_no)")
     drawn = members.where("is_open").groupBy("region", "chunks", F.pmod("draw", PIVOTS))
     pivots = drawn.agg(*named(set_no="min_by(set_no, draw)")).join(sets, "set_no")
     copies = derive(pivots, is_copy="true", chunk="explode(sequence(0, chunks - 1))")
@@ -90,9 +91,8 @@ def _cut(members: DataFrame, max_weight: int) -> tuple[DataFrame, DataFrame]:
     )
     pays = f"sum(open) > {max_weight} AND 2 * sum(open * weight) < sum(open) * sum(at_home)"
     worthwhile = stage(cells.groupBy("region").agg(*named(pays=pays)).where("pays"), "regions-to-cut")
-    cut = derive(
-        copies.join(worthwhile, "region", "left_semi"), region="xxhash64(region, cell)", is_open="is_open AND cell = home"
-    )
+    cut = copies.join(worthwhile, "region", "left_semi")
+    cut = derive(cut, region="xxhash64(region, cell)", is_open="is_open AND cell = home")
     return cut, members.join(worthwhile, "region", "left_anti")
 
 

@@ -67,7 +67,8 @@ def whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_portions(batches):
             shingles, bounds = shingle_sets(part["text"], similarity.words)
-            yield pa.record_batch({"doc_id": part["doc_id"], "size": np.diff(bounds), "shingles": lists(shingles, bounds)})
+            columns = [part["doc_id"], np.diff(bounds), lists(shingles, bounds)]
+            yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
 
     sets = texts.mapInArrow(shingled, "doc_id bigint, size bigint, shingles array<bigint>")
     return stage(sets.withColumn("set_no", F.monotonically_increasing_id()), "sets")

@@ -178,4 +178,5 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     index = _index(entries, total, dimensions, longest, search)
     reach = _window_reach(index, n_queries, dimensions, k, search)
     passes = batched(range(search.curves), search.curves_per_pass)
-    return _reranked(reduce(DataFrame.union, (_search_windows(index, some, reach, dimensions, k) for some in passes)), k)
+    matches = (_search_windows(index, curves, reach, dimensions, k) for curves in passes)
+    return _reranked(reduce(DataFrame.union, matches), k)

@@ -111,8 +111,8 @@ class _Packer:
 
     def _put(self, run: _Run, sequences: int, length: int, each: int) -> tuple[_Run, _Run]:
         """Add ``each`` pieces to the first ``sequences`` of a run. Gives these sequences, and the others."""
-        count = sequences * each
-        self.placements.append(Placement(length, self.placed[length], count, run.first, each, self._capacity - run.room))
+        count, used = sequences * each, self._capacity - run.room
+        self.placements.append(Placement(length, self.placed[length], count, run.first, each, used))
         self.placed[length] += count
         filled = _Run(run.room - each * length, run.first, sequences)
         return filled, _Run(run.room, run.first + sequences, run.sequences - sequences)

@@ -46,7 +46,8 @@ class PieceCodec:
         self._pair_keys, self._pair_ranks, self._pair_pieces = map(np.array, zip(*table))
         self._surfaces = pa.array(vocabulary.surfaces, pa.binary())
         self._drops_space = np.zeros(len(vocabulary.surfaces), bool)
-        self._drops_space[[number for piece, number in vocabulary.ids.items() if piece[0] == " "]] = vocabulary.adds_space
+        if vocabulary.adds_space:
+            self._drops_space[[number for piece, number in vocabulary.ids.items() if piece[0] == " "]] = True
         self._cache = WordCache(self._encode_words)
 
     def _symbol(self, spelling: str) -> int | None:
@@ -57,7 +58,8 @@ class PieceCodec:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
         keys = symbols[lefts].astype(np.int64) << _SYMBOL_BITS | symbols[rights]
         rows = np.searchsorted(self._pair_keys, keys)
-        return np.where((self._pair_keys[rows] == keys) & (owners[lefts] == owners[rights]) & (lefts < rights), rows, -1)
+        in_one_word = (owners[lefts] == owners[rights]) & (lefts < rights)
+        return np.where(in_one_word & (self._pair_keys[rows] == keys), rows, -1)
 
     def _merge_rounds(self, symbols: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The final symbols and their words' numbers, as the words finish."""
@@ -83,12 +85,15 @@ class PieceCodec:
             yield np.array(finished, np.int32), np.full(len(finished), owner)
 
     def _merge_by_queue(self, symbols: list[int]) -> list[int]:
+        """Finish one word, kept as a linked list in which -1 marks the end and the symbols that were merged away."""
         symbols = [*symbols, -1]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         queue: list[tuple[int, int, int]] = []
 
         def merge_at(left: int) -> tuple[int, int] | None:
-            return self._merges.get(symbols[left] << _SYMBOL_BITS | symbols[after[left]]) if symbols[left] >= 0 else None
+            if symbols[left] < 0:
+                return None
+            return self._merges.get(symbols[left] << _SYMBOL_BITS | symbols[after[left]])
 
         def offer(*lefts: int) -> None:
             for left in lefts:
@@ -148,8 +153,8 @@ class PieceCodec:
 def _bpe_vocabulary(model_path: str) -> PieceVocabulary:
     """The model's vocabulary, once its first pieces have shown that the model does nothing but merge pairs."""
     vocabulary = PieceVocabulary.from_file(model_path)
-    probe = "".join(list(vocabulary.ids)[:_PROBE_PIECES])
-    if PieceCodec(vocabulary).encode(pa.array([probe])).to_pylist() != SentencePieceProcessor(model_path).encode([probe]):
+    probe = ["".join(list(vocabulary.ids)[:_PROBE_PIECES])]
+    if PieceCodec(vocabulary).encode(pa.array(probe)).to_pylist() != SentencePieceProcessor(model_path).encode(probe):
         raise ValueError(f"{model_path} isn't a BPE model, or has user-defined symbols")
     return vocabulary
 

@@ -19,12 +19,14 @@ _SETS = {
 # Per kind: forms that speak for themselves, forms that need an introduction, and such introductions.
 _PERSONAL = {
     "email": (
-        "~@~.com|~.~##@~.~.org|~é~@~.fr|~ [at] ~ [dot] com|~(at)~.de|~ at ~ dot net|~ @ ~.es|~.~{at}~{dot}~|~ AT ~ DOT org",
+        "~@~.com|~.~##@~.~.org|~é~@~.fr|~ [at] ~ [dot] com|~(at)~.de|~ at ~ dot net"
+        "|~ @ ~.es|~.~{at}~{dot}~|~ AT ~ DOT org",
         "~ at ~.com|~.~ at ~.edu",
         "email|e-mail:|contact|write to|correo:|courriel :|Kontakt:",
     ),
     "ip": (
-        "1##.!#.#.1##|!#[.]1##[.]!#[.]#|1##(.)#(.)!#(.)!#|2001:db8::&&&&|fe80::&&&:&&&&:&&&&|2###:&&&:&&&&:&:&&&&:&&:&&&:&&&&",
+        "1##.!#.#.1##|!#[.]1##[.]!#[.]#|1##(.)#(.)!#(.)!#"
+        "|2001:db8::&&&&|fe80::&&&:&&&&:&&&&|2###:&&&:&&&&:&:&&&&:&&:&&&:&&&&",
         "!#.1##.!#.!#",
         "IP|host|server at|login from|client address",
     ),
@@ -40,7 +42,11 @@ _PERSONAL = {
         "phone|Tel.:|call me on|mobile|fax|Telefon|téléphone :|teléfono",
     ),
     "ssn": ("###-##-####", "#########|### ## ####", "SSN|SSN:|social security number"),
-    "iban": ("DE## #### #### #### #### ##|FR#########################|GB## ^^^^ #### #### #### ##", "NL##^^^^##########", "IBAN|account|Konto"),
+    "iban": (
+        "DE## #### #### #### #### ##|FR#########################|GB## ^^^^ #### #### #### ##",
+        "NL##^^^^##########",
+        "IBAN|account|Konto",
+    ),
     "secret": (
         f"ghp_{'*' * 35}#|sk-#{'*' * 31}|AKIA^^#^^^^#^^^#^^^^|xoxb-##########-{'*' * 24}",
         f"{'&' * 32}|{'&' * 40}|{'&' * 64}|#{'*' * 19}|{'*' * 42}#=",

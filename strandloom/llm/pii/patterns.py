@@ -27,10 +27,11 @@ MASKED_AT = r" ?[\[({<](?i:at)[\])}>] ?"
 MASKED_DOT = r" ?[\[({<](?:(?i:dot)|\.)[\])}>] ?"
 _NAME = r"[\p{L}0-9_%+-]{1,64}+"
 _DOT = rf"(?:{MASKED_DOT}| (?i:dot) |\.)"
+_MAILBOX = rf"(?<![\p{{L}}0-9_%+-]){_NAME}(?:{_DOT}{_NAME}){{0,3}}"
 
 # The generators of candidates, as kind and pattern. They aim at recall and may overlap.
 GENERATORS = (
-    ("email", rf"(?<![\p{{L}}0-9_%+-]){_NAME}(?:{_DOT}{_NAME}){{0,3}}(?:{MASKED_AT}| ?@ ?| (?i:at) )(?:{_NAME}{_DOT}){{1,4}}\p{{L}}{{2,}}+"),
+    ("email", rf"{_MAILBOX}(?:{MASKED_AT}| ?@ ?| (?i:at) )(?:{_NAME}{_DOT}){{1,4}}\p{{L}}{{2,}}+"),
     ("ip", rf"(?<![0-9])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?![0-9])"),
     ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"),
     ("card", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{3,4})?)(?![0-9])"),

@@ -12,7 +12,8 @@ def _spans(model: SpanModel) -> str:
     """The strict spans of ``body``, and the accepted candidates that lie inside no other span, by their start."""
 
     def keyed(hits: str, is_added: bool) -> str:
-        return f"transform({hits}, hit -> struct(hit.start, -hit.end AS longest_first, {is_added} AS added, hit.kind, hit.end))"
+        fields = f"hit.start, -hit.end AS longest_first, {is_added} AS added, hit.kind, hit.end"
+        return f"transform({hits}, hit -> struct({fields}))"
 
     accepted = f"filter({CANDIDATES}, hit -> {model.accepts()})"
     return let(
@@ -29,8 +30,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     overlap. A null or empty text has none. Ids aren't read, so null and repeated ones make no difference.
     """
     by_kind = f"sort_array(transform({_spans(model)}, span -> struct(span.kind, span.start, span.end, span.added)))"
-    spelled = f"transform({by_kind}, span -> struct(array{KINDS!r}[span.kind] AS kind, span.start, span.end, span.added))"
-    return derive(docs, spans=on_text(spelled, "text"))
+    spelled = f"struct(array{KINDS!r}[span.kind] AS kind, span.start, span.end, span.added)"
+    return derive(docs, spans=on_text(f"transform({by_kind}, span -> {spelled})", "text"))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

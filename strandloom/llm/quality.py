@@ -91,9 +91,8 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
         "n_non_letters": r"regexp_count(text, r'[^\p{L}\s\p{M}]')",
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i + 1)))",
     }
-    measured = parts.selectExpr(
-        "doc_id", "stratum", "xxhash64(text) AS content", *(f"bigint({count}) AS {name}" for name, count in counts.items())
-    )
+    numbers = (f"bigint({count}) AS {name}" for name, count in counts.items())
+    measured = parts.selectExpr("doc_id", "stratum", "xxhash64(text) AS content", *numbers)
     return derive(
         measured, base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     )
@@ -122,10 +121,8 @@ def _tuned_cutoffs(tuning: DataFrame) -> dict[str, float]:
 
 def _first_rejecting_step(cutoffs: dict[str, float]) -> str:
     """Step ``s`` puts a rule's cutoff ``(1 - s / steps) ** 2`` of the way from its tuned value up to 1."""
-    steps = (
-        f"IF({SIGNALS[rule]} > {cutoff}D, floor({_STEPS} * (1 - sqrt(({SIGNALS[rule]} - {cutoff}D) / {1 - cutoff}D))), NULL)"
-        for rule, cutoff in cutoffs.items()
-    )
+    excesses = (f"({SIGNALS[rule]} - {cutoff}D) / {1 - cutoff}D" for rule, cutoff in cutoffs.items())
+    steps = (f"IF({excess} > 0, floor({_STEPS} * (1 - sqrt({excess}))), NULL)" for excess in excesses)
     return f"1 + least({', '.join(['NULL', str(_STEPS), *steps])})"
 
 
@@ -152,7 +149,8 @@ def _certified_steps(good: DataFrame, guarantee: Guarantee) -> DataFrame:
     groups = sized.groupBy(*named(group=f"IF(size >= {fewest_trials(tests)}, {_OWN}, {_POOLED})")).agg(
         *named(trials="sum(count)", rejected=f"array({rejected})")
     )
-    passes = f"failures <= {rate}D * trials AND {log_binomial_tail('failures', 'trials', rate)} <= {log(error / tests)}D"
+    tail = log_binomial_tail("failures", "trials", rate)
+    passes = f"failures <= {rate}D * trials AND {tail} <= {log(error / tests)}D"
     return groups.selectExpr("group.*", f"size(filter(rejected, failures -> {passes})) AS certified")
 
 

@@ -39,7 +39,9 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def stored_tokens(spark: SparkSession, tables: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, tables: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as a token store, and report what reading each of them back gives."""
     output = output or scratch_path(spark, "token-store")
     tokenization = Tokenization.from_file(tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=2)

@@ -6,7 +6,7 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use on the inside or in their results.
-CLASHING = ("row", "position", "salt", "words", "hit", "body", "start", "count", "cut", "variant", "found", "dotted.name")
+CLASHING = "row position salt words hit body start count cut variant found dotted.name".split()
 
 ODD_TEXTS = [
     None,
@@ -36,7 +36,8 @@ def prose(random: Random, words: int, vocabulary: int = 5000) -> str:
     def word(number: int) -> str:
         return syllables[number % len(syllables)] + (word(number // len(syllables)) if number >= len(syllables) else "")
 
-    return "".join(word(random.randrange(vocabulary)) + random.choice([" "] * 14 + [".\n"]) for _ in range(words)).strip()
+    spaces = [" "] * 14 + [".\n"]
+    return "".join(word(random.randrange(vocabulary)) + random.choice(spaces) for _ in range(words)).strip()
 
 
 def edited(random: Random, text: str, changes: int) -> str:

@@ -62,7 +62,7 @@ def families(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(1, Fraction(1, 2)), Similarity(2, Fraction(1))])
+@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(1, Fraction(1, 2)), Similarity(2, 1)])
 @pytest.mark.parametrize("seed", range(2))
 def test_recursion_inside_a_task(similarity, seed):
     texts = families(seed)
@@ -88,7 +88,7 @@ def test_a_dense_group_costs_one_set_of_pivots():
 
 @pytest.mark.parametrize("similarity", [STRICT, Similarity()])
 def test_equals_brute_force(spark, similarity):
-    copies = ["Ten Words of A text that comes in many copies"] * 100 + ["ten  words of a TEXT that comes in many copies\n"]
+    copies = ["Ten Words of A text that is in many a copy"] * 100 + ["ten  words of a TEXT that is in many a copy\n"]
     rows = [*odd_rows(), *enumerate([*families(3), *copies, "É a", "é a", "é A", None], 1000)]
     assert bag(similarity_classes(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
@@ -97,7 +97,8 @@ def test_recursion_across_tasks_needs_no_screening(spark):
     rows = list(enumerate(families(4)))
     sets = whole_sets(documents(spark, rows).select("doc_id", "text"), STRICT)
     links = spanning_links(sets.selectExpr("0L AS region", "set_no"), sets, STRICT, max_weight=2500).collect()
-    assert smallest_reachable(range(len(rows)), links) == {doc_id: label for doc_id, _, label in brute_force(rows, STRICT)}
+    expected = {doc_id: label for doc_id, _, label in brute_force(rows, STRICT)}
+    assert smallest_reachable(range(len(rows)), links) == expected
 
 
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):

@@ -15,7 +15,7 @@ SCHEMA = "vec_id bigint, embedding array<float>"
 
 
 def recall(rows, vectors: np.ndarray, k: int) -> float:
-    """Check the scores and the order of a result for every twentieth vector, and measure how much of the truth it has."""
+    """Check the scores and the order of a result for every twentieth vector, and measure its recall."""
     hits = []
     for query in range(0, len(vectors), 20):
         scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]

@@ -102,4 +102,5 @@ def test_digests_of_the_sample_corpus(spark, data_dir, library, vocabulary):
     docs = pq.read_table(tables / "documents.parquet").to_pydict()
     expected = [(doc_id, *digests(ids)) for doc_id, ids in zip(docs["doc_id"], library.encode(docs["text"]))]
     assert bag(piece_round_trip(spark, str(tables))) == bag(expected)
-    assert bag(unigram_token_counts(spark, str(tables))) == bag(zip(docs["doc_id"], unigram_counts(vocabulary, docs["text"])))
+    counts = unigram_counts(vocabulary, docs["text"])
+    assert bag(unigram_token_counts(spark, str(tables))) == bag(zip(docs["doc_id"], counts))

@@ -22,7 +22,8 @@ def digits(match: str) -> list[int]:
 
 
 def passes_luhn(match: str) -> bool:
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits(match)))) % 10 == 0
+    weighted = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(match))))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -34,8 +35,8 @@ PLAIN_RULES = {
 
 
 def strict_spans(text: str | None) -> list[tuple]:
-    rules = PLAIN_RULES.items()
-    return [(kind, *hit.span()) for kind, (form, check) in rules for hit in re.finditer(form, text or "") if check(hit[0])]
+    rules, text = PLAIN_RULES.items(), text or ""
+    return [(kind, *hit.span()) for kind, (form, check) in rules for hit in re.finditer(form, text) if check(hit[0])]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def model(spark):
 
 def test_strict_spans_equal_the_plain_patterns(spark, model):
     random = Random(7)
-    parts = [*"ab.@-+ 0129.(😀é\n_", "a@b.cd", "10.0.0.1", ".255", "256", "000", "4111111111111111", "4111 1111 ", "+49 30 1234"]
+    parts = [*"ab.@-+ 0129.(😀é\n_", "a@b.cd", "10.0.0.1", ".255", "256", "000"]
+    parts += ["4111111111111111", "4111 1111 ", "+49 30 1234"]
     noise = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(1500)]
     rows = [*odd_rows(), *enumerate([*noise, "a@b.c_d@e.f+g@h.i"], 1000)]
     found = find_personal_data(documents(spark, rows), model).collect()
@@ -82,7 +84,8 @@ def test_redaction(spark, model):
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" ok': 'token = "[SECRET]" ok',
         "SSN 123-45-6789 and DE89 3704 0044 0532 0130 00": "SSN [SSN] and [IBAN]",
     }
-    harmless = [None, "", "Released on 2021-03-14 as version 2.0.", "order 4111111111111112 shipped", "meet at noon. Bye"]
+    harmless = [None, "", "Released on 2021-03-14 as version 2.0.", "order 4111111111111112 shipped"]
+    harmless += ["meet at noon. Bye"]
     docs = documents(spark, list(enumerate([*changed, *harmless])))
     redacted = redact_personal_data(docs, model)
     rows = redacted.orderBy("doc_id").collect()

@@ -49,8 +49,9 @@ def test_binomial_tail_is_exact(spark, failures, trials):
 def test_each_stratum_gets_only_the_strictness_that_its_holdout_proves(spark):
     random = Random(6)
     # Good "code" has as many symbols as junk has, and "rare" has too few labels to prove anything.
-    kinds = [("prose", 1, 0.0, 900), ("prose", 0, 0.6, 1200), ("code", 1, 0.6, 400), ("rare", 1, 0.0, 20), ("rare", 0, 0.6, 20)]
-    truth = [(lang, quality, with_symbols(random, share)) for lang, quality, share, count in kinds for _ in range(count)]
+    kinds = [("prose", 1, 0.0, 900), ("prose", 0, 0.6, 1200), ("code", 1, 0.6, 400)]
+    kinds += [("rare", 1, 0.0, 20), ("rare", 0, 0.6, 20)]
+    truth = [(lang, label, with_symbols(random, share)) for lang, label, share, count in kinds for _ in range(count)]
     docs = documents(spark, [(doc_id, text, lang) for doc_id, (lang, _, text) in enumerate(truth)], SCHEMA)
     labels = spark.createDataFrame([(doc_id, row[1]) for doc_id, row in enumerate(truth) if doc_id % 2], LABELS)
     kept = keep_good(docs, labels)
@@ -69,7 +70,8 @@ def test_verdicts_on_the_sample_corpus(spark, data_dir):
     tables = data_dir / "sf0.01"
     docs, labels = (pq.read_table(tables / f"{name}.parquet").to_pydict() for name in ("documents", "labels"))
     rows = quality_verdicts(spark, str(tables)).collect()
-    assert bag(row[:-1] for row in rows) == bag((key, *measures(text)) for key, text in zip(docs["doc_id"], docs["text"]))
+    expected = [(doc_id, *measures(text)) for doc_id, text in zip(docs["doc_id"], docs["text"])]
+    assert bag(row[:-1] for row in rows) == bag(expected)
     quality = dict(zip(labels["doc_id"], labels["quality"]))
     agrees = [row.kept == quality[row.doc_id] for row in rows if row.doc_id in quality and not row.base_failed]
     assert sum(agrees) >= 0.97 * len(agrees)

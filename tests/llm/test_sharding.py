@@ -70,5 +70,5 @@ def test_digests_of_the_sample_corpus(spark, data_dir):
     rows = mixed_shards(spark, str(data_dir / "sf0.001")).collect()
     docs = pq.read_table(data_dir / "sf0.001/documents.parquet").to_pydict()
     texts = zip(docs["doc_id"], map(str.encode, docs["text"]))
-    assert bag(row[:4] for row in rows) == bag((doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in texts)
+    assert bag(row[:4] for row in rows) == bag((key, len(text) + 1, zlib.crc32(text), "rows") for key, text in texts)
     assert_even_and_gapless(rows, 8)

@@ -31,7 +31,7 @@ def brute_force(rows, width: int) -> list[tuple]:
 def repetitive_rows() -> list[tuple]:
     random = Random(2)
     passage, page = prose(random, 70), prose(random, 300)
-    texts = [f"{prose(random, random.randrange(40))}\n{passage}\t{prose(random, random.randrange(40))}" for _ in range(40)]
+    texts = [f"{prose(random, before)}\n{passage}\t{prose(random, random.randrange(40))}" for before in range(40)]
     texts += [page] * 30 + [edited(random, page, changes) for changes in range(25)]
     texts += [" ".join(passage.split()[:count]) for count in (19, 20, 21)] + [passage.upper(), "ab cd ef " * 50]
     texts += [prose(random, 400, vocabulary=2) for _ in range(10)]
@@ -47,7 +47,8 @@ def test_equals_brute_force_however_windows_travel(spark, width, how):
     rows = repetitive_rows()
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
         found = remove_repeats(documents(spark, rows), width, how).collect()
-    assert bag((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found) == bag(brute_force(rows, width))
+    results = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found]
+    assert bag(results) == bag(brute_force(rows, width))
     assert {(row.doc_id, row.text) for row in found if row.n_removed == 0} <= set(rows)
     assert {row[name] for row in found for name in CLASHING} == {"kept"}
 
