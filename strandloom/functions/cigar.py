@@ -1,6 +1,7 @@
 """Where a record lies on the genome, read from its position and CIGAR."""
 
 from strandloom.functions.flags import IS_MAPPED, IS_REVERSE
+from strandloom.functions.lists import let, running
 from strandloom.functions.text import matches
 
 # CIGAR operations by what they consume, as the SAM format defines them.
@@ -48,8 +49,6 @@ _LEADING_CLIPS = _sum_of(rf"\G({_LENGTH})[SH]", "0L")
 _SPAN_AND_TRAILING_CLIPS = _sum_of(rf"({_LENGTH})(?:[{ON_GENOME}]|[SH](?=[0-9SH]*\z))", ONE_MATCH_LENGTH)
 FIVE_PRIME = f"IF({IS_REVERSE}, pos + {_SPAN_AND_TRAILING_CLIPS} - 1, pos - {_LEADING_CLIPS})"
 
-_OPERATION_TYPE = "struct<kind: string, size: bigint, start_pos: bigint, read_pos: bigint, aligned_before: bigint>"
-
 
 def operations(kinds: str = "MIDNSHP=X", min_size: int = 1) -> str:
     """The operations of a placed record whose letter is in ``kinds``, as an array in CIGAR order.
@@ -59,15 +58,16 @@ def operations(kinds: str = "MIDNSHP=X", min_size: int = 1) -> str:
     """
     tokens = f"""transform(regexp_extract_all(cigar, '{_LENGTH}[^0-9]', 0),
         token -> struct(substr(token, -1) AS kind, bigint(substr(token, 1, length(token) - 1)) AS size))"""
-    current = "struct(op.kind, op.size, walk.start_pos, walk.read_pos, walk.aligned_before)"
-    return f"""aggregate(
-        {tokens},
-        struct(pos AS start_pos, 1L AS read_pos, 0L AS aligned_before,
-            CAST(array() AS array<{_OPERATION_TYPE}>) AS found),
-        (walk, op) -> struct(
-            walk.start_pos + IF(contains('{ON_GENOME}', op.kind), op.size, 0L) AS start_pos,
-            walk.read_pos + IF(contains('{ON_READ}', op.kind), op.size, 0L) AS read_pos,
-            walk.aligned_before + IF(contains('{ALIGNED}', op.kind), op.size, 0L) AS aligned_before,
-            IF(contains('{kinds}', op.kind) AND op.size >= {min_size},
-               concat(walk.found, array({current})), walk.found) AS found),
-        walk -> walk.found)"""
+    # The three sums run over the operations before each one, so the first operation starts from their origins.
+    sums = {"start_pos": ("pos", ON_GENOME), "read_pos": ("1L", ON_READ), "aligned_before": ("0L", ALIGNED)}
+    step = ", ".join(
+        f"IF(i = 0, {origin}, IF(contains('{counted}', walk[i - 1].kind), walk[i - 1].size, 0L)) AS {name}"
+        for name, (origin, counted) in sums.items()
+    )
+    added = f"struct({', '.join(f'{{0}}.{name} + {{1}}.{name} AS {name}' for name in sums)})"
+    placed = f"transform(walk, (op, i) -> struct(op.kind, op.size, {', '.join(f'ahead[i].{name}' for name in sums)}))"
+    return let(
+        f"filter({placed}, op -> contains('{kinds}', op.kind) AND op.size >= {min_size})",
+        walk=tokens,
+        ahead=running(f"transform(walk, (op, i) -> struct({step}))", added),
+    )
