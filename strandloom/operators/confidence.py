@@ -12,15 +12,13 @@ from strandloom.sources.vcf import info_value
 ANNOTATIONS = ("DP", "FS", "MQ", "QD")
 
 _INPUTS = ("qual", *ANNOTATIONS)
-# Larger values are treated as this one, so that a single absurd number can't steer the fit.
-_LARGEST_VALUE = 10_000
 
 
 def with_measurements(calls: DataFrame) -> DataFrame:
     """Replace ``qual`` and ``info`` by ``measurements``: each number on a log scale, and whether it is missing."""
     texts = derive(calls, **{key: info_value(key) for key in ANNOTATIONS})
     numbers = derive(texts, **{key: finite_number(key, signed=True) for key in ANNOTATIONS})
-    scaled = (f"coalesce(signum({name}) * log1p(least(abs({name}), {_LARGEST_VALUE})), 0D)" for name in _INPUTS)
+    scaled = (f"coalesce(signum({name}) * log1p(abs({name})), 0D)" for name in _INPUTS)
     missing = (f"double({name} IS NULL)" for name in _INPUTS)
     return derive(numbers, measurements=f"array({', '.join([*scaled, *missing])})").drop("info", *_INPUTS)
 

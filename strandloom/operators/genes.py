@@ -1,14 +1,9 @@
 """Counting sequenced fragments per gene."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.operators.blocks import IS_CONFIDENT, aligned_blocks
 from strandloom.operators.intervals import merge_intervals, overlap_join
@@ -17,7 +12,8 @@ from strandloom.storage import stage
 
 STATUSES = ("assigned", "ambiguous", "no_feature")
 SHARING_ITERATIONS = 20
-MAX_LINKS_IN_MEMORY = 2_000_000
+
+_ITERATIONS_PER_PLAN = 5
 
 
 def _gene_exons(exons: DataFrame) -> DataFrame:
@@ -46,17 +42,24 @@ def assign_fragments(records: DataFrame, exons: DataFrame) -> DataFrame:
     )
 
 
-def count_fragments(touches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """``fragments`` per ``within``, ``status`` and assigned ``gene_id``.
-
-    A fragment has one gene if its smallest and largest agree, which takes one shuffle less than counting them.
-    """
+def _verdicts(touches: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A fragment has one gene if its smallest and largest agree, which takes one shuffle less than counting them."""
     fragments = touches.groupBy(*within, "read_name").agg(*named(low="min(gene_id)", high="max(gene_id)"))
     verdict = named(
         status="CASE WHEN low IS NULL THEN 'no_feature' WHEN low = high THEN 'assigned' ELSE 'ambiguous' END",
         gene_id="IF(low = high, low, NULL)",
     )
-    return fragments.groupBy(*within, *verdict).agg(*named(fragments="count(*)"))
+    return fragments.select(*within, "read_name", *verdict)
+
+
+def assigned_genes(touches: DataFrame, within: Sequence[str]) -> DataFrame:
+    """``within``, ``read_name`` and ``gene_id`` of the fragments that touch exactly one gene."""
+    return _verdicts(touches, within).where("gene_id IS NOT NULL").drop("status")
+
+
+def count_fragments(touches: DataFrame) -> DataFrame:
+    """``fragments`` per ``status`` and assigned ``gene_id``."""
+    return _verdicts(touches, ()).groupBy("status", "gene_id").agg(*named(fragments="count(*)"))
 
 
 def gene_lengths(exons: DataFrame) -> DataFrame:
@@ -88,53 +91,24 @@ def _class_links(touches: DataFrame) -> DataFrame:
     return signed.groupBy("class_id", "is_shared", "gene_id").agg(*named(fragments="count(*)"))
 
 
-def share_fragments(
-    touches: DataFrame, iterations: int = SHARING_ITERATIONS, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
-) -> DataFrame:
+def share_fragments(touches: DataFrame, iterations: int = SHARING_ITERATIONS) -> DataFrame:
     """Estimate gene counts by expectation-maximisation, dividing each fragment among its genes by their weights.
 
-    Fragments that touch the same genes behave alike, so the iteration runs on such classes, and only on those
-    with several genes. Their number follows the annotation, not the reads. If it is checked to be small, one
-    task iterates in memory; otherwise each iteration is a pair of joins.
+    Fragments that touch the same genes behave alike, so the iteration runs on links between such classes and their
+    genes. How many a class or a gene has follows the annotation, not the reads, so plain windows can sum over them.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    links, seen = counted(_class_links(touches), shared="count_if(is_shared)")
-    links = stage(links, "gene-classes")
-    genes = links.groupBy("gene_id").agg(
+    links = derive(_class_links(touches), weight="1D")
+    for done in range(iterations):
+        if done % _ITERATIONS_PER_PLAN == 0:
+            links = stage(links, "weights")
+        shares = derive(links, share="fragments * weight / sum(weight) OVER (PARTITION BY class_id)")
+        links = derive(shares, weight="sum(share) OVER (PARTITION BY gene_id)")
+    return links.groupBy("gene_id").agg(
         *named(
-            unique_fragments="sum(IF(is_shared, 0L, fragments))", shared_fragments="sum(IF(is_shared, fragments, 0L))"
+            unique_fragments="sum(IF(is_shared, 0L, fragments))",
+            shared_fragments="sum(IF(is_shared, fragments, 0L))",
+            estimated_fragments="max(weight)",
         )
     )
-    shared = links.where("is_shared").join(genes.drop("shared_fragments"), "gene_id")
-    if seen.get["shared"] <= max_links_in_memory:
-        iterate = partial(_share_in_memory, iterations)
-        received = shared.repartition(1).mapInArrow(iterate, "gene_id string, received double")
-    else:
-        received = _share_by_joins(stage(shared, "shared-classes"), iterations)
-    estimates = genes.join(received, "gene_id", "left")
-    return derive(estimates, estimated_fragments="unique_fragments + coalesce(received, 0D)").drop("received")
-
-
-def _share_in_memory(iterations: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.concat_batches(batches)
-    genes = pc.dictionary_encode(links["gene_id"])
-    gene, group = genes.indices.to_numpy(), pc.dictionary_encode(links["class_id"]).indices.to_numpy()
-    fragments, unique = links["fragments"].to_numpy(), links["unique_fragments"].to_numpy()
-    weight = np.ones(links.num_rows)
-    for _ in range(iterations):
-        received = np.bincount(gene, fragments * weight / np.bincount(group, weight)[group])
-        weight = unique + received[gene]
-    yield pa.record_batch({"gene_id": genes.dictionary, "received": received})
-
-
-def _share_by_joins(links: DataFrame, iterations: int) -> DataFrame:
-    weighted = derive(links, weight="1D")
-    for _ in range(iterations):
-        shares = with_group_totals(weighted, ["class_id"], "gene_id", total="sum(weight)")
-        received = stage(shares.groupBy("gene_id").agg(*named(received="sum(fragments * weight / total)")), "weights")
-        weighted = derive(links.join(received, "gene_id"), weight="unique_fragments + received")
-    return received

@@ -55,8 +55,12 @@ def region_gene_counts(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     exons = parse_exons(inputs.gtf_lines)
     touches = genes.gene_touches(routing.alignments(inputs), exons, within=["region_id"])
-    counts = genes.count_fragments(touches, within=["region_id"]).where("gene_id IS NOT NULL")
-    counts = stage(counts.select("gene_id", "region_id", "fragments"), "region-counts")
+    return write_region_counts(out, genes.assigned_genes(touches, within=["region_id"]), exons)
+
+
+def write_region_counts(out: Output, assigned: DataFrame, exons: DataFrame) -> DataFrame:
+    """Write each region's count file for its ``assigned`` fragments, and the combined one; return its table."""
+    counts = stage(assigned.groupBy("gene_id", "region_id").agg(*named(fragments="count(*)")), "region-counts")
 
     def combine() -> DataFrame:
         all_genes = exons.where("gene_id IS NOT NULL").selectExpr("gene_id", "NULL", "0L")
@@ -72,7 +76,7 @@ def region_gene_counts(
     def write_regions() -> None:
         write_lines_by(counts, out / "regions", "region_id", ["gene_id"], r"concat(gene_id, '\t', fragments)")
 
-    combined, _ = run_together(spark, combine, write_regions)
+    combined, _ = run_together(out.spark, combine, write_regions)
     return combined
 
 
