@@ -1,12 +1,18 @@
-"""One BAM header or record, to bytes and back."""
+"""A BAM header or a batch of records, to bytes and back."""
 
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Generator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from strandloom.formats.bai import bins_of
 from strandloom.formats.bgzf import BlockReader
+from strandloom.functions.arrays import text_bytes
+from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings, ranges
+from strandloom.functions.quality import SANGER_OFFSET
 
 # Codes of the format: bases by nibble, CIGAR operations by number, and number types as struct codes.
 BASES = "=ACMGRSVTWYHKDBN"
@@ -15,14 +21,19 @@ _NUMBER_TYPES = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f"
 _MAGIC = b"BAM\1"
 _MAX_OPERATIONS = 0xFFFF
 
-# size, contig, pos, name length, mapq, bin, operations, flag, bases, mate contig, mate pos, tlen
-_FIXED = "<iiiBBHHHiiii"
-_FIXED_BYTES = struct.calcsize(_FIXED)
-
-_BASES_TO_HEX = str.maketrans(BASES, "0123456789abcdef")
-_HEX_TO_BASES = str.maketrans("0123456789abcdef", BASES)
-_QUAL_TO_SCORES = bytes((code - 33) % 256 for code in range(256))
-_SCORES_TO_QUAL = bytes((score + 33) % 256 for score in range(256))
+_FIXED = np.dtype(
+    {
+        "names": "size contig start name_size mapq bin operations flag bases mate_contig mate_start tlen".split(),
+        "formats": "<i4 <i4 <i4 u1 u1 <u2 <u2 <u2 <i4 <i4 <i4 <i4".split(),
+    }
+)
+_FIXED_BYTES = _FIXED.itemsize
+_NUMBERS = ("flag", "contig", "start", "mapq", "mate_contig", "mate_start", "tlen")
+_NO_SCORE = 0xFF
+
+_LETTERS = np.frombuffer(BASES.encode(), np.uint8)
+_NIBBLES = np.zeros(256, np.uint8)
+_NIBBLES[_LETTERS] = range(len(BASES))
 _OPERATION = re.compile(r"([0-9]+)(.)")
 _TAG = re.compile(r"([A-Za-z][A-Za-z0-9]):([AifZHB]):([^\0]*)")
 _NAME = re.compile(rb"[!-~]+\0")
@@ -59,15 +70,6 @@ def decode_header(blocks: BlockReader) -> tuple[str, list[str], int]:
     return text, names, at
 
 
-def index_bin(start: int, end: int) -> int:
-    """The smallest bin of the format's binning scheme that holds the 0-based, half-open interval."""
-    for level in range(5, 0, -1):
-        shift = 29 - 3 * level
-        if start >> shift == (end - 1) >> shift:
-            return (8**level - 1) // 7 + (start >> shift)
-    return 0
-
-
 def encode_cigar(cigar: str | None) -> bytes:
     """Four bytes per operation."""
     codes = [int(size) << 4 | _OPERATIONS.index(kind) for size, kind in _OPERATION.findall(cigar or "")]
@@ -134,41 +136,106 @@ def decode_tags(data: bytes) -> list[str]:
     return tags
 
 
-def encode_record(name, flag, contig, start, end, mapq, cigar, mate_contig, mate_start, tlen, seq, qual, tags) -> bytes:
-    """One record from BAM's own terms: contig numbers, 0-based positions, and encoded ``cigar`` and ``tags``."""
-    if len(cigar) > 4 * _MAX_OPERATIONS:
-        # The format moves an overlong CIGAR into a tag and leaves a placeholder of the same extent.
-        tags += b"CGBI" + struct.pack("<i", len(cigar) // 4) + cigar
-        cigar = encode_cigar(f"{len(seq)}S{end - start}N")
-    packed = bytes.fromhex(seq.translate(_BASES_TO_HEX) + "0" * (len(seq) % 2))
-    scores = qual.encode().translate(_QUAL_TO_SCORES) if qual else b"\xff" * len(seq)
-    rest = b"".join((name.encode(), b"\0", cigar, packed, scores, tags))
-    place = (contig, start, len(name) + 1, mapq, index_bin(start, end) & 0xFFFF)
-    shape = (len(cigar) // 4, flag, len(seq))
-    return struct.pack(_FIXED, _FIXED_BYTES - 4 + len(rest), *place, *shape, mate_contig, mate_start, tlen) + rest
-
-
-def decode_record(record: bytes) -> tuple:
-    """The arguments of ``encode_record`` except ``end``, with null for missing bases and qualities."""
-    _, contig, start, name_size, mapq, _, operations, flag, bases, *mate = struct.unpack_from(_FIXED, record)
-    cigar_at = _FIXED_BYTES + name_size
-    seq_at = cigar_at + 4 * operations
-    qual_at = seq_at + (bases + 1) // 2
-    cigar, scores, tags = record[cigar_at:seq_at], record[qual_at : qual_at + bases], record[qual_at + bases :]
-    if operations == 2 and b"CGBI" in tags and cigar.startswith(encode_cigar(f"{bases}S")):
-        before, _, moved = tags.partition(b"CGBI")
-        end = 4 + 4 * int.from_bytes(moved[:4], "little")
-        cigar, tags = moved[4:end], before + moved[end:]
-    seq = record[seq_at:qual_at].hex().translate(_HEX_TO_BASES)[:bases] or None
-    qual = scores.translate(_SCORES_TO_QUAL).decode("latin-1") if bases and scores[0] != 0xFF else None
-    return record[_FIXED_BYTES : cigar_at - 1].decode(), flag, contig, start, mapq, cigar, *mate, seq, qual, tags
+def each_distinct(convert: Callable, values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Convert values that repeat a lot, as CIGARs and tag lists do, once per distinct value."""
+    coded = values.dictionary_encode()
+    return pa.array(map(convert, coded.dictionary.to_pylist()), kind).take(coded.indices)
+
+
+def _replaced(values: pa.Array, changes: dict[int, bytes]) -> pa.Array:
+    is_changed = np.isin(np.arange(len(values)), list(changes))
+    return pc.replace_with_mask(values, is_changed, pa.array(changes.values(), values.type)) if changes else values
+
+
+def encode_records(batch: pa.RecordBatch) -> pa.Array:
+    """The bytes of each record of a batch that is in BAM's own terms.
+
+    These are ``_NUMBERS``, with contig numbers and 0-based positions, the ``end``, and the texts ``read_name``,
+    ``cigar``, ``seq``, ``qual`` and ``tags``, one per line; only ``qual`` may be null.
+    """
+    starts, ends, bases = batch["start"].to_numpy(), batch["end"].to_numpy(), byte_lengths(batch["seq"])
+    cigars = each_distinct(encode_cigar, batch["cigar"], pa.binary())
+    tags = each_distinct(lambda text: encode_tags([*filter(None, text.split("\n"))]), batch["tags"], pa.binary())
+    # The format moves an overlong CIGAR into a tag and leaves a placeholder of the same extent.
+    long = {row: cigars[row].as_py() for row in np.flatnonzero(byte_lengths(cigars) > 4 * _MAX_OPERATIONS)}
+    moved = {row: tags[row].as_py() + struct.pack("<4si", b"CGBI", len(own) // 4) + own for row, own in long.items()}
+    cigars = _replaced(cigars, {row: encode_cigar(f"{bases[row]}S{ends[row] - starts[row]}N") for row in long})
+
+    nibbles = np.insert(_NIBBLES[text_bytes(batch["seq"])], np.cumsum(bases)[bases % 2 == 1], 0)
+    packed = byte_strings(nibbles[::2] << 4 | nibbles[1::2], bounds_of((bases + 1) // 2), pa.binary())
+    scores = np.full(bases.sum(), _NO_SCORE, np.uint8)
+    scores[np.repeat(byte_lengths(batch["qual"]) > 0, bases)] = text_bytes(batch["qual"]) - SANGER_OFFSET
+    parts = [cigars, packed, byte_strings(scores, bounds_of(bases), pa.binary()), _replaced(tags, moved)]
+    rests = pc.binary_join_element_wise(batch["read_name"].cast(pa.binary()), b"\0", *parts, b"")
+
+    fixed = np.zeros(len(batch), _FIXED)
+    for name in _NUMBERS:
+        fixed[name] = batch[name].to_numpy()
+    fixed["size"], fixed["name_size"] = _FIXED_BYTES - 4 + byte_lengths(rests), byte_lengths(batch["read_name"]) + 1
+    fixed["bin"], fixed["operations"], fixed["bases"] = bins_of(starts, ends), byte_lengths(cigars) // 4, bases
+    heads = byte_strings(fixed.view(np.uint8), np.arange(len(batch) + 1) * _FIXED_BYTES, pa.binary())
+    return pc.binary_join_element_wise(heads, rests, b"")
+
+
+def decode_records(records: Sequence[bytes]) -> dict[str, pa.Array | np.ndarray]:
+    """The columns that ``encode_records`` takes, without ``end``; ``tags`` stay encoded; missing is null."""
+    data, bounds = np.frombuffer(b"".join(records), np.uint8), bounds_of(np.fromiter(map(len, records), np.int64))
+    at = bounds[:-1].copy()
+
+    def take(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next ``sizes`` bytes of every record, and their bounds."""
+        taken = data[ranges(at, sizes)]
+        at[:] += sizes
+        return taken, bounds_of(sizes)
+
+    fixed = take(np.full(len(records), _FIXED_BYTES))[0].view(_FIXED)
+    bases, operations = fixed["bases"].astype(np.int64), fixed["operations"].astype(np.int64)
+    names = pc.ascii_rtrim(byte_strings(*take(fixed["name_size"].astype(np.int64))), "\0")
+    cigars = byte_strings(*take(4 * operations), pa.binary())
+    packed, packed_bounds = take((bases + 1) // 2)
+    nibbles = np.delete(np.column_stack([packed >> 4, packed & 15]), 2 * packed_bounds[1:][bases % 2 == 1] - 1)
+    scores, base_bounds = take(bases)
+    has_scores = (bases > 0) & (np.append(scores, _NO_SCORE)[base_bounds[:-1]] != _NO_SCORE)
+    tags = byte_strings(*take(bounds[1:] - at), pa.binary())
+
+    long_cigars, other_tags = {}, {}
+    for row in np.flatnonzero((operations == 2) & np.asarray(pc.match_substring(tags, "CGBI"))):
+        if cigars[row].as_py().startswith(encode_cigar(f"{bases[row]}S")):
+            before, _, moved = tags[row].as_py().partition(b"CGBI")
+            end = 4 + 4 * int.from_bytes(moved[:4], "little")
+            long_cigars[row], other_tags[row] = moved[4:end], before + moved[end:]
+    quals = byte_strings(np.minimum(scores, ord("~") - SANGER_OFFSET) + SANGER_OFFSET, base_bounds)
+    return {name: fixed[name].astype(np.int64) for name in _NUMBERS} | {
+        "read_name": names,
+        "cigar": each_distinct(decode_cigar, _replaced(cigars, long_cigars), pa.string()),
+        "seq": pc.if_else(bases > 0, byte_strings(_LETTERS[nibbles], base_bounds), None),
+        "qual": pc.if_else(has_scores, quals, None),
+        "tags": _replaced(tags, other_tags),
+    }
+
+
+def stored_bin(record: bytes) -> int:
+    """The index bin that a record names."""
+    return struct.unpack_from("<H", record, _FIXED.fields["bin"][1])[0]
+
+
+def records_between(blocks: BlockReader, at: int, end: int) -> Generator[bytes, None, int]:
+    """The records that begin from ``at`` up to ``end`` in ``blocks.data``; returns where the last one ends."""
+    while at < end:
+        blocks.holds(at + 4)
+        record_end = at + 4 + int.from_bytes(blocks.data[at : at + 4], "little")
+        if not blocks.holds(record_end):
+            raise ValueError("the BAM file ends inside a record")
+        yield blocks.data[at:record_end]
+        at = record_end
+    return at
 
 
 def plausible_record_end(blocks: BlockReader, at: int, contig_count: int) -> int | None:
     """Where the record ends if the bytes at this place can be the start of one, else null."""
     if not blocks.holds(at + _FIXED_BYTES):
         return None
-    fields = struct.unpack_from(_FIXED, blocks.data, at)
+    fields = np.frombuffer(blocks.data[at : at + _FIXED_BYTES], _FIXED).item()
     size, contig, start, name_size, _, _, operations, _, bases, mate_contig, mate_start, _ = fields
     name_at = at + _FIXED_BYTES
     is_plausible = (

@@ -4,6 +4,7 @@ import struct
 import zlib
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -32,25 +33,36 @@ class BlockWriter:
         self._stream = stream
         self._level = level
         self._pending = bytearray()
+        self._offsets = [0]
+        self.accepted = 0
 
     def write(self, data: bytes) -> None:
-        """Append bytes."""
+        """Append bytes, which ``accepted`` counts."""
         self._pending += data
+        self.accepted += len(data)
         while len(self._pending) >= _MAX_PAYLOAD_BYTES:
             self._write_block()
 
-    def finish(self) -> None:
-        """Write what is pending, then the empty block that marks the end of a file."""
+    def finish(self, ends_file: bool = True) -> int:
+        """Write what is pending, then the empty block that marks the end of a file; return the compressed size."""
         if self._pending:
             self._write_block()
-        self._write_block()
+        if ends_file:
+            self._write_block()
+        return self._offsets[-1]
+
+    def virtual_offsets(self, places: np.ndarray) -> np.ndarray:
+        """For places in the accepted bytes, once these are written: the block's offset, above 16 bits for the rest."""
+        blocks, rests = np.divmod(places, _MAX_PAYLOAD_BYTES)
+        return np.array(self._offsets)[blocks] << 16 | rests
 
     def _write_block(self) -> None:
         payload = self._pending[:_MAX_PAYLOAD_BYTES]
         del self._pending[:_MAX_PAYLOAD_BYTES]
         deflated = zlib.compress(payload, self._level if payload else 1, -zlib.MAX_WBITS)
         size = struct.pack("<H", _HEADER_BYTES + len(deflated) + 7)
-        self._stream.write(_HEADER + size + deflated + struct.pack("<II", zlib.crc32(payload), len(payload)))
+        block = _HEADER + size + deflated + struct.pack("<II", zlib.crc32(payload), len(payload))
+        self._offsets.append(self._offsets[-1] + self._stream.write(block))
 
 
 class BlockReader:
@@ -59,8 +71,8 @@ class BlockReader:
     def __init__(self, file: pa.NativeFile, offset: int):
         self._file = file
         self.data = bytearray()
-        self.next_offset = offset
-        self._last_block = (offset, 0)
+        self.first_offset = self.next_offset = offset
+        self._starts = {offset: 0}
         self._fetched, self._fetched_offset = b"", offset
 
     def _compressed_block(self) -> bytes:
@@ -79,7 +91,7 @@ class BlockReader:
         if not raw.startswith(_MAGIC) or raw[10:16] != _SIZE_FIELD_TAG:
             raise ValueError(f"no BGZF block at byte {self.next_offset}")
         size = int.from_bytes(raw[16:_HEADER_BYTES], "little") + 1
-        self._last_block = (self.next_offset, len(self.data))
+        self._starts[self.next_offset] = len(self.data)
         self.data += zlib.decompress(raw[:size], zlib.MAX_WBITS | 16)
         self.next_offset += size
         return True
@@ -91,9 +103,15 @@ class BlockReader:
                 return False
         return True
 
+    def start_of(self, offset: int) -> int:
+        """The place in ``data`` at which the block with this file offset begins."""
+        while self.next_offset < offset and self.read_block():
+            pass
+        return self._starts.get(offset, len(self.data))
+
     def position_of(self, at: int) -> tuple[int, int]:
         """The file offset of the block, and the place in it, of a place in the block inflated last."""
-        offset, first = self._last_block
+        offset, first = next(reversed(self._starts.items()))
         return (self.next_offset, 0) if at == len(self.data) else (offset, at - first)
 
 

@@ -1,74 +1,111 @@
 """How well a read fits one stretch of the genome."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, sum_per_text, text_lengths
+from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, text_lengths
+from strandloom.functions.flat import portions
+from strandloom.options import option
 
 # Stands in the genome's text for a position whose base isn't stored. No read may lie on one.
 UNKNOWN = "."
 
-MAX_MISMATCHES = 2
-# The usual short-read penalties: a mismatch costs 4, a gap 6 plus its length.
-MISMATCH_COST = 4
-GAP_COST = 6
-# A gap needs this many aligned bases on either side; fewer would often match by chance.
-MIN_ANCHOR = 8
-
-_FIELDS = ("cost", "mismatches", "shift", "head", "gap")
+_FIELDS = ("cost", "gap_size", "head", "gap", "shift", "last_shift")
 _NO_FIT = 1 << 30
-
-
-def _faults(read: np.ndarray, genome: np.ndarray) -> np.ndarray:
-    """1 for a mismatch, and more than a whole read may have for an unknown position."""
-    return np.where(genome > NO_BASE, np.uint8(MAX_MISMATCHES + 1), (read != genome) | (read == NO_BASE))
-
-
-def _best_gap(read: np.ndarray, window: np.ndarray, max_gap: int) -> tuple[int, ...]:
-    """The cheapest fit whose head or tail lies in the middle of the window, with its gap as far left as can be."""
-    faults = np.zeros((2 * max_gap + 1, len(read) + 1), np.int64)
-    np.cumsum(_faults(read, sliding_window_view(window, len(read))), axis=1, out=faults[:, 1:])
-    middle, beside = np.full(2 * max_gap, max_gap), np.delete(np.arange(2 * max_gap + 1), max_gap)
-    left, right = np.concatenate([middle, beside])[:, None], np.concatenate([beside, middle])[:, None]
-    heads = np.arange(MIN_ANCHOR, len(read) - MIN_ANCHOR + 1)
-    tails = np.minimum(heads + np.maximum(left - right, 0), len(read))
-    mismatches = faults[left, heads] + faults[right, -1] - faults[right, tails]
-    is_allowed = (mismatches <= MAX_MISMATCHES) & (tails <= len(read) - MIN_ANCHOR)
-    costs = np.where(is_allowed, MISMATCH_COST * mismatches + GAP_COST + abs(right - left), _NO_FIT)
-    pair, cut = np.unravel_index(costs.argmin(), costs.shape)
-    return costs[pair, cut], mismatches[pair, cut], left[pair, 0], heads[cut], right[pair, 0] - left[pair, 0]
-
-
-def fit_reads(reads: pa.Array, windows: pa.Array, max_gap: int) -> pa.Array:
-    """The work of ``best_fit`` on one batch."""
-    lengths, read = text_lengths(reads), base_numbers(reads)
-    window = base_numbers(windows) + (code_points(windows) == ord(UNKNOWN))
-    read_ends, window_ends = np.cumsum(lengths), np.cumsum(lengths + 2 * max_gap)
-    margins = np.concatenate([window_ends - lengths - 2 * max_gap, window_ends - max_gap])[:, None] + np.arange(max_gap)
-    mismatches = sum_per_text(_faults(read, np.delete(window, margins.ravel())), lengths)
-    costs = np.where(mismatches <= MAX_MISMATCHES, MISMATCH_COST * mismatches, _NO_FIT)
-    fits = np.stack([costs, mismatches, np.full_like(lengths, max_gap), lengths, np.zeros_like(lengths)])
-    for row in np.flatnonzero(costs > GAP_COST + 1) if max_gap else ():
-        own_read = read[read_ends[row] - lengths[row] : read_ends[row]]
-        own_window = window[window_ends[row] - lengths[row] - 2 * max_gap : window_ends[row]]
-        gapped = _best_gap(own_read, own_window, max_gap)
-        if gapped[0] < costs[row]:
-            fits[:, row] = gapped
-    return pa.StructArray.from_arrays(list(fits), _FIELDS, mask=pa.array(fits[0] == _NO_FIT))
-
-
-def best_fit(read: str, window: str, max_gap: int) -> Column:
-    """The cheapest way to lay a read on a window that is ``max_gap`` bases longer at each end; null if there is none.
-
-    A fit has at most two ``mismatches`` and one gap. It starts ``shift`` bases into the window, and after ``head``
-    bases come ``gap`` deleted bases, or inserted ones if that is negative. ``cost`` ranks fits.
+_CELLS_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """Which placements of a whole read count. A mismatch costs 1; the cheapest wins, then the shortest gap."""
+
+    max_gap: int = option("the longest insertion or deletion; a read may have one", 10)
+    gap_cost: int = option("what a gap costs; at least 2", 2)
+    min_anchor: int = option("the aligned bases that a gap needs on either side", 10)
+    bases_per_cost: int = option("a cost must be below the read's length divided by this, the length of seeds", 20)
+    max_cost: int | None = option("a limit on the cost whatever the read's length")
+    min_length: int = option("shorter reads stay unmapped", 1)
+    max_insert: int = option("the longest fragment that counts as a proper pair; 0 marks none", 1000)
+
+    def __post_init__(self) -> None:
+        # The search relies on no placement spoiling more seeds than it costs.
+        if self.gap_cost < 2 or not 0 <= self.max_gap <= self.bases_per_cost or self.min_anchor < 1:
+            raise ValueError("a gap must cost at least 2, be no longer than bases_per_cost, and have anchors")
+
+    def allowed_cost(self, length: str) -> str:
+        """The highest cost for a read of this length; negative if it is too short for any placement."""
+        return f"least({length} div {self.bases_per_cost} - 1, {'NULL' if self.max_cost is None else self.max_cost})"
+
+
+GAPPED = Scoring()
+UNGAPPED = Scoring(max_gap=0, max_cost=2, min_length=60, max_insert=0)
+
+
+def _prefix_sums(values: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(values, axis=-1, include_initial=True)
+
+
+def _faults(reads: np.ndarray, genome: np.ndarray) -> np.ndarray:
+    return np.where(genome > NO_BASE, _NO_FIT, (reads != genome) | (reads == NO_BASE))
+
+
+def _best_gaps(reads: np.ndarray, windows: np.ndarray, scoring: Scoring) -> np.ndarray:
+    """``_FIELDS`` of the best fits with a gap whose head or tail lies in the middle of the window."""
+    length, middle, rows = reads.shape[1], scoring.max_gap, np.arange(len(reads))
+    faults = _prefix_sums(_faults(reads[:, None], sliding_window_view(windows, length, axis=1)))
+    unknown = _prefix_sums(windows > NO_BASE) * _NO_FIT
+    options = [np.full((len(_FIELDS), len(reads)), _NO_FIT)]
+    for gap in {*range(-middle, middle + 1)} - {0}:
+        inserted, deleted = max(-gap, 0), max(gap, 0)
+        heads = np.arange(scoring.min_anchor, length - inserted - scoring.min_anchor + 1)
+        for shift in (middle, middle - gap) if len(heads) else ():
+            costs = faults[:, shift, heads] + faults[:, shift + gap, -1:] - faults[:, shift + gap, heads + inserted]
+            costs += unknown[:, shift + heads + deleted] - unknown[:, shift + heads] + scoring.gap_cost
+            cut = costs.argmin(axis=1)
+            options.append(np.broadcast_arrays(costs[rows, cut], abs(gap), heads[cut], gap, shift, shift))
+    cost, gap_size, head, gap, shift, _ = fields = np.stack(options, axis=-1)
+    best = fields[:, rows, np.lexsort([-gap, head, shift, gap_size, cost])[:, 0]]
+    best[-1] = np.where((cost == best[0, :, None]) & (gap_size == best[1, :, None]), shift, 0).max(axis=1)
+    return best
+
+
+def _fit_one_length(reads: np.ndarray, windows: np.ndarray, scoring: Scoring) -> np.ndarray:
+    length, middle = reads.shape[1], scoring.max_gap
+    costs = _faults(reads, windows[:, middle : middle + length]).sum(axis=1).clip(max=_NO_FIT)
+    fits = np.stack(np.broadcast_arrays(costs, 0, length, 0, middle, middle))
+    if middle and len(hopeful := np.flatnonzero(costs > scoring.gap_cost)):
+        gapped = _best_gaps(reads[hopeful], windows[hopeful], scoring)
+        fits[:, hopeful] = np.where(gapped[0] < costs[hopeful], gapped, fits[:, hopeful])
+    return fits
+
+
+def fit_reads(reads: pa.Array, windows: pa.Array, scoring: Scoring) -> pa.Array:
+    """The work of ``best_fit`` on one batch. Reads of equal length are fitted together, as rows of a matrix."""
+    lengths, fits = text_lengths(reads), np.zeros((len(_FIELDS), len(reads)), np.int64)
+    for length in np.unique(lengths):
+        same = np.flatnonzero(lengths == length)
+        for rows in (same[part] for part in portions(lengths[same] * (2 * scoring.max_gap + 1), _CELLS_AT_ONCE)):
+            texts = windows.take(rows)
+            genome = (base_numbers(texts) + (code_points(texts) == ord(UNKNOWN))).reshape(len(rows), -1)
+            fits[:, rows] = _fit_one_length(base_numbers(reads.take(rows)).reshape(len(rows), -1), genome, scoring)
+    return pa.StructArray.from_arrays(list(fits), _FIELDS)
+
+
+def best_fit(read: str, window: str, scoring: Scoring) -> Column:
+    """The best way to lay a read on a window that is ``max_gap`` bases longer at each end, whatever its ``cost``.
+
+    It starts ``shift`` bases into the window, and after ``head`` bases come ``gap`` deleted bases, or inserted ones
+    if that is negative. Of equally good fits, ``last_shift`` is where the last one starts; of those that start
+    first, the one with the leftmost gap is given, and a deletion before an insertion.
     """
 
     def fit(reads: pa.Array, windows: pa.Array) -> pa.Array:
-        return fit_reads(reads, windows, max_gap)
+        return fit_reads(reads, windows, scoring)
 
     return F.arrow_udf(fit, ", ".join(f"{name} bigint" for name in _FIELDS))(read, window)
 
@@ -76,5 +113,5 @@ def best_fit(read: str, window: str, max_gap: int) -> Column:
 def cigar_of(fit: str, read: str) -> str:
     """The CIGAR for a result of ``best_fit``."""
     tail = f"length({read}) - {fit}.head + least({fit}.gap, 0)"
-    gap_and_tail = f"concat(abs({fit}.gap), IF({fit}.gap > 0, 'D', 'I'), {tail}, 'M')"
+    gap_and_tail = f"concat({fit}.gap_size, IF({fit}.gap > 0, 'D', 'I'), {tail}, 'M')"
     return f"concat({fit}.head, 'M', IF({fit}.gap = 0, '', {gap_and_tail}))"

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, flags
 from strandloom.functions.bases import on_strand
+from strandloom.functions.cigar import END_POS
+from strandloom.functions.fitting import UNGAPPED, Scoring
 from strandloom.operators.pipe import pipe_files
 from strandloom.operators.placement import place_reads
-from strandloom.operators.splicing import place_across_junctions
 from strandloom.options import option
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT, fastq_text
 from strandloom.sources.fastq import reads_of_pairs
@@ -19,7 +20,6 @@ from strandloom.storage import stage
 
 RECORD_KEY = ("file_name", "read_no")
 
-DEFAULT_MAX_GAP = 10
 EXTERNAL_ALIGNERS = ("bwa aln", "bwa mem", "bowtie2", "cushaw2")
 
 
@@ -30,27 +30,34 @@ class Aligner(Protocol):
         """Alignment records, unique in ``RECORD_KEY``, for good FASTQ pairs or, unless ``paired``, good reads."""
 
 
-def _as_records(placed: DataFrame, paired: bool) -> DataFrame:
-    """Complete the rows of ``place_reads`` to alignment records."""
+def as_records(placed: DataFrame, paired: bool, max_insert: int) -> DataFrame:
+    """Complete the rows of ``place_reads`` to alignment records.
+
+    Mates that face each other on one contig, and span at most ``max_insert`` bases, are a proper pair.
+    """
     bits = {flags.UNMAPPED: "contig IS NULL", flags.REVERSE: "is_reverse"}
-    other = "CAST(NULL AS struct<contig: string, pos: bigint>)"
+    other = "CAST(NULL AS struct<contig: string, pos: bigint, end_pos: bigint>)"
+    insert = f"IF(contig = other.contig, greatest({END_POS}, other.end_pos) - least(pos, other.pos) + 1, 0L)"
     if paired:
-        in_pair = "(struct(contig, pos, is_reverse)) OVER (PARTITION BY file_name, read_no div 2 ORDER BY read_no)"
+        place = f"struct(contig, pos, {END_POS} AS end_pos, is_reverse)"
+        in_pair = f"({place}) OVER (PARTITION BY file_name, read_no div 2 ORDER BY read_no)"
         other = f"coalesce(lead{in_pair}, lag{in_pair})"
+        face_each_other = "is_reverse != other.is_reverse AND IF(is_reverse, other.pos <= pos, pos <= other.pos)"
         bits |= {
             flags.PAIRED: "true",
+            flags.PROPER_PAIR: f"{face_each_other} AND insert_size BETWEEN 1 AND {max_insert}",
             flags.FIRST_MATE: "mate = 1",
             flags.SECOND_MATE: "mate = 2",
             flags.MATE_UNMAPPED: "other.contig IS NULL",
             flags.MATE_REVERSE: "other.is_reverse",
         }
     records = derive(
-        derive(placed, other=other),
+        derive(derive(placed, other=other), insert_size=insert),
         flag=" + ".join(f"IF({condition}, {bit}, 0)" for bit, condition in bits.items()),
         mapq="IF(contig IS NULL, 0, 60)",
         mate_contig="other.contig",
         mate_pos="other.pos",
-        tlen="0L",
+        tlen="IF(pos > other.pos OR pos = other.pos AND mate = 2, -insert_size, insert_size)",
         **on_strand("is_reverse"),
         read_group="CAST(NULL AS string)",
         lib="CAST(NULL AS string)",
@@ -61,29 +68,15 @@ def _as_records(placed: DataFrame, paired: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class BuiltInAligner:
-    """Needs nothing installed: whole reads at their one best place, with two mismatches and one short gap at most."""
-
-    genome: DataFrame
-    max_gap: int = 0
-    name = "built-in"
-
-    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
-        """One record per read, with its ``mismatches``."""
-        return _as_records(place_reads(reads_of_pairs(reads) if paired else reads, self.genome, self.max_gap), paired)
-
-
-@dataclass(frozen=True)
-class SplicedAligner:
-    """The built-in aligner for RNA: a read can cross one of the ``junctions``, by ``overhang`` bases at most."""
+    """Needs nothing installed: whole reads at their one best place under ``scoring``."""
 
     genome: DataFrame
-    junctions: DataFrame
-    overhang: int
+    scoring: Scoring = UNGAPPED
 
     def align(self, reads: DataFrame, paired: bool) -> DataFrame:
         """One record per read, with its ``mismatches``."""
-        reads = reads_of_pairs(reads) if paired else reads
-        return _as_records(place_across_junctions(reads, self.genome, self.junctions, self.overhang), paired)
+        placed = place_reads(reads_of_pairs(reads) if paired else reads, self.genome, self.scoring)
+        return as_records(placed, paired, self.scoring.max_insert)
 
 
 @dataclass(frozen=True)

@@ -1,83 +1,105 @@
 """Read alignment as a chain of joins.
 
-Two mismatches spoil at most two of a read's disjoint seeds, so any three seeds find all its placements in an
-equi-join with the genome. Repeats are tamed without dropping a candidate: each read uses its rarest seeds, equal
-reads become one sequence, and places with equal genome text become one candidate with a count.
+A placement of cost ``c`` leaves one of any ``c + 1`` parts of the read untouched, so an equi-join of these parts with
+the genome finds it. Each part is looked up by its rarest seed. Repeats are tamed without dropping a candidate:
+equal reads become one sequence, places with equal genome text become one candidate with a count, and a read from a
+repeat is first tried whole, then in halves, and in shorter parts only if these find nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from strandloom.bounded import lookup_table
+from strandloom.bounded import broadcast_if_small
+from strandloom.counters import counted
 from strandloom.functions import derive, derive_once, named
-from strandloom.functions.fitting import MAX_MISMATCHES, best_fit, cigar_of
+from strandloom.functions.fitting import UNGAPPED, Scoring, best_fit, cigar_of
 from strandloom.operators.genome import with_genome_text
 from strandloom.operators.salting import join_salted
-from strandloom.operators.seeds import SEED_LENGTH, STRAND, SeedSearch
-from strandloom.storage import stage
+from strandloom.operators.seeds import STRAND, SeedSearch
+from strandloom.storage import stage, staged_result
 
 # Seeds with up to this many places on the genome count as equally rare.
 _RARE = 8
-# A seed, its place in a read, and the read's length: enough to know which genome text to compare.
-_PROBE = ("seed", "offset", "size")
+# A read is from a repeat if a part of it has no rare seed. These are the costs that it tries first.
+_CAUTIOUS_COSTS = (0, 1)
+# A seed, its place in a read, the read's length and the part around the seed: which genome text to compare.
+_PROBE = ("seed", "offset", "size", "part_start", "part_size")
+_SHIFTS = ("fit.shift", "fit.last_shift")
 
 
-def _rarest(seeds: DataFrame, hits: DataFrame, count: int) -> DataFrame:
-    """Of each strand, the ``count`` seeds with the fewest hits."""
-    frequent = lookup_table(hits.groupBy("seed").agg(*named(hits="count(*)")).where(f"hits > {_RARE}"))
-    choice = f"row_number() OVER (PARTITION BY {', '.join(STRAND)} ORDER BY hits NULLS FIRST, offset)"
-    ranked = derive(seeds.join(frequent, "seed", "left"), choice=choice)
-    return ranked.where(f"choice <= {count}").select(*STRAND, *_PROBE)
+def _parts(search: SeedSearch, seeds: DataFrame, cost: str) -> DataFrame:
+    """The ``_PROBE`` of each of the ``cost + 1`` parts of every strand, with its seed's ``hits``."""
+    part = f"(offset div {search.seed_length}) * ({cost} + 1) div (size div {search.seed_length})"
+    extent = {"part_start": "min(offset)", "part_size": f"count(*) * {search.seed_length}"}
+    parts = seeds.groupBy(*STRAND, "size", *named(part=part))
+    rarest = parts.agg(*named(rarest="min(struct(hits, offset, seed))", **extent))
+    return rarest.select(*STRAND, "size", *extent, "rarest.*")
 
 
-def _texts(probes: DataFrame, hits: DataFrame, tiles: DataFrame, allowed: str, margin: int) -> DataFrame:
-    """Per probe, each distinct ``genome`` text that such a read would lie on, its ``copies`` and first ``place``."""
-    windows = hits.join(probes, "seed").selectExpr(
+def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int, allowed: str) -> DataFrame:
+    """Each strand with every ``genome`` text that holds one of its parts, and the text's ``copies`` and ``place``."""
+    windows = hits.join(search.sized(parts.select(*_PROBE).distinct()), "seed").selectExpr(
         *_PROBE,
         "contig",
         f"seed_pos - offset - {margin} AS start_pos",
         f"seed_pos - offset + size - 1 + {margin} AS end_pos",
     )
-    return (
-        with_genome_text(windows.where(allowed), tiles)
+    texts = (
+        with_genome_text(windows.where(allowed), search.tiles)
         .groupBy(*_PROBE, "genome")
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
+    texts = derive(texts, part_hash=f"xxhash64(substr(genome, {margin} + part_start + 1, part_size))")
+    strands = parts.join(search.strands, list(STRAND))
+    strands = derive(strands, part_hash="xxhash64(substr(bases, part_start + 1, part_size))")
+    return strands.join(texts, [*_PROBE, "part_hash"]).select(*STRAND, "salts", "bases", "genome", "copies", "place")
 
 
-def _sole_best(fitted: DataFrame) -> DataFrame:
-    """The placement of each sequence whose cheapest fit lies in only one place."""
-    fits = fitted.selectExpr(
-        "seq_key",
-        "salts",
-        "fit.cost",
-        "copies",
-        "struct(place.contig, place.start_pos + fit.shift AS pos, is_reverse) AS place",
-        f"{cigar_of('fit', 'bases')} AS cigar",
-        "int(fit.mismatches) AS mismatches",
+def _best(pairs: DataFrame, scoring: Scoring, cost: str) -> DataFrame:
+    """One row per sequence with a fit within ``cost``: the best, and whether it ``is_sole`` or has a rival."""
+    fitted = derive_once(pairs.withColumn("found", best_fit("bases", "genome", scoring)), fit="found")
+    fits = derive(fitted, size="length(bases)").where(f"fit.cost <= {cost}")
+    first, last = map("struct(place.contig, place.start_pos + {} AS pos, is_reverse)".format, _SHIFTS)
+    described = f"""{cigar_of("fit", "bases")} AS cigar,
+        int(fit.cost - IF(fit.gap = 0, 0, {scoring.gap_cost})) AS mismatches, salts"""
+    # Among the best fits, the first and the last place agree only if there is no other.
+    bounds = named(
+        low=f"min(struct(fit.cost, fit.gap_size, {first} AS place, fit.head, -fit.gap, {described}))",
+        high=f"max(struct(-fit.cost, -fit.gap_size, {last} AS place, copies))",
     )
-    # Among the cheapest fits, the first and the last place agree only if there is no other.
-    return (
-        fits.groupBy("seq_key")
-        .agg(*named(low="min(struct(cost, place, cigar, mismatches, salts))", high="max(struct(-cost, place, copies))"))
-        .where("low.place = high.place AND high.copies = 1")
-        .selectExpr("seq_key", "low.salts", "low.place.*", "low.cigar", "low.mismatches")
+    is_sole = "low.place = high.place AND high.copies = 1 AS is_sole"
+    return fits.groupBy("seq_key").agg(*bounds).selectExpr(
+        "seq_key", "low.salts", "low.place.*", "low.cigar", "low.mismatches", is_sole
     )
 
 
-def place_reads(reads: DataFrame, genome: DataFrame, max_gap: int = 0, allowed: str = "true") -> DataFrame:
+@staged_result
+def _placements(reads: DataFrame, genome: DataFrame, scoring: Scoring, allowed: str) -> DataFrame:
+    search = SeedSearch(reads, genome, scoring.bases_per_cost, scoring.min_length)
+    seeds = search.seeds(f"sequence(0, size - {search.seed_length}, {search.seed_length})")
+    hits = search.hits(seeds)
+    frequent = broadcast_if_small(hits.groupBy("seed").agg(*named(hits="count(*)")).where(f"hits > {_RARE}"))
+    seeds, full_cost = seeds.join(frequent, "seed", "left"), scoring.allowed_cost("size")
+
+    def best_within(cost: str, parts: DataFrame) -> DataFrame:
+        return _best(candidates(search, parts, hits, scoring.max_gap, allowed), scoring, cost)
+
+    parts, seen = counted(_parts(search, seeds, full_cost), crowded=f"count_if(hits > {_RARE})")
+    parts, settled = stage(parts, "parts"), []
+    for cautious in _CAUTIOUS_COSTS if seen.get["crowded"] else ():
+        cost = f"least({cautious}, {full_cost})"
+        crowded = seeds.join(parts.where(f"hits > {_RARE}"), "seq_key", "left_semi")
+        settled.append(stage(best_within(cost, stage(_parts(search, crowded, cost), "long-parts")), "settled"))
+        parts = parts.join(settled[-1], "seq_key", "left_anti")
+    return reduce(DataFrame.union, settled, best_within(full_cost, parts)).where("is_sole").drop("is_sole")
+
+
+def place_reads(reads: DataFrame, genome: DataFrame, scoring: Scoring = UNGAPPED, allowed: str = "true") -> DataFrame:
     """Upper-case ``seq`` and add ``contig``, ``pos``, ``is_reverse``, ``cigar`` and ``mismatches``, or nulls.
 
-    A read is placed if it has 60 bases or more and one place beats all others, with at most two mismatches and one
-    gap of up to ``max_gap`` bases. A gap can spoil two more seeds, so it is sure to be found only in reads of 100
-    bases or more. ``allowed`` is a predicate on a place's ``contig``, ``start_pos`` and ``end_pos``.
-    ``reads`` is read twice.
+    A read is placed if all its best placements under ``scoring`` start at one place on one strand. The search is
+    complete for reads of every length. ``allowed`` is a predicate on a place's ``contig``, ``start_pos`` and
+    ``end_pos``. ``reads`` is read twice.
     """
-    search = SeedSearch(reads, genome)
-    seeds = search.seeds(f"sequence(0, size - {SEED_LENGTH}, {SEED_LENGTH})")
-    hits = search.hits(seeds)
-    chosen = stage(_rarest(seeds, hits, MAX_MISMATCHES + (3 if max_gap else 1)), "seeds")
-    texts = _texts(search.sized(chosen.select(*_PROBE).distinct()), hits, search.tiles, allowed, max_gap)
-    pairs = chosen.join(texts, list(_PROBE)).select(*STRAND, "genome", "copies", "place").distinct()
-    candidates = pairs.join(search.strands, list(STRAND))
-    fitted = derive_once(candidates.withColumn("found", best_fit("bases", "genome", max_gap)), fit="found")
-    return join_salted(search.reads, _sole_best(fitted.where("fit IS NOT NULL")), ["seq_key"], "left")
+    return join_salted(SeedSearch.keyed(reads), _placements(reads, genome, scoring, allowed), ["seq_key"], "left")

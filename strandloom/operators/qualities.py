@@ -20,10 +20,11 @@ from strandloom.functions.quality import (
 )
 
 
-def guess_encodings(records: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+def guess_encodings(records: DataFrame, group: str, order: Sequence[str], **further: str) -> DataFrame:
     """Per ``group``: ``is_illumina`` by its first record with qualities, its ``records`` and their repair ``failures``.
 
-    The first record is found as a minimum, which each task reduces on its own before the shuffle.
+    The first record is found as a minimum, which each task reduces on its own before the shuffle. ``further``
+    aggregates are taken in the same pass.
     """
     first = f"min(struct({', '.join(order)}, {LOOKS_ILLUMINA} AS looks_illumina)) FILTER (WHERE qual != '')"
     groups = records.groupBy(group).agg(
@@ -31,9 +32,10 @@ def guess_encodings(records: DataFrame, group: str, order: Sequence[str]) -> Dat
             is_illumina=f"coalesce(({first}).looks_illumina, false)",
             records="count(*)",
             unfixable=f"count_if({IS_UNFIXABLE})",
+            **further,
         )
     )
-    return groups.selectExpr(group, "is_illumina", "records", "IF(is_illumina, unfixable, 0L) AS failures")
+    return groups.selectExpr(group, "is_illumina", "records", "IF(is_illumina, unfixable, 0L) AS failures", *further)
 
 
 def mark_failures(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Read groups: which run, library and sample a record comes from."""
 
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 from typing import Self
 
@@ -38,6 +39,15 @@ class ReadGroup:
         return "\t".join(["@RG", *(f"{tag}:{value}" for tag, value in zip(_TAGS, astuple(self)))])
 
 
+def header_lines(groups: Iterable[tuple[str | None, str | None]]) -> list[str]:
+    """One header line per read group, with its first library, from the pairs of both that records have."""
+    libraries: dict[str, set[str]] = {}
+    for name, library in groups:
+        libraries.setdefault(name, set()).update({library} - {None})
+    libraries.pop(None, None)
+    return sorted(f"@RG\tID:{name}" + (f"\tLB:{min(own)}" if own else "") for name, own in libraries.items())
+
+
 def replace_read_group(records: DataFrame, group: ReadGroup) -> DataFrame:
     """Put every record into ``group`` and its library, whatever it was in before."""
     return derive(records, read_group=literal(group.name), lib=literal(group.library), tags=_OTHER_TAGS)

@@ -134,12 +134,12 @@ class ListedRegions(Regions):
 def regions_from_bed(bed: DataFrame, contigs: DataFrame) -> DataFrame:
     """One region per valid BED line on a known contig, from the end of the line before to its own end.
 
-    Consecutive lines of one contig form a run, which is stretched over the whole contig. The file defines
-    the job's regions and doesn't grow with the reads, so one task orders it.
+    Consecutive lines of one contig form a run, which is stretched over the whole contig. Lines are parsed
+    where they lie; only their contigs and ends meet in one task, to be numbered.
     """
     in_file = "OVER (ORDER BY line_no)"
     neighbours = derive(
-        derive(bed.coalesce(1), run_name=ascii_upper("contig")),
+        derive(bed.select("line_no", "contig", "bed_end"), run_name=ascii_upper("contig")),
         continues_run=f"lag(run_name) {in_file} = run_name",
         run_goes_on=f"lead(run_name) {in_file} = run_name",
         previous_end=f"lag(bed_end) {in_file}",

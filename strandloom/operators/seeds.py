@@ -13,16 +13,14 @@ from strandloom.operators.salting import SEEN_SALTS, salted
 from strandloom.session import run_together, shuffle_tasks
 from strandloom.storage import stage
 
-SEED_LENGTH = 20
-MIN_READ_LENGTH = 3 * SEED_LENGTH
 MAX_BROADCAST_SEEDS = 4_000_000
 
 STRAND = ("seq_key", "is_reverse")
 
 
-def _strands(reads: DataFrame) -> DataFrame:
+def _strands(reads: DataFrame, min_length: int) -> DataFrame:
     return (
-        reads.where(f"length(seq) >= {MIN_READ_LENGTH}")
+        reads.where(f"length(seq) >= {min_length}")
         .groupBy("seq_key", "seq")
         .agg(*named(salts=SEEN_SALTS))
         .selectExpr("seq_key", "salts", f"stack(2, false, seq, true, {reverse_complement()}) AS (is_reverse, bases)")
@@ -30,27 +28,34 @@ def _strands(reads: DataFrame) -> DataFrame:
 
 
 class SeedSearch:
-    """Reads and a genome, staged for joins on seeds.
+    """Reads and a genome, staged for joins on seeds of ``seed_length``.
 
-    ``reads`` are the given ones in upper case, salted, and with a ``seq_key`` that equal reads share. ``strands`` has
-    the ``bases`` of both strands of each distinct sequence that is long enough, and ``tiles`` has the genome.
+    ``strands`` has the ``bases`` of both strands of each distinct sequence that holds a seed and ``min_length``
+    bases, and ``tiles`` has the genome.
     """
 
-    def __init__(self, reads: DataFrame, genome: DataFrame):
-        spark = reads.sparkSession
-        keyed = derive(derive(reads, seq=ascii_upper("seq")), seq_key="unhex(left(sha2(seq, 256), 32))")
-        self.reads = salted(keyed, "file_name", "read_no")
-        strands, seen = counted(_strands(self.reads), seeds=f"coalesce(sum(length(bases) div {SEED_LENGTH}), 0L)")
+    def __init__(self, reads: DataFrame, genome: DataFrame, seed_length: int, min_length: int = 0):
+        spark, self.seed_length = reads.sparkSession, seed_length
+        strands, seen = counted(
+            _strands(self.keyed(reads), max(min_length, seed_length)),
+            seeds=f"coalesce(sum(length(bases) div {seed_length}), 0L)",
+        )
         # Every tile turns into a thousand seeds, so its few bytes must not decide how many tasks share them.
-        tiles = genome_tiles(genome, overlap=SEED_LENGTH - 1).repartition(shuffle_tasks(spark), "contig", "tile")
+        tiles = genome_tiles(genome, overlap=seed_length - 1).repartition(shuffle_tasks(spark), "contig", "tile")
         self.strands, self.tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
         self._are_few = seen.get["seeds"] <= MAX_BROADCAST_SEEDS
 
+    @staticmethod
+    def keyed(reads: DataFrame) -> DataFrame:
+        """The reads in upper case, salted, and with a ``seq_key`` that equal reads share."""
+        keyed = derive(derive(reads, seq=ascii_upper("seq")), seq_key="unhex(left(sha2(seq, 256), 32))")
+        return salted(keyed, "file_name", "read_no")
+
     def seeds(self, offsets: str) -> DataFrame:
         """``STRAND``, ``size``, ``offset`` and ``seed`` for an array of offsets that lie a seed's length apart."""
         measured = self.strands.selectExpr(*STRAND, "binary(bases) AS bases", "length(bases) AS size")
         spaced = derive(measured, offset=f"explode({offsets})")
-        return derive(spaced, seed=f"xxhash64(substr(bases, offset + 1, {SEED_LENGTH}))").drop("bases")
+        return derive(spaced, seed=f"xxhash64(substr(bases, offset + 1, {self.seed_length}))").drop("bases")
 
     def sized(self, rows: DataFrame) -> DataFrame:
         """Choose the join for at most one row per seed; Spark would take the genome's seeds for as few as its tiles."""
@@ -60,7 +65,7 @@ class SeedSearch:
         """``seed``, ``contig`` and ``seed_pos`` of every place on the genome at which one of ``seeds`` starts."""
         places = derive(self.tiles, place=f"explode(sequence(0, {TILE_SIZE - 1}))")
         found = (
-            derive(places, text=f"string(substr(tile_bases, place + 1, {SEED_LENGTH}))")
+            derive(places, text=f"string(substr(tile_bases, place + 1, {self.seed_length}))")
             .where(f"NOT contains(text, '{UNKNOWN}') AND NOT contains(text, 'N')")
             .selectExpr("contig", f"{TILE_START} + place AS seed_pos", "xxhash64(text) AS seed")
             .join(self.sized(seeds.select("seed").distinct()), "seed", "left_semi")

@@ -1,39 +1,43 @@
 """The two passes of RNA alignment: finding introns in the reads, and extending the genome by them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from strandloom.functions import derive, derive_once, named
-from strandloom.functions.fitting import MAX_MISMATCHES, MIN_ANCHOR
-from strandloom.operators.genome import with_genome_text
+from strandloom.functions.fitting import UNKNOWN, Scoring
+from strandloom.operators.genome import genome_tiles, with_genome_text
 from strandloom.operators.intervals import OVERLAP_BASES, OVERLAP_START, overlap_join
 from strandloom.operators.junctions import JUNCTION
 from strandloom.operators.placement import place_reads
-from strandloom.operators.seeds import SEED_LENGTH, STRAND, SeedSearch
+from strandloom.operators.seeds import STRAND, SeedSearch
 
+# A shorter skip is written as a deletion.
 MIN_INTRON = 21
-MAX_INTRON = 500_000
+# Junctions take the place of gaps here, and ``min_anchor`` holds for them.
+SPLICED = Scoring(max_gap=0, min_anchor=8)
 
 
 def _split_strands(search: SeedSearch) -> DataFrame:
-    """Strands whose first and last seed each have one place, and which these would start an intron's length apart."""
-    seeds = search.seeds(f"array(0, size - {SEED_LENGTH})")
+    """Strands whose first and last seed each have one place, the last further on than the read has it."""
+    seeds = search.seeds(f"array(0, size - {search.seed_length})")
     places = search.hits(seeds).groupBy("seed").agg(*named(hits="count(*)", place="min(struct(contig, seed_pos))"))
     start = "min(struct(place.contig, place.seed_pos - offset AS pos))"
     return (
         seeds.join(places.where("hits = 1"), "seed")
         .groupBy(*STRAND, "size")
         .agg(*named(head=f"{start} FILTER (WHERE offset = 0)", tail=f"{start} FILTER (WHERE offset > 0)"))
-        .where(f"head.contig = tail.contig AND tail.pos - head.pos BETWEEN {MIN_INTRON} AND {MAX_INTRON}")
+        .where("head.contig = tail.contig AND tail.pos > head.pos")
         .selectExpr(*STRAND, "size", "head.contig", "head.pos AS head_pos", "tail.pos AS tail_pos")
     )
 
 
-def find_junctions(reads: DataFrame, genome: DataFrame) -> DataFrame:
-    """The introns that reads with two uniquely placed ends skip, with the number of distinct such ``sequences``.
+def find_junctions(reads: DataFrame, genome: DataFrame, scoring: Scoring = SPLICED) -> DataFrame:
+    """The stretches of any length that reads with two uniquely placed ends skip, with their distinct ``sequences``.
 
-    The read is cut where that leaves the fewest mismatches, two at most, and as far left as can be.
+    The read is cut where that leaves the fewest mismatches, if ``scoring`` allows these, and as far left as can be.
     """
-    search = SeedSearch(reads, genome)
+    search = SeedSearch(reads, genome, scoring.bases_per_cost, scoring.min_length)
     split = _split_strands(search)
     sides = derive(derive(split, start_pos="explode(array(head_pos, tail_pos))"), end_pos="start_pos + size - 1")
     differing = "filter(sequence(1, size), at -> substr(bases, at, 1) != substr(genome, at, 1))"
@@ -43,35 +47,39 @@ def find_junctions(reads: DataFrame, genome: DataFrame) -> DataFrame:
         .groupBy(*split.columns)
         .agg(*named(**faults))
     )
-    # The tail starts right after one of its last three mismatches, and keeps those that follow.
-    best_cut = f"""array_min(transform(slice(reverse(tail_faults), 1, {MAX_MISMATCHES + 1}), (bases, kept) ->
+    allowed = scoring.allowed_cost("size")
+    # The tail starts right after one of its last few mismatches, and keeps those that follow.
+    best_cut = f"""array_min(transform(slice(reverse(tail_faults), 1, int({allowed} + 1)), (bases, kept) ->
         struct(kept + size(filter(head_faults, at -> at <= bases)) AS mismatches, bases)))"""
     return (
         derive_once(compared, cut=best_cut)
-        .where(f"cut.mismatches <= {MAX_MISMATCHES} AND least(cut.bases, size - cut.bases) >= {MIN_ANCHOR}")
+        .where(f"cut.mismatches <= {allowed} AND least(cut.bases, size - cut.bases) >= {scoring.min_anchor}")
         .groupBy("contig", *named(start_pos="head_pos + cut.bases", end_pos="tail_pos + cut.bases - 1"))
         .agg(*named(sequences="count(*)"))
     )
 
 
-def unite_junctions(given: DataFrame, found: DataFrame) -> DataFrame:
-    """All ``given`` junctions, and those ``found`` that aren't a better one shifted by a few bases, as ``is_new``.
+def unite_junctions(given: DataFrame, found: DataFrame, genome: DataFrame, overhang: int) -> DataFrame:
+    """All ``given`` junctions, and as ``is_new`` those ``found`` that spell another transcript than any better one.
 
-    Where an intron begins as its next exon does, several cuts spell the same transcript, and a read would fit them all.
+    Where an intron begins as its next exon does, several cuts spell the same transcript, and a read would fit them
+    all. Such cuts become equal when each is moved left for as long as the bases before both its ends agree.
     """
-    given = given.select(*JUNCTION).distinct()
-    ranked = derive(given, is_new="false", sequences="0L").unionByName(derive(found, is_new="true"))
-    rank = "struct(is_new, -sequences, start_pos)"
-    nearby = named(intron="end_pos - start_pos", start_pos="start_pos", end_pos=f"start_pos + {SEED_LENGTH}")
-    rivals = overlap_join(
-        ranked.where("is_new").select("contig", *nearby, *named(rank=rank)),
-        ranked.select("contig", *nearby, *named(rival=rank)),
-        on=["contig", "intron"],
+    given = derive(given.select(*JUNCTION).distinct(), is_new="false", sequences="0L")
+    junctions = given.unionByName(derive(found, is_new="true")).selectExpr(
+        "contig", "struct(is_new, -sequences AS rank, start_pos, end_pos) AS junction"
     )
-    new = rivals.groupBy("contig", "start_pos", "intron").agg(*named(is_best="bool_and(rank <= rival)")).where(
-        "is_best"
+    sides = derive(junctions, end_pos="explode(array(junction.start_pos - 1, junction.end_pos))")
+    texts = with_genome_text(derive(sides, start_pos=f"end_pos - {overhang}"), genome_tiles(genome))
+    agrees = f"substr(one, -back, 1) = substr(other, -back, 1) AND substr(one, -back, 1) != binary('{UNKNOWN}')"
+    first_difference = f"array_min(filter(sequence(1, {overhang + 1}), back -> NOT ({agrees})))"
+    slack = f"IF(sides = 2, least({first_difference} - 1, {overhang}), 0)"
+    compared = texts.groupBy("contig", "junction").agg(
+        *named(one="binary(min(genome))", other="binary(max(genome))", sides="count(*)")
     )
-    return derive(given, is_new="false").union(new.selectExpr("contig", "start_pos", "start_pos + intron", "true"))
+    leftmost = named(start=f"junction.start_pos - {slack}", size="junction.end_pos - junction.start_pos")
+    best = compared.groupBy("contig", *leftmost).agg(*named(junction="min(junction)")).select("contig", "junction.*")
+    return given.drop("sequences").union(best.where("is_new").select(*JUNCTION, "is_new"))
 
 
 def junction_contigs(genome: DataFrame, junctions: DataFrame, overhang: int) -> DataFrame:
@@ -99,15 +107,18 @@ def junction_contigs(genome: DataFrame, junctions: DataFrame, overhang: int) ->
     )
 
 
-def place_across_junctions(reads: DataFrame, genome: DataFrame, junctions: DataFrame, overhang: int) -> DataFrame:
-    """``place_reads`` on the genome and its junctions; a read that crosses one gets an N in its ``cigar``."""
+def place_across_junctions(
+    reads: DataFrame, genome: DataFrame, junctions: DataFrame, overhang: int, scoring: Scoring = SPLICED
+) -> DataFrame:
+    """``place_reads`` on the genome and its junctions; a read that crosses one gets an N or a D in its ``cigar``."""
     on_junction = r"contains(contig, '\t')"
-    is_anchored = f"least({overhang} - start_pos + 1, end_pos - {overhang}) >= {MIN_ANCHOR}"
+    is_anchored = f"least({overhang} - start_pos + 1, end_pos - {overhang}) >= {scoring.min_anchor}"
     extended = genome.unionByName(junction_contigs(genome, junctions, overhang))
-    placed = place_reads(reads, extended, allowed=f"NOT {on_junction} OR {is_anchored}")
+    placed = place_reads(reads, extended, replace(scoring, max_gap=0), allowed=f"NOT {on_junction} OR {is_anchored}")
     first_base, last_base = (rf"bigint(nullif(split_part(contig, '\t', {field}), ''))" for field in (2, 3))
     head = f"({overhang} - pos + 1)"
-    spliced = f"concat({head}, 'M', {last_base} - {first_base} + 1, 'N', length(seq) - {head}, 'M')"
+    skipped = f"{last_base} - {first_base} + 1"
+    spliced = f"concat({head}, 'M', {skipped}, IF({skipped} < {MIN_INTRON}, 'D', 'N'), length(seq) - {head}, 'M')"
     return derive(
         placed,
         contig=r"substring_index(contig, '\t', 1)",

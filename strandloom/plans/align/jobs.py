@@ -1,26 +1,43 @@
 """From FASTQ to alignments."""
 
 import shlex
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.counters import counted
 from strandloom.functions import derive
+from strandloom.functions.fitting import GAPPED, Scoring
 from strandloom.functions.text import TAB_FIELDS
-from strandloom.operators.aligners import DEFAULT_MAX_GAP, RECORD_KEY, BuiltInAligner, ExternalAligner, SplicedAligner
+from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner, ExternalAligner, as_records
 from strandloom.operators.junctions import longest_overhang
 from strandloom.operators.pipe import pipe_text
 from strandloom.operators.read_groups import TAGS_TEXT
-from strandloom.operators.splicing import find_junctions, unite_junctions
+from strandloom.operators.splicing import SPLICED, find_junctions, place_across_junctions, unite_junctions
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
-from strandloom.sinks.output import Output, log
+from strandloom.sinks.output import Output
 from strandloom.sources import fastq
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.junctions import parse_junctions
 from strandloom.sources.schemas import SAM_FIELDS
-from strandloom.storage import stage
+from strandloom.storage import stage, staged_result, staging_scope
+
+_PLACEMENT = (*RECORD_KEY, "read_name", "flag", "contig", "pos", "cigar", "mismatches")
+
+
+def _write_records(inputs: Inputs, out: Output, aligner: Aligner, paired: bool, **reported: int) -> DataFrame:
+    lines = inputs.fastq_lines
+    with staging_scope():
+        reads, counters = take_in_fastq(lines, out, paired)
+        records, seen = counted(
+            aligner.align(reads, paired), mapped="count(contig)", spliced="count_if(contains(cigar, 'N'))"
+        )
+        written = out.table(records, "records")
+    out.report(**reported, **counters, **seen.get)
+    return written
 
 
 def align_reads_ungapped(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,6 +50,23 @@ def align_reads_ungapped(spark: SparkSession, source: Source) -> DataFrame:
     return records.select(*RECORD_KEY, "read_name", "flag", "contig", "pos", "mismatches")
 
 
+def align_reads_gapped(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scoring: Scoring = GAPPED,
+    single_end: bool = False,
+) -> DataFrame:
+    """Align FASTQ with up to one short insertion or deletion per read, and write whole ``records`` with pair fields.
+
+    The region jobs take these records as their alignments. Reads that are in no good pair go to ``quarantine``.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    written = _write_records(inputs, out, BuiltInAligner(inputs.genome, scoring), not single_end)
+    return written.select(*_PLACEMENT, "tlen")
+
+
 def align_reads_external(
     spark: SparkSession,
     source: Source,
@@ -41,50 +75,64 @@ def align_reads_external(
     aligner: ExternalAligner | None = None,
     single_end: bool = False,
 ) -> DataFrame:
-    """Align FASTQ across the cluster with an installed gapped ``aligner``, and write its ``records``.
+    """Align FASTQ across the cluster with an installed gapped ``aligner``, which must be given; write its ``records``.
 
-    If none is given, the built-in aligner stands in, allowing one gap of up to ten bases per read; the column
-    ``aligner`` tells which one ran. Bad reads, and output lines that aren't valid SAM, go to ``quarantine``.
+    Bad reads, and output lines that aren't valid SAM, go to ``quarantine``.
     """
+    if aligner is None:
+        raise ValueError("this job needs an external aligner and its index; align_reads_gapped does without")
     inputs, out, paired = Inputs(spark, source), Output.create(spark, output), not single_end
     reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
-    if aligner is None:
-        log.warning("no external aligner was given; using the built-in one")
-        name, records = BuiltInAligner.name, BuiltInAligner(inputs.genome, DEFAULT_MAX_GAP).align(reads, paired)
-    else:
-        name, (records, sam_counters) = aligner.name, take_in_sam(aligner.sam_lines(reads, paired), out)
-        counters |= sam_counters
+    records, sam_counters = take_in_sam(aligner.sam_lines(reads, paired), out)
     written = out.table(records.select(*SAM_FIELDS, "read_group", "tags"), "records")
-    out.report(aligner=name, **counters)
-    return written.selectExpr(*SAM_FIELDS, f"{TAGS_TEXT} AS tags", f"'{name}' AS aligner")
+    out.report(aligner=aligner.name, **counters, **sam_counters)
+    return written.selectExpr(*SAM_FIELDS, f"{TAGS_TEXT} AS tags")
+
+
+@dataclass(frozen=True)
+class TwoPassAligner:
+    """The built-in aligner for RNA, with which a read can cross one intron.
+
+    The first pass finds junctions in the reads that reach far into both exons. Together with the valid lines of
+    the junction input, if there is one, they are saved in ``out`` as ``junctions`` and extend the genome. The
+    second pass places all reads on that, also those that only just cross a junction.
+    """
+
+    inputs: Inputs
+    out: Output
+    scoring: Scoring = SPLICED
+
+    @cached_property
+    def overhang(self) -> int:
+        """How far a read can reach beyond a junction."""
+        return longest_overhang(self.inputs.fastq_lines)
+
+    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
+        """One record per read, with its ``mismatches``."""
+        inputs, reads = self.inputs, fastq.reads_of_pairs(reads) if paired else reads
+        found = staged_result(find_junctions)(reads, inputs.genome, self.scoring)
+        has_given = inputs.has("junctions", "junction_lines")
+        given = parse_junctions(inputs.junction_lines).where("is_valid") if has_given else found.limit(0)
+        junctions = self.out.table(unite_junctions(given, found, inputs.genome, self.overhang), "junctions")
+        placed = place_across_junctions(reads, inputs.genome, junctions, self.overhang, self.scoring)
+        return as_records(placed, paired, self.scoring.max_insert)
 
 
 def rna_two_pass_alignment(
-    spark: SparkSession, source: Source, output: str | None = None, *, single_end: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scoring: Scoring = SPLICED,
+    single_end: bool = False,
 ) -> DataFrame:
-    """Align RNA reads in two passes, so that a read can cross an intron, which its CIGAR shows as N.
+    """Align RNA reads in two passes, so that a read can cross an intron of any length, which its CIGAR shows as N.
 
-    The first pass finds junctions in the reads that reach far into both exons. Together with the valid lines of
-    the junction input, if there is one, they are saved as ``junctions`` and extend the genome. The second pass
-    places all reads on that, also those that only just cross a junction, and writes ``records``.
+    The job writes ``records``, and the given and newly found ``junctions``. A very short skip shows as a deletion.
     """
-    inputs, out, paired = Inputs(spark, source), Output.create(spark, output), not single_end
-    lines, genome = inputs.fastq_lines, inputs.genome
-    (reads, counters), overhang = run_together(
-        spark, lambda: take_in_fastq(lines, out, paired), lambda: longest_overhang(lines)
-    )
-    found = stage(find_junctions(fastq.reads_of_pairs(reads) if paired else reads, genome), "junctions")
-    has_given = inputs.has("junctions", "junction_lines")
-    given = parse_junctions(inputs.junction_lines).where("is_valid") if has_given else found.limit(0)
-    junctions = out.table(unite_junctions(given, found), "junctions")
-    records, seen = counted(
-        SplicedAligner(genome, junctions, overhang).align(reads, paired),
-        mapped="count(contig)",
-        spliced="count_if(contains(cigar, 'N'))",
-    )
-    written = out.table(records, "records")
-    out.report(overhang=overhang, **counters, **seen.get)
-    return written.select(*RECORD_KEY, "read_name", "flag", "contig", "pos", "cigar", "mismatches")
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    aligner = TwoPassAligner(inputs, out, scoring)
+    return _write_records(inputs, out, aligner, not single_end, overhang=aligner.overhang).select(*_PLACEMENT)
 
 
 def pipe_reads_through_command(

@@ -100,11 +100,11 @@ def bam_round_trip(
     header = _header(inputs)
     records = with_both_contigs(inputs.alignments, inputs.contigs)
     # Checking after the sort keeps that work out of the pass in which Spark samples for its ranges.
-    fitting, _ = split_for_bam(in_order(records, _ORDER))
+    fitting, _ = split_for_bam(in_order(records, _ORDER), sound_only=True)
     _, left_out = run_together(
         spark,
         lambda: write_bam(fitting, header, out / "bam", level=compression_level),
-        lambda: out.set_aside(split_for_bam(records)[1]),
+        lambda: out.set_aside(split_for_bam(records, sound_only=True)[1]),
     )
     out.report(left_out=left_out)
     return read_bam(spark, storage.list_files(spark, out / "bam")).select(*SAM_FIELDS, "read_group")

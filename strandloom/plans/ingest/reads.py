@@ -12,8 +12,9 @@ from strandloom.functions.text import LINE_BYTES
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT
 from strandloom.sinks.ordered import write_parallel_lines
 from strandloom.sinks.output import Output
-from strandloom.sources import fastq, sam, schemas
+from strandloom.sources import fastq, sam
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.lines import line_totals
 
 
 def read_fastq(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -73,18 +74,14 @@ def read_sam_headers(spark: SparkSession, source: Source) -> DataFrame:
     return sam.parse_sam_headers(lines).withColumn("is_job_header", F.col("file_name") == first_file)
 
 
-def _file_sizes(lines: DataFrame, path: str | None, kind: str, is_record: str) -> DataFrame:
-    if path:
-        # A file without any line is known only from the listing.
-        listed = [(entry.name, None, None) for entry in storage.list_files(lines.sparkSession, path)]
-        lines = lines.union(lines.sparkSession.createDataFrame(listed, schemas.LINES))
-    sizes = named(
-        line_count="count(line_no)",
-        size_bytes=f"coalesce(sum({LINE_BYTES}), 0L)",
-        records=f"count_if({is_record})",
-        is_empty=f"count_if({is_record}) = 0",
-    )
-    return lines.groupBy("file_name").agg(*sizes).selectExpr(f"'{kind}' AS file_kind", "*")
+def _file_sizes(inputs: Inputs, kind: str, in_table: str, in_file: str) -> DataFrame:
+    """Each file's lines, bytes and records; the aggregate for the latter can use line numbers only in a table."""
+    totals = {"line_count": "count(*)", "size_bytes": f"sum({LINE_BYTES})"}
+    if path := getattr(inputs.paths, kind):
+        sizes = line_totals(inputs.spark, storage.list_files(inputs.spark, path), **totals, records=in_file)
+    else:
+        sizes = getattr(inputs, f"{kind}_lines").groupBy("file_name").agg(*named(**totals, records=in_table))
+    return sizes.selectExpr(f"'{kind}' AS file_kind", "*", "records = 0 AS is_empty")
 
 
 def input_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,9 +89,10 @@ def input_inventory(spark: SparkSession, source: Source) -> DataFrame:
     inputs, listings = Inputs(spark, source), []
     paths = inputs.paths
     if paths.fastq or paths.tables:
-        listings.append(_file_sizes(inputs.fastq_lines, paths.fastq, "fastq", "line_no % 4 = 0"))
+        listings.append(_file_sizes(inputs, "fastq", "count_if(line_no % 4 = 0)", "(count(*) + 3) div 4"))
     if paths.sam or paths.tables:
-        listings.append(_file_sizes(inputs.sam_lines, paths.sam, "sam", f"NOT {sam.IS_HEADER}"))
+        records = f"count_if(NOT {sam.IS_HEADER})"
+        listings.append(_file_sizes(inputs, "sam", records, records))
     if not listings:
         raise ValueError("this job needs the input 'fastq' or 'sam', or a folder of tables")
     return reduce(DataFrame.union, listings)

@@ -2,24 +2,22 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
 from strandloom.functions import derive, named
+from strandloom.functions.fitting import UNGAPPED, Scoring
 from strandloom.functions.flags import DUPLICATE, has
 from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
-from strandloom.operators.regions import estimate_coverage
 from strandloom.operators.routing import route
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.plans.region_files.options import Progress
 from strandloom.plans.region_files.run import RegionFiles, RegionRun
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
-from strandloom.plans.regions.planning import fastq_bytes
 from strandloom.session import run_together
 from strandloom.sinks.output import REPORT, Output
 from strandloom.sources.inputs import Inputs, Source
@@ -37,7 +35,7 @@ def write_aligned_regions(
     """Do the work of ``aligned_to_region_files`` without reading the result back."""
     out = progress.open(inputs, output, routing=routing)
     run = RegionRun(out, inputs.alignments, ["rec_id"], inputs.contigs, routing.regions(inputs, out), routing.mode)
-    return run.publish(progress, lambda: inputs.read_group_lines)
+    return run.publish(progress, inputs.read_group_lines if inputs.bam_files else None)
 
 
 def aligned_to_region_files(
@@ -108,11 +106,11 @@ def _write_fresh_regions(
     group: ReadGroup,
     routing: Routing,
     progress: Progress,
-) -> DataFrame:
+) -> RegionFiles:
     """Run the job on an aligner's fresh records, which all become one read group and library."""
     (records, counters), regions = run_together(inputs.spark, take_in, lambda: routing.regions(inputs, out))
     run = RegionRun(out, replace_read_group(records, group), key, inputs.contigs, regions, routing.mode)
-    return run.publish(progress, lambda: [group.header_line], **counters).numbered_records()
+    return run.publish(progress, [group.header_line], **counters)
 
 
 def sam_to_region_files(
@@ -122,7 +120,7 @@ def sam_to_region_files(
     *,
     routing: Routing = DEFAULT_ROUTING,
     progress: Progress = _IN_ONE_GO,
-    read_group: str = "ID:run7 LB:libS",
+    read_group: str = "",
 ) -> DataFrame:
     """Turn an aligner's SAM text into one sorted, analysis-ready output per region, under a new read group."""
     inputs, group = Inputs(spark, source), ReadGroup.parse(read_group)
@@ -130,7 +128,7 @@ def sam_to_region_files(
     written = _write_fresh_regions(
         inputs, out, lambda: take_in_sam(inputs.sam_lines, out), _SAM_KEY, group, routing, progress
     )
-    return derive(written, tags=TAGS_TEXT).select(
+    return derive(written.numbered_records(), tags=TAGS_TEXT).select(
         "region_id", *_SAM_KEY, "sort_no", "read_name", "flag", "contig", "pos", "mapq", "cigar", "qual", "tags"
     )
 
@@ -148,6 +146,15 @@ def _align_once(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -
     return spark.read.parquet(target), json.loads(storage.read_text(spark, f"{target}/_{REPORT}"))
 
 
+def write_fastq_regions(
+    inputs: Inputs, out: Output, aligner: Aligner, group: ReadGroup, routing: Routing, progress: Progress = _IN_ONE_GO
+) -> RegionFiles:
+    """Do the work of ``fastq_to_region_files`` without reading the result back."""
+    return _write_fresh_regions(
+        inputs, out, lambda: _align_once(inputs, out, aligner, routing.mode), RECORD_KEY, group, routing, progress
+    )
+
+
 def fastq_to_region_files(
     spark: SparkSession,
     source: Source,
@@ -155,24 +162,18 @@ def fastq_to_region_files(
     *,
     routing: Routing = DEFAULT_ROUTING,
     progress: Progress = _IN_ONE_GO,
-    coverage_from_size: bool = False,
     read_group: str = "",
     aligner: Aligner | None = None,
-    max_gap: int = 0,
+    scoring: Scoring = UNGAPPED,
 ) -> DataFrame:
     """Align interleaved FASTQ and turn it into one sorted, analysis-ready output per region.
 
-    Without an ``aligner`` the built-in one runs against the job's genome, allowing a gap of ``max_gap`` bases.
-    With ``coverage_from_size`` the number of regions follows the size of the input instead of the given coverage.
+    Without an ``aligner`` the built-in one runs against the job's genome, under ``scoring``.
     """
     inputs, group = Inputs(spark, source), ReadGroup.parse(read_group)
-    if coverage_from_size:
-        routing = replace(routing, coverage=estimate_coverage(fastq_bytes(inputs)))
-    out = progress.open(inputs, output, routing=routing, read_group=group)
-    aligner = aligner or BuiltInAligner(inputs.genome, max_gap)
-    written = _write_fresh_regions(
-        inputs, out, lambda: _align_once(inputs, out, aligner, routing.mode), RECORD_KEY, group, routing, progress
-    )
+    out = progress.open(inputs, output, routing=routing, read_group=group, scoring=scoring)
+    aligner = aligner or BuiltInAligner(inputs.genome, scoring)
+    written = write_fastq_regions(inputs, out, aligner, group, routing, progress).numbered_records()
     return written.select(
         "region_id", *RECORD_KEY, "sort_no", "read_name", "flag", "contig", "pos", "cigar", "seq", "qual", "read_group"
     )

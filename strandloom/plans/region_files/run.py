@@ -16,7 +16,7 @@ of a stopped run are never read, and nothing that was published is touched again
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
@@ -32,11 +32,12 @@ from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive
 from strandloom.operators.contigs import REGION_ORDER, with_contigs
-from strandloom.operators.filters import PairMode, count_verdicts
+from strandloom.operators.filters import VERDICTS, PairMode
 from strandloom.operators.preprocessing import preprocess
 from strandloom.operators.qualities import guess_encodings
+from strandloom.operators.read_groups import header_lines
 from strandloom.operators.regions import Regions
-from strandloom.operators.routing import route
+from strandloom.operators.routing import route, with_region_ids
 from strandloom.plans.region_files.options import Progress
 from strandloom.plans.regions.planning import has_regions, save_regions
 from strandloom.session import run_together
@@ -92,23 +93,25 @@ class RegionRun:
     regions: Regions
     mode: PairMode
 
-    def publish(
-        self, progress: Progress, read_group_lines: Callable[[], Sequence[str]], **counters: int
-    ) -> RegionFiles:
-        """Publish the regions that are still missing; ``counters`` of earlier steps go into the report."""
+    def publish(self, progress: Progress, read_group_lines: Sequence[str] | None, **counters: int) -> RegionFiles:
+        """Publish the regions that are still missing; ``counters`` of earlier steps go into the report.
+
+        Without ``read_group_lines``, the header lists the groups that the records name.
+        """
         spark, files = self.out.spark, self._describe()
         if storage.exists(spark, self.out / REPORT):
             return files
         run_no = len(storage.list_names(spark, self.out / "runs")) + 1
         storage.make_folder(spark, self.out / f"runs/{run_no}")
 
-        plan, verdicts, *_ = run_together(
-            spark,
-            self._plan,
-            lambda: count_verdicts(self.records, self.mode),
-            lambda: has_regions(self.out) or save_regions(self.out, self.regions.table),
-            lambda: self.out.note(HEADER, Header.of(self.contigs, read_group_lines()).text),
+        totals, _ = run_together(
+            spark, self._totals, lambda: has_regions(self.out) or save_regions(self.out, self.regions.table)
         )
+        if read_group_lines is None:
+            read_group_lines = header_lines(group.values() for group in pc.list_flatten(totals["groups"]).to_pylist())
+        self.out.note(HEADER, Header.of(self.contigs, read_group_lines).text)
+        verdicts = {name: pc.sum(totals[name], min_count=0).as_py() for name in VERDICTS}
+        plan = totals.filter(pc.field("region_id").is_valid())
         todo = self._waves(plan, progress.waves)
         now = todo[: progress.stop_after_waves]
         for wave in now:
@@ -129,9 +132,17 @@ class RegionRun:
         self.out.note(_LAYOUT, json.dumps({"key": list(self.key), "schema": schema.toDDL()}))
         return RegionFiles(self.out, self.key, schema)
 
-    def _plan(self) -> pa.Table:
-        """One row per non-empty region, with its encoding and counts."""
-        return collect_metadata(guess_encodings(self._routed, "region_id", [*REGION_ORDER, *self.key]), "regions")
+    def _totals(self) -> pa.Table:
+        """All that must be known beforehand, from one scan: each region's encoding, counts and read groups.
+
+        Every record is counted once by its verdict, in the region where it starts or else in a row without one.
+        """
+        located = with_region_ids(with_contigs(self.records, self.contigs), self.regions, self.mode)
+        copies = located.selectExpr(
+            "*", f"posexplode_outer(IF({self.mode.keeps}, region_ids, NULL)) AS (copy, region_id)"
+        ).where("region_id IS NOT NULL OR coalesce(copy, 0) = 0")
+        further = {**self.mode.counters("coalesce(copy, 0) = 0"), "groups": "collect_set(struct(read_group, lib))"}
+        return collect_metadata(guess_encodings(copies, "region_id", [*REGION_ORDER, *self.key], **further), "regions")
 
     def _waves(self, plan: pa.Table, count: int) -> list[pa.Table]:
         """The rows of ``plan`` that still have something to publish, in up to ``count`` parts."""

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from strandloom.operators.filters import PairMode
-from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions
+from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions, ListedRegions, Regions, estimate_coverage
 from strandloom.operators.routing import route
 from strandloom.options import option
-from strandloom.plans.regions.planning import bed_region_table, has_regions, load_regions
+from strandloom.plans.regions.planning import bed_region_table, has_regions, load_regions, read_input_bytes
 from strandloom.sinks.output import Output
 from strandloom.sources.inputs import Inputs
 
@@ -20,6 +20,7 @@ class Routing:
     mode: PairMode = option("what to do with mates and with pairs over two contigs", PairMode.KEEP_SPLIT)
     coverage: float = option("read depth, which sets the number of regions of even length", DEFAULT_COVERAGE)
     split_by_bed: bool = option("take the regions from the region BED file instead", False)
+    coverage_from_size: bool = option("estimate the coverage from the size of the input files instead", False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", PairMode(self.mode))
@@ -30,7 +31,8 @@ class Routing:
             return ListedRegions(load_regions(inputs.spark, out.path))
         if self.split_by_bed:
             return ListedRegions(bed_region_table(inputs))
-        return EvenRegions(inputs.contigs, self.coverage)
+        coverage = estimate_coverage(read_input_bytes(inputs)) if self.coverage_from_size else self.coverage
+        return EvenRegions(inputs.contigs, coverage)
 
     def alignments(self, inputs: Inputs) -> DataFrame:
         """The job's alignments, routed."""

@@ -18,6 +18,7 @@ from strandloom.sinks.output import Output
 from strandloom.sinks.versions import load_latest, save_version
 from strandloom.sources.bed import parse_bed
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.lines import text_bytes
 
 REGION_TABLE = "region_table"
 
@@ -45,9 +46,18 @@ def bed_region_table(inputs: Inputs) -> DataFrame:
 
 def fastq_bytes(inputs: Inputs) -> int:
     """The uncompressed size of the job's FASTQ input."""
+    if inputs.paths.fastq:
+        return text_bytes(inputs.spark, inputs.paths.fastq)
     return inputs.fastq_lines.selectExpr(f"coalesce(sum({LINE_BYTES}), 0L)").first()[0]
 
 
+def read_input_bytes(inputs: Inputs) -> int:
+    """The size of the reads that a job was given: of its alignment files as stored, or of its SAM or FASTQ text."""
+    if inputs.paths.alignments:
+        return sum(entry.size for entry in storage.list_files(inputs.spark, inputs.paths.alignments))
+    return text_bytes(inputs.spark, inputs.paths.sam) if inputs.paths.sam else fastq_bytes(inputs)
+
+
 def genome_regions(
     spark: SparkSession, source: Source, output: str | None = None, *, coverage: float = DEFAULT_COVERAGE
 ) -> DataFrame:

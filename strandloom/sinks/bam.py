@@ -1,27 +1,36 @@
 """Alignment records as BAM files, each task writing its own."""
 
-from collections.abc import Iterable, Iterator
+import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import storage
-from strandloom.formats import bam, bgzf
+from strandloom.formats import bai, bam, bgzf
 from strandloom.functions import derive_once
+from strandloom.functions.arrays import text_bytes
 from strandloom.functions.cigar import SPAN, is_well_formed
 from strandloom.functions.flags import IS_MAPPED
+from strandloom.functions.flat import bounds_of, byte_lengths, run_bounds
 from strandloom.functions.text import matches
 from strandloom.operators.filters import with_both_contigs, with_problems
+from strandloom.session import shuffle_tasks
 from strandloom.sinks.sam import Header
 
 COMPRESSION_LEVEL = 2
 FILE_PER_TASK = "format_string('part-%08d', spark_partition_id())"
 
+_COPY_BYTES = 8 << 20
+_MANIFEST = "file_name string, records bigint"
+_PIECE_SCHEMA = "file string, piece string, path string, offset bigint, size bigint, records bigint, runs binary"
 _CONTIGS = pa.schema({"contig_idx": pa.int32(), "contig": pa.string(), "contig_length": pa.int64()})
 
 _FITS_FORMAT = f"""({matches("read_name", "[!-~]{1,254}")}
@@ -53,9 +62,14 @@ def with_header_contigs(records: DataFrame, header: Header) -> DataFrame:
     return with_both_contigs(records, F.broadcast(records.sparkSession.createDataFrame(table)))
 
 
-def split_for_bam(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``with_both_contigs`` that are sound and that the format can hold, and all others."""
-    checked = derive_once(with_problems(records), fits=f"size(problems) = 0 AND {_FITS_FORMAT}")
+def split_for_bam(records: DataFrame, sound_only: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``with_both_contigs`` that the format can hold, and all others with their ``problems``.
+
+    Of a record's faults, only an unknown contig and unusable qualities can't be encoded. With ``sound_only``, any
+    other fault sets it aside as well.
+    """
+    faults = "problems" if sound_only else "array_intersect(problems, array('unknown_contig', 'bad_quality'))"
+    checked = derive_once(with_problems(records), fits=f"size({faults}) = 0 AND {_FITS_FORMAT}")
     return checked.where("fits"), checked.where("NOT fits").drop("fits")
 
 
@@ -70,44 +84,116 @@ def write_bam(
     """
     spark = records.sparkSession
     start = bam.encode_header(header.text, header.contigs)
-    schema = "file_name string, records bigint"
 
     def write(folder: str) -> None:
         storage.make_folder(spark, folder)
         write_files = partial(_write_files, storage.qualified(spark, folder), start, level)
-        written = records.selectExpr(f"{stem} AS stem", *_RECORD).mapInArrow(write_files, schema)
+        written = records.selectExpr(f"{stem} AS stem", *_RECORD).mapInArrow(write_files, _MANIFEST)
         written.write.parquet(f"{folder}/manifest")
 
     storage.publish_once(spark, path, write)
-    return spark.read.schema(schema).parquet(f"{path}/manifest")
+    return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        columns = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in batch.schema.names}
-        # CIGARs and tag lists repeat a lot, so each distinct one is encoded once.
-        cigars = {text: bam.encode_cigar(text) for text in set(columns["cigar"])}
-        tags = {text: bam.encode_tags([tag for tag in text.split("\n") if tag]) for text in set(columns["tags"])}
-        columns.update(cigar=map(cigars.get, columns["cigar"]), tags=map(tags.get, columns["tags"]))
-        yield from zip(columns.pop("stem"), map(bam.encode_record, *columns.values()))
+def write_indexed_bam(
+    records: DataFrame, header: Header, path: str, file: str, piece: str, level: int = COMPRESSION_LEVEL
+) -> DataFrame:
+    """Write one coordinate-sorted BAM file with its ``.bai`` per value of ``file``; return their names and counts.
 
+    A file consists of pieces in the order of the text ``piece``, whose records must follow each other in one
+    partition. Any number of tasks compress and index the pieces. Joining them only copies compressed bytes.
+    """
+    spark = records.sparkSession
 
-def _write_file(stream: pa.NativeFile, start: bytes, records: Iterable[bytes], level: int) -> int:
-    writer, count = bgzf.BlockWriter(stream, level), 0
-    writer.write(start)
-    for record in records:
-        writer.write(record)
-        count += 1
-    writer.finish()
-    return count
+    def write(folder: str) -> None:
+        with storage.attempt(spark, path) as scratch, storage.staging_scope():
+            for made in (folder, scratch):
+                storage.make_folder(spark, made)
+            stems = records.selectExpr(f"concat({file}, '/', {piece}) AS stem", *_RECORD)
+            pieces = stems.mapInArrow(partial(_write_pieces, storage.qualified(spark, scratch), level), _PIECE_SCHEMA)
+            ordered = storage.stage(pieces, "pieces").repartition(shuffle_tasks(spark), "file")
+            join = partial(_join_pieces, storage.qualified(spark, folder), header, level)
+            written = ordered.sortWithinPartitions("file", "piece").mapInArrow(join, _MANIFEST)
+            written.write.parquet(f"{folder}/manifest")
+
+    storage.publish_once(spark, path, write)
+    return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
-def _write_files(path: str, start: bytes, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_stem(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[tuple[pa.RecordBatch, pa.Array]]]]:
+    """For each stem in turn, slices of its records beside their bytes."""
+
+    def slices() -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        for batch in batches:
+            encoded = bam.encode_records(batch)
+            for start, stop in pairwise(run_bounds(batch["stem"].dictionary_encode().indices.to_numpy())):
+                yield batch[start:stop], encoded[start:stop].view(pa.string())
+
+    return groupby(slices(), lambda pair: pair[0]["stem"][0].as_py())
+
+
+@contextmanager
+def _published(path: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream whose file gets its name in the folder ``path`` only when it is complete."""
     system, folder = bgzf.locate(path)
     unfinished = f"{folder}/_attempt-{TaskContext.get().taskAttemptId()}"
-    for stem, records in groupby(_encoded(batches), itemgetter(0)):
-        name = f"{stem}.bam"
-        with system.open_output_stream(unfinished) as stream:
-            count = _write_file(stream, start, map(itemgetter(1), records), level)
-        system.move(unfinished, f"{folder}/{name}")
-        yield pa.record_batch({"file_name": [name], "records": [count]})
+    with system.open_output_stream(unfinished) as stream:
+        yield stream
+    system.move(unfinished, f"{folder}/{name}")
+
+
+def _write_files(path: str, start: bytes, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stem, slices in _by_stem(batches):
+        with _published(path, f"{stem}.bam") as stream:
+            writer, count = bgzf.BlockWriter(stream, level), 0
+            writer.write(start)
+            for _, encoded in slices:
+                writer.write(text_bytes(encoded).data)
+                count += len(encoded)
+            writer.finish()
+        yield pa.record_batch({"file_name": [f"{stem}.bam"], "records": [count]})
+
+
+def _write_pieces(path: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's pieces one after the other into a file of its own attempt, and describe each."""
+    own = f"{path}/{TaskContext.get().taskAttemptId()}"
+    system, location = bgzf.locate(own)
+    with system.open_output_stream(location) as stream:
+        for stem, slices in _by_stem(batches):
+            offset, writer, runs, count = stream.tell(), bgzf.BlockWriter(stream, level), [], 0
+            for batch, encoded in slices:
+                bounds = writer.accepted + bounds_of(byte_lengths(encoded))
+                runs.append(bai.runs_of(*(batch[name].to_numpy() for name in ("contig", "start", "end")), bounds))
+                writer.write(text_bytes(encoded).data)
+                count += len(encoded)
+            size, runs = writer.finish(ends_file=False), np.concatenate(runs)
+            runs["begin"], runs["end"] = writer.virtual_offsets(runs["begin"]), writer.virtual_offsets(runs["end"])
+            file, _, piece = stem.partition("/")
+            place = {"file": file, "piece": piece, "path": own, "offset": offset, "size": size}
+            yield pa.RecordBatch.from_pylist([place | {"records": count, "runs": runs.tobytes()}])
+
+
+def _copy_piece(piece: dict, stream: pa.NativeFile) -> np.ndarray:
+    """Append a piece to a file, and return its runs as they lie there."""
+    runs = np.frombuffer(piece["runs"], bai.RUN).copy()
+    for side in ("begin", "end"):
+        runs[side] += stream.tell() << bai.BLOCK_BITS
+    system, location = bgzf.locate(piece["path"])
+    with system.open_input_file(location) as source:
+        shutil.copyfileobj(source.get_stream(piece["offset"], piece["size"]), stream, _COPY_BYTES)
+    return runs
+
+
+def _join_pieces(path: str, header: Header, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    start = bam.encode_header(header.text, header.contigs)
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for file, (*pieces,) in groupby(rows, itemgetter("file")):
+        with _published(path, f"{file}.bam") as stream:
+            head = bgzf.BlockWriter(stream, level)
+            head.write(start)
+            head.finish(ends_file=False)
+            runs = np.concatenate([_copy_piece(piece, stream) for piece in pieces])
+            bgzf.BlockWriter(stream, level).finish()
+        with _published(path, f"{file}.bam.bai") as stream:
+            stream.write(bai.encode_index(runs, len(header.contigs)))
+        yield pa.record_batch({"file_name": [f"{file}.bam"], "records": [sum(piece["records"] for piece in pieces)]})

@@ -2,75 +2,132 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from contextlib import contextmanager
+from itertools import accumulate, batched, chain, groupby
+from math import ceil
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.formats import bam, bgzf
+from strandloom.session import shuffle_tasks
 from strandloom.sources import schemas
 from strandloom.storage import FileEntry
 
 SPLIT_BYTES = 32 << 20
-_RECORDS_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 4_000
+
+_MAX_SPLITS_PER_TASK = 8
+_TAG_FIELDS = pa.struct({"read_group": pa.string(), "lib": pa.string(), "tags": pa.list_(pa.string())})
 # This many plausible records in a row mark the first record of a split.
 _CHAIN_LENGTH = 4
 
 
-def _files(spark: SparkSession, files: Sequence[FileEntry], split_bytes: int) -> tuple[DataFrame, int]:
-    """The files with the number of their first split, and the number of all splits."""
-    rows, splits = [], 0
-    for entry in files:
-        rows.append({**entry._asdict(), "first_split": splits})
-        splits += max(entry.size - 1, 0) // split_bytes + 1
-    return spark.createDataFrame(pa.Table.from_pylist(rows)), splits
+def count_splits(files: Sequence[FileEntry], split_bytes: int = SPLIT_BYTES) -> list[int]:
+    """For each file the number of splits in the files before it, followed by the number of all."""
+    return [0, *accumulate(max(entry.size - 1, 0) // split_bytes + 1 for entry in files)]
+
+
+def _listing(spark: SparkSession, files: Sequence[FileEntry], **further: list) -> DataFrame:
+    return spark.createDataFrame(pa.table(dict(zip(FileEntry._fields, zip(*files))) | further))
+
 
+def read_bam(
+    spark: SparkSession, files: Sequence[FileEntry], split_bytes: int = SPLIT_BYTES, first_split: int = 0
+) -> DataFrame:
+    """The records of the files. ``rec_id`` rises in file order, with gaps, from that of split ``first_split`` on.
 
-def read_bam(spark: SparkSession, files: Sequence[FileEntry], split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records of the files, one task per ``split_bytes``. ``rec_id`` rises in file order, with gaps."""
+    A task inflates one split of ``split_bytes`` at a time. Where there are many, it takes several in a row.
+    """
     if not files:
         return spark.createDataFrame([], schemas.ALIGNMENTS)
-    listing, count = _files(spark, files, split_bytes)
-    splits = listing.selectExpr(
-        "*", f"posexplode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L)) AS (place, start)"
-    ).selectExpr("*", "int(first_split + place) AS split_no", f"least(start + {split_bytes}, size) AS end")
-    return splits.repartitionById(count, "split_no").mapInArrow(_read_splits, schemas.ALIGNMENTS)
+    *earlier, count = count_splits(files, split_bytes)
+    per_task = min(ceil(count / shuffle_tasks(spark)), _MAX_SPLITS_PER_TASK)
+    splits = (
+        _listing(spark, files, earlier=earlier)
+        .selectExpr("*", f"posexplode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L)) AS (place, start)")
+        .selectExpr("*", f"{first_split} + earlier + place AS split_no", f"least(start + {split_bytes}, size) AS end")
+    )
+    tasks = splits.repartitionById(ceil(count / per_task), F.expr(f"int((earlier + place) div {per_task})"))
+    return tasks.mapInArrow(_read_splits, schemas.ALIGNMENTS)
 
 
 def read_bam_headers(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
     """The header text of the files, as numbered lines."""
-    texts = _files(spark, files, SPLIT_BYTES)[0].mapInArrow(_read_headers, "file_name string, text string")
+    texts = _listing(spark, files).mapInArrow(_read_headers, "file_name string, text string")
     return texts.selectExpr("file_name", r"posexplode(split(text, '\n')) AS (line_no, line_text)")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            system, path = bgzf.locate(row["path"])
-            with system.open_input_file(path) as file:
-                yield row, file
-
+class OpenBam:
+    """An open file of a listing, with its header."""
 
-def _read_headers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry, file in _rows(files):
-        yield pa.record_batch({"file_name": [entry["name"]], "text": [bam.decode_header(bgzf.BlockReader(file, 0))[0]]})
+    def __init__(self, entry: dict, file: pa.NativeFile):
+        self._entry, self.file = entry, file
+        head = bgzf.BlockReader(file, 0)
+        self.text, self.contigs, body = bam.decode_header(head)
+        self.body = head.position_of(body)
+        lines = re.findall(r"^@RG\t.*", self.text, re.MULTILINE)
+        groups = [dict(re.findall(r"\t(\w\w):([^\t]*)", line)) for line in lines]
+        self._libraries = {group["ID"]: group.get("LB") for group in groups if "ID" in group}
+
+    def _tag_fields(self, encoded: bytes) -> tuple:
+        tags = bam.decode_tags(encoded)
+        group = next((tag[5:] for tag in tags if tag.startswith("RG:")), None)
+        return group, self._libraries.get(group), [tag for tag in tags if not tag.startswith("RG:")]
+
+    def to_arrow(self, records: Sequence[bytes], first_id: int) -> pa.RecordBatch:
+        """Records of this file in the schema ``ALIGNMENTS``, numbered from ``first_id``."""
+        found, count = bam.decode_records(records), len(records)
+        names = pa.array([None, *self.contigs], pa.string())
+        tags = bam.each_distinct(self._tag_fields, found["tags"], _TAG_FIELDS)
+        written_at = pa.scalar(self._entry["modified_ms"] * 1000, pa.timestamp("us", "UTC"))
+        return pa.record_batch(
+            {
+                "rec_id": first_id + np.arange(count),
+                "file_name": pa.repeat(self._entry["name"], count),
+                "written_at": pa.repeat(written_at, count),
+                "read_name": found["read_name"],
+                "flag": found["flag"].astype(np.int32),
+                "contig": names.take(found["contig"] + 1),
+                "pos": pa.array(found["start"] + 1, mask=found["start"] == -1),
+                "mapq": found["mapq"].astype(np.int32),
+                "cigar": found["cigar"],
+                "mate_contig": names.take(found["mate_contig"] + 1),
+                "mate_pos": pa.array(found["mate_start"] + 1, mask=found["mate_start"] == -1),
+                **{name: found[name] for name in ("tlen", "seq", "qual")},
+                **dict(zip(_TAG_FIELDS.names, tags.flatten())),
+            }
+        )
+
+
+@contextmanager
+def opened(entry: dict) -> Iterator[OpenBam]:
+    """Open the file that a row of a listing describes."""
+    system, path = bgzf.locate(entry["path"])
+    with system.open_input_file(path) as file:
+        yield OpenBam(entry, file)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _read_splits(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split, file in _rows(splits):
-        head = bgzf.BlockReader(file, 0)
-        text, contigs, body = bam.decode_header(head)
-        records = _split_records(file, split["start"], split["end"], head.position_of(body), len(contigs))
-        names, libraries = pa.array([None, *contigs], pa.string()), _libraries(text)
-        for number, batch in enumerate(batched(records, _RECORDS_PER_BATCH)):
-            yield _to_arrow(batch, (split["split_no"] << 32) + number * _RECORDS_PER_BATCH, split, names, libraries)
+def _read_headers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry in _rows(files):
+        with opened(entry) as source:
+            yield pa.record_batch({"file_name": [entry["name"]], "text": [source.text]})
 
 
-def _libraries(header: str) -> dict[str, str]:
-    lines = re.findall(r"^@RG\t.*", header, re.MULTILINE)
-    groups = [dict(re.findall(r"\t(\w\w):([^\t]*)", line)) for line in lines]
-    return {group["ID"]: group.get("LB") for group in groups if "ID" in group}
+def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, (*splits,) in groupby(sorted(_rows(batches), key=itemgetter("split_no")), itemgetter("path")):
+        with opened(splits[0]) as source:
+            for split in splits:
+                records = _split_records(source.file, split["start"], split["end"], source.body, len(source.contigs))
+                for number, batch in enumerate(batched(records, RECORDS_PER_BATCH)):
+                    yield source.to_arrow(batch, (split["split_no"] << 32) + number * RECORDS_PER_BATCH)
 
 
 def _starts_chain(blocks: bgzf.BlockReader, at: int | None, contig_count: int) -> bool:
@@ -103,49 +160,6 @@ def _split_records(
         blocks.read_block()
     owned, successor = len(blocks.data), blocks.next_offset
     at = body_place if is_first else _first_record(blocks, 0, owned, contig_count)
-    while at < owned:
-        blocks.holds(at + 4)
-        record_end = at + 4 + int.from_bytes(blocks.data[at : at + 4], "little")
-        if not blocks.holds(record_end):
-            raise ValueError("the BAM file ends inside a record")
-        yield bytes(blocks.data[at:record_end])
-        at = record_end
+    at = yield from bam.records_between(blocks, at, owned)
     if bgzf.find_block(file, end) != successor or _first_record(blocks, owned, at, contig_count) != at:
         raise ValueError(f"the BAM file can't be split at byte {end}; choose another split size")
-
-
-def _to_arrow(records: Sequence[bytes], first_id: int, split: dict, contigs: pa.Array, libraries: dict):
-    columns = zip(*map(bam.decode_record, records))
-    name, flag, contig, start, mapq, cigar, mate_contig, mate_start, tlen, seq, qual, tags = columns
-    # CIGARs and tag lists repeat a lot, so each distinct one is decoded once.
-    cigars, tags = pa.array(cigar).dictionary_encode(), pa.array(tags).dictionary_encode()
-    cigar_texts = pa.array(map(bam.decode_cigar, cigars.dictionary.to_pylist()), pa.string())
-    tag_lists = [bam.decode_tags(data) for data in tags.dictionary.to_pylist()]
-    groups = [next((tag[5:] for tag in found if tag.startswith("RG:")), None) for found in tag_lists]
-    others = [[tag for tag in found if not tag.startswith("RG:")] for found in tag_lists]
-
-    def from_one(numbers: Sequence[int]) -> pa.Array:
-        shifted = pc.add(pa.array(numbers, pa.int64()), 1)
-        return pc.if_else(pc.equal(shifted, 0), None, shifted)
-
-    return pa.record_batch(
-        {
-            "rec_id": pa.array(range(first_id, first_id + len(records)), pa.int64()),
-            "file_name": pa.repeat(split["name"], len(records)),
-            "written_at": pa.repeat(pa.scalar(split["modified_ms"] * 1000, pa.timestamp("us", "UTC")), len(records)),
-            "read_name": pa.array(name, pa.string()),
-            "flag": pa.array(flag, pa.int32()),
-            "contig": contigs.take(from_one(contig)),
-            "pos": from_one(start),
-            "mapq": pa.array(mapq, pa.int32()),
-            "cigar": cigar_texts.take(cigars.indices),
-            "mate_contig": contigs.take(from_one(mate_contig)),
-            "mate_pos": from_one(mate_start),
-            "tlen": pa.array(tlen, pa.int64()),
-            "seq": pa.array(seq, pa.string()),
-            "qual": pa.array(qual, pa.string()),
-            "read_group": pa.array(groups, pa.string()).take(tags.indices),
-            "lib": pa.array(map(libraries.get, groups), pa.string()).take(tags.indices),
-            "tags": pa.array(others, pa.list_(pa.string())).take(tags.indices),
-        }
-    )

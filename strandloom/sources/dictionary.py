@@ -13,20 +13,17 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
     """``contig_idx``, ``contig`` and ``contig_length`` from the lines of a ``.dict`` file.
 
     The first line is a header. Short lines and repeated names are skipped; a length that can't be read
-    counts as 0. The file describes the assembly and doesn't grow with the reads, so one task orders it.
+    counts as 0. Lines are parsed where they lie; only names and lengths meet in one task, to be numbered.
     """
-    entries = lines.coalesce(1).selectExpr(
+    entries = lines.selectExpr("line_no", r"regexp_extract_all(line_text, '[^ \t]+', 0) AS fields").selectExpr(
         "line_no",
-        "row_number() OVER (ORDER BY line_no) AS place",
-        r"regexp_extract_all(line_text, '[^ \t]+', 0) AS fields",
-    )
-    contigs = entries.where("place > 1 AND size(fields) >= 3").selectExpr(
-        "line_no",
-        f"{_after_colon('get(fields, 1)')} AS contig",
+        f"IF(size(fields) >= 3, {_after_colon('fields[1]')}, NULL) AS contig",
         f"coalesce({whole_number(_after_colon('get(fields, 2)'))}, 0L) AS contig_length",
     )
     return (
-        contigs.selectExpr("*", "min(line_no) OVER (PARTITION BY contig) AS first_line_no")
+        entries.selectExpr("*", "row_number() OVER (ORDER BY line_no) AS place")
+        .where("place > 1 AND contig IS NOT NULL")
+        .selectExpr("*", "min(line_no) OVER (PARTITION BY contig) AS first_line_no")
         .where("line_no = first_line_no")
         .selectExpr("row_number() OVER (ORDER BY line_no) - 1 AS contig_idx", "contig", "contig_length")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandloom import storage
 from strandloom.bounded import collect_metadata, lookup_table
 from strandloom.functions import named
-from strandloom.functions.text import tab_joined
+from strandloom.operators.read_groups import header_lines
 from strandloom.options import option
 from strandloom.sources import schemas
 from strandloom.sources.bam import read_bam, read_bam_headers
@@ -17,6 +17,7 @@ from strandloom.sources.bed import targets_from_bed
 from strandloom.sources.dictionary import parse_dictionary
 from strandloom.sources.fasta import parse_fasta
 from strandloom.sources.lines import lines_of, read_lines
+from strandloom.sources.records import read_records
 from strandloom.sources.vcf import known_sites_from_vcf, read_vcf_folder
 
 
@@ -79,31 +80,30 @@ class Inputs:
         return self._one_file(path) if path else self._table(table, schemas.SINGLE_FILE_LINES, field)
 
     @cached_property
-    def _bam_files(self) -> list[storage.FileEntry]:
+    def bam_files(self) -> list[storage.FileEntry]:
+        """The files of the alignments, if these are BAM."""
         files = storage.list_files(self.spark, self.paths.alignments) if self.paths.alignments else []
         return [entry for entry in files if entry.name.endswith(".bam")]
 
     @cached_property
     def alignments(self) -> DataFrame:
         """Aligned records, identified by ``rec_id``. BAM is decoded once, since most jobs make several passes."""
-        if self._bam_files:
-            return storage.stage(read_bam(self.spark, self._bam_files), "alignments")
+        if self.bam_files:
+            return storage.stage(read_bam(self.spark, self.bam_files), "alignments")
         if self.paths.alignments:
-            return self.spark.read.schema(schemas.ALIGNMENTS).parquet(self.paths.alignments)
+            return read_records(self.spark, self.paths.alignments)
         return self._table("alignments", schemas.ALIGNMENTS, "alignments")
 
     @cached_property
     def read_group_lines(self) -> list[str]:
         """One header line per read group of the alignments: as the BAM headers give it, or from the records."""
-        if self._bam_files:
-            lines = read_bam_headers(self.spark, self._bam_files).where(r"startswith(line_text, '@RG\t')")
-            groups = lines.groupBy(F.expr(r"regexp_extract(line_text, '\tID:([^\t]*)')"))
-            line = "min_by(line_text, file_name)"
-        else:
-            groups = self.alignments.select("read_group", "lib").where("read_group IS NOT NULL").distinct()
-            groups = groups.groupBy("read_group")
-            line = tab_joined("'@RG'", "concat('ID:', read_group)", "concat('LB:', min(lib))")
-        return sorted(collect_metadata(groups.agg(*named(line=line)), "read groups")["line"].to_pylist())
+        if not self.bam_files:
+            groups = collect_metadata(self.alignments.select("read_group", "lib").distinct(), "read groups")
+            return header_lines(zip(*groups.to_pydict().values()))
+        lines = read_bam_headers(self.spark, self.bam_files).where(r"startswith(line_text, '@RG\t')")
+        groups = lines.groupBy(F.expr(r"regexp_extract(line_text, '\tID:([^\t]*)')"))
+        firsts = groups.agg(*named(line="min_by(line_text, file_name)"))
+        return sorted(collect_metadata(firsts, "read groups")["line"].to_pylist())
 
     @cached_property
     def fastq_lines(self) -> DataFrame:

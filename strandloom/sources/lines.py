@@ -6,9 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
 from strandloom.bounded import lookup_table
-from strandloom.functions import named
+from strandloom.functions import derive, named
+from strandloom.functions.text import LINE_BYTES
 from strandloom.sources import schemas
 
+# The endings by which Spark recognises a compressed text.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
+
+def _scan(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
+    with storage.listing_per_core(spark):
+        return spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
+
+
+def _decoded(name: str) -> str:
+    return f"url_decode(replace({name}, '+', '%2B'))"
+
+
+def line_totals(spark: SparkSession, files: Sequence[storage.FileEntry], **totals: str) -> DataFrame:
+    """Counts or sums over the ``line_text`` of each file. Lines needn't be numbered for that, so none is copied."""
+    listed = spark.createDataFrame([(entry.name,) for entry in files], "file_name string")
+    if not files:
+        return listed.select("file_name", *named(**dict.fromkeys(totals, "0L")))
+    lines = _scan(spark, [entry.path for entry in files]).selectExpr("_metadata.file_name", "value AS line_text")
+    summed = derive(lines.groupBy("file_name").agg(*named(**totals)), file_name=_decoded("file_name"))
+    return listed.join(summed, "file_name", "left").fillna(0)
+
+
+def text_bytes(spark: SparkSession, path: str) -> int:
+    """The uncompressed size of one file or of those directly in a folder. Only compressed files are opened."""
+    files = storage.list_files(spark, path)
+    plain = sum(entry.size for entry in files if not entry.name.endswith(_COMPRESSED))
+    if compressed := [entry.path for entry in files if entry.name.endswith(_COMPRESSED)]:
+        lines = _scan(spark, compressed).toDF("line_text")
+        return plain + lines.selectExpr(f"coalesce(sum({LINE_BYTES}), 0)").first()[0]
+    return plain
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of one file or of the files directly in a folder."""
@@ -26,10 +59,8 @@ def lines_of(
     """
     if not files:
         return spark.createDataFrame([], schemas.LINES)
-    with storage.listing_per_core(spark):
-        text = spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
     scanned = storage.stage(
-        text.selectExpr(
+        _scan(spark, files, separator).selectExpr(
             "_metadata.file_name AS encoded_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS scan_no",
@@ -42,7 +73,7 @@ def lines_of(
     shifts = splits.selectExpr(
         "encoded_name",
         "split_start",
-        "url_decode(replace(encoded_name, '+', '%2B')) AS file_name",
+        f"{_decoded('encoded_name')} AS file_name",
         f"sum(size) OVER ({window}) - size - first_no AS shift",
     )
     return scanned.join(lookup_table(shifts), ["encoded_name", "split_start"]).selectExpr(

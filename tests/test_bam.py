@@ -2,14 +2,17 @@
 
 import gzip
 import struct
+import zlib
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
 from strandloom import storage
-from strandloom.formats import bam
+from strandloom.formats import bai, bam
 from strandloom.plans.export.jobs import bam_round_trip
+from strandloom.plans.region_files.delivery import bam_index_fetch, region_bam_files
 from strandloom.sources.bam import read_bam
 from strandloom.sources.inputs import Inputs, Paths
 from strandloom.sources.schemas import SAM_FIELDS
@@ -78,7 +81,7 @@ def test_untypable_tags_are_kept_as_text():
     ("start", "end", "number"), [(-1, 0, 4680), (0, 16384, 4681), (16383, 16385, 585), (0, 2**27, 0)]
 )
 def test_index_bins(start, end, number):
-    assert bam.index_bin(start, end) == number
+    assert bai.bins_of(np.array([start]), np.array([end])) == [number]
 
 
 def test_any_split_size_gives_every_record_once_and_in_order(spark, tmp_path):
@@ -113,3 +116,31 @@ def test_read_groups_of_bam_input_come_from_its_headers(spark, tmp_path):
     write(spark, tmp_path, [record(), record(read_group="lane2", lib=None)])
     inputs = Inputs(spark, Paths(alignments=str(tmp_path / "out/bam")))
     assert inputs.read_group_lines == ["@RG\tID:lane1\tLB:libA", "@RG\tID:lane2"]
+
+
+def test_a_region_is_one_indexed_file_of_which_a_fetch_reads_only_its_part(spark, tmp_path):
+    random = Random(4)
+    records = [record(read_name=f"r{pos}", pos=pos, seq=random_bases(random, 400)) for pos in range(1, 300_000, 100)]
+    records += [
+        record(read_name="skip", pos=50, cigar="5M200000N5M"),
+        record(read_name="placeless", contig=None, pos=None, mate_contig="chr1", mate_pos=9),
+        record(read_name="lower", seq="acgt"),
+    ]
+    tables = write_tables(tmp_path / "in", alignments=records, dict_lines=dictionary(chr1=10**9))
+    assert rows_of(region_bam_files(spark, tables, str(tmp_path / "out"))) == [(0, 3002, 1)]
+    path, index = visible_files(tmp_path / "out/regions")
+    data = path.read_bytes()
+    assert gzip.decompress(data).count(b"BAM\1") == data.count(END_OF_FILE) == 1 and data.endswith(END_OF_FILE)
+    names = [row[0] for row in decoded(spark, storage.list_files(spark, str(path)))]
+    assert names == ["r1", "skip", *(f"r{pos}" for pos in range(101, 300_000, 100)), "placeless"]
+
+    # The linear index ends the file. Its first window points to the first record, the next twelve to the long one.
+    windows = np.frombuffer(index.read_bytes()[-19 * 8 :], "<u8").tolist()
+    starts = [zlib.decompressobj(31).decompress(data[place >> 16 :])[place & 0xFFFF :][36:41] for place in windows]
+    assert starts[0].startswith(b"r1\0") and starts[1:14] == [b"skip\0"] * 12 + [b"r2126"]
+
+    # Deliberate damage far from the target, which a fetch that reads everything would trip over.
+    path.write_bytes(data[:-20_000] + bytes(20_000))
+    (tmp_path / "targets.bed").write_text("chr1\t100000\t100001\n")
+    fetched = bam_index_fetch(spark, Paths(targets=str(tmp_path / "targets.bed")), region_bams=str(tmp_path / "out"))
+    assert rows_of(fetched, "pos") == [(50,), (99_701,), (99_801,), (99_901,), (100_001,)]

@@ -66,6 +66,11 @@ def test_each_aligner_gets_every_read_once(spark, awkward, bin_dir, tmp_path, nu
     assert report(tmp_path / "out")["malformed"] >= 1
 
 
+def test_nothing_stands_in_for_a_missing_aligner(spark, awkward):
+    with pytest.raises(ValueError, match="needs an external aligner"):
+        align_reads_external(spark, awkward)
+
+
 def test_the_whole_job_runs_on_an_external_aligner(spark, awkward, bin_dir, tmp_path):
     written = fastq_to_region_files(spark, awkward, str(tmp_path / "out"), aligner=ExternalAligner(1, "idx", bin_dir))
     counters = report(tmp_path / "out")

@@ -1,6 +1,9 @@
 """The ways taken only by large or skewed data give the same results, and really spread the work."""
 
+import gzip
+import time
 from contextlib import ExitStack
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -9,16 +12,20 @@ from pyspark.sql import functions as F
 from strandloom import bounded, catalog, storage
 from strandloom.bounded import collect_metadata, lookup_table
 from strandloom.operators.components import component_labels
-from strandloom.operators.genes import gene_touches, share_fragments
+from strandloom.operators.genome import genome_tiles, with_genome_pieces
 from strandloom.operators.intervals import overlap_join
 from strandloom.operators.regions import EvenRegions, ListedRegions
 from strandloom.operators.routing import route
 from strandloom.operators.salting import with_group_totals
+from strandloom.plans.coverage.jobs import depth_runs
+from strandloom.plans.ingest.reads import input_inventory
+from strandloom.plans.regions.options import Routing
+from strandloom.plans.regions.planning import dry_run_plan
 from strandloom.plans.regions.routing import ROUTE_COLUMNS, assign_regions
 from strandloom.session import setting
-from strandloom.sources.gtf import parse_exons
-from strandloom.sources.inputs import Inputs
+from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import assert_same, expected, rows_of
+from tests.tables import dictionary, record, write_tables
 
 
 def final_plan(rows):
@@ -115,7 +122,50 @@ def test_components_of_long_chains(spark):
     assert rows_of(labels) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
-def test_sharing_fragments_by_joins(spark, awkward):
-    inputs = Inputs(spark, awkward)
-    estimates = share_fragments(gene_touches(inputs.alignments, parse_exons(inputs.gtf_lines)), max_links_in_memory=0)
-    assert_same(estimates, expected(awkward, "shared_fragment_gene_counts"))
+def test_spark_can_split_a_crowded_tile_of_the_genome_join(spark, many_tasks):
+    reads = spark.range(90_000, numPartitions=8).selectExpr(
+        "'chr1' AS contig", "IF(id % 3 = 0, 5, id) AS start_pos", "start_pos AS end_pos", "id"
+    )
+    genome = spark.range(100).selectExpr("'chr1' AS contig", "id * 1000 AS start_pos", "repeat('A', 1000) AS bases")
+    pieces = with_genome_pieces(reads, storage.stage(genome_tiles(genome), "tiles"))
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2),
+    ):
+        assert "skew=true" in final_plan(pieces)
+
+
+def test_a_record_of_very_many_operations_takes_seconds(spark, tmp_path):
+    tables = write_tables(tmp_path, alignments=[record(cigar="1M1D" * 20_000, seq="A" * 20_000)])
+    start = time.perf_counter()
+    runs = rows_of(depth_runs(spark, tables), "start_pos", "end_pos")
+    assert time.perf_counter() - start < 30
+    assert runs == [(pos, pos) for pos in range(100, 40_100, 2)]
+
+
+def test_staged_tables_are_freed_after_their_last_use(spark):
+    @storage.staged_result
+    def doubled():
+        inner.append(storage.stage(spark.range(3), "numbers"))
+        return inner[0].selectExpr("2 * id AS twice")
+
+    inner = []
+    assert rows_of(doubled()) == [(0,), (2,), (4,)]
+    assert not any(storage.exists(spark, path) for path in inner[0].inputFiles())
+
+
+def test_sizing_files_copies_nothing(spark, awkward, tmp_path, monkeypatch):
+    (tmp_path / "a.fq").write_text("@r\nAC\n+\nII\n")
+    (tmp_path / "b.fq.gz").write_bytes(gzip.compress(b"@r\nA\n+\nI\n@cut\n"))
+    monkeypatch.setattr(storage, "write_table", None)
+    source = Paths(fastq=str(tmp_path))
+    assert rows_of(input_inventory(spark, source), "line_count", "size_bytes", "records") == [(4, 11, 1), (5, 14, 2)]
+    assert rows_of(dry_run_plan(spark, replace(source, tables=awkward)), "input_bytes") == [(25,), (25,)]
+
+
+@pytest.mark.parametrize("kind", ["alignments", "sam"])
+def test_the_number_of_regions_can_follow_the_size_of_any_input(spark, tmp_path, kind):
+    tables = write_tables(tmp_path, dict_lines=dictionary(chr1=2500))
+    inputs = Inputs(spark, Paths(tables=tables, **{kind: f"{tables}/alignments.parquet"}))
+    assert Routing(coverage_from_size=True).regions(inputs).table.count() == 25

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from strandloom import catalog
+from strandloom.operators.aligners import ExternalAligner
 from strandloom.plans.duplicates.jobs import duplicate_metrics
 from strandloom.plans.export.jobs import alignment_index, alignments_to_fastq, coordinate_sort, read_locus, write_sam
 from strandloom.plans.ingest.reads import read_fastq, read_sam, split_mates
@@ -40,8 +41,9 @@ def in_order(table, column):
 def test_an_existing_output_folder_is_refused(spark, awkward, tmp_path, name):
     (tmp_path / "precious").write_text("keep")
     before = snapshot(tmp_path)
+    options = {"aligner": ExternalAligner()} if name == "align_reads_external" else {}
     with pytest.raises(FileExistsError):
-        catalog.jobs()[name](spark, awkward, str(tmp_path))
+        catalog.jobs()[name](spark, awkward, str(tmp_path), **options)
     assert snapshot(tmp_path) == before
 
 
