@@ -1,11 +1,13 @@
 """Calling small variants of one diploid sample from the pileup of each region's records.
 
-Bases that differ from the genome are rare, so they are found first, and only the positions where they could
-reach the emit threshold are joined back to the reads for the evidence against them. All evidence is summed in
-tasks before it is shuffled; no pileup is ever held, however deep.
+Differences from the genome are rare, so they are found first, and only positions where they could reach the emit
+threshold are joined back to the reads. There every read shows one allele: a base, and perhaps a gap after it. The
+evidence is summed per allele, so no pileup is ever held, and one genotype is chosen over all alleles of a position.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from math import log10
 
 import numpy as np
@@ -13,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strandloom.bounded import broadcast_if_small
-from strandloom.functions import derive, named
+from strandloom.functions import derive, derive_once, named
 from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, text_lengths
+from strandloom.functions.cigar import ALIGNED, operations
 from strandloom.functions.quality import SANGER_OFFSET
 from strandloom.functions.text import ascii_upper, matches, tab_joined
 from strandloom.operators.blocks import IS_USABLE, QUAL_FITS_SEQ, SEQ_FITS_CIGAR, aligned_blocks
@@ -22,30 +25,32 @@ from strandloom.operators.coverage import SITE_BIN_BITS
 from strandloom.operators.genome import genome_tiles, with_genome_pieces, with_genome_text
 from strandloom.operators.intervals import overlap_join
 from strandloom.operators.regions import Regions
+from strandloom.options import option
 from strandloom.storage import stage
 
 # Phred-scaled thresholds for passing and for reporting a call.
 DNA_CONFIDENCE = 30.0
 RNA_CONFIDENCE = 20.0
-# Bases below the first score are ignored; none counts for more than the second, nor than its mapping quality.
-MIN_BASE_SCORE = 13
-MAX_BASE_SCORE = 40
-# The prior probability that a position is heterozygous; homozygous variants are half as common.
+# The prior probability that a position is heterozygous.
 HETEROZYGOSITY = 1e-3
-
-_SITE = ("region_id", "contig", "pos", "ref_allele", "alt_allele")
-_GENOTYPES = {
-    "hom_ref": log10(1 - 1.5 * HETEROZYGOSITY),
-    "het": log10(HETEROZYGOSITY),
-    "hom_alt": log10(HETEROZYGOSITY / 2),
+# A read that ends this close to a gap may have been aligned through it, and says nothing against it.
+GAP_MARGIN = 10
+
+_SITE = ("region_id", "contig", "pos")
+# Genotypes of the genome's allele, 0, and the three best supported others, with their prior probabilities.
+_PRIORS = {
+    (0, 0): 1 - 1.5 * HETEROZYGOSITY,
+    **{(0, other): HETEROZYGOSITY for other in (1, 2, 3)},
+    **{(other, other): HETEROZYGOSITY / 2 for other in (1, 2, 3)},
+    **dict.fromkeys([(1, 2), (1, 3), (2, 3)], HETEROZYGOSITY**2),
 }
-_SUMS = (*_GENOTYPES, "ref_reads", "alt_reads", "mapq_squares")
 
 _VCF_FIELD_LINES = (
     '##FILTER=<ID=LowQual,Description="Below the call confidence">',
-    '##INFO=<ID=DP,Number=1,Type=Integer,Description="Reads that show either allele">',
+    '##INFO=<ID=DP,Number=1,Type=Integer,Description="Reads with a trusted base at the position">',
     '##INFO=<ID=MQ,Number=1,Type=Float,Description="Root mean square mapping quality">',
     '##INFO=<ID=QD,Number=1,Type=Float,Description="Quality per read">',
+    '##INFO=<ID=DB,Number=0,Type=Flag,Description="A catalog of known sites has one of the alleles">',
     '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
     '##FORMAT=<ID=AD,Number=R,Type=Integer,Description="Reads per allele">',
 )
@@ -57,12 +62,29 @@ VCF_LINE = tab_joined(
     "alt_allele",
     "format_string('%.2f', qual)",
     "filter_text",
-    "format_string('DP=%d;MQ=%.2f;QD=%.2f', ref_reads + alt_reads, rms_mapq, qual / (ref_reads + alt_reads))",
+    "format_string('DP=%d;MQ=%.2f;QD=%.2f%s', depth, rms_mapq, qual / depth, IF(is_known, ';DB', ''))",
     "'GT:AD'",
-    "format_string('%s:%d,%d', genotype, ref_reads, alt_reads)",
+    "concat(genotype, ':', allele_depths)",
 )
 
 
+@dataclass(frozen=True)
+class Calling:
+    """Which bases count as evidence, and how sure a call must be."""
+
+    call_confidence: float | None = option("the quality from which a call passes; 30, or 20 for RNA, if not given")
+    emit_confidence: float | None = option("the quality from which a call is reported; likewise")
+    min_base_score: int = option("bases with a lower score are ignored", 13)
+    max_base_score: int = option("no base counts for more than this, nor than its read's mapping quality", 40)
+    rna: bool = option("the reads are from RNA", False)
+
+    @property
+    def confidences(self) -> tuple[float, float]:
+        """The call and the emit confidence."""
+        default = RNA_CONFIDENCE if self.rna else DNA_CONFIDENCE
+        return tuple(default if given is None else given for given in (self.call_confidence, self.emit_confidence))
+
+
 def vcf_header(contigs: Sequence[tuple[str, int]], sample: str) -> str:
     """The header for lines made with ``VCF_LINE``."""
     contig_lines = (f"##contig=<ID={name},length={length}>" for name, length in contigs)
@@ -70,112 +92,155 @@ def vcf_header(contigs: Sequence[tuple[str, int]], sample: str) -> str:
     return "\n".join(["##fileformat=VCFv4.2", *_VCF_FIELD_LINES, *contig_lines, titles, ""])
 
 
-def _evidence(shows_alt: bool) -> dict[str, str]:
-    """Aggregates over reads with a ``score`` and ``mapq`` that all show one allele: log10 likelihoods and counts."""
-    error = f"pow(10, -least(score, mapq, {MAX_BASE_SCORE}) / 10)"
-    right, wrong = f"sum(log10(1 - {error}))", f"sum(log10({error} / 3))"
-    return {
-        "hom_ref": wrong if shows_alt else right,
-        "het": f"sum(log10(0.5D - {error} / 3))",
-        "hom_alt": right if shows_alt else wrong,
-        "ref_reads": "0L" if shows_alt else "count(*)",
-        "alt_reads": "count(*)" if shows_alt else "0L",
-        "mapq_squares": "sum(mapq * mapq)",
-    }
-
-
-def _quality(hom_ref: str, het: str, hom_alt: str) -> str:
-    """The Phred-scaled posterior probability of no variant, from log10 likelihoods."""
-    scores = [f"({likelihood} + {prior}D)" for likelihood, prior in zip((hom_ref, het, hom_alt), _GENOTYPES.values())]
-    top = f"greatest({', '.join(scores)})"
-    return f"10 * ({top} + log10({' + '.join(f'pow(10, {score} - {top})' for score in scores)}) - {scores[0]})"
-
-
-def _differing_bases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _differing_bases(batches: Iterator[pa.RecordBatch], min_score: int) -> Iterator[pa.RecordBatch]:
     letters = pa.array(list("ACGT"))
     for batch in batches:
         lengths = text_lengths(batch["genome"])
         starts = np.cumsum(lengths) - lengths
         read, genome, codes = base_numbers(batch["seq"]), base_numbers(batch["genome"]), code_points(batch["qual"])
-        is_trusted = (read != NO_BASE) & (genome != NO_BASE) & (codes >= SANGER_OFFSET + MIN_BASE_SCORE)
+        is_trusted = (read != NO_BASE) & (genome != NO_BASE) & (codes >= SANGER_OFFSET + min_score)
         found = np.flatnonzero((read != genome) & is_trusted)
         rows = np.searchsorted(starts, found, side="right") - 1
         yield pa.record_batch(
             {
-                **{name: batch[name].take(rows) for name in ("region_id", "contig", "mapq")},
+                **{name: batch[name].take(rows) for name in ("region_id", "contig")},
                 "pos": batch["piece_start"].to_numpy()[rows] + found - starts[rows],
-                "ref_allele": letters.take(genome[found]),
-                "alt_allele": letters.take(read[found]),
+                "ref_base": letters.take(genome[found]),
                 "score": codes[found].astype(np.int32) - SANGER_OFFSET,
             }
         )
 
 
-def _substitutions(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+def _substitutions(blocks: DataFrame, tiles: DataFrame, min_score: int) -> DataFrame:
     pieces = with_genome_pieces(blocks, tiles, cut=["seq", "qual"])
-    schema = "region_id int, contig string, mapq int, pos bigint, ref_allele string, alt_allele string, score int"
-    columns = ("region_id", "contig", "mapq", "piece_start", "seq", "qual", "genome")
-    return pieces.select(*columns).mapInArrow(_differing_bases, schema).groupBy(*_SITE).agg(*named(**_evidence(True)))
-
-
-def _indels(records: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Insertions and deletions as the CIGARs give them, anchored at the base before them as VCF requires."""
-    gaps = aligned_blocks(records.where("cigar RLIKE '[ID]'"), ["region_id", "mapq"], cut=["seq"], kinds="ID")
-    anchored = derive(
-        gaps,
-        start_pos="start_pos - 1",
-        end_pos="IF(kind = 'D', end_pos, start_pos - 1)",
-        seq=ascii_upper("seq"),
-        score=str(MAX_BASE_SCORE),
+    return pieces.select("region_id", "contig", "piece_start", "seq", "qual", "genome").mapInArrow(
+        partial(_differing_bases, min_score=min_score),
+        "region_id int, contig string, pos bigint, ref_base string, score int",
+    )
+
+
+def _gaps(records: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each read's insertions and deletions, moved as far left as a repeat allows and anchored at the base before.
+
+    ``reach`` is how far beyond the anchor the gap ended where the CIGAR had it.
+    """
+    gap = """struct(ops[i - 1].start_pos, op.start_pos - 1 + IF(op.kind = 'D', op.size, 0) AS end_pos,
+        int(ops[i - 1].size) AS flank, op.size, IF(op.kind = 'I', substr(seq, op.read_pos, op.size), '') AS added)"""
+    follows_bases = f"op.kind IN ('I', 'D') AND contains('{ALIGNED}', get(ops, i - 1).kind)"
+    gaps = derive_once(records.where("cigar RLIKE '[ID]'"), ops=operations()).selectExpr(
+        "region_id", "contig", "read", f"inline_outer(transform(ops, (op, i) -> IF({follows_bases}, {gap}, NULL)))"
     )
-    summed = anchored.groupBy("region_id", "contig", "start_pos", "end_pos", "seq").agg(*named(**_evidence(True)))
-    alleles = derive(
-        with_genome_text(summed, tiles), pos="start_pos", ref_allele="genome", alt_allele="concat(left(genome, 1), seq)"
+    spelled = derive_once(with_genome_text(gaps.where("size > 0"), tiles), text=f"genome || {ascii_upper('added')}")
+    stops = "at = 1 OR substr(binary(text), at, 1) != substr(binary(text), at + size, 1)"
+    moved = derive_once(spelled, anchor=f"filter(sequence(flank, 1), at -> {stops})[0]")
+    return moved.where(matches("substr(text, anchor, size + 1)", "[ACGT]++")).selectExpr(
+        "region_id",
+        "contig",
+        "start_pos + anchor - 1 AS pos",
+        "read",
+        "substr(text, anchor, 1) AS ref_base",
+        "IF(added = '', '', substr(text, anchor + 1, size)) AS inserted",
+        "IF(added = '', substr(text, anchor + 1, size), '') AS deleted",
+        "flank - anchor + size AS reach",
     )
-    return alleles.where(matches("concat(ref_allele, alt_allele)", "[ACGT]+")).select(*_SITE, *_SUMS)
 
 
-def _unchanged_reads(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Evidence against each candidate: reads with the genome's base, or that run through an indel without a gap."""
-    sites = candidates.selectExpr(*_SITE, "pos AS start_pos", "pos AS end_pos")
-    covering = overlap_join(blocks, sites, on=["region_id", "contig"], bin_bits=SITE_BIN_BITS, right_is_smaller=True)
+def _hopeful_sites(differences: DataFrame, regions: Regions, calling: Calling) -> DataFrame:
+    """The positions of their own region at which the differences, were all real, could reach the emit confidence."""
+    # The most that a read adds to the Phred-scaled odds of a variant, and what the priors take away.
+    odds = f"sum(least(score, {calling.max_base_score}) + {10 * log10(3)}D) + {10 * log10(5 * HETEROZYGOSITY)}D"
+    sites = differences.groupBy(*_SITE, "ref_base").agg(*named(odds=odds, reach="max(reach)"))
+    hopeful = sites.where(f"10 * log10(1 + pow(10, odds / 10)) >= {calling.confidences[1]}")
+    return regions.locate(hopeful, "contig", owner="pos").where("owner = region_id").drop("owner", "odds")
+
+
+def _alleles(blocks: DataFrame, gaps: DataFrame, sites: DataFrame, calling: Calling) -> DataFrame:
+    """Per site and allele, its reads and how much likelier they are if ``one`` or ``both`` copies carry it (log10)."""
+    points = derive(sites, start_pos="pos", end_pos="pos")
+    covering = overlap_join(blocks, points, on=["region_id", "contig"], bin_bits=SITE_BIN_BITS, right_is_smaller=True)
     base, code = (f"substr({text}, pos - start_pos + 1, 1)" for text in ("seq", "qual"))
-    score = f"""CASE
-        WHEN length(ref_allele) != length(alt_allele) THEN IF(end_pos > pos, {MAX_BASE_SCORE}, NULL)
-        WHEN {ascii_upper(base)} = ref_allele THEN ascii({code}) - {SANGER_OFFSET} END"""
-    trusted = derive(covering, score=score).where(f"score >= {MIN_BASE_SCORE}")
-    return trusted.groupBy(*_SITE).agg(*named(**_evidence(False)))
+    bases = derive(
+        covering,
+        base=ascii_upper(base),
+        score=f"ascii({code}) - {SANGER_OFFSET}",
+        runs_through=f"reach IS NULL OR least(pos - start_pos, end_pos - pos - reach) >= {GAP_MARGIN}",
+    )
+    seen = bases.where(f"base IN ('A', 'C', 'G', 'T') AND score >= {calling.min_base_score}").selectExpr(
+        *_SITE, "read", "struct(ref_base, base, score, mapq, runs_through) AS seen"
+    )
+    gap = {name: f"coalesce(max({name}), '')" for name in ("inserted", "deleted")}
+    reads = seen.unionByName(gaps, allowMissingColumns=True).groupBy(*_SITE, "read")
+    reads = reads.agg(*named(seen="max(seen)", **gap)).where("seen IS NOT NULL")
+
+    error = f"least(pow(10, -least(score, mapq, {calling.max_base_score}) / 10), 0.75D)"
+    if_telling = "FILTER (WHERE runs_through OR concat(base, inserted, deleted) != ref_base)"
+    evidence = named(
+        one=f"coalesce(sum(log10(1.5D / {error} - 1)) {if_telling}, 0D)",
+        both=f"coalesce(sum(log10(3 / {error} - 3)) {if_telling}, 0D)",
+        reads="count(*)",
+        mapq_squares="sum(mapq * mapq)",
+    )
+    return reads.select("*", "seen.*").groupBy(*_SITE, "ref_base", "base", *gap).agg(*evidence)
+
+
+def _genotyped(alleles: DataFrame) -> DataFrame:
+    """Per site the likeliest ``genotype``, its ``alts``, and ``qual``: the Phred-scaled chance of no variant."""
+    is_ref = "concat(base, inserted, deleted) = ref_base"
+    allele = "struct(`both`, one, reads, base, inserted, deleted)"
+    sites = alleles.groupBy(*_SITE, "ref_base").agg(
+        *named(
+            ref=f"max({allele}) FILTER (WHERE {is_ref})",
+            others=f"sort_array(collect_list({allele}) FILTER (WHERE NOT {is_ref}), false)",
+            depth="sum(reads)",
+            rms_mapq="sqrt(sum(mapq_squares) / sum(reads))",
+        )
+    )
+
+    def support(number: int, copies: str) -> str:
+        return f"coalesce({f'get(others, {number - 1})' if number else 'ref'}.`{copies}`, 0D)"
+
+    def scored(low: int, high: int) -> str:
+        likelihood = support(low, "both") if low == high else f"{support(low, 'one')} + {support(high, 'one')}"
+        return f"struct({likelihood} + {log10(_PRIORS[low, high])}D AS score, array({low}, {high}) AS numbers)"
+
+    ranked = derive_once(sites, genotypes=f"array({', '.join(scored(*genotype) for genotype in _PRIORS)})")
+    total = "aggregate(genotypes, 0D, (total, one) -> total + coalesce(pow(10, one.score - best.score), 0D))"
+    return derive(
+        derive_once(ranked, best="array_max(genotypes)"),
+        genotype="CASE best.numbers[0] WHEN 0 THEN '0/1' WHEN best.numbers[1] THEN '1/1' ELSE '1/2' END",
+        alts="filter(others, (other, i) -> array_contains(best.numbers, i + 1))",
+        qual=f"10 * (best.score + log10({total}) - genotypes[0].score)",
+    )
 
 
 def call_regions(
-    records: DataFrame, genome: DataFrame, regions: Regions, call_confidence: float, emit_confidence: float
+    records: DataFrame, key: Sequence[str], genome: DataFrame, regions: Regions, calling: Calling = Calling()
 ) -> DataFrame:
-    """One row per allele whose ``qual`` reaches ``emit_confidence``; it passes the filter from ``call_confidence``.
+    """One row per position whose likeliest genotype has a variant, if its ``qual`` reaches the emit confidence.
 
-    ``records`` have a ``region_id``. A region calls only its own positions, so each allele is reported once.
+    ``records`` have a ``region_id``, in which ``key`` identifies them. A region calls only its own positions.
+    ``alt_allele`` and ``allele_depths`` are lists with commas, as in a VCF; ``depth`` counts all trusted bases.
     """
     usable = records.where(f"{IS_USABLE} AND {QUAL_FITS_SEQ} AND {SEQ_FITS_CIGAR}")
-    blocks = aligned_blocks(usable, ["region_id", "mapq"], cut=["seq", "qual"])
+    usable = derive(usable, read=f"struct({', '.join(key)})")
+    blocks = aligned_blocks(usable, ["region_id", "read", "mapq"], cut=["seq", "qual"])
     tiles = broadcast_if_small(genome_tiles(genome))
-
-    alleles = regions.locate(_substitutions(blocks, tiles).union(_indels(usable, tiles)), "contig", own_region="pos")
-    # Further reads can only lower the quality, so an allele that fails on its own reads can be left out.
-    quality = _quality(*_GENOTYPES)
-    hopeful = alleles.where(f"own_region = region_id AND {quality} >= {emit_confidence}").drop("own_region")
-    candidates = stage(hopeful, "candidates")
-
-    evidence = candidates.union(_unchanged_reads(blocks, candidates))
-    totals = evidence.groupBy(*_SITE).agg(*named(**{name: f"sum({name})" for name in _SUMS}))
-    return (
-        derive(totals, qual=quality)
-        .where(f"qual >= {emit_confidence}")
-        .selectExpr(
-            *_SITE,
-            "round(qual, 2) AS qual",
-            f"IF(qual >= {call_confidence}, 'PASS', 'LowQual') AS filter_text",
-            f"IF(hom_alt + {_GENOTYPES['hom_alt']} > het + {_GENOTYPES['het']}, '1/1', '0/1') AS genotype",
-            "ref_reads",
-            "alt_reads",
-            "sqrt(mapq_squares / (ref_reads + alt_reads)) AS rms_mapq",
-        )
+    gaps = stage(_gaps(usable, tiles), "gaps")
+    differences = _substitutions(blocks, tiles, calling.min_base_score).unionByName(gaps, allowMissingColumns=True)
+    sites = _genotyped(_alleles(blocks, gaps, _hopeful_sites(differences, regions, calling), calling))
+
+    call_confidence, emit_confidence = calling.confidences
+    # All alleles of a call are spelled over the bases of its longest deletion.
+    calls = derive(sites.where(f"size(alts) > 0 AND qual >= {emit_confidence}"), spanned="array_max(alts.deleted)")
+    spelled = "struct(alt.base || alt.inserted || substr(spanned, length(alt.deleted) + 1) AS text, alt.reads)"
+    return derive(calls, alts=f"sort_array(transform(alts, alt -> {spelled}))").selectExpr(
+        *_SITE,
+        "ref_base || spanned AS ref_allele",
+        "concat_ws(',', alts.text) AS alt_allele",
+        "round(qual, 2) AS qual",
+        f"IF(qual >= {call_confidence}, 'PASS', 'LowQual') AS filter_text",
+        "genotype",
+        "depth",
+        "concat_ws(',', string(coalesce(ref.reads, 0)), CAST(alts.reads AS array<string>)) AS allele_depths",
+        "rms_mapq",
     )

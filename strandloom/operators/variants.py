@@ -57,10 +57,13 @@ def merge_catalogs(sites: DataFrame, contigs: DataFrame) -> DataFrame:
 
 
 def with_site_names(calls: DataFrame, sites: DataFrame, contigs: DataFrame) -> DataFrame:
-    """Add ``site_name`` to calls of one upper-case allele each: its name in the catalogs, or null."""
+    """Add ``is_known`` and a ``site_name`` to upper-case calls, one per position, by any of their alternatives."""
     allele = ["contig", "pos", "ref_allele", "alt_allele"]
-    names = known_alleles(sites, contigs).groupBy(*allele).agg(*named(site_name="min(site_name)"))
-    return calls.join(names, allele, "left").select(*calls.columns, "site_name")
+    alternatives = derive(calls.select(*allele), alt_allele="explode(split(alt_allele, ','))")
+    known = known_alleles(sites, contigs).join(alternatives, allele, "left_semi")
+    names = known.groupBy("contig", "pos").agg(*named(site_name="min(site_name)", is_known="true"))
+    named_calls = calls.join(names, ["contig", "pos"], "left")
+    return named_calls.selectExpr(*calls.columns, "site_name", "is_known IS TRUE AS is_known")
 
 
 def mark_known(calls: DataFrame, sites: DataFrame, contigs: DataFrame) -> DataFrame:

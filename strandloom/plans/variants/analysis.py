@@ -4,12 +4,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions import derive
-from strandloom.operators import calling, confidence, variants
+from strandloom.operators import confidence, variants
+from strandloom.operators.calling import VCF_LINE, Calling, call_regions, vcf_header
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.coverage import count_alleles
 from strandloom.operators.read_groups import ReadGroup
 from strandloom.operators.regions import ListedRegions
 from strandloom.plans.region_files.delivery import open_region_files
+from strandloom.plans.region_files.run import RegionFiles
 from strandloom.plans.regions.planning import load_regions
 from strandloom.sinks.ordered import write_lines
 from strandloom.sinks.output import Output
@@ -19,36 +21,38 @@ from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.vcf import parse_vcf
 from strandloom.storage import stage
 
+CALLS = "calls"
+
 _ALLELE = ("contig", "pos", "ref_allele", "alt_allele")
 
 
+def write_calls(inputs: Inputs, files: RegionFiles, out: Output, calling: Calling, sample: str) -> DataFrame:
+    """Call the variants of published regions, write them as a ``table`` and as one sorted VCF, and return the table."""
+    regions = ListedRegions(load_regions(inputs.spark, files.out.path))
+    calls = stage(call_regions(files.records(), files.key, inputs.genome, regions, calling), "calls")
+    table = out.table(variants.with_site_names(calls, inputs.known_sites, inputs.contigs), "table")
+    header = vcf_header(files.header.contigs, sample)
+    write_lines(with_contig_idx(table, inputs.contigs), out / CALLS, ["contig_idx", "pos"], VCF_LINE, ".vcf", header)
+    return table
+
+
 def call_variants(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     *,
     region_files: str | None = None,
-    rna: bool = False,
-    call_confidence: float | None = None,
-    emit_confidence: float | None = None,
+    calling: Calling = Calling(),
     sample: str = ReadGroup().sample,
 ) -> DataFrame:
     """Call substitutions and short indels in each preprocessed region, and write them as the sorted VCF ``calls``.
 
-    Both confidences default to 30, or 20 with ``rna``. Catalogued alleles get their name. ``region_files`` is the
-    output folder of a region job; without it, that job is run first.
+    A position gets one diploid genotype, which may have two alternatives; a catalogued call gets its name.
+    ``region_files`` is the output folder of a region job; without it, that job is run first.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    default = calling.RNA_CONFIDENCE if rna else calling.DNA_CONFIDENCE
-    thresholds = (default if given is None else given for given in (call_confidence, emit_confidence))
     with open_region_files(inputs, region_files) as files:
-        regions = ListedRegions(load_regions(spark, files.out.path))
-        calls = calling.call_regions(files.records(), inputs.genome, regions, *thresholds)
-        table = out.table(variants.with_site_names(calls, inputs.known_sites, inputs.contigs), "table")
-    header = calling.vcf_header(files.header.contigs, sample)
-    order = ["contig_idx", *_ALLELE]
-    write_lines(with_contig_idx(table, inputs.contigs), out / "calls", order, calling.VCF_LINE, ".vcf", header)
-    return table
+        return write_calls(inputs, files, out, calling, sample)
 
 
 def known_site_allele_counts(spark: SparkSession, source: Source) -> DataFrame:
