@@ -1,6 +1,6 @@
 """The built-in aligner against brute force and against reads whose origin is known. All sequences are made up."""
 
-import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -8,14 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from strandloom.operators import seeds
+from strandloom.functions.fitting import GAPPED
+from strandloom.operators import placement, seeds
 from strandloom.operators.placement import place_reads
-from strandloom.plans.align.jobs import align_reads_external, align_reads_ungapped, rna_two_pass_alignment
+from strandloom.plans.align.jobs import align_reads_gapped, align_reads_ungapped, rna_two_pass_alignment
+from strandloom.plans.duplicates.jobs import mark_duplicates
+from strandloom.plans.region_files.analysis import rna_fastq_to_regions_and_counts
+from strandloom.plans.region_files.jobs import aligned_to_region_files
+from strandloom.plans.regions.options import Routing
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import assert_same, expected, rows_of
-from tests.outputs import report
+from tests.outputs import report, text_lines
 from tests.tables import (
+    dictionary,
     fastq,
     genome_blocks,
     lines,
@@ -69,39 +75,127 @@ def test_reads_in_and_around_a_frequent_repeat(spark, tmp_path):
     assert_same(align_reads_ungapped(spark, tables), expected(tables, "align_reads_ungapped"))
 
 
-def replay(genome, pos, cigar, seq):
-    """The mismatches of an alignment, found by walking its CIGAR."""
-    at, used, mismatches = pos - 1, 0, 0
-    for digits, kind in re.findall(r"(\d+)(\D)", cigar):
-        size = int(digits)
-        if kind == "M":
-            mismatches += sum(a != b for a, b in zip(genome[at : at + size], seq[used : used + size], strict=True))
-        at, used = at + size * (kind != "I"), used + size * (kind in "MI")
-    assert used == len(seq)
-    return mismatches
+def try_every_gap(seq, stretches):
+    """The placement rule with gaps, spelled out: every strand, start, gap and place of the gap."""
+    fits, size = [], len(seq)
+    for (contig, start, bases), is_reverse, gap in product(stretches, (False, True), range(-10, 11)):
+        read, added, span = np.array(list(reverse_complement(seq) if is_reverse else seq)), max(-gap, 0), size + gap
+        heads = np.arange(10, size - added - 9) if gap else np.array([size])
+        if span > len(bases) or len(heads) == 0:
+            continue
+        under = sliding_window_view(np.array(list(bases)), span)
+        sides = ((under[:, : size - added], read[: size - added]), (under[:, span - size + added :], read[added:]))
+        left, right = (np.cumsum((genome != own) | (genome == "N"), axis=1) for genome, own in sides)
+        mismatches = left[:, heads - 1] + right[:, -1:] - right[:, heads - 1]
+        for at, cut in zip(*np.nonzero(mismatches + 2 * bool(gap) < size // 20)):
+            count, head = int(mismatches[at, cut]), int(heads[cut])
+            cigar = f"{head}M" + (f"{abs(gap)}{'ID'[gap > 0]}{size - head - added}M" if gap else "")
+            fits.append(((count + 2 * bool(gap), abs(gap)), (contig, start + at, is_reverse), head, -gap, cigar, count))
+    best = [fit for fit in sorted(fits) if fit[0] == min(fits)[0]]
+    return (*best[0][1], *best[0][-2:]) if len({fit[1] for fit in best}) == 1 else (None,) * 5
+
+
+def test_gapped_placement_equals_brute_force_for_every_length(spark, tmp_path):
+    random = Random(6)
+    twice = random_bases(random, 90)
+    whole = twice + "A" * 14 + random_bases(random, 150) + "CA" * 15 + mutated(twice, 40) + random_bases(random, 200)
+    reads = [whole[120:170], whole[110:145] + whole[148:183], whole[300:319]]
+    for number in range(250):
+        size, at, gap = random.choice([30, 50, 60, 70, 100]), random.randrange(470), random.randint(-12, 12)
+        head = at + random.randint(5, size - 5)
+        seq = (whole[at:head] + random_bases(random, max(-gap, 0)) + whole[head + max(gap, 0) :])[:size]
+        seq = mutated(seq, *random.sample(range(len(seq)), random.choice([0, 0, 1, 2])))
+        reads.append(reverse_complement(seq) if number % 2 else seq)
+    # Three bases aren't stored, so no read may lie on them or delete them.
+    blocks = genome_blocks("chr1", whole[:450]) + genome_blocks("chr1", whole[453:], start_pos=454)
+    reads.append(whole[400:450] + whole[453:503])
+    tables = write_tables(tmp_path, ref_blocks=blocks, fastq_lines=lines({"a": fastq(*(("r", seq) for seq in reads))}))
+    inputs = Inputs(spark, tables)
+    placed = place_reads(good_reads(inputs.fastq_lines), inputs.genome, GAPPED).orderBy("read_no").collect()
+    assert [(read.pos, len(read.cigar or "")) for read in placed[:3]] == [(121, 3), (111, 8), (None, 0)]
+    for read in placed:
+        wanted = try_every_gap(read.seq, stretches_of(tables))
+        assert (read.contig, read.pos, read.is_reverse, read.cigar, read.mismatches) == wanted
+
+
+def test_candidates_in_a_diverged_repeat_grow_with_its_copies_and_not_their_square(spark, tmp_path, monkeypatch):
+    def counting(*arguments):
+        pairs = candidates(*arguments)
+        counts[-1] += pairs.count()
+        return pairs
+
+    candidates, counts, random = placement.candidates, [], Random(5)
+    monkeypatch.setattr(placement, "candidates", counting)
+    element = random_bases(random, 100)
+    for number in (400, 800):
+        copies = [mutated(element, *random.sample(range(100), 3)) for _ in range(number)]
+        genome = genome_blocks("chr1", "".join(copy + random_bases(random, 30) for copy in copies))
+        reads = lines({"a": fastq(*enumerate(copies))})
+        inputs = Inputs(spark, write_tables(tmp_path / str(number), ref_blocks=genome, fastq_lines=reads))
+        counts.append(0)
+        assert place_reads(good_reads(inputs.fastq_lines), inputs.genome).where("mismatches = 0").count() >= number - 10
+    assert counts[1] < 2.5 * counts[0]
+
+
+@pytest.mark.parametrize("job", [align_reads_gapped, rna_two_pass_alignment])
+def test_written_records_have_pair_fields_and_get_the_right_duplicates(spark, tmp_path, job):
+    genome = random_bases(Random(7), 3000)
+    fragments = {"a": (100, 300), "b": (100, 300), "c": (700, 500), "d": (100, 2000)}
+    reads = [
+        (name, seq)
+        for name, (forward, reverse) in fragments.items()
+        for seq in (genome[forward : forward + 100], reverse_complement(genome[reverse : reverse + 100]))
+    ]
+    tables = write_tables(
+        tmp_path / "in",
+        ref_blocks=genome_blocks("chr1", genome),
+        fastq_lines=lines({"a.fq": fastq(*reads)}),
+        dict_lines=dictionary(chr1=10**8),
+    )
+    job(spark, tables, str(tmp_path / "out"))
+    source = Paths(tables=tables, alignments=str(tmp_path / "out/records"))
+    records = Inputs(spark, source).alignments
+    assert rows_of(records, "read_name", "flag", "tlen") == [
+        *((name, *mate) for name in "ab" for mate in ((99, 300), (147, -300))),
+        *[("c", 97, -300), ("c", 145, 300), ("d", 97, 2000), ("d", 145, -2000)],
+    ]
+    marked = mark_duplicates(spark, source).where("flag & 1024 > 0").join(records, "rec_id")
+    in_regions = aligned_to_region_files(spark, source).where("flag & 1024 > 0")
+    assert rows_of(marked, "read_name") == rows_of(in_regions, "read_name") == [("b",), ("b",)]
 
 
-def test_reads_with_a_gap_go_back_to_their_origin(spark, tmp_path):
-    random = Random(6)
-    genome, origins, reads = random_bases(random, 6000), {}, []
-    for number in range(300):
-        at, head, gap = random.choice([0, random.randrange(5800)]), random.randint(20, 70), random.randint(-10, 10)
-        seq = genome[at : at + head] + random_bases(random, max(-gap, 0)) + genome[at + head + max(gap, 0) :]
-        seq = mutated(seq[:100], *random.sample(range(100), number % 3))
-        origins[f"read{number}"] = (at + 1, number % 2 * 16, 4 * (number % 3) + (6 + abs(gap) if gap else 0))
-        reads.append((f"read{number}", reverse_complement(seq) if number % 2 else seq))
-    reads += [
-        ("long_gap", genome[100:150] + genome[170:220]), ("two_gaps", genome[:30] + genome[33:63] + genome[66:106])
+def test_records_without_a_required_column_are_refused(spark, awkward, tmp_path):
+    Inputs(spark, awkward).alignments.drop("cigar").write.parquet(str(tmp_path / "records"))
+    with pytest.raises(ValueError, match="lack cigar"):
+        mark_duplicates(spark, Paths(alignments=str(tmp_path / "records")))
+
+
+def test_skips_of_any_length_and_close_junctions_are_found_and_counted(spark, tmp_path):
+    random = Random(11)
+    near, far = (random_bases(random, 99) + sign + random_bases(random, 900) for sign in "AC")
+    reads = {
+        "long": near[50:100] + far[100:150],
+        "short": near[300:350] + near[355:405],
+        "first": near[500:550] + near[750:800],
+        "close": near[510:560] + near[760:810],
+    }
+    exons = [f'chr1\t.\texon\t{start}\t{start + 9}\t.\t+\t.\tgene_id "g{start}";' for start in (520, 900, 600_120)]
+    tables = write_tables(
+        tmp_path / "in",
+        ref_blocks=genome_blocks("chr1", near) + genome_blocks("chr1", far, start_pos=600_001),
+        fastq_lines=lines({"a.fq": fastq(*reads.items())}),
+        dict_lines=dictionary(chr1=10**9),
+        gtf_lines=lines({"g": exons}),
+    )
+    written = rna_fastq_to_regions_and_counts(spark, tables, str(tmp_path / "out"), routing=Routing("single_end"))
+    skips = written.selectExpr("sort_no", "read_name", "regexp_extract(cigar, '([0-9]+[DN])') AS skip", "gene_id")
+    assert rows_of(skips) == [
+        (1, "long", "600000N", "g600120"),
+        (2, "short", "5D", None),
+        (3, "first", "200N", "g520"),
+        (4, "close", "200N", "g520"),
     ]
-    tables = write_tables(tmp_path, ref_blocks=genome_blocks("chr1", genome), fastq_lines=lines({"a": fastq(*reads)}))
-    records = align_reads_external(spark, tables, single_end=True).collect()
-    assert {row.aligner for row in records} == {"built-in"} and len(records) == len(reads)
-    assert {row.read_name for row in records if row.flag == 4} == {"long_gap", "two_gaps"}
-    for row in (row for row in records if row.flag != 4):
-        pos, flag, cost = origins[row.read_name]
-        gap_cost = sum(6 + int(size) for size in re.findall(r"(\d+)[ID]", row.cigar))
-        assert (row.pos, row.flag) == (pos, flag)
-        assert 4 * replay(genome, row.pos, row.cigar, row.seq) + gap_cost <= cost
+    assert text_lines(tmp_path / "out/genes/counts") == ["g520\t2", "g600120\t1", "g900\t0"]
 
 
 def test_two_passes_align_reads_across_given_and_found_junctions(spark, tmp_path):

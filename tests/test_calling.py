@@ -2,19 +2,23 @@
 
 from collections import defaultdict
 from decimal import Decimal
+from itertools import combinations_with_replacement
 from math import prod
 from random import Random
 
 import pytest
 
-from strandloom.operators.calling import call_regions
+from strandloom.operators.calling import Calling, call_regions
 from strandloom.operators.regions import EvenRegions
 from strandloom.operators.routing import route
+from strandloom.plans.region_files.analysis import fastq_to_vcf
+from strandloom.plans.regions.options import Routing
 from strandloom.plans.variants.analysis import call_variants
 from strandloom.plans.variants.combining import combine_variants_best
 from strandloom.sources.inputs import Inputs, Paths
 from tests.comparing import expected, rows_of
-from tests.tables import dictionary, genome_blocks, mutated, random_bases, record, write_tables
+from tests.outputs import text_lines
+from tests.tables import dictionary, fastq, genome_blocks, lines, mutated, random_bases, record, write_tables
 
 GENOME = random_bases(Random(7), 1500)
 # Regions are 1002 positions wide, and the genome is stored in tiles of 1024, so both borders lie in the sample.
@@ -68,15 +72,65 @@ def test_planted_variants_are_called_and_can_be_combined(spark, tmp_path):
     assert rows_of(combined, *columns) == rows_of(calls, *columns)
 
 
-def quality(ref_errors, alt_errors):
-    def likelihood(alt_share):
-        seen = [(1 - alt_share, error) for error in ref_errors] + [(alt_share, error) for error in alt_errors]
-        return prod(Decimal(share * (1 - error) + (1 - share) * error / 3) for share, error in seen)
+def test_a_position_gets_one_genotype_over_all_its_alleles(spark, tmp_path):
+    genome = GENOME[:99] + "T" + GENOME[100:299] + "C" + GENOME[300:499] + "GACACACAT" + GENOME[508:]
+    # Each read is a library of its own, so that none is a duplicate.
+    shown = [(70, "A")] * 20 + [(70, "C")] * 20 + [(270, "A")] * 48 + [(270, "G")] * 2
+    reads = [{"pos": at + 1, "seq": genome[at : at + 29] + letter + genome[at + 30 : at + 60]} for at, letter in shown]
+    for head in (30, 32, 35) * 4:
+        reads.append({"pos": 471, "seq": genome[470:500] + genome[502:532], "cigar": f"{head}M2D{60 - head}M"})
+    reads += [{"pos": 445, "seq": genome[444:504]}] * 3
+    tables = write_tables(
+        tmp_path / "in",
+        alignments=[record(lib=str(number), **fields) for number, fields in enumerate(reads)],
+        ref_blocks=genome_blocks("chr1", genome),
+        dict_lines=DICTIONARY,
+    )
+    calls = call_variants(spark, tables, str(tmp_path / "out"))
+    assert rows_of(calls, "pos", "ref_allele", "alt_allele", "genotype", "depth", "allele_depths") == [
+        (100, "T", "A,C", "1/2", 40, "0,20,20"),
+        (300, "C", "A", "1/1", 50, "0,48"),
+        (500, "GAC", "G", "1/1", 15, "3,12"),
+    ]
+    combined = combine_variants_best(spark, Paths(tables=tables, vcf=str(tmp_path / "out/calls")))
+    assert rows_of(combined, "pos", "alt_allele") == rows_of(calls, "pos", "alt_allele")
 
-    posteriors = [
-        Decimal(prior) * likelihood(alt_share) for prior, alt_share in ((0.9985, 0), (0.001, 0.5), (0.0005, 1))
+
+def test_the_whole_job_finds_the_planted_variants_in_fastq(spark, tmp_path):
+    reads = [(read["read_name"], read["seq"]) for read in sample_reads()]
+    known = {"file_name": "k", "contig": "chr1", "pos": 300, "ref_allele": base(300)}
+    tables = write_tables(
+        tmp_path / "in",
+        fastq_lines=lines({"a.fq": fastq(*reads)}),
+        ref_blocks=genome_blocks("chr1", GENOME),
+        dict_lines=DICTIONARY,
+        known_sites=[known | {"alt_alleles": [mutated(base(300), 0)]}],
+    )
+    calls = fastq_to_vcf(spark, tables, str(tmp_path / "out"), routing=Routing("single_end"), read_group="SM:donor")
+    sizes = calls.selectExpr("sort_no", "pos", "len(alt_allele) - len(ref_allele) AS size", "genotype", "is_known")
+    assert rows_of(sizes) == [
+        (1, 300, 0, "0/1", True),
+        (2, 600, 3, "0/1", False),
+        (3, 1002, 0, "1/1", False),
+        (4, 1022, -4, "0/1", False),
     ]
-    return -10 * float((posteriors[0] / sum(posteriors)).log10())
+    header = text_lines(tmp_path / "out/calls")[:-4]
+    assert header[-2] == "##contig=<ID=chr1,length=1260000>" and header[-1].endswith("FORMAT\tdonor")
+
+
+def plain_call(reads, ref):
+    """The alternatives of each likeliest of all ten genotypes, and the quality, from pairs of letter and error."""
+
+    def posterior(genotype):
+        others = set(genotype) - {ref}
+        prior = 0.9985 if not others else 1e-6 if len(others) == 2 else 0.001 if ref in genotype else 0.0005
+        chances = (sum(1 - error if own == letter else error / 3 for own in genotype) / 2 for letter, error in reads)
+        return Decimal(prior) * prod(map(Decimal, chances))
+
+    posteriors = {genotype: posterior(genotype) for genotype in combinations_with_replacement("ACGT", 2)}
+    likeliest = (genotype for genotype, value in posteriors.items() if value / max(posteriors.values()) > 1 - 1e-12)
+    alternatives = {",".join(sorted(set(genotype) - {ref})) for genotype in likeliest}
+    return alternatives, -10 * float((posteriors[ref, ref] / sum(posteriors.values())).log10())
 
 
 def test_substitutions_agree_with_a_plain_pileup(spark, awkward):
@@ -88,28 +142,22 @@ def test_substitutions_agree_with_a_plain_pileup(spark, awkward):
     table = expected(awkward, "genome_regions").to_pylist()
     pileup = defaultdict(list)
     for rec_id, contig, pos, read_pos in (row.values() for row in expected(awkward, "usable_bases").to_pylist()):
-        read = records[rec_id]
+        if set((read := records[rec_id])["cigar"]) & set("ID"):
+            continue
         owners = [
             row["region_id"] for row in table if row["contig"] == contig and row["start_pos"] <= pos <= row["end_pos"]
         ]
         if owners and (rec_id, owners[0]) in routed and read["qual"] and len(read["seq"] or "") == read["cigar_bases"]:
             score = ord(read["qual"][read_pos - 1]) - 33
-            if score >= 13:
-                pileup[contig, pos, read["seq"][read_pos - 1].upper()].append(
-                    10 ** (-min(score, read["mapq"], 40) / 10)
-                )
-    qualities = {
-        (contig, pos, letter): quality(pileup.get((contig, pos, genome[contig, pos]), []), errors)
-        for (contig, pos, letter), errors in pileup.items()
-        if genome.get((contig, pos), "N") not in ("N", letter) and letter in "ACGT"
-    }
+            if score >= 13 and (letter := read["seq"][read_pos - 1].upper()) in "ACGT":
+                pileup[contig, pos].append((letter, 10 ** (-min(score, read["mapq"], 40) / 10)))
+    plain = {site: plain_call(reads, genome[site]) for site, reads in pileup.items() if genome.get(site, "N") != "N"}
 
     inputs = Inputs(spark, awkward)
     regions = EvenRegions(inputs.contigs)
-    calls = call_regions(
-        route(inputs.alignments, regions), inputs.genome, regions, call_confidence=30, emit_confidence=10
-    )
-    found = calls.where("length(ref_allele) = length(alt_allele)").collect()
-    wanted = {site: value for site, value in qualities.items() if value >= 10}
-    assert {(call.contig, call.pos, call.alt_allele): call.qual for call in found} == pytest.approx(wanted, abs=0.01)
+    without_gaps = route(inputs.alignments.where("cigar NOT RLIKE '[ID]'"), regions)
+    found = call_regions(without_gaps, ["rec_id"], inputs.genome, regions, Calling(emit_confidence=10)).collect()
+    wanted = {site: quality for site, (_, quality) in plain.items() if quality >= 10}
+    assert {(call.contig, call.pos): call.qual for call in found} == pytest.approx(wanted, abs=0.01)
+    assert all(call.alt_allele in plain[call.contig, call.pos][0] for call in found)
     assert {(call.filter_text, call.qual >= 30) for call in found} == {("PASS", True), ("LowQual", False)}
