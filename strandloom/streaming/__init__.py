@@ -2,5 +2,6 @@
 
 A job whose input has a path of its own follows that folder; one that gets a folder of tables replays its table.
 Either way it returns once it has caught up, and a later call with the same ``output`` carries on from there.
+A job that upserts then publishes its merged result as the newest version under ``published``, for any Parquet reader.
 No job has a watermark: files come days late, and a late record must still count.
 """

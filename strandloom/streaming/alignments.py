@@ -1,8 +1,8 @@
 """Streams of alignment records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from strandloom import storage
 from strandloom.functions import named
 from strandloom.operators import duplicates, mates, ranges
 from strandloom.operators.filters import VERDICTS, PairMode
@@ -13,7 +13,6 @@ from strandloom.plans.regions.routing import ROUTE_COLUMNS
 from strandloom.session import shuffle_tasks
 from strandloom.sinks.versions import save_version
 from strandloom.sources.inputs import Source
-from strandloom.storage import MANY_FILES_OPTIONS
 from strandloom.streaming.arrivals import arriving_alignments, open_stream
 
 _HOUR_MICROS = 3_600_000_000
@@ -22,21 +21,22 @@ _HOUR_MICROS = 3_600_000_000
 def stream_region_routing(
     spark: SparkSession, source: Source, output: str | None = None, *, routing: Routing = DEFAULT_ROUTING
 ) -> DataFrame:
-    """Append arriving records to the folder of every region that they hit, exactly once across restarts."""
+    """Add each batch of arriving records as a folder per region that they hit, exactly once across restarts."""
     inputs, out = open_stream(spark, source, output, routing=routing)
     regions = routing.regions(inputs, out)
     if not has_regions(out):
         save_regions(out, regions.table)
 
-    def to_region_folders(records: DataFrame) -> DataStreamWriter:
+    def append(records: DataFrame, number: int) -> None:
         # Ranges keep a small region in one file per batch and share a large one among tasks.
         routed = route(records, regions, routing.mode).repartitionByRange(shuffle_tasks(spark), "region_id", "rec_id")
-        writer = routed.writeStream.format("parquet").partitionBy("region_id")
-        return writer.options(path=out / "regions", **MANY_FILES_OPTIONS)
+        writer = routed.write.options(**storage.MANY_FILES_OPTIONS).partitionBy("region_id")
+        storage.publish_once(spark, out / f"regions/batch={number}", writer.parquet)
 
     arrivals = arriving_alignments(inputs, out)
-    arrivals.run(to_region_folders)
-    return spark.read.schema(route(arrivals.no_rows, regions).schema).parquet(out / "regions").select(*ROUTE_COLUMNS)
+    storage.make_folder(spark, out / "regions")
+    arrivals.for_each_batch(append)
+    return storage.read_table(spark, route(arrivals.no_rows, regions).schema, out / "regions").select(*ROUTE_COLUMNS)
 
 
 def stream_hourly_counters(
@@ -54,11 +54,11 @@ def stream_hourly_counters(
         totals = {name: f"sum({name})" for name in ("records", *VERDICTS)}
         return counters.groupBy("hour_start", "read_group").agg(*named(**totals))
 
-    return arrivals.upsert_all("counters", count, add_up)
+    return arrivals.publish(arrivals.upsert_all("counters", count, add_up))
 
 
 def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Match mates however far apart they arrive, and return the completed pairs.
+    """Match mates however far apart they arrive, and publish the completed pairs.
 
     The names that still lack a mate when the stream has caught up are saved as ``waiting``.
     """
@@ -68,17 +68,18 @@ def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None =
     fragments = fragments.select("read_name", "first_rec_id", "second_rec_id", "status", "insert_size")
     waiting = fragments.where("status = 'orphan'").drop("status", "insert_size")
     save_version(waiting, out / "waiting", waiting_names="count(*)")
-    return fragments.where("status != 'orphan'")
+    return arrivals.publish(fragments.where("status != 'orphan'"))
 
 
 def stream_duplicate_sets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep every duplicate set's size and best read up to date as further lanes of a library arrive."""
     arrivals = arriving_alignments(*open_stream(spark, source, output))
     sets = arrivals.upsert_all("sets", duplicates.duplicate_sets, duplicates.merge_sets)
-    return sets.selectExpr(*duplicates.SET_KEY, "set_size", "best.rec_id AS best_rec_id", "-best.rank AS best_score")
+    best = ("best.rec_id AS best_rec_id", "-best.rank AS best_score")
+    return arrivals.publish(sets.selectExpr(*duplicates.SET_KEY, "set_size", *best))
 
 
 def stream_covered_ranges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the genome's covered ranges up to date; a late record can join several stored ranges into one."""
     arrivals = arriving_alignments(*open_stream(spark, source, output))
-    return arrivals.upsert_all("ranges", ranges.covered, ranges.merge_covered)
+    return arrivals.publish(arrivals.upsert_all("ranges", ranges.covered, ranges.merge_covered))

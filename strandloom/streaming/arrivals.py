@@ -10,9 +10,12 @@ from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive
 from strandloom.sinks.output import Output
+from strandloom.sinks.versions import save_version
 from strandloom.sources import schemas
+from strandloom.sources.bam import count_splits, read_bam
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.lines import lines_of
+from strandloom.sources.records import check_columns
 from strandloom.streaming.table import UpsertTable
 
 REPLAY_DELIVERIES = 3
@@ -45,7 +48,8 @@ class Arrivals:
         """Run with a function of a batch's rows and number; a batch that was interrupted comes again, unchanged."""
 
         def handle_rows(batch: DataFrame, number: int) -> None:
-            handle(self._rows(batch), number)
+            with storage.staging_scope():
+                handle(self._rows(batch, number), number)
 
         self.run(lambda stream: stream.writeStream.foreachBatch(handle_rows))
 
@@ -63,6 +67,10 @@ class Arrivals:
         self.for_each_batch(lambda batch, number: table.upsert(summarise(batch), number))
         return table.read()
 
+    def publish(self, result: DataFrame) -> DataFrame:
+        """Make the stream's result the newest version of ``published``, a plain Parquet table, and return that."""
+        return save_version(result, self.out / "published", published_rows="count(*)")[0]
+
     def _reader(self) -> DataStreamReader:
         # By default Spark passes over a file that is a week older than the newest one it has seen.
         return self.out.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
@@ -70,7 +78,7 @@ class Arrivals:
     def _stream(self) -> DataFrame:
         return self._reader().schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
-    def _rows(self, batch: DataFrame) -> DataFrame:
+    def _rows(self, batch: DataFrame, number: int) -> DataFrame:
         return batch
 
 
@@ -81,10 +89,25 @@ class TextArrivals(Arrivals):
     def _stream(self) -> DataFrame:
         return self._reader().format("binaryFile").schema(_FILE_LISTING).load(self.folder).select("path")
 
-    def _rows(self, batch: DataFrame) -> DataFrame:
+    def _rows(self, batch: DataFrame, number: int) -> DataFrame:
         return lines_of(batch.sparkSession, collect_metadata(batch, "files")["path"].to_pylist())
 
 
+@dataclass(frozen=True)
+class BamArrivals(Arrivals):
+    """BAM files that arrive in ``folder``. Each batch notes the splits so far, so that ``rec_id`` rises throughout."""
+
+    def _stream(self) -> DataFrame:
+        listing = self._reader().format("binaryFile").schema(_FILE_LISTING).load(self.folder, pathGlobFilter="*.bam")
+        return listing.selectExpr("path", "substring_index(path, '/', -1)", "length", "unix_millis(modificationTime)")
+
+    def _rows(self, batch: DataFrame, number: int) -> DataFrame:
+        files = sorted(storage.FileEntry(*row.values()) for row in collect_metadata(batch, "files").to_pylist())
+        earlier = int(storage.read_text(self.out.spark, self.out / f"splits/{number - 1}")) if number else 0
+        self.out.note(f"splits/{number}", str(earlier + count_splits(files)[-1]))
+        return storage.stage(read_bam(batch.sparkSession, files, first_split=earlier), "alignments")
+
+
 @dataclass(frozen=True)
 class Replay(Arrivals):
     """A stored table, fed to the stream in deliveries; rows with the same ``unit`` travel together.
@@ -117,9 +140,14 @@ def open_stream(spark: SparkSession, source: Source, output: str | None, **setti
 
 
 def arriving_alignments(inputs: Inputs, out: Output) -> Arrivals:
-    """The job's alignment records as a stream."""
-    if inputs.paths.alignments:
-        return Arrivals(out, inputs.paths.alignments, schemas.ALIGNMENTS)
+    """The job's alignment records as a stream. Parquet files must bring their own ``rec_id``."""
+    if inputs.bam_files:
+        return BamArrivals(out, inputs.paths.alignments, schemas.ALIGNMENTS)
+    if folder := inputs.paths.alignments:
+        if storage.list_names(inputs.spark, folder):
+            arrived = inputs.spark.read.parquet(folder, recursiveFileLookup=True)
+            check_columns(arrived, folder, ("rec_id", *schemas.SAM_FIELDS))
+        return Arrivals(out, folder, schemas.ALIGNMENTS)
     return Replay(out, out / "inbox", schemas.ALIGNMENTS, inputs.alignments, "file_name, rec_id div 250")
 
 

@@ -1,7 +1,7 @@
 """A stored table that batches are upserted into exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,13 +23,22 @@ class UpsertTable:
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    _written: set[str] = field(default_factory=set, init=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the already merged rows of one batch. Batches are numbered from 0 and come in order."""
+        """Add the already merged rows of one batch. Batches are numbered from 0 and come in order.
+
+        Of the folders that this supersedes, those that were written through this same object are removed.
+        """
         count = batch_id + 1
+        if count <= self.batch_count():
+            return
         absorbed = [folder for folder in self._folders(count - 1) if folder not in self._folders(count)]
         merged = self.merge(rows.unionByName(self._load(absorbed))) if absorbed else rows
         storage.publish_once(self.spark, self._folder(count), merged.write.parquet)
+        self._written.add(self._folder(count))
+        for folder in self._written.intersection(absorbed):
+            storage.discard(self.spark, folder)
 
     def read(self) -> DataFrame:
         """The table as of the last batch upserted."""
@@ -37,7 +46,7 @@ class UpsertTable:
         return self.merge(self._load(folders)) if len(folders) > 1 else self._load(folders)
 
     def superseded(self) -> list[str]:
-        """The folders that only readers of earlier states need; they may be expired once those have finished."""
+        """The folders of earlier runs that nothing needs any more. They are left for their owner to remove."""
         current = self._folders(self.batch_count())
         folders = (f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path))
         return [folder for folder in folders if folder not in current]

@@ -24,7 +24,7 @@ def stream_count_upsert(spark: SparkSession, source: Source, output: str | None
         return counts.groupBy("gene_id").agg(*named(max_count="max(max_count)", valid_lines="sum(valid_lines)"))
 
     arrivals = arriving_lines(out, inputs.paths.counts, lambda: inputs.count_lines)
-    return arrivals.upsert_all("counts", lambda lines: largest_counts(parse_counts(lines)), merge)
+    return arrivals.publish(arrivals.upsert_all("counts", lambda lines: largest_counts(parse_counts(lines)), merge))
 
 
 def stream_best_variants(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_best_variants(spark: SparkSession, source: Source, output: str | None
         )
 
     arrivals.for_each_batch(take_batch)
-    return table.read().select("contig", "pos", *_ALLELES, "qual", "file_name", "line_no", "calls")
+    return arrivals.publish(table.read().select("contig", "pos", *_ALLELES, "qual", "file_name", "line_no", "calls"))
 
 
 def _tally(reads: DataFrame) -> DataFrame:
@@ -84,4 +84,4 @@ def stream_fastq_intake(spark: SparkSession, source: Source, output: str | None
         tallies.upsert(_tally(stored(number, "reads", QUARANTINE)), number)
 
     arrivals.for_each_batch(take_batch)
-    return tallies.read().union(_tally(stored(tallies.batch_count() - 1, "incomplete")))
+    return arrivals.publish(tallies.read().union(_tally(stored(tallies.batch_count() - 1, "incomplete"))))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strandloom import catalog
+from strandloom.plans.export.jobs import bam_round_trip
 from strandloom.plans.regions.options import Routing
 from strandloom.sources.inputs import Paths
 from strandloom.streaming.alignments import stream_covered_ranges, stream_mate_pairs, stream_region_routing
@@ -16,7 +17,7 @@ from strandloom.streaming.table import UpsertTable
 from strandloom.streaming.text_files import stream_count_upsert, stream_fastq_intake
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import table_rows
-from tests.tables import record, write_tables
+from tests.tables import dictionary, record, write_tables
 
 
 def deliver(tmp_path, name, records):
@@ -38,7 +39,10 @@ def test_upsert_table_counts_each_batch_once(spark, tmp_path):
         table.upsert(batch(number), number)
         table.upsert(batch(number), number)
         assert rows_of(table.read()) == [("all", number + 1), *((f"only{seen}", 1) for seen in range(number + 1))]
-    assert [int(folder[-1]) for folder in table.superseded()] == [1, 2, 3, 5]
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["4", "6", "7"]
+    later_run = UpsertTable(spark, str(tmp_path), table.schema, table.merge)
+    later_run.upsert(batch(7), 7)
+    assert [int(folder[-1]) for folder in later_run.superseded()] == [4, 6, 7]
 
 
 @pytest.mark.parametrize("name", ["stream_fastq_intake", "stream_best_variants", "stream_duplicate_sets"])
@@ -91,6 +95,8 @@ def test_a_late_record_joins_stored_ranges(spark, tmp_path):
     ]
     deliver(tmp_path, "late", [record(rec_id=3, pos=150)])
     assert rows_of(stream_covered_ranges(spark, source, str(tmp_path / "out"))) == [("chr1", 100, 209, 3)]
+    published = table_rows(tmp_path / "out/published/version-000002")
+    assert published == [{"contig": "chr1", "start_pos": 100, "end_pos": 209, "records": 3}]
 
 
 def test_a_late_mate_with_a_lower_id_replaces_the_stored_one(spark, tmp_path):
@@ -100,6 +106,18 @@ def test_a_late_mate_with_a_lower_id_replaces_the_stored_one(spark, tmp_path):
     deliver(tmp_path, "late", [record(rec_id=1, flag=129, contig="chr2")])
     assert rows_of(stream_mate_pairs(spark, source, str(tmp_path / "out"))) == [("read", 5, 1, "split", None)]
     assert [row["read_name"] for row in table_rows(tmp_path / "out/waiting/version-000002")] == ["alone"]
+    assert [row["status"] for row in table_rows(tmp_path / "out/published/version-000002")] == ["split"]
+
+
+def test_bam_files_stream_across_a_restart_with_rising_ids(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    source = Paths(alignments=str(tmp_path / "inbox"))
+    for name, flag in (("z early", 65), ("a late", 129)):
+        tables = write_tables(tmp_path / name, alignments=[record(flag=flag)], dict_lines=dictionary(chr1=1000))
+        bam_round_trip(spark, tables, f"{tables}/out")
+        (tmp_path / f"inbox/{name}.bam").write_bytes(next((tmp_path / name).glob("out/bam/*.bam")).read_bytes())
+        pairs = stream_mate_pairs(spark, source, str(tmp_path / "out"))
+    assert rows_of(pairs) == [("read", 0, 2**32, "same_contig", 10)]
 
 
 def test_text_files_are_taken_as_they_arrive_however_old(spark, tmp_path):
