@@ -84,7 +84,7 @@ def clean_alignments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def set_read_group(
-    spark: SparkSession, source: Source, output: str | None = None, *, read_group: str = "id:run7 LB:libS Sm:donor_1"
+    spark: SparkSession, source: Source, output: str | None = None, *, read_group: str = ""
 ) -> DataFrame:
     """Put every record into one read group, given as ``key:value`` options, and write them under its header."""
     inputs, out, group = Inputs(spark, source), Output.create(spark, output), ReadGroup.parse(read_group)

@@ -5,11 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from strandloom import catalog
+from strandloom.examples import example_run_to_region_files, tag_example_run
 from strandloom.plans.regions.options import Routing
 from tests.comparing import assert_same, expected
 from tests.tables import lines, write_tables
 
-STATED_JOBS = [name for name in catalog.jobs() if catalog.has_result_sql(name)]
+# The SQL of the two jobs that take a read group states their worked examples, and no aligner program is at hand.
+JOBS = catalog.jobs() | {"set_read_group": tag_example_run, "sam_to_region_files": example_run_to_region_files}
+del JOBS["align_reads_external"]
+STATED_JOBS = [name for name in JOBS if catalog.has_result_sql(name)]
 
 
 @pytest.fixture(scope="class")
@@ -17,7 +21,7 @@ def running(request, spark, tables):
     """The jobs that a class's selected tests name, run four at a time since each leaves most cores idle."""
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda job: job(spark, tables).toArrow(), catalog.jobs()[name]) for name in names}
+    yield {name: pool.submit(lambda job: job(spark, tables).toArrow(), JOBS[name]) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -51,7 +55,7 @@ class TestEmptyTables:
     def tables(tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("empty"), vcf_lines=lines({"a.vcf": ["#CHROM"]}))
 
-    @pytest.mark.parametrize("name", catalog.jobs())
+    @pytest.mark.parametrize("name", JOBS)
     def test_result(self, running, name):
         assert running[name].result().num_rows == (2 if name == "dry_run_plan" else 0)
 
