@@ -126,6 +126,13 @@ def move_missing(spark: SparkSession, source: str, target: str) -> None:
         move(spark, source, target)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def _hidden_sibling(target: str) -> str:
     return posixpath.join(posixpath.dirname(target), f"_attempt-{uuid.uuid4().hex}")
 
@@ -135,8 +142,7 @@ def attempt(spark: SparkSession, target: str) -> Iterator[str]:
     """An unused hidden path beside ``target`` to build in. What the block leaves there is removed after it."""
     folder = _hidden_sibling(target)
     yield folder
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    discard(spark, folder)
 
 
 def publish_once(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:
@@ -252,9 +258,7 @@ def staging_scope() -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for spark, folder in staged:
-            system, location = _resolve(spark, folder)
-            system.delete(location, True)
-            system.cancelDeleteOnExit(location)
+            discard(spark, folder)
 
 
 def staged_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
