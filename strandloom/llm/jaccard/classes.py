@@ -47,5 +47,8 @@ def similarity_classes(
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows from which no links lead to a smaller id, with all their columns."""
+    """The rows from which no links lead to a smaller id, with all their columns.
+
+    Rows without an id or without words all stay, and so do all rows that share a kept id.
+    """
     return by_doc_ids(docs, similarity_classes(docs, similarity).where("component_id < doc_id"), "left_anti")

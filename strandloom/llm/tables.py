@@ -52,4 +52,5 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, total_rows: int | N
 
 def by_doc_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join on ``doc_id``, which spares the texts a shuffle if the ids measure few."""
-    return docs.join(broadcast_if_small(ids.select("doc_id"), MAX_BROADCAST_ID_BYTES), "doc_id", how)
+    ids = broadcast_if_small(ids.select("doc_id"), MAX_BROADCAST_ID_BYTES)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
