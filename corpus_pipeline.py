@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Every stage takes the session, the documents that the stage before has kept, and the folder of input tables.
+Every stage takes the session, the documents that the stage before has kept, and the folder of input tables. All but
+the last return the columns that they were given, whatever further ones there are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +24,39 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with cutoffs calibrated on the table ``labels``."""
+    """Drop what the quality rules reject, with cutoffs calibrated on the table ``labels``.
+
+    Null and empty texts go. Rows that share an id go together if one is rejected, and a row without an id stays.
+    """
     return keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the smallest id of each group that is linked by a similarity of 0.8 in five-word shingles.
+
+    A row without an id or without words is in no group and stays; rows that share an id stay or go together.
+    """
     return keep_one_per_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of every passage of 20 words; a document that loses all its words goes."""
+    """Keep only the first occurrence of every passage of 20 words; a document that loses all its words goes.
+
+    Null, empty and short texts and rows without an id pass unchanged, and equal rows get the same result.
+    """
     return _recounted(keep_first_passages(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put marks in the place of personal data and credentials."""
+    """Put marks in the place of personal data and credentials, row by row; a null text stays null."""
     return _recounted(redact_personal_data(docs, fit_span_model(starter_examples(spark))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4096 tokens."""
+    """Give every piece of every document its place in a sequence of 4096 tokens.
+
+    A null or empty text is one piece of the end id, and rows with null or repeated ids are packed like any other.
+    """
     return piece_places(docs)
 
 
