@@ -71,36 +71,34 @@ class EvenRegions(Regions):
         return derive(joined, **found).drop(*self.layout.columns)
 
 
-def _layout(contigs: DataFrame, wanted: int) -> DataFrame:
-    """Per contig: its ``first_region``, its number of ``pieces`` and the ``stride`` from one piece to the next."""
-    genome = contigs.coalesce(1).agg(
-        *named(
-            entries="sort_array(collect_list(struct(contig_idx, contig, contig_length)))",
-            region_length=f"greatest(sum(contig_length) div {wanted}, 1L)",
-        )
-    )
+def _packed(short: DataFrame, region_length: int) -> DataFrame:
+    """The short contigs, each with the number of regions that it ``closes``: 1 if it is the last of a pack."""
     # Packing resets a running sum, which no window can do; this fold notes the contigs that close a pack.
-    packing = f"""aggregate(
-        filter(entries, entry -> entry.contig_length < region_length),
-        struct(0L AS open_size, CAST(array() AS array<int>) AS closers),
+    closers = f"""aggregate(entries, struct(0L AS open_size, CAST(array() AS array<int>) AS closers),
         (pack, entry) -> IF(
-            (pack.open_size + entry.contig_length) * {SHORT_PACK_PARTS} > region_length,
-            struct(0L AS open_size, concat(pack.closers, array(entry.contig_idx)) AS closers),
-            struct(pack.open_size + entry.contig_length AS open_size, pack.closers AS closers)))"""
-    cut = derive(
-        derive(genome, packing=packing).selectExpr("region_length", "packing", "inline(entries)"),
-        is_short="contig_length < region_length",
-        pieces="int(greatest((contig_length + region_length - 1) div region_length, 1))",
-    )
-    packs = "size(packing.closers) + IF(packing.open_size > 0, 1, 0)"
-    pieces_before = "sum(pieces) OVER (PARTITION BY is_short ORDER BY contig_idx) - pieces"
-    packs_before = "size(filter(packing.closers, closer -> closer < contig_idx))"
-    return cut.selectExpr(
+            (pack.open_size + entry.contig_length) * {SHORT_PACK_PARTS} > {region_length},
+            struct(0L AS open_size, array_append(pack.closers, entry.contig_idx) AS closers),
+            struct(pack.open_size + entry.contig_length AS open_size, pack.closers AS closers)),
+        pack -> IF(pack.open_size > 0, array_append(pack.closers, array_max(entries.contig_idx)), pack.closers))"""
+    entries = short.coalesce(1).agg(*named(entries="sort_array(collect_list(struct(contig_idx, contig_length)))"))
+    closing = entries.selectExpr(f"explode({closers}) AS contig_idx", "1 AS closes")
+    return short.join(closing, "contig_idx", "left").fillna(0, ["closes"])
+
+
+def _layout(contigs: DataFrame, wanted: int) -> DataFrame:
+    """Per contig: its ``first_region``, its number of ``pieces`` and the ``stride`` from one piece to the next.
+
+    Only the lengths of the short contigs are folded in one task, and only the final numbering runs in one.
+    """
+    region_length = contigs.selectExpr(f"greatest(sum(contig_length) div {wanted}, 1L)").first()[0]
+    cut = derive(contigs, pieces=f"int(greatest((contig_length + {region_length - 1}) div {region_length}, 1))")
+    is_long = f"contig_length >= {region_length}"
+    both = _packed(cut.where(f"NOT {is_long}"), region_length).unionByName(derive(cut.where(is_long), closes="pieces"))
+    return both.selectExpr(
         "contig AS layout_contig",
-        f"int(IF(is_short, {packs_before}, {packs} + {pieces_before})) AS first_region",
+        f"int(sum(closes) OVER (ORDER BY {is_long}, contig_idx) - closes) AS first_region",
         "pieces",
         "contig_length div pieces + 2 AS stride",
-        "region_length",
     )
 
 
