@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +87,10 @@ def _fit_one_length(reads: np.ndarray, windows: np.ndarray, scoring: Scoring) ->
 
 def fit_reads(reads: pa.Array, windows: pa.Array, scoring: Scoring) -> pa.Array:
     """The work of ``best_fit`` on one batch. Reads of equal length are fitted together, as rows of a matrix."""
+    # Every untouched part of a read leads to the same window, so each distinct pair is fitted once.
+    pairs = pc.binary_join_element_wise(reads, windows, " ").dictionary_encode().indices
+    firsts = np.unique(pairs, return_index=True)[1]
+    reads, windows = reads.take(firsts), windows.take(firsts)
     lengths, fits = text_lengths(reads), np.zeros((len(_FIELDS), len(reads)), np.int64)
     for length in np.unique(lengths):
         same = np.flatnonzero(lengths == length)
@@ -93,7 +98,7 @@ def fit_reads(reads: pa.Array, windows: pa.Array, scoring: Scoring) -> pa.Array:
             texts = windows.take(rows)
             genome = (base_numbers(texts) + (code_points(texts) == ord(UNKNOWN))).reshape(len(rows), -1)
             fits[:, rows] = _fit_one_length(base_numbers(reads.take(rows)).reshape(len(rows), -1), genome, scoring)
-    return pa.StructArray.from_arrays(list(fits), _FIELDS)
+    return pa.StructArray.from_arrays(list(fits), _FIELDS).take(pairs)
 
 
 def best_fit(read: str, window: str, scoring: Scoring) -> Column:

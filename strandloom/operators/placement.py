@@ -85,7 +85,8 @@ def _placements(reads: DataFrame, genome: DataFrame, scoring: Scoring, allowed:
     def best_within(cost: str, parts: DataFrame) -> DataFrame:
         return _best(candidates(search, parts, hits, scoring.max_gap, allowed), scoring, cost)
 
-    parts, seen = counted(_parts(search, seeds, full_cost), crowded=f"count_if(hits > {_RARE})")
+    # The first tries pay only if repeats would bring more candidates than all rare seeds can.
+    parts, seen = counted(_parts(search, seeds, full_cost), crowded=f"coalesce(sum(hits), 0) > {_RARE} * count(*)")
     parts, settled = stage(parts, "parts"), []
     for cautious in _CAUTIOUS_COSTS if seen.get["crowded"] else ():
         cost = f"least({cautious}, {full_cost})"
