@@ -8,8 +8,8 @@ from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
 from strandloom.operators.calling import Calling
 from strandloom.operators.read_groups import ReadGroup
 from strandloom.plans.align.jobs import TwoPassAligner
-from strandloom.plans.region_files.delivery import many_small_files
 from strandloom.plans.region_files.jobs import write_fastq_regions
+from strandloom.plans.region_files.run import many_small_files
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.plans.rna.counts import write_region_counts
 from strandloom.plans.variants.analysis import CALLS, write_calls

@@ -1,32 +1,23 @@
 """Jobs that take up the output of the whole job."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
-from strandloom.functions import derive, named
+from strandloom.functions import derive
 from strandloom.operators.contigs import COORDINATE_ORDER
+from strandloom.plans.region_files.bams import REGION_OF_FILE, write_region_bams
 from strandloom.plans.region_files.jobs import write_aligned_regions
-from strandloom.plans.region_files.run import REGIONS, RegionFiles
-from strandloom.session import run_together, setting
-from strandloom.sinks.bam import split_for_bam, with_header_contigs, write_indexed_bam
-from strandloom.sinks.ordered import PART, part_order, write_numbered
-from strandloom.sinks.output import HEADER, QUARANTINE, Output
+from strandloom.plans.region_files.run import REGIONS, RegionFiles, many_small_files
+from strandloom.sinks.ordered import write_numbered
+from strandloom.sinks.output import HEADER, Output
 from strandloom.sources.bam_index import fetch_overlapping
 from strandloom.sources.bed import target_intervals
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.schemas import SAM_FIELDS
 
-_FILE_OF_REGION = "format_string('region-%06d', region_id)"
-_REGION_OF_FILE = "int(regexp_extract(file_name, '([0-9]+)'))"
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Spark counts every file as 4 MB at least. Many small regions would then leave all large ones to one task."""
-    return setting(spark, "spark.sql.files.openCostInBytes", 64 << 10)
-
 
 @contextmanager
 def open_region_files(inputs: Inputs, folder: str | None) -> Iterator[RegionFiles]:
@@ -59,24 +50,6 @@ def merge_region_files(
     return merged.select(*key, "sort_no", "region_id", "copies", "flag", "contig", "pos", "cigar", "qual")
 
 
-def _write_region_bams(files: RegionFiles, out: Output) -> DataFrame:
-    """Write one indexed BAM file per region; return each region's number of ``records`` and of those ``left_out``."""
-    # Every stretch of a stored file is sorted already, so each becomes a piece without a shuffle. Only the records
-    # without a contig, which a region lists first, must go to the end.
-    stretch = f"int(contig IS NULL), {part_order(PART)}, _metadata.file_block_start"
-    records = derive(files.records(), piece=f"format_string('%d-%08d-%03d-%015d', {stretch})").drop("contig_idx")
-    fitting, unfit = split_for_bam(with_header_contigs(records, files.header), sound_only=False)
-    written, left_out = run_together(
-        out.spark,
-        lambda: write_indexed_bam(fitting, files.header, out / REGIONS, _FILE_OF_REGION, "piece"),
-        lambda: out.set_aside(unfit.drop("piece")),
-    )
-    out.report(left_out=left_out)
-    counts = written.selectExpr(f"{_REGION_OF_FILE} AS region_id", "records", "0L AS left_out")
-    quarantined = out.spark.read.schema("region_id int").parquet(out / QUARANTINE).selectExpr("region_id", "0L", "1L")
-    return counts.union(quarantined).groupBy("region_id").agg(*named(records="sum(records)", left_out="sum(left_out)"))
-
-
 def region_bam_files(
     spark: SparkSession, source: Source, output: str | None = None, *, region_files: str | None = None
 ) -> DataFrame:
@@ -87,7 +60,7 @@ def region_bam_files(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     with open_region_files(inputs, region_files) as files:
-        return _write_region_bams(files, out)
+        return write_region_bams(files, out)
 
 
 def bam_index_fetch(
@@ -101,9 +74,9 @@ def bam_index_fetch(
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     if region_bams is None:
         with open_region_files(inputs, None) as files:
-            _write_region_bams(files, out)
+            write_region_bams(files, out)
     listing = storage.list_files(spark, f"{region_bams or out.path}/{REGIONS}")
     bam_files = [entry for entry in listing if entry.name.endswith(".bam")]
     fetched = fetch_overlapping(bam_files, target_intervals(inputs.targets))
-    records = fetched.selectExpr("target_id", f"{_REGION_OF_FILE} AS region_id", *SAM_FIELDS, "read_group", "tags")
+    records = fetched.selectExpr("target_id", f"{REGION_OF_FILE} AS region_id", *SAM_FIELDS, "read_group", "tags")
     return out.table(records, "fetched").select("target_id", "region_id", "read_name", "flag", "contig", "pos", "cigar")

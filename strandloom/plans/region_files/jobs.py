@@ -15,6 +15,7 @@ from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
 from strandloom.operators.routing import route
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
+from strandloom.plans.region_files.bams import add_bam_folder
 from strandloom.plans.region_files.options import Progress
 from strandloom.plans.region_files.run import RegionFiles, RegionRun
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
@@ -29,13 +30,20 @@ _SINGLE_END = Routing(PairMode.SINGLE_END)
 _IN_ONE_GO = Progress()
 
 
+def _publish(run: RegionRun, progress: Progress, group_lines: Sequence[str] | None, **counters: int) -> RegionFiles:
+    files = run.publish(progress, group_lines, **counters)
+    if progress.bam:
+        add_bam_folder(files)
+    return files
+
+
 def write_aligned_regions(
     inputs: Inputs, output: str | None = None, routing: Routing = DEFAULT_ROUTING, progress: Progress = _IN_ONE_GO
 ) -> RegionFiles:
     """Do the work of ``aligned_to_region_files`` without reading the result back."""
     out = progress.open(inputs, output, routing=routing)
     run = RegionRun(out, inputs.alignments, ["rec_id"], inputs.contigs, routing.regions(inputs, out), routing.mode)
-    return run.publish(progress, inputs.read_group_lines if inputs.bam_files else None)
+    return _publish(run, progress, inputs.read_group_lines if inputs.bam_files else None)
 
 
 def aligned_to_region_files(
@@ -110,7 +118,7 @@ def _write_fresh_regions(
     """Run the job on an aligner's fresh records, which all become one read group and library."""
     (records, counters), regions = run_together(inputs.spark, take_in, lambda: routing.regions(inputs, out))
     run = RegionRun(out, replace_read_group(records, group), key, inputs.contigs, regions, routing.mode)
-    return run.publish(progress, [group.header_line], **counters)
+    return _publish(run, progress, [group.header_line], **counters)
 
 
 def sam_to_region_files(

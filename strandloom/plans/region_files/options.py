@@ -14,6 +14,7 @@ class Progress:
     resume: bool = option("carry on in the output folder of a stopped run", False)
     waves: int = option("publish the regions in this many steps", 1)
     stop_after_waves: int | None = option("stop after this many steps, leaving the rest to a resumed run")
+    bam: bool = option("finish by delivering each region as one indexed BAM file as well", False)
 
     def __post_init__(self) -> None:
         if self.waves < 1 or (self.stop_after_waves or 0) < 0:

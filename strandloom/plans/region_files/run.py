@@ -9,7 +9,8 @@ An output folder holds::
     regions/region_id=N/    one region's sorted records; each appears through a single rename
     quarantine/             what was set aside, by kind
     runs/                   one entry per run
-    report.json             the counters; written last, so it marks a finished job
+    report.json             the counters; written after all regions, so it marks a finished job
+    bam/                    on request, the finished regions again as indexed BAM files
 
 Everything is built under a hidden name and then renamed, and a step whose result exists is skipped. So leftovers
 of a stopped run are never read, and nothing that was published is touched again.
@@ -17,6 +18,7 @@ of a stopped run are never read, and nothing that was published is touched again
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
@@ -40,7 +42,7 @@ from strandloom.operators.regions import Regions
 from strandloom.operators.routing import route, with_region_ids
 from strandloom.plans.region_files.options import Progress
 from strandloom.plans.regions.planning import has_regions, save_regions
-from strandloom.session import run_together
+from strandloom.session import run_together, setting
 from strandloom.sinks.ordered import read_ordered
 from strandloom.sinks.output import HEADER, QUARANTINE, REPORT, Output
 from strandloom.sinks.sam import Header
@@ -51,6 +53,11 @@ _LAYOUT = "layout.json"
 _ADDED_COLUMNS = "region_id int, is_home boolean, contig_idx int, published_in_run int"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Spark counts every file as 4 MB at least. Many small regions would then leave all large ones to one task."""
+    return setting(spark, "spark.sql.files.openCostInBytes", 64 << 10)
+
+
 @dataclass(frozen=True)
 class RegionFiles:
     """The published regions of an output folder: records of ``schema``, which ``key`` identifies."""

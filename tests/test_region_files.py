@@ -148,6 +148,23 @@ def test_a_resumed_fastq_job_does_not_align_again(spark, awkward, tmp_path):
     assert report(tmp_path / "out")["reads_in"] == expected(awkward, "read_fastq").num_rows
 
 
+def test_the_job_delivers_bam_once_it_has_published_all_regions(spark, awkward, tmp_path):
+    out = tmp_path / "out"
+    aligned_to_region_files(spark, awkward, str(out), progress=Progress(waves=2, stop_after_waves=1, bam=True))
+    assert not (out / "bam").exists()
+    aligned_to_region_files(spark, awkward, str(out), progress=Progress(resume=True, bam=True))
+    decoded = Inputs(spark, Paths(alignments=str(out / "bam/regions"))).alignments
+    wanted = [row for row in expected(awkward, "region_bam_files").to_pylist() if row["records"]]
+    files = sorted((f"region-{row['region_id']:06d}.bam", row["records"]) for row in wanted)
+    assert rows_of(decoded.groupBy("file_name").count()) == files
+
+
+def test_the_regions_of_a_job_read_as_each_record_once(spark, awkward, tmp_path):
+    written = aligned_to_region_files(spark, awkward, str(tmp_path / "out"))
+    records = Inputs(spark, Paths(alignments=str(tmp_path / "out/regions"))).alignments
+    assert 0 < records.count() == records.select("rec_id").distinct().count() < written.count()
+
+
 def test_later_jobs_take_up_a_finished_output(spark, awkward, tmp_path):
     written = sam_to_region_files(spark, awkward, str(tmp_path / "out"))
     merged = merge_region_files(spark, Paths(), region_files=str(tmp_path / "out"))
