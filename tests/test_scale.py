@@ -124,7 +124,7 @@ def test_components_of_long_chains(spark):
 
 def test_spark_can_split_a_crowded_tile_of_the_genome_join(spark, many_tasks):
     reads = spark.range(90_000, numPartitions=8).selectExpr(
-        "'chr1' AS contig", "IF(id % 3 = 0, 5, id) AS start_pos", "start_pos AS end_pos", "id"
+        "'chr1' AS contig", "IF(id % 3 = 0, 5, id) AS start_pos", "start_pos AS end_pos", "sha(string(id)) AS seq"
     )
     genome = spark.range(100).selectExpr("'chr1' AS contig", "id * 1000 AS start_pos", "repeat('A', 1000) AS bases")
     pieces = with_genome_pieces(reads, storage.stage(genome_tiles(genome), "tiles"))
