@@ -1,12 +1,16 @@
 """Text files as a table of numbered lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
 from strandloom.bounded import lookup_table
 from strandloom.functions import derive, named
+from strandloom.functions.arrays import places
+from strandloom.functions.flat import run_bounds
 from strandloom.functions.text import LINE_BYTES
 from strandloom.sources import schemas
 
@@ -43,6 +47,19 @@ def text_bytes(spark: SparkSession, path: str) -> int:
     return plain
 
 
+def _number_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's ``scan_no`` in its split. A task reads a split in one go, however splits are dealt to tasks."""
+    last_split, lines_so_far = None, 0
+    for batch in batches:
+        names, starts = batch["encoded_name"], batch["split_start"].to_numpy()
+        bounds = run_bounds(names.dictionary_encode().indices.to_numpy(), starts)
+        numbers = places(np.diff(bounds))
+        if (names[0], starts[0]) == last_split:
+            numbers[: bounds[1]] += lines_so_far
+        last_split, lines_so_far = (names[-1], starts[-1]), numbers[-1] + 1
+        yield batch.append_column("scan_no", pa.array(numbers))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of one file or of the files directly in a folder."""
     return lines_of(spark, [entry.path for entry in storage.list_files(spark, path)])
@@ -53,28 +70,25 @@ def lines_of(
 ) -> DataFrame:
     """The lines of the given files, plain or compressed, numbered from 0 in each or through all in name order.
 
-    Large files are read in parallel splits. Each split numbers its own lines, and a table with one row
-    per split shifts those numbers into place, so no line is shuffled. The scan is staged: that fixes
-    the numbering, and lets every later step share the work on a gzipped file, which only one task can inflate.
+    Large files are read in parallel splits. A first pass counts each split's lines. From then on each split numbers
+    its own, and these counts shift the numbers into place, so no line is shuffled or copied. Only compressed text
+    is staged, which lets every later step share the work on a file that only one task can inflate.
     """
     if not files:
         return spark.createDataFrame([], schemas.LINES)
-    scanned = storage.stage(
-        _scan(spark, files, separator).selectExpr(
-            "_metadata.file_name AS encoded_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS scan_no",
-            "value AS line_text",
-        ),
-        "lines",
+    text = _scan(spark, files, separator).selectExpr(
+        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
-    splits = scanned.groupBy("encoded_name", "split_start").agg(*named(size="count(*)", first_no="min(scan_no)"))
+    scanned = text.mapInArrow(_number_in_splits, f"{text.schema.toDDL()}, scan_no bigint")
+    if any(path.endswith(_COMPRESSED) for path in files):
+        text = scanned = storage.stage(scanned, "lines")
+    splits = text.groupBy("encoded_name", "split_start").agg(*named(size="count(*)"))
     window = "ORDER BY encoded_name, split_start" if as_one_text else "PARTITION BY encoded_name ORDER BY split_start"
     shifts = splits.selectExpr(
         "encoded_name",
         "split_start",
         f"{_decoded('encoded_name')} AS file_name",
-        f"sum(size) OVER ({window}) - size - first_no AS shift",
+        f"sum(size) OVER ({window}) - size AS shift",
     )
     return scanned.join(lookup_table(shifts), ["encoded_name", "split_start"]).selectExpr(
         "file_name", "scan_no + shift AS line_no", "line_text"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strandloom import storage
 from strandloom.bounded import lookup_table
 from strandloom.functions import derive
 from strandloom.sources.schemas import ALIGNMENTS, SAM_FIELDS
@@ -25,6 +26,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Without a stored ``rec_id``, a record's file and its place in that file give one, the same in every run.
     The ``regions`` of a region job hold some records several times; of these the home region's copy is taken.
     """
+    if not storage.list_names(spark, path):
+        return storage.read_table(spark, ALIGNMENTS)
     table = spark.read.parquet(path)
     check_columns(table, path)
     if {"region_id", "is_home"} <= set(table.columns):

@@ -173,7 +173,8 @@ def test_later_jobs_take_up_a_finished_output(spark, awkward, tmp_path):
     counts = region_bam_files(spark, Paths(), str(tmp_path / "bam"), region_files=str(tmp_path / "out"))
     left_out = spark.read.parquet(str(tmp_path / "bam/quarantine"))
     fitting = written.join(left_out, ["region_id", "file_name", "line_no"], "left_anti")
-    assert rows_of(counts) == rows_of(fitting.groupBy("region_id").count())
+    for column, rows in (("records", fitting), ("left_out", left_out)):
+        assert rows_of(counts.where(f"{column} > 0"), "region_id", column) == rows_of(rows.groupBy("region_id").count())
     decoded = Inputs(spark, Paths(alignments=str(tmp_path / "bam/regions"))).alignments
     fields = ("read_name", "flag", "contig", "pos", "qual")
     assert [(int(row[1].split("-")[1]), *row[2:]) for row in rows_of(decoded, "rec_id", "file_name", *fields)] == [
