@@ -44,15 +44,15 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows with a ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-    A candidate is right if it equals a true span; any other that lies inside one does no harm and teaches nothing.
+    A candidate is right if it equals a true span, also in kind; a mere part of one is harmless and left out.
     At most ``max_candidates`` are fetched. Those of a third of the texts are held out, to calibrate the scores and
     to set each kind's threshold for the wanted ``precision``. A kind that never reaches it there adds nothing.
     """
     hits = examples.selectExpr("xxhash64(text) AS example", "spans", f"explode({on_text(CANDIDATES, 'text')}) AS hit")
     kind = f"array{KINDS!r}[hit.kind]"
     is_true = f"exists(spans, span -> span.kind = {kind} AND span.start = hit.start AND span.end = hit.end)"
-    is_inside = "exists(spans, span -> span.start <= hit.start AND hit.end <= span.end)"
-    telling = hits.where(f"{is_true} OR {is_inside} IS NOT TRUE")
+    is_part = "span.start <= hit.start AND hit.end <= span.end AND length(hit.value) < span.end - span.start"
+    telling = hits.where(f"exists(spans, span -> {is_part}) IS NOT TRUE")
     sample = bounded_sample(telling, "example, hit", max_candidates).selectExpr(
         FEATURE_ARRAY, f"coalesce({is_true}, false)", f"pmod(example, {_HOLDOUT_SHARE}) = 0"
     )
