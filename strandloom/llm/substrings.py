@@ -21,7 +21,7 @@ from strandloom.functions import named
 from strandloom.functions.flat import bounds_of, byte_lengths, byte_strings, portions, ranges, run_bounds, unlisted
 from strandloom.llm.hashing import scrambled, string_hashes, window_hashes
 from strandloom.llm.tables import boxed, unboxed
-from strandloom.llm.tasks import PORTION_BYTES, text_portions, whole_groups
+from strandloom.llm.tasks import PORTION_BYTES, text_portions
 from strandloom.llm.words import Words
 from strandloom.session import shuffle_tasks
 from strandloom.storage import stage, staged_result
@@ -143,29 +143,41 @@ def _pack_runs(
             yield pa.record_batch([*copies.columns, anywhere, pa.nulls(len(copies), pa.binary())], list(columns))
 
 
+def _sort_windows(runs: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Unpack runs in corpus order. Gives the spans that repeated windows cover, and the runs with a first window."""
+    words = Words(runs["packed"])
+    counts = words.counts - width + 1
+    codes = words.strings().dictionary_encode().indices.to_numpy()
+    contents = sliding_window_view(codes, width)[ranges(words.bounds[:-1], counts)]
+    owners = np.repeat(np.arange(len(runs)), counts)
+    windows = pa.record_batch(
+        {
+            "doc_id": runs["doc_id"].take(owners),
+            "variant": runs["variant"].take(owners),
+            "start": ranges(runs["start"].to_numpy(), counts).astype(np.int32),
+            "words": np.full(len(owners), width, np.int32),
+        }
+    )
+    firsts, is_repeat = _stands_later(windows, contents.view(f"S{width * codes.itemsize}").ravel())
+    return _merged(windows.filter(is_repeat)), runs.filter(np.bincount(owners[firsts], minlength=len(runs)) > 0)
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeated windows cover, from rows sorted by bucket. A run alone in its bucket has none."""
-    for rows in whole_groups(batches, "bucket"):
+    """The spans to remove, from rows sorted by bucket. A run that is alone in its bucket has none.
+
+    Of a bucket that may go on in the next batch, only the runs with a first window are held. So memory follows
+    the distinct windows of a bucket, however many copies arrive.
+    """
+    held: list[pa.RecordBatch] = []
+    for rows in batches:
         yield rows.filter(rows["packed"].is_null()).select([*_PLACE, "words"])
-        runs = rows.filter(rows["packed"].is_valid())
+        runs, last = pa.concat_batches([*held, rows.filter(rows["packed"].is_valid())]), rows["bucket"][-1].as_py()
         company = np.diff(run_bounds(runs["bucket"].to_numpy()))
-        runs = _in_corpus_order(runs.filter(np.repeat(company > 1, company)))
-        if len(runs) == 0:
-            continue
-        words = Words(runs["packed"])
-        counts = words.counts - width + 1
-        codes = words.strings().dictionary_encode().indices.to_numpy()
-        contents = sliding_window_view(codes, width)[ranges(words.bounds[:-1], counts)]
-        windows = pa.record_batch(
-            {
-                "doc_id": np.repeat(runs["doc_id"].to_numpy(), counts),
-                "variant": np.repeat(runs["variant"].to_numpy(), counts),
-                "start": ranges(runs["start"].to_numpy(), counts).astype(np.int32),
-                "words": np.full(len(contents), width, np.int32),
-            }
-        )
-        _, is_repeat = _stands_later(windows, contents.view(f"S{width * codes.itemsize}").ravel())
-        yield _merged(windows.filter(is_repeat))
+        runs, held = runs.filter(np.repeat(company > 1, company) | (runs["bucket"].to_numpy() == last)), []
+        if len(runs):
+            spans, originals = _sort_windows(_in_corpus_order(runs), width)
+            held = [originals.filter(originals["bucket"].to_numpy() == last)]
+            yield spans
 
 
 @staged_result
