@@ -16,7 +16,6 @@ from strandloom.operators.pipe import pipe_text
 from strandloom.operators.read_groups import TAGS_TEXT
 from strandloom.operators.splicing import SPLICED, find_junctions, place_across_junctions, unite_junctions
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
-from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
 from strandloom.sinks.output import Output
 from strandloom.sources import fastq
