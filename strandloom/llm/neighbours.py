@@ -3,12 +3,15 @@
 Each curve orders all vectors. A query is compared with the vectors in a window around its own place in each order,
 and the windows' best are merged. How wide a window must be depends on the data: clustered vectors need a few
 blocks, vectors without structure a good share of the table. So the width is measured, against brute force.
+
+Equal queries are searched as one, under the number of their entry in the index. That search excludes no id and
+keeps one match more than is wanted, so that each of them can leave out its own afterwards.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.functions import named
+from strandloom.functions import derive, named
 from strandloom.functions.flat import portions, run_bounds, unlisted
 from strandloom.llm.hilbert import Curve
 from strandloom.llm.tables import bounded_sample, with_position
+from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
 from strandloom.session import shuffle_tasks
 from strandloom.storage import stage, staged_result
 
@@ -62,8 +66,10 @@ def _on_sphere(rows: pa.RecordBatch | pa.Table, dimensions: int, longest: float)
     return np.column_stack([vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(axis=1), 0))])
 
 
-def _best_matches(queries: pa.Table, candidates: pa.Table, dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best candidates, other than itself.
+def _best_matches(
+    queries: pa.RecordBatch | pa.Table, candidates: pa.RecordBatch, dimensions: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best candidates for each query's ``entry``.
 
     A matrix product rounds differently from place to place, so it only makes a shortlist. The scores that count
     are summed in the order of the components, and equal vectors then tie exactly.
@@ -74,11 +80,10 @@ def _best_matches(queries: pa.Table, candidates: pa.Table, dimensions: int, k: i
     last = min(k, len(vectors))
     rounding = 4 * dimensions * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
     for part in portions(np.full(len(queries), len(vectors)), _SCORES_AT_ONCE):
-        query_ids, asked = np.asarray(queries["vec_id"][part]), _matrix(queries["embedding"][part], dimensions)
-        is_other = query_ids[:, None] != vec_ids
-        rough = np.where(is_other, asked @ vectors.T, -np.inf)
+        query_ids, asked = np.asarray(queries["entry"][part]), _matrix(queries["embedding"][part], dimensions)
+        rough = asked @ vectors.T
         least = np.partition(rough, -last, axis=1)[:, -last] - rounding * np.linalg.norm(asked, axis=1)
-        rows, columns = np.nonzero((rough >= least[:, None]) & is_other)
+        rows, columns = np.nonzero(rough >= least[:, None])
         scores = np.zeros(len(rows))
         for ours, theirs in zip(asked.T, vectors.T):
             scores += ours[rows] * theirs[columns]
@@ -94,15 +99,23 @@ def _reranked(matches: DataFrame, k: int) -> DataFrame:
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def _entries(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Queries and candidates. Of equal vectors only the ``k + 1`` smallest ids can be among anyone's ``k`` best."""
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.where(_IS_USABLE).selectExpr("bigint(vec_id) AS vec_id", "embedding")
 
-    def usable(rows: DataFrame, is_query: bool) -> DataFrame:
-        return rows.where(_IS_USABLE).selectExpr("bigint(vec_id) AS vec_id", "embedding", f"{is_query} AS is_query")
 
-    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    candidates = usable(vectors, False).withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
-    return candidates.union(usable(queries, True)).withColumn("entry", F.monotonically_increasing_id())
+def _entries(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The candidates, and the distinct ones of the salted queries with their number of ``copies``.
+
+    Of equal vectors only the ``k`` smallest ids can be among anyone's ``k`` best. Spark applies that limit before
+    the shuffle too, so a frequent vector doesn't crowd one task.
+    """
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    candidates = vectors.distinct().withColumn("copy", copy).where(f"copy <= {k}").drop("copy")
+    distinct = queries.groupBy("embedding").agg(
+        *named(vec_id="min(vec_id)", copies="count(*)", draw="min(xxhash64(vec_id))", salts=SEEN_SALTS)
+    )
+    both = derive(candidates, is_query="false").unionByName(derive(distinct, is_query="true"), allowMissingColumns=True)
+    return both.withColumn("entry", F.monotonically_increasing_id())
 
 
 @staged_result
@@ -123,12 +136,15 @@ def _index(entries: DataFrame, total: int, dimensions: int, longest: float, sear
     keys = entries.mapInArrow(keyed, "entry bigint, vec_id bigint, is_query boolean, curve bigint, key bigint")
     ordered = with_position(stage(keys, "keys"), "curve", "key", "vec_id", "is_query")
     places = f"transform(sort_array(collect_list(position)), position -> position % {total})"
-    return entries.join(ordered.groupBy("entry").agg(*named(places=places)), "entry").drop("entry")
+    return entries.join(ordered.groupBy("entry").agg(*named(places=places)), "entry").drop("salts")
 
 
 def _window_reach(index: DataFrame, n_queries: int, dimensions: int, k: int, search: Search) -> int:
-    """How many places to either side hold, on some curve, the wanted share of the probe queries' true neighbours."""
-    probes = bounded_sample(index.where("is_query"), "vec_id", search.probe_queries, n_queries).toArrow()
+    """How many places to either side hold, on some curve, the wanted share of the probe queries' true neighbours.
+
+    A probe stands for an equal part of all queries, or for its own copies if these are more.
+    """
+    probes = index.where("is_query").orderBy("draw").limit(search.probe_queries).toArrow()
     candidates = index.where("NOT is_query")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +152,26 @@ def _window_reach(index: DataFrame, n_queries: int, dimensions: int, k: int, sea
             yield from _best_matches(probes, batch, dimensions, k)
 
     truth = _reranked(candidates.select("vec_id", "embedding").mapInArrow(brute_force, _MATCH_SCHEMA), k)
-    own = index.sparkSession.createDataFrame(probes.select(["vec_id", "places"])).toDF("query_id", "own")
-    pairs = candidates.join(F.broadcast(truth.join(F.broadcast(own), "query_id")), "vec_id")
+    own = index.sparkSession.createDataFrame(probes.select(["entry", "places", "copies"]))
+    truth = truth.join(F.broadcast(own.toDF("query_id", "own", "copies")), "query_id")
+    pairs = candidates.select("vec_id", "places").join(F.broadcast(truth), "vec_id")
     distance = "array_min(zip_with(own, places, (ours, theirs) -> abs(ours - theirs)))"
-    return pairs.selectExpr(f"coalesce(ceil(percentile({distance}, {search.recall})), 0)").first()[0]
+    weight = f"greatest(copies, {n_queries // search.probe_queries})"
+    return pairs.selectExpr(f"coalesce(ceil(percentile({distance}, {search.recall}, {weight})), 0)").first()[0]
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Search rows that come block by block, candidates first. Only these are held; the queries stream past them."""
+    current, held = None, []
+    for batch in batches:
+        curves, blocks, is_query = (np.asarray(batch[name]) for name in ("curve", "block", "is_query"))
+        for start, stop in pairwise(run_bounds(curves, blocks, is_query)):
+            if (curves[start], blocks[start]) != current:
+                current, held = (curves[start], blocks[start]), []
+            if not is_query[start]:
+                held.append(batch[start:stop])
+            elif held:
+                yield from _best_matches(batch[start:stop], pa.concat_batches(held), dimensions, k)
 
 
 def _search_windows(index: DataFrame, curves: tuple[int, ...], reach: int, dimensions: int, k: int) -> DataFrame:
@@ -147,16 +179,19 @@ def _search_windows(index: DataFrame, curves: tuple[int, ...], reach: int, dimen
     size = min(max(reach // 2, _BLOCK_ROWS[0]), _BLOCK_ROWS[-1])
     on_curves = index.selectExpr("*", f"posexplode(slice(places, {curves[0] + 1}, {len(curves)})) AS (curve, place)")
     window = f"sequence(greatest(place - {reach}, 0) div {size}, (place + {reach}) div {size})"
-    blocks = on_curves.selectExpr(
-        "vec_id", "embedding", "is_query", "curve", f"explode(IF(is_query, {window}, array(place div {size}))) AS block"
-    )
+    block = f"explode(IF(is_query, {window}, array(place div {size}))) AS block"
+    blocks = on_curves.selectExpr("entry", "vec_id", "embedding", "is_query", "curve", block)
+    dealt = blocks.repartition(shuffle_tasks(index.sparkSession), "curve", "block")
+    ordered = dealt.sortWithinPartitions("curve", "block", "is_query")
+    return stage(ordered.mapInArrow(partial(_search_blocks, dimensions=dimensions, k=k), _MATCH_SCHEMA), "matches")
 
-    def search_block(rows: pa.Table) -> pa.Table:
-        queries, candidates = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
-        return pa.Table.from_batches(_best_matches(queries, candidates, dimensions, k), _MATCHES)
 
-    dealt = blocks.repartition(shuffle_tasks(index.sparkSession), "curve", "block")
-    return stage(dealt.groupBy("curve", "block").applyInArrow(search_block, _MATCH_SCHEMA), "matches")
+def _for_all_copies(matches: DataFrame, entries: DataFrame, queries: DataFrame) -> DataFrame:
+    """Give the matches of each distinct query to all salted queries that equal it, but to none its own id."""
+    lists = matches.groupBy(*named(entry="query_id")).agg(*named(found="collect_list(struct(vec_id, score))"))
+    answers = entries.where("is_query").join(lists, "entry").select("embedding", "salts", "found")
+    answered = join_salted(queries.withColumnRenamed("vec_id", "query_id"), answers, ["embedding"])
+    return answered.selectExpr("query_id", "inline(found)").where("vec_id != query_id")
 
 
 @staged_result
@@ -168,15 +203,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     are null, zero or hold a null or non-finite component, take no part. A shorter vector is filled up with zeros.
     An id that several rows share counts once, with its best score.
     """
-    entries = stage(_entries(vectors, queries, k), "entries")
+    queries, with_own = salted(_usable(queries), "vec_id"), k + 1
+    entries = stage(_entries(_usable(vectors), queries, with_own), "entries")
     length = "sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value))"
     total, n_queries, dimensions, longest = entries.selectExpr(
-        "count(*)", "count_if(is_query)", "max(size(embedding))", f"max({length}) FILTER (WHERE NOT is_query)"
+        "count(*)", "sum(copies)", "max(size(embedding))", f"max({length}) FILTER (WHERE NOT is_query)"
     ).first()
-    if n_queries in (0, total):
+    if n_queries is None or longest is None:
         return _reranked(vectors.sparkSession.createDataFrame([], _MATCH_SCHEMA), k)
     index = _index(entries, total, dimensions, longest, search)
-    reach = _window_reach(index, n_queries, dimensions, k, search)
+    reach = _window_reach(index, n_queries, dimensions, with_own, search)
     passes = batched(range(search.curves), search.curves_per_pass)
-    matches = (_search_windows(index, curves, reach, dimensions, k) for curves in passes)
-    return _reranked(reduce(DataFrame.union, matches), k)
+    matches = (_search_windows(index, curves, reach, dimensions, with_own) for curves in passes)
+    return _reranked(_for_all_copies(_reranked(reduce(DataFrame.union, matches), with_own), entries, queries), k)

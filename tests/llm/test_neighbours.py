@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from strandloom.llm import neighbours
 from strandloom.llm.hilbert import hilbert_keys
 from strandloom.llm.neighbours import Search, nearest_neighbours
 from strandloom.llm.queries import embedding_neighbours
+from strandloom.session import setting
 from tests.llm.corpora import documents
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -52,6 +54,29 @@ def test_recall_with_clusters_uneven_lengths_and_a_third_of_equal_vectors(spark)
     assert recall(rows, vectors, 10) >= 0.9
 
 
+def test_equal_queries_leave_the_windows_narrow_and_blocks_may_span_batches(spark, monkeypatch):
+    def watched(index, curves, reach, *rest):
+        reaches.append(reach)
+        return search_windows(index, curves, reach, *rest)
+
+    reaches, search_windows = [], neighbours._search_windows
+    monkeypatch.setattr(neighbours, "_search_windows", watched)
+    angles = np.random.default_rng(2).uniform(0, 2 * np.pi, 3000)
+    angles[::3] = angles[0]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
+        rows = nearest_neighbours(table, table, 5, Search(curves=3)).collect()
+    assert len(rows) == 5 * len(vectors) and recall(rows, vectors, 5) >= 0.9
+    assert max(reaches) < 100
+
+
+def test_a_repeated_row_takes_one_place_among_the_best(spark):
+    table = documents(spark, [(0, [1.0]), *[(1, [3.0])] * 9, (2, [2.0]), (3, [0.5])], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id < 2"), 2, Search(curves=1))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 3.0), (0, 2, 2, 2.0), (1, 1, 2, 6.0), (1, 2, 0, 3.0)]
+
+
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (2, [3.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (4, [-1.0, 0.0, 5.0]), (None, [9.0, 9.0])]
