@@ -29,10 +29,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
     return F.broadcast(staged) if measured.get["size"] <= (max_bytes or MAX_BROADCAST_BYTES) else staged
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for a side that usually has a few rows, which then needn't be written anywhere."""
-    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+def lookup_table(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast_if_small`` for a side that usually has a few rows, which then needn't be written anywhere.
+
+    A side of more than ``max_rows`` is computed a second time, so give a costly one a generous limit.
+    """
+    max_rows = max_rows or MAX_LOOKUP_ROWS
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return broadcast_if_small(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

@@ -16,6 +16,8 @@ from strandloom.sources import schemas
 
 # The endings by which Spark recognises a compressed text.
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+# Counting the splits' lines reads all text. With splits of 128 MB, up to about 130 TB are counted only once.
+_MAX_FETCHED_SPLITS = 1_000_000
 
 
 def _scan(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
@@ -90,6 +92,6 @@ def lines_of(
         f"{_decoded('encoded_name')} AS file_name",
         f"sum(size) OVER ({window}) - size AS shift",
     )
-    return scanned.join(lookup_table(shifts), ["encoded_name", "split_start"]).selectExpr(
+    return scanned.join(lookup_table(shifts, _MAX_FETCHED_SPLITS), ["encoded_name", "split_start"]).selectExpr(
         "file_name", "scan_no + shift AS line_no", "line_text"
     )

@@ -5,6 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -21,6 +22,9 @@ HIDDEN_PREFIXES = ("_", ".")
 # For writes with a file per region: on a mounted disk, Hadoop would add a checksum file to each one.
 MANY_FILES_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# A rename mostly waits for the file system's answer, and a large output needs one per file or region.
+_RENAMES_AT_ONCE = 16
+
 # The tables that were staged in the innermost open ``staging_scope``.
 _staged_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged_in_scope")
 
@@ -106,14 +110,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def move_entries(spark: SparkSession, source: str, target: str, new_names: Mapping[str, str]) -> None:
-    """Rename entries of one folder to unused names in another, one at a time."""
+    """Rename entries of one folder to unused names in another, several at a time and in no fixed order."""
     system, _ = _resolve(spark, target)
     path_type = _path_type(spark)
-    for name, new_name in new_names.items():
+
+    def rename(name: str, new_name: str) -> None:
         location = path_type(f"{target}/{new_name}")
         if system.exists(location) or not system.rename(path_type(f"{source}/{name}"), location):
             raise OSError(f"could not rename {source}/{name} into {target}")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, new_names, new_names.values()))
+
 
 def move_missing(spark: SparkSession, source: str, target: str) -> None:
     """Rename into the folder ``target`` those entries of ``source`` that it doesn't hold yet."""

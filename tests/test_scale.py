@@ -24,6 +24,7 @@ from strandloom.plans.regions.planning import dry_run_plan
 from strandloom.plans.regions.routing import ROUTE_COLUMNS, assign_regions
 from strandloom.session import setting
 from strandloom.sources.inputs import Inputs, Paths
+from strandloom.sources.lines import read_lines
 from tests.comparing import assert_same, expected, rows_of
 from tests.tables import dictionary, record, write_tables
 
@@ -164,6 +165,28 @@ def test_sizing_files_copies_nothing(spark, awkward, tmp_path, monkeypatch):
     assert rows_of(dry_run_plan(spark, replace(source, tables=awkward)), "input_bytes") == [(25,), (25,)]
 
 
+def test_text_in_more_splits_than_a_lookup_table_has_rows_is_counted_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(500)))
+    monkeypatch.setattr(bounded, "MAX_LOOKUP_ROWS", 3)
+    monkeypatch.setattr(bounded, "broadcast_if_small", None)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 200):
+        found = rows_of(read_lines(spark, str(tmp_path)), "line_no", "line_text")
+    assert found == [(number, str(number)) for number in range(500)]
+
+
+def test_many_entries_are_renamed_and_none_is_overwritten(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    for folder in (source, target):
+        folder.mkdir()
+    for number in range(101):
+        (source / str(number)).write_text(str(number))
+    storage.move_entries(spark, str(source), str(target), {str(number): f"part-{number}" for number in range(100)})
+    with pytest.raises(OSError, match="could not rename"):
+        storage.move_entries(spark, str(source), str(target), {"100": "part-7"})
+    assert [(target / f"part-{number}").read_text() for number in range(100)] == list(map(str, range(100)))
+    assert storage.list_names(spark, str(source)) == ["100"]
+
+
 @pytest.mark.parametrize("kind", ["alignments", "sam"])
 def test_the_number_of_regions_can_follow_the_size_of_any_input(spark, tmp_path, kind):
     tables = write_tables(tmp_path, dict_lines=dictionary(chr1=2500))
