@@ -177,6 +177,6 @@ def test_later_jobs_take_up_a_finished_output(spark, awkward, tmp_path):
         assert rows_of(counts.where(f"{column} > 0"), "region_id", column) == rows_of(rows.groupBy("region_id").count())
     decoded = Inputs(spark, Paths(alignments=str(tmp_path / "bam/regions"))).alignments
     fields = ("read_name", "flag", "contig", "pos", "qual")
-    assert [(int(row[1].split("-")[1]), *row[2:]) for row in rows_of(decoded, "rec_id", "file_name", *fields)] == [
-        (row[0], *row[2:]) for row in rows_of(fitting, "region_id", "sort_no", *fields)
+    assert [row[1:] for row in rows_of(decoded, "rec_id", "file_name", *fields)] == [
+        (f"region-{row[0]:06d}.bam", *row[2:]) for row in rows_of(fitting, "region_id", "sort_no", *fields)
     ]
