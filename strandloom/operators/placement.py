@@ -39,7 +39,7 @@ def _parts(search: SeedSearch, seeds: DataFrame, cost: str) -> DataFrame:
 
 def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int, allowed: str) -> DataFrame:
     """Each strand with every ``genome`` text that holds one of its parts, and the text's ``copies`` and ``place``."""
-    windows = hits.join(search.sized(parts.select(*_PROBE).distinct()), "seed").selectExpr(
+    windows = search.at_hits(parts.select(*_PROBE).distinct(), hits).selectExpr(
         *_PROBE,
         "contig",
         f"seed_pos - offset - {margin} AS start_pos",

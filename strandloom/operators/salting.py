@@ -2,17 +2,22 @@
 
 Every row gets one of ``SALTS`` salts. The aggregation notes which salts a group really has, and its result
 is copied only to those: a small group costs one copy per row at most, and a huge one spreads over ``SALTS`` tasks.
+Where the groups' sizes are known already, ``join_spread`` salts only the large ones.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandloom.functions import derive, named
 
 SALTS = 1024
 SEEN_SALTS = "sort_array(collect_set(salt))"
 
+MAX_CROWDED_KEYS = 100_000
+MIN_SHARE_ROWS = 128
+
 
 def salted(rows: DataFrame, *row_key: str) -> DataFrame:
     """Add a ``salt`` that depends only on the row's key, so that a retried task computes the same."""
@@ -33,3 +38,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], row_key: str, **aggr
     """
     rows = salted(rows, row_key)
     return join_salted(rows, rows.groupBy(*keys).agg(*named(salts=SEEN_SALTS, **aggregates)), keys)
+
+
+def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, row_key: str) -> DataFrame:
+    """An inner join in which the rows of a crowded key are dealt into shares, each with a copy of its ``other`` rows.
+
+    ``sizes`` has two columns, the numeric key and its number of ``rows``; it may omit rare keys, and is read twice.
+    A share holds so many rows that fewer than ``MAX_CROWDED_KEYS`` keys can need several, which bounds the broadcast.
+    """
+    key, size = sizes.columns
+    total = sizes.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    share = max(-(-total // MAX_CROWDED_KEYS), MIN_SHARE_ROWS)
+    crowded = F.broadcast(sizes.where(f"{size} > {share}").selectExpr(key, f"int(ceil({size} / {share})) AS shares"))
+    dealt = derive(rows.join(crowded, key, "left"), share=f"int(pmod(xxhash64({row_key}), coalesce(shares, 1)))")
+    copies = derive(other.join(crowded, key, "left"), share="explode(sequence(0, coalesce(shares, 1) - 1))")
+    return dealt.drop("shares").join(copies.drop("shares"), [key, "share"]).drop("share")

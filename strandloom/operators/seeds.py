@@ -9,7 +9,7 @@ from strandloom.functions.bases import reverse_complement
 from strandloom.functions.fitting import UNKNOWN
 from strandloom.functions.text import ascii_upper
 from strandloom.operators.genome import TILE_SIZE, TILE_START, genome_tiles
-from strandloom.operators.salting import SEEN_SALTS, salted
+from strandloom.operators.salting import SEEN_SALTS, join_spread, salted
 from strandloom.session import run_together, shuffle_tasks
 from strandloom.storage import stage
 
@@ -57,7 +57,7 @@ class SeedSearch:
         spaced = derive(measured, offset=f"explode({offsets})")
         return derive(spaced, seed=f"xxhash64(substr(bases, offset + 1, {self.seed_length}))").drop("bases")
 
-    def sized(self, rows: DataFrame) -> DataFrame:
+    def _sized(self, rows: DataFrame) -> DataFrame:
         """Choose the join for at most one row per seed; Spark would take the genome's seeds for as few as its tiles."""
         return F.broadcast(rows) if self._are_few else rows.hint("merge")
 
@@ -68,6 +68,16 @@ class SeedSearch:
             derive(places, text=f"string(substr(tile_bases, place + 1, {self.seed_length}))")
             .where(f"NOT contains(text, '{UNKNOWN}') AND NOT contains(text, 'N')")
             .selectExpr("contig", f"{TILE_START} + place AS seed_pos", "xxhash64(text) AS seed")
-            .join(self.sized(seeds.select("seed").distinct()), "seed", "left_semi")
+            .join(self._sized(seeds.select("seed").distinct()), "seed", "left_semi")
         )
         return stage(found, "hits")
+
+    def at_hits(self, probes: DataFrame, hits: DataFrame) -> DataFrame:
+        """Join ``probes``, at most one row per seed of a read, to all ``hits`` of their ``seed``.
+
+        If they are too many to broadcast, the places of a frequent seed are shared among tasks.
+        """
+        if self._are_few:
+            return hits.join(F.broadcast(probes), "seed")
+        sizes = stage(hits.groupBy("seed").count().where("count > 1"), "seed-counts")
+        return join_spread(hits, probes, sizes, "contig, seed_pos")

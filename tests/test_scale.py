@@ -16,7 +16,7 @@ from strandloom.operators.genome import genome_tiles, with_genome_pieces
 from strandloom.operators.intervals import overlap_join
 from strandloom.operators.regions import EvenRegions, ListedRegions
 from strandloom.operators.routing import route
-from strandloom.operators.salting import with_group_totals
+from strandloom.operators.salting import join_spread, with_group_totals
 from strandloom.plans.coverage.jobs import depth_runs
 from strandloom.plans.ingest.reads import input_inventory
 from strandloom.plans.regions.options import Routing
@@ -99,6 +99,15 @@ def test_group_totals_spread_a_hot_group(spark, many_tasks):
     assert max(count for _, count in totals.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
+def test_a_crowded_key_is_shared_among_tasks_and_loses_no_pair(spark, many_tasks):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id div 2) AS key")
+    other = spark.range(-1, 14_000).selectExpr("id AS key", "explode(array('a', 'b')) AS letter")
+    joined = join_spread(rows, other, rows.groupBy("key").count().where("count > 1"), "id")
+    assert rows_of(joined) == rows_of(rows.join(other, "key"))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 5
+
+
 def test_spark_can_split_a_crowded_bin_of_the_overlap_join(spark, many_tasks):
     reads = spark.range(90_000, numPartitions=8).selectExpr(
         "'chr1' AS contig", "IF(id % 3 = 0, 5, id * 50) AS start_pos", "id"
