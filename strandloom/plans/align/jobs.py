@@ -29,7 +29,7 @@ _PLACEMENT = (*RECORD_KEY, "read_name", "flag", "contig", "pos", "cigar", "misma
 
 def _write_records(inputs: Inputs, out: Output, aligner: Aligner, paired: bool, **reported: int) -> DataFrame:
     with staging_scope():
-        reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+        reads, counters = take_in_fastq(inputs.fastq, out, paired)
         records, seen = counted(
             aligner.align(reads, paired), mapped="count(contig)", spliced="count_if(contains(cigar, 'N'))"
         )
@@ -44,7 +44,7 @@ def align_reads_ungapped(spark: SparkSession, source: Source) -> DataFrame:
     A read stays unmapped if it has under 60 bases, over two mismatches, or two equally good places.
     """
     inputs = Inputs(spark, source)
-    records = BuiltInAligner(inputs.genome).align(stage(fastq.good_pairs(inputs.fastq_lines), "pairs"), paired=True)
+    records = BuiltInAligner(inputs.genome).align(stage(fastq.good_pairs(inputs.fastq), "pairs"), paired=True)
     return records.select(*RECORD_KEY, "read_name", "flag", "contig", "pos", "mismatches")
 
 
@@ -80,7 +80,7 @@ def align_reads_external(
     if aligner is None:
         raise ValueError("this job needs an external aligner and its index; align_reads_gapped does without")
     inputs, out, paired = Inputs(spark, source), Output.create(spark, output), not single_end
-    reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+    reads, counters = take_in_fastq(inputs.fastq, out, paired)
     records, sam_counters = take_in_sam(aligner.sam_lines(reads, paired), out)
     written = out.table(records.select(*SAM_FIELDS, "read_group", "tags"), "records")
     out.report(aligner=aligner.name, **counters, **sam_counters)
@@ -140,7 +140,7 @@ def pipe_reads_through_command(
 
     The command must print each pair's eight lines as one tab-separated line. If it fails, the job fails.
     """
-    pairs = fastq.good_pairs(Inputs(spark, source).fastq_lines)
+    pairs = fastq.good_pairs(Inputs(spark, source).fastq)
     lines = pipe_text(pairs, PAIR_TEXT, [*shlex.split(command), *extra_args.split()])
     return derive(lines, fields=TAB_FIELDS).selectExpr(
         "regexp_replace(fields[0], '^@', '') AS read_name",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from strandloom.counters import counted
 from strandloom.sinks.output import QUARANTINE, Output
 from strandloom.sources import fastq
+from strandloom.sources.line_groups import Text
 from strandloom.sources.sam import parse_sam, sam_records
 from strandloom.storage import publish_once, stage
 
@@ -13,9 +14,9 @@ def _quarantine(rows: DataFrame, out: Output, kind: str) -> None:
     publish_once(out.spark, out / f"{QUARANTINE}/{kind}", rows.write.parquet)
 
 
-def take_in_fastq(lines: DataFrame, out: Output, paired: bool) -> tuple[DataFrame, dict[str, int]]:
-    """The good pairs of FASTQ lines, or unless ``paired`` their good reads, and counters."""
-    assembled = (fastq.assemble_pairs if paired else fastq.assemble_reads)(lines)
+def take_in_fastq(text: Text, out: Output, paired: bool) -> tuple[DataFrame, dict[str, int]]:
+    """The good pairs of a FASTQ text, or unless ``paired`` its good reads, and counters."""
+    assembled = (fastq.assemble_pairs if paired else fastq.assemble_reads)(text)
     bad_reads = "coalesce(sum((size(array_compact(coalesce(raw_lines, array()))) + 3) div 4), 0L)"
     good_reads = f"count_if(status = 'ok') * {2 if paired else 1}"
     assembled, counters = counted(assembled, reads_in=f"{good_reads} + {bad_reads}", quarantined_reads=bad_reads)

@@ -24,7 +24,7 @@ def read_fastq(spark: SparkSession, source: Source, output: str | None = None) -
     """
     out = Output.create(spark, output)
     reads, counters = counted(
-        fastq.assemble_reads(Inputs(spark, source).fastq_lines),
+        fastq.assemble_reads(Inputs(spark, source).fastq),
         reads_in="count(*)",
         bad_reads="count_if(status != 'ok')",
     )
@@ -41,7 +41,7 @@ def split_mates(spark: SparkSession, source: Source, output: str | None = None)
     """
     out = Output.create(spark, output)
     assembled, counters = counted(
-        fastq.assemble_pairs(Inputs(spark, source).fastq_lines),
+        fastq.assemble_pairs(Inputs(spark, source).fastq),
         pairs="count_if(status = 'ok')",
         broken_pairs="count_if(status != 'ok')",
     )

@@ -39,7 +39,7 @@ def quality_encoding_by_file(spark: SparkSession, source: Source) -> DataFrame:
 
 def cycle_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile base scores and uncalled bases of FASTQ reads by sequencing cycle, with old encodings converted."""
-    reads = good_reads(Inputs(spark, source).fastq_lines).drop("read_name")
+    reads = good_reads(Inputs(spark, source).fastq).drop("read_name")
     return qualities.profile_cycles(stage(reads, "reads"))
 
 

@@ -147,7 +147,7 @@ def _align_once(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -
 
     def align(folder: str) -> None:
         with storage.staging_scope():
-            reads, counters = take_in_fastq(inputs.fastq_lines, out, paired)
+            reads, counters = take_in_fastq(inputs.fastq, out, paired)
             aligner.align(reads, paired).drop("mismatches").write.parquet(folder)
         storage.write_text(spark, f"{folder}/_{REPORT}", json.dumps(counters))
 

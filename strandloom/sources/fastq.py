@@ -4,24 +4,16 @@ Only its number decides what a line is, since a quality line can start with '@'
 by read or pair, never by file, so one huge file spreads over the cluster like many small ones.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from strandloom.functions import derive, derive_once, named
+from strandloom.functions import derive, derive_once
 from strandloom.functions.quality import is_printable
 from strandloom.functions.text import matches
+from strandloom.sources.line_groups import Text, line_groups
 
 READ_LINES = ("header", "seq", "separator", "qual")
 
 
-def _gather(lines: DataFrame, number: str, columns: Sequence[str]) -> DataFrame:
-    """One row per ``len(columns)`` consecutive lines of a file; a missing line is null."""
-    size = len(columns)
-    picks = {column: f"max(line_text) FILTER (WHERE line_no % {size} = {k})" for k, column in enumerate(columns)}
-    return lines.groupBy("file_name", *named(**{number: f"line_no div {size}"})).agg(*named(**picks))
-
-
 def _name(header: str) -> str:
     return rf"regexp_extract({header}, r'^@([^ \t]*?)(?:/[12])?(?:[ \t]|\z)')"
 
@@ -40,12 +32,12 @@ def _mate_lines(mate: int) -> list[str]:
     return [f"{line}{mate}" for line in READ_LINES]
 
 
-def assemble_reads(lines: DataFrame) -> DataFrame:
+def assemble_reads(text: Text) -> DataFrame:
     """One row per read: ``file_name``, ``read_no``, ``mate``, ``status`` and its content.
 
     A read with status 'ok' has ``read_name``, ``seq`` and ``qual``; any other keeps its ``raw_lines`` instead.
     """
-    reads = derive(_gather(lines, "read_no", READ_LINES), read_name=_name("header"))
+    reads = derive(line_groups(text, READ_LINES), read_no="group_no", read_name=_name("header"))
     return derive_once(reads, status=_status("read_name", *READ_LINES)).selectExpr(
         "file_name",
         "read_no",
@@ -65,14 +57,14 @@ def lines_of_reads(reads: DataFrame) -> DataFrame:
     )
 
 
-def assemble_pairs(lines: DataFrame) -> DataFrame:
+def assemble_pairs(text: Text) -> DataFrame:
     """One row per two reads: ``file_name``, ``pair_no``, ``status`` and the content of both.
 
     ``status`` is 'ok', the fault of the first bad mate, or 'names_differ'. A pair that is 'ok' has ``read_name``,
     ``seq1``, ``qual1``, ``seq2`` and ``qual2``; any other keeps its ``raw_lines`` instead.
     """
     first, second = _mate_lines(1), _mate_lines(2)
-    pairs = derive(_gather(lines, "pair_no", first + second), read_name=_name("header1"), name2=_name("header2"))
+    pairs = derive(line_groups(text, first + second), read_name=_name("header1"), name2=_name("header2"))
     status = f"""coalesce(
         nullif({_status("read_name", *first)}, 'ok'),
         nullif({_status("name2", *second)}, 'ok'),
@@ -80,21 +72,21 @@ def assemble_pairs(lines: DataFrame) -> DataFrame:
     content = ("read_name", "seq1", "qual1", "seq2", "qual2")
     return derive_once(pairs, status=status).selectExpr(
         "file_name",
-        "pair_no",
+        "group_no AS pair_no",
         "status",
         *(f"IF(status = 'ok', {column}, NULL) AS {column}" for column in content),
         f"IF(status = 'ok', NULL, array({', '.join(first + second)})) AS raw_lines",
     )
 
 
-def good_reads(lines: DataFrame) -> DataFrame:
+def good_reads(text: Text) -> DataFrame:
     """Only the reads that are 'ok'."""
-    return assemble_reads(lines).where("status = 'ok'").drop("status", "raw_lines")
+    return assemble_reads(text).where("status = 'ok'").drop("status", "raw_lines")
 
 
-def good_pairs(lines: DataFrame) -> DataFrame:
+def good_pairs(text: Text) -> DataFrame:
     """Only the pairs of two sound reads with the same name."""
-    return assemble_pairs(lines).where("status = 'ok'").drop("status", "raw_lines")
+    return assemble_pairs(text).where("status = 'ok'").drop("status", "raw_lines")
 
 
 def reads_of_pairs(pairs: DataFrame) -> DataFrame:

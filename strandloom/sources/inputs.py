@@ -16,6 +16,7 @@ from strandloom.sources.bam import read_bam, read_bam_headers
 from strandloom.sources.bed import targets_from_bed
 from strandloom.sources.dictionary import parse_dictionary
 from strandloom.sources.fasta import parse_fasta
+from strandloom.sources.line_groups import Text, TextFiles
 from strandloom.sources.lines import lines_of, read_lines
 from strandloom.sources.records import read_records
 from strandloom.sources.vcf import known_sites_from_vcf, read_vcf_folder
@@ -110,6 +111,13 @@ class Inputs:
         """Lines of unaligned reads."""
         return self._lines("fastq", "fastq_lines")
 
+    @cached_property
+    def fastq(self) -> Text:
+        """The same text for assembling reads, which files allow without numbering or shuffling all their lines."""
+        if not self.paths.fastq:
+            return self.fastq_lines
+        return TextFiles(self.spark, [entry.path for entry in storage.list_files(self.spark, self.paths.fastq)])
+
     @cached_property
     def sam_lines(self) -> DataFrame:
         """Lines of an aligner's output."""

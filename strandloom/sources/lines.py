@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
 from strandloom.bounded import lookup_table
-from strandloom.functions import derive, named
+from strandloom.functions import named
 from strandloom.functions.arrays import places
 from strandloom.functions.flat import run_bounds
 from strandloom.functions.text import LINE_BYTES
 from strandloom.sources import schemas
 
 # The endings by which Spark recognises a compressed text.
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_COMPRESSED = (".bz2", *UNSPLITTABLE)
 # Counting the splits' lines reads all text. With splits of 128 MB, up to about 130 TB are counted only once.
 _MAX_FETCHED_SPLITS = 1_000_000
 
+FILE_NAME = "url_decode(replace(encoded_name, '+', '%2B'))"
+
 
 def _scan(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
     with storage.listing_per_core(spark):
         return spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
 
 
-def _decoded(name: str) -> str:
-    return f"url_decode(replace({name}, '+', '%2B'))"
+def scan_splits(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
+    """Every ``line_text`` with its split: the file's ``encoded_name`` (see ``FILE_NAME``) and the ``split_start``."""
+    return _scan(spark, files, separator).selectExpr(
+        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
 
 
 def line_totals(spark: SparkSession, files: Sequence[storage.FileEntry], **totals: str) -> DataFrame:
@@ -34,8 +40,8 @@ def line_totals(spark: SparkSession, files: Sequence[storage.FileEntry], **total
     listed = spark.createDataFrame([(entry.name,) for entry in files], "file_name string")
     if not files:
         return listed.select("file_name", *named(**dict.fromkeys(totals, "0L")))
-    lines = _scan(spark, [entry.path for entry in files]).selectExpr("_metadata.file_name", "value AS line_text")
-    summed = derive(lines.groupBy("file_name").agg(*named(**totals)), file_name=_decoded("file_name"))
+    lines = scan_splits(spark, [entry.path for entry in files])
+    summed = lines.groupBy("encoded_name").agg(*named(**totals)).selectExpr(f"{FILE_NAME} AS file_name", *totals)
     return listed.join(summed, "file_name", "left").fillna(0)
 
 
@@ -49,7 +55,7 @@ def text_bytes(spark: SparkSession, path: str) -> int:
     return plain
 
 
-def _number_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def number_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each line's ``scan_no`` in its split. A task reads a split in one go, however splits are dealt to tasks."""
     last_split, lines_so_far = None, 0
     for batch in batches:
@@ -78,10 +84,8 @@ def lines_of(
     """
     if not files:
         return spark.createDataFrame([], schemas.LINES)
-    text = _scan(spark, files, separator).selectExpr(
-        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
-    scanned = text.mapInArrow(_number_in_splits, f"{text.schema.toDDL()}, scan_no bigint")
+    text = scan_splits(spark, files, separator)
+    scanned = text.mapInArrow(number_in_splits, f"{text.schema.toDDL()}, scan_no bigint")
     if any(path.endswith(_COMPRESSED) for path in files):
         text = scanned = storage.stage(scanned, "lines")
     splits = text.groupBy("encoded_name", "split_start").agg(*named(size="count(*)"))
@@ -89,7 +93,7 @@ def lines_of(
     shifts = splits.selectExpr(
         "encoded_name",
         "split_start",
-        f"{_decoded('encoded_name')} AS file_name",
+        f"{FILE_NAME} AS file_name",
         f"sum(size) OVER ({window}) - size AS shift",
     )
     return scanned.join(lookup_table(shifts, _MAX_FETCHED_SPLITS), ["encoded_name", "split_start"]).selectExpr(

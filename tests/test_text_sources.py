@@ -1,7 +1,8 @@
 """Jobs read real text files as they read line tables. All file contents are made up for the tests."""
 
+import bz2
 import gzip
-from itertools import groupby
+from itertools import batched, groupby
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from strandloom import catalog
 from strandloom.plans.ingest.reads import input_inventory
 from strandloom.plans.variants.combining import read_vcf
 from strandloom.session import setting
+from strandloom.sources import line_groups
 from strandloom.sources.inputs import Inputs, Paths
 from strandloom.sources.lines import read_lines
 from tests.comparing import assert_same, expected, rows_of
@@ -39,10 +41,42 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert found == [*wanted, ("packed.gz", 0, "one"), ("packed.gz", 1, "two")]
 
 
+@pytest.mark.parametrize(("size", "split_bytes", "batch_rows"), [(4, 60, 10_000), (8, 700, 7), (4, 1 << 20, 3)])
+def test_lines_are_grouped_across_batches_splits_and_files(spark, tmp_path, size, split_bytes, batch_rows):
+    random = Random(2)
+    counts = {"a b+c%20.fq": 203, "even.fq": 16, "none.fq": 0, "one.fq": 1, "p.gz": 30, "q.gz": 9, "r.bz2": 11}
+    texts = {name: [random_bases(random, random.choice([0, 3, 9, 90])) for _ in range(n)] for name, n in counts.items()}
+    for name, its_lines in texts.items():
+        pack = {".gz": gzip.compress, ".bz2": bz2.compress}.get(Path(name).suffix, bytes)
+        (tmp_path / name).write_bytes(pack("".join(f"{line}\n" for line in its_lines).encode()))
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
+        setting(spark, "spark.sql.files.maxPartitionNum", 3),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows),
+    ):
+        found = rows_of(line_groups.line_groups(Inputs(spark, Paths(fastq=str(tmp_path))).fastq, "abcdefgh"[:size]))
+    assert found == [
+        (name, number, *group, *[None] * (size - len(group)))
+        for name, its_lines in texts.items()
+        for number, group in enumerate(batched(its_lines, size))
+    ]
+
+
+def test_only_lines_at_the_borders_of_splits_are_shuffled(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.fq").write_text("@read\nACGTACG\n+\nIIIIIII\n" * 5000)
+    shuffled, by_shuffle = [], line_groups._by_shuffle
+    monkeypatch.setattr(line_groups, "_by_shuffle", lambda *given: shuffled.append(given[0]) or by_shuffle(*given))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 12_001):
+        pairs = catalog.jobs()["split_mates"](spark, Paths(fastq=str(tmp_path)))
+    assert pairs.count() == 2500 and 0 < sum(lines.count() for lines in shuffled) <= 9 * 8
+
+
 @pytest.mark.parametrize(
     ("job", "option", "table"),
     [
         ("read_fastq", "fastq", "fastq_lines"),
+        ("split_mates", "fastq", "fastq_lines"),
+        ("cycle_quality_profile", "fastq", "fastq_lines"),
         ("read_sam", "sam", "sam_lines"),
         ("combine_variants_best", "vcf", "vcf_lines"),
         ("read_features", "gtf", "gtf_lines"),
