@@ -6,35 +6,27 @@ from strandloom.functions import named
 from strandloom.llm.jaccard.regions import spanning_links
 from strandloom.llm.jaccard.screening import first_regions, profiles, whole_sets, with_company
 from strandloom.llm.jaccard.shingles import Similarity
-from strandloom.llm.tables import by_doc_ids
+from strandloom.llm.tables import CONTENT, boxed, by_keys, unboxed
 from strandloom.operators.components import component_labels
 from strandloom.operators.salting import SEEN_SALTS, join_salted, salted
 from strandloom.storage import stage, staged_result
 
 MAX_TASK_SHINGLES = 2_000_000
 
+_KEYS = {"doc_id": "bigint(doc_id)", "content": CONTENT}
 
-@staged_result
-def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), max_task_shingles: int = MAX_TASK_SHINGLES
-) -> DataFrame:
-    """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it.
-
-    Documents with equal sets are joined as one, so a group of copies costs what a single document does. A task
-    holds about twice ``max_task_shingles`` at most, which doesn't change the result.
 
-    A similarity exactly at the threshold is a link. A text that is null or has no words is linked with nothing.
-    So is a row without an id, whose component is null. Rows that share an id each get the component of their own
-    text, though their id may tie these components together.
-    """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+@staged_result
+def _classes(docs: DataFrame, similarity: Similarity, max_task_shingles: int) -> DataFrame:
+    texts = docs.select(*named(**_KEYS), "text")
     rows = salted(stage(profiles(texts, similarity), "profiles"), "doc_id")
     copies = rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("fingerprint")
     distinct = stage(
         copies.agg(*named(doc_id="min(doc_id)", probes="first(probes)", quorum="first(quorum)", salts=SEEN_SALTS)),
         "distinct-sets",
     )
-    sets = whole_sets(by_doc_ids(texts, with_company(distinct), "left_semi"), similarity)
+    accompanied = by_keys(texts.where("doc_id IS NOT NULL"), with_company(distinct), ["doc_id"], "left_semi")
+    sets = whole_sets(accompanied, similarity)
     labels = component_labels(spanning_links(first_regions(sets, similarity), sets, similarity, max_task_shingles))
     components = (
         distinct.withColumnRenamed("doc_id", "node")
@@ -42,13 +34,37 @@ def similarity_classes(
         .selectExpr("fingerprint", "salts", "coalesce(label, node) AS label")
     )
     return join_salted(rows, components, ["fingerprint"], "left").selectExpr(
-        "doc_id", "n_shingles", "nvl2(doc_id, coalesce(label, doc_id), NULL) AS component_id"
+        *_KEYS, "n_shingles", "nvl2(doc_id, coalesce(label, doc_id), NULL) AS component_id"
     )
 
 
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), max_task_shingles: int = MAX_TASK_SHINGLES
+) -> DataFrame:
+    """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to from it.
+
+    Documents with equal sets are joined as one, so a group of copies costs what a single document does. A task
+    holds about twice ``max_task_shingles`` at most, which doesn't change the result.
+
+    A similarity exactly at the threshold is a link. A text that is null or has no words is linked with nothing.
+    So is a row without an id, whose component is null. Rows that share an id each get the component of their own
+    text, though their id may tie these components together.
+    """
+    return _classes(docs, similarity, max_task_shingles).drop("content")
+
+
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows from which no links lead to a smaller id, with all their columns.
 
-    Rows without an id or without words all stay, and so do all rows that share a kept id.
+    Rows without an id or without words all stay. Rows that share an id each follow their own text, and of those
+    that are equal in both only one stays, the same in every run.
     """
-    return by_doc_ids(docs, similarity_classes(docs, similarity).where("component_id < doc_id"), "left_anti")
+    classes, rows, keys = _classes(docs, similarity, MAX_TASK_SHINGLES), boxed(docs, **_KEYS), list(_KEYS)
+    copies = classes.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*keys)
+    counted = copies.agg(*named(leads="min(component_id) = doc_id", copies="count(*)"))
+    surplus = stage(counted.where("NOT leads OR copies > 1"), "surplus")
+    kept = by_keys(rows, surplus, keys, "left_anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        equal = by_keys(rows, repeated, keys, "left_semi").groupBy(*keys)
+        kept = kept.unionByName(equal.agg(*named(row="min_by(row, xxhash64(to_json(row)))")))
+    return unboxed(kept)

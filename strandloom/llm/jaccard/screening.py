@@ -18,12 +18,12 @@ from strandloom.functions.flat import bounds_of, lists, ranges
 from strandloom.llm.jaccard.shingles import Similarity, shingle_sets
 from strandloom.llm.tasks import text_portions
 from strandloom.operators.components import component_labels
-from strandloom.operators.salting import with_group_totals
+from strandloom.operators.salting import join_spread, with_group_totals
 from strandloom.storage import stage, staged_result
 
 
 def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``n_shingles``, a ``fingerprint`` of its set, and its first shingles as ``probes``.
+    """Each row's keys, ``n_shingles``, a ``fingerprint`` of its set, and its first shingles as ``probes``.
 
     A partner has at least ``quorum`` of these among its own probes.
     """
@@ -40,6 +40,7 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
+                    "content": part["content"],
                     "n_shingles": sizes,
                     "fingerprint": [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds)],
                     "probes": lists(shingles[ranges(bounds[:-1], n_probes)], bounds_of(n_probes)),
@@ -47,7 +48,7 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, probes array<bigint>, quorum bigint"
+    schema = "doc_id bigint, content bigint, n_shingles bigint, fingerprint binary, probes array<bigint>, quorum bigint"
     return texts.mapInArrow(profile, schema)
 
 
@@ -83,7 +84,8 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     top, bottom = similarity.at_least.as_integer_ratio()
     entries = sets.select("set_no", "size", F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("shingle").agg(*named(holders="count(*)", smallest="min(size)"))
-    shared = entries.join(stage(counts.where("holders > 1"), "shared-shingles"), "shingle")
+    counts = stage(counts.where("holders > 1"), "shared-shingles")
+    shared = join_spread(entries, counts, counts.select("shingle", "holders"), "set_no")
     by_rarity = shared.repartition("set_no").groupBy("set_no", "size").agg(
         *named(shared="sort_array(collect_list(struct(holders, shingle, smallest)))")
     )

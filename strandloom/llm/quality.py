@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strandloom.bounded import broadcast_if_small
 from strandloom.functions import derive, derive_once, named
 from strandloom.functions.lists import let
-from strandloom.llm.tables import by_doc_ids
+from strandloom.llm.tables import CONTENT, boxed, by_keys, unboxed
 from strandloom.storage import stage, staged_result
 
 # The fixed rules that hold whatever the labels say.
@@ -92,7 +92,7 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i + 1)))",
     }
     numbers = (f"bigint({count}) AS {name}" for name, count in counts.items())
-    measured = parts.selectExpr("doc_id", "stratum", "xxhash64(text) AS content", *numbers)
+    measured = parts.selectExpr("doc_id", "stratum", f"{CONTENT} AS content", *numbers)
     return derive(
         measured, base_failed=f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     )
@@ -156,7 +156,7 @@ def _certified_steps(good: DataFrame, guarantee: Guarantee) -> DataFrame:
 
 @staged_result
 def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFrame:
-    """Every row's ``doc_id``, counts, ``base_failed`` and the verdict ``kept``, calibrated on all ``labels``.
+    """Every row's ``doc_id``, hashed ``content``, counts, ``base_failed`` and ``kept``, calibrated on all ``labels``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good; a null label is none. Equal texts count as one labelled
     document, which is good if any of them is. A null text counts as empty and fails the fixed rules, null is a
@@ -175,9 +175,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
     strata = broadcast_if_small(groups.where("NOT pooled").select("name", "certified"))
     judged = measured.join(strata, F.expr("stratum <=> name"), "left")
     kept = f"IF(base_failed, false, {step} > coalesce(certified, {of_pool}))"
-    return derive(judged, kept=kept).drop("name", "certified", "content")
+    return derive(judged, kept=kept).drop("name", "certified")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFrame:
-    """The rows whose id ``judge_quality`` doesn't reject. A row without an id can't be matched, and stays."""
-    return by_doc_ids(docs, judge_quality(docs, labels, guarantee).where("NOT kept"), "left_anti")
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Verdicts are matched by id, stratum and text, so a row whose id is null or repeated still follows its own.
+    """
+    keys = {"doc_id": "doc_id", "stratum": f"string({guarantee.stratum})", "content": CONTENT}
+    rejected = judge_quality(docs, labels, guarantee).where("NOT kept")
+    return unboxed(by_keys(boxed(docs, **keys), rejected, list(keys), "left_anti"))

@@ -1,5 +1,7 @@
 """Steps on whole tables that several corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,10 @@ from strandloom.bounded import broadcast_if_small
 from strandloom.session import shuffle_tasks
 from strandloom.storage import stage
 
-MAX_BROADCAST_ID_BYTES = 32 << 20
+MAX_BROADCAST_KEY_BYTES = 32 << 20
+
+# Tells apart the texts of rows that share an id.
+CONTENT = "xxhash64(coalesce(text, ''))"
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, under the partition's number.
 _ROW_BITS = 33
@@ -50,7 +55,7 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, total_rows: int | N
     return drawn.orderBy(F.expr(f"xxhash64({key})")).limit(max_rows)
 
 
-def by_doc_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join on ``doc_id``, which spares the texts a shuffle if the ids measure few."""
-    ids = broadcast_if_small(ids.select("doc_id"), MAX_BROADCAST_ID_BYTES)
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+def by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which nulls are equal; a short list spares ``rows`` the shuffle."""
+    listed = broadcast_if_small(listed.select(*keys).distinct(), MAX_BROADCAST_KEY_BYTES)
+    return rows.join(listed, [rows[key].eqNullSafe(listed[key]) for key in keys], how)

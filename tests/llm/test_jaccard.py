@@ -15,6 +15,7 @@ from strandloom.llm.jaccard.screening import whole_sets
 from strandloom.llm.jaccard.shingles import Similarity, shingle_sets
 from strandloom.llm.jaccard.voronoi import PIVOTS, Sets, join_region
 from strandloom.llm.queries import near_copy_classes
+from strandloom.operators.salting import MIN_SHARE_ROWS
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, words_of
 
 STRICT = Similarity(3, Fraction(9, 10))
@@ -108,6 +109,22 @@ def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 5, 7]
 
 
+def test_one_row_of_each_class_stays_where_rows_or_ids_repeat(spark):
+    random = Random(7)
+    first, second, third = (prose(random, 60) for _ in range(3))
+    staying = [(1, first), (5, second), (7, third), (8, None), (8, None), (None, first)]
+    docs = documents(spark, [*staying, (5, first), (9, second), (7, third), (7, third), (9, second)])
+    kept = keep_one_per_class(docs)
+    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(staying)
+
+
+def test_a_passage_in_most_documents_loses_and_makes_no_link(spark):
+    random = Random(5)
+    passage = prose(random, 60)
+    rows = [(doc_id, f"{passage} {prose(random, random.randint(1, 12))}") for doc_id in range(3 * MIN_SHARE_ROWS)]
+    assert bag(similarity_classes(documents(spark, rows), STRICT)) == brute_force(rows, STRICT)
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -62,6 +62,13 @@ def test_each_stratum_gets_only_the_strictness_that_its_holdout_proves(spark):
     assert unseen["rare", 1] == unseen["rare", 0] == 10
 
 
+def test_rows_with_null_or_repeated_ids_follow_their_own_verdict(spark):
+    good = prose(Random(2), 50)
+    rows = [(*row, None) for row in [*odd_rows(), (None, "too short"), (None, None), (1000, good), (1000, "short")]]
+    kept = keep_good(documents(spark, rows, SCHEMA), documents(spark, [], LABELS))
+    assert bag(kept.select("doc_id", "text", "lang")) == bag(row for row in rows if not measures(row[1])[-1])
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [], SCHEMA), documents(spark, [], LABELS)).collect() == []
 
