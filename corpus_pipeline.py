@@ -26,7 +26,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, with cutoffs calibrated on the table ``labels``.
 
-    Null and empty texts go. Rows that share an id go together if one is rejected, and a row without an id stays.
+    Null and empty texts go. Every row is judged by its own text, also if its id is null or repeated.
     """
     return keep_good(docs, table(spark, sf_dir, "labels"))
 
@@ -34,7 +34,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by a similarity of 0.8 in five-word shingles.
 
-    A row without an id or without words is in no group and stays; rows that share an id stay or go together.
+    A row without an id or without words is in no group and stays; of rows with equal id and text, one stays.
     """
     return keep_one_per_class(docs)
 
