@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.llm.jaccard.classes import similarity_classes
 from strandloom.llm.jaccard.shingles import Similarity
+from strandloom.llm.lexical_search import search
+from strandloom.llm.merkle import verify_documents, write_manifest
+from strandloom.llm.mixing import WORD_COUNT, Mixture, draw_copies
 from strandloom.llm.neighbours import nearest_neighbours
 from strandloom.llm.packing import cut_pieces, place_pieces
 from strandloom.llm.piece_codec import encode_documents
@@ -21,7 +24,7 @@ from strandloom.llm.substrings import remove_repeats
 from strandloom.llm.token_counts import count_tokens
 from strandloom.llm.token_store import read_token_store, write_token_store
 from strandloom.llm.tokenizing import Tokenization
-from strandloom.storage import scratch_path
+from strandloom.storage import scratch_path, stage
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -125,3 +128,20 @@ def piece_round_trip(spark: SparkSession, tables: str, tokenizers: str | None =
 def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     return similarity_classes(table(spark, tables, "documents"), Similarity(words=3, at_least=Fraction(9, 10)))
+
+
+def benchmark_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and report the 20 best."""
+    return search(table(spark, tables, "documents"), table(spark, tables, "benchmark"), k=20)
+
+
+def mixed_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix the sources at weights of 5, 2 and 1 in turn, and report how many of each document's words are taken."""
+    sizes = stage(table(spark, tables, "documents").selectExpr("doc_id", "source", f"{WORD_COUNT} AS words"), "words")
+    drawn = draw_copies(sizes, Mixture(weights=(5, 2, 1), share=1.0, max_copies=3), size="words")
+    return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source")
+
+
+def audited_copy(docs: DataFrame, copy: DataFrame, output: str | None = None) -> DataFrame:
+    """Write the manifest of ``docs``, and check every row of a ``copy`` of them against it."""
+    return verify_documents(copy, write_manifest(docs, output or scratch_path(docs.sparkSession, "manifest")))
