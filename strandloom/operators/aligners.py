@@ -1,5 +1,6 @@
 """Aligners for the FASTQ job. Each turns FASTQ reads or pairs into alignment records."""
 
+import json
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,17 +9,26 @@ from pyspark.sql import DataFrame
 from strandloom.functions import derive, flags
 from strandloom.functions.bases import on_strand
 from strandloom.functions.cigar import END_POS
+from strandloom.functions.extension import Scores, SpliceScores
 from strandloom.functions.fitting import UNGAPPED, Scoring
+from strandloom.operators.genome_index import Genome
+from strandloom.operators.local_alignment import MAX_MAPQ, place_locally
+from strandloom.operators.pairing import Pairing, place_pairs
 from strandloom.operators.pipe import pipe_files
 from strandloom.operators.placement import place_reads
 from strandloom.options import option
+from strandloom.operators.splicing import SplicedSearch
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT, fastq_text
+from strandloom.sinks.output import Output
 from strandloom.sources.fastq import reads_of_pairs
 from strandloom.sources.sam import parse_sam, sam_records
 from strandloom.sources.schemas import SAM_FIELDS
-from strandloom.storage import stage
+from strandloom.storage import publish_once, stage
 
 RECORD_KEY = ("file_name", "read_no")
+# What built-in aligners tell about a placement: each is a tag of the record, and a column beside it.
+MEASURES = {"mismatches": "XM", "score": "AS"}
+INSERT_SIZES = "insert_sizes.json"
 
 EXTERNAL_ALIGNERS = ("bwa aln", "bwa mem", "bowtie2", "cushaw2")
 
@@ -31,10 +41,12 @@ class Aligner(Protocol):
 
 
 def as_records(placed: DataFrame, paired: bool, max_insert: int) -> DataFrame:
-    """Complete the rows of ``place_reads`` to alignment records.
+    """Complete placed reads to alignment records. Without a ``mapq`` of their own, all get the highest.
 
     Mates that face each other on one contig, and span at most ``max_insert`` bases, are a proper pair.
     """
+    measures = [name for name in MEASURES if name in placed.columns]
+    tags = ", ".join(f"concat('{MEASURES[name]}:i:', {name})" for name in measures)
     bits = {flags.UNMAPPED: "contig IS NULL", flags.REVERSE: "is_reverse"}
     other = "CAST(NULL AS struct<contig: string, pos: bigint, end_pos: bigint>)"
     insert = f"IF(contig = other.contig, greatest({END_POS}, other.end_pos) - least(pos, other.pos) + 1, 0L)"
@@ -54,23 +66,24 @@ def as_records(placed: DataFrame, paired: bool, max_insert: int) -> DataFrame:
     records = derive(
         derive(derive(placed, other=other), insert_size=insert),
         flag=" + ".join(f"IF({condition}, {bit}, 0)" for bit, condition in bits.items()),
-        mapq="IF(contig IS NULL, 0, 60)",
+        mapq=f"IF(contig IS NULL, 0, {'mapq' if 'mapq' in placed.columns else MAX_MAPQ})",
         mate_contig="other.contig",
         mate_pos="other.pos",
         tlen="IF(pos > other.pos OR pos = other.pos AND mate = 2, -insert_size, insert_size)",
         **on_strand("is_reverse"),
         read_group="CAST(NULL AS string)",
         lib="CAST(NULL AS string)",
-        tags="IF(contig IS NULL, array(), array(concat('XM:i:', mismatches)))",
+        tags=f"IF(contig IS NULL, array(), array({tags}))",
+        **{name: f"int({name})" for name in measures},
     )
-    return records.select(*RECORD_KEY, *SAM_FIELDS, "read_group", "lib", "tags", "mismatches")
+    return records.select(*RECORD_KEY, *SAM_FIELDS, "read_group", "lib", "tags", *measures)
 
 
 @dataclass(frozen=True)
 class BuiltInAligner:
     """Needs nothing installed: whole reads at their one best place under ``scoring``."""
 
-    genome: DataFrame
+    genome: Genome
     scoring: Scoring = UNGAPPED
 
     def align(self, reads: DataFrame, paired: bool) -> DataFrame:
@@ -79,6 +92,60 @@ class BuiltInAligner:
         return as_records(placed, paired, self.scoring.max_insert)
 
 
+@dataclass(frozen=True)
+class LocalAligner:
+    """The built-in aligner for real reads, which clips their ends and allows any number of gaps."""
+
+    genome: Genome
+    scores: Scores = Scores()
+    max_insert: int = Pairing.default_insert
+
+    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
+        """One record per read, with its ``score``. Mates are placed independently."""
+        placed = place_locally(reads_of_pairs(reads) if paired else reads, self.genome, self.scores)
+        return as_records(placed, paired, self.max_insert)
+
+
+@dataclass(frozen=True)
+class PairAligner:
+    """``LocalAligner`` that places mates together. What it learns about insert sizes is noted in ``out``, if given."""
+
+    genome: Genome
+    scores: Scores = Scores()
+    pairing: Pairing = Pairing()
+    out: Output | None = None
+
+    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
+        """One record per read, with its ``score``. Single reads have only their own alignments to go by."""
+        if not paired:
+            return LocalAligner(self.genome, self.scores).align(reads, paired)
+        placed, sizes = place_pairs(reads_of_pairs(reads), self.genome, self.scores, self.pairing)
+        if self.out:
+            self.out.note(INSERT_SIZES, json.dumps(sizes._asdict()) + "\n")
+        return as_records(placed, paired, sizes.max_insert)
+
+
+@dataclass(frozen=True)
+class TwoPassAligner:
+    """The built-in aligner for RNA, with which a read can cross any number of introns.
+
+    The ``given`` junctions and those that the first pass finds are saved in ``out`` as ``junctions``.
+    """
+
+    genome: Genome
+    given: DataFrame
+    out: Output
+    scores: SpliceScores = SpliceScores()
+    max_insert: int = Pairing.default_insert
+
+    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
+        """One record per read, with its ``score``. Only a read with one best place is mapped."""
+        search = SplicedSearch(reads_of_pairs(reads) if paired else reads, self.genome, self.scores)
+        junctions = self.out / "junctions"
+        publish_once(self.out.spark, junctions, lambda path: search.with_new_junctions(self.given).write.parquet(path))
+        return as_records(search.place(self.out.spark.read.parquet(junctions)).drop("mapq"), paired, self.max_insert)
+
+
 @dataclass(frozen=True)
 class ExternalAligner:
     """One of ``EXTERNAL_ALIGNERS``. The program and its index must be readable on every executor."""

@@ -15,6 +15,7 @@ from strandloom.counters import counted
 from strandloom.functions import derive, derive_once, named
 from strandloom.functions.fitting import UNGAPPED, Scoring, best_fit, cigar_of
 from strandloom.operators.genome import with_genome_text
+from strandloom.operators.genome_index import Genome
 from strandloom.operators.salting import join_salted
 from strandloom.operators.seeds import STRAND, SeedSearch
 from strandloom.storage import stage, staged_result
@@ -23,37 +24,48 @@ from strandloom.storage import stage, staged_result
 _RARE = 8
 # A read is from a repeat if a part of it has no rare seed. These are the costs that it tries first.
 _CAUTIOUS_COSTS = (0, 1)
-# A seed, its place in a read, the read's length and the part around the seed: which genome text to compare.
-_PROBE = ("seed", "offset", "size", "part_start", "part_size")
+# Reads of up to so many parts share the work on a seed that they have in common; longer ones each work alone.
+_MAX_SHARED_PARTS = 8
+# Who asks for genome texts, the read's length, and the part that a text must share with the read.
+_QUERY = ("asker", "size", "part_start", "part_size")
 _SHIFTS = ("fit.shift", "fit.last_shift")
 
 
 def _parts(search: SeedSearch, seeds: DataFrame, cost: str) -> DataFrame:
-    """The ``_PROBE`` of each of the ``cost + 1`` parts of every strand, with its seed's ``hits``."""
-    part = f"(offset div {search.seed_length}) * ({cost} + 1) div (size div {search.seed_length})"
-    extent = {"part_start": "min(offset)", "part_size": f"count(*) * {search.seed_length}"}
+    """Each of the ``cost + 1`` parts of every strand, with ``offset`` and ``hits`` of its rarest ``seed``."""
+    part = f"(offset div {search.spacing}) * ({cost} + 1) div (size div {search.spacing})"
+    extent = {"part_start": "min(offset)", "part_size": f"count(*) * {search.spacing}"}
     parts = seeds.groupBy(*STRAND, "size", *named(part=part))
     rarest = parts.agg(*named(rarest="min(struct(hits, offset, seed))", **extent))
     return rarest.select(*STRAND, "size", *extent, "rarest.*")
 
 
-def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int, allowed: str) -> DataFrame:
-    """Each strand with every ``genome`` text that holds one of its parts, and the text's ``copies`` and ``place``."""
-    windows = search.at_hits(parts.select(*_PROBE).distinct(), hits).selectExpr(
-        *_PROBE,
+def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int) -> DataFrame:
+    """Each strand with every ``genome`` text that holds one of its parts, and the text's ``copies`` and ``place``.
+
+    The hits of a long read are reduced to its distinct places before any text is fetched, so its work is linear.
+    """
+    is_long = f"size > {_MAX_SHARED_PARTS} * part_size"
+    queries = derive(
+        parts,
+        asker=f"IF({is_long}, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
+        **{bound: f"IF({is_long}, 0, {bound})" for bound in ("part_start", "part_size")},
+    )
+    windows = search.at_hits(queries.select(*_QUERY, "seed", "offset").distinct(), hits).selectExpr(
+        *_QUERY,
         "contig",
         f"seed_pos - offset - {margin} AS start_pos",
         f"seed_pos - offset + size - 1 + {margin} AS end_pos",
     )
     texts = (
-        with_genome_text(windows.where(allowed), search.tiles)
-        .groupBy(*_PROBE, "genome")
+        with_genome_text(windows.distinct(), search.index.tiles)
+        .groupBy(*_QUERY, "genome")
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
     texts = derive(texts, part_hash=f"xxhash64(substr(genome, {margin} + part_start + 1, part_size))")
-    strands = parts.join(search.strands, list(STRAND))
+    strands = queries.select(*STRAND, *_QUERY).distinct().join(search.strands, list(STRAND))
     strands = derive(strands, part_hash="xxhash64(substr(bases, part_start + 1, part_size))")
-    return strands.join(texts, [*_PROBE, "part_hash"]).select(*STRAND, "salts", "bases", "genome", "copies", "place")
+    return strands.join(texts, [*_QUERY, "part_hash"]).select(*STRAND, "salts", "bases", "genome", "copies", "place")
 
 
 def _best(pairs: DataFrame, scoring: Scoring, cost: str) -> DataFrame:
@@ -75,15 +87,15 @@ def _best(pairs: DataFrame, scoring: Scoring, cost: str) -> DataFrame:
 
 
 @staged_result
-def _placements(reads: DataFrame, genome: DataFrame, scoring: Scoring, allowed: str) -> DataFrame:
+def _placements(reads: DataFrame, genome: Genome, scoring: Scoring) -> DataFrame:
     search = SeedSearch(reads, genome, scoring.bases_per_cost, scoring.min_length)
-    seeds = search.seeds(f"sequence(0, size - {search.seed_length}, {search.seed_length})")
+    seeds = search.seeds()
     hits = search.hits(seeds)
     frequent = broadcast_if_small(hits.groupBy("seed").agg(*named(hits="count(*)")).where(f"hits > {_RARE}"))
     seeds, full_cost = seeds.join(frequent, "seed", "left"), scoring.allowed_cost("size")
 
     def best_within(cost: str, parts: DataFrame) -> DataFrame:
-        return _best(candidates(search, parts, hits, scoring.max_gap, allowed), scoring, cost)
+        return _best(candidates(search, parts, hits, scoring.max_gap), scoring, cost)
 
     # The first tries pay only if repeats would bring more candidates than all rare seeds can.
     parts, seen = counted(_parts(search, seeds, full_cost), crowded=f"coalesce(sum(hits), 0) > {_RARE} * count(*)")
@@ -96,11 +108,10 @@ def _placements(reads: DataFrame, genome: DataFrame, scoring: Scoring, allowed:
     return reduce(DataFrame.union, settled, best_within(full_cost, parts)).where("is_sole").drop("is_sole")
 
 
-def place_reads(reads: DataFrame, genome: DataFrame, scoring: Scoring = UNGAPPED, allowed: str = "true") -> DataFrame:
+def place_reads(reads: DataFrame, genome: Genome, scoring: Scoring = UNGAPPED) -> DataFrame:
     """Upper-case ``seq`` and add ``contig``, ``pos``, ``is_reverse``, ``cigar`` and ``mismatches``, or nulls.
 
     A read is placed if all its best placements under ``scoring`` start at one place on one strand. The search is
-    complete for reads of every length. ``allowed`` is a predicate on a place's ``contig``, ``start_pos`` and
-    ``end_pos``. ``reads`` is read twice.
+    complete for reads of every length. ``reads`` is read twice.
     """
-    return join_salted(SeedSearch.keyed(reads), _placements(reads, genome, scoring, allowed), ["seq_key"], "left")
+    return join_salted(SeedSearch.keyed(reads), _placements(reads, genome, scoring), ["seq_key"], "left")

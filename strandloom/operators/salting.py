@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.counters import counted
 from strandloom.functions import derive, named
+from strandloom.session import shuffle_tasks
+from strandloom.storage import stage
 
 SALTS = 1024
 SEEN_SALTS = "sort_array(collect_set(salt))"
@@ -53,3 +56,34 @@ def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, row_key: st
     dealt = derive(rows.join(crowded, key, "left"), share=f"int(pmod(xxhash64({row_key}), coalesce(shares, 1)))")
     copies = derive(other.join(crowded, key, "left"), share="explode(sequence(0, coalesce(shares, 1) - 1))")
     return dealt.drop("shares").join(copies.drop("shares"), [key, "share"]).drop("share")
+
+
+def _crowded(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The keys whose rows need more than one share, with that number under ``name``; as in ``join_spread``."""
+    sizes, seen = counted(rows.groupBy(key).count().where(f"count > {MIN_SHARE_ROWS}"), rows="coalesce(sum(count), 0)")
+    sizes = stage(sizes, "key-sizes")
+    share = max(-(-seen.get["rows"] // MAX_CROWDED_KEYS), MIN_SHARE_ROWS)
+    return sizes.where(f"count > {share}").selectExpr(key, f"int(ceil(count / {share})) AS {name}")
+
+
+def join_in_place(rows: DataFrame, count: int, stored: DataFrame, key: str) -> DataFrame:
+    """An inner join of about ``count`` rows with a table that is bucketed by ``key`` and therefore needn't move.
+
+    Spark can't split a bucket. So a key that is frequent in the table, or has more than a task's part in a sample of
+    the rows, is taken out: both its sides are dealt into shares, and each two shares meet in a task of their own.
+    """
+    wanted = MIN_SHARE_ROWS * shuffle_tasks(rows.sparkSession)
+    sample = rows.select(key).sample(wanted / max(count, wanted), seed=0)
+    crowded = _crowded(sample, key, "row_shares").join(_crowded(stored, key, "stored_shares"), key, "full").fillna(1)
+    crowded = F.broadcast(stage(crowded, "crowded-keys"))
+    if crowded.isEmpty():
+        return stored.hint("merge").join(rows, key)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        share = f"int(pmod(xxhash64({', '.join(side.columns)}), {own}s))"
+        copies = derive(side.join(crowded, key), **{own: share, other: f"explode(sequence(0, {other}s - 1))"})
+        return copies.drop("row_shares", "stored_shares")
+
+    shares = ["row_share", "stored_share"]
+    spread = dealt(stored, *reversed(shares)).hint("merge").join(dealt(rows, *shares), [key, *shares]).drop(*shares)
+    return stored.hint("merge").join(rows.join(crowded, key, "left_anti"), key).unionByName(spread)

@@ -1,20 +1,18 @@
-"""Finding where short exact words of the reads, their seeds, lie on the genome."""
+"""Finding where evenly spaced words of distinct read sequences, their seeds, lie on the genome."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.counters import counted
-from strandloom.functions import derive, named
+from strandloom.functions import derive, derive_once, named
 from strandloom.functions.bases import reverse_complement
-from strandloom.functions.fitting import UNKNOWN
+from strandloom.functions.seeding import signed_seed
 from strandloom.functions.text import ascii_upper
-from strandloom.operators.genome import TILE_SIZE, TILE_START, genome_tiles
+from strandloom.operators.genome_index import Genome, are_few, indexed
 from strandloom.operators.salting import SEEN_SALTS, join_spread, salted
-from strandloom.session import run_together, shuffle_tasks
+from strandloom.session import run_together
 from strandloom.storage import stage
 
-MAX_BROADCAST_SEEDS = 4_000_000
-
 STRAND = ("seq_key", "is_reverse")
 
 
@@ -28,22 +26,20 @@ def _strands(reads: DataFrame, min_length: int) -> DataFrame:
 
 
 class SeedSearch:
-    """Reads and a genome, staged for joins on seeds of ``seed_length``.
+    """Reads and the ``index`` of a genome, ready for joins on one seed in every ``spacing`` bases.
 
-    ``strands`` has the ``bases`` of both strands of each distinct sequence that holds a seed and ``min_length``
-    bases, and ``tiles`` has the genome.
+    ``strands`` has the ``bases`` of both strands of each distinct sequence of at least that and ``min_length`` bases.
     """
 
-    def __init__(self, reads: DataFrame, genome: DataFrame, seed_length: int, min_length: int = 0):
-        spark, self.seed_length = reads.sparkSession, seed_length
+    def __init__(self, reads: DataFrame, genome: Genome, spacing: int, min_length: int = 0):
+        spark, self.spacing = reads.sparkSession, spacing
         strands, seen = counted(
-            _strands(self.keyed(reads), max(min_length, seed_length)),
-            seeds=f"coalesce(sum(length(bases) div {seed_length}), 0L)",
+            _strands(self.keyed(reads), max(min_length, spacing)),
+            seeds=f"coalesce(sum(length(bases) div {spacing}), 0L)",
         )
-        # Every tile turns into a thousand seeds, so its few bytes must not decide how many tasks share them.
-        tiles = genome_tiles(genome, overlap=seed_length - 1).repartition(shuffle_tasks(spark), "contig", "tile")
-        self.strands, self.tiles = run_together(spark, lambda: stage(strands, "strands"), lambda: stage(tiles, "tiles"))
-        self._are_few = seen.get["seeds"] <= MAX_BROADCAST_SEEDS
+        staging = (lambda: stage(strands, "strands"), lambda: indexed(genome, spacing))
+        self.strands, self.index = run_together(spark, *staging)
+        self._seed_count = seen.get["seeds"]
 
     @staticmethod
     def keyed(reads: DataFrame) -> DataFrame:
@@ -51,33 +47,25 @@ class SeedSearch:
         keyed = derive(derive(reads, seq=ascii_upper("seq")), seq_key="unhex(left(sha2(seq, 256), 32))")
         return salted(keyed, "file_name", "read_no")
 
-    def seeds(self, offsets: str) -> DataFrame:
-        """``STRAND``, ``size``, ``offset`` and ``seed`` for an array of offsets that lie a seed's length apart."""
+    def seeds(self) -> DataFrame:
+        """``STRAND``, ``size``, ``offset`` and the ``seed`` there, which is null unless it consists of bases."""
         measured = self.strands.selectExpr(*STRAND, "binary(bases) AS bases", "length(bases) AS size")
-        spaced = derive(measured, offset=f"explode({offsets})")
-        return derive(spaced, seed=f"xxhash64(substr(bases, offset + 1, {self.seed_length}))").drop("bases")
-
-    def _sized(self, rows: DataFrame) -> DataFrame:
-        """Choose the join for at most one row per seed; Spark would take the genome's seeds for as few as its tiles."""
-        return F.broadcast(rows) if self._are_few else rows.hint("merge")
+        spaced = derive(measured, offset=f"explode(sequence(0, size - {self.spacing}, {self.spacing}))")
+        words = derive(spaced, word=f"string(substr(bases, offset + 1, {self.index.seed_length}))").drop("bases")
+        return derive_once(words, seed=signed_seed("word")).drop("word")
 
     def hits(self, seeds: DataFrame) -> DataFrame:
         """``seed``, ``contig`` and ``seed_pos`` of every place on the genome at which one of ``seeds`` starts."""
-        places = derive(self.tiles, place=f"explode(sequence(0, {TILE_SIZE - 1}))")
-        found = (
-            derive(places, text=f"string(substr(tile_bases, place + 1, {self.seed_length}))")
-            .where(f"NOT contains(text, '{UNKNOWN}') AND NOT contains(text, 'N')")
-            .selectExpr("contig", f"{TILE_START} + place AS seed_pos", "xxhash64(text) AS seed")
-            .join(self._sized(seeds.select("seed").distinct()), "seed", "left_semi")
-        )
-        return stage(found, "hits")
+        probes = seeds.select("seed").distinct().selectExpr("seed AS signed", "greatest(seed, ~seed) AS seed")
+        found = self.index.look_up(probes, self._seed_count).where("genome_flipped = (signed < 0)")
+        return stage(found.selectExpr("signed AS seed", "contig", "seed_pos"), "hits")
 
     def at_hits(self, probes: DataFrame, hits: DataFrame) -> DataFrame:
         """Join ``probes``, at most one row per seed of a read, to all ``hits`` of their ``seed``.
 
         If they are too many to broadcast, the places of a frequent seed are shared among tasks.
         """
-        if self._are_few:
+        if are_few(self._seed_count):
             return hits.join(F.broadcast(probes), "seed")
         sizes = stage(hits.groupBy("seed").count().where("count > 1"), "seed-counts")
         return join_spread(hits, probes, sizes, "contig, seed_pos")

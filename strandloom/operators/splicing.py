@@ -1,127 +1,119 @@
-"""The two passes of RNA alignment: finding introns in the reads, and extending the genome by them."""
+"""RNA alignment as a path search in each read's splice graph.
 
-from dataclasses import replace
+The graph's nodes are the diagonals on which the read's exons may lie: those of its exact matches, and those to which
+known junctions lead from there, at any remove. Any step to a later diagonal is an intron, and a cheap one if it follows
+a known junction. A first pass finds the new junctions that reads with matches in two exons cross. The second pass
+follows these as well, so that reads which only just reach into an exon are spliced too.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions import derive, derive_once, named
-from strandloom.functions.fitting import UNKNOWN, Scoring
-from strandloom.operators.genome import genome_tiles, with_genome_text
-from strandloom.operators.intervals import OVERLAP_BASES, OVERLAP_START, overlap_join
+from strandloom.bounded import broadcast_if_small
+from strandloom.counters import counted
+from strandloom.functions import derive, named
+from strandloom.functions.cigar import operations
+from strandloom.functions.extension import SpliceScores
+from strandloom.operators.genome import with_genome_text
+from strandloom.operators.genome_index import Genome
+from strandloom.operators.intervals import overlap_join
 from strandloom.operators.junctions import JUNCTION
-from strandloom.operators.placement import place_reads
-from strandloom.operators.seeds import STRAND, SeedSearch
-
-# A shorter skip is written as a deletion.
-MIN_INTRON = 21
-# Junctions take the place of gaps here, and ``min_anchor`` holds for them.
-SPLICED = Scoring(max_gap=0, min_anchor=8)
-
-
-def _split_strands(search: SeedSearch) -> DataFrame:
-    """Strands whose first and last seed each have one place, the last further on than the read has it."""
-    seeds = search.seeds(f"array(0, size - {search.seed_length})")
-    places = search.hits(seeds).groupBy("seed").agg(*named(hits="count(*)", place="min(struct(contig, seed_pos))"))
-    start = "min(struct(place.contig, place.seed_pos - offset AS pos))"
-    return (
-        seeds.join(places.where("hits = 1"), "seed")
-        .groupBy(*STRAND, "size")
-        .agg(*named(head=f"{start} FILTER (WHERE offset = 0)", tail=f"{start} FILTER (WHERE offset > 0)"))
-        .where("head.contig = tail.contig AND tail.pos > head.pos")
-        .selectExpr(*STRAND, "size", "head.contig", "head.pos AS head_pos", "tail.pos AS tail_pos")
-    )
-
-
-def find_junctions(reads: DataFrame, genome: DataFrame, scoring: Scoring = SPLICED) -> DataFrame:
-    """The stretches of any length that reads with two uniquely placed ends skip, with their distinct ``sequences``.
-
-    The read is cut where that leaves the fewest mismatches, if ``scoring`` allows these, and as far left as can be.
-    """
-    search = SeedSearch(reads, genome, scoring.bases_per_cost, scoring.min_length)
-    split = _split_strands(search)
-    sides = derive(derive(split, start_pos="explode(array(head_pos, tail_pos))"), end_pos="start_pos + size - 1")
-    differing = "filter(sequence(1, size), at -> substr(bases, at, 1) != substr(genome, at, 1))"
-    faults = {f"{side}_faults": f"max(faults) FILTER (WHERE start_pos = {side}_pos)" for side in ("head", "tail")}
-    compared = (
-        derive(with_genome_text(sides, search.tiles).join(search.strands, list(STRAND)), faults=differing)
-        .groupBy(*split.columns)
-        .agg(*named(**faults))
-    )
-    allowed = scoring.allowed_cost("size")
-    # The tail starts right after one of its last few mismatches, and keeps those that follow.
-    best_cut = f"""array_min(transform(slice(reverse(tail_faults), 1, int({allowed} + 1)), (bases, kept) ->
-        struct(kept + size(filter(head_faults, at -> at <= bases)) AS mismatches, bases)))"""
-    return (
-        derive_once(compared, cut=best_cut)
-        .where(f"cut.mismatches <= {allowed} AND least(cut.bases, size - cut.bases) >= {scoring.min_anchor}")
-        .groupBy("contig", *named(start_pos="head_pos + cut.bases", end_pos="tail_pos + cut.bases - 1"))
-        .agg(*named(sequences="count(*)"))
-    )
-
-
-def unite_junctions(given: DataFrame, found: DataFrame, genome: DataFrame, overhang: int) -> DataFrame:
-    """All ``given`` junctions, and as ``is_new`` those ``found`` that spell another transcript than any better one.
-
-    Where an intron begins as its next exon does, several cuts spell the same transcript, and a read would fit them
-    all. Such cuts become equal when each is moved left for as long as the bases before both its ends agree.
-    """
-    given = derive(given.select(*JUNCTION).distinct(), is_new="false", sequences="0L")
-    junctions = given.unionByName(derive(found, is_new="true")).selectExpr(
-        "contig", "struct(is_new, -sequences AS rank, start_pos, end_pos) AS junction"
-    )
-    sides = derive(junctions, end_pos="explode(array(junction.start_pos - 1, junction.end_pos))")
-    texts = with_genome_text(derive(sides, start_pos=f"end_pos - {overhang}"), genome_tiles(genome))
-    agrees = f"substr(one, -back, 1) = substr(other, -back, 1) AND substr(one, -back, 1) != binary('{UNKNOWN}')"
-    first_difference = f"array_min(filter(sequence(1, {overhang + 1}), back -> NOT ({agrees})))"
-    slack = f"IF(sides = 2, least({first_difference} - 1, {overhang}), 0)"
-    compared = texts.groupBy("contig", "junction").agg(
-        *named(one="binary(min(genome))", other="binary(max(genome))", sides="count(*)")
-    )
-    leftmost = named(start=f"junction.start_pos - {slack}", size="junction.end_pos - junction.start_pos")
-    best = compared.groupBy("contig", *leftmost).agg(*named(junction="min(junction)")).select("contig", "junction.*")
-    return given.drop("sequences").union(best.where("is_new").select(*JUNCTION, "is_new"))
-
-
-def junction_contigs(genome: DataFrame, junctions: DataFrame, overhang: int) -> DataFrame:
-    """Each distinct junction as a contig of its own, in the shape of the genome's blocks.
-
-    It holds the ``overhang`` bases before the intron, which end at position ``overhang``, and directly after them
-    those behind it. Its name is the junction's three coordinates, joined by tabs.
-    """
-    before = f"first_base - {overhang}, first_base - 1, 1"
-    behind = f"last_base + 1, last_base + {overhang}, {overhang + 1}"
-    flanks = (
-        junctions.select(*JUNCTION)
-        .toDF("contig", "first_base", "last_base")
-        .selectExpr(
+from strandloom.operators.local_alignment import STRAND_BASES, AlignmentSearch
+from strandloom.operators.matches import TRACK, chained
+from strandloom.storage import stage
+
+_NODE = (*TRACK, "size", "diagonal")
+_IN_TRACK = f"PARTITION BY {', '.join(TRACK)}"
+
+
+class SplicedSearch(AlignmentSearch):
+    """Reads whose exact matches are found once, for any number of passes with different junctions."""
+
+    def __init__(self, reads: DataFrame, genome: Genome, scores: SpliceScores = SpliceScores()):
+        super().__init__(reads, genome, scores)
+        self._anchors = stage(self.matches().select(*_NODE).distinct(), "anchors")
+
+    def gates(self, junctions: DataFrame) -> DataFrame:
+        """Both ends of each junction, with the few bases ``before`` and ``behind`` it, whatever the reads' length."""
+        anchor, cost = self.scores.min_anchor, f"{self.scores.known_intron} + bigint(is_new)"
+        sides = junctions.selectExpr(
             "contig",
-            r"concat_ws('\t', contig, first_base, last_base) AS name",
-            f"stack(2, {before}, {behind}) AS (start_pos, end_pos, new_start)",
+            "start_pos AS intron_pos",
+            "end_pos - start_pos + 1 AS skip",
+            f"{cost} AS cost",
+            f"explode(array(start_pos - {anchor}, end_pos + 1)) AS start_pos",
+        )
+        texts = with_genome_text(derive(sides, end_pos=f"start_pos + {anchor - 1}"), self.index.tiles)
+        words = texts.groupBy("contig", "intron_pos", "skip", "cost").agg(
+            *named(
+                before="max(genome) FILTER (WHERE start_pos < intron_pos)",
+                behind="max(genome) FILTER (WHERE start_pos > intron_pos)",
+            )
+        )
+        ends = derive(words.dropna(), start_pos="explode(array(intron_pos, intron_pos + skip))")
+        return broadcast_if_small(derive(ends, end_pos="start_pos"))
+
+    def _crossings(self, nodes: DataFrame, gates: DataFrame) -> DataFrame:
+        """The junctions with an end on a node, where the read spells both sides with at most one mismatch each."""
+        anchor = self.scores.min_anchor
+        spans = derive(nodes, start_pos=f"diagonal + {anchor}", end_pos=f"diagonal + size - {anchor}")
+        met = derive(overlap_join(spans.where("start_pos <= end_pos"), gates), offset="other_start - diagonal")
+        word = f"substr(seq, IF(is_reverse, size - offset, offset) - {anchor - 1}, {2 * anchor})"
+        read = derive(derive(met.join(self.reads.select("read_id", "seq"), "read_id"), seq=word), word=STRAND_BASES)
+        fits = f"greatest(levenshtein(left(word, {anchor}), before), levenshtein(right(word, {anchor}), behind)) <= 1"
+        crossing = "struct(offset, intron_pos - offset AS source, intron_pos - offset + skip AS target, cost)"
+        return read.where(fits).selectExpr(*TRACK, "size", f"{crossing} AS crossing")
+
+    def _graph(self, anchors: DataFrame, junctions: DataFrame) -> DataFrame:
+        """Nodes, some with a ``crossing`` into them. Each turn goes one exon further from the nodes that are new."""
+        gates, found, newest = self.gates(junctions), [], anchors
+        ends = "stack(2, crossing.source, NULL, crossing.target, crossing) AS (diagonal, crossing)"
+        while True:
+            crossings, seen = counted(self._crossings(newest, gates).selectExpr(*TRACK, "size", ends), rows="count(*)")
+            known = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), found, anchors)
+            found.append(stage(crossings, "crossings"))
+            if not seen.get["rows"]:
+                return known.unionByName(found[-1], allowMissingColumns=True)
+            newest = found[-1].select(*_NODE).subtract(known.select(*_NODE))
+
+    def _loci(self, bands: DataFrame) -> DataFrame:
+        """Group bands so that any two within ``max_introns`` share a ``locus``, and no locus spans twice as much."""
+        reach = self.scores.max_introns
+        chains = derive(chained(bands, "chain", "low", reach), stretch=f"(low - chain) div {reach}")
+        ended = derive(chains, last=f"greatest(max(stretch) OVER ({_IN_TRACK}, chain) - 1, 0)")
+        stretches = derive(ended, stretch="explode(sequence(greatest(stretch - 1, 0), least(stretch, last)))")
+        return derive(stretches, locus=f"chain + stretch * {reach}").drop("chain", "stretch", "last")
+
+    def _best_paths(self, anchors: DataFrame, junctions: DataFrame) -> DataFrame:
+        """The place of each read that has one best path through all its graphs."""
+        nodes = chained(self.by_read(self._graph(anchors, junctions)), "low", "diagonal", 2 * self.scores.max_gaps)
+        bands = nodes.groupBy(*TRACK, "size", "low").agg(
+            *named(high="max(diagonal)", crossings="sort_array(collect_set(crossing))")
         )
-    )
-    blocks = derive(genome.where("bases != ''"), end_pos="start_pos + length(bases) - 1")
-    return overlap_join(blocks, flanks.where("start_pos <= end_pos")).selectExpr(
-        "name AS contig",
-        f"new_start + {OVERLAP_START} - other_start AS start_pos",
-        f"substr(bases, {OVERLAP_START} - start_pos + 1, {OVERLAP_BASES}) AS bases",
-    )
-
-
-def place_across_junctions(
-    reads: DataFrame, genome: DataFrame, junctions: DataFrame, overhang: int, scoring: Scoring = SPLICED
-) -> DataFrame:
-    """``place_reads`` on the genome and its junctions; a read that crosses one gets an N or a D in its ``cigar``."""
-    on_junction = r"contains(contig, '\t')"
-    is_anchored = f"least({overhang} - start_pos + 1, end_pos - {overhang}) >= {scoring.min_anchor}"
-    extended = genome.unionByName(junction_contigs(genome, junctions, overhang))
-    placed = place_reads(reads, extended, replace(scoring, max_gap=0), allowed=f"NOT {on_junction} OR {is_anchored}")
-    first_base, last_base = (rf"bigint(nullif(split_part(contig, '\t', {field}), ''))" for field in (2, 3))
-    head = f"({overhang} - pos + 1)"
-    skipped = f"{last_base} - {first_base} + 1"
-    spliced = f"concat({head}, 'M', {skipped}, IF({skipped} < {MIN_INTRON}, 'D', 'N'), length(seq) - {head}, 'M')"
-    return derive(
-        placed,
-        contig=r"substring_index(contig, '\t', 1)",
-        pos=f"IF({on_junction}, {first_base} - {head}, pos)",
-        cigar=f"IF({on_junction}, {spliced}, cigar)",
-    )
+        loci = self.with_texts(self._loci(bands)).groupBy(*TRACK, "size", "locus")
+        listed = "sort_array(collect_list(struct(low, high, start_pos, genome, crossings)))"
+        searches = loci.agg(*named(bands=listed, floor=str(self.scores.min_score)))
+        return self.best_places(self.solve(searches, slack=0)).where("mapq > 0")
+
+    def _mostly_aligned(self, places: DataFrame) -> DataFrame:
+        needed = f"{self.scores.min_aligned} * least(length(rtrim('A', seq)), length(ltrim('T', seq)))"
+        sizes = self.reads.selectExpr("read_id", f"length(seq) - {needed} AS max_clipped")
+        return places.join(sizes, "read_id").where("clipped <= max_clipped").drop("max_clipped")
+
+    def with_new_junctions(self, given: DataFrame) -> DataFrame:
+        """The first pass: the ``given`` junctions, and as ``is_new`` all others that a read's best path crosses."""
+        given = derive(given.select(*JUNCTION).distinct(), is_new="false")
+        split = derive(self._anchors, diagonals=f"count(*) OVER ({_IN_TRACK})").where("diagonals > 1")
+        paths = self._best_paths(stage(self._anchors.join(split, "read_id", "left_semi"), "split-reads"), given)
+        spliced = self._mostly_aligned(paths.where("contains(cigar, 'N')"))
+        skips = spliced.selectExpr("contig", f"inline({operations('N')})")
+        found = skips.selectExpr("contig", "start_pos", "start_pos + size - 1 AS end_pos", "true AS is_new")
+        return given.union(found).groupBy(*JUNCTION).agg(*named(is_new="min(is_new)"))
+
+    def place(self, junctions: DataFrame) -> DataFrame:
+        """The second pass: all reads as from ``place_locally``, with an N in the ``cigar`` for every intron.
+
+        A read stays unmapped if it has two equally good places, or if too much of it would be clipped.
+        """
+        return self.placed_reads(self._mostly_aligned(self._best_paths(self._anchors, junctions)))

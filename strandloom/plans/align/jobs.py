@@ -1,50 +1,95 @@
 """From FASTQ to alignments."""
 
+import json
 import shlex
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.counters import counted
 from strandloom.functions import derive
+from strandloom.functions.extension import Scores, SpliceScores
 from strandloom.functions.fitting import GAPPED, Scoring
+from strandloom.functions.flags import PROPER_PAIR, has
 from strandloom.functions.text import TAB_FIELDS
-from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner, ExternalAligner, as_records
-from strandloom.operators.junctions import longest_overhang
+from strandloom.operators.aligners import (
+    INSERT_SIZES,
+    RECORD_KEY,
+    Aligner,
+    BuiltInAligner,
+    ExternalAligner,
+    LocalAligner,
+    PairAligner,
+    TwoPassAligner,
+)
+from strandloom.operators.genome_index import GenomeIndex
+from strandloom.operators.matches import MIN_MATCH, MatchSearch
+from strandloom.operators.pairing import Pairing
 from strandloom.operators.pipe import pipe_text
 from strandloom.operators.read_groups import TAGS_TEXT
-from strandloom.operators.splicing import SPLICED, find_junctions, place_across_junctions, unite_junctions
+from strandloom.plans.align.options import Indexing
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
+from strandloom.session import run_together
 from strandloom.sinks.fastq import PAIR_TEXT
 from strandloom.sinks.output import Output
 from strandloom.sources import fastq
 from strandloom.sources.inputs import Inputs, Source
-from strandloom.sources.junctions import parse_junctions
+from strandloom.sources.line_groups import Text
 from strandloom.sources.schemas import SAM_FIELDS
-from strandloom.storage import stage, staged_result, staging_scope
+from strandloom.storage import read_text, stage, staging_scope
 
-_PLACEMENT = (*RECORD_KEY, "read_name", "flag", "contig", "pos", "cigar", "mismatches")
+_PLACEMENT = (*RECORD_KEY, "read_name", "flag", "contig", "pos", "cigar")
+_INTRONS = "regexp_count(cigar, 'N')"
 
 
-def _write_records(inputs: Inputs, out: Output, aligner: Aligner, paired: bool, **reported: int) -> DataFrame:
+def _write_records(text: Text, out: Output, aligner: Aligner, paired: bool, **further: str) -> DataFrame:
+    """Align and write ``records``, and report the usual counters and ``further`` aggregates."""
     with staging_scope():
-        reads, counters = take_in_fastq(inputs.fastq, out, paired)
-        records, seen = counted(
-            aligner.align(reads, paired), mapped="count(contig)", spliced="count_if(contains(cigar, 'N'))"
-        )
+        reads, counters = take_in_fastq(text, out, paired)
+        usual = {"mapped": "count(contig)", "spliced": "count_if(contains(cigar, 'N'))"}
+        records, seen = counted(aligner.align(reads, paired), **usual, **further)
         written = out.table(records, "records")
-    out.report(**reported, **counters, **seen.get)
+    out.report(**counters, **seen.get)
     return written
 
 
+def build_genome_index(
+    spark: SparkSession, source: Source, output: str | None = None, *, indexing: Indexing = Indexing()
+) -> DataFrame:
+    """Index the genome once, so that aligning jobs can take the output as their genome index; count its seeds."""
+    index = indexing.save(Inputs(spark, source), Output.create(spark, output).path)
+    return index.seeds.groupBy("contig").count().withColumnRenamed("count", "seeds")
+
+
+def genome_index_matches(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    indexing: Indexing = Indexing(),
+    min_match: int = MIN_MATCH,
+) -> DataFrame:
+    """Write all ``matches`` of the good reads, on either strand, that are exact and can't be lengthened.
+
+    Only the saved genome index is searched. If none is given, one is first saved in the output as ``index``.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+
+    def saved_index() -> GenomeIndex:
+        return inputs.aligner_genome if inputs.paths.genome_index else indexing.save(inputs, out / "index")
+
+    reads, index = run_together(spark, lambda: stage(fastq.good_reads(inputs.fastq), "reads"), saved_index)
+    search = MatchSearch(reads, index, min_match)
+    place = ("start + 1 AS read_start", "contig", "diagonal + start AS pos", "length AS match_length")
+    return out.table(search.with_read_key(search.matches()).selectExpr(*RECORD_KEY, "is_reverse", *place), "matches")
+
+
 def align_reads_ungapped(spark: SparkSession, source: Source) -> DataFrame:
     """Place each read of the good pairs where it fits the genome best, without gaps and without any installed tool.
 
     A read stays unmapped if it has under 60 bases, over two mismatches, or two equally good places.
     """
     inputs = Inputs(spark, source)
-    records = BuiltInAligner(inputs.genome).align(stage(fastq.good_pairs(inputs.fastq), "pairs"), paired=True)
+    records = BuiltInAligner(inputs.aligner_genome).align(stage(fastq.good_pairs(inputs.fastq), "pairs"), paired=True)
     return records.select(*RECORD_KEY, "read_name", "flag", "contig", "pos", "mismatches")
 
 
@@ -61,8 +106,48 @@ def align_reads_gapped(
     The region jobs take these records as their alignments. Reads that are in no good pair go to ``quarantine``.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    written = _write_records(inputs, out, BuiltInAligner(inputs.genome, scoring), not single_end)
-    return written.select(*_PLACEMENT, "tlen")
+    written = _write_records(inputs.fastq, out, BuiltInAligner(inputs.aligner_genome, scoring), not single_end)
+    return written.select(*_PLACEMENT, "mismatches", "tlen")
+
+
+def align_reads_local(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scores: Scores = Scores(),
+    max_insert: int = 0,
+    single_end: bool = False,
+) -> DataFrame:
+    """Align each read where a stretch of it scores best, with any number of gaps, and clip the rest; write ``records``.
+
+    This suits real reads with adapter tails. Mates are placed independently, and count as a proper pair only if
+    ``max_insert`` is given. Reads that are in no good pair go to ``quarantine``.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    aligner = LocalAligner(inputs.aligner_genome, scores, max_insert)
+    written = _write_records(inputs.fastq, out, aligner, not single_end, clipped="count_if(contains(cigar, 'S'))")
+    return written.select(*_PLACEMENT, "score")
+
+
+def place_mates_together(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scores: Scores = Scores(),
+    pairing: Pairing = Pairing(),
+) -> DataFrame:
+    """Align pairs locally, with repeated or poorly matching reads beside their mates, and grade mapping qualities.
+
+    The insert sizes are learned from the input and reported in ``insert_sizes.json``. The region jobs take the
+    written ``records`` as their alignments. Reads that are in no good pair go to ``quarantine``.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    aligner = PairAligner(inputs.aligner_genome, scores, pairing, out)
+    written = _write_records(inputs.fastq, out, aligner, True, proper=f"count_if({has(PROPER_PAIR)})")
+    max_insert = json.loads(read_text(spark, out / INSERT_SIZES))["max_insert"]
+    return written.selectExpr(*_PLACEMENT, "score", "mapq", "tlen", f"{max_insert}L AS max_insert")
 
 
 def align_reads_external(
@@ -87,50 +172,44 @@ def align_reads_external(
     return written.selectExpr(*SAM_FIELDS, f"{TAGS_TEXT} AS tags")
 
 
-@dataclass(frozen=True)
-class TwoPassAligner:
-    """The built-in aligner for RNA, with which a read can cross one intron.
+def _write_spliced(inputs: Inputs, text: Text, output: str | None, scores: SpliceScores, paired: bool) -> DataFrame:
+    out = Output.create(inputs.spark, output)
+    aligner = TwoPassAligner(inputs.aligner_genome, inputs.junctions, out, scores)
+    further = {"overhang": "greatest(max(length(seq)) - 1, 0)", "multi_intron": f"count_if({_INTRONS} > 1)"}
+    return _write_records(text, out, aligner, paired, **further)
 
-    The first pass finds junctions in the reads that reach far into both exons. Together with the valid lines of
-    the junction input, if there is one, they are saved in ``out`` as ``junctions`` and extend the genome. The
-    second pass places all reads on that, also those that only just cross a junction.
-    """
-
-    inputs: Inputs
-    out: Output
-    scoring: Scoring = SPLICED
 
-    @cached_property
-    def overhang(self) -> int:
-        """How far a read can reach beyond a junction."""
-        return longest_overhang(self.inputs.fastq_lines)
+def rna_two_pass_alignment(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scores: SpliceScores = SpliceScores(),
+    single_end: bool = False,
+) -> DataFrame:
+    """Align RNA reads in two passes, so that a read can cross any number of introns, which its CIGAR shows as N.
 
-    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
-        """One record per read, with its ``mismatches``."""
-        inputs, reads = self.inputs, fastq.reads_of_pairs(reads) if paired else reads
-        found = staged_result(find_junctions)(reads, inputs.genome, self.scoring)
-        has_given = inputs.has("junctions", "junction_lines")
-        given = parse_junctions(inputs.junction_lines).where("is_valid") if has_given else found.limit(0)
-        junctions = self.out.table(unite_junctions(given, found, inputs.genome, self.overhang), "junctions")
-        placed = place_across_junctions(reads, inputs.genome, junctions, self.overhang, self.scoring)
-        return as_records(placed, paired, self.scoring.max_insert)
+    The job writes ``records``, and the given and newly found ``junctions``. A very short skip shows as a deletion.
+    """
+    inputs = Inputs(spark, source)
+    return _write_spliced(inputs, inputs.fastq, output, scores, not single_end).select(*_PLACEMENT, "mismatches")
 
 
-def rna_two_pass_alignment(
+def align_transcript_reads(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     *,
-    scoring: Scoring = SPLICED,
+    scores: SpliceScores = SpliceScores(min_aligned=0.6),
     single_end: bool = False,
 ) -> DataFrame:
-    """Align RNA reads in two passes, so that a read can cross an intron of any length, which its CIGAR shows as N.
+    """Align reads of spliced transcripts, up to whole ones with their tails, and count each read's ``introns``.
 
-    The job writes ``records``, and the given and newly found ``junctions``. A very short skip shows as a deletion.
+    It works as ``rna_two_pass_alignment`` does, but clips more generously, and takes the RNA reads of a table folder.
     """
-    inputs, out = Inputs(spark, source), Output.create(spark, output)
-    aligner = TwoPassAligner(inputs, out, scoring)
-    return _write_records(inputs, out, aligner, not single_end, overhang=aligner.overhang).select(*_PLACEMENT)
+    inputs = Inputs(spark, source)
+    written = _write_spliced(inputs, inputs.rna_fastq, output, scores, not single_end)
+    return written.selectExpr(*_PLACEMENT, "score", "mismatches", f"{_INTRONS} AS introns")
 
 
 def pipe_reads_through_command(

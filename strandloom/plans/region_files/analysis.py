@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.functions.extension import Scores, SpliceScores
 from strandloom.functions.fitting import GAPPED, Scoring
 from strandloom.operators import genes
-from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
+from strandloom.operators.aligners import RECORD_KEY, Aligner, TwoPassAligner
 from strandloom.operators.calling import Calling
 from strandloom.operators.read_groups import ReadGroup
-from strandloom.plans.align.jobs import TwoPassAligner
+from strandloom.plans.align.options import Method
 from strandloom.plans.region_files.jobs import write_fastq_regions
 from strandloom.plans.region_files.run import many_small_files
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
@@ -29,15 +30,18 @@ def fastq_to_vcf(
     routing: Routing = DEFAULT_ROUTING,
     read_group: str = "",
     aligner: Aligner | None = None,
+    method: Method = Method.WHOLE,
     scoring: Scoring = GAPPED,
+    scores: Scores = Scores(),
     calling: Calling = Calling(),
 ) -> DataFrame:
     """Take one sample's FASTQ to preprocessed ``regions`` and on to the sorted VCF ``calls``; return its records.
 
-    Without an ``aligner`` the built-in one runs, with gaps as ``scoring`` allows.
+    Without an ``aligner`` the built-in ``method`` runs: for whole reads under ``scoring``, else under ``scores``.
     """
     inputs, out, group = Inputs(spark, source), Output.create(spark, output), ReadGroup.parse(read_group)
-    files = write_fastq_regions(inputs, out, aligner or BuiltInAligner(inputs.genome, scoring), group, routing)
+    aligner = aligner or Method(method).aligner(inputs, out, scoring, scores)
+    files = write_fastq_regions(inputs, out, aligner, group, routing)
     with many_small_files(spark):
         write_calls(inputs, files, out, calling, group.sample)
     return vcf.parse_calls(read_written_lines(spark, out / CALLS), inputs.contigs).selectExpr(
@@ -60,6 +64,7 @@ def rna_fastq_to_regions_and_counts(
     *,
     routing: Routing = DEFAULT_ROUTING,
     read_group: str = "",
+    scores: SpliceScores = SpliceScores(),
 ) -> DataFrame:
     """Align RNA reads in two passes, write the preprocessed ``regions``, and count fragments per gene in ``genes``.
 
@@ -67,7 +72,8 @@ def rna_fastq_to_regions_and_counts(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     exons = parse_exons(inputs.gtf_lines)
-    files = write_fastq_regions(inputs, out, TwoPassAligner(inputs, out), ReadGroup.parse(read_group), routing)
+    aligner = TwoPassAligner(inputs.aligner_genome, inputs.junctions, out, scores)
+    files = write_fastq_regions(inputs, out, aligner, ReadGroup.parse(read_group), routing)
     with many_small_files(spark):
         touches = genes.gene_touches(files.records(), exons, within=["region_id"])
         assigned = stage(genes.assigned_genes(touches, within=["region_id"]), "fragments")

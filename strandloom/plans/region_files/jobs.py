@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import storage
 from strandloom.functions import derive, named
+from strandloom.functions.extension import Scores
 from strandloom.functions.fitting import UNGAPPED, Scoring
 from strandloom.functions.flags import DUPLICATE, has
-from strandloom.operators.aligners import RECORD_KEY, Aligner, BuiltInAligner
+from strandloom.operators.aligners import MEASURES, RECORD_KEY, Aligner
 from strandloom.operators.contigs import with_contig_idx
 from strandloom.operators.filters import PairMode, count_verdicts
 from strandloom.operators.read_groups import TAGS_TEXT, ReadGroup, replace_read_group
 from strandloom.operators.routing import route
+from strandloom.plans.align.options import Method
 from strandloom.plans.ingest.intake import take_in_fastq, take_in_sam
 from strandloom.plans.region_files.bams import add_bam_folder
 from strandloom.plans.region_files.options import Progress
@@ -148,7 +150,7 @@ def _align_once(inputs: Inputs, out: Output, aligner: Aligner, mode: PairMode) -
     def align(folder: str) -> None:
         with storage.staging_scope():
             reads, counters = take_in_fastq(inputs.fastq, out, paired)
-            aligner.align(reads, paired).drop("mismatches").write.parquet(folder)
+            aligner.align(reads, paired).drop(*MEASURES).write.parquet(folder)
         storage.write_text(spark, f"{folder}/_{REPORT}", json.dumps(counters))
 
     storage.publish_once(spark, target, align)
@@ -173,15 +175,17 @@ def fastq_to_region_files(
     progress: Progress = _IN_ONE_GO,
     read_group: str = "",
     aligner: Aligner | None = None,
+    method: Method = Method.WHOLE,
     scoring: Scoring = UNGAPPED,
+    scores: Scores = Scores(),
 ) -> DataFrame:
     """Align interleaved FASTQ and turn it into one sorted, analysis-ready output per region.
 
-    Without an ``aligner`` the built-in one runs against the job's genome, under ``scoring``.
+    Without an ``aligner`` the built-in ``method`` runs: for whole reads under ``scoring``, else under ``scores``.
     """
     inputs, group = Inputs(spark, source), ReadGroup.parse(read_group)
-    out = progress.open(inputs, output, routing=routing, read_group=group, scoring=scoring)
-    aligner = aligner or BuiltInAligner(inputs.genome, scoring)
+    out = progress.open(inputs, output, routing=routing, read_group=group, aligning=[method, scoring, scores])
+    aligner = aligner or Method(method).aligner(inputs, out, scoring, scores)
     written = write_fastq_regions(inputs, out, aligner, group, routing, progress).numbered_records()
     return written.select(
         "region_id", *RECORD_KEY, "sort_no", "read_name", "flag", "contig", "pos", "cigar", "seq", "qual", "read_group"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strandloom import storage
 from strandloom.bounded import collect_metadata, lookup_table
 from strandloom.functions import named
+from strandloom.operators.genome_index import Genome, GenomeIndex
 from strandloom.operators.read_groups import header_lines
 from strandloom.options import option
 from strandloom.sources import schemas
@@ -16,6 +17,7 @@ from strandloom.sources.bam import read_bam, read_bam_headers
 from strandloom.sources.bed import targets_from_bed
 from strandloom.sources.dictionary import parse_dictionary
 from strandloom.sources.fasta import parse_fasta
+from strandloom.sources.junctions import parse_junctions
 from strandloom.sources.line_groups import Text, TextFiles
 from strandloom.sources.lines import lines_of, read_lines
 from strandloom.sources.records import read_records
@@ -39,6 +41,7 @@ class Paths:
     targets: str | None = option("BED file of capture targets, plain or gzipped")
     known_sites: str | None = option("comma-separated VCF files or folders of known variant sites")
     genome: str | None = option("FASTA file or folder")
+    genome_index: str | None = option("output of build_genome_index, which aligners then use instead of the genome")
 
 
 Source = str | Paths
@@ -118,6 +121,11 @@ class Inputs:
             return self.fastq_lines
         return TextFiles(self.spark, [entry.path for entry in storage.list_files(self.spark, self.paths.fastq)])
 
+    @cached_property
+    def rna_fastq(self) -> Text:
+        """``fastq``, except that a folder of tables supplies its RNA reads."""
+        return self.fastq if self.paths.fastq else self._table("rna_fastq_lines", schemas.LINES, "fastq")
+
     @cached_property
     def sam_lines(self) -> DataFrame:
         """Lines of an aligner's output."""
@@ -145,6 +153,13 @@ class Inputs:
         """Lines of splice junctions."""
         return self._lines("junctions", "junction_lines")
 
+    @cached_property
+    def junctions(self) -> DataFrame:
+        """The valid splice junctions; none if the job has no such input."""
+        has_lines = self.has("junctions", "junction_lines")
+        lines = self.junction_lines if has_lines else storage.read_table(self.spark, schemas.LINES)
+        return parse_junctions(lines).where("is_valid")
+
     @cached_property
     def dictionary_lines(self) -> DataFrame:
         """Lines of the sequence dictionary."""
@@ -185,3 +200,8 @@ class Inputs:
         if self.paths.genome:
             return parse_fasta(read_lines(self.spark, self.paths.genome))
         return self._table("ref_blocks", schemas.GENOME_BLOCKS, "genome")
+
+    @cached_property
+    def aligner_genome(self) -> Genome:
+        """The saved index if one is given, or else the genome itself."""
+        return GenomeIndex.load(self.spark, self.paths.genome_index) if self.paths.genome_index else self.genome

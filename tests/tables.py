@@ -45,8 +45,9 @@ SCHEMAS = {
     "ref_blocks": {"contig": _TEXT, "start_pos": _LONG, "bases": _TEXT},
     "dict_lines": _SINGLE_FILE,
     "region_bed": _SINGLE_FILE,
-    **dict.fromkeys(("fastq_lines", "sam_lines", "vcf_lines", "gtf_lines", "count_lines", "junction_lines"), _LINES),
+    **{f"{kind}_lines": _LINES for kind in ("fastq", "rna_fastq", "sam", "vcf", "gtf", "count", "junction")},
 }
+SCHEMAS["donor2_alignments"] = SCHEMAS["alignments"]
 
 
 def write_tables(folder: Path, rows_per_group: int = 100_000, **tables: Iterable[Mapping]) -> str:

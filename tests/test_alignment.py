@@ -4,12 +4,11 @@ from itertools import product
 from random import Random
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from strandloom.functions.fitting import GAPPED
-from strandloom.operators import placement, seeds
+from strandloom.operators import genome_index, placement
 from strandloom.operators.placement import place_reads
 from strandloom.plans.align.jobs import align_reads_gapped, align_reads_ungapped, rna_two_pass_alignment
 from strandloom.plans.duplicates.jobs import mark_duplicates
@@ -18,6 +17,7 @@ from strandloom.plans.region_files.jobs import aligned_to_region_files
 from strandloom.plans.regions.options import Routing
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs, Paths
+from tests.aligning import stretches_of
 from tests.comparing import assert_same, expected, rows_of
 from tests.outputs import report, text_lines
 from tests.tables import (
@@ -32,17 +32,6 @@ from tests.tables import (
 )
 
 
-def stretches_of(tables):
-    stretches = []
-    for block in sorted(pq.read_table(f"{tables}/ref_blocks.parquet").to_pylist(), key=lambda b: tuple(b.values())):
-        contig, start, bases = block.values()
-        if stretches and stretches[-1][0] == contig and stretches[-1][1] + len(stretches[-1][2]) == start:
-            stretches[-1][2] += bases.upper()
-        else:
-            stretches.append([contig, start, bases.upper()])
-    return stretches
-
-
 def try_every_position(seq, stretches):
     places = []
     for contig, start, bases in (stretch for stretch in stretches if len(stretch[2]) >= len(seq) >= 60):
@@ -56,7 +45,7 @@ def try_every_position(seq, stretches):
 
 @pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0])
 def test_gap_free_placement_equals_brute_force(spark, awkward, monkeypatch, max_broadcast_seeds):
-    monkeypatch.setattr(seeds, "MAX_BROADCAST_SEEDS", max_broadcast_seeds)
+    monkeypatch.setattr(genome_index, "MAX_BROADCAST_SEEDS", max_broadcast_seeds)
     inputs, stretches = Inputs(spark, awkward), stretches_of(awkward)
     placed = place_reads(good_reads(inputs.fastq_lines), inputs.genome).collect()
     assert {read.mismatches for read in placed} == {0, 1, 2, None}
@@ -137,6 +126,20 @@ def test_candidates_in_a_diverged_repeat_grow_with_its_copies_and_not_their_squa
     assert counts[1] < 2.5 * counts[0]
 
 
+def test_a_very_long_read_has_one_candidate_per_place(spark, tmp_path, monkeypatch):
+    def counting(*arguments):
+        pairs = candidates(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    candidates, counts, genome = placement.candidates, [], random_bases(Random(8), 41_000)
+    monkeypatch.setattr(placement, "candidates", counting)
+    reads = lines({"a": fastq(("long", mutated(genome[500:40_500], 7, 20_000)))})
+    inputs = Inputs(spark, write_tables(tmp_path, ref_blocks=genome_blocks("chr1", genome), fastq_lines=reads))
+    placed = place_reads(good_reads(inputs.fastq_lines), inputs.genome, GAPPED)
+    assert rows_of(placed, "pos", "cigar", "mismatches") == [(501, "40000M", 2)] and counts == [1]
+
+
 @pytest.mark.parametrize("job", [align_reads_gapped, rna_two_pass_alignment])
 def test_written_records_have_pair_fields_and_get_the_right_duplicates(spark, tmp_path, job):
     genome = random_bases(Random(7), 3000)
