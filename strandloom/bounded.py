@@ -10,6 +10,7 @@ from strandloom.storage import stage
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_LOOKUP_ROWS = 20_000
 MAX_METADATA_ROWS = 5_000_000
+MAX_ONE_TASK_BYTES = 1 << 20
 
 # What a row and each of its fields take in a broadcast table, apart from their text.
 _ROW_BYTES = 32
@@ -47,3 +48,9 @@ def collect_metadata(rows: DataFrame, what: str, max_rows: int = MAX_METADATA_RO
     if head.num_rows > max_rows:
         raise ValueError(f"more than {max_rows} {what}")
     return head
+
+
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """Spare a table the shuffles of the following steps if, by Spark's estimate, they would cost more than its rows."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.coalesce(1) if size <= MAX_ONE_TASK_BYTES else rows

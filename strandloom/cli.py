@@ -12,6 +12,7 @@ from typing import get_args
 from strandloom import catalog
 from strandloom.operators.aligners import ExternalAligner
 from strandloom.operators.folding import RegionStep
+from strandloom.operators.rewriting import RegionRewrite
 from strandloom.session import build_session
 from strandloom.sources.inputs import Paths
 
@@ -43,7 +44,7 @@ def _from_group(kind: type, given: dict, prefix: str = "") -> object:
 def _options(job: Callable) -> list[inspect.Parameter]:
     """The job's parameters that can be written on a command line."""
     parameters = list(inspect.signature(job).parameters.values())[2:]
-    return [parameter for parameter in parameters if parameter.annotation is not RegionStep]
+    return [parameter for parameter in parameters if parameter.annotation not in (RegionStep, RegionRewrite)]
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -22,6 +22,8 @@ LEVELS = tuple(((8**level - 1) // 7, POSITION_BITS - 3 * level) for level in ran
 RUN = np.dtype([("contig", "<i4"), ("first", "<i4"), ("last", "<i4"), ("begin", "<i8"), ("end", "<i8")])
 
 _MAGIC = b"BAI\1"
+# Some programs keep statistics under a higher number.
+_BIN_COUNT = (8 ** len(LEVELS) - 1) // 7
 
 
 def bins_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -82,3 +84,22 @@ def decode_chunks(index: bytes) -> Iterator[tuple[int, int, int, int]]:
             number, chunks = take("<Ii")
             yield from ((contig, number, *take("<qq")) for _ in range(chunks))
         take(f"<{8 * take('<i')[0]}x")
+
+
+def offsets_around(index: bytes, contigs: np.ndarray, first: int, last: int) -> list[tuple[int, int]]:
+    """For each contig number, virtual offsets between which all records lie that start from ``first`` to ``last``.
+
+    They are the end of all bins that lie wholly before, and the begin of all that lie wholly after. So they also hold
+    for the records that an index leaves out. The number after the last contig's stands for records without one.
+    """
+    chunks = np.array(list(decode_chunks(index)), np.int64).reshape(-1, 4)
+    contig, bins, begins, ends = chunks[chunks[:, 1] < _BIN_COUNT].T
+    first_bins, bits = np.array(LEVELS)[np.searchsorted([level[0] for level in LEVELS], bins, side="right") - 1].T
+    lows = (contig << 32) + (bins - first_bins << bits)
+    highs = lows + (1 << bits) - 1
+    by_low, by_high = np.argsort(lows), np.argsort(highs)
+    passed = np.maximum.accumulate(np.append(0, ends[by_high]))
+    ahead = np.minimum.accumulate(np.append(begins[by_low], np.iinfo(np.int64).max)[::-1])[::-1]
+    before = np.searchsorted(highs[by_high], (contigs << 32) + first)
+    up_to = np.searchsorted(lows[by_low], (contigs << 32) + last, side="right")
+    return list(zip(passed[before].tolist(), ahead[up_to].tolist()))

@@ -2,7 +2,7 @@
 
 import re
 import struct
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -177,8 +177,20 @@ def encode_records(batch: pa.RecordBatch) -> pa.Array:
     return pc.binary_join_element_wise(heads, rests, b"")
 
 
-def decode_records(records: Sequence[bytes]) -> dict[str, pa.Array | np.ndarray]:
-    """The columns that ``encode_records`` takes, without ``end``; ``tags`` stay encoded; missing is null."""
+def _decode_bases(bases: np.ndarray, packed: tuple, scored: tuple) -> dict[str, pa.Array]:
+    (pairs, pair_bounds), (scores, bounds) = packed, scored
+    nibbles = np.delete(np.column_stack([pairs >> 4, pairs & 15]), 2 * pair_bounds[1:][bases % 2 == 1] - 1)
+    has_scores = (bases > 0) & (np.append(scores, _NO_SCORE)[bounds[:-1]] != _NO_SCORE)
+    quals = byte_strings(np.minimum(scores, ord("~") - SANGER_OFFSET) + SANGER_OFFSET, bounds)
+    seqs = byte_strings(_LETTERS[nibbles], bounds)
+    return {"seq": pc.if_else(bases > 0, seqs, None), "qual": pc.if_else(has_scores, quals, None)}
+
+
+def decode_records(records: Sequence[bytes], with_bases: bool = True) -> dict[str, pa.Array | np.ndarray]:
+    """The columns that ``encode_records`` takes, without ``end``; ``tags`` stay encoded; missing is null.
+
+    ``seq`` and ``qual`` are most of the work, and can be skipped.
+    """
     data, bounds = np.frombuffer(b"".join(records), np.uint8), bounds_of(np.fromiter(map(len, records), np.int64))
     at = bounds[:-1].copy()
 
@@ -192,10 +204,10 @@ def decode_records(records: Sequence[bytes]) -> dict[str, pa.Array | np.ndarray]
     bases, operations = fixed["bases"].astype(np.int64), fixed["operations"].astype(np.int64)
     names = pc.ascii_rtrim(byte_strings(*take(fixed["name_size"].astype(np.int64))), "\0")
     cigars = byte_strings(*take(4 * operations), pa.binary())
-    packed, packed_bounds = take((bases + 1) // 2)
-    nibbles = np.delete(np.column_stack([packed >> 4, packed & 15]), 2 * packed_bounds[1:][bases % 2 == 1] - 1)
-    scores, base_bounds = take(bases)
-    has_scores = (bases > 0) & (np.append(scores, _NO_SCORE)[base_bounds[:-1]] != _NO_SCORE)
+    if with_bases:
+        letters = _decode_bases(bases, take((bases + 1) // 2), take(bases))
+    else:
+        letters, at[:] = dict.fromkeys(("seq", "qual"), pa.nulls(len(records))), at + (bases + 1) // 2 + bases
     tags = byte_strings(*take(bounds[1:] - at), pa.binary())
 
     long_cigars, other_tags = {}, {}
@@ -204,12 +216,10 @@ def decode_records(records: Sequence[bytes]) -> dict[str, pa.Array | np.ndarray]
             before, _, moved = tags[row].as_py().partition(b"CGBI")
             end = 4 + 4 * int.from_bytes(moved[:4], "little")
             long_cigars[row], other_tags[row] = moved[4:end], before + moved[end:]
-    quals = byte_strings(np.minimum(scores, ord("~") - SANGER_OFFSET) + SANGER_OFFSET, base_bounds)
     return {name: fixed[name].astype(np.int64) for name in _NUMBERS} | {
         "read_name": names,
         "cigar": each_distinct(decode_cigar, _replaced(cigars, long_cigars), pa.string()),
-        "seq": pc.if_else(bases > 0, byte_strings(_LETTERS[nibbles], base_bounds), None),
-        "qual": pc.if_else(has_scores, quals, None),
+        **letters,
         "tags": _replaced(tags, other_tags),
     }
 
@@ -219,8 +229,8 @@ def stored_bin(record: bytes) -> int:
     return struct.unpack_from("<H", record, _FIXED.fields["bin"][1])[0]
 
 
-def records_between(blocks: BlockReader, at: int, end: int) -> Generator[bytes, None, int]:
-    """The records that begin from ``at`` up to ``end`` in ``blocks.data``; returns where the last one ends."""
+def records_between(blocks: BlockReader, at: int, end: int) -> Iterator[bytes]:
+    """The records that begin from ``at`` up to ``end`` in ``blocks.data``."""
     while at < end:
         blocks.holds(at + 4)
         record_end = at + 4 + int.from_bytes(blocks.data[at : at + 4], "little")
@@ -228,7 +238,6 @@ def records_between(blocks: BlockReader, at: int, end: int) -> Generator[bytes,
             raise ValueError("the BAM file ends inside a record")
         yield blocks.data[at:record_end]
         at = record_end
-    return at
 
 
 def plausible_record_end(blocks: BlockReader, at: int, contig_count: int) -> int | None:

@@ -26,6 +26,15 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _is_block_header(raw: bytes) -> bool:
+    return raw.startswith(_MAGIC) and raw[10:16] == _SIZE_FIELD_TAG
+
+
+def begins_with_block(file: pa.NativeFile) -> bool:
+    """Whether a file is in this format, and not plain gzip or anything else."""
+    return _is_block_header(file.read_at(_HEADER_BYTES, 0))
+
+
 class BlockWriter:
     """Compresses what is written to it into blocks on a stream."""
 
@@ -88,7 +97,7 @@ class BlockReader:
         if self.next_offset >= self._file.size():
             return False
         raw = self._compressed_block()
-        if not raw.startswith(_MAGIC) or raw[10:16] != _SIZE_FIELD_TAG:
+        if not _is_block_header(raw):
             raise ValueError(f"no BGZF block at byte {self.next_offset}")
         size = int.from_bytes(raw[16:_HEADER_BYTES], "little") + 1
         self._starts[self.next_offset] = len(self.data)
@@ -109,6 +118,12 @@ class BlockReader:
             pass
         return self._starts.get(offset, len(self.data))
 
+    def virtual_offsets(self, places: np.ndarray) -> np.ndarray:
+        """For places in ``data``: their block's offset in the file, above 16 bits for the place in the block."""
+        offsets, firsts = np.array(list(self._starts.items())).T
+        blocks = np.searchsorted(firsts, places, side="right") - 1
+        return offsets[blocks] << 16 | places - firsts[blocks]
+
     def position_of(self, at: int) -> tuple[int, int]:
         """The file offset of the block, and the place in it, of a place in the block inflated last."""
         offset, first = next(reversed(self._starts.items()))

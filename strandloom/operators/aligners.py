@@ -14,7 +14,7 @@ from strandloom.functions.fitting import UNGAPPED, Scoring
 from strandloom.operators.genome_index import Genome
 from strandloom.operators.local_alignment import MAX_MAPQ, place_locally
 from strandloom.operators.pairing import Pairing, place_pairs
-from strandloom.operators.pipe import pipe_files
+from strandloom.operators.pipe import pipe_files, pipe_streams
 from strandloom.operators.placement import place_reads
 from strandloom.options import option
 from strandloom.operators.splicing import SplicedSearch
@@ -183,9 +183,17 @@ class ExternalAligner:
                 return [*searches, [*report, self.index, *hits, *reads]]
 
     def sam_lines(self, reads: DataFrame, paired: bool) -> DataFrame:
-        """The program's output as numbered lines, one ``file_name`` per task. Staged, so it runs only once."""
+        """The program's output as numbered lines, one ``file_name`` per task. Staged, so it runs only once.
+
+        A single command is fed through pipes, and loads its index once per task. Several need the reads as files.
+        """
         texts = {"mate1": FIRST_MATE_TEXT, "mate2": SECOND_MATE_TEXT} if paired else {"mate1": fastq_text()}
-        lines = pipe_files(reads, self.commands(paired), **texts, hits1=None, hits2=None).selectExpr(
+        match self.commands(paired):
+            case [command]:
+                printed = pipe_streams(reads, command, **texts)
+            case commands:
+                printed = pipe_files(reads, commands, **texts, hits1=None, hits2=None)
+        lines = printed.selectExpr(
             "format_string('task-%06d.sam', spark_partition_id()) AS file_name",
             f"monotonically_increasing_id() % {2**33} AS line_no",
             "line_text",

@@ -85,11 +85,11 @@ class Calling:
         return tuple(default if given is None else given for given in (self.call_confidence, self.emit_confidence))
 
 
-def vcf_header(contigs: Sequence[tuple[str, int]], sample: str) -> str:
-    """The header for lines made with ``VCF_LINE``."""
+def vcf_header(contigs: Sequence[tuple[str, int]], *samples: str, field_lines: Sequence[str] = _VCF_FIELD_LINES) -> str:
+    """The header for lines made with ``VCF_LINE``, or with other fields."""
     contig_lines = (f"##contig=<ID={name},length={length}>" for name, length in contigs)
-    titles = "\t".join(["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", sample])
-    return "\n".join(["##fileformat=VCFv4.2", *_VCF_FIELD_LINES, *contig_lines, titles, ""])
+    titles = "\t".join(["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", *samples])
+    return "\n".join(["##fileformat=VCFv4.2", *field_lines, *contig_lines, titles, ""])
 
 
 def _differing_bases(batches: Iterator[pa.RecordBatch], min_score: int) -> Iterator[pa.RecordBatch]:
@@ -213,34 +213,68 @@ def _genotyped(alleles: DataFrame) -> DataFrame:
     )
 
 
+class Pileup:
+    """The evidence of one sample's ``records``. They have a ``region_id``, in which ``key`` identifies them.
+
+    A region speaks only for its own positions.
+    """
+
+    def __init__(self, records: DataFrame, key: Sequence[str], genome: DataFrame, regions: Regions, calling: Calling):
+        usable = records.where(f"{IS_USABLE} AND {QUAL_FITS_SEQ} AND {SEQ_FITS_CIGAR}")
+        usable = derive(usable, read=f"struct({', '.join(key)})")
+        self._regions, self._calling = regions, calling
+        self._blocks = aligned_blocks(usable, ["region_id", "read", "mapq"], cut=["seq", "qual"])
+        self._tiles = broadcast_if_small(genome_tiles(genome))
+        self._gaps = stage(_gaps(usable, self._tiles), "gaps")
+
+    def evidence(self, sites: DataFrame) -> DataFrame:
+        """``depth``, ``alleles`` and ``reference_odds`` at those of some calls' positions where a read has a base.
+
+        The odds are Phred-scaled, and compare the likelihood of no variant with that of the likeliest other genotype.
+        """
+        has_gap = "length(ref_allele) > 1 OR alt_allele RLIKE '[^,]{2}'"
+        points = sites.select(
+            "contig", "pos", *named(ref_base="left(ref_allele, 1)", reach=f"IF({has_gap}, length(ref_allele), NULL)")
+        )
+        owned = self._regions.locate(points, "contig", region_id="pos")
+        scores = (f"genotypes[{place}].score - {log10(prior)}D" for place, prior in enumerate(_PRIORS.values()))
+        return _genotyped(_alleles(self._blocks, self._gaps, owned, self._calling)).selectExpr(
+            "contig",
+            "pos",
+            "depth",
+            "array_compact(array_prepend(others, ref)) AS alleles",
+            f"10 * ({next(scores)} - greatest({', '.join(scores)})) AS reference_odds",
+        )
+
+    def calls(self) -> DataFrame:
+        """One row per position whose likeliest genotype has a variant, if its ``qual`` reaches the emit confidence.
+
+        ``alt_allele`` and ``allele_depths`` are lists with commas, as in a VCF; ``depth`` counts all trusted bases.
+        """
+        substitutions = _substitutions(self._blocks, self._tiles, self._calling.min_base_score)
+        differences = substitutions.unionByName(self._gaps, allowMissingColumns=True)
+        hopeful = _hopeful_sites(differences, self._regions, self._calling)
+        sites = _genotyped(_alleles(self._blocks, self._gaps, hopeful, self._calling))
+
+        call_confidence, emit_confidence = self._calling.confidences
+        # All alleles of a call are spelled over the bases of its longest deletion.
+        calls = derive(sites.where(f"size(alts) > 0 AND qual >= {emit_confidence}"), spanned="array_max(alts.deleted)")
+        spelled = "struct(alt.base || alt.inserted || substr(spanned, length(alt.deleted) + 1) AS text, alt.reads)"
+        return derive(calls, alts=f"sort_array(transform(alts, alt -> {spelled}))").selectExpr(
+            *_SITE,
+            "ref_base || spanned AS ref_allele",
+            "concat_ws(',', alts.text) AS alt_allele",
+            "round(qual, 2) AS qual",
+            f"IF(qual >= {call_confidence}, 'PASS', 'LowQual') AS filter_text",
+            "genotype",
+            "depth",
+            "concat_ws(',', string(coalesce(ref.reads, 0)), CAST(alts.reads AS array<string>)) AS allele_depths",
+            "rms_mapq",
+        )
+
+
 def call_regions(
     records: DataFrame, key: Sequence[str], genome: DataFrame, regions: Regions, calling: Calling = Calling()
 ) -> DataFrame:
-    """One row per position whose likeliest genotype has a variant, if its ``qual`` reaches the emit confidence.
-
-    ``records`` have a ``region_id``, in which ``key`` identifies them. A region calls only its own positions.
-    ``alt_allele`` and ``allele_depths`` are lists with commas, as in a VCF; ``depth`` counts all trusted bases.
-    """
-    usable = records.where(f"{IS_USABLE} AND {QUAL_FITS_SEQ} AND {SEQ_FITS_CIGAR}")
-    usable = derive(usable, read=f"struct({', '.join(key)})")
-    blocks = aligned_blocks(usable, ["region_id", "read", "mapq"], cut=["seq", "qual"])
-    tiles = broadcast_if_small(genome_tiles(genome))
-    gaps = stage(_gaps(usable, tiles), "gaps")
-    differences = _substitutions(blocks, tiles, calling.min_base_score).unionByName(gaps, allowMissingColumns=True)
-    sites = _genotyped(_alleles(blocks, gaps, _hopeful_sites(differences, regions, calling), calling))
-
-    call_confidence, emit_confidence = calling.confidences
-    # All alleles of a call are spelled over the bases of its longest deletion.
-    calls = derive(sites.where(f"size(alts) > 0 AND qual >= {emit_confidence}"), spanned="array_max(alts.deleted)")
-    spelled = "struct(alt.base || alt.inserted || substr(spanned, length(alt.deleted) + 1) AS text, alt.reads)"
-    return derive(calls, alts=f"sort_array(transform(alts, alt -> {spelled}))").selectExpr(
-        *_SITE,
-        "ref_base || spanned AS ref_allele",
-        "concat_ws(',', alts.text) AS alt_allele",
-        "round(qual, 2) AS qual",
-        f"IF(qual >= {call_confidence}, 'PASS', 'LowQual') AS filter_text",
-        "genotype",
-        "depth",
-        "concat_ws(',', string(coalesce(ref.reads, 0)), CAST(alts.reads AS array<string>)) AS allele_depths",
-        "rms_mapq",
-    )
+    """The calls of one ``Pileup``."""
+    return Pileup(records, key, genome, regions, calling).calls()

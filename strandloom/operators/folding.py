@@ -46,7 +46,7 @@ def fold_regions(routed: DataFrame, order: Sequence[str], step: RegionStep) -> D
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     def fold_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return combined((region_id, step.summarise(records)) for region_id, records in _stretches(batches))
+        return combined((region_id, step.summarise(records)) for region_id, records in by_region(batches))
 
     def fold_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return combined((row["region_id"], row) for batch in batches for row in batch.to_pylist())
@@ -57,7 +57,8 @@ def fold_regions(routed: DataFrame, order: Sequence[str], step: RegionStep) -> D
     return in_task_order.mapInArrow(fold_summaries, schema).selectExpr("region_id", *step.result)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches that are sorted by ``region_id`` at its changes."""
     for batch in batches:
         region_ids, starts = np.unique(batch["region_id"].to_numpy(), return_index=True)
         for region_id, (start, end) in zip(region_ids.tolist(), pairwise([*starts.tolist(), batch.num_rows])):

@@ -1,6 +1,7 @@
 """Running external programs inside tasks: the library's way out to tools that it doesn't replace."""
 
 import os
+import select
 import subprocess
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from strandloom.functions.arrays import text_bytes
 
 MAX_CHUNK_BYTES = 1 << 30
+MAX_LEAD_BYTES = 256 << 20
 _OUTPUT_BYTES_PER_BATCH = 4 << 20
 _ERROR_TAIL_BYTES = 4096
 
@@ -28,6 +30,17 @@ def pipe_text(rows: DataFrame, text: str, command: Sequence[str]) -> DataFrame:
     return rows.selectExpr(rf"concat({text}, '\n')").mapInArrow(partial(_pipe, list(command)), "line_text string")
 
 
+def pipe_streams(rows: DataFrame, command: Sequence[str], max_lead: int = MAX_LEAD_BYTES, **streams: str) -> DataFrame:
+    """Like ``pipe_text``, for a program that reads several inputs side by side, each once and from its start.
+
+    Each keyword names a pipe that carries its expression for every row, and an argument ``{name}`` stands for its path.
+    The program starts once per partition. Rows are fetched only when it has emptied a pipe, so memory holds a batch
+    and whatever it lags in its other inputs; a lag of more than ``max_lead`` bytes fails the task.
+    """
+    texts = rows.selectExpr(*(rf"concat({text}, '\n') AS {name}" for name, text in streams.items()))
+    return texts.mapInArrow(partial(_pipe_streams, list(command), max_lead), "line_text string")
+
+
 def pipe_files(
     rows: DataFrame, commands: Sequence[Sequence[str]], max_chunk_bytes: int = MAX_CHUNK_BYTES, **files: str | None
 ) -> DataFrame:
@@ -83,6 +96,56 @@ def _pipe(command: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator
         feeding.result()
 
 
+def _write_some(pipes: dict[BinaryIO, bytearray]) -> None:
+    """Wait for room in any of the pipes, and pass on as much of its backlog as fits. One without a reader is closed."""
+    waiting = select.poll()
+    for pipe in pipes:
+        waiting.register(pipe, select.POLLOUT)
+    waiting.poll()
+    for pipe, backlog in pipes.items():
+        try:
+            del backlog[: pipe.write(backlog) or 0]
+        except BrokenPipeError:
+            pipe.close()
+
+
+def _feed_all(pipes: Sequence[BinaryIO], batches: Iterator[pa.RecordBatch], max_lead: int) -> None:
+    """Feed one column to each pipe. No write blocks, so the program may read its inputs in any rhythm."""
+    backlogs = {pipe: bytearray() for pipe in pipes}
+    with ExitStack() as stack:
+        for pipe in pipes:
+            os.set_blocking(stack.enter_context(pipe).fileno(), False)
+        while backlogs := {pipe: backlog for pipe, backlog in backlogs.items() if not pipe.closed}:
+            if all(backlogs.values()):
+                _write_some(backlogs)
+            elif (batch := next(batches, None)) is None:
+                next(pipe for pipe, backlog in backlogs.items() if not backlog).close()
+            elif max(map(len, backlogs.values())) > max_lead:
+                raise RuntimeError(f"the program has read one input over {max_lead} bytes further than another")
+            else:
+                for pipe, backlog in backlogs.items():
+                    backlog += text_bytes(batch[pipes.index(pipe)]).data
+
+
+def _pipe_streams(command: Sequence[str], max_lead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    if first is None:
+        return
+    with ExitStack() as stack:
+        ends = [os.pipe() for _ in first.columns]
+        outlets = [stack.enter_context(open(outlet, "rb", buffering=0)) for outlet, _ in ends]
+        inlets = [stack.enter_context(open(inlet, "wb", buffering=0)) for _, inlet in ends]
+        paths = {f"{{{name}}}": f"/dev/fd/{outlet.fileno()}" for name, outlet in zip(first.column_names, outlets)}
+        arguments, shared = [paths.get(word, word) for word in command], [outlet.fileno() for outlet in outlets]
+        with ThreadPoolExecutor(1) as pool, _running(arguments, stdin=subprocess.DEVNULL, pass_fds=shared) as process:
+            # With the program as a pipe's only reader, its end frees the feeder.
+            for outlet in outlets:
+                outlet.close()
+            feeding = pool.submit(_feed_all, inlets, chain([first], batches), max_lead)
+            yield from _output_lines(process)
+            feeding.result()
+
+
 def _fill(files: dict[str, BinaryIO], batches: Iterator[pa.RecordBatch], max_bytes: int) -> None:
     written = 0
     for batch in batches:

@@ -6,10 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.bounded import lookup_table
+from strandloom.bounded import in_one_task_if_tiny, lookup_table
 from strandloom.functions import derive, named
 from strandloom.functions.text import ascii_upper
 from strandloom.operators.intervals import stretches
+from strandloom.operators.numbering import with_total_before
 
 # Sizing: 86 GiB of reads count as 50-fold coverage, and each unit of coverage asks for 25.2 regions.
 DEFAULT_COVERAGE = 50.0
@@ -88,15 +89,16 @@ def _packed(short: DataFrame, region_length: int) -> DataFrame:
 def _layout(contigs: DataFrame, wanted: int) -> DataFrame:
     """Per contig: its ``first_region``, its number of ``pieces`` and the ``stride`` from one piece to the next.
 
-    Only the lengths of the short contigs are folded in one task, and only the final numbering runs in one.
+    Only the lengths of the short contigs are folded in one task.
     """
     region_length = contigs.selectExpr(f"greatest(sum(contig_length) div {wanted}, 1L)").first()[0]
     cut = derive(contigs, pieces=f"int(greatest((contig_length + {region_length - 1}) div {region_length}, 1))")
     is_long = f"contig_length >= {region_length}"
     both = _packed(cut.where(f"NOT {is_long}"), region_length).unionByName(derive(cut.where(is_long), closes="pieces"))
-    return both.selectExpr(
+    long_ones_last = f"contig_idx + IF({is_long}, {1 << 31}L, 0L)"
+    return with_total_before(in_one_task_if_tiny(both), long_ones_last, first_region="closes").selectExpr(
         "contig AS layout_contig",
-        f"int(sum(closes) OVER (ORDER BY {is_long}, contig_idx) - closes) AS first_region",
+        "int(first_region) AS first_region",
         "pieces",
         "contig_length div pieces + 2 AS stride",
     )
@@ -132,20 +134,18 @@ class ListedRegions(Regions):
 def regions_from_bed(bed: DataFrame, contigs: DataFrame) -> DataFrame:
     """One region per valid BED line on a known contig, from the end of the line before to its own end.
 
-    Consecutive lines of one contig form a run, which is stretched over the whole contig. Lines are parsed
-    where they lie; only their contigs and ends meet in one task, to be numbered.
+    Consecutive lines of one contig form a run, which is stretched over the whole contig.
     """
-    in_file = "OVER (ORDER BY line_no)"
-    neighbours = derive(
-        derive(bed.select("line_no", "contig", "bed_end"), run_name=ascii_upper("contig")),
-        continues_run=f"lag(run_name) {in_file} = run_name",
-        run_goes_on=f"lead(run_name) {in_file} = run_name",
-        previous_end=f"lag(bed_end) {in_file}",
-    )
-    return neighbours.join(contigs, "contig").selectExpr(
-        f"row_number() {in_file} - 1 AS region_id",
+    lines = in_one_task_if_tiny(bed.select("line_no", "contig", "bed_end", *named(run_name=ascii_upper("contig"))))
+    placed = with_total_before(lines, "line_no", place="1").selectExpr("place", "struct(*) AS line")
+    sides = {"earlier": 1, "own": 0, "later": -1}
+    told = derive(placed, step="explode(sequence(-1, 1))").groupBy(F.expr("place + step"))
+    neighbours = told.agg(*named(**{side: f"max(line) FILTER (WHERE step = {step})" for side, step in sides.items()}))
+    known = neighbours.select("own.*", "earlier", "later").join(contigs, "contig")
+    return with_total_before(known, "line_no", region_id="1").selectExpr(
+        "int(region_id) AS region_id",
         "line_no",
         "contig",
-        f"IF(continues_run, previous_end + 1 - {BED_OVERLAP}, 0L) AS start_pos",
-        "IF(run_goes_on, bed_end + 1, contig_length) AS end_pos",
+        f"IF(earlier.run_name = run_name, earlier.bed_end + 1 - {BED_OVERLAP}, 0L) AS start_pos",
+        "IF(later.run_name = run_name, bed_end + 1, contig_length) AS end_pos",
     )

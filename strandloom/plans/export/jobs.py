@@ -1,5 +1,7 @@
 """Sorting, indexing and converting alignment records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from strandloom.operators.intervals import stretches
 from strandloom.operators.mates import gather_mates
 from strandloom.operators.sorting import in_order
 from strandloom.session import run_together
-from strandloom.sinks.bam import COMPRESSION_LEVEL, split_for_bam, write_bam
+from strandloom.sinks.bam import COMPRESSION_LEVEL, FILE_PER_TASK, split_for_bam, write_bam, write_indexed_bam
 from strandloom.sinks.fastq import PAIR_TEXT
 from strandloom.sinks.ordered import read_written_lines, write_lines, write_numbered
 from strandloom.sinks.output import HEADER, Output
@@ -89,25 +91,37 @@ def write_sam(spark: SparkSession, source: Source, output: str | None = None) ->
     return read_written_lines(spark, out / "sam")
 
 
-def bam_round_trip(
-    spark: SparkSession, source: Source, output: str | None = None, *, compression_level: int = COMPRESSION_LEVEL
-) -> DataFrame:
-    """Write the records as coordinate-sorted BAM files in ``bam``, and return what decoding these files gives.
-
-    Faulty records and those that the format can't hold go to ``quarantine``.
-    """
-    inputs, out = Inputs(spark, source), Output.create(spark, output)
-    header = _header(inputs)
+def export_bam(inputs: Inputs, out: Output, level: int = COMPRESSION_LEVEL, indexed: bool = False) -> str:
+    """Do the work of ``bam_round_trip`` without reading the files back, and return their folder."""
+    header, folder = _header(inputs), out / "bam"
     records = with_both_contigs(inputs.alignments, inputs.contigs)
     # Checking after the sort keeps that work out of the pass in which Spark samples for its ranges.
     fitting, _ = split_for_bam(in_order(records, _ORDER), sound_only=True)
+    write = partial(write_indexed_bam, file=FILE_PER_TASK, piece="''") if indexed else write_bam
     _, left_out = run_together(
-        spark,
-        lambda: write_bam(fitting, header, out / "bam", level=compression_level),
+        inputs.spark,
+        lambda: write(fitting, header, folder, level=level),
         lambda: out.set_aside(split_for_bam(records, sound_only=True)[1]),
     )
     out.report(left_out=left_out)
-    return read_bam(spark, storage.list_files(spark, out / "bam")).select(*SAM_FIELDS, "read_group")
+    return folder
+
+
+def bam_round_trip(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    compression_level: int = COMPRESSION_LEVEL,
+    indexed: bool = False,
+) -> DataFrame:
+    """Write the records as coordinate-sorted BAM files in ``bam``, and return what decoding these files gives.
+
+    Faulty records and those that the format can't hold go to ``quarantine``. If ``indexed``, each file gets a ``.bai``.
+    """
+    folder = export_bam(Inputs(spark, source), Output.create(spark, output), compression_level, indexed)
+    files = [entry for entry in storage.list_files(spark, folder) if entry.name.endswith(".bam")]
+    return read_bam(spark, files, columns=[*SAM_FIELDS, "read_group"])
 
 
 def alignments_to_fastq(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -116,7 +130,7 @@ def alignments_to_fastq(spark: SparkSession, source: Source, output: str | None
     Names that lack a mate, bases or qualities go to ``left_out``.
     """
     out = Output.create(spark, output)
-    fragments = gather_mates(Inputs(spark, source).alignments, *named(**on_strand(IS_REVERSE))).selectExpr(
+    fragments = gather_mates(Inputs(spark, source).alignments_once(), *named(**on_strand(IS_REVERSE))).selectExpr(
         "read_name", "mate1.seq AS seq1", "mate1.qual AS qual1", "mate2.seq AS seq2", "mate2.qual AS qual2"
     )
     is_whole = "seq1 != '' AND qual1 != '' AND seq2 != '' AND qual2 != ''"

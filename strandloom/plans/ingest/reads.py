@@ -9,11 +9,14 @@ from strandloom import storage
 from strandloom.counters import counted
 from strandloom.functions import named
 from strandloom.functions.text import LINE_BYTES
-from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT
+from strandloom.operators.numbering import with_total_before
+from strandloom.session import run_together
+from strandloom.sinks.block_text import write_block_files
+from strandloom.sinks.fastq import FIRST_MATE_TEXT, NUMBERED_PAIR_TEXT, SECOND_MATE_TEXT
 from strandloom.sinks.ordered import write_parallel_lines
 from strandloom.sinks.output import Output
 from strandloom.sources import fastq, sam
-from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.inputs import Inputs, Paths, Source
 from strandloom.sources.lines import line_totals
 
 
@@ -53,6 +56,33 @@ def split_mates(spark: SparkSession, source: Source, output: str | None = None)
     return pairs
 
 
+def chunk_bgzf_fastq(
+    spark: SparkSession, source: Source, output: str | None = None, *, chunk_bases: int = 50_000
+) -> DataFrame:
+    """Cut FASTQ files into gzipped ``chunks`` of whole pairs and about ``chunk_bases`` bases; return these, read back.
+
+    Many tasks read one block-compressed or plain file, and no copy of it is made. A pair's chunk follows from the
+    bases of its file's earlier pairs. Reads that are in no good pair go to ``quarantine``.
+    """
+    if chunk_bases < 1:
+        raise ValueError("chunk_bases must be at least 1")
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    assembled = fastq.assemble_pairs(inputs.fastq)
+    pairs = assembled.where("status = 'ok'").drop("status", "raw_lines")
+    placed = with_total_before(pairs, "pair_no", ["file_name"], bases="length(seq1) + length(seq2)")
+    name = f"format_string('chunk-%s-%09d.fq.gz', url_encode(file_name), bases div {chunk_bases})"
+    chunks, broken_pairs = run_together(
+        spark,
+        lambda: write_block_files(placed, out / "chunks", name, ["pair_no"], NUMBERED_PAIR_TEXT),
+        lambda: out.set_aside(assembled.where("status != 'ok'")),
+    )
+    out.report(chunks=chunks, broken_pairs=broken_pairs)
+    origin, number = (f"regexp_extract(file_name, '^chunk-(.*)-([0-9]+)', {group})" for group in (1, 2))
+    place = named(file_name=f"url_decode({origin})", chunk_no=f"bigint({number})", sort_no="pair_no + 1")
+    written = fastq.good_pairs(Inputs(spark, Paths(fastq=out / "chunks")).fastq)
+    return written.select(*place, "read_name", "seq1", "qual1", "seq2", "qual2")
+
+
 def read_sam(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Parse SAM text into typed records, one row per line that isn't a header.
 

@@ -23,7 +23,7 @@ from strandloom.sources.inputs import Inputs, Source
 
 def alignment_spans(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each record's read length, its span and end on the genome, and its unclipped 5-prime position."""
-    return derive(Inputs(spark, source).alignments, is_placed=cigar.IS_PLACED, span=cigar.SPAN).selectExpr(
+    return derive(Inputs(spark, source).alignments_once(), is_placed=cigar.IS_PLACED, span=cigar.SPAN).selectExpr(
         "rec_id",
         f"{cigar.READ_LENGTH} AS read_length",
         "span",
@@ -80,7 +80,7 @@ def repair_qualities(
 def clean_alignments(spark: SparkSession, source: Source) -> DataFrame:
     """Soft-clip alignments that run past their contig's end, and zero the mapping quality of unmapped reads."""
     inputs = Inputs(spark, source)
-    return clean(with_contigs(inputs.alignments, inputs.contigs)).select("rec_id", "mapq", "cigar", "clipped")
+    return clean(with_contigs(inputs.alignments_once(), inputs.contigs)).select("rec_id", "mapq", "cigar", "clipped")
 
 
 def set_read_group(
@@ -107,5 +107,5 @@ def set_read_group(
 
 def pair_mates(spark: SparkSession, source: Source) -> DataFrame:
     """Bring the mates of each fragment together across files, with the pair's status and insert size."""
-    pairs = describe_pairs(gather_extents(Inputs(spark, source).alignments))
+    pairs = describe_pairs(gather_extents(Inputs(spark, source).alignments_once()))
     return pairs.select("read_name", "first_rec_id", "second_rec_id", "status", "insert_size", "repeats")

@@ -1,8 +1,13 @@
 """Run-level summaries and base quality recalibration."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.functions import derive, flags, named
+from strandloom.functions.cigar import READ_LENGTH
 from strandloom.functions.flags import IS_MAPPED, IS_PRIMARY, has
 from strandloom.operators import load, qualities, recalibration
 from strandloom.sinks.output import Output
@@ -28,10 +33,29 @@ def flag_summary(spark: SparkSession, source: Source) -> DataFrame:
         "low_mapq": f"{mapped} AND mapq < {flags.CONFIDENT_MAPQ}",
     }
     counts = named(records="count(*)", **{name: f"count_if({condition})" for name, condition in conditions.items()})
-    summary = Inputs(spark, source).alignments.groupBy("read_group").agg(*counts)
+    summary = Inputs(spark, source).alignments_once("read_group", "flag", "mapq").groupBy("read_group").agg(*counts)
     return derive(summary, mapped_share="try_divide(mapped, primaries)")
 
 
+def summarise_selections(inputs: Inputs, filters: Mapping[str, str]) -> DataFrame:
+    """The result of ``query_bam_table`` for each of several filters, under its ``filter_name``."""
+    keys = ("contig", "read_group", "flag")
+    totals = {"records": "count(*)", "bases": f"sum({READ_LENGTH})", "min_pos": "min(pos)", "max_pos": "max(pos)"}
+    selections = (
+        inputs.alignments_once(*keys, "pos", "seq", where=condition).withColumn("filter_name", F.lit(name))
+        for name, condition in filters.items()
+    )
+    return reduce(DataFrame.union, selections).groupBy("filter_name", *keys).agg(*named(**totals))
+
+
+def query_bam_table(spark: SparkSession, source: Source, *, where: str = "true") -> DataFrame:
+    """Count the records and bases that meet an SQL filter, by contig, read group and flag.
+
+    BAM files are queried in place, in one pass. Of an indexed file, a filter on contig and position reads only a part.
+    """
+    return summarise_selections(Inputs(spark, source), {"": where}).drop("filter_name")
+
+
 def quality_encoding_by_file(spark: SparkSession, source: Source) -> DataFrame:
     """Guess each aligned file's quality encoding from its first read, and show how well the rest fit that guess."""
     return qualities.encoding_by_file(Inputs(spark, source).alignments)

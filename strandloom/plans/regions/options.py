@@ -34,9 +34,9 @@ class Routing:
         coverage = estimate_coverage(read_input_bytes(inputs)) if self.coverage_from_size else self.coverage
         return EvenRegions(inputs.contigs, coverage)
 
-    def alignments(self, inputs: Inputs) -> DataFrame:
-        """The job's alignments, routed."""
-        return route(inputs.alignments, self.regions(inputs), self.mode)
+    def alignments(self, inputs: Inputs, once: bool = False) -> DataFrame:
+        """The job's alignments, routed. If they are read only ``once``, no copy of BAM files is made."""
+        return route(inputs.alignments_once() if once else inputs.alignments, self.regions(inputs), self.mode)
 
 
 DEFAULT_ROUTING = Routing()

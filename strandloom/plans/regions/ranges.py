@@ -7,18 +7,20 @@ from strandloom.functions.text import interval_text, tab_joined
 from strandloom.operators import ranges
 from strandloom.operators.contigs import CONTIG_ORDER, with_contig_idx
 from strandloom.operators.salting import with_group_totals
+from strandloom.operators.site_catalog import SiteCatalog
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
 from strandloom.sinks.ordered import write_lines_by
 from strandloom.sinks.output import Output
 from strandloom.sources.bed import target_intervals
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.storage import stage
 
 _BED_LINE = tab_joined("contig", "string(bed_start)", "string(bed_end)")
 _BED_ORDER = ("bed_start", "bed_end")
 
 
 def _covered(inputs: Inputs, routing: Routing) -> DataFrame:
-    return ranges.covered(routing.alignments(inputs), within=["region_id"])
+    return ranges.covered(routing.alignments(inputs, once=True), within=["region_id"])
 
 
 def _deliver(out: Output, rows: DataFrame, contigs: DataFrame, order: tuple[str, ...], line: str) -> DataFrame:
@@ -82,10 +84,18 @@ def region_known_sites(
     routing: Routing = DEFAULT_ROUTING,
     padding: int = ranges.SITE_PADDING,
 ) -> DataFrame:
-    """Cut the catalogs of known sites down to each region's padded ranges, and write them as sorted VCF lines."""
+    """Cut the catalogs of known sites down to each region's padded ranges, and write them as sorted VCF lines.
+
+    Given a stored site catalog, the job opens only the tiles that these ranges touch.
+    """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
+    bed = ranges.padded(_covered(inputs, routing), padding)
+    if inputs.paths.site_catalog:
+        bed, catalog = stage(bed, "padded"), SiteCatalog.load(spark, inputs.paths.site_catalog)
+        known = catalog.sites_near(derive(bed, start_pos="bed_start + 1", end_pos="bed_end"))
+    else:
+        known = inputs.known_sites
     alt_text = "IF(array_max(alt_alleles) IS NULL, '.', array_join(alt_alleles, ','))"
-    sites = derive(inputs.known_sites, alt_text=alt_text).drop("alt_alleles", "allele_freq")
-    wanted = ranges.sites_within(sites, ranges.padded(_covered(inputs, routing), padding))
+    wanted = ranges.sites_within(derive(known, alt_text=alt_text).drop("alt_alleles", "allele_freq"), bed)
     fields = ("contig", "string(pos)", "coalesce(site_name, '.')", "coalesce(ref_allele, '.')", "alt_text")
     return _deliver(out, wanted, inputs.contigs, ("pos", "file_name"), tab_joined(*fields, "array_repeat('.', 3)"))

@@ -4,15 +4,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom import storage
 from strandloom.functions import derive, flags, named
 from strandloom.operators import load
 from strandloom.operators.contigs import REGION_ORDER, with_contig_idx
 from strandloom.operators.filters import PairMode
 from strandloom.operators.folding import RegionStep, fold_regions
+from strandloom.operators.mate_overlap import MATE_OVERLAP_MASKING
 from strandloom.operators.mates import describe_pairs, gather_extents
 from strandloom.operators.regions import DEFAULT_COVERAGE, EvenRegions
+from strandloom.operators.rewriting import RegionRewrite, rewrite_regions
 from strandloom.operators.routing import route, with_region_ids
 from strandloom.plans.regions.options import DEFAULT_ROUTING, Routing
+from strandloom.session import run_together
+from strandloom.sinks.ordered import read_ordered
+from strandloom.sinks.output import HEADER, Output
+from strandloom.sinks.sam import Header
 from strandloom.sources import sam
 from strandloom.sources.inputs import Inputs, Source
 
@@ -23,14 +30,14 @@ _DROPPING_SPLIT_PAIRS = Routing(PairMode.DROP_SPLIT)
 
 def assign_regions(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Route each kept record to every region in which it or its mate starts or ends; the first is its home."""
-    return routing.alignments(Inputs(spark, source)).select(*ROUTE_COLUMNS)
+    return routing.alignments(Inputs(spark, source), once=True).select(*ROUTE_COLUMNS)
 
 
 def region_read_counts(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Count the records that each region would get, and its load against the mean of the used regions."""
     inputs = Inputs(spark, source)
     regions = routing.regions(inputs)
-    hits = route(inputs.alignments, regions, routing.mode).select("region_id", "is_home")
+    hits = route(inputs.alignments_once(), regions, routing.mode).select("region_id", "is_home")
     counts = (
         hits.union(regions.table.selectExpr("region_id", "NULL"))
         .groupBy("region_id")
@@ -63,7 +70,7 @@ def split_pair_links(spark: SparkSession, source: Source, *, coverage: float = D
     """Count the pairs that link regions of two contigs: possible rearrangements, which dropping such pairs hides."""
     inputs = Inputs(spark, source)
     regions = EvenRegions(inputs.contigs, coverage)
-    pairs = describe_pairs(gather_extents(inputs.alignments)).where("status = 'split'")
+    pairs = describe_pairs(gather_extents(inputs.alignments_once())).where("status = 'split'")
     for mate in ("mate1", "mate2"):
         indexed = with_contig_idx(derive(pairs, contig=f"{mate}.contig"), inputs.contigs)
         located = regions.locate(indexed, "contig", region=f"{mate}.pos").where("region IS NOT NULL")
@@ -139,3 +146,29 @@ def region_custom_step(
     inputs = Inputs(spark, source)
     routed = with_contig_idx(routing.alignments(inputs), inputs.contigs)
     return fold_regions(routed, [*REGION_ORDER, "rec_id"], step)
+
+
+def region_rewrite_step(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    routing: Routing = DEFAULT_ROUTING,
+    step: RegionRewrite = MATE_OVERLAP_MASKING,
+) -> DataFrame:
+    """Have the caller's ``step`` rewrite each region's sorted records, and write them as sorted ``regions``.
+
+    The default step masks the quality of every base whose position the other mate has already read.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    routed = routing.alignments(inputs)
+    rewritten = rewrite_regions(routed, inputs.contigs, step)
+    writer = rewritten.write.options(**storage.MANY_FILES_OPTIONS).partitionBy("region_id")
+    run_together(
+        spark,
+        lambda: storage.publish_once(spark, out / "regions", writer.parquet),
+        lambda: out.note(HEADER, Header.of(inputs.contigs, inputs.read_group_lines).text),
+    )
+    added = [name for name in rewritten.columns if name not in (*routed.columns, "contig_idx")]
+    written = read_ordered(spark, out / "regions", rewritten.schema, by="region_id")
+    return written.select("region_id", "rec_id", "sort_no", "qual", *added)

@@ -44,4 +44,5 @@ def junction_support(spark: SparkSession, source: Source, output: str | None = N
 
 def spliced_read_junctions(spark: SparkSession, source: Source) -> DataFrame:
     """Collect junctions from the N operations of aligned reads, where no first aligner pass supplies them."""
-    return junctions.junctions_of_reads(Inputs(spark, source).alignments)
+    records = Inputs(spark, source).alignments_once("read_name", "flag", "contig", "pos", "mapq", "cigar")
+    return junctions.junctions_of_reads(records)

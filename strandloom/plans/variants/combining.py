@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.counters import counted
 from strandloom.operators import variants
 from strandloom.operators.contigs import with_contig_idx
+from strandloom.operators.site_catalog import SiteCatalog
 from strandloom.operators.sorting import in_order
 from strandloom.session import run_together
 from strandloom.sinks.ordered import read_written_lines, write_lines
 from strandloom.sinks.output import Output
 from strandloom.sources import vcf
+from strandloom.sources.bed import target_intervals
 from strandloom.sources.inputs import Inputs, Source
 
 COMBINED = "combined"
@@ -88,3 +90,20 @@ def merge_known_sites(spark: SparkSession, source: Source, output: str | None =
     catalog, count = run_together(spark, lambda: out.table(merged, "catalog"), lambda: out.set_aside(unused, "unused"))
     out.report(rows_without_allele=count)
     return catalog.drop("contig_idx")
+
+
+def catalog_fetch(
+    spark: SparkSession, source: Source, output: str | None = None, *, tile_bits: int | None = None
+) -> DataFrame:
+    """Write the known alleles that overlap each target as ``fetched``, opening only those tiles of a stored catalog.
+
+    If no site catalog is given, the known sites are first stored in the output as ``catalog``, for later runs to name.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    if inputs.paths.site_catalog:
+        catalog = SiteCatalog.load(spark, inputs.paths.site_catalog)
+    else:
+        catalog = SiteCatalog.save(inputs.known_sites, inputs.contigs, out / "catalog", tile_bits)
+    allele = ("contig", "pos", "ref_allele", "alt_allele", "site_name", "max_freq")
+    fetched = catalog.alleles_in(target_intervals(inputs.targets))
+    return out.table(fetched.select("target_id", *allele, "shared_bases"), "fetched")

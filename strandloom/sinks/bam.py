@@ -133,7 +133,7 @@ def _by_stem(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[
 
 
 @contextmanager
-def _published(path: str, name: str) -> Iterator[pa.NativeFile]:
+def published(path: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream whose file gets its name in the folder ``path`` only when it is complete."""
     system, folder = bgzf.locate(path)
     unfinished = f"{folder}/_attempt-{TaskContext.get().taskAttemptId()}"
@@ -144,7 +144,7 @@ def _published(path: str, name: str) -> Iterator[pa.NativeFile]:
 
 def _write_files(path: str, start: bytes, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stem, slices in _by_stem(batches):
-        with _published(path, f"{stem}.bam") as stream:
+        with published(path, f"{stem}.bam") as stream:
             writer, count = bgzf.BlockWriter(stream, level), 0
             writer.write(start)
             for _, encoded in slices:
@@ -188,12 +188,12 @@ def _join_pieces(path: str, header: Header, level: int, batches: Iterator[pa.Rec
     start = bam.encode_header(header.text, header.contigs)
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for file, (*pieces,) in groupby(rows, itemgetter("file")):
-        with _published(path, f"{file}.bam") as stream:
+        with published(path, f"{file}.bam") as stream:
             head = bgzf.BlockWriter(stream, level)
             head.write(start)
             head.finish(ends_file=False)
             runs = np.concatenate([_copy_piece(piece, stream) for piece in pieces])
             bgzf.BlockWriter(stream, level).finish()
-        with _published(path, f"{file}.bam.bai") as stream:
+        with published(path, f"{file}.bam.bai") as stream:
             stream.write(bai.encode_index(runs, len(header.contigs)))
         yield pa.record_batch({"file_name": [f"{file}.bam"], "records": [sum(piece["records"] for piece in pieces)]})

@@ -1,11 +1,13 @@
 """FASTQ text. A read or a pair is one row of several lines, so no file or process ever gets half of it."""
 
 
-def fastq_text(seq: str = "seq", qual: str = "qual") -> str:
+def fastq_text(seq: str = "seq", qual: str = "qual", name_suffix: str = "") -> str:
     """The four lines of a read, without the last line end."""
-    return rf"concat('@', read_name, '\n', {seq}, '\n+\n', {qual})"
+    return rf"concat('@', read_name, '{name_suffix}\n', {seq}, '\n+\n', {qual})"
 
 
 FIRST_MATE_TEXT = fastq_text("seq1", "qual1")
 SECOND_MATE_TEXT = fastq_text("seq2", "qual2")
 PAIR_TEXT = rf"concat({FIRST_MATE_TEXT}, '\n', {SECOND_MATE_TEXT})"
+# With mate numbers, a name that itself ends in one is read back unchanged.
+NUMBERED_PAIR_TEXT = rf"concat({fastq_text('seq1', 'qual1', '/1')}, '\n', {fastq_text('seq2', 'qual2', '/2')})"

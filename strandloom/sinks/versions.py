@@ -15,11 +15,16 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.list_names(spark, path) if name.startswith(_PREFIX)]
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder, which doesn't exist yet, that the table's next version gets."""
+    last = max((int(name.removeprefix(_PREFIX)) for name in _versions(spark, path)), default=0)
+    return f"{path}/{_PREFIX}{last + 1:06d}"
+
+
 def save_version(rows: DataFrame, path: str, **counters: str) -> tuple[DataFrame, dict]:
     """Make ``rows`` the table's current content and report the aggregates ``counters`` with it; return both."""
     spark = rows.sparkSession
-    last = max((int(name.removeprefix(_PREFIX)) for name in _versions(spark, path)), default=0)
-    target = f"{path}/{_PREFIX}{last + 1:06d}"
+    target = next_version(spark, path)
     observed, seen = counted(rows, **counters)
 
     def write(folder: str) -> None:

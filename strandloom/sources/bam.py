@@ -1,7 +1,7 @@
 """BAM files as alignment records, read in parallel splits and without an index."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate, batched, chain, groupby
 from math import ceil
@@ -11,16 +11,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strandloom.formats import bam, bgzf
+from strandloom.formats.bai import BLOCK_BITS
+from strandloom.functions import derive
+from strandloom.functions.flat import bounds_of
 from strandloom.session import shuffle_tasks
 from strandloom.sources import schemas
 from strandloom.storage import FileEntry
 
 SPLIT_BYTES = 32 << 20
 RECORDS_PER_BATCH = 4_000
+MAX_SPLITS_PER_TASK = 8
 
-_MAX_SPLITS_PER_TASK = 8
+# A record has more than two to this power of bytes.
+_MIN_RECORD_BITS = 5
 _TAG_FIELDS = pa.struct({"read_group": pa.string(), "lib": pa.string(), "tags": pa.list_(pa.string())})
 # This many plausible records in a row mark the first record of a split.
 _CHAIN_LENGTH = 4
@@ -35,24 +41,37 @@ def _listing(spark: SparkSession, files: Sequence[FileEntry], **further: list) -
     return spark.createDataFrame(pa.table(dict(zip(FileEntry._fields, zip(*files))) | further))
 
 
+def record_schema(columns: Collection[str] = ()) -> StructType:
+    """Those fields of ``ALIGNMENTS`` that are among ``columns``, or all if none is named."""
+    fields = StructType.fromDDL(schemas.ALIGNMENTS)
+    return StructType([field for field in fields if not columns or field.name in columns])
+
+
 def read_bam(
-    spark: SparkSession, files: Sequence[FileEntry], split_bytes: int = SPLIT_BYTES, first_split: int = 0
+    spark: SparkSession,
+    files: Sequence[FileEntry],
+    split_bytes: int = SPLIT_BYTES,
+    first_split: int = 0,
+    columns: Collection[str] = (),
 ) -> DataFrame:
     """The records of the files. ``rec_id`` rises in file order, with gaps, from that of split ``first_split`` on.
 
     A task inflates one split of ``split_bytes`` at a time. Where there are many, it takes several in a row.
     """
+    schema = record_schema(columns)
     if not files:
-        return spark.createDataFrame([], schemas.ALIGNMENTS)
+        return spark.createDataFrame([], schema)
     *earlier, count = count_splits(files, split_bytes)
-    per_task = min(ceil(count / shuffle_tasks(spark)), _MAX_SPLITS_PER_TASK)
-    splits = (
-        _listing(spark, files, earlier=earlier)
-        .selectExpr("*", f"posexplode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L)) AS (place, start)")
-        .selectExpr("*", f"{first_split} + earlier + place AS split_no", f"least(start + {split_bytes}, size) AS end")
-    )
+    per_task = min(ceil(count / shuffle_tasks(spark)), MAX_SPLITS_PER_TASK)
+    listing = _listing(spark, files, earlier=earlier, bytes_before=[(first_split + n) * split_bytes for n in earlier])
+    starts = f"posexplode(sequence(0L, greatest(size - 1, 0L), {split_bytes}L)) AS (place, start)"
+    splits = derive(listing.selectExpr("*", starts), first="0L", end=f"least(start + {split_bytes}, size)")
     tasks = splits.repartitionById(ceil(count / per_task), F.expr(f"int((earlier + place) div {per_task})"))
-    return tasks.mapInArrow(_read_splits, schemas.ALIGNMENTS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return read_splits(sorted(_rows(batches), key=itemgetter("earlier", "start")), schema.names)
+
+    return tasks.mapInArrow(read, schema)
 
 
 def read_bam_headers(spark: SparkSession, files: Sequence[FileEntry]) -> DataFrame:
@@ -78,15 +97,20 @@ class OpenBam:
         group = next((tag[5:] for tag in tags if tag.startswith("RG:")), None)
         return group, self._libraries.get(group), [tag for tag in tags if not tag.startswith("RG:")]
 
-    def to_arrow(self, records: Sequence[bytes], first_id: int) -> pa.RecordBatch:
-        """Records of this file in the schema ``ALIGNMENTS``, numbered from ``first_id``."""
-        found, count = bam.decode_records(records), len(records)
+    def to_arrow(self, records: Sequence[bytes], ids: np.ndarray, columns: Sequence[str] = ()) -> pa.RecordBatch:
+        """Records of this file in some or all ``columns`` of the schema ``ALIGNMENTS``."""
+
+        def wants(*names: str) -> bool:
+            return not columns or not set(columns).isdisjoint(names)
+
+        found, count = bam.decode_records(records, wants("seq", "qual")), len(records)
         names = pa.array([None, *self.contigs], pa.string())
-        tags = bam.each_distinct(self._tag_fields, found["tags"], _TAG_FIELDS)
+        encoded_tags = found["tags"] if wants(*_TAG_FIELDS.names) else pa.repeat(b"", count)
+        tags = bam.each_distinct(self._tag_fields, encoded_tags, _TAG_FIELDS)
         written_at = pa.scalar(self._entry["modified_ms"] * 1000, pa.timestamp("us", "UTC"))
-        return pa.record_batch(
+        batch = pa.record_batch(
             {
-                "rec_id": first_id + np.arange(count),
+                "rec_id": ids,
                 "file_name": pa.repeat(self._entry["name"], count),
                 "written_at": pa.repeat(written_at, count),
                 "read_name": found["read_name"],
@@ -101,6 +125,7 @@ class OpenBam:
                 **dict(zip(_TAG_FIELDS.names, tags.flatten())),
             }
         )
+        return batch.select(columns) if columns else batch
 
 
 @contextmanager
@@ -121,13 +146,19 @@ def _read_headers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"file_name": [entry["name"]], "text": [source.text]})
 
 
-def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, (*splits,) in groupby(sorted(_rows(batches), key=itemgetter("split_no")), itemgetter("path")):
-        with opened(splits[0]) as source:
-            for split in splits:
-                records = _split_records(source.file, split["start"], split["end"], source.body, len(source.contigs))
-                for number, batch in enumerate(batched(records, RECORDS_PER_BATCH)):
-                    yield source.to_arrow(batch, (split["split_no"] << 32) + number * RECORDS_PER_BATCH)
+def read_splits(splits: Iterable[dict], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The records of splits, which are rows of a listing with a ``start``, an ``end`` and a ``first`` virtual offset.
+
+    A record's id tells where it lies, counted from the ``bytes_before`` its file, so it doesn't depend on the splits.
+    """
+    for _, (*own,) in groupby(splits, itemgetter("path")):
+        with opened(own[0]) as source:
+            for split in own:
+                body = max(source.body, divmod(split["first"], 1 << BLOCK_BITS))
+                found = _split_records(source.file, split["start"], split["end"], body, len(source.contigs))
+                for records, offsets in found:
+                    ids = (split["bytes_before"] << BLOCK_BITS - _MIN_RECORD_BITS) + (offsets >> _MIN_RECORD_BITS)
+                    yield source.to_arrow(records, ids, columns)
 
 
 def _starts_chain(blocks: bgzf.BlockReader, at: int | None, contig_count: int) -> bool:
@@ -144,8 +175,8 @@ def _first_record(blocks: bgzf.BlockReader, start: int, end: int, contig_count:
 
 def _split_records(
     file: pa.NativeFile, start: int, end: int, body: tuple[int, int], contig_count: int
-) -> Iterator[bytes]:
-    """The records that begin in the blocks that begin between ``start`` and ``end``.
+) -> Iterator[tuple[Sequence[bytes], np.ndarray]]:
+    """Batches of the records that begin in the blocks that begin between ``start`` and ``end``, with virtual offsets.
 
     Nothing in the format marks a record's start, so every split but the first has to recognise one. Each
     split checks that the same search leads its successor to where it really stopped; a wrong guess can
@@ -160,6 +191,9 @@ def _split_records(
         blocks.read_block()
     owned, successor = len(blocks.data), blocks.next_offset
     at = body_place if is_first else _first_record(blocks, 0, owned, contig_count)
-    at = yield from bam.records_between(blocks, at, owned)
+    for records in batched(bam.records_between(blocks, at, owned), RECORDS_PER_BATCH):
+        bounds = at + bounds_of(np.fromiter(map(len, records), np.int64))
+        yield records, blocks.virtual_offsets(bounds[:-1])
+        at = int(bounds[-1])
     if bgzf.find_block(file, end) != successor or _first_record(blocks, owned, at, contig_count) != at:
         raise ValueError(f"the BAM file can't be split at byte {end}; choose another split size")

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -50,7 +51,7 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry, chunks in groupby(rows, itemgetter("file")):
         with opened(entry) as source:
             for records in batched(_records_in(source, chunks), RECORDS_PER_BATCH):
-                yield source.to_arrow(records, first_id=0)
+                yield source.to_arrow(records, np.zeros(len(records), np.int64))
 
 
 def fetch_overlapping(files: Sequence[storage.FileEntry], intervals: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """The sequence dictionary: names, lengths and order of the genome's contigs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strandloom.bounded import in_one_task_if_tiny
+from strandloom.functions import derive, named
 from strandloom.functions.text import whole_number
+from strandloom.operators.numbering import with_total_before
 
 
 def _after_colon(field: str) -> str:
@@ -13,17 +17,14 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
     """``contig_idx``, ``contig`` and ``contig_length`` from the lines of a ``.dict`` file.
 
     The first line is a header. Short lines and repeated names are skipped; a length that can't be read
-    counts as 0. Lines are parsed where they lie; only names and lengths meet in one task, to be numbered.
+    counts as 0.
     """
-    entries = lines.selectExpr("line_no", r"regexp_extract_all(line_text, '[^ \t]+', 0) AS fields").selectExpr(
-        "line_no",
-        f"IF(size(fields) >= 3, {_after_colon('fields[1]')}, NULL) AS contig",
-        f"coalesce({whole_number(_after_colon('get(fields, 2)'))}, 0L) AS contig_length",
-    )
-    return (
-        entries.selectExpr("*", "row_number() OVER (ORDER BY line_no) AS place")
-        .where("place > 1 AND contig IS NOT NULL")
-        .selectExpr("*", "min(line_no) OVER (PARTITION BY contig) AS first_line_no")
-        .where("line_no = first_line_no")
-        .selectExpr("row_number() OVER (ORDER BY line_no) - 1 AS contig_idx", "contig", "contig_length")
+    lines = in_one_task_if_tiny(lines)
+    body = lines.where(F.col("line_no") > lines.agg(F.min("line_no")).scalar())
+    entries = derive(body, fields=r"regexp_extract_all(line_text, '[^ \t]+', 0)").where("size(fields) >= 3")
+    length = f"coalesce({whole_number(_after_colon('fields[2]'))}, 0L)"
+    firsts = entries.groupBy(*named(contig=_after_colon("fields[1]"))).agg(
+        *named(first_line="min(line_no)", contig_length=f"min_by({length}, line_no)")
     )
+    numbered = with_total_before(firsts, "first_line", contig_idx="1")
+    return numbered.selectExpr("int(contig_idx) AS contig_idx", "contig", "contig_length")

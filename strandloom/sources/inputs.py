@@ -14,6 +14,7 @@ from strandloom.operators.read_groups import header_lines
 from strandloom.options import option
 from strandloom.sources import schemas
 from strandloom.sources.bam import read_bam, read_bam_headers
+from strandloom.sources.bam_table import BamTable
 from strandloom.sources.bed import targets_from_bed
 from strandloom.sources.dictionary import parse_dictionary
 from strandloom.sources.fasta import parse_fasta
@@ -40,6 +41,7 @@ class Paths:
     region_bed: str | None = option("BED file that splits the genome into regions")
     targets: str | None = option("BED file of capture targets, plain or gzipped")
     known_sites: str | None = option("comma-separated VCF files or folders of known variant sites")
+    site_catalog: str | None = option("the catalog that catalog_fetch has stored, which is then read only in parts")
     genome: str | None = option("FASTA file or folder")
     genome_index: str | None = option("output of build_genome_index, which aligners then use instead of the genome")
 
@@ -91,13 +93,24 @@ class Inputs:
 
     @cached_property
     def alignments(self) -> DataFrame:
-        """Aligned records, identified by ``rec_id``. BAM is decoded once, since most jobs make several passes."""
+        """Aligned records, identified by ``rec_id``. BAM is decoded into a copy, for jobs that make several passes."""
         if self.bam_files:
             return storage.stage(read_bam(self.spark, self.bam_files), "alignments")
         if self.paths.alignments:
             return read_records(self.spark, self.paths.alignments)
         return self._table("alignments", schemas.ALIGNMENTS, "alignments")
 
+    def alignments_once(self, *columns: str, where: str | None = None) -> DataFrame:
+        """``alignments`` for a single pass, in some or all ``columns``. BAM is read in place, as far as needed."""
+        if self.bam_files and where:
+            return self._bam_table.scan(where, columns)
+        records = read_bam(self.spark, self.bam_files, columns=columns) if self.bam_files else self.alignments
+        return records.where(where or "true").select(*columns or records.columns)
+
+    @cached_property
+    def _bam_table(self) -> BamTable:
+        return BamTable(self.spark, self.paths.alignments)
+
     @cached_property
     def read_group_lines(self) -> list[str]:
         """One header line per read group of the alignments: as the BAM headers give it, or from the records."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive, named
 from strandloom.sources import schemas
-from strandloom.sources.lines import FILE_NAME, UNSPLITTABLE, number_in_splits, scan_splits
+from strandloom.sources.lines import FILE_NAME, number_in_splits, scan_splits, unsplittable
 from strandloom.storage import stage
 
 _SPLIT = ["encoded_name", "split_start"]
@@ -101,8 +101,8 @@ def line_groups(text: Text, columns: Sequence[str]) -> DataFrame:
     if isinstance(text, DataFrame):
         return _by_shuffle(text, columns)
     spark, parts = text.spark, []
-    if packed := [path for path in text.paths if path.endswith(UNSPLITTABLE)]:
+    if packed := unsplittable(text.paths):
         parts.append(stage(_within_splits(derive(scan_splits(spark, packed), shift="0L"), columns), "groups"))
-    if others := [path for path in text.paths if not path.endswith(UNSPLITTABLE)]:
+    if others := sorted(set(text.paths) - set(packed)):
         parts.append(_of_split_files(scan_splits(spark, others), columns))
     return reduce(DataFrame.union, parts) if parts else _by_shuffle(spark.createDataFrame([], schemas.LINES), columns)

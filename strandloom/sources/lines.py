@@ -1,6 +1,7 @@
 """Text files as a table of numbered lines."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +14,33 @@ from strandloom.functions.arrays import places
 from strandloom.functions.flat import run_bounds
 from strandloom.functions.text import LINE_BYTES
 from strandloom.sources import schemas
+from strandloom.sources.block_text import block_files, scan_blocks
 
 # The endings by which Spark recognises a compressed text.
-UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
-_COMPRESSED = (".bz2", *UNSPLITTABLE)
+_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_COMPRESSED = (".bgz", ".bz2", *_UNSPLITTABLE)
 # Counting the splits' lines reads all text. With splits of 128 MB, up to about 130 TB are counted only once.
 _MAX_FETCHED_SPLITS = 1_000_000
 
 FILE_NAME = "url_decode(replace(encoded_name, '+', '%2B'))"
 
 
-def _scan(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
-    with storage.listing_per_core(spark):
-        return spark.read.text([storage.without_globs(path) for path in files], lineSep=separator)
-
-
 def scan_splits(spark: SparkSession, files: Sequence[str], separator: str | None = None) -> DataFrame:
     """Every ``line_text`` with its split: the file's ``encoded_name`` (see ``FILE_NAME``) and the ``split_start``."""
-    return _scan(spark, files, separator).selectExpr(
-        "_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
+    blocked = block_files(files)
+    parts = [scan_blocks(spark, blocked)] if blocked else []
+    if others := [storage.without_globs(path) for path in files if path not in blocked]:
+        with storage.listing_per_core(spark):
+            text = spark.read.text(others, lineSep=separator)
+        split = ("_metadata.file_name AS encoded_name", "_metadata.file_block_start AS split_start")
+        parts.append(text.selectExpr(*split, "value AS line_text"))
+    return reduce(DataFrame.union, parts)
+
+
+def unsplittable(files: Sequence[str]) -> list[str]:
+    """The files that only one task can inflate."""
+    blocked = block_files(files)
+    return [path for path in files if path.endswith(_UNSPLITTABLE) and path not in blocked]
 
 
 def line_totals(spark: SparkSession, files: Sequence[storage.FileEntry], **totals: str) -> DataFrame:
@@ -50,8 +58,7 @@ def text_bytes(spark: SparkSession, path: str) -> int:
     files = storage.list_files(spark, path)
     plain = sum(entry.size for entry in files if not entry.name.endswith(_COMPRESSED))
     if compressed := [entry.path for entry in files if entry.name.endswith(_COMPRESSED)]:
-        lines = _scan(spark, compressed).toDF("line_text")
-        return plain + lines.selectExpr(f"coalesce(sum({LINE_BYTES}), 0)").first()[0]
+        return plain + scan_splits(spark, compressed).selectExpr(f"coalesce(sum({LINE_BYTES}), 0)").first()[0]
     return plain
 
 
@@ -79,14 +86,14 @@ def lines_of(
     """The lines of the given files, plain or compressed, numbered from 0 in each or through all in name order.
 
     Large files are read in parallel splits. A first pass counts each split's lines. From then on each split numbers
-    its own, and these counts shift the numbers into place, so no line is shuffled or copied. Only compressed text
-    is staged, which lets every later step share the work on a file that only one task can inflate.
+    its own, and these counts shift the numbers into place, so no line is shuffled or copied. Compressed text is
+    staged unless it is in blocks, which lets every later step share the work on a file that one task has inflated.
     """
     if not files:
         return spark.createDataFrame([], schemas.LINES)
     text = scan_splits(spark, files, separator)
     scanned = text.mapInArrow(number_in_splits, f"{text.schema.toDDL()}, scan_no bigint")
-    if any(path.endswith(_COMPRESSED) for path in files):
+    if unsplittable(files) or any(path.endswith(".bz2") for path in files):
         text = scanned = storage.stage(scanned, "lines")
     splits = text.groupBy("encoded_name", "split_start").agg(*named(size="count(*)"))
     window = "ORDER BY encoded_name, split_start" if as_one_text else "PARTITION BY encoded_name ORDER BY split_start"

@@ -6,12 +6,14 @@ from pyspark.sql.types import StructType
 
 from strandloom import storage
 from strandloom.bounded import lookup_table
-from strandloom.functions import derive
+from strandloom.functions import derive, named
 from strandloom.sources.schemas import ALIGNMENTS, SAM_FIELDS
 
 # What stands in for a column that isn't a SAM field and that the table lacks; null if it isn't listed.
 _STAND_INS = {"file_name": "_metadata.file_name", "written_at": "_metadata.file_modification_time"}
 _ROW_BITS = 36
+# What identifies a record in the regions of the jobs for aligned input, for FASTQ and for SAM text.
+_KEYS = (("rec_id",), ("file_name", "read_no"), ("file_name", "line_no"))
 
 
 def check_columns(table: DataFrame, path: str, required: tuple[str, ...] = SAM_FIELDS) -> None:
@@ -20,27 +22,39 @@ def check_columns(table: DataFrame, path: str, required: tuple[str, ...] = SAM_F
         raise ValueError(f"the records at {path} lack {', '.join(missing)}")
 
 
+def _each_once(copies: DataFrame) -> DataFrame:
+    """Of a record's copies, that of its home region, or of its lowest if that was quarantined. Few have to move."""
+    homes = copies.where("copy.is_home")
+    strays = copies.where("NOT copy.is_home").join(homes.select("record"), "record", "left_anti")
+    ranked = derive(strays, choice="row_number() OVER (PARTITION BY record ORDER BY copy.region_id)")
+    return homes.unionByName(ranked.where("choice = 1").drop("choice"))
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a Parquet table in the schema ``ALIGNMENTS``, each once and under a unique ``rec_id``.
 
     Without a stored ``rec_id``, a record's file and its place in that file give one, the same in every run.
-    The ``regions`` of a region job hold some records several times; of these the home region's copy is taken.
+    The ``regions`` of a region job hold some records several times; one copy is taken, as when they are merged.
     """
     if not storage.list_names(spark, path):
         return storage.read_table(spark, ALIGNMENTS)
-    table = spark.read.parquet(path)
+    table, schema = spark.read.parquet(path), StructType.fromDDL(ALIGNMENTS)
     check_columns(table, path)
-    if {"region_id", "is_home"} <= set(table.columns):
-        table = table.where("is_home")
     fields = [
         F.expr(field.name if field.name in table.columns else _STAND_INS.get(field.name, "NULL"))
         .cast(field.dataType)
         .alias(field.name)
-        for field in StructType.fromDDL(ALIGNMENTS)
+        for field in schema
     ]
-    if "rec_id" in table.columns:
-        return table.select(*fields)
-    placed = table.select(*fields, "_metadata.file_path", "_metadata.row_index")
-    files = derive(placed.select("file_path").distinct(), file_no="bigint(row_number() OVER (ORDER BY file_path))")
-    known = placed.join(lookup_table(files), "file_path")
-    return derive(known, rec_id=f"shiftleft(file_no, {_ROW_BITS}) + row_index").drop(*files.columns, "row_index")
+    place = [] if "rec_id" in table.columns else ["_metadata.file_path", "_metadata.row_index"]
+    records = table.select(*fields, *place)
+    if {"region_id", "is_home"} <= set(table.columns):
+        key = next((key for key in _KEYS if set(key) <= set(table.columns)), _KEYS[0])
+        check_columns(table, path, key)
+        copy = named(record=f"struct({', '.join(key)})", copy="struct(region_id, is_home)")
+        records = _each_once(table.select(*fields, *place, *copy))
+    if place:
+        files = table.select(place[0]).distinct()
+        known = records.join(lookup_table(derive(files, file_no="row_number() OVER (ORDER BY file_path)")), "file_path")
+        records = derive(known, rec_id=f"shiftleft(bigint(file_no), {_ROW_BITS}) + row_index")
+    return records.select(*schema.names)

@@ -16,6 +16,7 @@ from strandloom.sources.inputs import Source
 from strandloom.streaming.arrivals import arriving_alignments, open_stream
 
 _HOUR_MICROS = 3_600_000_000
+_FRAGMENT = ("read_name", "first_rec_id", "second_rec_id")
 
 
 def stream_region_routing(
@@ -57,18 +58,22 @@ def stream_hourly_counters(
     return arrivals.publish(arrivals.upsert_all("counters", count, add_up))
 
 
+def _completed(gathered: DataFrame) -> DataFrame:
+    pairs = mates.describe_pairs(gathered).where("status != 'orphan'")
+    return pairs.select(*_FRAGMENT, "status", "insert_size")
+
+
 def stream_mate_pairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Match mates however far apart they arrive, and publish the completed pairs.
+    """Match mates however far apart they arrive, and publish the completed pairs after every batch.
 
     The names that still lack a mate when the stream has caught up are saved as ``waiting``.
     """
     inputs, out = open_stream(spark, source, output)
     arrivals = arriving_alignments(inputs, out)
-    fragments = mates.describe_pairs(arrivals.upsert_all("pairs", mates.gather_extents, mates.merge_gathered))
-    fragments = fragments.select("read_name", "first_rec_id", "second_rec_id", "status", "insert_size")
-    waiting = fragments.where("status = 'orphan'").drop("status", "insert_size")
+    table = arrivals.keep_published("pairs", mates.gather_extents, mates.merge_gathered, _completed)
+    waiting = mates.describe_pairs(table.read()).where("status = 'orphan'").select(*_FRAGMENT)
     save_version(waiting, out / "waiting", waiting_names="count(*)")
-    return arrivals.publish(fragments.where("status != 'orphan'"))
+    return arrivals.published()
 
 
 def stream_duplicate_sets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -80,6 +85,7 @@ def stream_duplicate_sets(spark: SparkSession, source: Source, output: str | Non
 
 
 def stream_covered_ranges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the genome's covered ranges up to date; a late record can join several stored ranges into one."""
+    """Publish the genome's covered ranges after every batch; a late record can join several of them into one."""
     arrivals = arriving_alignments(*open_stream(spark, source, output))
-    return arrivals.publish(arrivals.upsert_all("ranges", ranges.covered, ranges.merge_covered))
+    arrivals.keep_published("ranges", ranges.covered, ranges.merge_covered)
+    return arrivals.published()

@@ -10,7 +10,7 @@ from strandloom import storage
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive
 from strandloom.sinks.output import Output
-from strandloom.sinks.versions import save_version
+from strandloom.sinks.versions import load_latest, next_version, save_version
 from strandloom.sources import schemas
 from strandloom.sources.bam import count_splits, read_bam
 from strandloom.sources.inputs import Inputs, Source
@@ -20,10 +20,12 @@ from strandloom.streaming.table import UpsertTable
 
 REPLAY_DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
+PUBLISHED = "published"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 Sink = Callable[[DataFrame], DataStreamWriter]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -53,15 +55,11 @@ class Arrivals:
 
         self.run(lambda stream: stream.writeStream.foreachBatch(handle_rows))
 
-    def table(
-        self, name: str, summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
-    ) -> UpsertTable:
+    def table(self, name: str, summarise: Step, merge: Step) -> UpsertTable:
         """The job's stored table for what ``summarise`` makes of a batch."""
         return UpsertTable(self.out.spark, self.out / name, summarise(self.no_rows).schema, merge)
 
-    def upsert_all(
-        self, name: str, summarise: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def upsert_all(self, name: str, summarise: Step, merge: Step) -> DataFrame:
         """Upsert the summary of every batch into a stored table, and return that table."""
         table = self.table(name, summarise, merge)
         self.for_each_batch(lambda batch, number: table.upsert(summarise(batch), number))
@@ -69,7 +67,30 @@ class Arrivals:
 
     def publish(self, result: DataFrame) -> DataFrame:
         """Make the stream's result the newest version of ``published``, a plain Parquet table, and return that."""
-        return save_version(result, self.out / "published", published_rows="count(*)")[0]
+        return save_version(result, self.out / PUBLISHED, published_rows="count(*)")[0]
+
+    def keep_published(self, name: str, summarise: Step, merge: Step, view: Step = lambda rows: rows) -> UpsertTable:
+        """Like ``upsert_all``, but publish a ``view`` of the table after every batch, at the cost of writing it anew.
+
+        Of the versions that this run publishes, only the newest two are kept.
+        """
+        table, own = self.table(name, summarise, merge), []
+
+        def upsert_and_publish(batch: DataFrame, number: int) -> None:
+            table.upsert(summarise(batch), number)
+            own.append(next_version(self.out.spark, self.out / PUBLISHED))
+            self.publish(view(table.read()))
+            if len(own) > 2:
+                storage.discard(self.out.spark, own.pop(0))
+
+        self.for_each_batch(upsert_and_publish)
+        if not own:
+            self.publish(view(table.read()))
+        return table
+
+    def published(self) -> DataFrame:
+        """The newest version of the stream's result."""
+        return load_latest(self.out.spark, self.out / PUBLISHED)
 
     def _reader(self) -> DataStreamReader:
         # By default Spark passes over a file that is a week older than the newest one it has seen.

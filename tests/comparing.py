@@ -23,7 +23,8 @@ def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = (field for field in table.schema if not pa.types.is_nested(field.type))
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*(_plain(column).to_pylist() for column in ordered.columns)))
 

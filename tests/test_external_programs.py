@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from strandloom.operators.aligners import ExternalAligner
-from strandloom.operators.pipe import pipe_files, pipe_text
+from strandloom.operators.pipe import pipe_files, pipe_streams, pipe_text
 from strandloom.plans.align.jobs import align_reads_external, pipe_reads_through_command
 from strandloom.plans.region_files.jobs import align_only_output, fastq_to_region_files
 from strandloom.session import setting
@@ -31,6 +31,14 @@ for lines in (text.splitlines() for text in texts if text.startswith("@")):
         print(name[1:], 0, "chr1", 5, 60, f"{len(seq)}M", "*", 0, 0, seq, qual, tag, sep="\\t")
 """
 
+IN_STEP = """
+import sys
+
+print("started")
+for one, other in zip(*map(open, sys.argv[1:]), strict=True):
+    print(len(other) - 1 == 30 * len(one.strip()))
+"""
+
 SEARCH = "aln -t 2 -k 9 -f FILE idx FILE; "
 
 
@@ -104,3 +112,19 @@ def test_files_are_handed_over_in_chunks(spark):
         commands = [["grep", "-c", "", "{numbers}"]]
         sizes = pipe_files(spark.range(25, numPartitions=1), commands, max_chunk_bytes=1, numbers="string(id)")
         assert rows_of(sizes) == [("10",), ("10",), ("5",)]
+
+
+def test_one_process_reads_a_partition_from_two_pipes_in_bounded_memory(spark):
+    command, texts = [sys.executable, "-c", IN_STEP, "{one}", "{other}"], {"one": "id", "other": "repeat(id, 30)"}
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1000):
+        printed = pipe_streams(spark.range(400_000, numPartitions=2), command, max_lead=4 << 20, **texts)
+        assert rows_of(printed.groupBy("line_text").count()) == [("True", 400_000), ("started", 2)]
+
+
+def test_a_program_that_stops_early_or_neglects_a_pipe_blocks_nothing(spark):
+    rows, texts = spark.range(300_000, numPartitions=1), {"one": "id", "other": "id"}
+    assert rows_of(pipe_streams(rows, ["head", "-qn1", "{one}", "{other}"], **texts)) == [("0",), ("0",)]
+    with pytest.raises(PythonException, match="further than another"):
+        pipe_streams(rows, ["cat", "{one}", "{other}"], max_lead=1 << 18, **texts).count()
+    with pytest.raises(PythonException, match="status 2"):
+        pipe_streams(rows, ["sh", "-c", "exit 2"], **texts).count()

@@ -163,6 +163,9 @@ def test_the_regions_of_a_job_read_as_each_record_once(spark, awkward, tmp_path)
     written = aligned_to_region_files(spark, awkward, str(tmp_path / "out"))
     records = Inputs(spark, Paths(alignments=str(tmp_path / "out/regions"))).alignments
     assert 0 < records.count() == records.select("rec_id").distinct().count() < written.count()
+    fields = ["rec_id", "flag", "contig", "pos", "cigar", "qual"]
+    assert_same(records.select(fields), expected(awkward, "merge_region_files").select(fields))
+    assert records.count() > spark.read.parquet(str(tmp_path / "out/regions")).where("is_home").count()
 
 
 def test_later_jobs_take_up_a_finished_output(spark, awkward, tmp_path):

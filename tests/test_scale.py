@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strandloom import bounded, catalog, storage
 from strandloom.bounded import collect_metadata, lookup_table
+from strandloom.operators import numbering
 from strandloom.operators.components import component_labels
 from strandloom.operators.genome import genome_tiles, with_genome_pieces
 from strandloom.operators.intervals import overlap_join
@@ -60,6 +61,13 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward, many_tasks,
     assert_same(catalog.jobs()[name](spark, awkward), expected(awkward, name))
 
 
+@pytest.mark.parametrize("name", ["read_dictionary", "genome_regions", "bed_regions", "chunk_bgzf_fastq"])
+def test_rows_are_numbered_alike_in_many_stretches(spark, awkward, many_tasks, monkeypatch, name):
+    monkeypatch.setattr(bounded, "MAX_ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(numbering, "STRETCH_ROWS", 3)
+    assert_same(catalog.jobs()[name](spark, awkward), expected(awkward, name))
+
+
 def test_metadata_is_never_cut_short(spark):
     with pytest.raises(ValueError, match="more than 10 files"):
         collect_metadata(spark.range(11), "files", max_rows=10)

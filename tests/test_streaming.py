@@ -13,6 +13,7 @@ from strandloom.plans.export.jobs import bam_round_trip
 from strandloom.plans.regions.options import Routing
 from strandloom.sources.inputs import Paths
 from strandloom.streaming.alignments import stream_covered_ranges, stream_mate_pairs, stream_region_routing
+from strandloom.streaming.arrivals import Arrivals
 from strandloom.streaming.table import UpsertTable
 from strandloom.streaming.text_files import stream_count_upsert, stream_fastq_intake
 from tests.comparing import assert_same, expected, rows_of
@@ -66,6 +67,25 @@ def test_a_crash_before_and_after_an_upsert_loses_and_doubles_nothing(spark, awk
     assert_same(job(spark, awkward, str(tmp_path)), expected(awkward, name))
 
 
+@pytest.mark.parametrize("name", ["stream_mate_pairs", "stream_covered_ranges"])
+def test_a_stopped_stream_has_published_the_batches_so_far(spark, awkward, tmp_path, monkeypatch, name):
+    def stopping_after_two(arrivals, handle):
+        def handle_two(batch, number):
+            if number == 2:
+                raise OSError("lost")
+            seen.extend(batch.toArrow().to_pylist())
+            handle(batch, number)
+
+        for_each_batch(arrivals, handle_two)
+
+    for_each_batch, seen = Arrivals.for_each_batch, []
+    monkeypatch.setattr(Arrivals, "for_each_batch", stopping_after_two)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        catalog.jobs()[name](spark, awkward, f"{tmp_path}/out")
+    newest = spark.read.parquet(str(max(tmp_path.glob("out/published/version-*"))))
+    assert_same(newest, expected(write_tables(tmp_path / "seen", alignments=seen), name))
+
+
 def test_intake_stores_every_read_once(spark, awkward, tmp_path):
     stream_fastq_intake(spark, awkward, str(tmp_path))
     folders = [tmp_path / "reads", tmp_path / "quarantine", max((tmp_path / "incomplete").glob("batch=*"))]
