@@ -23,6 +23,8 @@ from strandloom.operators.local_alignment import STRAND_BASES, AlignmentSearch
 from strandloom.operators.matches import TRACK, chained
 from strandloom.storage import stage
 
+# A shorter run of A at a read's end, or of T at its start, is chance and not a transcript's tail.
+_MIN_TAIL = 8
 _NODE = (*TRACK, "size", "diagonal")
 _IN_TRACK = f"PARTITION BY {', '.join(TRACK)}"
 
@@ -97,7 +99,8 @@ class SplicedSearch(AlignmentSearch):
         return self.best_places(self.solve(searches, slack=0)).where("mapq > 0")
 
     def _mostly_aligned(self, places: DataFrame) -> DataFrame:
-        needed = f"{self.scores.min_aligned} * least(length(rtrim('A', seq)), length(ltrim('T', seq)))"
+        run = "length(seq) - least(length(rtrim('A', seq)), length(ltrim('T', seq)))"
+        needed = f"{self.scores.min_aligned} * (length(seq) - IF({run} >= {_MIN_TAIL}, {run}, 0))"
         sizes = self.reads.selectExpr("read_id", f"length(seq) - {needed} AS max_clipped")
         return places.join(sizes, "read_id").where("clipped <= max_clipped").drop("max_clipped")
 
