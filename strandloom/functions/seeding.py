@@ -17,38 +17,34 @@ NO_READ_BASE, NO_GENOME_BASE = 4, 5
 _FLANK_BITS = 3
 
 
+def _packed(codes: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """Every ``length`` consecutive codes as one number, the first in the highest bits. Words double in length."""
+    if length == 1:
+        return codes
+    tail = 1 if length % 2 else length // 2
+    heads = _packed(codes, length - tail, bits)
+    shifted = heads[:-tail].astype(np.min_scalar_type((1 << length * bits) - 1)) << tail * bits
+    return shifted | (codes if length % 2 else heads)[length - tail :]
+
+
 def seeds_at(bases: np.ndarray, starts: np.ndarray, length: int, no_base: int) -> tuple[np.ndarray, dict]:
     """Which of ``starts`` begin ``length`` bases, and their ``SEED_FIELDS``. Both flanks must lie in ``bases``."""
     others = np.cumulative_sum(bases == NO_BASE, include_initial=True)
     is_seed = others[starts + length] == others[starts]
-    starts = starts[is_seed] - FLANK
-    own, other = np.where(bases == NO_BASE, no_base, bases), np.where(bases == NO_BASE, no_base, 3 - bases)
-
-    def packed(strand: np.ndarray, offsets: range, bits: int, kind: type) -> np.ndarray:
-        value = np.zeros(len(starts), kind)
-        for offset in offsets:
-            value <<= bits
-            value |= strand[FLANK + offset :].take(starts)
-        return value
-
-    word, left, right = range(length), range(-FLANK, 0), range(length + FLANK - 1, length - 1, -1)
-    forward, backward = packed(own, word, 2, np.int64), packed(other, word[::-1], 2, np.int64)
-    flipped = backward < forward
-    before, after = (
-        np.where(flipped, packed(other, far, _FLANK_BITS, np.int32), packed(own, near, _FLANK_BITS, np.int32))
-        for near, far in ((left, right), (right, left))
-    )
-    return is_seed, {"seed": np.minimum(forward, backward), "flipped": flipped, "before": before, "after": after}
+
+    def on_strand(strand: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        behind = _packed(strand[::-1], FLANK, _FLANK_BITS)[len(strand) - at - length - FLANK]
+        return _packed(strand & 3, length, 2)[at], _packed(strand, FLANK, _FLANK_BITS)[at - FLANK], behind
+
+    own, other = (np.where(bases == NO_BASE, no_base, strand) for strand in (bases, 3 - bases))
+    forward, backward = on_strand(own, starts[is_seed]), on_strand(other[::-1], len(bases) - starts[is_seed] - length)
+    flipped = backward[0] < forward[0]
+    seed, before, after = (np.where(flipped, *both) for both in zip(backward, forward))
+    flanks = {"before": before.astype(np.int32), "after": after.astype(np.int32)}
+    return is_seed, {"seed": seed.astype(np.int64), "flipped": flipped, **flanks}
 
 
 def agreeing_bases(flank: str, other: str) -> str:
     """For how many bases, from the seed outwards, two flanks are equal."""
     differences = f"(({flank} ^ {other}) | {1 << FLANK * _FLANK_BITS})"
     return f"int(bit_count(({differences} & -{differences}) - 1) div {_FLANK_BITS})"
-
-
-def signed_seed(word: str) -> str:
-    """The seed of an upper-case text, with all its bits inverted if it is flipped; null if not all are bases."""
-    digits = (f"translate({word}, 'ACGT', '0123')", f"reverse(translate({word}, 'ACGT', '3210'))")
-    number = f"bigint(conv(least({', '.join(digits)}), 4, 10))"
-    return f"IF({word} RLIKE '[^ACGT]', NULL, {number} ^ IF({digits[1]} < {digits[0]}, -1L, 0L))"

@@ -232,10 +232,7 @@ class Pileup:
 
         The odds are Phred-scaled, and compare the likelihood of no variant with that of the likeliest other genotype.
         """
-        has_gap = "length(ref_allele) > 1 OR alt_allele RLIKE '[^,]{2}'"
-        points = sites.select(
-            "contig", "pos", *named(ref_base="left(ref_allele, 1)", reach=f"IF({has_gap}, length(ref_allele), NULL)")
-        )
+        points = sites.selectExpr("contig", "pos", "left(ref_allele, 1) AS ref_base", "int(NULL) AS reach")
         owned = self._regions.locate(points, "contig", region_id="pos")
         scores = (f"genotypes[{place}].score - {log10(prior)}D" for place, prior in enumerate(_PRIORS.values()))
         return _genotyped(_alleles(self._blocks, self._gaps, owned, self._calling)).selectExpr(

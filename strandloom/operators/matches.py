@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from strandloom.bounded import collect_metadata
 from strandloom.functions import derive, named
 from strandloom.functions.arrays import base_numbers, places, text_lengths
-from strandloom.functions.flat import bounds_of
+from strandloom.functions.flat import bounds_of, byte_lengths, portions
 from strandloom.functions.seeding import FLANK, NO_READ_BASE, SEED_FIELDS, agreeing_bases, seeds_at
 from strandloom.functions.text import ascii_upper
-from strandloom.operators.genome_index import Genome, indexed
+from strandloom.operators.genome_index import Genome, GenomeIndex, indexed
 from strandloom.session import run_together, shuffle_tasks
 
 MIN_MATCH = 20
@@ -29,10 +29,11 @@ MIN_MATCH = 20
 TRACK = ("read_id", "is_reverse", "contig")
 
 _READ_BITS = 40
+_BASES_AT_ONCE = 1 << 18
 
 
 def _probes(batches: Iterator[pa.RecordBatch], seed_length: int, step: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[part] for whole in batches for part in portions(byte_lengths(whole["seq"]), _BASES_AT_ONCE)):
         sizes = text_lengths(batch["seq"])
         counts = np.maximum((sizes - seed_length) // step + 1, 0)
         rows, offsets = np.repeat(np.arange(len(batch)), counts), places(counts) * step
@@ -44,6 +45,24 @@ def _probes(batches: Iterator[pa.RecordBatch], seed_length: int, step: int) -> I
         yield pa.record_batch(read | fields)
 
 
+def seed_hits(reads: DataFrame, index: GenomeIndex, step: int, at_most: int) -> DataFrame:
+    """Probe each ``seq`` every ``step`` bases, ``at_most`` so many times in all, and find the seeds on both strands.
+
+    A hit has its ``TRACK``, the read's ``size``, the seed's ``offset`` in the strand and ``seed_pos`` on the genome,
+    and how many bases of the flanks agree to its ``left`` and ``right``.
+    """
+    probe = partial(_probes, seed_length=index.seed_length, step=step)
+    probes = reads.select("read_id", "seq").mapInArrow(probe, f"read_id bigint, size int, offset int, {SEED_FIELDS}")
+    before, after = (agreeing_bases(flank, f"genome_{flank}") for flank in ("before", "after"))
+    return derive(
+        index.look_up(probes, at_most),
+        is_reverse="flipped != genome_flipped",
+        offset=f"IF(flipped = genome_flipped, offset, size - {index.seed_length} - offset)",
+        left=f"IF(genome_flipped, {after}, {before})",
+        right=f"IF(genome_flipped, {before}, {after})",
+    )
+
+
 class MatchSearch:
     """Reads that are cheap to read again, and the ``index`` of a genome.
 
@@ -79,17 +98,7 @@ class MatchSearch:
         """
         seed_length = self.index.seed_length
         step = min(self.min_match - seed_length + 1, FLANK)
-        probes = self.reads.select("read_id", "seq").mapInArrow(
-            partial(_probes, seed_length=seed_length, step=step), f"read_id bigint, size int, offset int, {SEED_FIELDS}"
-        )
-        before, after = (agreeing_bases(flank, f"genome_{flank}") for flank in ("before", "after"))
-        hits = derive(
-            self.index.look_up(probes, self._bases // step),
-            is_reverse="flipped != genome_flipped",
-            offset=f"IF(flipped = genome_flipped, offset, size - {seed_length} - offset)",
-            left=f"IF(genome_flipped, {after}, {before})",
-            right=f"IF(genome_flipped, {before}, {after})",
-        )
+        hits = seed_hits(self.reads, self.index, step, self._bases // step)
         is_chance = f"greatest(left, right) < {FLANK} AND left + right < {self.min_match - seed_length}"
         ends = hits.where(f"least(left, right) < {step} AND NOT ({is_chance})").selectExpr(
             *TRACK, "size", "seed_pos - offset AS diagonal", "offset", "left", "right"

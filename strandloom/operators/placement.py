@@ -37,7 +37,7 @@ def _parts(search: SeedSearch, seeds: DataFrame, cost: str) -> DataFrame:
     extent = {"part_start": "min(offset)", "part_size": f"count(*) * {search.spacing}"}
     parts = seeds.groupBy(*STRAND, "size", *named(part=part))
     rarest = parts.agg(*named(rarest="min(struct(hits, offset, seed))", **extent))
-    return rarest.select(*STRAND, "size", *extent, "rarest.*")
+    return rarest.selectExpr(*STRAND, "size", "part", f"{cost} >= {_MAX_SHARED_PARTS} AS is_long", *extent, "rarest.*")
 
 
 def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int) -> DataFrame:
@@ -45,11 +45,10 @@ def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: in
 
     The hits of a long read are reduced to its distinct places before any text is fetched, so its work is linear.
     """
-    is_long = f"size > {_MAX_SHARED_PARTS} * part_size"
     queries = derive(
         parts,
-        asker=f"IF({is_long}, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
-        **{bound: f"IF({is_long}, 0, {bound})" for bound in ("part_start", "part_size")},
+        asker=f"IF(is_long, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
+        **{bound: f"IF(is_long, 0, {bound})" for bound in ("part_start", "part_size")},
     )
     windows = search.at_hits(queries.select(*_QUERY, "seed", "offset").distinct(), hits).selectExpr(
         *_QUERY,
@@ -63,7 +62,7 @@ def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: in
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
     texts = derive(texts, part_hash=f"xxhash64(substr(genome, {margin} + part_start + 1, part_size))")
-    strands = queries.select(*STRAND, *_QUERY).distinct().join(search.strands, list(STRAND))
+    strands = queries.where("part = 0 OR NOT is_long").join(search.strands, list(STRAND))
     strands = derive(strands, part_hash="xxhash64(substr(bases, part_start + 1, part_size))")
     return strands.join(texts, [*_QUERY, "part_hash"]).select(*STRAND, "salts", "bases", "genome", "copies", "place")
 

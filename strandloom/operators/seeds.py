@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.counters import counted
-from strandloom.functions import derive, derive_once, named
+from strandloom.functions import derive, named
 from strandloom.functions.bases import reverse_complement
-from strandloom.functions.seeding import signed_seed
+from strandloom.functions.seeding import FLANK
 from strandloom.functions.text import ascii_upper
 from strandloom.operators.genome_index import Genome, are_few, indexed
+from strandloom.operators.matches import seed_hits
 from strandloom.operators.salting import SEEN_SALTS, join_spread, salted
 from strandloom.session import run_together
 from strandloom.storage import stage
@@ -48,17 +49,18 @@ class SeedSearch:
         return salted(keyed, "file_name", "read_no")
 
     def seeds(self) -> DataFrame:
-        """``STRAND``, ``size``, ``offset`` and the ``seed`` there, which is null unless it consists of bases."""
+        """``STRAND``, ``size``, ``offset``, the ``word`` of ``spacing`` bases there, and its hash as ``seed``."""
         measured = self.strands.selectExpr(*STRAND, "binary(bases) AS bases", "length(bases) AS size")
         spaced = derive(measured, offset=f"explode(sequence(0, size - {self.spacing}, {self.spacing}))")
-        words = derive(spaced, word=f"string(substr(bases, offset + 1, {self.index.seed_length}))").drop("bases")
-        return derive_once(words, seed=signed_seed("word")).drop("word")
+        words = derive(spaced, word=f"string(substr(bases, offset + 1, {self.spacing}))").drop("bases")
+        return derive(words, seed="xxhash64(word)")
 
     def hits(self, seeds: DataFrame) -> DataFrame:
-        """``seed``, ``contig`` and ``seed_pos`` of every place on the genome at which one of ``seeds`` starts."""
-        probes = seeds.select("seed").distinct().selectExpr("seed AS signed", "greatest(seed, ~seed) AS seed")
-        found = self.index.look_up(probes, self._seed_count).where("genome_flipped = (signed < 0)")
-        return stage(found.selectExpr("signed AS seed", "contig", "seed_pos"), "hits")
+        """``seed``, ``contig`` and ``seed_pos`` of every place where, as far as the index tells, such a word starts."""
+        words = seeds.selectExpr("seed AS read_id", "word AS seq").distinct()
+        found = seed_hits(words, self.index, self.spacing, self._seed_count)
+        whole = found.where(f"NOT is_reverse AND right >= {min(self.spacing - self.index.seed_length, FLANK)}")
+        return stage(whole.selectExpr("read_id AS seed", "contig", "seed_pos"), "hits")
 
     def at_hits(self, probes: DataFrame, hits: DataFrame) -> DataFrame:
         """Join ``probes``, at most one row per seed of a read, to all ``hits`` of their ``seed``.
