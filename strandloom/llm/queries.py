@@ -11,7 +11,7 @@ from strandloom.llm.lexical_search import search
 from strandloom.llm.merkle import verify_documents, write_manifest
 from strandloom.llm.mixing import WORD_COUNT, Mixture, draw_copies
 from strandloom.llm.neighbours import nearest_neighbours
-from strandloom.llm.packing import cut_pieces, place_pieces
+from strandloom.llm.packing import cut_pieces, pack_sequences, place_pieces
 from strandloom.llm.piece_codec import encode_documents
 from strandloom.llm.pieces import PieceVocabulary
 from strandloom.llm.pii.examples import starter_examples
@@ -52,9 +52,18 @@ def stored_tokens(
     return read_token_store(spark, output).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def _for_packing(tokenizers: str | None) -> Tokenization:
+    return Tokenization.from_file(tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=1)
+
+
+def packed_sequences(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The training sequences that ``piece_places`` describes, with their ids."""
+    return pack_sequences(docs, _for_packing(tokenizers))
+
+
 def piece_places(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where in which training sequence each piece of the documents goes, with the checksum of its ids."""
-    pieces = cut_pieces(docs, Tokenization.from_file(tokenizer_file(WORD_TOKENIZER, tokenizers), end_id=1))
+    pieces = cut_pieces(docs, _for_packing(tokenizers))
     return place_pieces(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
 
 

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -48,5 +49,15 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert bag(tokens) == bag((doc_id, len(library_ids(text)) + 1) for doc_id, text in redacted.items())
 
 
+def test_the_written_sequences_hold_the_ids_of_the_redacted_texts(spark, tmp_path, planted, library_ids):
+    texts = {doc_id: planted[doc_id] for doc_id in (*range(1010, 1040), 3003)}
+    places = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts.items(), []), f"{tmp_path}/out").collect()
+    texts[3003] = texts[3003].replace("jo@example.org", "[EMAIL]")
+    assert dict(spark.read.parquet(f"{tmp_path}/out/documents").select("doc_id", "text").collect()) == texts
+    sequences = dict(spark.read.parquet(f"{tmp_path}/out/sequences").select("sequence_id", "ids").collect())
+    found = {p.doc_id: np.frombuffer(sequences[p.sequence_id], "<u4", p.length, 4 * p.offset).tolist() for p in places}
+    assert found == {doc_id: [*library_ids(text), 1] for doc_id, text in texts.items()} and len(sequences) > 1
+
+
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, None), (2, "too short")], [])).collect() == []
