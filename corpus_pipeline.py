@@ -12,9 +12,10 @@ from strandloom.llm.pii.examples import starter_examples
 from strandloom.llm.pii.model import fit_span_model
 from strandloom.llm.pii.spans import redact_personal_data
 from strandloom.llm.quality import keep_good
-from strandloom.llm.queries import piece_places, table
+from strandloom.llm.queries import packed_sequences, piece_places, table
 from strandloom.llm.substrings import keep_first_passages
-from strandloom.storage import staged_result
+from strandloom.sinks.output import Output
+from strandloom.storage import staged_result, staging_scope
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -69,10 +70,18 @@ STAGES = [
 ]
 
 
-@staged_result
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is written as Parquet for the next to read."""
-    docs = table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = staged_result(step)(spark, docs, sf_dir)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each one's result is written as Parquet for the next to read.
+
+    The new folder ``output`` gets the cleaned ``documents``, the packed ``sequences`` with their ids, and the
+    ``placements`` of all pieces, which are returned. Without a folder, these last only as long as the application.
+    """
+    out, docs = Output.create(spark, output), table(spark, sf_dir, "documents")
+    *earlier, last_cleaning, packing = (step for _, step in STAGES)
+    with staging_scope():
+        for step in earlier:
+            docs = staged_result(step)(spark, docs, sf_dir)
+        docs = out.table(last_cleaning(spark, docs, sf_dir), "documents")
+    with staging_scope():
+        out.table(packed_sequences(docs), "sequences")
+        return out.table(packing(spark, docs, sf_dir), "placements")
