@@ -9,6 +9,7 @@ from strandloom.operators.intervals import OVERLAP_END, OVERLAP_START, merge_int
 from strandloom.sources.bed import target_intervals
 from strandloom.sources.gtf import parse_exons
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.schemas import LAYOUT
 
 _BASES = "sum(end_pos - start_pos + 1)"
 
@@ -43,16 +44,16 @@ def depth_runs(spark: SparkSession, source: Source) -> DataFrame:
 
     Only aligned bases count, of primary records from mapping quality 10 that are neither duplicates nor failed.
     """
-    return coverage.equal_depth_runs(Inputs(spark, source).alignments)
+    return coverage.equal_depth_runs(Inputs(spark, source).alignments_once(*LAYOUT))
 
 
 def target_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Report how much of each capture target is covered and how deeply, to find the targets that failed."""
     inputs = Inputs(spark, source)
-    return coverage.depth_of_targets(inputs.alignments, target_intervals(inputs.targets))
+    return coverage.depth_of_targets(inputs.alignments_once(*LAYOUT), target_intervals(inputs.targets))
 
 
 def on_target_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per library how many reads and aligned bases fall inside the capture targets."""
     inputs = Inputs(spark, source)
-    return coverage.on_target_by_library(inputs.alignments, target_intervals(inputs.targets))
+    return coverage.on_target_by_library(inputs.alignments_once(*LAYOUT, "lib"), target_intervals(inputs.targets))

@@ -28,16 +28,16 @@ def mark_duplicate_pairs(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_metrics(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Report duplication per library, and write it as the tab-separated file ``metrics``."""
     out = Output.create(spark, output)
-    metrics = out.table(duplicates.library_metrics(Inputs(spark, source).alignments), "table")
+    metrics = out.table(duplicates.library_metrics(Inputs(spark, source).alignments_once()), "table")
     write_tab_separated(metrics, out / "metrics", ["lib"], ".txt", titles=True)
     return metrics
 
 
 def library_size_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many distinct molecules each library holds, and what twice the sequencing would find."""
-    return duplicates.estimate_library_sizes(Inputs(spark, source).alignments)
+    return duplicates.estimate_library_sizes(Inputs(spark, source).alignments_once())
 
 
 def optical_duplicate_clusters(spark: SparkSession, source: Source, *, distance: int = MAX_PIXEL_DISTANCE) -> DataFrame:
     """Cluster the duplicate pairs that lie within ``distance`` pixels of each other on the flow cell."""
-    return optical_clusters(Inputs(spark, source).alignments, distance)
+    return optical_clusters(Inputs(spark, source).alignments_once(), distance)

@@ -40,7 +40,7 @@ def validate_alignments(spark: SparkSession, source: Source, output: str | None
     The records themselves are written to ``sound`` and ``faulty``.
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    records = inputs.alignments
+    records = inputs.alignments_once()
     checked, counters = counted(
         with_problems(with_both_contigs(records, inputs.contigs)).select(*records.columns, "problems"),
         records="count(*)",
@@ -88,7 +88,7 @@ def set_read_group(
 ) -> DataFrame:
     """Put every record into one read group, given as ``key:value`` options, and write them under its header."""
     inputs, out, group = Inputs(spark, source), Output.create(spark, output), ReadGroup.parse(read_group)
-    tagged = replace_read_group(derive(inputs.alignments, old_read_group="read_group"), group)
+    tagged = replace_read_group(derive(inputs.alignments_once(), old_read_group="read_group"), group)
 
     def write_header() -> None:
         contigs = inputs.contigs if inputs.has("dictionary", "dict_lines") else None

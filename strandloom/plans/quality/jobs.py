@@ -69,13 +69,13 @@ def cycle_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_insert_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distribution of insert sizes of each library's proper pairs."""
-    return load.insert_size_quantiles(Inputs(spark, source).alignments, INSERT_SIZE_PERCENTS)
+    return load.insert_size_quantiles(Inputs(spark, source).alignments_once(), INSERT_SIZE_PERCENTS)
 
 
 def recalibration_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Measure the true error rate of bases by read group, reported score and cycle, away from known variant sites."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
-    counts = recalibration.count_errors(inputs.alignments, inputs.genome, inputs.known_sites).drop("held_out")
+    counts = recalibration.count_errors(inputs.alignments_once(), inputs.genome, inputs.known_sites).drop("held_out")
     return out.table(derive(counts, empirical_score=recalibration.EMPIRICAL_SCORE), "table")
 
 

@@ -94,7 +94,7 @@ def split_pair_links(spark: SparkSession, source: Source, *, coverage: float = D
 
 def approx_region_complexity(spark: SparkSession, source: Source, *, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Estimate each region's distinct fragments and distinct read starts, as a cheap preview of its duplication."""
-    return load.region_complexity(routing.alignments(Inputs(spark, source)))
+    return load.region_complexity(routing.alignments(Inputs(spark, source), once=True))
 
 
 def _describe_neighbours(records: pa.RecordBatch) -> dict:

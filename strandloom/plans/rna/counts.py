@@ -12,6 +12,7 @@ from strandloom.sinks.output import Output
 from strandloom.sources.counts import parse_counts
 from strandloom.sources.gtf import parse_exons
 from strandloom.sources.inputs import Inputs, Source
+from strandloom.sources.schemas import LAYOUT
 from strandloom.storage import stage
 
 COUNTS = "counts"
@@ -24,14 +25,15 @@ def _write_counts(out: Output, counts: DataFrame) -> None:
 def assign_fragments_to_genes(spark: SparkSession, source: Source) -> DataFrame:
     """Assign each fragment to the one gene whose exons its aligned bases touch, unstranded, from mapping quality 10."""
     inputs = Inputs(spark, source)
-    return genes.assign_fragments(inputs.alignments, parse_exons(inputs.gtf_lines))
+    return genes.assign_fragments(inputs.alignments_once("read_name", *LAYOUT), parse_exons(inputs.gtf_lines))
 
 
 def gene_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count the assigned fragments of every gene, with its exon length and its expression per million."""
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     exons = parse_exons(inputs.gtf_lines)
-    counts = genes.count_fragments(genes.gene_touches(inputs.alignments, exons, keep_all=True))
+    records = inputs.alignments_once("read_name", *LAYOUT)
+    counts = genes.count_fragments(genes.gene_touches(records, exons, keep_all=True))
     # The unassigned fragments stay in as two rows without a gene, so that one pass gives all totals.
     measured, totals = counted(
         genes.gene_lengths(exons).join(counts, "gene_id", "full"),
@@ -54,7 +56,7 @@ def region_gene_counts(
     """
     inputs, out = Inputs(spark, source), Output.create(spark, output)
     exons = parse_exons(inputs.gtf_lines)
-    touches = genes.gene_touches(routing.alignments(inputs), exons, within=["region_id"])
+    touches = genes.gene_touches(routing.alignments(inputs, once=True), exons, within=["region_id"])
     return write_region_counts(out, genes.assigned_genes(touches, within=["region_id"]), exons)
 
 

@@ -11,6 +11,7 @@ from strandloom.sinks.output import Output
 from strandloom.sources.gtf import parse_exons
 from strandloom.sources.inputs import Inputs, Source
 from strandloom.sources.junctions import parse_junctions
+from strandloom.sources.schemas import LAYOUT
 
 
 def junction_first_pass(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -44,5 +45,4 @@ def junction_support(spark: SparkSession, source: Source, output: str | None = N
 
 def spliced_read_junctions(spark: SparkSession, source: Source) -> DataFrame:
     """Collect junctions from the N operations of aligned reads, where no first aligner pass supplies them."""
-    records = Inputs(spark, source).alignments_once("read_name", "flag", "contig", "pos", "mapq", "cigar")
-    return junctions.junctions_of_reads(records)
+    return junctions.junctions_of_reads(Inputs(spark, source).alignments_once("read_name", *LAYOUT))

@@ -58,7 +58,7 @@ def call_variants(
 def known_site_allele_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the bases and deletions that reads show at every known site, for genotyping and sample checks."""
     inputs = Inputs(spark, source)
-    return count_alleles(inputs.alignments, inputs.known_sites)
+    return count_alleles(inputs.alignments_once(), inputs.known_sites)
 
 
 def _best_calls(inputs: Inputs, *fields: str) -> DataFrame:

@@ -17,3 +17,5 @@ GENOME_BLOCKS = "contig string, start_pos bigint, bases string"
 
 # The eleven mandatory fields of a SAM record, in their order.
 SAM_FIELDS = ("read_name", "flag", "contig", "pos", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual")
+# Those that tell where a record lies and whether that can be trusted.
+LAYOUT = ("flag", "contig", "pos", "mapq", "cigar")

@@ -1,6 +1,7 @@
 """Querying BAM files in place: the rows of a full read, from only a part of the bytes. All records are made up."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from strandloom import catalog, storage
 from strandloom.plans.export.jobs import export_bam
 from strandloom.plans.quality.jobs import query_bam_table
-from strandloom.session import setting
+from strandloom.session import run_together, setting
 from strandloom.sinks.output import Output
 from strandloom.sources.bam_table import BamTable
 from strandloom.sources.inputs import Inputs, Paths
@@ -19,6 +20,8 @@ from tests.comparing import assert_same, rows_of
 from tests.tables import dictionary, random_bases, record, write_tables
 
 BEYOND_INDEX = 2**29 + 5
+ONE_PASS_JOBS = """flag_summary region_read_counts query_bam_table depth_runs target_coverage on_target_rate gene_counts
+    assign_fragments_to_genes spliced_read_junctions""".split()
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +94,12 @@ def test_only_the_blocks_of_a_locus_are_read_unless_there_is_no_index(spark, sou
     assert_same(in_place, query_bam_table(spark, source.tables, where=where))
 
 
-@pytest.mark.parametrize("name", ["flag_summary", "region_read_counts", "query_bam_table"])
-def test_jobs_of_one_pass_copy_nothing(spark, source, monkeypatch, name):
-    monkeypatch.setattr(storage, "write_table", None)
-    assert_same(catalog.jobs()[name](spark, source), catalog.jobs()[name](spark, source.tables))
+def test_jobs_of_one_pass_copy_no_records(spark, source, awkward, monkeypatch):
+    def compare(name: str) -> None:
+        given = (source.alignments, f"{source.tables}/alignments.parquet")
+        assert_same(*(catalog.jobs()[name](spark, Paths(awkward, alignments)) for alignments in given))
+
+    written, write_table = [], storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda rows, path: written.append(rows) or write_table(rows, path))
+    run_together(spark, *(partial(compare, name) for name in ONE_PASS_JOBS))
+    assert not any("seq" in rows.columns for rows in written)
