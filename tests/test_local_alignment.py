@@ -44,7 +44,7 @@ def test_tails_and_gaps_are_described_exactly(spark, tmp_path):
         left[200:300] + "C" * 40: (201, "100M40S", 100),
         reverse_complement(left[200:300] + "C" * 40): (201, "100M40S", 100),
         left[250:] + "G" + "T" * 6 + "C" + "A" * 15 + "G" + right[:50]: (251, "51M2D7M3I63M", 104),
-        left[250:] + "G" + "T" * 8 + "C" + "C" * 12 + "G" + right[:50]: (251, "60M12I12D51M", 75),
+        left[250:] + "G" + "T" * 8 + "C" + "N" * 12 + "G" + right[:50]: (251, "60M12I12D51M", 75),
         left[100:] + "G" + right[78:250]: (101, None, 267),
         left[:29]: (None, None, None),
         left[:30].lower(): (1, "30M", 30),
