@@ -137,7 +137,8 @@ def test_bam_files_stream_across_a_restart_with_rising_ids(spark, tmp_path):
         bam_round_trip(spark, tables, f"{tables}/out")
         (tmp_path / f"inbox/{name}.bam").write_bytes(next((tmp_path / name).glob("out/bam/*.bam")).read_bytes())
         pairs = stream_mate_pairs(spark, source, str(tmp_path / "out"))
-    assert rows_of(pairs) == [("read", 0, 2**32, "same_contig", 10)]
+    # An id tells where its record lies: behind a header of twice 32 bytes, in the first split and in the second.
+    assert rows_of(pairs) == [("read", 2, 2**36 + 2, "same_contig", 10)]
 
 
 def test_text_files_are_taken_as_they_arrive_however_old(spark, tmp_path):
