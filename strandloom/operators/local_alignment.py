@@ -15,6 +15,7 @@ from strandloom.functions.extension import ALIGNMENT_FIELDS, SEARCH_COLUMNS, Sco
 from strandloom.operators.genome import with_genome_text
 from strandloom.operators.genome_index import Genome
 from strandloom.operators.matches import TRACK, MatchSearch, chained
+from strandloom.session import shuffle_tasks
 from strandloom.storage import stage
 
 MAX_MAPQ = 60
@@ -41,22 +42,25 @@ class AlignmentSearch(MatchSearch):
         windows = derive(self.by_read(bands), start_pos=f"low - {margin}", end_pos=f"high + size - 1 + {margin}")
         return with_genome_text(windows, self.index.tiles)
 
-    def solve(self, searches: DataFrame, slack: int) -> DataFrame:
+    def solve(self, searches: DataFrame, slack: int, spread: bool = False) -> DataFrame:
         """The alignments of rows with a ``TRACK``, ``size``, ``floor`` and ``bands``, as ``extend`` finds them.
 
         Each has a ``draw`` for breaking ties. It follows from the read's bases and the place alone, so that reads
-        spread over the copies of a repeat while duplicates stay together.
+        scatter over the copies of a repeat while duplicates stay together. Searches that are few but wide, or many to
+        a read, should be ``spread`` over all tasks.
         """
         read = searches.join(self.reads.select("read_id", "seq"), "read_id")
         rows = read.selectExpr(*TRACK, "size", "xxhash64(seq) AS draw", f"{STRAND_BASES} AS bases", "bands", "floor")
         schema = f"{rows.drop(*SEARCH_COLUMNS).schema.toNullable().toDDL()}, {ALIGNMENT_FIELDS}"
+        if spread:
+            rows = rows.repartition(shuffle_tasks(rows.sparkSession), *TRACK, rows["bands.low"])
         found = rows.mapInArrow(partial(extend, scores=self.scores, slack=slack), schema)
         return derive(found, draw="xxhash64(draw, contig, pos, is_reverse, cigar)")
 
-    def solve_bands(self, bands: DataFrame, slack: int) -> DataFrame:
+    def solve_bands(self, bands: DataFrame, slack: int, spread: bool = False) -> DataFrame:
         """``solve`` for one search per band, staged."""
         searches = derive(self.with_texts(bands), bands="array(struct(low, high, start_pos, genome))")
-        return stage(self.solve(searches, slack), "alignments")
+        return stage(self.solve(searches, slack, spread), "alignments")
 
     def best_places(self, options: DataFrame, total: str = "score", rank: str = "0") -> DataFrame:
         """Each read's alignment of highest ``total``, then ``rank``, with a ``mapq`` by its lead over other places."""
@@ -102,7 +106,7 @@ class AlignmentSearch(MatchSearch):
             bests = derive(bests, needed=f"needed - {pair_bonus} - coalesce(lead{in_pair}, lag{in_pair})")
         others = bands.where("NOT leading").join(bests, "read_id", "left")
         hopeful = derive(others, floor=f"greatest(needed, {scores.min_score})").where("ceiling >= floor")
-        return leading.union(self.solve_bands(hopeful, slack))
+        return leading.union(self.solve_bands(hopeful, slack, spread=True))
 
 
 def place_locally(reads: DataFrame, genome: Genome, scores: Scores = Scores()) -> DataFrame:

@@ -117,8 +117,8 @@ def place_pairs(
     search, bonus = AlignmentSearch(reads, genome, scores), pairing.pair_bonus
     anchored = search.anchored(bonus)
     sizes = learn_insert_sizes(search.best_places(anchored), pairing)
-    rescued = search.solve_bands(_rescue_bands(search, anchored, sizes.max_insert, bonus), bonus + search.sure_lead)
-    alignments = anchored.union(rescued)
+    beside_mates = _rescue_bands(search, anchored, sizes.max_insert, bonus)
+    alignments = anchored.union(search.solve_bands(beside_mates, bonus + search.sure_lead, spread=True))
 
     # Both mates must rank the proper pairs alike, so that they choose the same one.
     rank = "struct(1 AS kind, -forward.clipped - reverse.clipped AS fit, xxhash64(forward.draw, reverse.draw) AS draw)"
