@@ -20,7 +20,8 @@ from strandloom.session import run_together, shuffle_tasks
 from strandloom.sinks import stored
 
 SEED_LENGTH = 17
-MAX_BROADCAST_SEEDS = 4_000_000
+# A probe with its flanks takes about 150 bytes in a broadcast table.
+MAX_BROADCAST_SEEDS = 1_000_000
 
 _KIND = "genome index"
 _SEEDS = f"contig string, seed_pos bigint, {SEED_FIELDS}"
