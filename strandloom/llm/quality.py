@@ -37,8 +37,6 @@ SIGNALS = {
 _GRID = 200
 _STEPS = 20
 _TUNING_SHARE = 4
-_POOLED = "named_struct('pooled', true, 'name', string(NULL))"
-_OWN = "named_struct('pooled', false, 'name', stratum)"
 
 
 @dataclass(frozen=True)
@@ -46,8 +44,8 @@ class Guarantee:
     """With probability ``confidence``, the calibrated rules reject in no stratum more than the share
     ``false_rejections`` of the good documents that pass the fixed rules.
 
-    Strata with too few good documents in the holdout for any test to pass are pooled, and the guarantee holds for
-    their pool. If even that is too small, only the fixed rules apply to it.
+    A stratum answers only to its own holdout. If that has too few good documents for any test to pass, or none,
+    only the fixed rules apply to the stratum.
     """
 
     false_rejections: float = 0.05
@@ -136,22 +134,17 @@ def log_binomial_tail(failures: str, trials: str, rate: float) -> str:
 
 
 def _certified_steps(good: DataFrame, guarantee: Guarantee) -> DataFrame:
-    """Per ``group`` (a stratum, or the pool) of good holdout rows, the strictest step that is ``certified``, or 0."""
-    rate, error = guarantee.false_rejections, 1 - guarantee.confidence
-    counts = stage(good.groupBy("stratum", "step").count(), "rejections")
-    sized = counts.selectExpr("*", "sum(count) OVER (PARTITION BY stratum) AS size")
-
-    def fewest_trials(tests: int) -> int:
-        return ceil(log(error / tests) / log(1 - rate))
+    """Per stratum ``name`` of the good holdout rows, the strictest step that is ``certified``, or 0.
 
-    tests = 1 + sized.where(f"size >= {fewest_trials(1)}").select("stratum").distinct().count()
-    rejected = ", ".join(f"int(sum(IF(step <= {step}, count, 0)))" for step in range(1, _STEPS + 1))
-    groups = sized.groupBy(*named(group=f"IF(size >= {fewest_trials(tests)}, {_OWN}, {_POOLED})")).agg(
-        *named(trials="sum(count)", rejected=f"array({rejected})")
-    )
+    A stratum that is too small to pass even without a rejection isn't tested, and takes no share of the error.
+    """
+    rate, error = guarantee.false_rejections, 1 - guarantee.confidence
+    rejected = ", ".join(f"int(count_if(step <= {step}))" for step in range(1, _STEPS + 1))
+    strata = good.groupBy(*named(name="stratum")).agg(*named(trials="count(*)", rejected=f"array({rejected})"))
+    tested = stage(strata.where(f"trials >= {ceil(log(error) / log(1 - rate))}"), "rejections")
     tail = log_binomial_tail("failures", "trials", rate)
-    passes = f"failures <= {rate}D * trials AND {tail} <= {log(error / tests)}D"
-    return groups.selectExpr("group.*", f"size(filter(rejected, failures -> {passes})) AS certified")
+    passes = f"failures <= {rate}D * trials AND {tail} <= {log(error / max(tested.count(), 1))}D"
+    return tested.selectExpr("name", f"size(filter(rejected, failures -> {passes})) AS certified")
 
 
 @staged_result
@@ -161,6 +154,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
     ``labels`` has ``doc_id`` and ``quality``, 1 for good; a null label is none. Equal texts count as one labelled
     document, which is good if any of them is. A null text counts as empty and fails the fixed rules, null is a
     stratum like any other, and rows with null or repeated ids are judged each by its own text.
+
+    A share that is exactly at a cutoff passes, be the rule fixed or calibrated. A text is measured whole by one
+    task, in memory that follows its length. Other columns aren't read, and an empty table gives no rows.
     """
     measured = stage(measure_texts(docs, guarantee.stratum), "measures")
     verdicts = labels.where("quality IS NOT NULL").selectExpr("doc_id", "quality = 1 AS is_good")
@@ -170,11 +166,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
 
     step = _first_rejecting_step(_tuned_cutoffs(labelled.where("tunes")))
     holdout = derive(labelled.where("is_good AND NOT tunes"), step=step)
-    groups = stage(_certified_steps(holdout, guarantee), "steps")
-    of_pool = groups.where("pooled").selectExpr("coalesce(max(certified), 0)").first()[0]
-    strata = broadcast_if_small(groups.where("NOT pooled").select("name", "certified"))
+    strata = broadcast_if_small(stage(_certified_steps(holdout, guarantee), "steps"))
     judged = measured.join(strata, F.expr("stratum <=> name"), "left")
-    kept = f"IF(base_failed, false, {step} > coalesce(certified, {of_pool}))"
+    kept = f"IF(base_failed, false, {step} > coalesce(certified, 0))"
     return derive(judged, kept=kept).drop("name", "certified")
 
 

@@ -1,13 +1,15 @@
 """Quality measures against plain Python, and calibrated rules on documents that they haven't seen."""
 
 from collections import Counter
+from fractions import Fraction
 from math import comb, exp
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from strandloom.llm.quality import judge_quality, keep_good, log_binomial_tail
+from strandloom.llm import quality as rules
+from strandloom.llm.quality import Guarantee, judge_quality, keep_good, log_binomial_tail
 from strandloom.llm.queries import quality_verdicts
 from tests.llm.corpora import bag, documents, odd_rows, prose, words_of
 
@@ -62,6 +64,46 @@ def test_each_stratum_gets_only_the_strictness_that_its_holdout_proves(spark):
     assert unseen["rare", 1] == unseen["rare", 0] == 10
 
 
+def test_strata_with_few_or_no_labels_get_only_the_fixed_rules(spark):
+    random = Random(3)
+    # Together, the small strata would prove a cutoff that rejects all of the unlabelled "code".
+    truth = [(f"small{number % 10}", number % 4 < 2) for number in range(800)]
+    rows = [(doc_id, with_symbols(random, 0.6 * (not good)), lang) for doc_id, (lang, good) in enumerate(truth)]
+    rows += [(doc_id, with_symbols(random, 0.6), "code") for doc_id in range(1000, 1050)]
+    labels = spark.createDataFrame([(doc_id, int(good)) for doc_id, (_, good) in enumerate(truth)], LABELS)
+    assert keep_good(documents(spark, rows, SCHEMA), labels).count() == len(rows)
+
+
+def test_verdicts_equal_a_plain_calibration_and_a_share_at_the_cutoff_passes(spark, monkeypatch):
+    def symbols(row) -> Fraction:
+        return Fraction(row.n_symbols, row.word_chars)
+
+    def is_proven(shares: list[Fraction], cutoff: Fraction) -> bool:
+        trials, failures = len(shares), sum(share > cutoff for share in shares)
+        chances = (comb(trials, count) * 0.1**count * 0.9 ** (trials - count) for count in range(failures + 1))
+        return sum(chances) <= 0.05 / 3
+
+    monkeypatch.setattr(rules, "_tuned_cutoffs", lambda tuning: {"symbols": 0.25})
+    random, most = Random(4), {"plain": 12, "marked": 40, None: 150}
+    marks = [(lang, random.randrange(count)) for lang, count in most.items() for _ in range(200)]
+    labelled = len(marks)
+    marks += [(lang, count) for lang in [*most, "new"] for count in range(0, 200, 4)]
+    # Twelve words of five digits, so that twenty marks are a quarter of the characters.
+    texts = [" ".join(map(str, random.sample(range(10_000, 100_000), 12))) + "#" * count for _, count in marks]
+    docs = documents(spark, [(doc_id, text, marks[doc_id][0]) for doc_id, text in enumerate(texts)], SCHEMA)
+    rows = judge_quality(docs, spark.range(labelled).selectExpr("id AS doc_id", "1 AS quality"), Guarantee(0.1))
+    rows = rows.collect()
+
+    ladder = [Fraction(1, 4) + Fraction(3, 4) * Fraction(step, 20) ** 2 for step in range(21)]
+    holdout = [row for row in rows if row.doc_id < labelled and row.content % 4]
+    cutoffs = {}
+    for lang in [*most, "new"]:
+        shares = [symbols(row) for row in holdout if row.stratum == lang]
+        cutoffs[lang] = next((cutoff for cutoff in ladder if is_proven(shares, cutoff)), 1)
+    assert len(set(cutoffs.values())) == 4 and any(symbols(row) == cutoffs[row.stratum] for row in rows)
+    assert [row.kept for row in rows] == [symbols(row) <= cutoffs[row.stratum] for row in rows]
+
+
 def test_rows_with_null_or_repeated_ids_follow_their_own_verdict(spark):
     good = prose(Random(2), 50)
     rows = [(*row, None) for row in [*odd_rows(), (None, "too short"), (None, None), (1000, good), (1000, "short")]]
