@@ -1,8 +1,12 @@
 """Approximate search for the largest inner products, along several shifted Hilbert curves.
 
-Each curve orders all vectors. A query is compared with the vectors in a window around its own place in each order,
+Vectors fall into bands of similar length, inside which the direction all but decides an inner product. Each curve
+orders each band by direction. A query is compared with the vectors in a window around its own place in each order,
 and the windows' best are merged. How wide a window must be depends on the data: clustered vectors need a few
-blocks, vectors without structure a good share of the table. So the width is measured, against brute force.
+blocks, vectors without structure a good share of the table. So each band's width is measured, against brute force.
+
+A band with fewer vectors than there are queries is laid out several times, in lanes that share the queries. That
+keeps queries from pushing its vectors apart, and from crowding one block.
 
 Equal queries are searched as one, under the number of their entry in the index. That search excludes no id and
 keeps one match more than is wanted, so that each of them can leave out its own afterwards.
@@ -12,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,9 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _SCORES_AT_ONCE = 1 << 20
 _BLOCK_ROWS = range(256, 8193)
+# Lengths have a finite range, so this bounds the number of bands: about two thousand for single precision.
+_MIN_BAND_RATIO = 1.1
+_BLOCK = ["curve", "band", "lane", "block"]
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, value -> value != 0)
     AND forall(embedding, value -> abs(value) < double('inf'))"""
 
@@ -40,6 +48,7 @@ class Search:
 
     The curves are scaled on at most ``sample_vectors`` vectors, and the window is measured with at most
     ``probe_queries`` queries, each against all vectors. Vectors are shuffled for ``curves_per_pass`` curves at a time.
+    The lengths in one band differ by a factor of ``band_ratio`` at most.
     """
 
     curves: int = 12
@@ -48,6 +57,11 @@ class Search:
     probe_queries: int = 256
     curves_per_pass: int = 3
     seed: int = 0
+    band_ratio: float = 1.5
+
+    def __post_init__(self):
+        if self.band_ratio < _MIN_BAND_RATIO:
+            raise ValueError(f"a band must span a factor of at least {_MIN_BAND_RATIO}")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -58,11 +72,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _on_sphere(rows: pa.RecordBatch | pa.Table, dimensions: int, longest: float) -> np.ndarray:
-    """Unit vectors with one more component, among which a query's nearest are those of largest inner product."""
+def _directions(rows: pa.RecordBatch | pa.Table, dimensions: int) -> np.ndarray:
     vectors = _matrix(rows["embedding"], dimensions)
-    vectors /= np.where(np.asarray(rows["is_query"]), np.linalg.norm(vectors, axis=1), longest)[:, None]
-    return np.column_stack([vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(axis=1), 0))])
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
 def _best_matches(
@@ -117,71 +129,92 @@ def _entries(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return both.withColumn("entry", F.monotonically_increasing_id())
 
 
+def _by_band(values: dict[int, int]) -> str:
+    return f"map({', '.join(f'{band}, {value}L' for band, value in values.items())})"
+
+
+def _in_lanes(entries: DataFrame, lanes: dict[int, int]) -> DataFrame:
+    """Copy each candidate to every ``lane`` of its band, and each query to one lane of every ``band``."""
+    banded = derive(entries, band=f"explode(IF(is_query, map_keys({_by_band(lanes)}), array(band)))")
+    count = f"{_by_band(lanes)}[band]"
+    return derive(banded, lane=f"explode(IF(is_query, array(pmod(draw, {count})), sequence(0, {count} - 1)))")
+
+
 @staged_result
-def _index(entries: DataFrame, total: int, dimensions: int, longest: float, search: Search) -> DataFrame:
-    """The entries with their ``places``: for each curve, their number in its order."""
-    on_sphere = partial(_on_sphere, dimensions=dimensions, longest=longest)
-    sample = on_sphere(bounded_sample(entries, "vec_id, is_query", search.sample_vectors, total).toArrow())
-    random = np.random.default_rng(search.seed)
+def _index(entries: DataFrame, band_sizes: dict[int, int], n_asked: int, dimensions: int, search: Search) -> DataFrame:
+    """The entries, of which ``n_asked`` are queries, in their lanes, with their ``places`` in each curve's order."""
+    drawn = bounded_sample(entries, "vec_id, is_query", search.sample_vectors, sum(band_sizes.values()) + n_asked)
+    sample, random = _directions(drawn.toArrow(), dimensions), np.random.default_rng(search.seed)
     curves = [Curve.draw(sample, random) for _ in range(search.curves)]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, names = on_sphere(batch), batch.select(["entry", "vec_id", "is_query"])
+            points = _directions(batch, dimensions)
+            names = batch.select(["entry", "vec_id", "is_query", "band", "draw"])
             for number, curve in enumerate(curves):
                 keys = names.append_column("curve", pa.repeat(number, len(batch)))
                 yield keys.append_column("key", pa.array(curve.keys(points)))
 
-    keys = entries.mapInArrow(keyed, "entry bigint, vec_id bigint, is_query boolean, curve bigint, key bigint")
-    ordered = with_position(stage(keys, "keys"), "curve", "key", "vec_id", "is_query")
-    places = f"transform(sort_array(collect_list(position)), position -> position % {total})"
-    return entries.join(ordered.groupBy("entry").agg(*named(places=places)), "entry").drop("salts")
+    lanes = {band: -(-n_asked // max(size, _BLOCK_ROWS[0])) for band, size in band_sizes.items()}
+    per_curve = sum(lanes[band] * size + n_asked for band, size in band_sizes.items())
+    schema = "entry bigint, vec_id bigint, is_query boolean, band int, draw bigint, curve bigint, key bigint"
+    keys = _in_lanes(entries.mapInArrow(keyed, schema), lanes).drop("draw")
+    ordered = with_position(stage(keys, "keys"), "curve", "band", "lane", "key", "vec_id", "is_query")
+    places = f"transform(sort_array(collect_list(position)), position -> position % {per_curve})"
+    placed = ordered.groupBy("entry", "band", "lane").agg(*named(places=places))
+    return entries.drop("salts", "band").join(placed, "entry")
 
 
-def _window_reach(index: DataFrame, n_queries: int, dimensions: int, k: int, search: Search) -> int:
-    """How many places to either side hold, on some curve, the wanted share of the probe queries' true neighbours.
+def _window_reaches(
+    entries: DataFrame, index: DataFrame, n_queries: int, dimensions: int, k: int, search: Search
+) -> dict[int, int]:
+    """Per band, how many places to either side hold, on some curve, the wanted share of the probes' true neighbours.
 
-    A probe stands for an equal part of all queries, or for its own copies if these are more.
+    A probe stands for an equal part of all queries, or for its own copies if these are more. A band that holds no
+    such neighbour is left out; a query is still compared with its own block there.
     """
-    probes = index.where("is_query").orderBy("draw").limit(search.probe_queries).toArrow()
-    candidates = index.where("NOT is_query")
+    probes = entries.where("is_query").orderBy("draw").limit(search.probe_queries).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best_matches(probes, batch, dimensions, k)
 
-    truth = _reranked(candidates.select("vec_id", "embedding").mapInArrow(brute_force, _MATCH_SCHEMA), k)
-    own = index.sparkSession.createDataFrame(probes.select(["entry", "places", "copies"]))
-    truth = truth.join(F.broadcast(own.toDF("query_id", "own", "copies")), "query_id")
-    pairs = candidates.select("vec_id", "places").join(F.broadcast(truth), "vec_id")
+    candidates = entries.where("NOT is_query").select("vec_id", "embedding")
+    truth = _reranked(candidates.mapInArrow(brute_force, _MATCH_SCHEMA), k)
+    own = index.where("is_query").selectExpr("entry AS query_id", "band", "lane", "places AS own", "copies")
+    wanted = F.broadcast(own.join(F.broadcast(truth), "query_id"))
+    found = ["vec_id", "band", "lane"]
+    pairs = index.where("NOT is_query").select(*found, "places").join(wanted, found)
     distance = "array_min(zip_with(own, places, (ours, theirs) -> abs(ours - theirs)))"
     weight = f"greatest(copies, {n_queries // search.probe_queries})"
-    return pairs.selectExpr(f"coalesce(ceil(percentile({distance}, {search.recall}, {weight})), 0)").first()[0]
+    return dict(pairs.groupBy("band").agg(F.expr(f"ceil(percentile({distance}, {search.recall}, {weight}))")).collect())
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
     """Search rows that come block by block, candidates first. Only these are held; the queries stream past them."""
     current, held = None, []
     for batch in batches:
-        curves, blocks, is_query = (np.asarray(batch[name]) for name in ("curve", "block", "is_query"))
-        for start, stop in pairwise(run_bounds(curves, blocks, is_query)):
-            if (curves[start], blocks[start]) != current:
-                current, held = (curves[start], blocks[start]), []
+        *keys, is_query = (np.asarray(batch[name]) for name in (*_BLOCK, "is_query"))
+        for start, stop in pairwise(run_bounds(*keys, is_query)):
+            if (block := [key[start] for key in keys]) != current:
+                current, held = block, []
             if not is_query[start]:
                 held.append(batch[start:stop])
             elif held:
                 yield from _best_matches(batch[start:stop], pa.concat_batches(held), dimensions, k)
 
 
-def _search_windows(index: DataFrame, curves: tuple[int, ...], reach: int, dimensions: int, k: int) -> DataFrame:
+def _search_windows(
+    index: DataFrame, curves: tuple[int, ...], reaches: dict[int, int], dimensions: int, k: int
+) -> DataFrame:
     """Cut some curves' orders into blocks, and send each query to those that its windows touch."""
-    size = min(max(reach // 2, _BLOCK_ROWS[0]), _BLOCK_ROWS[-1])
-    on_curves = index.selectExpr("*", f"posexplode(slice(places, {curves[0] + 1}, {len(curves)})) AS (curve, place)")
-    window = f"sequence(greatest(place - {reach}, 0) div {size}, (place + {reach}) div {size})"
+    sized = derive(index, reach=f"coalesce({_by_band(reaches)}[band], 0)")
+    size = f"least(greatest(reach div 2, {_BLOCK_ROWS[0]}), {_BLOCK_ROWS[-1]})"
+    on_curves = sized.selectExpr("*", f"posexplode(slice(places, {curves[0] + 1}, {len(curves)})) AS (curve, place)")
+    window = f"sequence(greatest(place - reach, 0) div {size}, (place + reach) div {size})"
     block = f"explode(IF(is_query, {window}, array(place div {size}))) AS block"
-    blocks = on_curves.selectExpr("entry", "vec_id", "embedding", "is_query", "curve", block)
-    dealt = blocks.repartition(shuffle_tasks(index.sparkSession), "curve", "block")
-    ordered = dealt.sortWithinPartitions("curve", "block", "is_query")
+    blocks = on_curves.selectExpr("entry", "vec_id", "embedding", "is_query", "curve", "band", "lane", block)
+    ordered = blocks.repartition(shuffle_tasks(index.sparkSession), *_BLOCK).sortWithinPartitions(*_BLOCK, "is_query")
     return stage(ordered.mapInArrow(partial(_search_blocks, dimensions=dimensions, k=k), _MATCH_SCHEMA), "matches")
 
 
@@ -200,18 +233,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     Both tables have ``vec_id`` and ``embedding``. The score is the inner product of the original vectors in double
     precision; ties go to the smaller id, and a query never finds its own id. Rows without an id, and vectors that
     are null, zero or hold a null or non-finite component, take no part. A shorter vector is filled up with zeros.
-    An id that several rows share counts once, with its best score.
+    An id that several rows share counts once, with its best score. Other columns aren't read, and without usable
+    vectors or queries there are no rows.
     """
     queries, with_own = salted(_usable(queries), "vec_id"), k + 1
-    entries = stage(_entries(_usable(vectors), queries, with_own), "entries")
     length = "sqrt(aggregate(embedding, 0D, (total, value) -> total + double(value) * value))"
-    total, n_queries, dimensions, longest = entries.selectExpr(
-        "count(*)", "sum(copies)", "max(size(embedding))", f"max({length}) FILTER (WHERE NOT is_query)"
-    ).first()
-    if n_queries is None or longest is None:
+    band = f"IF(is_query, NULL, coalesce(try_cast(rint(ln({length}) / {log(search.band_ratio)}D) AS int), 0))"
+    entries = stage(derive(_entries(_usable(vectors), queries, with_own), band=band), "entries")
+    totals = named(entries="count(*)", copies="sum(copies)", dimensions="max(size(embedding))")
+    bands = {row.band: row for row in entries.groupBy("band").agg(*totals).collect()}
+    dimensions, asked = max((row.dimensions for row in bands.values()), default=0), bands.pop(None, None)
+    if not (asked and bands):
         return _reranked(vectors.sparkSession.createDataFrame([], _MATCH_SCHEMA), k)
-    index = _index(entries, total, dimensions, longest, search)
-    reach = _window_reach(index, n_queries, dimensions, with_own, search)
+    index = _index(entries, {band: row.entries for band, row in bands.items()}, asked.entries, dimensions, search)
+    reaches = _window_reaches(entries, index, asked.copies, dimensions, with_own, search)
     passes = batched(range(search.curves), search.curves_per_pass)
-    matches = (_search_windows(index, curves, reach, dimensions, with_own) for curves in passes)
+    matches = (_search_windows(index, curves, reaches, dimensions, with_own) for curves in passes)
     return _reranked(_for_all_copies(_reranked(reduce(DataFrame.union, matches), with_own), entries, queries), k)

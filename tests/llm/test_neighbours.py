@@ -54,13 +54,38 @@ def test_recall_with_clusters_uneven_lengths_and_a_third_of_equal_vectors(spark)
     assert recall(rows, vectors, 10) >= 0.9
 
 
-def test_equal_queries_leave_the_windows_narrow_and_blocks_may_span_batches(spark, monkeypatch):
-    def watched(index, curves, reach, *rest):
-        reaches.append(reach)
-        return search_windows(index, curves, reach, *rest)
+@pytest.fixture
+def reaches(monkeypatch) -> dict[int, int]:
+    """The reach of the windows in each band, as the latest search has used it."""
 
-    reaches, search_windows = [], neighbours._search_windows
+    def watched(index, curves, by_band, *rest):
+        seen.update(by_band)
+        return search_windows(index, curves, by_band, *rest)
+
+    seen, search_windows = {}, neighbours._search_windows
     monkeypatch.setattr(neighbours, "_search_windows", watched)
+    return seen
+
+
+def test_a_few_long_vectors_are_found_and_leave_the_other_windows_narrow(spark, reaches):
+    def searched() -> list:
+        table = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+        found = nearest_neighbours(table, table.where("vec_id % 5 = 0"), 10, Search(curves=6, curves_per_pass=6))
+        return found.where("query_id % 20 = 0").collect()
+
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(150, 32))[random.integers(150, size=4000)] + 0.2 * random.normal(size=(4000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    assert recall(searched(), vectors, 10) >= 0.9
+    narrow = reaches[0]
+    vectors[[7, 8, 9, 11]] *= np.array([[10], [1000], [1.2], [1e-6]], np.float32)
+    rows = searched()
+    assert recall(rows, vectors, 10) >= 0.9 and reaches[0] <= 2 * narrow < 200
+    drawn_to_it = {query for query in range(0, 4000, 20) if vectors[query] @ vectors[8] > 10}
+    assert len(drawn_to_it & {row.query_id for row in rows if row.vec_id == 8}) >= 0.9 * len(drawn_to_it)
+
+
+def test_equal_queries_leave_the_windows_narrow_and_blocks_may_span_batches(spark, reaches):
     angles = np.random.default_rng(2).uniform(0, 2 * np.pi, 3000)
     angles[::3] = angles[0]
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
@@ -68,7 +93,7 @@ def test_equal_queries_leave_the_windows_narrow_and_blocks_may_span_batches(spar
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
         rows = nearest_neighbours(table, table, 5, Search(curves=3)).collect()
     assert len(rows) == 5 * len(vectors) and recall(rows, vectors, 5) >= 0.9
-    assert max(reaches) < 100
+    assert max(reaches.values()) < 100
 
 
 def test_a_repeated_row_takes_one_place_among_the_best(spark):
