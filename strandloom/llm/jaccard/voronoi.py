@@ -7,10 +7,12 @@ import numpy as np
 
 from strandloom.functions.flat import bounds_of, portions, ranges
 from strandloom.llm.jaccard.shingles import Similarity
+from strandloom.llm.jaccard.templates import Family
 
 PIVOTS = 16
 
 _SHINGLES_AT_ONCE = 1 << 17
+_LOOKUPS_PER_DISTANCE = 2
 # Windows are this much wider than they must be, which covers rounding and the breaking of ties.
 _SLACK = 1e-9
 
@@ -25,6 +27,10 @@ class Sets:
     def _of(self, members: np.ndarray) -> np.ndarray:
         return self._shingles[ranges(self._starts[members], self.sizes[members])]
 
+    def family(self, members: np.ndarray) -> Family:
+        """The members, indexed by how they depart from what most of them hold."""
+        return Family(self._of(members), self.sizes[members], self.similarity)
+
     def measure(self, members: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distance from each member to each pivot, and whether they are linked, which is decided in integers."""
         known, rows = np.unique(self._of(pivots), return_inverse=True)
@@ -59,33 +65,53 @@ def _fewest_open(classes: np.ndarray, is_open: np.ndarray) -> np.ndarray:
     return is_outside if is_outside.sum() < is_open.sum() else is_open
 
 
+def _unite(classes: np.ndarray, members: np.ndarray) -> None:
+    joined = classes[members]
+    if joined.min() < joined.max():
+        classes[np.isin(classes, joined)] = joined.min()
+
+
+def _settle(sets: Sets, classes: np.ndarray, pivot: int, others: np.ndarray) -> None:
+    """Measure one pivot against those of the others that aren't in its class yet."""
+    if len(others := others[classes[others] != classes[pivot]]):
+        _, is_linked = sets.measure(others, np.array([pivot]))
+        _unite(classes, np.append(others[is_linked[:, 0]], pivot))
+
+
 def join_region(sets: Sets, is_open: np.ndarray) -> np.ndarray:
     """For each set, the first set of its class under the links that the region owes.
 
     Open members serve as pivots. Measuring all members against them settles all of the pivots' links, so they leave.
-    The rest is cut into cells if these leave fewer pairs to try, and else stays together for the next pivots.
+    The rest is cut into cells if these leave fewer pairs to try. Otherwise each member is measured against those
+    that the region's centre can't rule out (see ``templates``). Where that saves nothing either, the members stay
+    together for the next pivots, and the centre is tried again once half of the pairs are settled.
     """
     classes, random = np.arange(len(sets.sizes)), np.random.default_rng(0)
-    regions = [(classes.copy(), is_open)]
+    regions = [(classes.copy(), is_open, np.inf)]
     while regions:
-        members, is_open = regions.pop()
+        members, is_open, centre_below = regions.pop()
         if not is_open.any():
             continue
         chosen = random.permutation(np.flatnonzero(is_open))[:PIVOTS]
         distances, is_linked = sets.measure(members, members[chosen])
         for linked in is_linked.T:
-            joined = classes[members[linked]]
-            if joined.min() < joined.max():
-                classes[np.isin(classes, joined)] = joined.min()
+            _unite(classes, members[linked])
         members, is_open, distances = (np.delete(column, chosen, axis=0) for column in (members, is_open, distances))
         if not is_open.any():
             continue
         is_open = _fewest_open(classes[members], is_open)
+        pairs = is_open.sum() * len(members)
         homes, in_cell = cells_of(distances, members, sets.similarity.radius)
         # Two open members need to meet only once, in the lower of their home cells.
         in_cell &= ~is_open[:, None] | (np.arange(len(chosen)) <= homes[:, None])
-        if 2 * in_cell.sum(axis=0)[homes[is_open]].sum() < is_open.sum() * len(members):
-            regions += [(members[rows], (is_open & (homes == cell))[rows]) for cell, rows in enumerate(in_cell.T)]
+        if 2 * in_cell.sum(axis=0)[homes[is_open]].sum() < pairs:
+            cells = enumerate(in_cell.T)
+            regions += [(members[rows], (is_open & (homes == cell))[rows], np.inf) for cell, rows in cells]
+        elif is_open.sum() <= PIVOTS or pairs >= centre_below:
+            regions.append((members, is_open, centre_below))
+        elif (family := sets.family(members)).lookups > _LOOKUPS_PER_DISTANCE * pairs:
+            regions.append((members, is_open, pairs / 2))
         else:
-            regions.append((members, is_open))
+            for pivot, others in family.possible_links(is_open):
+                _settle(sets, classes, members[pivot], members[others])
     return classes
