@@ -1,7 +1,8 @@
 """The recursion of the join across tasks, for regions that are too heavy for one.
 
 Regions are tables of slim members: ``region``, ``set_no``, ``doc_id``, ``size`` and ``is_open``. A region's weight
-is its number of shingles. The sets themselves are joined in only where they are measured.
+is its number of shingles. It is heavy if its open members weigh more than a task should hold, or if it has more
+than ``MAX_TASK_PAIRS`` pairs to try. The sets themselves are joined in only where they are measured.
 """
 
 from collections.abc import Iterator
@@ -23,13 +24,22 @@ from strandloom.operators.salting import with_group_totals
 from strandloom.session import shuffle_tasks
 from strandloom.storage import stage, staged_result
 
+MAX_TASK_PAIRS = 1 << 16
+
+# Every chunk gets copies of the pivots, which then add an eighth to its sets.
+_CHUNK_SETS = 8 * PIVOTS
 _MEMBER = ["region", "set_no", "doc_id", "size", "is_open"]
 _MEASURED_SCHEMA = """region bigint, set_no bigint, doc_id bigint, size bigint, is_open boolean, is_pivot boolean,
     home bigint, cells array<bigint>, linked array<bigint>"""
 
 
 def _weighed(members: DataFrame) -> DataFrame:
-    weights = {"open_weight": "sum(IF(is_open, size, 0))", "closed_weight": "sum(IF(is_open, 0, size))"}
+    weights = {
+        "open_weight": "sum(IF(is_open, size, 0))",
+        "closed_weight": "sum(IF(is_open, 0, size))",
+        "n_sets": "count(*)",
+        "n_pairs": "double(count_if(is_open)) * count(*)",
+    }
     weighed = with_group_totals(stage(members.select(*_MEMBER), "members"), ["region"], "set_no", **weights)
     return stage(weighed.where("open_weight > 0"), "weighed")
 
@@ -53,8 +63,8 @@ def _measure_chunk(rows: pa.Table, similarity: Similarity) -> pa.Table:
 @staged_result
 def _measured(members: DataFrame, sets: DataFrame, similarity: Similarity, max_weight: int) -> DataFrame:
     """Draw pivots among each region's open members, and measure its members against them in chunks."""
-    weight = "(open_weight + closed_weight)"
-    members = derive(members, chunks=f"ceil({weight} / {max_weight})", draw="xxhash64(region, set_no)")
+    needed = f"ceil(greatest((open_weight + closed_weight) / {max_weight}, n_sets / {_CHUNK_SETS}))"
+    members = derive(members, chunks=needed, draw="xxhash64(region, set_no)")
     drawn = members.where("is_open").groupBy("region", "chunks", F.pmod("draw", PIVOTS))
     pivots = drawn.agg(*named(set_no="min_by(set_no, draw)")).join(sets, "set_no")
     copies = derive(pivots, is_copy="true", chunk="explode(sequence(0, chunks - 1))")
@@ -125,13 +135,14 @@ def spanning_links(regions: DataFrame, sets: DataFrame, similarity: Similarity,
     """Edges (``node``, ``neighbour``) that connect exactly those documents that links inside the regions connect.
 
     A dense group of near copies falls into one class with its first pivots, and is then done. A heavy region that
-    pivots can neither connect nor cut is finished in tiles, which is exact as well but tries all of its pairs.
+    pivots can neither connect nor cut is finished in tiles. That is exact as well, and a tile rules out most of its
+    pairs without measuring them, but each set is copied once for every ``max_weight`` of its region.
     """
     members = _weighed(derive(regions.join(sets.drop("shingles"), "set_no"), is_open="true"))
-    links, final = [], []
+    links, final, is_heavy = [], [], f"open_weight > {max_weight} OR n_pairs > {MAX_TASK_PAIRS}"
     while True:
-        final.append(members.where(f"open_weight <= {max_weight}"))
-        if (heavy := members.where(f"open_weight > {max_weight}")).count() == 0:
+        final.append(members.where(f"NOT ({is_heavy})"))
+        if (heavy := members.where(is_heavy)).count() == 0:
             break
         measured = _measured(heavy, sets, similarity, max_weight)
         links.append(measured.selectExpr("doc_id AS node", "explode(linked) AS neighbour"))

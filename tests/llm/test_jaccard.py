@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from strandloom.llm.jaccard import regions
 from strandloom.llm.jaccard.classes import keep_one_per_class, similarity_classes
 from strandloom.llm.jaccard.regions import spanning_links
 from strandloom.llm.jaccard.screening import whole_sets
@@ -72,14 +73,74 @@ def test_recursion_inside_a_task(similarity, seed):
     assert bag(found) == brute_force(list(enumerate(texts)), similarity)
 
 
-def test_a_dense_group_costs_one_set_of_pivots():
-    class Counting(Sets):
-        pairs = 0
+class Counting(Sets):
+    """Sets that count the distances which are measured among them."""
+
+    pairs = 0
+
+    def measure(self, members, pivots):
+        self.pairs += len(members) * len(pivots)
+        return super().measure(members, pivots)
+
+
+def template_pages(seed: int, count: int, words: int, changes: list[int]) -> list[str]:
+    random = Random(seed)
+    page = prose(random, words)
+    return [edited(random, page, random.choice(changes)) for _ in range(count)]
+
 
-        def measure(self, members, pivots):
-            self.pairs += len(members) * len(pivots)
-            return super().measure(members, pivots)
+@pytest.mark.parametrize("similarity", [STRICT, Similarity()])
+def test_twice_the_pages_of_a_template_cost_about_twice_the_distances(similarity):
+    costs = []
+    for count in (1000, 2000):
+        sets = Counting(*shingle_sets(pa.array(template_pages(1, count, 300, [5])), similarity.words), similarity)
+        join_region(sets, np.ones(count, bool))
+        costs.append(sets.pairs)
+    assert costs[1] < 2.2 * costs[0] and costs[1] < 2 * PIVOTS * 2000
+
+
+@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(1, Fraction(19, 20)), Similarity(2, 1)])
+@pytest.mark.parametrize("changes", [[2], [1, 2, 3], [0, 2, 2, 2, 3, 3, 4, 9]])
+def test_the_centre_rules_out_no_link_with_an_open_end(similarity, changes):
+    texts = template_pages(2, 300, 110, changes)
+    sets = Sets(*shingle_sets(pa.array(texts), similarity.words), similarity)
+    everyone = np.arange(len(texts))
+    is_open, (_, is_linked) = everyone % 3 > 0, sets.measure(everyone, everyone)
+    tried = [(one, other) for one, others in sets.family(everyone).possible_links(is_open) for other in others]
+    labels = smallest_reachable(everyone, [pair for pair in tried if is_linked[pair]])
+    assert all(labels[one] == labels[other] for one, other in np.argwhere(is_linked & is_open))
+    found = zip(everyone.tolist(), sets.sizes.tolist(), join_region(sets, np.ones(len(texts), bool)).tolist())
+    assert bag(found) == brute_force(list(enumerate(texts)), similarity)
 
+
+def test_a_light_region_of_many_near_copies_is_settled_before_the_tiles(spark, monkeypatch):
+    def watched(members, max_weight):
+        tiled.append(members.count())
+        return tiles(members, max_weight)
+
+    tiled, tiles = [], regions._tiles
+    monkeypatch.setattr(regions, "_tiles", watched)
+    classes = similarity_classes(documents(spark, list(enumerate(template_pages(3, 400, 200, [1])))), STRICT)
+    assert [row.component_id for row in classes.collect()] == [0] * 400 and tiled == [0]
+
+
+def test_a_drifting_chain_is_cut_into_cells_across_tasks(spark, monkeypatch):
+    def watched(members, max_weight):
+        cells, uncut = cut(members, max_weight)
+        made.append(cells.select("region").distinct().count())
+        return cells, uncut
+
+    made, cut, random = [], regions._cut, Random(9)
+    monkeypatch.setattr(regions, "_cut", watched)
+    chain = [prose(random, 150)]
+    for _ in range(150):
+        chain.append(edited(random, chain[-1], 2))
+    rows = list(enumerate(chain))
+    assert bag(similarity_classes(documents(spark, rows), STRICT, 10_000)) == brute_force(rows, STRICT)
+    assert max(made) > 1
+
+
+def test_a_dense_group_costs_one_set_of_pivots():
     random = Random(8)
     page = prose(random, 300)
     sets = Counting(*shingle_sets(pa.array([edited(random, page, 1) for _ in range(2000)]), 3), STRICT)
