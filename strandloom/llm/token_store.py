@@ -38,9 +38,6 @@ from strandloom.session import shuffle_tasks
 MAGIC = b"SLTOKEN1"
 INDEX_SCHEMA = "doc_id bigint, shard string, offset bigint, size bigint, start bigint, n_tokens bigint"
 
-# A dictionary only helps with the beginning of a frame, so it is trained on beginnings.
-_TRAINING_CHARACTERS = 4096
-
 
 @dataclass(frozen=True)
 class _Codec:
@@ -68,8 +65,7 @@ def _serialized(ids: np.ndarray, bounds: np.ndarray, id_type: str) -> list[bytes
     return byte_strings(ids.astype(id_type), bounds, pa.binary()).to_pylist()
 
 
-def _train_codec(docs: DataFrame, encoder: Encoder, sample_documents: int, dictionary_bytes: int) -> _Codec:
-    beginnings = docs.selectExpr("doc_id", f"left(text, {_TRAINING_CHARACTERS}) AS text")
+def _train_codec(beginnings: DataFrame, encoder: Encoder, sample_documents: int, dictionary_bytes: int) -> _Codec:
     texts = bounded_sample(beginnings, "doc_id", sample_documents).toArrow()["text"].combine_chunks()
     id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
     samples = _serialized(*encoder(texts), id_type)
@@ -116,19 +112,24 @@ def write_token_store(
     tokenization: Tokenization,
     sample_documents: int = 2000,
     dictionary_bytes: int = 112 << 10,
+    sample_characters: int = 4096,
 ) -> None:
     """Encode every whole text and write a store into the new ``folder``.
 
-    The dictionary is trained on at most ``sample_documents`` documents. A null or empty text is stored as the end
-    id alone. Every row is stored: those without an id come first, and those that share one follow each other in
-    the order of their texts' hashes. An empty table gives a store with an empty index.
+    A dictionary only helps with the beginning of a frame, so it is trained on the first ``sample_characters`` of at
+    most ``sample_documents`` documents. Both bear on the size of the files, never on the ids in them.
+
+    A null or empty text is stored as the end id alone, and a very long one as one frame, which a task holds whole.
+    Every row is stored: those without an id come first, and those that share one follow each other in the order of
+    their texts' hashes. Other columns aren't read. An empty table gives a store with an empty index.
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder)
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    codec = _train_codec(docs, Encoder(tokenization), sample_documents, dictionary_bytes)
+    beginnings = docs.selectExpr("doc_id", f"left(text, {sample_characters}) AS text")
+    codec = _train_codec(beginnings, Encoder(tokenization), sample_documents, dictionary_bytes)
     storage.make_folder(spark, f"{folder}/shards")
     storage.write_bytes(spark, f"{folder}/dictionary.zstd", codec.dictionary)
 
