@@ -4,6 +4,7 @@ The scheme is linear grouping (Fernandez de la Vega and Lueker, 1981). Sequences
 as one run, so the work and the plan's size depend on the capacity, never on the number of pieces.
 """
 
+import warnings
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
@@ -79,6 +80,7 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
 
     This is the simplex method with generated columns (Gilmore and Gomory, 1961). Uses are fractional. Every basis
     on the way holds all demands, so the limit on pivots, which guards against cycling, can't lose a piece.
+    Reaching it may leave the packing looser, and gives a warning.
     """
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1 / (capacity // sizes))
@@ -93,6 +95,8 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
         pivot_row = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         inverse[leaving], basis[leaving] = pivot_row, entering
+    else:
+        warnings.warn("the packing is complete, but its configurations aren't proven optimal", stacklevel=2)
     return basis.astype(int), inverse @ demands
 
 
