@@ -42,6 +42,7 @@ class Partitioning:
 
     ``passes`` divides the buckets among that many scans, so that the shuffle files of only one exist at a time.
     A minimiser with more than ``hot_runs`` super-k-mers is split: its windows go to buckets of their own hashes.
+    The threshold rises with the total of these runs, so that under ``MAX_HOT_MINIMISERS`` need to be broadcast.
     """
 
     minimiser_words: int = 5
@@ -90,7 +91,9 @@ def _hot_minimisers(texts: DataFrame, width: int, how: Partitioning) -> np.ndarr
         partial(_recurring_minimisers, width=width, how=how), "minimiser bigint, runs bigint"
     )
     hot = counts.groupBy("minimiser").agg(F.sum("runs").alias("runs")).where(f"runs > {how.hot_runs}")
-    return np.sort(hot.orderBy(F.desc("runs")).limit(MAX_HOT_MINIMISERS).toArrow()["minimiser"].to_numpy())
+    hot = stage(hot, "hot-minimisers")
+    share = hot.selectExpr(f"coalesce(ceil(sum(runs) / {MAX_HOT_MINIMISERS}), 0)").first()[0]
+    return np.sort(hot.where(f"runs > {share}").toArrow()["minimiser"].to_numpy())
 
 
 def _in_corpus_order(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -239,6 +242,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, how: Parti
 
     A text with fewer words than a window, a null text and a row without an id stay as they are. Equal rows
     aren't earlier than each other and get the same result; different texts under one id go by their hashes.
+    A very long text is cut by one task, in memory that follows its length. Columns named ``n_words`` or
+    ``n_removed`` are replaced and all others stay, and an empty table stays empty.
     """
     cut = _with_cuts(docs, window_words, how)
     return unboxed(cut, text="nvl2(row.text, cut.text, NULL)", n_words="cut.n_words", n_removed="cut.n_removed")
