@@ -48,7 +48,8 @@ def similarity_classes(
 
     A similarity exactly at the threshold is a link. A text that is null or has no words is linked with nothing.
     So is a row without an id, whose component is null. Rows that share an id each get the component of their own
-    text, though their id may tie these components together.
+    text, though their id may tie these components together. A very long text is one set, which a task holds whole.
+    Other columns aren't read, and an empty table gives no rows.
     """
     return _classes(docs, similarity, max_task_shingles).drop("content")
 

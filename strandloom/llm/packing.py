@@ -44,6 +44,7 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int = SEQU
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``ids`` (little-endian 32-bit
     integers). A null or empty text is one piece of the end id. Rows with null or repeated ids are cut like any other.
+    A very long text is encoded whole by one task. Other columns aren't read, and an empty table gives no pieces.
     """
     cut = partial(_cut, encoder=tokenization.on_workers(docs.sparkSession), capacity=capacity)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -59,7 +60,8 @@ def place_pieces(
     One plan covers the whole table; see ``plan_packing`` for ``groups`` and ``large_share``. It is made from the
     at most ``capacity`` counts per length, and every piece finds its place in it by its rank. Pieces of equal
     length rank by ``doc_id`` and ``piece``, and each of repeated rows gets a place. A length that is null or not
-    between 1 and ``capacity`` is refused.
+    between 1 and ``capacity`` is refused. Columns named ``sequence_id`` or ``offset`` are replaced and all others
+    stay, and an empty table stays empty.
     """
     keyed = stage(boxed(pieces, length="bigint(length)", doc_id="doc_id", piece="piece"), "pieces")
     histogram = collect_metadata(keyed.groupBy("length").count(), "lengths", capacity).sort_by("length")

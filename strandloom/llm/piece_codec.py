@@ -164,6 +164,8 @@ def encode_documents(docs: DataFrame, model_path: str, decode_again: bool = Fals
 
     ``decode_again`` adds ``decoded``, the text that a model will have seen. A null or empty text has no ids and
     decodes to the empty text. Rows with null or repeated ids are encoded like any other. Nothing is shuffled.
+    Of equally ranked pairs the leftmost merges first. A very long text is encoded whole by one task. Other columns
+    aren't read, and an empty table gives no rows.
     """
     codec = per_worker(docs.sparkSession, partial(PieceCodec, _bpe_vocabulary(model_path)))
 

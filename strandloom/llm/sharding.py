@@ -18,7 +18,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
     Null is a stratum like any other, equal fractions go by the shuffle, and every row gets a slot of its own, also
     if its id is null or repeated. With fewer rows than shards, some stay empty. All columns go through both sorts,
-    so leave the texts out, as ``write_shards`` does.
+    so leave the texts out, as ``write_shards`` does; no text is read. Columns named ``shard`` or ``slot`` are
+    replaced and all others stay, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -84,7 +84,8 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row: the pieces in the segmentation of its text with the highest score.
 
     A character without a piece counts one token per byte. A null or empty text has 0 tokens, and rows with null
-    or repeated ids are counted like any other. Nothing is shuffled.
+    or repeated ids are counted like any other. Nothing is shuffled. Other columns aren't read, and an empty table
+    gives no rows. A long text costs what its words do, but a single huge word takes one NumPy step per character.
     """
     counter = per_worker(docs.sparkSession, partial(TokenCounter, vocabulary))
 

@@ -38,6 +38,19 @@ def test_every_stretch_of_a_shard_has_the_mixture(spark):
             assert all(abs(found[source] - size * found.total() / len(rows)) <= 2 for source, size in MIXTURE.items())
 
 
+def test_equals_a_plain_interleaving(spark):
+    docs = documents(spark, mixed_rows(), SCHEMA)
+    seen, spread = Counter(), []
+    for draw, doc_id, source in sorted(docs.selectExpr("xxhash64(0L, doc_id)", "doc_id", "source").collect()):
+        spread.append(((seen[source] + 0.5) / MIXTURE[source], draw, doc_id))
+        seen[source] += 1
+    shards = [[] for _ in range(8)]
+    for place, (_, _, doc_id) in enumerate(sorted(spread)):
+        shards[place * 8 // len(spread)].append(doc_id)
+    expected = [(doc_id, shard, slot) for shard, own in enumerate(shards) for slot, doc_id in enumerate(own)]
+    assert bag(assign_shards(docs, 8).select("doc_id", "shard", "slot")) == bag(expected)
+
+
 def test_the_seed_decides_and_not_the_partitioning(spark):
     docs = documents(spark, mixed_rows(), SCHEMA)
     first = bag(assign_shards(docs, 3))
