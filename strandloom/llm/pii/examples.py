@@ -31,15 +31,16 @@ _PERSONAL = {
         "IP|host|server at|login from|client address",
     ),
     "card": (
-        "################|#### #### #### ####|####-####-####-####|####.####.####.####|37## ###### #####",
-        "4############|34#############|!##################",
+        "################|4### #### #### ####|54## #### #### ####|####-####-####-####"
+        "|####.####.####.####|37## ###### #####",
+        "4############|34#############|!##################|#### #### #### ####",
         "card|credit card number|Visa|Kreditkarte|carte bancaire|tarjeta",
     ),
     "phone": (
         "(###) ###-####|!##-###-####|!##.###.####|+1 (###) ###-####|1-!##-###-####|+!# ## #### ####|+!#########"
         "|0! ## ## ## ##|0!# ########|0!##/#######|0!# #### ####|00!# ### #######",
         "!#########|!## ### ###|!##-####",
-        "phone|Tel.:|call me on|mobile|fax|Telefon|téléphone :|teléfono",
+        "phone|Tel.:|call me on|my number is|mobile|fax|Telefon|téléphone :|teléfono",
     ),
     "ssn": ("###-##-####", "#########|### ## ####", "SSN|SSN:|social security number"),
     "iban": (
@@ -60,6 +61,7 @@ _HARMLESS = (
     "|!.##############|0.#######|!#######|!########|1############|#.#.#.#.#|!!#.!!#.9##.#|## ## ### # ##|$!######.##"
     "|~ at ~.com|~ at ~.~|~ at www.~.org|~_~_~_v#_~|~-~-~-20##-~|~/~/~#/~/~|~~~~#|978-#-###-#####-#|^^##^^^^####"
     f"|{'&' * 40}|{'&' * 32}|&&&&&&&&-&&&&-4&&&-&&&&-{'&' * 12}|x################y|&&f#########a&&|!#:!:1#"
+    "|1### #### #### ####|9### #### #### ####|2### #### ####|!00 !00 !000|### #### ### ####|1## ### #### ####"
 )
 _EXPLAINED = {
     "#.#.#.####|!#.#.9##.#": "version|release|section",
@@ -85,22 +87,41 @@ def _with_check_digits(iban: str) -> str:
     return f"{iban[:2]}{98 - int(number) % 97:02d}{iban[4:]}"
 
 
-def _sentence(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
+def _series(random: Random) -> str:
+    """A row of numbers as tables and lists have them: years, doublings, round amounts or sorted measurements."""
+    count, first = random.randint(3, 5), random.randint(7, 12)
+    rows = [
+        random.sample(range(1700, 2050), count),
+        [1 << first + step for step in range(count)],
+        [random.randint(1, 9) * 10 ** random.randint(2, 3) for _ in range(count)],
+        random.sample(range(100, 4000), count),
+    ]
+    return " ".join(map(str, sorted(random.choice(rows))))
+
+
+def _sentence(random: Random) -> tuple[str, list[tuple[str, int, int]], str]:
     kind, is_introduced = random.choice([random.choice(list(_PERSONAL)), None]), random.random() < 0.4
     if kind:
         plain, doubtful, introductions = _PERSONAL[kind]
         forms = f"{plain}|{doubtful}|{doubtful}" if is_introduced else plain
     else:
         forms, introductions = random.choice(list(_EXPLAINED.items())) if is_introduced else (_HARMLESS, "")
-    value = _with_check_digits(_draw(forms, random)) if kind == "iban" else _draw(forms, random)
+    if forms == _HARMLESS and random.random() < 0.3:
+        form, value = "series", _series(random)
+    else:
+        form = random.choice(forms.split("|"))
+        value = _with_check_digits(_draw(form, random)) if kind == "iban" else _draw(form, random)
     quote = random.choice(["", "", '"'])
     before = _draw("|~ |~ ~ |~, ~. |~ ~:\n", random) + (f"{_draw(introductions, random)} " * is_introduced) + quote
     text = before + value + quote + _draw("|.| ~ ~|, ~.|.\n~|) ~", random)
     spans = [(kind, len(before), len(before) + len(value))] if kind else []
-    return text.upper() if random.random() < 0.05 else text, spans
+    return text.upper() if random.random() < 0.05 else text, spans, form
 
 
 def starter_examples(spark: SparkSession, sentences: int = 6000, seed: int = 0) -> DataFrame:
-    """Sentences of which half hold personal data, with its ``spans``, and half something that only looks like it."""
+    """Sentences of which half hold personal data, with its ``spans``, and half something that only looks like it.
+
+    ``form`` names the shape from which the value was drawn, so that whole shapes can be held out.
+    """
     random = Random(seed)
-    return spark.createDataFrame([_sentence(random) for _ in range(sentences)], EXAMPLE_SCHEMA)
+    return spark.createDataFrame([_sentence(random) for _ in range(sentences)], f"{EXAMPLE_SCHEMA}, form string")

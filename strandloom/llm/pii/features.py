@@ -7,7 +7,7 @@ _CUES = {
     "email": "e-?mail|contact|write|reach|correo|courriel|kontakt",
     "ip": "ip|ipv[46]|host|server|client|address|login|ssh",
     "card": "card|visa|mastercard|amex|credit|debit|karte|kreditkarte|carte|tarjeta",
-    "phone": "phone|telephone|tel|call|mobile|cell|fax|telefon|handy|téléphone|tél|teléfono|móvil",
+    "phone": "phone|telephone|tel|call|mobile|cell|fax|telefon|handy|téléphone|tél|teléfono|móvil|my number",
     "ssn": "ssn|social|security|taxpayer",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
     "secret": "token|key|apikey|secret|password|passwd|bearer|credentials?|auth",
@@ -48,6 +48,9 @@ FEATURES = {
     "like_phone": r"hit.value RLIKE r'^(?:\+?[0-9]{1,2}[ .-])?\(?[0-9]{3}[ .)-]+[0-9]{3}[ .-][0-9]{4}$'",
     "like_ssn": "hit.value RLIKE '^[0-9]{3}-[0-9]{2}-[0-9]{4}$'",
     "like_date": r"hit.value RLIKE r'^(?:[0-3]?[0-9][./-]){2}(?:19|20)[0-9]{2}\b|^\(?(?:19|20)[0-9]{2}[ ./-]'",
+    "issuer_prefix": "hit.value RLIKE '^(?:4|5[1-5]|3[47]|6011|65)'",
+    "only_spaced_digits": "hit.value RLIKE '^[0-9]++ [0-9 ]++$'",
+    "round_groups": r"regexp_count(hit.value, r'[1-9]00++\b')",
     "key_prefix": "hit.value RLIKE '^(?:AKIA|AIza|gh[pos]_|sk[-_]|xox[bp]-|eyJ)'",
     "glued_before": r"hit.before RLIKE r'(?:[\p{L}0-9/$€#_]|[0-9][.,:-])$'",
     "glued_after": r"hit.after RLIKE r'^(?:[\p{L}0-9/_]|[.,:-][0-9])'",

@@ -1,12 +1,13 @@
 """Fitting the trees that judge candidates, and calibrating their thresholds."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from strandloom.functions.lists import let
-from strandloom.llm.pii.boosting import Tree, fit_trees, platt_scaling
+from strandloom.llm.pii.boosting import Leaf, Split, Tree, fit_trees, platt_scaling
 from strandloom.llm.pii.features import FEATURE_ARRAY
 from strandloom.llm.pii.patterns import CANDIDATES, KINDS, on_text
 from strandloom.llm.tables import bounded_sample
@@ -29,6 +30,19 @@ class SpanModel:
         threshold = f"array({', '.join(f'double({str(value)!r})' for value in self.thresholds)})[hit.kind]"
         return let(f"{self.slope!r}D * ({margin}) + {self.intercept!r}D >= {threshold}", features=FEATURE_ARRAY)
 
+    def to_json(self) -> str:
+        """The model as text, to be stored and used again without fitting."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "SpanModel":
+        """The model that ``to_json`` has written."""
+
+        def rebuilt(fields: dict) -> Tree | SpanModel:
+            return (cls if "trees" in fields else Split if "feature" in fields else Leaf)(**fields)
+
+        return json.loads(text, object_hook=rebuilt)
+
 
 def _threshold(log_odds: np.ndarray, labels: np.ndarray, precision: float) -> float:
     """The lowest log odds, but at least even ones, from which the held-out candidates are precise enough."""

@@ -28,6 +28,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Places count code points and exclude the end. Spans come in the order of ``KINDS``, then by start, and may
     overlap. A null or empty text has none. Ids aren't read, so null and repeated ones make no difference.
+    A column named ``spans`` is replaced and all others stay, and an empty table stays empty. A very long text is
+    searched whole by one task, in time that follows its length.
     """
     by_kind = f"sort_array(transform({_spans(model)}, span -> struct(span.kind, span.start, span.end, span.added)))"
     spelled = f"struct(array{KINDS!r}[span.kind] AS kind, span.start, span.end, span.added)"

@@ -7,11 +7,14 @@ import re
 from hashlib import sha256
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from strandloom.llm.pii.examples import EXAMPLE_SCHEMA, starter_examples
-from strandloom.llm.pii.model import fit_span_model
+from strandloom.llm.pii.features import FEATURE_ARRAY
+from strandloom.llm.pii.model import SpanModel, fit_span_model
+from strandloom.llm.pii.patterns import CANDIDATES, on_text
 from strandloom.llm.pii.spans import find_personal_data, redact_personal_data
 from strandloom.llm.queries import personal_data
 from tests.llm.corpora import CLASHING, bag, documents, odd_rows
@@ -73,6 +76,32 @@ def test_accuracy_on_unseen_examples(spark, model):
     assert sum(caught) >= 0.97 * len(caught) and sum(false_alarms) <= 0.03 * len(false_alarms)
 
 
+def test_accuracy_on_forms_that_are_held_out_whole(spark, record_property):
+    examples, rows = starter_examples(spark).selectExpr("*", "crc32(form) % 3 AS fold"), []
+    for fold in range(3):
+        unseen = examples.where(f"fold = {fold}").withColumnRenamed("spans", "truth")
+        rows += find_personal_data(unseen, fit_span_model(examples.where(f"fold != {fold}"))).collect()
+    right = sum(bool(row.truth and row.spans) for row in rows)
+    precision, recall = (right / sum(bool(row[side]) for row in rows) for side in ("spans", "truth"))
+    record_property("precision_and_recall", (precision, recall))
+    assert precision >= 0.8 and recall >= 0.75
+
+
+def test_compiled_trees_equal_the_fitted_ones_and_survive_storing(spark, model):
+    hits = starter_examples(spark, 500, seed=5).selectExpr(f"explode({on_text(CANDIDATES, 'text')}) AS hit")
+    margins = f"array({', '.join(tree.sql('features') for tree in model.trees)})"
+    rows = hits.selectExpr(f"{FEATURE_ARRAY} AS features").selectExpr("features", margins).collect()
+    features, compiled = map(np.array, zip(*rows))
+    assert np.array_equal(compiled.T, [tree.margins(features) for tree in model.trees])
+    assert SpanModel.from_json(model.to_json()) == model
+
+
+def test_a_column_named_like_the_result_is_replaced(spark, model):
+    docs = documents(spark, [(1, "jo@example.org", 7)], "doc_id bigint, text string, spans int")
+    found = find_personal_data(docs, model)
+    assert found.columns == docs.columns and found.first().spans == [("email", 0, 14, False)]
+
+
 def test_redaction(spark, model):
     changed = {
         "😀 mail jo.ek@example.org, 10.1.2.3 now": "😀 mail [EMAIL], [IP] now",
@@ -80,12 +109,14 @@ def test_redaction(spark, model):
         "von rené.78@mail.example.com an": "von [EMAIL] an",
         "call (202) 555-0143.\nThanks": "call [PHONE].\nThanks",
         "+1 (202) 555-0143 192.0.2.77 end": "[PHONE] [IP] end",
+        "My number is 2025550143 thanks": "My number is [PHONE] thanks",
         "mistyped 4111 1111 1111 1112": "mistyped [CARD]",
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" ok': 'token = "[SECRET]" ok',
         "SSN 123-45-6789 and DE89 3704 0044 0532 0130 00": "SSN [SSN] and [IBAN]",
     }
     harmless = [None, "", "Released on 2021-03-14 as version 2.0.", "order 4111111111111112 shipped"]
-    harmless += ["meet at noon. Bye"]
+    harmless += ["meet at noon. Bye", "The years 1914 1918 1939 1945 matter.", "Sizes are 1024 2048 4096 8192 here."]
+    harmless += ["Scores 100 200 3000 were seen."]
     docs = documents(spark, list(enumerate([*changed, *harmless])))
     redacted = redact_personal_data(docs, model)
     rows = redacted.orderBy("doc_id").collect()
