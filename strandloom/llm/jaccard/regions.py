@@ -28,6 +28,8 @@ MAX_TASK_PAIRS = 1 << 16
 
 # Every chunk gets copies of the pivots, which then add an eighth to its sets.
 _CHUNK_SETS = 8 * PIVOTS
+# A set is copied to a tile for every other block, so sharing out the pairs alone is worth only so many blocks.
+_BLOCKS_FOR_PAIRS = 8
 _MEMBER = ["region", "set_no", "doc_id", "size", "is_open"]
 _MEASURED_SCHEMA = """region bigint, set_no bigint, doc_id bigint, size bigint, is_open boolean, is_pivot boolean,
     home bigint, cells array<bigint>, linked array<bigint>"""
@@ -38,6 +40,7 @@ def _weighed(members: DataFrame) -> DataFrame:
         "open_weight": "sum(IF(is_open, size, 0))",
         "closed_weight": "sum(IF(is_open, 0, size))",
         "n_sets": "count(*)",
+        "n_open": "count_if(is_open)",
         "n_pairs": "double(count_if(is_open)) * count(*)",
     }
     weighed = with_group_totals(stage(members.select(*_MEMBER), "members"), ["region"], "set_no", **weights)
@@ -110,9 +113,14 @@ def _tiles(members: DataFrame, max_weight: int) -> DataFrame:
     """Deal regions into tiles of a bounded weight; a light region is one tile.
 
     A heavier one has its open members in the first blocks and its closed ones in further blocks. Every open block
-    makes a tile with each other block.
+    makes a tile with each other block. A region with many pairs gets several blocks even if it would fit into one.
     """
-    opened, closed = f"ceil(open_weight / {max_weight})", f"ceil(closed_weight / {max_weight})"
+
+    def blocks(weight: str, count: str) -> str:
+        for_pairs = f"IF(n_pairs > {MAX_TASK_PAIRS}, least(({count}) / {_CHUNK_SETS}, {_BLOCKS_FOR_PAIRS}), 0)"
+        return f"ceil(greatest({weight} / {max_weight}, {for_pairs}))"
+
+    opened, closed = blocks("open_weight", "n_open"), blocks("closed_weight", "n_sets - n_open")
     block = f"IF(is_open, pmod(xxhash64(set_no), {opened}), {opened} + pmod(xxhash64(set_no), {closed}))"
     dealt = derive(members, block=block, partners=f"IF(is_open, {opened} + {closed}, {opened})")
     others = "IF(is_open AND partners = 1, array(block), array_remove(sequence(0, partners - 1), block))"

@@ -124,6 +124,19 @@ def test_a_light_region_of_many_near_copies_is_settled_before_the_tiles(spark, m
     assert [row.component_id for row in classes.collect()] == [0] * 400 and tiled == [0]
 
 
+def test_a_family_that_pivots_neither_connect_nor_cut_is_shared_among_tiles(spark, monkeypatch):
+    def watched(members, max_weight):
+        dealt = tiles(members, max_weight)
+        sizes.extend(count for _, count in dealt.groupBy("tile").count().collect())
+        return dealt
+
+    sizes, tiles = [], regions._tiles
+    monkeypatch.setattr(regions, "_tiles", watched)
+    rows = list(enumerate(template_pages(4, 700, 110, [2])))
+    assert bag(similarity_classes(documents(spark, rows), STRICT)) == brute_force(rows, STRICT)
+    assert max(sizes) < len(rows) / 2
+
+
 def test_a_drifting_chain_is_cut_into_cells_across_tasks(spark, monkeypatch):
     def watched(members, max_weight):
         cells, uncut = cut(members, max_weight)
