@@ -1,6 +1,7 @@
 """Looking up the genome's bases by position, through a join on fixed tiles."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +9,30 @@ from strandloom.functions import derive, named
 from strandloom.functions.fitting import UNKNOWN
 from strandloom.functions.text import ascii_upper
 from strandloom.operators.intervals import stretches
+from strandloom.operators.salting import join_in_place
+from strandloom.storage import stage
 
 TILE_BITS = 10
 TILE_SIZE = 1 << TILE_BITS
 TILE_START = f"shiftleft(tile, {TILE_BITS})"
+TILE_KEY = ("contig", "tile")
+
+
+@dataclass(frozen=True)
+class BucketedTiles:
+    """Tiles that are too many to broadcast, and stored in buckets of ``TILE_KEY`` so that they needn't be shuffled."""
+
+    table: DataFrame
+
+
+Tiles = DataFrame | BucketedTiles
+
+
+def _on_tiles(pieces: DataFrame, tiles: Tiles) -> DataFrame:
+    if isinstance(tiles, BucketedTiles):
+        pieces = stage(pieces, "pieces")
+        return join_in_place(pieces, pieces.count(), tiles.table, TILE_KEY)
+    return pieces.join(tiles, list(TILE_KEY))
 
 
 def _laid_out(width: str | int) -> str:
@@ -40,7 +61,7 @@ def genome_tiles(genome: DataFrame, overlap: int = 0, masked: DataFrame | None =
     return parts.selectExpr("contig", "tile", f"{_laid_out(width)} AS tile_bases")
 
 
-def with_genome_pieces(intervals: DataFrame, tiles: DataFrame, cut: Sequence[str] = ()) -> DataFrame:
+def with_genome_pieces(intervals: DataFrame, tiles: Tiles, cut: Sequence[str] = ()) -> DataFrame:
     """Split intervals at tile borders and add ``genome``, the bases under each piece. Pieces on no tile are dropped.
 
     ``start_pos`` and ``end_pos`` stay the interval's. ``piece_start`` is the piece's first position, and the
@@ -51,10 +72,10 @@ def with_genome_pieces(intervals: DataFrame, tiles: DataFrame, cut: Sequence[str
     pieces = derive(tiled, piece_start=start, piece_size=f"least(end_pos + 1, {TILE_START} + {TILE_SIZE}) - {start}")
     narrowed = derive(pieces, **{text: f"substr({text}, piece_start - start_pos + 1, piece_size)" for text in cut})
     genome = f"string(substr(tile_bases, piece_start - {TILE_START} + 1, piece_size))"
-    return derive(narrowed.join(tiles, ["contig", "tile"]), genome=genome).drop("tile", "tile_bases", "piece_size")
+    return derive(_on_tiles(narrowed, tiles), genome=genome).drop("tile", "tile_bases", "piece_size")
 
 
-def with_genome_text(intervals: DataFrame, tiles: DataFrame) -> DataFrame:
+def with_genome_text(intervals: DataFrame, tiles: Tiles) -> DataFrame:
     """The distinct intervals that touch a tile, with the bases under them as ``genome``."""
     parts = "collect_set(struct(piece_start - start_pos AS place, genome AS text))"
     gathered = with_genome_pieces(intervals, tiles).groupBy(*intervals.columns).agg(*named(parts=parts))

@@ -14,8 +14,8 @@ from strandloom import bounded, storage
 from strandloom.counters import counted
 from strandloom.functions.arrays import base_numbers
 from strandloom.functions.seeding import FLANK, NO_GENOME_BASE, SEED_FIELDS, seeds_at
-from strandloom.operators.genome import TILE_SIZE, genome_tiles
-from strandloom.operators.salting import join_in_place
+from strandloom.operators.genome import TILE_KEY, TILE_SIZE, BucketedTiles, Tiles, genome_tiles
+from strandloom.operators.salting import crowded_keys, join_in_place
 from strandloom.session import run_together, shuffle_tasks
 from strandloom.sinks import stored
 
@@ -25,6 +25,7 @@ MAX_BROADCAST_SEEDS = 1_000_000
 
 _KIND = "genome index"
 _SEEDS = f"contig string, seed_pos bigint, {SEED_FIELDS}"
+_REPEATS = "seed bigint, shares int"
 _TILES = "contig string, tile bigint, tile_bases binary"
 _TILE_BYTES = "coalesce(sum(octet_length(contig) + octet_length(tile_bases) + 64), 0L)"
 _TILES_AT_ONCE = 64
@@ -58,17 +59,17 @@ def _seeds_of(tiles: DataFrame, seed_length: int) -> DataFrame:
     return tiles.mapInArrow(partial(_tile_seeds, seed_length=seed_length), _SEEDS)
 
 
-def _for_joins(tiles: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(tiles) if size <= bounded.MAX_BROADCAST_BYTES else tiles
-
-
 @dataclass(frozen=True)
 class GenomeIndex:
-    """``seeds`` has ``contig``, ``seed_pos`` and the fields of the seed there; ``tiles`` are as of ``genome_tiles``."""
+    """``seeds`` has ``contig``, ``seed_pos`` and the fields of the seed there; ``tiles`` are as of ``genome_tiles``.
+
+    A saved index also knows its ``repeats``, the seeds with too many places for one task, so no search counts them.
+    """
 
     seed_length: int
     seeds: DataFrame
-    tiles: DataFrame
+    tiles: Tiles
+    repeats: DataFrame | None = None
 
     @classmethod
     def save(cls, genome: DataFrame, folder: str, seed_length: int = SEED_LENGTH, buckets: int | None = None) -> Self:
@@ -81,16 +82,20 @@ class GenomeIndex:
         if storage.exists(spark, folder):
             raise FileExistsError(f"the index folder {folder} exists already")
         tiles = _tiles_of(genome, seed_length)
-        measured, seen = counted(tiles, tile_bytes=_TILE_BYTES)
+
+        def write_tiles(path: str) -> int:
+            stored.write_bucketed(tiles, f"{path}/tiles", TILE_KEY, buckets)
+            return storage.read_table(spark, _TILES, f"{path}/tiles").selectExpr(_TILE_BYTES).first()[0]
+
+        def write_seeds(path: str) -> None:
+            stored.write_bucketed(_seeds_of(tiles, seed_length), f"{path}/seeds", ["seed"], buckets)
+            seeds = stored.read_bucketed(spark, f"{path}/seeds", _SEEDS, ["seed"], buckets)
+            crowded_keys(seeds, ["seed"]).write.parquet(f"{path}/repeats")
 
         def write(path: str) -> None:
-            run_together(
-                spark,
-                lambda: measured.write.parquet(f"{path}/tiles"),
-                lambda: stored.write_bucketed(_seeds_of(tiles, seed_length), f"{path}/seeds", "seed", buckets),
-            )
-            facts = {"seed_length": seed_length, "buckets": buckets, **seen.get}
-            stored.write_manifest(spark, path, _KIND, ["seeds", "tiles"], **facts)
+            tile_bytes, _ = run_together(spark, partial(write_tiles, path), partial(write_seeds, path))
+            facts = {"seed_length": seed_length, "buckets": buckets, "tile_bytes": tile_bytes}
+            stored.write_manifest(spark, path, _KIND, ["seeds", "repeats", "tiles"], **facts)
 
         storage.publish_once(spark, folder, write)
         return cls.load(spark, folder)
@@ -99,9 +104,12 @@ class GenomeIndex:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Open a saved index; a missing or incomplete one is refused."""
         facts = stored.read_manifest(spark, folder, _KIND)
-        seeds = stored.read_bucketed(spark, f"{folder}/seeds", _SEEDS, "seed", facts["buckets"])
-        tiles = storage.read_table(spark, _TILES, f"{folder}/tiles")
-        return cls(facts["seed_length"], seeds, _for_joins(tiles, facts["tile_bytes"]))
+        seeds = stored.read_bucketed(spark, f"{folder}/seeds", _SEEDS, ["seed"], facts["buckets"])
+        if facts["tile_bytes"] <= bounded.MAX_BROADCAST_BYTES:
+            tiles = F.broadcast(storage.read_table(spark, _TILES, f"{folder}/tiles"))
+        else:
+            tiles = BucketedTiles(stored.read_bucketed(spark, f"{folder}/tiles", _TILES, TILE_KEY, facts["buckets"]))
+        return cls(facts["seed_length"], seeds, tiles, storage.read_table(spark, _REPEATS, f"{folder}/repeats"))
 
     def look_up(self, probes: DataFrame, at_most: int) -> DataFrame:
         """Join ``at_most`` so many slim rows to all places of their ``seed``. A saved index is never shuffled.
@@ -111,7 +119,8 @@ class GenomeIndex:
         places = self.seeds.withColumnsRenamed({name: f"genome_{name}" for name in ("flipped", "before", "after")})
         if are_few(at_most):
             return places.join(F.broadcast(probes), "seed")
-        return join_in_place(probes, at_most, places, "seed")
+        repeats = crowded_keys(self.seeds, ["seed"]) if self.repeats is None else self.repeats
+        return join_in_place(probes, at_most, places, ["seed"], repeats)
 
 
 # A saved index, or the genome's blocks, which are then indexed on the fly.
@@ -127,4 +136,5 @@ def indexed(genome: Genome, min_match: int) -> GenomeIndex:
     seed_length = min(SEED_LENGTH, (min_match - 1) | 1)
     tiles, seen = counted(_tiles_of(genome, seed_length), size=_TILE_BYTES)
     tiles = storage.stage(tiles, "tiles")
-    return GenomeIndex(seed_length, _seeds_of(tiles, seed_length), _for_joins(tiles, seen.get["size"]))
+    is_small = seen.get["size"] <= bounded.MAX_BROADCAST_BYTES
+    return GenomeIndex(seed_length, _seeds_of(tiles, seed_length), F.broadcast(tiles) if is_small else tiles)

@@ -58,32 +58,37 @@ def join_spread(rows: DataFrame, other: DataFrame, sizes: DataFrame, row_key: st
     return dealt.drop("shares").join(copies.drop("shares"), [key, "share"]).drop("share")
 
 
-def _crowded(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The keys whose rows need more than one share, with that number under ``name``; as in ``join_spread``."""
-    sizes, seen = counted(rows.groupBy(key).count().where(f"count > {MIN_SHARE_ROWS}"), rows="coalesce(sum(count), 0)")
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewer than ``MAX_CROWDED_KEYS`` keys whose rows need several ``shares``, as in ``join_spread``."""
+    sizes = rows.groupBy(*keys).count().where(f"count > {MIN_SHARE_ROWS}")
+    sizes, seen = counted(sizes, rows="coalesce(sum(count), 0)")
     sizes = stage(sizes, "key-sizes")
     share = max(-(-seen.get["rows"] // MAX_CROWDED_KEYS), MIN_SHARE_ROWS)
-    return sizes.where(f"count > {share}").selectExpr(key, f"int(ceil(count / {share})) AS {name}")
+    return sizes.where(f"count > {share}").selectExpr(*keys, f"int(ceil(count / {share})) AS shares")
 
 
-def join_in_place(rows: DataFrame, count: int, stored: DataFrame, key: str) -> DataFrame:
-    """An inner join of about ``count`` rows with a table that is bucketed by ``key`` and therefore needn't move.
+def join_in_place(
+    rows: DataFrame, count: int, stored: DataFrame, keys: Sequence[str], frequent: DataFrame | None = None
+) -> DataFrame:
+    """An inner join of about ``count`` rows with a table that is bucketed by ``keys`` and therefore needn't move.
 
-    Spark can't split a bucket. So a key that is frequent in the table, or has more than a task's part in a sample of
-    the rows, is taken out: both its sides are dealt into shares, and each two shares meet in a task of their own.
+    ``frequent`` holds the table's own ``crowded_keys``, unless its keys are unique. Spark can't split a bucket. So such
+    a key, and one that has more than a task's part in a sample of the rows, is taken out: both its sides are dealt
+    into shares, and each two shares meet in a task of their own.
     """
-    wanted = MIN_SHARE_ROWS * shuffle_tasks(rows.sparkSession)
-    sample = rows.select(key).sample(wanted / max(count, wanted), seed=0)
-    crowded = _crowded(sample, key, "row_shares").join(_crowded(stored, key, "stored_shares"), key, "full").fillna(1)
-    crowded = F.broadcast(stage(crowded, "crowded-keys"))
+    keys, wanted = list(keys), MIN_SHARE_ROWS * shuffle_tasks(rows.sparkSession)
+    asked = crowded_keys(rows.select(*keys).sample(wanted / max(count, wanted), seed=0), keys)
+    held = (asked.limit(0) if frequent is None else frequent).withColumnRenamed("shares", "stored_shares")
+    crowded = asked.withColumnRenamed("shares", "row_shares").join(held, keys, "full")
+    crowded = F.broadcast(stage(crowded.fillna(1, ["row_shares", "stored_shares"]), "crowded-keys"))
     if crowded.isEmpty():
-        return stored.hint("merge").join(rows, key)
+        return stored.hint("merge").join(rows, keys)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         share = f"int(pmod(xxhash64({', '.join(side.columns)}), {own}s))"
-        copies = derive(side.join(crowded, key), **{own: share, other: f"explode(sequence(0, {other}s - 1))"})
+        copies = derive(side.join(crowded, keys), **{own: share, other: f"explode(sequence(0, {other}s - 1))"})
         return copies.drop("row_shares", "stored_shares")
 
     shares = ["row_share", "stored_share"]
-    spread = dealt(stored, *reversed(shares)).hint("merge").join(dealt(rows, *shares), [key, *shares]).drop(*shares)
-    return stored.hint("merge").join(rows.join(crowded, key, "left_anti"), key).unionByName(spread)
+    spread = dealt(stored, *reversed(shares)).hint("merge").join(dealt(rows, *shares), keys + shares).drop(*shares)
+    return stored.hint("merge").join(rows.join(crowded, keys, "left_anti"), keys).unionByName(spread)

@@ -46,18 +46,18 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a new Parquet table with one sorted file per hash bucket of ``key``."""
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write a new Parquet table with one sorted file per hash bucket of ``keys``."""
     spark = rows.sparkSession
     with _passing_name(spark) as name:
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
         writer.saveAsTable(name, "parquet", path=storage.qualified(spark, path))
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """What ``write_bucketed`` wrote. A join on ``key`` shuffles only its other side, into one task per bucket."""
+def read_bucketed(spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """What ``write_bucketed`` wrote. A join on ``keys`` shuffles only its other side, into one task per bucket."""
     with _passing_name(spark) as name:
-        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        layout = f"CLUSTERED BY ({', '.join(keys)}) SORTED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
         location = literal(storage.qualified(spark, path))
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {location}")
         return spark.table(name)

@@ -8,8 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from strandloom import catalog
+from strandloom import bounded, catalog
 from strandloom.operators import genome_index, salting
+from strandloom.operators.genome import with_genome_pieces
 from strandloom.operators.genome_index import GenomeIndex
 from strandloom.operators.matches import MatchSearch
 from strandloom.plans.align.jobs import build_genome_index, genome_index_matches
@@ -21,7 +22,7 @@ from strandloom.sources.inputs import Inputs, Paths
 from strandloom.storage import stage
 from tests.aligning import damaged, repetitive_genome, stretches_of
 from tests.comparing import assert_same, expected, rows_of
-from tests.tables import fastq, genome_blocks, lines, reverse_complement, write_tables
+from tests.tables import fastq, genome_blocks, lines, random_bases, reverse_complement, write_tables
 
 
 def all_matches(tables: str, min_match: int = 20) -> list[tuple]:
@@ -85,9 +86,9 @@ def test_a_large_search_shuffles_only_the_reads(spark, saved, monkeypatch):
 def test_a_key_that_is_crowded_on_either_side_leaves_its_bucket(spark, many_tasks, tmp_path):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, id div 2) AS key")
     table = spark.range(30_000).selectExpr("id AS place", "IF(id % 3 = 0, 8, id) AS key")
-    stored.write_bucketed(table, f"{tmp_path}/table", "key", 8)
-    bucketed = stored.read_bucketed(spark, f"{tmp_path}/table", "place bigint, key bigint", "key", 8)
-    joined = salting.join_in_place(rows, 30_000, bucketed, "key")
+    stored.write_bucketed(table, f"{tmp_path}/table", ["key"], 8)
+    bucketed = stored.read_bucketed(spark, f"{tmp_path}/table", "place bigint, key bigint", ["key"], 8)
+    joined = salting.join_in_place(rows, 30_000, bucketed, ["key"], salting.crowded_keys(bucketed, ["key"]))
     assert_same(joined, table.join(rows, "key"))
     for key in (7, 8):
         assert joined.where(f"key + rand() * 0 = {key}").select(F.spark_partition_id()).distinct().count() > 1
@@ -99,7 +100,32 @@ def test_aligners_give_the_same_rows_with_the_saved_index(spark, awkward, saved,
     assert_same(*run_together(spark, lambda: job(spark, saved), lambda: job(spark, awkward)))
 
 
-@pytest.mark.parametrize("left_out", ["manifest.json", "*_00003.*", "tiles"])
+def test_a_large_genome_stays_in_its_buckets_and_a_pile_is_shared(spark, many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    genome = random_bases(Random(7), 40_000) + "A" * 400
+    index = GenomeIndex.save(spark.createDataFrame(genome_blocks("chr1", genome)), f"{tmp_path}/index", buckets=5)
+    assert rows_of(index.repeats.selectExpr("shares > 1")) == [(True,)]
+
+    def pieces_at(start: str):
+        starts = spark.range(3000).selectExpr("id", "'chr1' AS contig", f"{start} AS start_pos")
+        return with_genome_pieces(starts.selectExpr("*", "start_pos + 49 AS end_pos"), index.tiles)
+
+    plan = pieces_at("id * 13 + 1")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan) == ["5"]
+    piled = pieces_at("IF(id % 2 = 0, 500, id * 13)").withColumn("task", F.spark_partition_id()).collect()
+    assert all(genome.startswith(piece.genome, piece.piece_start - 1) for piece in piled)
+    assert sum(len(piece.genome) for piece in piled) == 3000 * 50
+    assert len({piece.task for piece in piled if piece.start_pos == 500}) > 1
+
+
+@pytest.mark.parametrize("name", ["align_reads_gapped", "place_mates_together", "rna_two_pass_alignment"])
+def test_aligners_give_the_same_rows_if_the_saved_text_is_not_broadcast(spark, saved, monkeypatch, name):
+    wanted = catalog.jobs()[name](spark, saved)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
+    assert_same(catalog.jobs()[name](spark, saved), wanted)
+
+
+@pytest.mark.parametrize("left_out", ["manifest.json", "*_00003.*", "tiles", "repeats"])
 def test_an_incomplete_index_is_refused(spark, saved, tmp_path, left_out):
     shutil.copytree(saved.genome_index, tmp_path / "index", ignore=shutil.ignore_patterns(left_out))
     with pytest.raises(FileNotFoundError):
