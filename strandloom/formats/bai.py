@@ -67,8 +67,8 @@ def encode_index(runs: np.ndarray, contig_count: int) -> bytes:
     return b"".join([_MAGIC, struct.pack("<i", contig_count), *contigs])
 
 
-def decode_chunks(index: bytes) -> Iterator[tuple[int, int, int, int]]:
-    """The contig number, bin, and the virtual offsets of begin and end of every chunk in an index."""
+def decode_chunks(index: bytes) -> np.ndarray:
+    """A row for every chunk in an index: its contig number, its bin, and the virtual offsets of begin and end."""
     at = 0
 
     def take(layout: str) -> tuple:
@@ -79,11 +79,17 @@ def decode_chunks(index: bytes) -> Iterator[tuple[int, int, int, int]]:
     magic, contig_count = take("<4si")
     if magic != _MAGIC:
         raise ValueError("not a BAM index")
+    bins, offsets = [], []
     for contig in range(contig_count):
         for _ in range(*take("<i")):
-            number, chunks = take("<Ii")
-            yield from ((contig, number, *take("<qq")) for _ in range(chunks))
+            number, count = take("<Ii")
+            listed = take(f"<{16 * count}s")[0]
+            if number < _BIN_COUNT:
+                bins.append((contig, number, count))
+                offsets.append(listed)
         take(f"<{8 * take('<i')[0]}x")
+    bins = np.array(bins, np.int64).reshape(-1, 3)
+    return np.hstack([bins[:, :2].repeat(bins[:, 2], axis=0), np.frombuffer(b"".join(offsets), "<i8").reshape(-1, 2)])
 
 
 def offsets_around(index: bytes, contigs: np.ndarray, first: int, last: int) -> list[tuple[int, int]]:
@@ -92,8 +98,7 @@ def offsets_around(index: bytes, contigs: np.ndarray, first: int, last: int) ->
     They are the end of all bins that lie wholly before, and the begin of all that lie wholly after. So they also hold
     for the records that an index leaves out. The number after the last contig's stands for records without one.
     """
-    chunks = np.array(list(decode_chunks(index)), np.int64).reshape(-1, 4)
-    contig, bins, begins, ends = chunks[chunks[:, 1] < _BIN_COUNT].T
+    contig, bins, begins, ends = decode_chunks(index).T
     first_bins, bits = np.array(LEVELS)[np.searchsorted([level[0] for level in LEVELS], bins, side="right") - 1].T
     lows = (contig << 32) + (bins - first_bins << bits)
     highs = lows + (1 << bits) - 1

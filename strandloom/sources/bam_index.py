@@ -28,7 +28,7 @@ def _list_chunks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in files):
         system, path = bgzf.locate(entry["path"] + ".bai")
         with opened(entry) as source, system.open_input_stream(path) as index:
-            chunks = [(source.contigs[contig], *rest) for contig, *rest in bai.decode_chunks(index.read())]
+            chunks = [(source.contigs[contig], *rest) for contig, *rest in bai.decode_chunks(index.read()).tolist()]
         if chunks:
             columns = [*(pa.repeat(value, len(chunks)) for value in entry.values()), *map(pa.array, zip(*chunks))]
             yield pa.record_batch(columns, [*entry, "contig", "bin", "begin", "end"])

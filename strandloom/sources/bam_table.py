@@ -3,6 +3,9 @@
 Spark hands the source the simple conditions of a filter. Those on ``contig`` and ``pos`` are looked up in each file's
 index, and only the byte ranges that can hold such records are cut into splits and inflated. Spark then applies the
 whole filter, so a file without an index gives the same rows.
+
+A few indexes are read while the query is planned, which gives tasks of even size. Those of a large collection are read
+by the tasks themselves, each of which then takes its share of one file's splits.
 """
 
 import json
@@ -10,13 +13,15 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strandloom import storage
@@ -25,9 +30,15 @@ from strandloom.functions.flat import portions
 from strandloom.session import shuffle_tasks
 from strandloom.sources.bam import MAX_SPLITS_PER_TASK, SPLIT_BYTES, count_splits, opened, read_splits, record_schema
 
+MAX_PLANNED_INDEX_BYTES = 64 << 20
+
 _INDEXES_AT_ONCE = 16
+# A task that reads an index itself answers for so many splits, of which a filter usually leaves few.
+_SPLITS_PER_SHARE = 64
 _MAX_POS = 1 << 31
 
+Condition = str | Column
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -78,6 +89,14 @@ class Selection:
         return spans
 
 
+class _Share(NamedTuple):
+    """Every ``step``-th of the splits that a file's index will leave, from the one numbered ``first``."""
+
+    entry: dict
+    first: int
+    step: int
+
+
 class _Reader(api.DataSourceReader):
     def __init__(self, options: dict, columns: Sequence[str]):
         self._options, self._columns, self._selection = options, columns, Selection()
@@ -95,16 +114,25 @@ class _Reader(api.DataSourceReader):
             for start in range(first >> bai.BLOCK_BITS, stop, size)
         ]
 
+    def _shares(self, entry: dict) -> list[_Share]:
+        count = entry["size"] // (_SPLITS_PER_SHARE * int(self._options["split_bytes"])) + 1
+        return [_Share(entry, number, count) for number in range(count)]
+
     def partitions(self) -> list[api.InputPartition]:
+        files, affordable = json.loads(self._options["files"]), int(self._options["planned_index_bytes"])
+        if self._selection != Selection() and sum(entry["index_bytes"] for entry in files) > affordable:
+            return [api.InputPartition(share) for entry in files for share in self._shares(entry)]
         with ThreadPoolExecutor(_INDEXES_AT_ONCE) as pool:
-            splits = list(chain.from_iterable(pool.map(self._splits, json.loads(self._options["files"]))))
+            splits = list(chain.from_iterable(pool.map(self._splits, files)))
         sizes = np.array([split["end"] - split["start"] for split in splits], np.int64)
         most = MAX_SPLITS_PER_TASK * int(self._options["split_bytes"])
         parts = portions(sizes, min(sizes.sum() // int(self._options["tasks"]) + 1, most))
         return [api.InputPartition(splits[part]) for part in parts] or [api.InputPartition([])]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        return read_splits(partition.value, self._columns)
+        own = partition.value
+        splits = own if isinstance(own, list) else self._splits(own.entry)[own.first :: own.step]
+        return read_splits(splits, self._columns)
 
 
 class _Source(api.DataSource):
@@ -117,18 +145,30 @@ class _Source(api.DataSource):
 
 
 class BamTable:
-    """The records of a BAM file, or of those in a folder. Nothing is copied; an index lies beside its file."""
-
-    def __init__(self, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES):
+    """The records of a BAM file, or of those in a folder. Nothing is copied; an index lies beside its file.
+
+    Indexes of more than ``planned_index_bytes`` in all are read by the executors, which doesn't change any result.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_bytes: int = SPLIT_BYTES,
+        planned_index_bytes: int = MAX_PLANNED_INDEX_BYTES,
+    ):
         listing = storage.list_files(spark, path)
-        paths, files = {entry.path for entry in listing}, [entry for entry in listing if entry.name.endswith(".bam")]
+        sizes = {entry.path: entry.size for entry in listing}
+        files = [entry for entry in listing if entry.name.endswith(".bam")]
 
         def described(entry: storage.FileEntry, splits_before: int) -> dict:
-            index = min(paths & {f"{entry.path}.bai", f"{entry.path.removesuffix('.bam')}.bai"}, default=None)
-            return entry._asdict() | {"index": index, "bytes_before": splits_before * SPLIT_BYTES}
+            index = min(sizes.keys() & {f"{entry.path}.bai", f"{entry.path.removesuffix('.bam')}.bai"}, default=None)
+            added = {"index": index, "index_bytes": sizes.get(index, 0), "bytes_before": splits_before * SPLIT_BYTES}
+            return entry._asdict() | added
 
         entries = json.dumps(list(map(described, files, count_splits(files))))
-        self._spark, self._options = spark, {"files": entries, "split_bytes": split_bytes}
+        self._spark = spark
+        self._options = {"files": entries, "split_bytes": split_bytes, "planned_index_bytes": planned_index_bytes}
         # Spark consults this whenever it plans the query, so it has to stay on.
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
         spark.dataSource.register(_Source)
@@ -138,13 +178,25 @@ class BamTable:
         reader = self._spark.read.format(_Source.name()).schema(record_schema(columns))
         return reader.options(**self._options, tasks=shuffle_tasks(self._spark)).load()
 
-    def scan(self, where: str | Column = "true", columns: Sequence[str] = ()) -> DataFrame:
+    def scan(self, where: Condition = "true", columns: Sequence[str] = ()) -> DataFrame:
         """The records that meet any filter, in some or all ``columns``; others are decoded only if the filter needs it.
 
-        The index serves comparisons of ``pos``, and ``=``, ``IN`` and ``IS NULL`` on ``contig``, joined by ``AND``. A
-        record has the same ``rec_id`` under every filter. Later filters are kept from the source, so that the result
-        is safe to use in any number of queries.
+        The index serves comparisons of ``pos``, and ``=``, ``IN`` and ``IS NULL`` on ``contig``, joined by ``AND``;
+        for ``OR`` there is ``scan_any``. A record has the same ``rec_id`` under every filter. Later filters are kept
+        from the source, so that the result is safe to use in any number of queries.
         """
         named = re.findall(r"\w+|\*", str(where).lower())
         passing = self.candidates([*columns, *named] if columns and "*" not in named else ()).where(where)
         return passing.where("spark_partition_id() >= 0").select(*columns or passing.columns)
+
+    def scan_any(self, filters: Sequence[Condition], columns: Sequence[str] = ()) -> DataFrame:
+        """The records that meet at least one of a few filters, each record once. The index serves every filter.
+
+        Spark doesn't hand an ``OR`` to the source, so each filter gets a scan of its own, without the records of those
+        before it. For a whole table of intervals, use ``fetch_overlapping``.
+        """
+        scans, taken = [], F.lit(False)
+        for condition in (F.expr(one) if isinstance(one, str) else one for one in filters or ["false"]):
+            scans.append(self.scan(condition & ~F.coalesce(taken, F.lit(False)), columns))
+            taken |= condition
+        return reduce(DataFrame.union, scans)

@@ -69,6 +69,31 @@ def test_any_filter_gives_the_rows_and_ids_of_a_full_read(table, everything, whe
     assert_same(table.scan(where), wanted)
 
 
+@pytest.mark.parametrize("where", ["contig IN ('chrM', 'chr2') AND pos < 5000000", "contig IS NULL", "contig = 'gone'"])
+def test_tasks_that_read_the_index_themselves_give_the_same_rows(spark, source, everything, where):
+    found = BamTable(spark, source.alignments, split_bytes=4000, planned_index_bytes=0).scan(where)
+    assert_same(found, everything.where(where))
+    assert found.rdd.getNumPartitions() > 1
+
+
+def test_the_indexes_of_a_large_collection_are_not_opened_for_planning(spark, source, tmp_path):
+    (original,) = Path(source.alignments).glob("*.bam")
+    shutil.copy(original, tmp_path)
+    # This index is deliberately broken, so that whoever opens it fails.
+    (tmp_path / f"{original.name}.bai").write_bytes(bytes(100))
+    found = BamTable(spark, str(tmp_path), planned_index_bytes=99).scan("contig = 'chr1'")
+    assert found.rdd.getNumPartitions() == 1
+    with pytest.raises(PythonException, match="not a BAM index"):
+        found.count()
+
+
+def test_a_record_that_meets_several_filters_comes_once(table, everything):
+    filters = ["contig = 'chr1' AND pos < 900000", "pos BETWEEN 16385 AND 2000000 AND mapq < 30", "contig IS NULL"]
+    wanted = everything.where(" OR ".join(filters)).select("rec_id", "flag")
+    assert_same(table.scan_any([*filters, F.col("contig").isNull()], ["rec_id", "flag"]), wanted)
+    assert table.scan_any([]).count() == 0
+
+
 def test_a_result_can_be_used_in_several_queries(table, everything):
     found = table.scan(F.length("seq") == 10, ["pos", "contig"])
     wanted = everything.where("length(seq) = 10").select("pos", "contig")
@@ -92,6 +117,9 @@ def test_only_the_blocks_of_a_locus_are_read_unless_there_is_no_index(spark, sou
     shutil.copy(f"{original}.bai", tmp_path)
     in_place = query_bam_table(spark, Paths(alignments=str(tmp_path)), where=where)
     assert_same(in_place, query_bam_table(spark, source.tables, where=where))
+    halves = [f"{where} AND pos < 6060000", f"{where} AND pos > 6040000"]
+    in_halves = BamTable(spark, str(tmp_path), planned_index_bytes=0).scan_any(halves)
+    assert_same(in_halves.drop("written_at"), everything.where(where).drop("written_at"))
 
 
 def test_jobs_of_one_pass_copy_no_records(spark, source, awkward, monkeypatch):
