@@ -1,6 +1,7 @@
 """Aligners for the FASTQ job. Each turns FASTQ reads or pairs into alignment records."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,8 +17,9 @@ from strandloom.operators.local_alignment import MAX_MAPQ, place_locally
 from strandloom.operators.pairing import Pairing, place_pairs
 from strandloom.operators.pipe import pipe_files, pipe_streams
 from strandloom.operators.placement import place_reads
-from strandloom.options import option
 from strandloom.operators.splicing import SplicedSearch
+from strandloom.operators.split_reads import place_in_segments, with_supplementary
+from strandloom.options import option
 from strandloom.sinks.fastq import FIRST_MATE_TEXT, SECOND_MATE_TEXT, fastq_text
 from strandloom.sinks.output import Output
 from strandloom.sources.fastq import reads_of_pairs
@@ -40,13 +42,16 @@ class Aligner(Protocol):
         """Alignment records, unique in ``RECORD_KEY``, for good FASTQ pairs or, unless ``paired``, good reads."""
 
 
+def _tags(measures: Iterable[str]) -> str:
+    return "array({})".format(", ".join(f"concat('{MEASURES[name]}:i:', {name})" for name in measures))
+
+
 def as_records(placed: DataFrame, paired: bool, max_insert: int) -> DataFrame:
     """Complete placed reads to alignment records. Without a ``mapq`` of their own, all get the highest.
 
     Mates that face each other on one contig, and span at most ``max_insert`` bases, are a proper pair.
     """
     measures = [name for name in MEASURES if name in placed.columns]
-    tags = ", ".join(f"concat('{MEASURES[name]}:i:', {name})" for name in measures)
     bits = {flags.UNMAPPED: "contig IS NULL", flags.REVERSE: "is_reverse"}
     other = "CAST(NULL AS struct<contig: string, pos: bigint, end_pos: bigint>)"
     insert = f"IF(contig = other.contig, greatest({END_POS}, other.end_pos) - least(pos, other.pos) + 1, 0L)"
@@ -73,7 +78,7 @@ def as_records(placed: DataFrame, paired: bool, max_insert: int) -> DataFrame:
         **on_strand("is_reverse"),
         read_group="CAST(NULL AS string)",
         lib="CAST(NULL AS string)",
-        tags=f"IF(contig IS NULL, array(), array({tags}))",
+        tags=f"IF(contig IS NULL, array(), {_tags(measures)})",
         **{name: f"int({name})" for name in measures},
     )
     return records.select(*RECORD_KEY, *SAM_FIELDS, "read_group", "lib", "tags", *measures)
@@ -106,6 +111,16 @@ class LocalAligner:
         return as_records(placed, paired, self.max_insert)
 
 
+@dataclass(frozen=True)
+class SplitAligner(LocalAligner):
+    """``LocalAligner`` that also aligns what it clips. Since ``part`` joins the key, region jobs take its output."""
+
+    def align(self, reads: DataFrame, paired: bool) -> DataFrame:
+        """The records of ``LocalAligner`` as ``part`` 0, and a supplementary one for every further segment."""
+        placed, split = place_in_segments(reads_of_pairs(reads) if paired else reads, self.genome, self.scores)
+        return with_supplementary(as_records(placed, paired, self.max_insert), split, _tags(MEASURES))
+
+
 @dataclass(frozen=True)
 class PairAligner:
     """``LocalAligner`` that places mates together. What it learns about insert sizes is noted in ``out``, if given."""

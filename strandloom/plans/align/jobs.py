@@ -9,7 +9,7 @@ from strandloom.counters import counted
 from strandloom.functions import derive
 from strandloom.functions.extension import Scores, SpliceScores
 from strandloom.functions.fitting import GAPPED, Scoring
-from strandloom.functions.flags import PROPER_PAIR, has
+from strandloom.functions.flags import PROPER_PAIR, SUPPLEMENTARY, has
 from strandloom.functions.text import TAB_FIELDS
 from strandloom.operators.aligners import (
     INSERT_SIZES,
@@ -19,6 +19,7 @@ from strandloom.operators.aligners import (
     ExternalAligner,
     LocalAligner,
     PairAligner,
+    SplitAligner,
     TwoPassAligner,
 )
 from strandloom.operators.genome_index import GenomeIndex
@@ -130,6 +131,27 @@ def align_reads_local(
     return written.select(*_PLACEMENT, "score")
 
 
+def align_split_reads(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    scores: Scores = Scores(),
+    max_insert: int = 0,
+    single_end: bool = False,
+) -> DataFrame:
+    """Align reads locally, and also their clipped parts, so that a read across a rearrangement shows both its sides.
+
+    A read's ``part`` 0 is its record from ``align_reads_local``. Every further part that reaches the minimum score
+    is a supplementary record, and SA tags tie them together. The region jobs take the written ``records``.
+    """
+    inputs, out = Inputs(spark, source), Output.create(spark, output)
+    aligner = SplitAligner(inputs.aligner_genome, scores, max_insert)
+    further = {"split_reads": "count_if(part = 1)", "supplementary": f"count_if({has(SUPPLEMENTARY)})"}
+    written = _write_records(inputs.fastq, out, aligner, not single_end, **further)
+    return written.select(*_PLACEMENT, "score", "mapq", "part")
+
+
 def place_mates_together(
     spark: SparkSession,
     source: Source,
