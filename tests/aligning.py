@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 
-from strandloom.functions.extension import Scores
+from strandloom.functions.extension import Scores, SpliceScores
 from tests.tables import mutated, random_bases, reverse_complement
 
 _NEVER = -(10**6)
@@ -68,6 +68,37 @@ def local_optima(seq: str, stretches: list[list], scores: Scores = Scores()) ->
     return sorted(optima, reverse=True)
 
 
+def best_spliced_score(read: str, genome: str, junctions: list[tuple[int, int]], scores: SpliceScores) -> int:
+    """The full matrix of one strand, in which an intron may lead from any base of the genome to any later one."""
+    letters, size = np.array(list(genome)), len(genome)
+    following = np.array([genome[at + 1 : at + 3] for at in range(size)])
+    preceding = np.array([genome[max(at - 2, 0) : at] for at in range(size)])
+    # What it costs to align the genome's base of a column right after that of a row.
+    costs = np.full((size, size), scores.other_intron, np.int32)
+    for first, last in (("GT", "AG"), ("CT", "AC")):
+        costs[np.ix_(following == first, preceding == last)] = scores.motif_intron
+    costs[np.tril_indices(size)] = -_NEVER
+
+    def is_anchor(row: int, at: int) -> bool:
+        return row >= 0 and sum(map(str.__eq__, read[row:], genome[at:][: scores.min_anchor])) >= scores.min_anchor - 1
+
+    ramp, best = np.arange(size) * scores.gap_extend, _NEVER
+    aligned = inserted = deleted = np.full(size, _NEVER)
+    for row, base in enumerate(read):
+        fresh, reached = -scores.clip * (row > 0), np.maximum.reduce([aligned, inserted, deleted])
+        worthwhile = aligned > fresh + scores.motif_intron
+        spliced = (aligned[worthwhile, None] - costs[worthwhile]).max(axis=0, initial=fresh)
+        for start, end in junctions:
+            if is_anchor(row - scores.min_anchor, start - 1 - scores.min_anchor) and is_anchor(row, end):
+                spliced[end] = max(spliced[end], aligned[start - 2] - scores.known_intron)
+        inserted = np.maximum(reached - scores.gap_open, inserted) - scores.gap_extend
+        gains = np.where(letters == base, scores.match, -scores.mismatch)
+        aligned = np.maximum(np.append(_NEVER, reached[:-1]), spliced) + gains
+        deleted = np.maximum.accumulate(np.maximum(aligned, inserted) + ramp) - ramp - scores.gap_open
+        best = max(best, aligned.max() - scores.clip * (row < len(read) - 1))
+    return int(best)
+
+
 def rescored(record, stretches: list[list], scores: Scores = Scores()) -> Place:
     """Walk a record's CIGAR along stored bases. Introns cost nothing here."""
     assert re.fullmatch(r"(\d+S)?\d+M((\d+[IDN])+\d+M)*(\d+S)?", record.cigar), record.cigar

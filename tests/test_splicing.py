@@ -1,4 +1,4 @@
-"""Reads across several introns, against the places that they were cut from. All sequences are made up."""
+"""Reads across several introns, against their origins and against full matrices. All sequences are made up."""
 
 import re
 from itertools import pairwise
@@ -11,7 +11,7 @@ from strandloom.plans.region_files.analysis import rna_fastq_to_regions_and_coun
 from strandloom.plans.regions.options import Routing
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs
-from tests.aligning import rescored, stretches_of
+from tests.aligning import ADAPTER, best_spliced_score, rescored, stretches_of
 from tests.comparing import rows_of
 from tests.outputs import report, text_lines
 from tests.tables import (
@@ -71,6 +71,36 @@ def test_reads_follow_any_number_of_given_and_found_junctions(spark, tmp_path):
     assert max(read.cigar.count("N") for read in aligned) >= 6
 
 
+def test_scores_equal_those_of_a_full_matrix_with_every_possible_intron(spark, tmp_path):
+    random, scores = Random(7), SpliceScores(min_aligned=0)
+    exons, genome, introns = [random_bases(random, size) for size in (70, 55, 30, 64, 48, 80)], "", []
+    for exon, (first, last) in zip(exons, [("GT", "AG"), ("CT", "AC"), ("AA", "TT")] * 2):
+        intron, genome = first + random_bases(random, random.randint(30, 80)) + last, genome + exon
+        introns.append((len(genome) + 1, len(genome) + len(intron)))
+        genome += intron
+
+    def spoiled(exon: str) -> str:
+        """Changes in its middle leave an exon an anchor at either end."""
+        changes = [exon, mutated(exon, 23), exon[:22] + exon[25:], exon[:23] + "NN" + exon[23:]]
+        return random.choice(changes) if len(exon) > 45 else exon
+
+    seqs = []
+    for number in range(30):
+        kept = sorted(random.sample(range(len(exons)), number % 3 + 2))
+        seq = "".join(spoiled(exons[at]) for at in kept) + ADAPTER[: number % 4 * 7]
+        seqs.append(reverse_complement(seq) if number % 2 else seq)
+    seqs += [exons[2][-size:] + exons[3] + exons[4][:size] for size in (8, 12, 19)]
+    reads = lines({"a.fq": fastq(*(("r", seq) for seq in seqs))})
+    inputs = Inputs(spark, write_tables(tmp_path, ref_blocks=genome_blocks("chr1", genome), fastq_lines=reads))
+    given = spark.createDataFrame([("chr1", *intron, False) for intron in introns[2:4]])
+    search = SplicedSearch(good_reads(inputs.fastq), inputs.genome, scores)
+    placed = search.place(given.toDF("contig", "start_pos", "end_pos", "is_new")).collect()
+    for read in placed:
+        strands = (read.seq, reverse_complement(read.seq))
+        assert read.score == max(best_spliced_score(strand, genome, introns[2:4], scores) for strand in strands), read
+    assert len(placed) == len(seqs) and {read.cigar.count("N") for read in placed} == {1, 2, 3}
+
+
 def test_tails_gaps_and_copies(spark, tmp_path):
     gene = Gene(2, 120, 70, 90)
     seq, (first, second) = gene.transcript, (end - start + 1 for start, end in gene.introns)
