@@ -15,6 +15,7 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom import storage
 from strandloom.counters import counted
@@ -208,3 +209,30 @@ def verify_documents(docs: DataFrame, manifest: Manifest, with_proofs: bool = Fa
     """
     with setting(docs.sparkSession, "spark.sql.cteRecursionRowLimit", -1):
         return _verified(docs, manifest, with_proofs)
+
+
+def verify_proofs(docs: DataFrame, root: str | None, shape: TreeShape = TreeShape()) -> DataFrame:
+    """Add ``verified`` to rows that carry their ``proof`` from ``verify_documents``, given nothing but the ``root``.
+
+    This is for whoever receives a part of the corpus without the manifest. Each row is hashed whole and folded up its
+    own proof, so nothing is shuffled, and null fields and repeated rows need no care. A proof that is null or malformed
+    verifies nothing. A column ``verified`` is replaced, all others stay, and an empty table stays empty.
+    """
+    run = f"overlay(step.siblings, folded, try_multiply(step.place, {_HASH_BYTES}) + 1, 0)"
+    top = f"aggregate(proof, {shape.leaf_hash}, (folded, step) -> unhex(sha2({_hex(run)}, 256)))"
+    return docs.withColumn("verified", F.coalesce(F.expr(_hex(top)) == F.lit(root), F.lit(False)))
+
+
+def differences(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The ids at which a copy of the whole corpus departs from the manifest; proofs can't show lost or doubled rows.
+
+    ``missing`` counts an id's leaves that have no equal row, and ``surplus`` its rows that have no leaf, each as often
+    as it is repeated. ``change`` is "removed", "added", or "changed" if there are both. Null is an id like any other.
+    Texts of any length are hashed whole, and only hashes are shuffled. A faithful copy gives no rows, an empty one
+    every id of the manifest, and columns that the manifest doesn't cover aren't read.
+    """
+    presented = docs.selectExpr("bigint(doc_id) AS doc_id", f"{manifest.shape.leaf_hash} AS hash", "1 AS side")
+    stored = manifest.nodes.where("children IS NULL").selectExpr("doc_id", "hash", "-1 AS side")
+    uneven = presented.union(stored).groupBy("doc_id", "hash").agg(*named(net="sum(side)")).where("net != 0")
+    ids = uneven.groupBy("doc_id").agg(*named(missing="sum(greatest(-net, 0))", surplus="sum(greatest(net, 0))"))
+    return derive(ids, change="CASE WHEN surplus = 0 THEN 'removed' WHEN missing = 0 THEN 'added' ELSE 'changed' END")

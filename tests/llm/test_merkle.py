@@ -5,7 +5,7 @@ from itertools import batched, groupby
 
 import pytest
 
-from strandloom.llm.merkle import Manifest, TreeShape, verify_documents, write_manifest
+from strandloom.llm.merkle import Manifest, TreeShape, differences, verify_documents, verify_proofs, write_manifest
 from strandloom.llm.queries import audited_copy
 from strandloom.session import setting
 from tests.llm.corpora import bag, documents, odd_rows
@@ -82,6 +82,43 @@ def test_a_saved_manifest_of_odd_rows_gives_proofs_that_stand_alone(spark, tmp_p
         write_manifest(docs, f"{tmp_path}/manifest")
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory) -> tuple[list[tuple], Manifest]:
+    rows = [(key, "web", [None, "en"][len(text or "") % 2], None, text) for key, text in odd_rows()]
+    return rows, write_manifest(documents(spark, rows, SCHEMA), f"{tmp_path_factory.mktemp('odd')}/manifest")
+
+
+def test_rows_that_carry_their_proofs_need_only_the_root(spark, odd_corpus):
+    rows, manifest = odd_corpus
+    proven = verify_documents(documents(spark, rows, SCHEMA), manifest, with_proofs=True)
+    proofs = {found.leaf: found.proof for found in proven.collect()}
+    genuine = [(*row, proofs[leaf_of(row)], True) for row in rows]
+    *first, proof, _ = genuine[0]
+    # These are deliberately forged: another text, and proofs that are another row's, cut short, absent or malformed.
+    wrong = [genuine[1][5], proof[:-1], [], None, [None], [(1, 2**31 - 1, b"x")], [(1, -3, b"x"), (2, None, None)]]
+    forged = [(*first[:4], "forged", proof, False), *((*first, other, False) for other in wrong)]
+    schema = f"{SCHEMA}, proof array<struct<step: int, place: int, siblings: binary>>, is_genuine boolean"
+    docs = documents(spark, genuine + forged, schema).selectExpr("*", "1 AS step", "2 AS folded", "3 AS verified")
+    checked = verify_proofs(docs, manifest.root)
+    assert checked.columns == docs.columns
+    assert bag(checked.groupBy("is_genuine", "verified").count()) == [(False, False, 8), (True, True, len(rows))]
+    assert verify_proofs(docs, None).where("verified").isEmpty() and verify_proofs(docs.limit(0), "").isEmpty()
+
+
+def test_lost_doubled_and_changed_rows_of_a_copy_are_named(spark, odd_corpus):
+    rows, manifest = odd_corpus
+    ids = [row[0] for row in rows]
+    lost, doubled, changed, *_ = (row for row in rows if row[0] is not None and ids.count(row[0]) == 1)
+    repeated, without_id = next(row for row in rows if rows.count(row) > 1), rows[ids.index(None)]
+    copy = [row for row in rows if row not in (lost, changed, repeated, without_id)]
+    copy += [doubled, (*changed[:4], "another text"), repeated, (10**12, None, None, None, None)]
+    wanted = [(row[0], 1, 0, "removed") for row in (lost, repeated, without_id)]
+    wanted += [(doubled[0], 0, 1, "added"), (10**12, 0, 1, "added"), (changed[0], 1, 1, "changed")]
+    assert bag(differences(documents(spark, copy, SCHEMA), manifest)) == bag(wanted)
+    assert differences(documents(spark, rows, SCHEMA).selectExpr("*", "1 AS hash", "2 AS side"), manifest).isEmpty()
+    assert differences(documents(spark, [], SCHEMA), manifest).count() == len(set(ids))
+
+
 def test_a_lone_leaf_is_the_root_and_a_stranger_is_not_verified(spark):
     row, stranger = (1, None, None, None, None), (2, "web", "en", 1, "a")
     found = audited_copy(documents(spark, [row], SCHEMA), documents(spark, [row, stranger], SCHEMA))
