@@ -32,17 +32,23 @@ class Mixture:
     ``weights`` maps sources to weights, and those that it doesn't name weigh nothing; or it is a sequence that is
     dealt to the sources over and over, in the order of their code points with null last. Together they get ``share``
     times the corpus's size. No source gets more than ``max_copies`` times its own; the others share its excess.
+
+    Each ``epoch`` moves every document on by its own length on the line. So over any run of epochs it is taken its
+    expected number of times, rounded, and a thinned source shows all its documents before any comes a second time.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_copies: int = 3
     seed: int = 0
+    epoch: int = 0
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if min(weights, default=-1) < 0 or self.share < 0 or self.max_copies < 1:
             raise ValueError("a mix needs weights and a share that aren't negative, and at least one copy")
+        if self.epoch < 0:
+            raise ValueError("epochs count from 0")
 
 
 def _weighed(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -87,7 +93,7 @@ def _line_starts(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     rated = derive(
         parts.join(targets, F.expr("source <=> target_source")),
         rate=f"bigint(round(coalesce(try_divide(target, source_size), 0) * {_UNIT}))",
-        earlier="sum(members) OVER (PARTITION BY source ORDER BY range_no) - members",
+        earlier=f"sum(members) OVER (PARTITION BY source ORDER BY range_no) - members + {mixture.epoch}",
         offset=f"pmod(xxhash64({mixture.seed}L, 'offset', source), {_UNIT})",
     )
     start = f"bigint((offset + CAST(rate AS decimal(38)) * earlier) % {_UNIT}) AS start"

@@ -2,14 +2,15 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from functools import partial
+from itertools import combinations, cycle
 from random import Random
 
 import pytest
 
 from strandloom.llm.mixing import Mixture, draw_copies, mix_sources
 from strandloom.llm.queries import mixed_words
-from strandloom.session import setting
+from strandloom.session import run_together, setting
 from tests.comparing import assert_same, expected
 from tests.llm.corpora import CLASHING, bag, documents, odd_rows, words_of
 
@@ -69,6 +70,20 @@ def test_copies_equal_one_walk_along_each_source(spark, partitions):
     assert max(Counter(row.task for row in rows).values()) < 1.5 * len(rows) / partitions
 
 
+def test_any_run_of_epochs_takes_each_document_its_expected_number_of_times(spark):
+    def drawn_in(epoch: int) -> list:
+        return draw_copies(docs, Mixture((5, 2, 1), share=0.5, epoch=epoch)).orderBy("doc_id").collect()
+
+    docs = documents(spark, skewed_rows()[:-1], SCHEMA)
+    epochs = run_together(spark, *(partial(drawn_in, epoch) for epoch in range(4)))
+    for first, stop in combinations(range(len(epochs) + 1), 2):
+        for own in zip(*epochs[first:stop], strict=True):
+            assert abs(sum(row.copies - row.target / row.source_size for row in own)) < 1
+    for drawn in epochs:
+        assert_near_targets(drawn)
+    assert len({tuple(row.copies for row in drawn) for drawn in epochs}) == len(epochs)
+
+
 def test_the_mix_holds_each_odd_row_as_often_as_it_is_drawn(spark):
     rows = [(*row, ["web", None, "books"][len(row[1] or "") % 3]) for row in odd_rows()]
     docs, mixture = documents(spark, rows, SCHEMA).selectExpr("*", "'old' AS copies", "'old' AS copy"), Mixture((5, 1))
