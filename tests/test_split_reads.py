@@ -5,6 +5,7 @@ from functools import partial
 from itertools import groupby
 from random import Random
 
+import pyarrow.parquet as pq
 from pyspark.sql import Row
 
 from strandloom.plans.align.jobs import align_reads_local, align_split_reads
@@ -24,6 +25,10 @@ def stretch_of(record: Row, size: int) -> tuple[int, int]:
     return head, size - tail
 
 
+def unclipped(record: Row) -> Row:
+    return Row(**record.asDict() | {"cigar": re.sub(r"\d+H", "", record.cigar)})
+
+
 def assert_best_split(seq: str, start: int, stop: int, scores: dict, stretches: list) -> None:
     """One segment is the best alignment of the stretch, and the same holds for what it leaves on either side."""
     inside = {own: score for own, score in scores.items() if own[0] < stop and start < own[1]}
@@ -86,8 +91,7 @@ def test_every_segment_is_the_best_of_what_the_better_ones_leave(spark, tmp_path
         for record in mapped:
             bases = seq[slice(*stretch_of(record, len(seq)))] if record.part else seq
             assert record.seq == (reverse_complement(bases) if record.flag & 16 else bases)
-            unclipped = Row(**record.asDict() | {"cigar": re.sub(r"\d+H", "", record.cigar)})
-            assert rescored(unclipped, stretches).score == record.score
+            assert rescored(unclipped(record), stretches).score == record.score
     assert max(record.part for record in records) >= 3 and records[-1].flag == 4
 
 
@@ -95,3 +99,12 @@ def test_the_primary_records_are_those_of_the_local_aligner(spark, awkward):
     jobs = (partial(job, spark, awkward) for job in (align_split_reads, align_reads_local))
     split, local = run_together(spark, *jobs)
     assert_same(split.where("part = 0").select(local.columns), local)
+
+
+def test_the_sample_transcript_reads_fall_into_their_exons(spark, data_dir, tmp_path):
+    names = {"fastq_lines": "rna_fastq_lines", "ref_blocks": "ref_blocks"}
+    given = {role: pq.read_table(data_dir / f"sf0.01/{name}.parquet").to_pylist() for role, name in names.items()}
+    tables = write_tables(tmp_path / "in", **given)
+    align_split_reads(spark, tables, f"{tmp_path}/out")
+    further, stretches = spark.read.parquet(f"{tmp_path}/out/records").where("part > 0").collect(), stretches_of(tables)
+    assert len(further) > 50 and all(rescored(unclipped(row), stretches).score == row.score for row in further)
