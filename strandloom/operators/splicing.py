@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from strandloom.bounded import broadcast_if_small
+from strandloom.bounded import broadcast_if_small, max_reused_bytes
 from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.functions.cigar import operations
@@ -54,7 +54,7 @@ class SplicedSearch(AlignmentSearch):
             )
         )
         ends = derive(words.dropna(), start_pos="explode(array(intron_pos, intron_pos + skip))")
-        return broadcast_if_small(derive(ends, end_pos="start_pos"))
+        return broadcast_if_small(derive(ends, end_pos="start_pos"), max_reused_bytes())
 
     def _crossings(self, nodes: DataFrame, gates: DataFrame) -> DataFrame:
         """The junctions with an end on a node, where the read spells both sides with at most one mismatch each."""

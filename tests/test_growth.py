@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from strandloom import bounded, catalog
 from strandloom.operators import genome, genome_index
+from strandloom.operators.splicing import SplicedSearch
+from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs
 from tests.comparing import rows_of
 from tests.tables import dictionary, fastq, genome_blocks, lines, random_bases, reverse_complement, write_tables
@@ -41,7 +43,7 @@ def calls_of(monkeypatch, module, name: str) -> list[tuple]:
     return calls
 
 
-@pytest.mark.parametrize("name", ["align_split_reads"])
+@pytest.mark.parametrize("name", ["align_split_reads", "rna_two_pass_alignment"])
 def test_a_text_that_fits_one_broadcast_is_not_broadcast_for_every_join(spark, tables, monkeypatch, name):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
     joins = calls_of(monkeypatch, genome, "_on_tiles")
@@ -53,3 +55,13 @@ def test_a_saved_text_that_fits_one_broadcast_stays_in_its_buckets(spark, tables
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
     index = genome_index.GenomeIndex.save(Inputs(spark, tables).genome, f"{tmp_path}/index")
     assert isinstance(index.tiles, genome.BucketedTiles)
+
+
+def test_junctions_that_fit_one_broadcast_are_not_broadcast_for_every_exon(spark, tables, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
+    inputs = Inputs(spark, tables)
+    junctions = spark.range(1, 101).selectExpr(
+        "'chr1' AS contig", "id * 300 AS start_pos", "id * 300 + 99 AS end_pos", "false AS is_new"
+    )
+    gates = SplicedSearch(good_reads(inputs.fastq), inputs.genome).gates(junctions)
+    assert gates.count() == 200 and not is_broadcast(gates)
