@@ -26,6 +26,7 @@ from strandloom.operators.genome import genome_tiles, with_genome_pieces, with_g
 from strandloom.operators.intervals import overlap_join
 from strandloom.operators.regions import Regions
 from strandloom.options import option
+from strandloom.session import shuffle_tasks
 from strandloom.storage import stage
 
 # Phred-scaled thresholds for passing and for reporting a call.
@@ -37,6 +38,8 @@ HETEROZYGOSITY = 1e-3
 GAP_MARGIN = 10
 
 _SITE = ("region_id", "contig", "pos")
+# A bin with more sites than this is dense: joining a read to them costs more than moving it.
+_SPARSE_SITES = 16
 # Genotypes of the genome's allele, 0, and the three best supported others, with their prior probabilities.
 _PRIORS = {
     (0, 0): 1 - 1.5 * HETEROZYGOSITY,
@@ -92,6 +95,13 @@ def vcf_header(contigs: Sequence[tuple[str, int]], *samples: str, field_lines: S
     return "\n".join(["##fileformat=VCFv4.2", *field_lines, *contig_lines, titles, ""])
 
 
+def _marked_plain(records: DataFrame) -> DataFrame:
+    """A ``read`` ``is_plain`` if it is one record without insertion or deletion, whose bases alone are its alleles."""
+    hashed = derive(records, read_hash="xxhash64(region_id, read)")
+    repeated = broadcast_if_small(hashed.groupBy("read_hash").agg(*named(namesakes="count(*)")).where("namesakes > 1"))
+    return derive(hashed.join(repeated, "read_hash", "left"), is_plain="namesakes IS NULL AND cigar NOT RLIKE '[ID]'")
+
+
 def _differing_bases(batches: Iterator[pa.RecordBatch], min_score: int) -> Iterator[pa.RecordBatch]:
     letters = pa.array(list("ACGT"))
     for batch in batches:
@@ -154,9 +164,22 @@ def _hopeful_sites(differences: DataFrame, regions: Regions, calling: Calling) -
     return regions.locate(hopeful, "contig", owner="pos").where("owner = region_id").drop("owner", "odds")
 
 
+def _piles_dealt(blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """All blocks, the costly ones dealt out to all tasks. In a deep pile, errors alone make every position a site."""
+    bins = sites.groupBy("contig", *named(first_bin=f"shiftright(pos, {SITE_BIN_BITS})")).agg(*named(sites="count(*)"))
+    dense = broadcast_if_small(bins.where(f"sites > {_SPARSE_SITES}"))
+    binned = derive(blocks, first_bin=f"shiftright(start_pos, {SITE_BIN_BITS})")
+    marked, is_cheap = binned.join(dense, ["contig", "first_bin"], "left"), "is_plain AND sites IS NULL"
+    costly = marked.where(f"NOT ({is_cheap})").select(*blocks.columns)
+    dealt = stage(costly.repartition(shuffle_tasks(blocks.sparkSession), "read"), "piles")
+    # As a constant, the mark lets Spark skip these blocks when only those that aren't plain are asked for.
+    return derive(marked.where(is_cheap), is_plain="true").select(*blocks.columns).union(dealt)
+
+
 def _alleles(blocks: DataFrame, gaps: DataFrame, sites: DataFrame, calling: Calling) -> DataFrame:
     """Per site and allele, its reads and how much likelier they are if ``one`` or ``both`` copies carry it (log10)."""
-    points = derive(sites, start_pos="pos", end_pos="pos")
+    points = derive(stage(sites, "sites"), start_pos="pos", end_pos="pos")
+    blocks = _piles_dealt(blocks, points)
     covering = overlap_join(blocks, points, on=["region_id", "contig"], bin_bits=SITE_BIN_BITS, right_is_smaller=True)
     base, code = (f"substr({text}, pos - start_pos + 1, 1)" for text in ("seq", "qual"))
     bases = derive(
@@ -166,11 +189,13 @@ def _alleles(blocks: DataFrame, gaps: DataFrame, sites: DataFrame, calling: Call
         runs_through=f"reach IS NULL OR least(pos - start_pos, end_pos - pos - reach) >= {GAP_MARGIN}",
     )
     seen = bases.where(f"base IN ('A', 'C', 'G', 'T') AND score >= {calling.min_base_score}").selectExpr(
-        *_SITE, "read", "struct(ref_base, base, score, mapq, runs_through) AS seen"
+        *_SITE, "read", "is_plain", "struct(ref_base, base, score, mapq, runs_through) AS seen"
     )
     gap = {name: f"coalesce(max({name}), '')" for name in ("inserted", "deleted")}
-    reads = seen.unionByName(gaps, allowMissingColumns=True).groupBy(*_SITE, "read")
-    reads = reads.agg(*named(seen="max(seen)", **gap)).where("seen IS NOT NULL")
+    # Plain reads are summed where they are; only the bases of the few others must meet their gaps first.
+    plain = seen.where("is_plain").selectExpr(*_SITE, "read", "seen", *(f"'' AS {name}" for name in gap))
+    others = seen.where("NOT is_plain").unionByName(gaps, allowMissingColumns=True).groupBy(*_SITE, "read")
+    reads = plain.unionByName(others.agg(*named(seen="max(seen)", **gap)).where("seen IS NOT NULL"))
 
     error = f"least(pow(10, -least(score, mapq, {calling.max_base_score}) / 10), 0.75D)"
     if_telling = "FILTER (WHERE runs_through OR concat(base, inserted, deleted) != ref_base)"
@@ -223,7 +248,7 @@ class Pileup:
         usable = records.where(f"{IS_USABLE} AND {QUAL_FITS_SEQ} AND {SEQ_FITS_CIGAR}")
         usable = derive(usable, read=f"struct({', '.join(key)})")
         self._regions, self._calling = regions, calling
-        self._blocks = aligned_blocks(usable, ["region_id", "read", "mapq"], cut=["seq", "qual"])
+        self._blocks = aligned_blocks(_marked_plain(usable), ["region_id", "read", "mapq", "is_plain"], ["seq", "qual"])
         self._tiles = broadcast_if_small(genome_tiles(genome))
         self._gaps = stage(_gaps(usable, self._tiles), "gaps")
 
@@ -232,7 +257,7 @@ class Pileup:
 
         The odds are Phred-scaled, and compare the likelihood of no variant with that of the likeliest other genotype.
         """
-        points = sites.selectExpr("contig", "pos", "left(ref_allele, 1) AS ref_base", "int(NULL) AS reach")
+        points = sites.groupBy("contig", "pos").agg(*named(ref_base="max(left(ref_allele, 1))", reach="int(NULL)"))
         owned = self._regions.locate(points, "contig", region_id="pos")
         scores = (f"genotypes[{place}].score - {log10(prior)}D" for place, prior in enumerate(_PRIORS.values()))
         return _genotyped(_alleles(self._blocks, self._gaps, owned, self._calling)).selectExpr(

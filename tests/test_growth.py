@@ -1,17 +1,21 @@
 """What aligning and calling move between tasks stays small as the input grows. All sequences are made up."""
 
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandloom import bounded, catalog
-from strandloom.operators import genome, genome_index
+from strandloom.operators import calling, genome, genome_index
+from strandloom.operators.regions import EvenRegions
+from strandloom.operators.routing import route
 from strandloom.operators.splicing import SplicedSearch
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs
 from tests.comparing import rows_of
-from tests.tables import dictionary, fastq, genome_blocks, lines, random_bases, reverse_complement, write_tables
+from tests.tables import dictionary, fastq, genome_blocks, lines, random_bases, record, reverse_complement, write_tables
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -65,3 +69,33 @@ def test_junctions_that_fit_one_broadcast_are_not_broadcast_for_every_exon(spark
     )
     gates = SplicedSearch(good_reads(inputs.fastq), inputs.genome).gates(junctions)
     assert gates.count() == 200 and not is_broadcast(gates)
+
+
+def pileup_of(spark, folder, records: list[dict]) -> calling.Pileup:
+    given = {"ref_blocks": genome_blocks("chr1", GENOME), "dict_lines": dictionary(chr1=50_000_000)}
+    inputs = Inputs(spark, write_tables(folder, alignments=records, **given))
+    regions = EvenRegions(inputs.contigs)
+    return calling.Pileup(route(inputs.alignments, regions), ["rec_id"], inputs.genome, regions, calling.Calling())
+
+
+def sites_at(spark, positions) -> DataFrame:
+    sites = [("chr1", pos, GENOME[pos - 1]) for pos in positions]
+    return spark.createDataFrame(sites, "contig string, pos bigint, ref_allele string")
+
+
+def test_a_deep_pile_is_shared_among_tasks_and_summed_before_the_shuffle(spark, tmp_path, monkeypatch, capsys):
+    joins = calls_of(monkeypatch, calling, "overlap_join")
+    pileup = pileup_of(spark, tmp_path, [record(pos=101, seq=GENOME[100:150])] * 2000)
+    evidence = pileup.evidence(sites_at(spark, range(101, 151))).select("depth")
+    assert [site.depth for site in evidence.collect()] == [2000] * 50
+
+    per_task = joins[0][0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 1000
+    evidence.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= 2000
+
+
+def test_a_repeated_record_or_site_counts_once(spark, tmp_path):
+    records = [record(rec_id=number, pos=101, seq=GENOME[100:150]) for number in (1, 1, 2, None, None)]
+    assert rows_of(pileup_of(spark, tmp_path, records).evidence(sites_at(spark, [120, 120])), "depth") == [(3,)]
