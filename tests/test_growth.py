@@ -71,6 +71,16 @@ def test_junctions_that_fit_one_broadcast_are_not_broadcast_for_every_exon(spark
     assert gates.count() == 200 and not is_broadcast(gates)
 
 
+def test_a_transcript_is_spliced_without_broadcasting_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
+    joins = calls_of(monkeypatch, genome, "_on_tiles")
+    reads = lines({"a": fastq(("transcript", "".join(GENOME[at : at + 80] for at in (1000, 3000, 6000))))})
+    source = write_tables(tmp_path, ref_blocks=genome_blocks("chr1", GENOME), rna_fastq_lines=reads)
+    placed = catalog.jobs()["align_transcript_reads"](spark, source, single_end=True)
+    assert rows_of(placed, "pos", "introns", "mismatches") == [(1001, 2, 0)]
+    assert len(joins) > 1 and not any(is_broadcast(tiles) for _, tiles in joins)
+
+
 def pileup_of(spark, folder, records: list[dict]) -> calling.Pileup:
     given = {"ref_blocks": genome_blocks("chr1", GENOME), "dict_lines": dictionary(chr1=50_000_000)}
     inputs = Inputs(spark, write_tables(folder, alignments=records, **given))
