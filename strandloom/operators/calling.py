@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strandloom.bounded import broadcast_if_small
+from strandloom.bounded import broadcast_if_small, max_reused_bytes
 from strandloom.functions import derive, derive_once, named
 from strandloom.functions.arrays import NO_BASE, base_numbers, code_points, text_lengths
 from strandloom.functions.cigar import ALIGNED, operations
@@ -249,7 +249,7 @@ class Pileup:
         usable = derive(usable, read=f"struct({', '.join(key)})")
         self._regions, self._calling = regions, calling
         self._blocks = aligned_blocks(_marked_plain(usable), ["region_id", "read", "mapq", "is_plain"], ["seq", "qual"])
-        self._tiles = broadcast_if_small(genome_tiles(genome))
+        self._tiles = broadcast_if_small(genome_tiles(genome), max_reused_bytes())
         self._gaps = stage(_gaps(usable, self._tiles), "gaps")
 
     def evidence(self, sites: DataFrame) -> DataFrame:

@@ -15,7 +15,17 @@ from strandloom.operators.splicing import SplicedSearch
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs
 from tests.comparing import rows_of
-from tests.tables import dictionary, fastq, genome_blocks, lines, random_bases, record, reverse_complement, write_tables
+from tests.tables import (
+    dictionary,
+    fastq,
+    genome_blocks,
+    lines,
+    mutated,
+    random_bases,
+    record,
+    reverse_complement,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -109,3 +119,11 @@ def test_a_deep_pile_is_shared_among_tasks_and_summed_before_the_shuffle(spark,
 def test_a_repeated_record_or_site_counts_once(spark, tmp_path):
     records = [record(rec_id=number, pos=101, seq=GENOME[100:150]) for number in (1, 1, 2, None, None)]
     assert rows_of(pileup_of(spark, tmp_path, records).evidence(sites_at(spark, [120, 120])), "depth") == [(3,)]
+
+
+def test_variants_are_called_without_broadcasting_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
+    joins = calls_of(monkeypatch, genome, "_on_tiles")
+    calls = pileup_of(spark, tmp_path, [record(pos=101, seq=mutated(GENOME[100:150], 19))] * 10).calls()
+    assert rows_of(calls, "pos", "genotype", "depth") == [(120, "1/1", 10)]
+    assert len(joins) > 1 and not any(is_broadcast(tiles) for _, tiles in joins)
