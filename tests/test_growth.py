@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import bounded, catalog
-from strandloom.operators import calling, genome, genome_index
+from strandloom.operators import calling, genome, genome_index, salting, seed_filter
 from strandloom.operators.regions import EvenRegions
 from strandloom.operators.routing import route
 from strandloom.operators.splicing import SplicedSearch
@@ -127,3 +127,24 @@ def test_variants_are_called_without_broadcasting_the_text(spark, tmp_path, monk
     calls = pileup_of(spark, tmp_path, [record(pos=101, seq=mutated(GENOME[100:150], 19))] * 10).calls()
     assert rows_of(calls, "pos", "genotype", "depth") == [(120, "1/1", 10)]
     assert len(joins) > 1 and not any(is_broadcast(tiles) for _, tiles in joins)
+
+
+@pytest.mark.parametrize("name", ["fastq_to_vcf"])
+def test_seeds_that_no_read_asks_for_are_not_shuffled(spark, tables, monkeypatch, name):
+    def counting(probes, at_most, places, *further):
+        shuffled.append(places.count())
+        return salting.join_in_place(probes, at_most, places, *further)
+
+    shuffled = []
+    monkeypatch.setattr(genome_index, "MAX_BROADCAST_SEEDS", 0)
+    monkeypatch.setattr(genome_index, "join_in_place", counting)
+    assert rows_of(catalog.jobs()[name](spark, tables), "pos") == ([] if name == "fastq_to_vcf" else ORIGINS)
+    assert 5 * len(ORIGINS) <= sum(shuffled) < len(GENOME) / 5
+
+
+@pytest.mark.parametrize(("rows", "max_words"), [(0, 1000), (5000, 1000), (5000, 3)])
+def test_the_seed_filter_loses_no_seed_however_full_it_is(spark, monkeypatch, rows, max_words):
+    monkeypatch.setattr(seed_filter, "MAX_WORDS", max_words)
+    seeds = spark.range(rows).selectExpr("shiftrightunsigned(xxhash64(id), 2 + int(id % 62)) AS seed")
+    asked = seed_filter.SeedFilter.of(seeds, rows)
+    assert len(asked.words) <= max_words and asked.passes(seeds.toArrow()["seed"].to_numpy()).sum() == rows
