@@ -57,7 +57,15 @@ def calls_of(monkeypatch, module, name: str) -> list[tuple]:
     return calls
 
 
-@pytest.mark.parametrize("name", ["align_split_reads", "rna_two_pass_alignment", "rna_fastq_to_regions_and_counts"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "align_split_reads",
+        "rna_two_pass_alignment",
+        "rna_fastq_to_regions_and_counts",
+        "place_mates_together",
+    ],
+)
 def test_a_text_that_fits_one_broadcast_is_not_broadcast_for_every_join(spark, tables, monkeypatch, name):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 2 * len(GENOME))
     joins = calls_of(monkeypatch, genome, "_on_tiles")
