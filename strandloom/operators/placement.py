@@ -24,7 +24,7 @@ from strandloom.storage import stage, staged_result
 _RARE = 8
 # A read is from a repeat if a part of it has no rare seed. These are the costs that it tries first.
 _CAUTIOUS_COSTS = (0, 1)
-# Reads of up to so many parts share the work on a seed that they have in common; longer ones each work alone.
+# Reads of up to so many parts share the work on a frequent seed that they have in common; longer ones each work alone.
 _MAX_SHARED_PARTS = 8
 # Who asks for genome texts, the read's length, and the part that a text must share with the read.
 _QUERY = ("asker", "size", "part_start", "part_size")
@@ -43,12 +43,13 @@ def _parts(search: SeedSearch, seeds: DataFrame, cost: str) -> DataFrame:
 def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: int) -> DataFrame:
     """Each strand with every ``genome`` text that holds one of its parts, and the text's ``copies`` and ``place``.
 
-    The hits of a long read are reduced to its distinct places before any text is fetched, so its work is linear.
+    The hits of a read's rare seeds, and all those of a long read, are reduced to its distinct places before any text
+    is fetched. So a place's text isn't moved once for every part, and a long read's work is linear.
     """
     queries = derive(
-        parts,
-        asker=f"IF(is_long, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
-        **{bound: f"IF(is_long, 0, {bound})" for bound in ("part_start", "part_size")},
+        derive(parts, is_alone=f"is_long OR coalesce(hits, 0) <= {_RARE}"),
+        asker=f"IF(is_alone, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
+        **{bound: f"IF(is_alone, 0, {bound})" for bound in ("part_start", "part_size")},
     )
     windows = search.at_hits(queries.select(*_QUERY, "seed", "offset").distinct(), hits).selectExpr(
         *_QUERY,
@@ -62,7 +63,7 @@ def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: in
         .agg(*named(copies="count(*)", place="min(struct(contig, start_pos))"))
     )
     texts = derive(texts, part_hash=f"xxhash64(substr(genome, {margin} + part_start + 1, part_size))")
-    strands = queries.where("part = 0 OR NOT is_long").join(search.strands, list(STRAND))
+    strands = queries.select(*STRAND, *_QUERY).distinct().join(search.strands, list(STRAND))
     strands = derive(strands, part_hash="xxhash64(substr(bases, part_start + 1, part_size))")
     return strands.join(texts, [*_QUERY, "part_hash"]).select(*STRAND, "salts", "bases", "genome", "copies", "place")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom import bounded, catalog
-from strandloom.operators import calling, genome, genome_index, salting, seed_filter
+from strandloom.operators import calling, genome, genome_index, placement, salting, seed_filter
 from strandloom.operators.regions import EvenRegions
 from strandloom.operators.routing import route
 from strandloom.operators.splicing import SplicedSearch
@@ -156,3 +156,14 @@ def test_the_seed_filter_loses_no_seed_however_full_it_is(spark, monkeypatch, ro
     seeds = spark.range(rows).selectExpr("shiftrightunsigned(xxhash64(id), 2 + int(id % 62)) AS seed")
     asked = seed_filter.SeedFilter.of(seeds, rows)
     assert len(asked.words) <= max_words and asked.passes(seeds.toArrow()["seed"].to_numpy()).sum() == rows
+
+
+def test_the_text_of_a_place_is_fetched_once_for_all_parts_of_a_read(spark, tables, monkeypatch):
+    def counting(windows, tiles):
+        fetched.append(windows.count())
+        return genome.with_genome_text(windows, tiles)
+
+    fetched = []
+    monkeypatch.setattr(placement, "with_genome_text", counting)
+    assert rows_of(catalog.jobs()["align_reads_gapped"](spark, tables), "pos") == ORIGINS
+    assert fetched == [len(ORIGINS)]
