@@ -58,6 +58,9 @@ class SeedSearch:
     def hits(self, seeds: DataFrame) -> DataFrame:
         """``seed``, ``contig`` and ``seed_pos`` of every place where, as far as the index tells, such a word starts."""
         words = seeds.selectExpr("seed AS read_id", "word AS seq").distinct()
+        if not are_few(self._seed_count):
+            # A large look-up reads its probes several times.
+            words = stage(words, "words")
         found = seed_hits(words, self.index, self.spacing, self._seed_count)
         whole = found.where(f"NOT is_reverse AND right >= {min(self.spacing - self.index.seed_length, FLANK)}")
         return stage(whole.selectExpr("read_id AS seed", "contig", "seed_pos"), "hits")
