@@ -51,7 +51,8 @@ def candidates(search: SeedSearch, parts: DataFrame, hits: DataFrame, margin: in
         asker=f"IF(is_alone, xxhash64({', '.join(STRAND)}), xxhash64(seed, offset))",
         **{bound: f"IF(is_alone, 0, {bound})" for bound in ("part_start", "part_size")},
     )
-    windows = search.at_hits(queries.select(*_QUERY, "seed", "offset").distinct(), hits).selectExpr(
+    own, shared = (queries.where(which).select(*_QUERY, "seed", "offset") for which in ("is_alone", "NOT is_alone"))
+    windows = search.at_hits(own.union(shared.distinct()), hits).selectExpr(
         *_QUERY,
         "contig",
         f"seed_pos - offset - {margin} AS start_pos",
