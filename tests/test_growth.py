@@ -137,7 +137,7 @@ def test_variants_are_called_without_broadcasting_the_text(spark, tmp_path, monk
     assert len(joins) > 1 and not any(is_broadcast(tiles) for _, tiles in joins)
 
 
-@pytest.mark.parametrize("name", ["fastq_to_vcf", "fastq_to_region_files", "align_reads_ungapped"])
+@pytest.mark.parametrize("name", ["fastq_to_vcf", "fastq_to_region_files", "align_reads_ungapped", "align_reads_local"])
 def test_seeds_that_no_read_asks_for_are_not_shuffled(spark, tables, monkeypatch, name):
     def counting(probes, at_most, places, *further):
         shuffled.append(places.count())
