@@ -3,6 +3,7 @@
 import re
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from strandloom.operators import calling, genome, genome_index, placement, salti
 from strandloom.operators.regions import EvenRegions
 from strandloom.operators.routing import route
 from strandloom.operators.splicing import SplicedSearch
+from strandloom.sinks import stored
 from strandloom.sources.fastq import good_reads
 from strandloom.sources.inputs import Inputs
 from tests.comparing import rows_of
@@ -167,3 +169,25 @@ def test_the_text_of_a_place_is_fetched_once_for_all_parts_of_a_read(spark, tabl
     monkeypatch.setattr(placement, "with_genome_text", counting)
     assert rows_of(catalog.jobs()["align_reads_gapped"](spark, tables), "pos") == ORIGINS
     assert fetched == [len(ORIGINS)]
+
+
+def test_crowded_keys_of_sorted_buckets_are_exact(spark, tmp_path):
+    table = spark.range(1, 300).selectExpr("id AS key", "explode(sequence(1, id)) AS place")
+    stored.write_bucketed(table, f"{tmp_path}/table", ["key"], 5)
+    bucketed = stored.read_bucketed(spark, f"{tmp_path}/table", "key bigint, place bigint", ["key"], 5)
+    share = salting.MIN_SHARE_ROWS
+    wanted = [(key, -(-key // share)) for key in range(share + 1, 300)]
+    assert rows_of(salting.crowded_sorted_keys(bucketed, ["key"])) == wanted
+
+
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_bucket_files_hold_the_rows_that_spark_would_put_there(spark, tmp_path, buckets):
+    def contents(folder):
+        files = ((re.search(r"_(\d+)\.c", path.name)[1], pq.read_table(path)) for path in folder.glob("*.parquet"))
+        return sorted((bucket, rows.to_pydict()) for bucket, rows in files)
+
+    keys, table = ["contig", "tile"], spark.range(500).selectExpr("'chr' || nullif(id % 3, 0) AS contig", "-id AS tile")
+    stored.write_bucketed(table, f"{tmp_path}/own", keys, buckets)
+    with stored._passing_name(spark) as name:
+        table.coalesce(1).write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, path=f"{tmp_path}/usual")
+    assert contents(tmp_path / "own") == contents(tmp_path / "usual")
