@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from strandloom.bounded import broadcast_if_small, max_reused_bytes
+from strandloom.bounded import broadcast_if_small, by_shuffle, max_reused_bytes
 from strandloom.counters import counted
 from strandloom.functions import derive, named
 from strandloom.functions.cigar import operations
@@ -60,7 +60,8 @@ class SplicedSearch(AlignmentSearch):
         """The junctions with an end on a node, where the read spells both sides with at most one mismatch each."""
         anchor = self.scores.min_anchor
         spans = derive(nodes, start_pos=f"diagonal + {anchor}", end_pos=f"diagonal + size - {anchor}")
-        met = derive(overlap_join(spans.where("start_pos <= end_pos"), gates), offset="other_start - diagonal")
+        overlaps = overlap_join(by_shuffle(spans.where("start_pos <= end_pos")), gates)
+        met = derive(overlaps, offset="other_start - diagonal")
         word = f"substr(seq, IF(is_reverse, size - offset, offset) - {anchor - 1}, {2 * anchor})"
         read = derive(derive(met.join(self.reads.select("read_id", "seq"), "read_id"), seq=word), word=STRAND_BASES)
         fits = f"greatest(levenshtein(left(word, {anchor}), before), levenshtein(right(word, {anchor}), behind)) <= 1"
@@ -77,7 +78,8 @@ class SplicedSearch(AlignmentSearch):
             found.append(stage(crossings, "crossings"))
             if not seen.get["rows"]:
                 return known.unionByName(found[-1], allowMissingColumns=True)
-            newest = found[-1].select(*_NODE).subtract(known.select(*_NODE))
+            reached = found[-1].select(*_NODE).distinct()
+            newest = reached.join(self.join_side(known.select(*_NODE)), list(_NODE), "left_anti")
 
     def _loci(self, bands: DataFrame) -> DataFrame:
         """Group bands so that any two within ``max_introns`` share a ``locus``, and no locus spans twice as much."""
