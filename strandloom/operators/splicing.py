@@ -63,7 +63,7 @@ class SplicedSearch(AlignmentSearch):
         overlaps = overlap_join(by_shuffle(spans.where("start_pos <= end_pos")), gates)
         met = derive(overlaps, offset="other_start - diagonal")
         word = f"substr(seq, IF(is_reverse, size - offset, offset) - {anchor - 1}, {2 * anchor})"
-        read = derive(derive(met.join(self.reads.select("read_id", "seq"), "read_id"), seq=word), word=STRAND_BASES)
+        read = derive(derive(self.with_seq(met), seq=word), word=STRAND_BASES)
         fits = f"greatest(levenshtein(left(word, {anchor}), before), levenshtein(right(word, {anchor}), behind)) <= 1"
         crossing = "struct(offset, intron_pos - offset AS source, intron_pos - offset + skip AS target, cost)"
         return read.where(fits).selectExpr(*TRACK, "size", f"{crossing} AS crossing")
@@ -104,13 +104,14 @@ class SplicedSearch(AlignmentSearch):
         run = "length(seq) - least(length(rtrim('A', seq)), length(ltrim('T', seq)))"
         needed = f"{self.scores.min_aligned} * (length(seq) - IF({run} >= {_MIN_TAIL}, {run}, 0))"
         sizes = self.reads.selectExpr("read_id", f"length(seq) - {needed} AS max_clipped")
-        return places.join(sizes, "read_id").where("clipped <= max_clipped").drop("max_clipped")
+        return places.join(self.join_side(sizes), "read_id").where("clipped <= max_clipped").drop("max_clipped")
 
     def with_new_junctions(self, given: DataFrame) -> DataFrame:
         """The first pass: the ``given`` junctions, and as ``is_new`` all others that a read's best path crosses."""
         given = derive(given.select(*JUNCTION).distinct(), is_new="false")
         split = derive(self._anchors, diagonals=f"count(*) OVER ({_IN_TRACK})").where("diagonals > 1")
-        paths = self._best_paths(stage(self._anchors.join(split, "read_id", "left_semi"), "split-reads"), given)
+        anchors = self._anchors.join(self.join_side(split), "read_id", "left_semi")
+        paths = self._best_paths(stage(anchors, "split-reads"), given)
         spliced = self._mostly_aligned(paths.where("contains(cigar, 'N')"))
         skips = spliced.selectExpr("contig", f"inline({operations('N')})")
         found = skips.selectExpr("contig", "start_pos", "start_pos + size - 1 AS end_pos", "true AS is_new")

@@ -54,3 +54,9 @@ def test_junctions_and_known_nodes_are_not_broadcast_for_every_exon(spark, table
     assert rows_of(placed, "pos", "introns") == [(2001, 2)]
     assert rows_of(catalog.jobs()["rna_fastq_to_regions_and_counts"](spark, tables), "pos") == ORIGINS
     assert "LeftAnti" in plans["crossings"] and not broadcast_keys(plans["crossings"]) & {"bin", "diagonal"}
+
+
+def test_no_table_of_many_transcript_reads_is_broadcast(spark, tables, plans):
+    placed = catalog.jobs()["align_transcript_reads"](spark, tables, single_end=True)
+    assert rows_of(placed, "pos", "introns", "mismatches") == [(2001, 2, 0)]
+    assert plans["records"] and "read_id" not in broadcast_keys(*plans.values())
