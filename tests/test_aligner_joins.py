@@ -60,3 +60,8 @@ def test_no_table_of_many_transcript_reads_is_broadcast(spark, tables, plans):
     placed = catalog.jobs()["align_transcript_reads"](spark, tables, single_end=True)
     assert rows_of(placed, "pos", "introns", "mismatches") == [(2001, 2, 0)]
     assert plans["records"] and "read_id" not in broadcast_keys(*plans.values())
+
+
+def test_mates_meet_without_a_broadcast_of_alignments_or_tiles(spark, tables, plans):
+    assert rows_of(catalog.jobs()["place_mates_together"](spark, tables), "pos") == ORIGINS
+    assert plans["alignments"] and not broadcast_keys(*plans.values()) & {"read_id", "tile"}
