@@ -65,3 +65,11 @@ def test_no_table_of_many_transcript_reads_is_broadcast(spark, tables, plans):
 def test_mates_meet_without_a_broadcast_of_alignments_or_tiles(spark, tables, plans):
     assert rows_of(catalog.jobs()["place_mates_together"](spark, tables), "pos") == ORIGINS
     assert plans["alignments"] and not broadcast_keys(*plans.values()) & {"read_id", "tile"}
+
+
+def test_fetched_texts_and_whole_reads_are_shuffled_once(spark, tables, plans, many_tasks):
+    assert rows_of(catalog.jobs()["align_reads_local"](spark, tables), "pos") == ORIGINS
+    after_fetching, *_ = re.split(r"Join \[contig#\w+, tile#", plans["alignments"])
+    assert after_fetching.count("Exchange hashpartitioning") == 1
+    after_placing, *_ = plans["records"].split("LeftOuter")
+    assert "Window" in after_placing and "Exchange" not in after_placing
